@@ -24,12 +24,17 @@ _US_TIME = rf"r'\A(\d\d?)/(\d\d?)/({_YEAR}) (1[0-2]|0?[1-9]):({_MINUTES_SECONDS}
 _ISO_TIME = rf"r'\A{_YEAR}-\d\d?-\d\d?T(?:2[0-3]|[01]?\d):{_MINUTES_SECONDS}\z'"
 
 
-def wall_clock(moment: Moment) -> Column:
-    """A `timestamp_ntz` literal from a date, a naive datetime or ISO text."""
+def iso_text(moment: Moment) -> str:
+    """The one ISO spelling of a date, a naive datetime or ISO text."""
     parsed = dt.datetime.fromisoformat(str(moment))
     if parsed.tzinfo is not None:
         raise ValueError(f"Times have no zone here, but got {moment}.")
-    return F.expr(f"TIMESTAMP_NTZ '{parsed.isoformat()}'")
+    return parsed.isoformat()
+
+
+def wall_clock(moment: Moment) -> Column:
+    """A `timestamp_ntz` literal. `F.lit` would give a datetime the session's zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{iso_text(moment)}'")
 
 
 def try_us_timestamp(column: str) -> Column:
@@ -87,5 +92,5 @@ def weekday_no(column: str) -> Column:
 
 def weekday_name(number: Column, padded: bool = False) -> Column:
     """The English name for a `weekday_no`, optionally blank-padded to the longest name."""
-    name = F.element_at(F.expr(f"array{WEEKDAYS}"), number.cast("int"))
+    name = F.get(F.expr(f"array{WEEKDAYS}"), number.cast("int") - 1)
     return F.rpad(name, max(map(len, WEEKDAYS)), " ") if padded else name

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,3 +89,13 @@ def discover_names(names: DataFrame) -> list[str]:
     if len(found) > MAX_DISCOVERED_COLUMNS:
         raise ValueError(f"More than {MAX_DISCOVERED_COLUMNS} field names cannot form one table.")
     return sorted(row[0] for row in found)
+
+
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, with a number added to each that would clash in Spark, which ignores case."""
+    chosen: dict[str, str] = {}
+    for name in names:
+        candidates = (name if n == 1 else f"{name}_{n}" for n in count(1))
+        free = next(c for c in candidates if c and c.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())

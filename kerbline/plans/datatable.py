@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import quoted
-from kerbline.functions.times import Moment, day_of, is_on, wall_clock
+from kerbline.functions.times import Moment, day_of, is_on, iso_text, wall_clock
 from kerbline.operators.columns import filter_since, prefix_collisions
 from kerbline.operators.containment import PolygonIndex
 from kerbline.operators.ordering import position_in_group
@@ -110,14 +110,24 @@ def read_datatable(serving: Store) -> DataFrame:
     return serving.read(DATATABLE)
 
 
+def read_progress(serving: Store) -> dict[str, Row]:
+    """Per feed, what the serving table has taken in; empty before the first build.
+
+    A row has `staged_rows`, `extracted_rows`, `last_load_date`, `last_seq` and the cutoff `since`.
+    """
+    if not serving.has_table(PROGRESS):
+        return {}
+    return {row.feed: row for row in serving.read(PROGRESS).collect()}
+
+
 def replace_datatable(
     serving: Store,
     crashes: DataFrame,
     violations: DataFrame,
     areas: PolygonIndex,
     since: Moment = SERVING_SINCE,
-) -> dict[str, Row]:
-    """Replace the stored serving table, and return each feed's staged and extracted row counts."""
+) -> None:
+    """Replace the stored serving table, and log how many rows of each feed were extracted."""
     with serving.transaction() as change:
         _, progress = run_together(
             serving.spark,
@@ -126,18 +136,24 @@ def replace_datatable(
         )
     for row in progress:
         log.info("Extracted %d of %d staged %s", row.extracted_rows, row.staged_rows, row.feed)
-    return {row.feed: row for row in progress}
 
 
 def refresh_datatable(
-    serving: Store, crashes: DataFrame, violations: DataFrame, areas: PolygonIndex
-) -> list[dt.date]:
+    serving: Store,
+    crashes: DataFrame,
+    violations: DataFrame,
+    areas: PolygonIndex,
+    since: Moment = SERVING_SINCE,
+) -> list[dt.date] | None:
     """Rebuild the days that rows staged since the last build or refresh fall on, and return them.
 
-    Pairing never reaches across days, so the result equals a full build with the same cutoff.
+    Pairing never reaches across days, so the result equals a full build. If there is no stored
+    table with this cutoff, a full build is made and None returned.
     """
-    taken = {row.feed: row for row in serving.read(PROGRESS).collect()}
-    since = taken[CRASHES.name].since
+    taken = read_progress(serving)
+    if not taken or taken[CRASHES.name].since != iso_text(since):
+        replace_datatable(serving, crashes, violations, areas, since)
+        return None
 
     def new_days(feed: Feed, staged: DataFrame) -> DataFrame:
         last = taken[feed.name]
@@ -180,4 +196,4 @@ def _progress(crashes: DataFrame, violations: DataFrame, since: Moment) -> DataF
         )
 
     both = of(CRASHES, crashes).union(of(VIOLATIONS, violations))
-    return both.withColumn("since", F.lit(str(since)))
+    return both.withColumn("since", F.lit(iso_text(since)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.times import Moment
 from kerbline.operators.containment import PolygonIndex
-from kerbline.plans.datatable import replace_datatable
+from kerbline.plans.datatable import read_progress, refresh_datatable, replace_datatable
 from kerbline.plans.ingest import LoadReport, ingest_new_files
 from kerbline.schemas import CRASHES, SERVING_SINCE, VIOLATIONS
 from kerbline.session import materialize_measured, run_together
@@ -41,12 +41,16 @@ def run_etl(
     since: Moment = SERVING_SINCE,
     name_field: str = "community",
     identity: str = "file_name",
+    incremental: bool = False,
 ) -> dict[str, FeedReport]:
     """Stage the downloads that are new, then replace the serving table if both loads succeed.
 
     Each input is a folder of files, or a `.parquet` table with one row per file. `layer` names
     the shapefile that holds the areas. Files are recognised by `identity`, so the job can be run
     again on the same folders without staging anything twice.
+
+    With `incremental`, a serving table that has the same cutoff is kept and only the days that new
+    rows fall on are rebuilt. Leave it off after the boundaries have changed.
     """
     staging = Store(spark, staging_folder)
     loads, areas = run_together(
@@ -60,7 +64,10 @@ def run_etl(
         lambda: index_layer(read_binary_files(spark, boundary_files), layer, name_field),
     )
     crashes, violations = staging.read(CRASHES.name), staging.read(VIOLATIONS.name)
-    counts = replace_datatable(Store(spark, serving_folder), crashes, violations, areas, since)
+    serving = Store(spark, serving_folder)
+    update = refresh_datatable if incremental else replace_datatable
+    update(serving, crashes, violations, areas, since)
+    counts = read_progress(serving)
     return {
         feed: FeedReport(load, counts[feed].staged_rows, counts[feed].extracted_rows)
         for feed, load in zip((CRASHES.name, VIOLATIONS.name), loads)

@@ -240,7 +240,7 @@ def ingest_new_files(
     """
 
     def load(feed: Feed, files: DataFrame) -> LoadReport:
-        if staging.has_table(LEDGER):
+        if staging.has_table(feed.name) and staging.has_table(LEDGER):
             finished = staging.read(LEDGER).where(F.col("feed") == feed.name).select(identity)
             files = files.join(finished, identity, "left_anti")
             if files.isEmpty():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.plans.datatable import DATATABLE, read_datatable
 from kerbline.schemas import CRASHES
@@ -16,16 +16,16 @@ class PublishError(RuntimeError):
     """The database does not hold what was written to it."""
 
 
-def scan_sql(serving: Store, statement: str, database: Database | None = None) -> DataFrame:
-    """Run a query that names the serving table `datatable`: on Spark, or in `database` if given.
+def scan_sql(spark: SparkSession, source: str | Database, statement: str) -> DataFrame:
+    """Run a query on `datatable`: by Spark if `source` is a serving folder, else by the database.
 
     The statement runs as a subquery, so a command that would change something does not parse.
     """
     query = statement.rstrip("; \t\r\n") + "\n"
-    if database is not None:
-        return read_query(serving.spark, database, query)
-    read_datatable(serving).createOrReplaceTempView(DATATABLE)
-    return serving.spark.sql(f"SELECT * FROM ({query})")
+    if isinstance(source, Database):
+        return read_query(spark, source, query)
+    read_datatable(Store(spark, source)).createOrReplaceTempView(DATATABLE)
+    return spark.sql(f"({query})")
 
 
 def publish_datatable(serving: Store, database: Database, table: str = DATATABLE) -> DataFrame:

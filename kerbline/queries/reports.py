@@ -31,7 +31,8 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Injury crashes by place and lighting, asked of the stored serving table in SQL."""
-    return serving.scan_sql(DataFolder(spark, data_dir).serving_store(), INJURIES_BY_LIGHTING)
+    stored = DataFolder(spark, data_dir).serving_store()
+    return serving.scan_sql(spark, stored.folder, INJURIES_BY_LIGHTING)
 
 
 def top_crash_places(spark: SparkSession, data_dir: str) -> DataFrame:

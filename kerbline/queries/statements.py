@@ -1,15 +1,15 @@
 """DuckDB SQL that states what the ready-made jobs return, by the plainest method.
 
-`sql/<job>.sql` belongs to the job of that name. A first line `-- uses: a, b` names other files of
-the folder, or of `sql/shared`, which the statement reads as tables.
+`sql/<job>.sql` belongs to the job of that name. A line `-- uses: a, b` names other files of the
+folder, or of `sql/shared`, which the statement reads as tables.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent / "sql"
-_USES = "-- uses:"
 
 
 def has_statement(job: str) -> bool:
@@ -19,19 +19,19 @@ def has_statement(job: str) -> bool:
 
 def statement(job: str) -> str:
     """One self-contained query for the named job."""
-    *used, (_, main) = _with_dependencies(job, {}).items()
+    *used, (_, main) = statement_parts(job).items()
     if not used:
         return main
     tables = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in used)
     return f"WITH {tables}\nSELECT * FROM (\n{main})"
 
 
-def _with_dependencies(name: str, found: dict[str, str]) -> dict[str, str]:
-    if name not in found:
-        folder = _FOLDER if has_statement(name) else _FOLDER / "shared"
-        text = (folder / f"{name}.sql").read_text(encoding="utf-8")
-        if text.startswith(_USES):
-            for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                _with_dependencies(used.strip(), found)
-        found[name] = text
-    return found
+def statement_parts(name: str) -> dict[str, str]:
+    """The named file's query after all the queries that it uses, by name."""
+    folder = _FOLDER if has_statement(name) else _FOLDER / "shared"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    parts = {}
+    for listed in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+        for used in listed.split(", "):
+            parts |= statement_parts(used)
+    return parts | {name: text}

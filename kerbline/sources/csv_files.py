@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import try_integer, try_number
-from kerbline.functions.text import quoted
-from kerbline.operators.columns import discover_names, name_positions
+from kerbline.operators.columns import discover_names, distinct_names, name_positions
 from kerbline.operators.unpack import unpack
 
 _LONGEST_FIELD = 2**31 - 1
@@ -127,13 +126,13 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
 
 
 def scan_csv_inferred(files: DataFrame, types: DataFrame) -> DataFrame:
-    """All records as one table with the `types` that `infer_csv_types` found."""
-    columns = discover_names(types.select(F.struct("column_name", "inferred_type")))
-    typed = [
-        f"cast(nullif(trim(_{i}), '') AS {kind}) AS {quoted(name)}"
-        for i, (name, kind) in enumerate(columns)
-    ]
-    slot = {name: f"_{i}" for i, (name, _) in enumerate(columns)}
+    """All records as one table with the `types` that `infer_csv_types` found.
+
+    Header names that Spark could not tell apart get a number: `N` and `n` become `N` and `n_2`.
+    """
+    columns = dict(discover_names(types.select(F.struct("column_name", "inferred_type"))))
+    slot = {name: f"_{i}" for i, name in enumerate(columns)}
+    typed = [f"cast(nullif(trim({slot[name]}), '') AS {kind})" for name, kind in columns.items()]
+    carried = [*(name for name in files.columns if name != "body"), "record_no"]
     records = csv_records(files, list(slot.values()), rename=slot.get)
-    carried = [name for name in files.columns if name != "body"]
-    return records.selectExpr(*carried, "record_no", *typed)
+    return records.selectExpr(*carried, *typed).toDF(*distinct_names([*carried, *columns]))
