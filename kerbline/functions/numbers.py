@@ -20,10 +20,13 @@ def _text(column: str) -> str:
     return f"cast({quoted(column)} AS string)"
 
 
+def _is_number(text: str) -> str:
+    is_finite = f"abs(try_cast({text} AS double)) < double('inf')"
+    return f"({is_finite} AND {text} RLIKE {_NUMBER_CHARACTERS})"
+
+
 def _number(column: str) -> str:
-    value = f"try_cast({_text(column)} AS double)"
-    is_number = f"abs({value}) < double('inf') AND {_text(column)} RLIKE {_NUMBER_CHARACTERS}"
-    return f"if({is_number}, {value}, NULL)"
+    return f"if({_is_number(_text(column))}, try_cast({_text(column)} AS double), NULL)"
 
 
 def try_number(column: str) -> Column:
@@ -45,8 +48,8 @@ def try_truncated(column: str) -> Column:
     text = _text(column)
     value = f"try_cast({text} AS double)"
     return F.expr(f"""
-        CASE WHEN {value} IS NULL OR {text} NOT RLIKE {_NUMBER_CHARACTERS} THEN NULL
-             WHEN contains(lower({text}), 'e')
+        CASE WHEN {_is_number(text)} IS NOT TRUE THEN NULL
+             WHEN contains({text}, 'e') OR contains({text}, 'E')
                  THEN if(abs({value}) < pow(2, 63), try_cast({value} AS bigint), NULL)
              ELSE coalesce(try_cast(substring_index({text}, '.', 1) AS bigint),
                            if(abs({value}) <= 1, 0L, NULL))

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.numbers import try_number, try_truncated
-from kerbline.functions.text import strip_label
-from kerbline.functions.times import Moment, wall_clock, weekday_no
+from kerbline.functions.numbers import try_number
+from kerbline.functions.times import Moment, wall_clock
 from kerbline.operators.columns import filter_since
 from kerbline.schemas import RECENT_SINCE
 from kerbline.session import materialize_measured
@@ -27,6 +25,7 @@ CATEGORIES = (
     "roadway_surface_cond",
     "road_defect",
     "prim_contributory_cause",
+    "num_units",
 )
 
 _HASHED_FEATURES = 2**13
@@ -40,38 +39,46 @@ def _injured() -> Column:
 
 
 def _terms() -> Column:
-    """The predictors as `name=value` terms. Hashing needs no vocabulary and takes any value."""
-    values = {name: F.upper(strip_label(name)) for name in CATEGORIES} | {
-        "speed": F.expr("posted_speed_limit div 5"),
-        "units": try_truncated("num_units"),
-        "hours": F.expr("hour(crash_date) div 4"),
-        "weekend": weekday_no("crash_date") > 5,
-    }
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
+    """One hash per predictor and value. That needs no vocabulary, and takes null or new values."""
+    values = [f"upper(trim({name}))" for name in CATEGORIES]
+    values += ["posted_speed_limit div 5", "hour(crash_date) div 4"]
+    values.append("weekday(date(crash_date)) > 4")
+    terms = ", ".join(f"hash({i}, {value})" for i, value in enumerate(values))
+    return F.expr(f"array({terms}) AS terms")
+
+
+def _with_features(rows: DataFrame, size: int) -> DataFrame:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size).transform(rows)
 
 
 def train_injury_model(crashes: DataFrame, path: str, before: Moment = RECENT_SINCE) -> None:
     """Fit a logistic regression on the crashes before `before`, and save it at the new `path`.
 
-    One empty example of each outcome is added, so that a table with a single outcome, or with no
-    rows at all, still gives a model.
+    Equal examples are merged into one with a weight, so the passes of the fit do not grow with the
+    table. One empty example of each outcome is added, so that a table with a single outcome, or
+    with no rows at all, still gives a model.
     """
-    examples = (
+    either_outcome = crashes.sparkSession.range(2, numPartitions=1).selectExpr("array()", "id")
+    examples, size = materialize_measured(
         crashes.where(F.col("crash_date") < wall_clock(before))
-        .select(_terms().alias("terms"), _injured().cast("double").alias("label"))
+        .select(_terms(), _injured().cast("double").alias("label"))
         .where("label IS NOT NULL")
+        .union(either_outcome)
+        .groupBy("terms", "label")
+        .count(),
+        crashes="sum(count)",
     )
-    either_outcome = crashes.sparkSession.range(2, numPartitions=1).selectExpr("array()", "id")
-    examples, size = materialize_measured(examples.union(either_outcome), examples="count(*)")
-    regression = LogisticRegression(regParam=_PENALTY_ROWS / size["examples"], maxIter=30, tol=1e-4)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
-    Pipeline(stages=[hashing, regression]).fit(examples).save(path)
+    regression = LogisticRegression(
+        weightCol="count", regParam=_PENALTY_ROWS / size["crashes"], maxIter=30, tol=1e-3
+    )
+    regression.fit(_with_features(examples, _HASHED_FEATURES)).save(path)
 
 
 def score_injury_risk(crashes: DataFrame, path: str, since: Moment = RECENT_SINCE) -> DataFrame:
     """Each crash from `since` on, with its outcome and the probability given by the saved model."""
-    later = filter_since(crashes, "crash_date", since).select(
-        "crash_seq", _injured().alias("injured"), _terms().alias("terms")
-    )
+    model = LogisticRegressionModel.load(path)
+    later = filter_since(crashes, "crash_date", since)
+    described = later.select("crash_seq", _injured().alias("injured"), _terms())
     probability = vector_to_array(F.col("probability"))[1].alias("injury_probability")
-    return PipelineModel.load(path).transform(later).select("crash_seq", "injured", probability)
+    scored = model.transform(_with_features(described, model.numFeatures))
+    return scored.select("crash_seq", "injured", probability)

@@ -55,7 +55,8 @@ def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
     def rank(node: str) -> str:
         return f"struct({f'xxhash64({node}, {step})' if step % 2 else 0} AS rank, {node} AS id)"
 
-    ends = links.selectExpr("explode(array(a, b)) AS node", f"least({rank('a')}, {rank('b')}) AS best")
+    best = f"least({rank('a')}, {rank('b')}) AS best"
+    ends = links.selectExpr("explode(array(a, b)) AS node", best)
     return ends.groupBy("node").agg(F.expr("min(best).id AS leader"))
 
 
@@ -74,4 +75,4 @@ def _find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parent[root(b)] = root(a)
     nodes = list(parent)
     roots = [root(node) for node in nodes]
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "root": pa.array(roots, pa.int64())})
+    yield pa.record_batch([pa.array(ids, pa.int64()) for ids in (nodes, roots)], ["node", "root"])

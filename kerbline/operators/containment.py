@@ -1,8 +1,7 @@
 """The point-in-polygon join, as an equi-join on grid cells.
 
-Each polygon is cut into one piece per grid cell. A piece holds the edges that touch the cell and
-`crossed`, how often a ray going east from the cell crosses all the other edges. A point is then
-tested against a few edges at most, and against none in a cell that no border passes through.
+A point meets only the polygon edges that pass through its cell, and in most cells there are none.
+The test on those edges is a Spark expression, so points never leave the JVM.
 
 A point is inside by the even-odd rule over all rings. Holes, edges and vertices are outside, and
 the lowest `poly_seq` wins where polygons overlap.
@@ -19,38 +18,33 @@ from pyspark.sql import functions as F
 from kerbline.functions.coordinates import has_coordinates
 from kerbline.functions.text import quoted
 from kerbline.operators.columns import with_columns_once
-from kerbline.operators.ordering import first_per_key
-from kerbline.operators.polygons import CELL, as_layer, edge_cells, edges, measured, probe_cells
+from kerbline.operators.grid import CELL, polygon_cells, probe_cells
+from kerbline.operators.polygons import as_layer
 from kerbline.operators.skew import salted_join
-from kerbline.session import broadcast_if_small, broadcast_rows, materialize_measured
+from kerbline.session import broadcast_rows, materialize, materialize_measured
 
-# Polygons share a grid unless their own levels are this far apart, which keeps the grids few.
-_LEVEL_STEP = 5
+# With more borders than this in a cell, each distinct position is tested once, not each row.
+_CROWDED_CELL = 64
 
-# An index has about this many pieces and edges per vertex of its layer.
-_ENTRIES_PER_VERTEX = 3
+_ENTRIES = "coalesce(sum(1 + size(flatten(borders.edges))), 0)"
 
-# With more pieces than this in a cell, each distinct position is tested once, not each row.
-_CROWDED_CELL = 32
 
+class _Grid(NamedTuple):
+    """A layer's cells, and per level a bound on their number plus that of their edges.
 
-class _Cells(NamedTuple):
-    """One row per occupied cell, and that table's measurements.
-
-    `cover` is the first polygon that covers the cell whole; `borders` lists the pieces with edges.
+    Unless the grid is `crowded`, a cell has a single row.
     """
 
-    rows: DataFrame
-    levels: list[int]
-    entries: int
-    most_pieces: int
+    cells: DataFrame
+    entries: dict[int, int]
+    crowded: bool
 
 
 class PolygonIndex:
     """A polygon layer prepared for labelling points. Build it once and use it for any tables.
 
     An index that is measured to be small is broadcast, and the points are not shuffled at all.
-    Any other is joined to the distinct positions by a shuffle, so neither side has to be small.
+    Any other is joined by a shuffle with its hot cells salted, so neither side has to be small.
     """
 
     def __init__(self, polygons: DataFrame, seq: str = "poly_seq", name: str = "community"):
@@ -69,154 +63,103 @@ class PolygonIndex:
         Rows are neither lost nor repeated. A point outside every polygon, or with a coordinate
         of 0, gets nulls. `points` may be a stream.
         """
-        if points.isStreaming or self._is_small:
-            located = self._locate_each_row(points, longitude, latitude)
-        else:
+        if self._grid.crowded and not points.isStreaming:
             located = self._locate_each_position(points, longitude, latitude)
+        else:
+            located = self._locate_each_row(points, longitude, latitude)
         labels = [f"_polygon.poly_seq AS {quoted(seq)}"] if seq else []
         labels.append(f"_polygon.name AS {quoted(name)}")
         return located.selectExpr(*map(quoted, points.columns), *labels)
 
     def prepared(self) -> PolygonIndex:
         """Build the index now rather than on first use, for instance alongside other work."""
-        _ = self._is_small or self._visible_pieces
+        _ = self._grid
         return self
 
     def _locate_each_row(self, points: DataFrame, longitude: str, latitude: str) -> DataFrame:
         x, y = quoted(longitude), quoted(latitude)
+        grid = _one_row_per_cell(self._grid.cells) if self._grid.crowded else self._grid.cells
         first = "NULL"
-        for n, level in enumerate(self._cells.levels or [0]):
-            grid = self._cells.rows.where(f"level = {level}").selectExpr(
+        for n, (level, entries) in enumerate(self._grid.entries.items()):
+            key = [f"_x{n}", f"_y{n}"]
+            cells = grid.where(f"level = {level}").selectExpr(
                 f"cell_x AS _x{n}", f"cell_y AS _y{n}", f"cover AS _c{n}", f"borders AS _b{n}"
             )
-            size = f"pow(2, {level})"
-            in_cell = F.expr(f"floor({x} / {size}) = _x{n} AND floor({y} / {size}) = _y{n}")
-            points = points.join(broadcast_if_small(grid, self._cells.entries), in_cell, "left")
-            first = f"""aggregate(
-                coalesce(_b{n}, array()), least({first}, _c{n}),
-                (_best, _p) -> if({_holds("_p", x, y)}, least(_best, _p.polygon), _best))"""
+            cell = [f"floor({axis} / pow(2, {level})) AS {part}" for axis, part in zip((x, y), key)]
+            points = salted_join(points.selectExpr("*", *cell), cells, key, "left", entries)
+            first = _first_holder(f"least({first}, _c{n})", f"coalesce(_b{n}, array())", x, y)
         polygon = F.when(has_coordinates(longitude, latitude), F.expr(first))
         return with_columns_once(points, {"_polygon": polygon})
 
     def _locate_each_position(self, points: DataFrame, longitude: str, latitude: str) -> DataFrame:
-        pieces, levels = self._visible_pieces
         positions = points.select(longitude, latitude).toDF("x", "y").distinct()
-        probes = probe_cells(positions.where(has_coordinates("x", "y")), levels)
+        probes = probe_cells(positions.where(has_coordinates("x", "y")), list(self._grid.entries))
+        polygon = F.expr(_first_holder("cover", "borders", "x", "y"))
+        candidates = salted_join(
+            probes, self._grid.cells, CELL, lookup_rows=sum(self._grid.entries.values())
+        )
         found = (
-            salted_join(probes, pieces, CELL)
-            .where(_holds("piece", "x", "y"))
+            with_columns_once(candidates, {"polygon": polygon})
+            .where("polygon IS NOT NULL")
             .groupBy("x", "y")
-            .agg(F.min("piece.polygon"))
+            .agg(F.min("polygon"))
             .toDF(longitude, latitude, "_polygon")
         )
         return salted_join(points, found, [longitude, latitude], "left")
 
     @cached_property
-    def _profile(self) -> tuple[int, int]:
-        """The layer's number of vertices and the grid level that suits its typical polygon."""
-        profile = measured(self.layer).selectExpr("sum(vertices)", "percentile_approx(level, 0.5)")
-        vertices, level = profile.first()
-        return vertices or 0, level or 0
-
-    @cached_property
-    def _is_small(self) -> bool:
-        limit = broadcast_rows(self.layer.sparkSession)
-        vertices, _ = self._profile
-        return (
-            vertices * _ENTRIES_PER_VERTEX <= limit
-            and self._cells.entries <= limit
-            and self._cells.most_pieces <= _CROWDED_CELL
-        )
-
-    @cached_property
-    def _cells(self) -> _Cells:
-        pieces = self._cut_into_pieces(self.layer, shuffle_by=["cell_y"])
-        cells = pieces.groupBy(*CELL).agg(
-            F.expr("min(piece.polygon) FILTER (WHERE size(piece.edges) = 0) AS cover"),
-            F.expr("collect_list(piece) FILTER (WHERE size(piece.edges) > 0) AS borders"),
-        )
-        rows, sizes = materialize_measured(
-            cells,
+    def _grid(self) -> _Grid:
+        cells, found = materialize_measured(
+            polygon_cells(self.layer),
             levels="sort_array(collect_set(level))",
-            entries="coalesce(sum(1 + size(flatten(borders.edges))), 0)",
-            most_pieces="coalesce(max(size(borders)), 0)",
+            entries=_ENTRIES,
+            most_borders="coalesce(max(size(borders)), 0)",
+            cuts="count_if(opens_cut)",
         )
-        return _Cells(rows, **sizes)
-
-    @cached_property
-    def _visible_pieces(self) -> tuple[DataFrame, list[int]]:
-        """The pieces that can win a point, and their grid levels.
-
-        Copies of a polygon cannot, nor can a piece in a cell that an earlier polygon covers
-        whole. So the work per point does not grow as more polygons pile up on the same ground.
-        """
-        originals = first_per_key(self.layer, ["rings"], "poly_seq")
-        pieces, found = materialize_measured(
-            self._cut_into_pieces(originals, shuffle_by=["poly_seq", "cell_y"]),
-            levels="sort_array(collect_set(level))",
-        )
-        covers = first_per_key(pieces.where("size(piece.edges) = 0"), CELL, "piece.polygon.poly_seq")
-        covered_by = covers.selectExpr(*CELL, "piece.polygon.poly_seq AS covered_by")
-        borders = (
-            salted_join(pieces.where("size(piece.edges) > 0"), covered_by, CELL, "left")
-            .where("covered_by IS NULL OR piece.polygon.poly_seq < covered_by")
-            .drop("covered_by")
-        )
-        return covers.unionByName(borders), found["levels"]
-
-    def _cut_into_pieces(self, layer: DataFrame, shuffle_by: list[str]) -> DataFrame:
-        """One row per polygon and cell that it reaches, with the `piece`, in a single shuffle.
-
-        Edges wholly east of a cell are counted where they cross the floor of its grid row. Above
-        the floor that count changes only where such an edge meets one of the cell's own edges,
-        so the own edge carries that height as `turn`.
-        """
-        _, usual = self._profile
-        shared_level = f"{usual} + {_LEVEL_STEP} * int(rint((level - ({usual})) / {_LEVEL_STEP}))"
-        polygons = measured(layer).selectExpr(
-            "poly_seq", "name", "rings", f"{shared_level} AS level"
-        )
-        east_y = "if(x1 > x2, y1, y2)"
-        turns = f"floor(greatest(x1, x2) / size) > cell_x AND floor({east_y} / size) = cell_y"
-        upward_edge = f"""struct(
-            if(y1 <= y2, x1, x2) AS x1, least(y1, y2) AS y1,
-            if(y1 <= y2, x2, x1) AS x2, greatest(y1, y2) AS y2,
-            if({turns}, {east_y}, NULL) AS turn)"""
-        crosses_floor = "cell_x = first_x AND floor(least(y1, y2) / size) < cell_y"
-        from_east = "PARTITION BY poly_seq, cell_y ORDER BY cell_x DESC"
-        return (
-            edge_cells(edges(polygons))
-            .repartition(*shuffle_by)
-            .groupBy("poly_seq", "name", *CELL)
-            .agg(
-                F.expr(f"collect_list({upward_edge}) AS edges"),
-                F.expr(f"count_if({crosses_floor}) AS own"),
-            )
-            .selectExpr(
-                "*",
-                f"int(sum(own) OVER ({from_east}) - own) AS crossed",
-                f"lag(cell_x) OVER ({from_east}) AS next_x",
-            )
-            .selectExpr(
-                "*", "explode(sequence(cell_x, if(crossed % 2 = 1, next_x - 1, cell_x))) AS x"
-            )
-            .selectExpr(
-                "level",
-                "x AS cell_x",
-                "cell_y",
-                """struct(struct(poly_seq, name) AS polygon, crossed,
-                          if(x = cell_x, edges, array()) AS edges) AS piece""",
-            )
-        )
-
-
-def _holds(piece: str, x: str, y: str) -> str:
-    """SQL that is true if a piece strictly holds a point of its cell, and null on an edge."""
+        crowded = found["most_borders"] > _CROWDED_CELL
+        if found["cuts"] > 1:
+            borders = cells.groupBy(*CELL).agg(F.expr("sum(size(borders)) AS borders"))
+            crowded = crowded or not borders.where(f"borders > {_CROWDED_CELL}").isEmpty()
+            cells = materialize(_without_hidden(cells) if crowded else _one_row_per_cell(cells))
+        entries = dict.fromkeys(found["levels"] or [0], found["entries"])
+        if found["entries"] > broadcast_rows(cells.sparkSession):
+            entries = dict(cells.groupBy("level").agg(F.expr(_ENTRIES)).collect())
+        return _Grid(cells, entries, crowded)
+
+
+def _one_row_per_cell(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*CELL).agg(
+        F.expr("min(cover) AS cover"),
+        F.expr("flatten(collect_list(borders) FILTER (WHERE size(borders) > 0)) AS borders"),
+    )
+
+
+def _without_hidden(cells: DataFrame) -> DataFrame:
+    """Drop what comes after a polygon that covers the cell, so that piles of polygons stay thin."""
+    covered = cells.where("cover IS NOT NULL").groupBy(*CELL)
+    first_covers = covered.agg(F.expr("min(cover.poly_seq) AS hidden_from"))
+    visible = "filter(borders, b -> hidden_from IS NULL OR b.polygon.poly_seq < hidden_from)"
+    return (
+        salted_join(cells, first_covers, CELL, "left")
+        .selectExpr(*CELL, "cover", f"{visible} AS borders", "hidden_from")
+        .where("size(borders) > 0 OR cover.poly_seq = hidden_from")
+        .drop("hidden_from")
+    )
+
+
+def _first_holder(cover: str, borders: str, x: str, y: str) -> str:
+    """SQL for the first polygon of a cell that strictly holds a point of that cell.
+
+    Edges point upwards. One that the point lies on counts as null, which rules its polygon out.
+    """
     side = f"(_e.x2 - _e.x1) * ({y} - _e.y1) - (_e.y2 - _e.y1) * ({x} - _e.x1)"
     crossings = f"""
-        if(_e.turn <= {y}, 1, 0) + CASE
-            WHEN {y} < _e.y1 OR {y} > _e.y2 OR {x} > greatest(_e.x1, _e.x2) THEN 0
-            WHEN {x} < least(_e.x1, _e.x2) OR {side} > 0 THEN if({y} < _e.y2, 1, 0)
-            WHEN {side} < 0 THEN 0
+        if(_e.turn <= {y}, 1L, 0L) + CASE
+            WHEN {y} < _e.y1 OR {y} > _e.y2 OR {x} > greatest(_e.x1, _e.x2) THEN 0L
+            WHEN {x} < least(_e.x1, _e.x2) OR {side} > 0 THEN if({y} < _e.y2, 1L, 0L)
+            WHEN {side} < 0 THEN 0L
         END"""
-    return f"aggregate({piece}.edges, {piece}.crossed, (_n, _e) -> _n + {crossings}) % 2 = 1"
+    holds = f"aggregate(_p.edges, _p.crossed, (_n, _e) -> _n + {crossings}) % 2 = 1"
+    earlier = "(_best IS NULL OR _p.polygon.poly_seq < _best.poly_seq)"
+    choose = f"(_best, _p) -> if({earlier} AND {holds}, _p.polygon, _best)"
+    return f"aggregate({borders}, {cover}, {choose})"

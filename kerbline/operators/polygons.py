@@ -1,8 +1,7 @@
-"""Polygons as tables of edges and of the grid cells that those edges pass through.
+"""Polygon layers: where their edges cross, and how much ground they hold.
 
 A layer is a table of `poly_seq` (unique), `name` and `rings`: lists of `[x, y]` vertices,
-outlines and holes together, each running back to its first vertex. Geometry is planar. A grid's
-`level` is the power of two that gives its cell size, so a coordinate's cell is computed exactly.
+outlines and holes together, each running back to its first vertex. Geometry is planar.
 """
 
 from __future__ import annotations
@@ -10,106 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.columns import with_columns_once
-
-CELL = ["level", "cell_x", "cell_y"]
+from kerbline.functions.text import quoted
+from kerbline.operators.grid import edge_cells
 
 HAS_GEOMETRY = """
     rings IS NOT NULL AND size(rings) > 0 AND forall(rings, ring -> ring IS NOT NULL AND forall(
         ring, v -> v IS NOT NULL AND size(v) >= 2 AND forall(v, c -> c IS NOT NULL)))"""
 
-# Cells are never finer than this many binary digits below a polygon's largest coordinate, and an
-# edge's reach is padded by a share of a cell that is far above any rounding error at that size.
-_FINEST_DIGITS = 30
-_CELL_SLACK = 2**-10
-
 
 def as_layer(polygons: DataFrame, seq: str = "poly_seq", name: str = "community") -> DataFrame:
     """Give a table of polygons the column names that the geometry operators use."""
-    return polygons.selectExpr(f"{seq} AS poly_seq", f"{name} AS name", "rings")
-
-
-def measured(layer: DataFrame) -> DataFrame:
-    """The polygons with finite, complete vertices and some extent, and their measurements.
-
-    Adds `vertices`, `mid_y` and `level`: the grid that covers the polygon with about one cell
-    per vertex.
-    """
-    outline = (
-        layer.where(HAS_GEOMETRY)
-        .selectExpr("*", "transform(flatten(rings), v -> get(v, 0)) AS xs")
-        .selectExpr("*", "transform(flatten(rings), v -> get(v, 1)) AS ys")
-    )
-    bounds = {
-        f"{end}_{axis}": F.expr(f"array_{end}({axis}s)") for end in ("min", "max") for axis in "xy"
-    }
-    extent = "greatest(max_x - min_x, max_y - min_y)"
-    reach = "greatest(-min_x, max_x, -min_y, max_y)"
-    level = f"greatest(log2({extent} / sqrt(vertices)), log2({reach}) - {_FINEST_DIGITS})"
-    return (
-        with_columns_once(outline, bounds | {"vertices": F.size("xs")})
-        .where(f"{extent} > 0 AND {extent} < double('inf')")
-        .selectExpr(
-            *layer.columns,
-            "vertices",
-            "(min_y + max_y) / 2 AS mid_y",
-            f"int(rint({level})) AS level",
-        )
-    )
-
-
-def edges(polygons: DataFrame) -> DataFrame:
-    """One row per edge, closing edges included: `ring_no`, `edge_no`, `x1`, `y1`, `x2`, `y2`."""
-    others = [name for name in polygons.columns if name != "rings"]
-    following = "ring[(i + 1) % size(ring)]"
-    ring_edges = f"""
-        inline(transform(ring, (v, i) -> struct(
-            i AS edge_no, v[0] AS x1, v[1] AS y1, {following}[0] AS x2, {following}[1] AS y2)))"""
-    rings = polygons.selectExpr(*others, "posexplode(rings) AS (ring_no, ring)")
-    return rings.selectExpr(*others, "ring_no", ring_edges)
+    labels = f"bigint({quoted(seq)}) AS poly_seq", f"string({quoted(name)}) AS name"
+    return polygons.selectExpr(*labels, "rings")
 
 
-def x_at(y: str) -> str:
-    """SQL for where the edge of the current row is at height `y`; null for a level edge."""
-    return f"(x1 + (x2 - x1) * try_divide({y} - y1, y2 - y1))"
-
-
-def edge_cells(edge_rows: DataFrame) -> DataFrame:
-    """One row per edge and cell of its `level` that it may touch, row by row of the grid.
-
-    Adds `size`, `cell_x`, `cell_y` and `first_x`, the leftmost of the edge's cells in that row.
-    """
-    enters = f"coalesce({x_at('greatest(least(y1, y2), cell_y * size)')}, x1)"
-    leaves = f"coalesce({x_at('least(greatest(y1, y2), (cell_y + 1) * size)')}, x2)"
-    left = f"greatest(least(x1, x2), least({enters}, {leaves}) - size * {_CELL_SLACK}D)"
-    right = f"least(greatest(x1, x2), greatest({enters}, {leaves}) + size * {_CELL_SLACK}D)"
-    grid_rows = "sequence(floor(least(y1, y2) / size), floor(greatest(y1, y2) / size))"
-    return (
-        edge_rows.selectExpr("*", "pow(2, level) AS size")
-        .selectExpr("*", f"explode({grid_rows}) AS cell_y")
-        .selectExpr("*", f"floor({left} / size) AS first_x")
-        .selectExpr("*", f"explode(sequence(first_x, floor({right} / size))) AS cell_x")
-    )
-
-
-def probe_cells(points: DataFrame, levels: list[int], reach: float = 0) -> DataFrame:
-    """One row per point (`x`, `y`), grid level and cell that comes within `reach` of the point."""
-
-    def cells(axis: str) -> str:
-        low, high = (f"floor(({axis} {sign} {reach}D) / pow(2, level))" for sign in "-+")
-        return f"explode(sequence({low}, {high})) AS cell_{axis}"
-
-    every_level = f"explode(cast(array({', '.join(map(str, levels))}) AS array<int>)) AS level"
-    return points.selectExpr("*", every_level).selectExpr("*", cells("x")).selectExpr("*", cells("y"))
-
-
-def self_crossings(polygons: DataFrame) -> DataFrame:
-    """Where two edges of one `measured` polygon cross at a point that is an end of neither.
+def self_crossings(layer: DataFrame) -> DataFrame:
+    """Where two edges of one polygon cross at a point that is an end of neither.
 
     One row per crossing and edge in it: `poly_seq`, `ring_no`, `edge_no`, `x`, `y`. Only edges
     that share a cell of the polygon's own grid are compared.
     """
-    cells = edge_cells(edges(polygons.select("poly_seq", "level", "rings"))).selectExpr(
+    cells = edge_cells(layer.select("poly_seq", "rings")).selectExpr(
         "poly_seq", "cell_x", "cell_y", "struct(ring_no, edge_no, x1, y1, x2, y2) AS a"
     )
 
@@ -137,31 +57,37 @@ def self_crossings(polygons: DataFrame) -> DataFrame:
     )
 
 
-def enclosed_area(polygons: DataFrame) -> DataFrame:
-    """`poly_seq` and `area`: the size of what each `measured` polygon holds by the even-odd rule.
+def enclosed_area(layer: DataFrame) -> DataFrame:
+    """`poly_seq` and `area`: the size of what each polygon holds by the even-odd rule.
 
     Horizontal cuts through every vertex and crossing leave slabs in which no edges meet. Taken
     from the left, a slab's edges open and close the inside in turn. So the result is exact
-    whatever the rings' order, direction, nesting or overlap.
+    whatever the rings' order, direction, nesting or overlap. A broken polygon gives no row.
     """
-    rising = edges(polygons.select("poly_seq", "rings")).where("y1 != y2")
+    following = "ring[(i + 1) % size(ring)]"
+    edges = f"""inline(transform(ring, (v, i) -> struct(
+        v[0] AS x1, v[1] AS y1, {following}[0] AS x2, {following}[1] AS y2)))"""
+    is_finite = "forall(flatten(flatten(rings)), c -> abs(c) < double('inf'))"
+    rings = layer.where(f"{HAS_GEOMETRY} AND {is_finite}").selectExpr("*", "explode(rings) AS ring")
+    upwards = "if(y1 < y2, struct(x1, y1, x2, y2), struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2))"
+    sloping = rings.selectExpr("poly_seq", edges).where("y1 != y2")
+    rising = sloping.selectExpr("poly_seq", f"{upwards} AS edge").select("poly_seq", "edge.*")
     cuts = (
         rising.selectExpr("poly_seq", "explode(array(y1, y2)) AS y")
-        .union(self_crossings(polygons).select("poly_seq", "y"))
+        .union(self_crossings(layer).select("poly_seq", "y"))
         .groupBy("poly_seq")
         .agg(F.expr("sort_array(collect_set(y + 0D)) AS cuts"))
     )
-    slabs = """explode(sequence(int(array_position(cuts, least(y1, y2))),
-                                int(array_position(cuts, greatest(y1, y2))) - 1)) AS slab"""
+    slabs = "sequence(int(array_position(cuts, y1)), int(array_position(cuts, y2)) - 1)"
     turn = "row_number() OVER (PARTITION BY poly_seq, slab ORDER BY x)"
     return (
         rising.join(cuts.hint("merge"), "poly_seq")
-        .selectExpr("*", slabs)
+        .selectExpr("*", f"explode({slabs}) AS slab")
         .selectExpr(
             "poly_seq",
             "slab",
             "cuts[slab] - cuts[slab - 1] AS height",
-            f"{x_at('(cuts[slab] + cuts[slab - 1]) / 2')} AS x",
+            "x1 + (x2 - x1) * ((cuts[slab] + cuts[slab - 1]) / 2 - y1) / (y2 - y1) AS x",
         )
         .selectExpr(
             "*",

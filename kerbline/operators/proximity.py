@@ -1,16 +1,20 @@
 """Distance joins: to the nearest polygon border, to the nearest site, and to all sites in range.
 
-Each is an equi-join on grid cells followed by the exact distance. Callers pass distinct positions
-or rows aggregated by position, so a spot that holds many rows is measured once.
+Each is an equi-join on grid cells followed by the exact distance. On the sphere the cells are
+cubes of space, which have no seam at the poles or at the 180th meridian.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.coordinates import EARTH_RADIUS_M, great_circle_m
-from kerbline.operators.polygons import CELL, edge_cells, edges, measured, probe_cells
+from kerbline.operators.columns import with_columns_once
+from kerbline.operators.grid import CELL, edge_cells, probe_cells
+from kerbline.operators.ordering import first_per_key
 from kerbline.operators.skew import salted_join
 from kerbline.session import materialize, materialize_measured
 
@@ -18,120 +22,126 @@ POSITION = ["longitude", "latitude"]
 SITE = ["site_longitude", "site_latitude"]
 
 # The search for the nearest site divides its cubes until none holds more sites than this.
-_SITES_PER_CUBE = 32
+_SITES_PER_CUBE = 128
 _CUBE_DIVISOR = 4
 _MAX_DIVISIONS = 10
 
+# The straight line from a point to a site: never longer than the arc, and far cheaper.
+_CHORD = "sqrt(pow(_x - _site_x, 2) + pow(_y - _site_y, 2) + pow(_z - _site_z, 2))"
+
 
 def nearest_border(positions: DataFrame, layer: DataFrame, radius: float, tie: float) -> DataFrame:
     """For each position with a polygon edge within `radius`: `poly_seq`, `name` and `distance`.
 
     Distances are planar. Those within `tie` of the least are ties and go to the lowest `poly_seq`.
     """
-    level = f"greatest(3 * int(ceil(level / 3)), int(ceil(log2({radius}D)))) AS level"
-    polygons, found = materialize_measured(
-        measured(layer).selectExpr("poly_seq", "name", "rings", level), levels="collect_set(level)"
+    edges, found = materialize_measured(
+        edge_cells(layer, finest=radius, level_step=3), levels="collect_set(level)", size="count(*)"
     )
     probes = probe_cells(positions.select(POSITION).toDF("x", "y"), found["levels"], radius)
     length_squared = "pow(x2 - x1, 2) + pow(y2 - y1, 2)"
     foot = f"try_divide((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1), {length_squared})"
-    distances = (
-        salted_join(probes, edge_cells(edges(polygons)), CELL)
+    gap = "sqrt(pow(x - x1 - along * (x2 - x1), 2) + pow(y - y1 - along * (y2 - y1), 2))"
+    ties = (
+        salted_join(probes, edges, CELL, lookup_rows=found["size"])
         .selectExpr("*", f"greatest(0D, least(1D, {foot})) AS along")
-        .selectExpr("*", "hypot(x - x1 - along * (x2 - x1), y - y1 - along * (y2 - y1)) AS distance")
+        .groupBy("x", "y", "poly_seq", "name")
+        .agg(F.expr(f"min({gap}) AS distance"))
         .where(F.col("distance") <= radius)
-        .groupBy("x", "y", F.struct("poly_seq", "name"))
-        .agg(F.min("distance"))
-        .toDF(*POSITION, "polygon", "distance")
+        .selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS least")
+        .where(F.col("distance") <= F.col("least") + tie)
     )
-    return _closest(distances, "polygon", tie).select(*POSITION, "polygon.*", "distance")
+    nearest = first_per_key(ties, ["x", "y"], "poly_seq").drop("least")
+    return nearest.withColumnsRenamed(dict(zip("xy", POSITION)))
 
 
 def sites_within(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
     """Each point joined to every site at most `radius_m` away on the sphere, with the `distance`.
 
-    Points have `longitude` and `latitude`; sites have `site_longitude` and `site_latitude`.
+    Points have the columns of `POSITION`, and sites those of `SITE`.
     """
     sites, size = materialize_measured(sites, sites="count(*)")
-    near = _join_cubes(
-        points.withColumn("cube", _cube("", radius_m)),
-        _around(sites.withColumn("cube", _cube("site_", radius_m))),
-        27 * size["sites"],
+    near = salted_join(
+        _in_space(points).withColumn("_cube", _cube("_", radius_m)),
+        _in_space(sites, "site_").select("*", _cubes_around(radius_m)),
+        ["_cube"],
+        lookup_rows=27 * size["sites"],
     )
-    return near.where(F.col("distance") <= radius_m)
+    close = near.where(f"{_CHORD} <= {radius_m + 1}D").select(*points.columns, *sites.columns)
+    return _within(close, radius_m)
 
 
 def nearest_site(
-    positions: DataFrame, sites: DataFrame, site_id: str, radius_m: float, tie_m: float
+    points: DataFrame, sites: DataFrame, point_id: str, site_id: str, radius_m: float, tie_m: float
 ) -> DataFrame:
-    """For each position with a site within `radius_m`: that site's id and its `distance`.
+    """For each point with a site within `radius_m`: its id, the nearest site's, and the `distance`.
 
     Distances within `tie_m` of the least are ties and go to the lowest id. Where sites are dense
     the search descends through ever smaller cubes, measures one site of each, and leaves out the
-    cubes that cannot hold the nearest. That is exact, and a position meets few of the sites.
+    cubes that cannot hold the nearest. That is exact, and a point meets few of the sites.
     """
-    sites, size = materialize_measured(
-        sites.groupBy(SITE).agg(F.min(site_id).alias(site_id)), sites="count(*)"
-    )
+    distinct_sites = first_per_key(sites.select(*SITE, site_id).distinct(), SITE, site_id)
+    sites, size = materialize_measured(_in_space(distinct_sites, "site_"), sites="count(*)")
     cube_m = radius_m
-    searched = positions.select(*POSITION, _cube("", cube_m).alias("cube"))
-
-    def reached(candidates: DataFrame) -> DataFrame:
-        candidates = candidates.withColumn("cube", _cube("site_", cube_m))
-        if cube_m == radius_m:
-            return _join_cubes(searched, _around(candidates), 27 * size["sites"])
-        return _join_cubes(searched, candidates, size["sites"])
+    searched = _in_space(points).select(point_id, *POSITION, _cube("_", cube_m).alias("_cube"))
+
+    def about_nearest(candidates: DataFrame, slack_m: float) -> DataFrame:
+        """Each point's candidates within `slack_m` of its nearest. Pairs are never shuffled."""
+        at_top = cube_m == radius_m
+        cubes = _cubes_around(cube_m) if at_top else _cube("_site_", cube_m).alias("_cube")
+        lookup, bound = candidates.select("*", cubes), size["sites"] * (27 if at_top else 1)
+        least = (
+            salted_join(_in_space(searched), lookup, ["_cube"], lookup_rows=bound)
+            .where(f"{_CHORD} <= {radius_m + slack_m}D")
+            .groupBy(searched.columns)
+            .agg(F.expr(f"min({_CHORD}) AS least"))
+        )
+        if not at_top:
+            least = least.withColumn("least", F.min("least").over(Window.partitionBy(point_id)))
+        again = salted_join(_in_space(least), lookup, ["_cube"], lookup_rows=bound)
+        return again.where(f"{_CHORD} <= least(least, {radius_m}D) + {slack_m}D")
 
     for _ in range(_MAX_DIVISIONS):
-        occupancy = sites.groupBy(_cube("site_", cube_m)).count()
+        occupancy = sites.groupBy(_cube("_site_", cube_m)).count()
         if occupancy.where(f"count > {_SITES_PER_CUBE}").isEmpty():
             break
         smaller_m = cube_m / _CUBE_DIVISOR
-        one_per_cube = (
-            sites.groupBy(_cube("site_", smaller_m).alias("smaller"))
-            .agg(F.min(F.struct(*SITE)).alias("site"))
-            .select("smaller", "site.*")
-        )
-        best = F.least(F.min("distance").over(Window.partitionBy(POSITION)), F.lit(radius_m))
-        searched = materialize(
-            reached(one_per_cube)
-            .withColumn("best", best)
-            .where(F.col("distance") - 2 * smaller_m <= F.col("best") + tie_m)
-            .selectExpr(*POSITION, "smaller AS cube")
-        )
+        in_smaller = sites.withColumn("_smaller", _cube("_site_", smaller_m))
+        one_per_cube = first_per_key(in_smaller, ["_smaller"], *SITE)
+        promising = about_nearest(one_per_cube, slack_m=2 * smaller_m + tie_m)
+        searched = materialize(promising.selectExpr(point_id, *POSITION, "_smaller AS _cube"))
         cube_m = smaller_m
-    return _closest(reached(sites).where(F.col("distance") <= radius_m), site_id, tie_m)
 
+    ties = _within(about_nearest(sites, tie_m), radius_m).select(point_id, site_id, "distance")
+    return first_per_key(ties, [point_id], site_id, "distance")
 
-def _closest(distances: DataFrame, candidate: str, tie: float) -> DataFrame:
-    return (
-        distances.withColumn("least", F.min("distance").over(Window.partitionBy(POSITION)))
-        .where(F.col("distance") <= F.col("least") + tie)
-        .groupBy(POSITION)
-        .agg(F.min(F.struct(candidate, "distance")).alias("closest"))
-        .select(*POSITION, "closest.*")
-    )
 
+def _within(pairs: DataFrame, radius_m: float) -> DataFrame:
+    measured = with_columns_once(pairs, {"distance": great_circle_m(*POSITION, *SITE)})
+    return measured.where(F.col("distance") <= radius_m)
 
-def _cube(prefix: str, size_m: float) -> Column:
-    """The cube of space that holds a position. Cubes have no seam at the poles or at 180°."""
+
+def _in_space(rows: DataFrame, prefix: str = "") -> DataFrame:
+    """Add a position's three coordinates in metres from the centre of the earth."""
     longitude, latitude = (f"radians({prefix}{name})" for name in POSITION)
-    scale = f"{EARTH_RADIUS_M / size_m}D"
-    return F.expr(f"""struct(
-        floor({scale} * (cos({latitude}) * cos({longitude}))) AS x,
-        floor({scale} * (cos({latitude}) * sin({longitude}))) AS y,
-        floor({scale} * sin({latitude})) AS z)""")
+    return rows.selectExpr(
+        "*",
+        f"{EARTH_RADIUS_M} * cos({latitude}) * cos({longitude}) AS _{prefix}x",
+        f"{EARTH_RADIUS_M} * cos({latitude}) * sin({longitude}) AS _{prefix}y",
+        f"{EARTH_RADIUS_M} * sin({latitude}) AS _{prefix}z",
+    )
+
 
+def _cube_sql(prefix: str, size_m: float, steps: Sequence[str] = "000") -> str:
+    cells = (f"floor({prefix}{a} / {size_m}D) + {step} AS {a}" for a, step in zip("xyz", steps))
+    return f"struct({', '.join(cells)})"
 
-def _around(sites: DataFrame) -> DataFrame:
-    """Repeat each row for its own cube and the 26 that touch it."""
-    touching = """struct(
-        cube.x + _n % 3 - 1 AS x, cube.y + _n div 3 % 3 - 1 AS y, cube.z + _n div 9 - 1 AS z)"""
-    numbered = sites.selectExpr("*", "explode(sequence(0, 26)) AS _n")
-    return numbered.withColumn("cube", F.expr(touching)).drop("_n")
+
+def _cube(prefix: str, size_m: float) -> Column:
+    return F.expr(_cube_sql(prefix, size_m))
 
 
-def _join_cubes(points: DataFrame, sites: DataFrame, site_rows: int) -> DataFrame:
-    distance = great_circle_m(*POSITION, *SITE)
-    joined = salted_join(points, sites, ["cube"], lookup_rows=site_rows)
-    return joined.drop("cube").withColumn("distance", distance)
+def _cubes_around(size_m: float) -> Column:
+    """One row for a site's own cube and for each of the 26 that touch it."""
+    cube = _cube_sql("_site_", size_m, ("n % 3 - 1", "n div 3 % 3 - 1", "n div 9 - 1"))
+    return F.expr(f"explode(transform(sequence(0, 26), n -> {cube})) AS _cube")

@@ -68,7 +68,12 @@ def salted_join(
     """
     if lookup_rows is not None and lookup_rows <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = find_hot_groups(rows, keys)
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides.")
+    if lookup_rows is not None:
+        # The optimizer's own estimate can be far too low for generated rows.
+        lookup = lookup.hint("merge")
+    hot = None if rows.isStreaming else find_hot_groups(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     salts = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)

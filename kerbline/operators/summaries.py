@@ -104,9 +104,15 @@ def _link_ends(links: DataFrame, source: str, target: str, order: Sequence[Colum
 def oldest_and_newest(rows: DataFrame, time: str, start: Moment, order: str) -> DataFrame:
     """The whole earliest and latest row from `start` on, told apart by a leading `extreme`.
 
-    Ties go to the lowest `order`. Each task keeps one row per end, so `rows` may be of any size.
+    Ties go to the lowest `order`, which must be unique. The search reads only the two columns,
+    and the whole rows are then fetched by a filter that reaches the scan.
     """
     recent = filter_since(rows, time, start)
-    oldest = recent.orderBy(F.asc(time), order).limit(1).selectExpr("'oldest' AS extreme", "*")
-    newest = recent.orderBy(F.desc(time), order).limit(1).selectExpr("'newest' AS extreme", "*")
-    return oldest.union(newest)
+    ends = [
+        recent.orderBy(direction(time), order).select(F.lit(extreme), order).limit(1)
+        for extreme, direction in (("oldest", F.asc), ("newest", F.desc))
+    ]
+    found = dict(ends[0].union(ends[1]).collect())
+    extremes = (F.when(F.col(order) == found.get(name), name) for name in ("oldest", "newest"))
+    extreme = F.explode(F.array_compact(F.array(*extremes))).alias("extreme")
+    return recent.where(F.col(order).isin(*found.values())).select(extreme, "*")

@@ -98,7 +98,9 @@ def document_fill(documents: DataFrame) -> DataFrame:
     per_file = (
         wide.toDF("file_id", *slots)
         .groupBy("file_id")
-        .agg(F.expr("count(*) AS objects"), F.expr(f"cast(array({counts}) AS array<long>) AS counts"))
+        .agg(
+            F.expr("count(*) AS objects"), F.expr(f"cast(array({counts}) AS array<long>) AS counts")
+        )
     )
     by_key = F.map_from_arrays(F.lit(keys).cast("array<string>"), "counts")
     return (

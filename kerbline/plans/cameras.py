@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.coordinates import is_positioned
 from kerbline.functions.numbers import coerce_int, median_of
 from kerbline.functions.text import is_filled
 from kerbline.functions.times import day_of
 from kerbline.operators.ordering import first_per_key, previous_in_group, total_before
 from kerbline.operators.proximity import POSITION, SITE, nearest_site, sites_within
 from kerbline.operators.skew import salted_join
-from kerbline.plans.cleaning import positioned, with_position
+from kerbline.plans.cleaning import positioned
 from kerbline.session import materialize
 
 NEAREST_CAMERA_M = 1000
@@ -99,11 +98,9 @@ def nearest_camera_to_crash(
     crashes: DataFrame, violations: DataFrame, radius_m: float = NEAREST_CAMERA_M
 ) -> DataFrame:
     """Every crash with the camera that ever stood nearest to it within `radius_m`, if any."""
-    points = with_position(crashes.select("crash_seq", *POSITION))
-    positions = points.where(is_positioned()).select(POSITION).distinct()
-    sites = camera_sightings(violations)
-    nearest = nearest_site(positions, sites, "camera_id", radius_m, NEAREST_TIE_M)
-    linked = salted_join(points, nearest, POSITION, "left")
+    points, sites = positioned(crashes, "crash_seq"), camera_sightings(violations)
+    nearest = nearest_site(points, sites, "crash_seq", "camera_id", radius_m, NEAREST_TIE_M)
+    linked = crashes.select("crash_seq").join(nearest, "crash_seq", "left")
     return linked.selectExpr("crash_seq", "camera_id", "distance AS distance_m")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.functions.coordinates import is_positioned
 from kerbline.functions.numbers import coerce_float, coerce_int
@@ -30,7 +31,8 @@ def clean_crashes(staged: DataFrame, since: Moment) -> DataFrame:
 
     Repeats stay, and fields that are not known here pass through.
     """
-    require_columns(staged, ["crash_date", *CRASH_TEXT_FIELDS, *CRASH_INTEGER_FIELDS, *_COORDINATES])
+    required = ["crash_date", *CRASH_TEXT_FIELDS, *CRASH_INTEGER_FIELDS, *_COORDINATES]
+    require_columns(staged, required)
     types = {"crash_date": "timestamp_ntz"} | dict.fromkeys(CRASH_TEXT_FIELDS, "string")
     wanted = cast_schema(drop_columns(staged, ["load_date", *UNWANTED_CRASH_FIELDS]), types)
     return _typed(filter_since(wanted, "crash_date", since), CRASH_INTEGER_FIELDS, "crash_")
@@ -45,7 +47,8 @@ def clean_violations(staged: DataFrame, since: Moment) -> DataFrame:
 
 def _typed(rows: DataFrame, integers: list[str], prefix: str) -> DataFrame:
     """Read the numbers, and prefix the position fields, whose names the two feeds share."""
-    numbers = {name: coerce_int(name) for name in integers}
+    types = dict(rows.dtypes)
+    numbers = {n: F.zeroifnull(n) if types[n] == "bigint" else coerce_int(n) for n in integers}
     numbers |= {name: coerce_float(name) for name in _COORDINATES}
     renamed = {name: prefix + name for name in [*_COORDINATES, "location"]}
     return rows.withColumns(numbers).withColumnsRenamed(renamed)

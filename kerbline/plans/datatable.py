@@ -70,11 +70,10 @@ def build_datatable(
 
 def rows_per_day(crashes: DataFrame, violations: DataFrame) -> DataFrame:
     """`date_r` with the day's `crashes`, `violation_rows` and `paired_rows`; null for undated."""
-    days = crashes.select(day_of("crash_date").alias("date_r"), F.lit(True).alias("is_crash")).union(
-        violations.select(day_of("violation_date"), F.lit(False))
-    )
     return (
-        days.groupBy("date_r")
+        crashes.select(day_of("crash_date").alias("date_r"), F.lit(True).alias("is_crash"))
+        .union(violations.select(day_of("violation_date"), F.lit(False)))
+        .groupBy("date_r")
         .agg(
             F.expr("count_if(is_crash) AS crashes"),
             F.expr("count_if(NOT is_crash) AS violation_rows"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -113,8 +114,9 @@ def propose_camera_sites(crashes: DataFrame, violations: DataFrame, sites: int =
         .take(_OVERLAPPING_SITES * sites)
     )
     columns = ["pick_no", *MAP_CELL, "new_crashes", "covered_crashes"]
-    schema = ", ".join(f"{name} bigint" for name in columns)
-    chosen = crashes.sparkSession.createDataFrame(list(_pick_greedily(shortlist, sites)), schema)
+    picks = [dict(zip(columns, pick)) for pick in _pick_greedily(shortlist, sites)]
+    schema = pa.schema(dict.fromkeys(columns, pa.int64()))
+    chosen = crashes.sparkSession.createDataFrame(pa.Table.from_pylist(picks, schema))
     watched = _to_neighbours(rows_per_cell(violations, "sightings")).groupBy(MAP_CELL).count()
     checked = chosen.join(watched, MAP_CELL, "left")
     return checked.selectExpr(*columns, "count IS NOT NULL AS has_camera")

@@ -2,7 +2,7 @@
 
 A load reads its files twice. The first pass looks only at the strictly typed fields and gives each
 file a verdict, because one faulty record rejects its whole file. The second pass unpacks the
-accepted files straight into staging, so crash records are never shuffled. The rows and the
+accepted files straight into staging, so the verdict costs no shuffle of records. The rows and the
 ledger of finished files are committed together.
 
 Staged rows get an arrival number that continues from the table's highest and follows `file_id`,
@@ -28,11 +28,13 @@ from kerbline.session import (
     materialize_measured,
     observed,
     run_together,
+    shuffle_partitions,
     spread,
+    task_rows,
 )
 from kerbline.sinks.keyed import insert_if_absent
 from kerbline.sinks.store import Store, Transaction
-from kerbline.sources.csv_files import csv_headers, csv_records
+from kerbline.sources.csv_files import csv_records
 from kerbline.sources.json_files import envelope_entries
 
 log = logging.getLogger(__name__)
@@ -71,6 +73,7 @@ class Review:
     verdicts: DataFrame
     file_count: int
     record_count: int
+    largest_file: int
 
     def accepted(self, first_seq: int | None = None) -> DataFrame:
         """The accepted files that hold records, optionally with their first arrival numbers."""
@@ -81,6 +84,13 @@ class Review:
         sound = broadcast_if_small(sound.drop("records"), self.file_count)
         return self.files.select("file_id", "load_date", "body").join(sound, "file_id")
 
+    def balanced(self, records: DataFrame) -> DataFrame:
+        """Spread the accepted records over the tasks if a single file would hold the others up."""
+        spark = records.sparkSession
+        fair_share = max(task_rows(spark), self.record_count / shuffle_partitions(spark))
+        is_lopsided = self.largest_file > fair_share
+        return records.repartition("file_id", "record_no") if is_lopsided else records
+
 
 def crash_column_name(header_name: str) -> str:
     """The staging column for a name in a crash file's header."""
@@ -91,7 +101,7 @@ def crash_column_name(header_name: str) -> str:
 def check_crash_records(files: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Every record with its `faults`: a list of `fault` and `raw_text`, empty if it is sound."""
     names = fields or list(STRICT_CRASH_FIELDS)
-    records = csv_records(files, names, crash_column_name, missing="")
+    records = csv_records(files, names, crash_column_name, missing="", with_header=True)
     faults = [
         F.when(
             F.col(name).isNotNull() & parse(name).isNull(),
@@ -120,19 +130,24 @@ def check_violation_entries(files: DataFrame, whole: bool = False) -> DataFrame:
 def review_crash_files(files: DataFrame) -> Review:
     """Accept or reject each crash CSV file."""
     files = spread(files)
-    return _review(files, check_crash_records(files.select("file_id", "body")))
+    checked = check_crash_records(files.select("file_id", "body"))
+    unusual = F.expr(f"array_except(header, array{tuple(CRASH_FIELDS)})")
+    return _review(files, checked.withColumn("other_fields", unusual))
 
 
 def review_violation_files(files: DataFrame) -> Review:
     """Accept or reject each violation JSON file."""
     files = spread(files)
-    return _review(files, check_violation_entries(files.select("file_id", "body")))
+    checked = check_violation_entries(files.select("file_id", "body"))
+    return _review(files, checked.selectExpr("*", "cast(NULL AS array<string>) AS other_fields"))
 
 
 def _review(files: DataFrame, checked: DataFrame) -> Review:
     first_fault = "min(struct(record_no, get(faults, 0).fault)) FILTER (WHERE size(faults) > 0)"
     findings = checked.groupBy("file_id").agg(
-        F.expr("count(*) AS records"), F.expr(f"{first_fault} AS first")
+        F.expr("count(*) AS records"),
+        F.expr(f"{first_fault} AS first"),
+        F.expr("any_value(other_fields, true) AS other_fields"),
     )
     verdicts, totals = materialize_measured(
         files.select("file_id", "file_name")
@@ -142,37 +157,36 @@ def _review(files: DataFrame, checked: DataFrame) -> Review:
             "file_name",
             "if(first IS NULL, coalesce(records, 0), 0) AS records",
             "first.fault || coalesce(' in record ' || first.record_no, '') AS reason",
+            "other_fields",
         ),
         file_count="count(*)",
         record_count="coalesce(sum(records), 0)",
+        largest_file="coalesce(max(records), 0)",
     )
     return Review(files, verdicts, **totals)
 
 
-def crash_rows(accepted: DataFrame) -> DataFrame:
-    """The typed records of accepted crash files: the usual fields, then any others they have."""
-    in_headers = discover_names(csv_headers(accepted.select("body"), crash_column_name))
-    names = CRASH_FIELDS + [name for name in in_headers if name not in CRASH_FIELDS]
+def crash_rows(review: Review, first_seq: int | None = None) -> DataFrame:
+    """The typed records of the accepted crash files: the usual fields, then any other ones."""
+    others = review.verdicts.where("records > 0").selectExpr("explode(other_fields)")
+    names = CRASH_FIELDS + discover_names(others)
+    records = csv_records(review.accepted(first_seq), names, crash_column_name)
     typed = {name: parse(name) for name, parse in STRICT_CRASH_FIELDS.items()}
-    return csv_records(accepted, names, crash_column_name).drop("surplus_fields").withColumns(typed)
-
-
-def violation_rows(accepted: DataFrame) -> DataFrame:
-    """The entries of accepted violation files, with named cells and a typed date."""
-    entries = envelope_entries(accepted, width=len(VIOLATION_CELLS))
-    named = name_positions(entries, "cells", VIOLATION_CELLS)
-    return named.withColumn("violation_date", try_iso_timestamp("violation_date"))
+    return review.balanced(records.drop("surplus_fields")).withColumns(typed)
 
 
 def numbered_crashes(staging: Store, review: Review) -> DataFrame:
     """The accepted crash records as rows for staging."""
-    return _numbered(crash_rows(review.accepted(_next_seq(staging, CRASHES))), CRASHES)
+    return _numbered(crash_rows(review, _next_seq(staging, CRASHES)), CRASHES)
 
 
 def numbered_violations(staging: Store, review: Review) -> DataFrame:
-    """The accepted violation entries as rows for staging."""
-    rows = _numbered(violation_rows(review.accepted(_next_seq(staging, VIOLATIONS))), VIOLATIONS)
-    return rows.withColumnRenamed("record_no", "entry_no")
+    """The accepted violation entries as rows for staging, with named cells and a typed date."""
+    files = review.accepted(_next_seq(staging, VIOLATIONS))
+    entries = review.balanced(envelope_entries(files, width=len(VIOLATION_CELLS)))
+    named = name_positions(entries, "cells", VIOLATION_CELLS)
+    typed = named.withColumn("violation_date", try_iso_timestamp("violation_date"))
+    return _numbered(typed, VIOLATIONS).withColumnRenamed("record_no", "entry_no")
 
 
 def _next_seq(staging: Store, feed: Feed) -> int:
@@ -256,7 +270,7 @@ def ingest_new_files(
 def quarantine_crash_records(store: Store, files: DataFrame) -> DataFrame:
     """Store every faulty crash record with its `faults`, so that its file can be mended."""
     checked = check_crash_records(spread(files).drop("load_date"), CRASH_FIELDS)
-    return store.replace("crash_quarantine", checked.where("size(faults) > 0"))
+    return store.replace("crash_quarantine", checked.where("size(faults) > 0").drop("header"))
 
 
 def quarantine_violation_entries(store: Store, files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from kerbline.functions.text import is_filled, strip_label
 from kerbline.functions.times import Moment, day_of, month_of
 from kerbline.operators.columns import filter_since
 from kerbline.operators.containment import PolygonIndex
-from kerbline.operators.polygons import enclosed_area, measured
+from kerbline.operators.polygons import enclosed_area
 from kerbline.operators.proximity import POSITION, nearest_border
 from kerbline.operators.skew import salted_join
 from kerbline.operators.summaries import rank_by, top_ranked_per_group
@@ -47,13 +47,12 @@ def relabel_after_boundary_change(
 
 def area_crash_density(crashes: DataFrame, areas: PolygonIndex) -> DataFrame:
     """Crashes, size and crashes per square kilometre for every polygon of the layer."""
-    polygons = measured(areas.layer)
-    sizes = enclosed_area(polygons).join(polygons.select("poly_seq", "mid_y"), "poly_seq")
     counts = with_place(crashes, areas, "crash_seq").groupBy("poly_seq").count()
     return (
-        areas.layer.select("poly_seq", "name")
+        areas.layer.selectExpr("*", "transform(flatten(rings), v -> get(v, 1)) AS ys")
+        .selectExpr("poly_seq", "name", "(array_min(ys) + array_max(ys)) / 2 AS mid_y")
         .join(counts, "poly_seq", "left")
-        .join(sizes, "poly_seq", "left")
+        .join(enclosed_area(areas.layer), "poly_seq", "left")
         .selectExpr(
             "poly_seq",
             "name AS community",

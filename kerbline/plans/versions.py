@@ -116,27 +116,33 @@ def amendment_log(crashes: DataFrame) -> DataFrame:
     """
     compared = crashes.drop("crash_seq", "load_date", _REPORT).dtypes
     arrivals = crashes.where(is_filled(_REPORT)).select(_REPORT, "crash_seq")
-    chain = previous_in_group(arrivals, [_REPORT], ["crash_seq"], F.col("crash_seq"), "previous_seq")
+    seq = F.col("crash_seq")
+    chain = previous_in_group(arrivals, [_REPORT], ["crash_seq"], seq, "previous_seq")
     chain, size = materialize_measured(chain.where("previous_seq IS NOT NULL"), links="count(*)")
     ends = chain.selectExpr("*", "explode(array(previous_seq, crash_seq)) AS seq")
-    fields = f"struct({', '.join(quoted(name) for name, _ in compared)})"
-    pairs = (
-        crashes.selectExpr("crash_seq AS seq", f"{fields} AS new")
+    texts = ", ".join(f"string({quoted(name)})" for name, _ in compared)
+    names = ", ".join(text_literal(name) for name, _ in compared)
+    is_time = f"array({', '.join(str('timestamp' in kind) for _, kind in compared)})[field]"
+
+    def shown(version: str) -> str:
+        return f"if({is_time}, substring_index({version}[field], '.', 1), {version}[field])"
+
+    return (
+        crashes.withColumnsRenamed({"crash_seq": "seq", _REPORT: "_report"})
         .join(broadcast_if_small(ends, 2 * size["links"]), "seq")
+        .selectExpr(*ends.columns, f"array({texts}) AS new")
         .selectExpr("*", "lag(new) OVER (PARTITION BY crash_seq ORDER BY seq) AS old")
-        .where("old != new")
+        .where("old IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(0, {len(compared) - 1})) AS field")
+        .where("old[field] IS DISTINCT FROM new[field]")
+        .selectExpr(
+            *chain.columns,
+            f"array({names})[field] AS column_name",
+            f"{shown('old')} AS old_value",
+            f"{shown('new')} AS new_value",
+        )
     )
 
-    def change(name: str, kind: str) -> str:
-        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
-        text = "substring_index(string({}), '.', 1)" if "timestamp" in kind else "string({})"
-        return f"{text_literal(name)}, {text.format(old)}, {text.format(new)}, {old} <=> {new}"
-
-    changes = ", ".join(change(name, kind) for name, kind in compared)
-    stacked = f"stack({len(compared)}, {changes}) AS (column_name, old_value, new_value, same)"
-    log = pairs.selectExpr(_REPORT, "crash_seq", "previous_seq", stacked)
-    return log.where("NOT same").drop("same")
-
 
 def link_duplicate_reports(crashes: DataFrame) -> DataFrame:
     """Group staged crashes into incidents: `crash_seq`, `incident_seq` and `incident_rows`.

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.polygons import HAS_GEOMETRY, as_layer, measured, self_crossings
+from kerbline.operators.polygons import HAS_GEOMETRY, as_layer, self_crossings
 from kerbline.operators.unpack import unpack
 from kerbline.session import materialize
 
@@ -34,7 +34,7 @@ def validate_zone_geometry(zones: DataFrame) -> DataFrame:
         f"if(exists(rings, ring -> {test}), '{name}', NULL)" for name, test in _RING_FAULTS.items()
     )
     faults = f"explode(if({HAS_GEOMETRY}, array_compact(array({found})), array('no_geometry')))"
-    crossing = self_crossings(measured(as_layer(zones, "zone_seq", "zone_name")))
+    crossing = self_crossings(as_layer(zones, "zone_seq", "zone_name"))
     return zones.selectExpr("zone_seq", f"{faults} AS fault").union(
         crossing.selectExpr("poly_seq", "'self_crossing'").distinct()
     )
@@ -52,7 +52,7 @@ def repair_zone_geometry(zones: DataFrame) -> DataFrame:
         filter(ring, v -> {_IN_RANGE}), v -> slice(v, 1, 2))) AS rings"""
     usable = materialize(zones.selectExpr("zone_seq AS poly_seq", usable_rings))
     crossings = (
-        self_crossings(measured(usable))
+        self_crossings(usable)
         .groupBy("poly_seq")
         .agg(F.expr("collect_list(struct(ring_no, edge_no, x, y)) AS crossings"))
     )

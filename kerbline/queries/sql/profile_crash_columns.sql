@@ -1,6 +1,7 @@
 SELECT column_name, coalesce(sum(n) FILTER (text IS NULL), 0)::BIGINT AS null_rows,
        coalesce(sum(n) FILTER (text = ''), 0)::BIGINT AS empty_rows,
-       count(*) FILTER (text <> '') AS distinct_values, coalesce(max(length(text)), 0) AS max_length,
+       count(*) FILTER (text <> '') AS distinct_values,
+       coalesce(max(length(text)), 0) AS max_length,
        first(text ORDER BY n DESC, text) FILTER (text <> '') AS top_value,
        coalesce(max(n) FILTER (text <> ''), 0) AS top_rows
 FROM (

@@ -21,6 +21,8 @@ def build_session(name: str = "kerbline", settings: dict[str, str] | None = None
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
@@ -33,7 +35,7 @@ def task_rows(spark: SparkSession) -> int:
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most narrow rows, or polygon edges, that may be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -97,7 +97,8 @@ class Store:
         return [self.data_folder(table, write["id"]) for write in self._live_writes(table)]
 
     def _live_writes(self, table: str) -> list[dict]:
-        writes = [commit["writes"][table] for commit in self._commits() if table in commit["writes"]]
+        every_write = (commit["writes"].get(table) for commit in self._commits())
+        writes = [write for write in every_write if write]
         return writes[max((i for i, write in enumerate(writes) if write["replaces"]), default=0) :]
 
     def _commits(self) -> list[dict]:

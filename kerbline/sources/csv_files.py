@@ -25,7 +25,8 @@ _VALUES_PER_ROW = 1_000
 def _open(body: str) -> tuple[list[str], Iterator[list[str]]]:
     """The header and the records of a file. Quotes are doubled and blank lines skipped."""
     csv.field_size_limit(_LONGEST_FIELD)
-    lines = filter(None, csv.reader(io.StringIO(body, newline="")))
+    text = io.TextIOWrapper(io.BytesIO(body.encode()), "utf-8", newline="")
+    lines = filter(None, csv.reader(text))
     return next(lines, []), lines
 
 
@@ -43,12 +44,14 @@ def csv_records(
     names: Sequence[str],
     rename: Callable[[str], str] = str,
     missing: str | None = None,
+    with_header: bool = False,
 ) -> DataFrame:
     """One row per record: 0-based `record_no`, `surplus_fields`, and a text column per name.
 
     Fields go by their header name after `rename`; of two equal names the last counts. A name that
     the header lacks gives null, and one beyond the end of a short record gives `missing`.
     `surplus_fields` lists the fields beyond the header, and is null if there are none.
+    `with_header` adds `header`, which lists the header's names on each file's first record.
     """
 
     def split(body: str) -> Iterator[tuple]:
@@ -58,10 +61,12 @@ def csv_records(
         wanted = [place.get(name, -1) for name in names]
         for record_no, fields in enumerate(records):
             padded = fields + [missing] * (width - len(fields)) + [None]
-            yield record_no, fields[width:] or None, [padded[i] for i in wanted]
+            first = None if record_no or not with_header else list(place)
+            yield record_no, fields[width:] or None, first, [padded[i] for i in wanted]
 
-    schema = "record_no bigint, surplus_fields array<string>, _fields array<string>"
-    return name_positions(unpack(files, ["body"], split, schema), "_fields", names)
+    lists = ", ".join(f"{name} array<string>" for name in ("surplus_fields", "header", "_fields"))
+    records = unpack(files, ["body"], split, f"record_no bigint, {lists}")
+    return name_positions(records if with_header else records.drop("header"), "_fields", names)
 
 
 def csv_documents(files: DataFrame) -> DataFrame:
@@ -96,7 +101,8 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
             columns = islice(zip_longest(header, *chunk, fillvalue=""), len(header))
             yield from {column[0]: column[1:] for column in columns}.items()
 
-    columns = unpack(files.select("body"), ["body"], split, "column_name string, fields array<string>")
+    schema = "column_name string, fields array<string>"
+    columns = unpack(files.select("body"), ["body"], split, schema)
     inferred_type = """
         CASE WHEN value_count = 0 OR numbers < value_count THEN 'string'
              WHEN integers < value_count THEN 'double'

@@ -33,7 +33,7 @@ def load_located_crashes(
 
     def commit_batch(batch: DataFrame, tag: str) -> None:
         review = review_crash_files(batch)
-        located = locate_crashes(clean_crashes(crash_rows(review.accepted()), since), areas)
+        located = locate_crashes(clean_crashes(crash_rows(review), since), areas)
         with store.transaction(tag) as change:
             record_in_ledger(change, CRASHES, review, change.append(LOCATED_CRASHES, located))
 

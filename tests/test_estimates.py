@@ -76,7 +76,8 @@ def test_the_sample_is_fair_and_repeatable(spark, data_dir, ask):
 
 def test_camera_sites_equal_the_full_greedy_search(spark, data_dir, ask):
     left = Counter({(x, y): crashes for x, y, crashes in ask("FROM crash_cells")})
-    watched = set(ask("SELECT floor(256 * x), floor(256 * y) FROM typed_violations WHERE positioned"))
+    camera_cells = "SELECT floor(256 * x), floor(256 * y) FROM typed_violations WHERE positioned"
+    watched = set(ask(camera_cells))
     squares = {(x, y): {*product((x - 1, x, x + 1), (y - 1, y, y + 1))} for x, y in sorted(left)}
     expected, covered = [], 0
     for pick_no in range(1, 11):
@@ -163,7 +164,8 @@ def test_forecast_does_not_look_ahead(spark, data_dir):
 
     violations = DataFolder(spark, data_dir).violations
     inflated = F.expr("if(date(violation_date) >= '2024-03-01', '99999', violations)")
-    assert_same_rows(until_march(violations.withColumn("violations", inflated)), until_march(violations))
+    changed = violations.withColumn("violations", inflated)
+    assert_same_rows(until_march(changed), until_march(violations))
 
 
 def test_places_are_recovered_for_held_out_crashes(spark, data_dir, ask):

@@ -150,7 +150,8 @@ def test_quarantine_keeps_faulty_records_whole(spark, store):
     files = text_files(spark, ["DAMAGE,POSTED_SPEED_LIMIT,CRASH_DATE\nz,3.5"])
     ((damage, faults),) = rows_of(ingest.quarantine_crash_records(store, files)["damage", "faults"])
     assert damage == "z"
-    assert [tuple(f.values()) for f in faults] == [("crash_date", ""), ("posted_speed_limit", "3.5")]
+    found = {fault["fault"]: fault["raw_text"] for fault in faults}
+    assert found == {"crash_date": "", "posted_speed_limit": "3.5"}
 
     files = text_files(spark, ['{"data": [[null, "g"]]}', "{"])
     entries = ingest.quarantine_violation_entries(store, files)
@@ -185,7 +186,8 @@ def test_the_crash_side_is_open_but_has_required_columns(spark, town):
     violations = build.violations(spark, [{"violation_date": "2020-05-05", "address": "pole"}])
     extended = crashes.selectExpr("*", "'Y' AS `new.flag`", "'kerb' AS address")
     served = datatable.build_datatable(extended, violations, town, since="2020-01-01")
-    assert rows_of(served.select("`new.flag`", "crash_address", "address")) == [("Y", "kerb", "pole")]
+    passed_through = served.select("`new.flag`", "crash_address", "address")
+    assert rows_of(passed_through) == [("Y", "kerb", "pole")]
     with pytest.raises(MissingColumnsError, match="road_defect"):
         datatable.build_datatable(crashes.drop("road_defect"), violations, town)
 

@@ -31,7 +31,8 @@ def revised_areas(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def current_areas(data_dir):
-    return brute.Layer(brute.pick(brute.read_rows(data_dir, "community_areas"), ["community", "rings"]))
+    areas = brute.read_rows(data_dir, "community_areas")
+    return brute.Layer(brute.pick(areas, ["community", "rings"]))
 
 
 def assert_holds(result, records: list[dict]) -> None:
@@ -46,7 +47,8 @@ def served(records: list[dict], side: str, integers: list[str], areas: brute.Lay
         if record[f"{side}_date"].year >= 2023:
             x, y = brute.position(record)
             row = record | {name: int(brute.number(record.get(name))) for name in integers}
-            row |= {f"{side}_longitude": x, f"{side}_latitude": y, f"{side}_place": areas.name_at(x, y)}
+            row |= {f"{side}_longitude": x, f"{side}_latitude": y}
+            row[f"{side}_place"] = areas.name_at(x, y)
             rows.append(row | {"date_r": record[f"{side}_date"].date()})
     return rows
 
@@ -152,7 +154,8 @@ def test_crash_json_exports(spark, data_dir):
 
 def test_violation_envelopes(spark, data_dir):
     entries = [
-        {"file_id": file["file_id"], "record_no": record_no, "cells": [*map(brute.json_text, cells)]}
+        {"file_id": file["file_id"], "record_no": record_no}
+        | {"cells": [brute.json_text(cell) for cell in cells]}
         for file in brute.read_rows(data_dir, "violation_json_files")
         for record_no, cells in enumerate(brute.json_items(file["body"], "data") or [])
     ]

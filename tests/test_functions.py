@@ -74,7 +74,10 @@ def test_us_times(spark):
 
 
 def test_iso_times(spark):
-    cases = {"2023-03-12T02:30:00": at("2023-03-12 02:30"), "2023-1-2T3:4:5": at("2023-01-02 03:04:05")}
+    cases = {
+        "2023-03-12T02:30:00": at("2023-03-12 02:30"),
+        "2023-1-2T3:4:5": at("2023-01-02 03:04:05"),
+    }
     bad = [None, "2023-01-02T00:00:00.000", "2023-01-02T00:00:00Z", "2023-01-02 00:00:00"]
     bad += ["2023-01-02", "2023-02-30T00:00:00", "2023-01-02T24:00:00", "0000-01-01T00:00:00"]
     cases |= dict.fromkeys(bad)

@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 
 from kerbline.operators.containment import PolygonIndex
-from kerbline.operators.polygons import as_layer, enclosed_area, measured
+from kerbline.operators.polygons import as_layer, enclosed_area
 from kerbline.operators.proximity import nearest_border, nearest_site, sites_within
 from kerbline.plans.zones import repair_zone_geometry, validate_zone_geometry
 from tests.brute_force import contains, first_container, metres
@@ -24,7 +24,8 @@ PENTAGRAM = [[3, 1], [5, 8], [7, 1], [1, 5.5], [9, 5.5], [3, 1]]
 
 
 def locate(spark, layer: list[tuple], points) -> list[tuple]:
-    return rows_of(PolygonIndex(polygons(spark, layer)).locate(table(spark, POINT, points), seq="seq"))
+    index = PolygonIndex(polygons(spark, layer))
+    return rows_of(index.locate(table(spark, POINT, points), seq="seq"))
 
 
 def test_holes_borders_and_overlaps(spark, either_scale):
@@ -105,7 +106,7 @@ def test_area_follows_the_even_odd_rule(spark):
         ([box(1, 1, 2, 2), box(1, 1, 2, 2)], 0),
     ]
     layer = as_layer(polygons(spark, [(None, rings) for rings, _ in expected]))
-    areas = [area for _, area in sorted(rows_of(enclosed_area(measured(layer))))]
+    areas = [area for _, area in sorted(rows_of(enclosed_area(layer)))]
     assert areas == pytest.approx([area for _, area in expected])
 
 
@@ -128,13 +129,14 @@ def scatter(rng: random.Random, count: int, spread: float) -> list[tuple]:
     return town + meridian + pole
 
 
-@pytest.mark.parametrize("site_count, site_spread", [(20, 0.02), (400, 0.002)])
+@pytest.mark.parametrize("site_count, site_spread", [(20, 0.02), (1600, 0.002)])
 def test_nearest_site_agrees_with_brute_force(spark, either_scale, site_count, site_spread):
     rng = random.Random(site_count)
     points, sites = scatter(rng, 200, 0.02), scatter(rng, site_count, site_spread) * 2
     found = nearest_site(
-        table(spark, POINT, points),
+        table(spark, f"{POINT}, point int", [(*point, i) for i, point in enumerate(points)]),
         table(spark, SITE, [(*site, i) for i, site in enumerate(sites)]),
+        "point",
         "site",
         radius_m=1000,
         tie_m=1e-6,
@@ -142,7 +144,7 @@ def test_nearest_site_agrees_with_brute_force(spark, either_scale, site_count, s
     closest = {p: min((metres(p, site), i) for i, site in enumerate(sites)) for p in points}
     expected = {p: (i, pytest.approx(d)) for p, (d, i) in closest.items() if d <= 1000}
     assert 0 < len(expected) < len(points)
-    assert {(x, y): (i, d) for x, y, i, d in rows_of(found)} == expected
+    assert {points[n]: (i, d) for n, i, d in rows_of(found)} == expected
 
 
 def test_sites_within_agrees_with_brute_force(spark, either_scale):

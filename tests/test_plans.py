@@ -44,7 +44,8 @@ def test_a_large_layer_is_joined_on_cells_and_not_broadcast(spark, data_dir, tig
 def test_a_report_reads_only_its_columns_and_rows(spark, data_dir, plan_of):
     plan = plan_of(reports.road_defect_hotspots(spark, data_dir))
     (pushed,) = re.findall(r"PushedFilters: .*", plan)
-    assert "GreaterThanOrEqual(crash_date,2023-01-01T00:00)" in pushed and "In(road_defect" in pushed
+    assert "GreaterThanOrEqual(crash_date,2023-01-01T00:00)" in pushed
+    assert "In(road_defect" in pushed
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", read) == ["crash_date", "road_defect", "latitude", "longitude"]
 

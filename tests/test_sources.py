@@ -89,7 +89,8 @@ def test_crash_objects_are_read_by_key_and_bad_files_listed(spark, store):
 
 
 def test_staged_documents_keep_every_key(spark, store):
-    files = bodies(spark, '[{"a": "", "A": null, "x.`y": {"z": 1}}, {}]', '[{"a": 1, "file_id": 2}]')
+    first = '[{"a": "", "A": null, "x.`y": {"z": 1}}, {}]'
+    files = bodies(spark, first, '[{"a": 1, "file_id": 2}]')
     bulk.stage_documents(store, "documents", files)
     documents = store.read("documents")
     assert json_files.widen_documents(documents).columns == ["A", "a", "file_id", "x.`y"]
@@ -132,4 +133,5 @@ def test_damaged_layers_are_rejected_with_a_reason(spark, store):
     sound = bulk.load_boundaries(store, binary_files(spark, files | one_record))
     assert rows_of(sound.select("layer")) == [("x",)]
     reasons = dict(rows_of(store.read("rejected_layers")))
-    assert {name: name in reason for name, reason in reasons.items()} == dict.fromkeys(damaged, True)
+    assert reasons.keys() == damaged.keys()
+    assert [reason for name, reason in reasons.items() if name not in reason] == []

@@ -88,7 +88,8 @@ def test_amendments_move_reports_between_places(spark, store, deliver, town):
         return build.crashes(spark, [dict(zip(names, row), latitude=1.5) for row in rows])
 
     job, recent = counts.keep_top_crash_places, "2023-06-01"
-    deliver(job, versions((5, "a", recent, 2), (6, "b", recent, 2), (7, "c", recent, 7)), areas=town)
+    first = versions((5, "a", recent, 2), (6, "b", recent, 2), (7, "c", recent, 7))
+    deliver(job, first, areas=town)
     assert_same_rows(store.read(counts.TOP_PLACES), [(1, "ALPHA", 2), (2, "BETA", 1)])
     moved, redated, stale = (8, "a", recent, 7), (9, "b", "2022-01-01", 2), (1, "c", recent, 2)
     deliver(job, versions(moved, redated, stale, (10, "", recent, 2)), stop="after", areas=town)
@@ -105,7 +106,8 @@ def test_a_pair_is_completed_whichever_side_comes_later(spark, store, deliver):
 
     assert_same_rows(arrive([2, 1], []), [(1, 0, None), (2, 1, None)])
     assert_same_rows(arrive([], [10, 20, 30], "after"), [(1, 0, 10), (2, 1, 20)])
-    assert_same_rows(arrive([3, 4], [], "before"), [(1, 0, 10), (2, 1, 20), (3, 2, 30), (4, 3, None)])
+    final = [(1, 0, 10), (2, 1, 20), (3, 2, 30), (4, 3, None)]
+    assert_same_rows(arrive([3, 4], [], "before"), final)
 
 
 def test_a_late_row_joins_two_bursts(spark, store, deliver):
