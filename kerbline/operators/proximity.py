@@ -55,20 +55,22 @@ def nearest_border(positions: DataFrame, layer: DataFrame, radius: float, tie: f
     return nearest.withColumnsRenamed(dict(zip("xy", POSITION)))
 
 
-def sites_within(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+def sites_within(
+    points: DataFrame, sites: DataFrame, radius_m: float, same: Sequence[str] = ()
+) -> DataFrame:
     """Each point joined to every site at most `radius_m` away on the sphere, with the `distance`.
 
-    Points have the columns of `POSITION`, and sites those of `SITE`.
+    Points have the columns of `POSITION`, and sites those of `SITE`. Both must agree in `same`.
     """
     sites, size = materialize_measured(sites, sites="count(*)")
     near = salted_join(
         _in_space(points).withColumn("_cube", _cube("_", radius_m)),
         _in_space(sites, "site_").select("*", _cubes_around(radius_m)),
-        ["_cube"],
+        ["_cube", *same],
         lookup_rows=27 * size["sites"],
     )
-    close = near.where(f"{_CHORD} <= {radius_m + 1}D").select(*points.columns, *sites.columns)
-    return _within(close, radius_m)
+    close = near.where(f"{_CHORD} <= {radius_m + 1}D")
+    return _within(close.select(*points.columns, *sites.drop(*same).columns), radius_m)
 
 
 def nearest_site(

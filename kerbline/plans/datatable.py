@@ -82,6 +82,12 @@ def rows_per_day(crashes: DataFrame, violations: DataFrame) -> DataFrame:
     )
 
 
+def crashes_per_day(crashes: DataFrame, since: Moment = SERVING_SINCE) -> DataFrame:
+    """`date_r` and the day's `crashes`, from `since` on."""
+    days = filter_since(crashes, "crash_date", since).groupBy(day_of("crash_date").alias("date_r"))
+    return days.agg(F.expr("count(*) AS crashes"))
+
+
 def mark_paired(
     crashes: DataFrame, violations: DataFrame, since: Moment = SERVING_SINCE
 ) -> DataFrame:
@@ -89,16 +95,12 @@ def mark_paired(
 
     That takes only the number of crashes per day, so the crashes are neither sorted nor joined.
     """
-    daily_crashes = (
-        filter_since(crashes, "crash_date", since)
-        .groupBy(day_of("crash_date").alias("date_r"))
-        .agg(F.expr("count(*) AS day_crashes"))
-    )
+    daily_crashes = crashes_per_day(crashes, since)
     rows = clean_violations(violations, since).withColumn("date_r", day_of("violation_date"))
     return (
         position_in_group(rows, ["date_r"], [VIOLATIONS.seq])
         .join(F.broadcast(daily_crashes), "date_r", "left")  # At most one row per calendar day.
-        .selectExpr(*rows.columns, "position < coalesce(day_crashes, 0) AS paired")
+        .selectExpr(*rows.columns, "position < coalesce(crashes, 0) AS paired")
     )
 
 

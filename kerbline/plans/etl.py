@@ -40,14 +40,13 @@ def run_etl(
     serving_folder: str,
     since: Moment = SERVING_SINCE,
     name_field: str = "community",
-    identity: str = "file_name",
     incremental: bool = False,
 ) -> dict[str, FeedReport]:
     """Stage the downloads that are new, then replace the serving table if both loads succeed.
 
     Each input is a folder of files, or a `.parquet` table with one row per file. `layer` names
-    the shapefile that holds the areas. Files are recognised by `identity`, so the job can be run
-    again on the same folders without staging anything twice.
+    the shapefile that holds the areas. The job can be run again on the same folders without
+    staging anything twice.
 
     With `incremental`, a serving table that has the same cutoff is kept and only the days that new
     rows fall on are rebuilt. Leave it off after the boundaries have changed.
@@ -56,10 +55,7 @@ def run_etl(
     loads, areas = run_together(
         spark,
         lambda: ingest_new_files(
-            staging,
-            read_text_files(spark, crash_files),
-            read_text_files(spark, violation_files),
-            identity,
+            staging, read_text_files(spark, crash_files), read_text_files(spark, violation_files)
         ),
         lambda: index_layer(read_binary_files(spark, boundary_files), layer, name_field),
     )

@@ -35,6 +35,7 @@ from kerbline.session import (
 from kerbline.sinks.keyed import insert_if_absent
 from kerbline.sinks.store import Store, Transaction
 from kerbline.sources.csv_files import csv_records
+from kerbline.sources.files import number_files
 from kerbline.sources.json_files import envelope_entries
 
 log = logging.getLogger(__name__)
@@ -200,6 +201,20 @@ def _numbered(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.selectExpr(f"first_seq + record_no AS {feed.seq}", *others)
 
 
+def with_file_ids(store: Store, feed: Feed, files: DataFrame) -> DataFrame:
+    """The files with their own ids or, if they have none, with ids that follow the ledger's."""
+    if "file_id" in files.columns:
+        return files
+    if not store.has_table(LEDGER):
+        return number_files(files)
+    (first_id,) = _finished(store, feed).selectExpr("coalesce(max(file_id) + 1, 0)").first()
+    return number_files(files, first_id)
+
+
+def _finished(store: Store, feed: Feed) -> DataFrame:
+    return store.read(LEDGER).where(F.col("feed") == feed.name)
+
+
 def record_in_ledger(
     change: Transaction, feed: Feed, review: Review, written: DataFrame
 ) -> LoadReport:
@@ -228,7 +243,7 @@ def record_in_ledger(
 
 def ingest_crashes(staging: Store, files: DataFrame, tag: str | None = None) -> LoadReport:
     """Append the records of all sound crash files. There is no key: a rerun adds them again."""
-    review = review_crash_files(files)
+    review = review_crash_files(with_file_ids(staging, CRASHES, files))
     with staging.transaction(tag) as change:
         written = change.append(CRASHES.name, numbered_crashes(staging, review))
         return record_in_ledger(change, CRASHES, review, written)
@@ -236,7 +251,7 @@ def ingest_crashes(staging: Store, files: DataFrame, tag: str | None = None) ->
 
 def ingest_violations(staging: Store, files: DataFrame, tag: str | None = None) -> LoadReport:
     """Insert the first entry of each `row_id` that is not staged yet. A rerun inserts nothing."""
-    review = review_violation_files(files)
+    review = review_violation_files(with_file_ids(staging, VIOLATIONS, files))
     entries = numbered_violations(staging, review)
     with staging.transaction(tag) as change:
         written = insert_if_absent(
@@ -246,19 +261,22 @@ def ingest_violations(staging: Store, files: DataFrame, tag: str | None = None)
 
 
 def ingest_new_files(
-    staging: Store, crash_files: DataFrame, violation_files: DataFrame, identity: str = "file_id"
+    staging: Store, crash_files: DataFrame, violation_files: DataFrame
 ) -> tuple[LoadReport, LoadReport]:
     """Load the files of both feeds that the ledger does not list yet; safe to stop and repeat.
 
-    Files are recognised by `identity`. Use `file_name` for folders, whose ids shift as they grow.
+    Files are recognised by their id or, if they come without one, by name. Those from before the
+    day of the oldest new file are not read.
     """
 
     def load(feed: Feed, files: DataFrame) -> LoadReport:
         if staging.has_table(feed.name) and staging.has_table(LEDGER):
-            finished = staging.read(LEDGER).where(F.col("feed") == feed.name).select(identity)
-            files = files.join(finished, identity, "left_anti")
-            if files.isEmpty():
+            identity = "file_id" if "file_id" in files.columns else "file_name"
+            files = files.join(_finished(staging, feed).select(identity), identity, "left_anti")
+            (oldest,) = files.agg(F.min("load_date")).first()
+            if oldest is None:
                 return LoadReport(0, 0, 0, 0)
+            files = files.where(F.col("load_date") >= oldest)
         return (ingest_crashes if feed is CRASHES else ingest_violations)(staging, files)
 
     crashes, violations = run_together(

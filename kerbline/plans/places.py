@@ -12,11 +12,13 @@ from kerbline.functions.times import Moment, day_of, month_of
 from kerbline.operators.columns import filter_since
 from kerbline.operators.containment import PolygonIndex
 from kerbline.operators.polygons import enclosed_area
-from kerbline.operators.proximity import POSITION, nearest_border
+from kerbline.operators.proximity import POSITION, nearest_border, sites_within
 from kerbline.operators.skew import salted_join
 from kerbline.operators.summaries import rank_by, top_ranked_per_group
+from kerbline.plans.cameras import CAMERA_REACH_M, camera_sightings
 from kerbline.plans.cleaning import with_place
 from kerbline.plans.datatable import locate_violations, mark_paired
+from kerbline.plans.versions import link_duplicate_reports
 from kerbline.schemas import SERVING_SINCE
 from kerbline.session import materialize, materialize_measured, run_together
 
@@ -173,6 +175,50 @@ def violation_totals_by_place(
     )
 
 
+def incidents_by_place(
+    crashes: DataFrame, areas: PolygonIndex, since: Moment = SERVING_SINCE
+) -> DataFrame:
+    """Places ranked by real incidents, beside their rank by staged rows, which repeats inflate.
+
+    An incident counts where and when its latest row puts it.
+    """
+    members = materialize(link_duplicate_reports(crashes).where("incident_rows > 1"))
+    latest = members.groupBy("incident_seq").agg(F.expr("max(crash_seq) AS crash_seq"))
+    superseded = members.join(latest, "crash_seq", "left_anti").select("crash_seq", "incident_seq")
+    return (
+        placed(filter_since(crashes, "crash_date", since), areas, "crash_seq")
+        .join(superseded, "crash_seq", "left")
+        .groupBy("place")
+        .agg(
+            F.expr("count(*) AS crash_rows"), F.expr("count_if(incident_seq IS NULL) AS incidents")
+        )
+        .withColumn("rank_by_rows", rank_by("crash_rows"))
+        .withColumn("rank_by_incidents", rank_by("incidents"))
+    )
+
+
+def camera_coverage_by_place(
+    crashes: DataFrame, violations: DataFrame, areas: PolygonIndex, radius_m: float = CAMERA_REACH_M
+) -> DataFrame:
+    """Per place, the share of dated crashes within reach of a camera that reported that day."""
+    daily = materialize(
+        placed(crashes.where("crash_date IS NOT NULL"), areas, "crash_seq", "crash_date")
+        .groupBy(*POSITION, day_of("crash_date").alias("date_r"), "place")
+        .count()
+    )
+    reporting = camera_sightings(violations, "date(violation_date) AS date_r").drop("camera_id")
+    on_globe = daily.where(is_positioned())
+    in_reach = sites_within(on_globe, reporting.distinct(), radius_m, ["date_r"])
+    watched = in_reach.select(daily.columns).distinct()
+    return (
+        daily.selectExpr("place", "count", "0 AS watched")
+        .union(watched.selectExpr("place", "0", "count"))
+        .groupBy("place")
+        .agg(F.expr("sum(count) AS crashes"), F.expr("sum(watched) AS watched_crashes"))
+        .selectExpr("*", "100D * watched_crashes / crashes AS pct")
+    )
+
+
 def top_causes_per_place(
     crashes: DataFrame, areas: PolygonIndex, since: Moment = SERVING_SINCE, k: int = 5
 ) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.coordinates import has_coordinates
 from kerbline.functions.numbers import try_number, try_truncated
-from kerbline.functions.text import quoted, text_literal
+from kerbline.functions.text import quoted, strip_label, text_literal
 from kerbline.functions.times import Moment, day_of, month_of, wall_clock
-from kerbline.operators.columns import filter_since, with_columns_once
+from kerbline.operators.columns import with_columns_once
 from kerbline.operators.containment import PolygonIndex
 from kerbline.operators.proximity import POSITION, nearest_border
 from kerbline.operators.summaries import oldest_and_newest
 from kerbline.plans.cleaning import with_place
-from kerbline.plans.datatable import mark_paired
+from kerbline.plans.datatable import crashes_per_day, mark_paired
 from kerbline.schemas import CRASHES, LATE_AFTER_DAYS, RECENT_SINCE, SERVING_SINCE, VIOLATIONS, Feed
 from kerbline.session import materialize
 
@@ -24,6 +26,7 @@ _COUNT_FIELDS = {
     CRASHES: ["injuries_total", "crash_hour", "crash_day_of_week", "crash_month"],
     VIOLATIONS: ["violations"],
 }
+_REPORTED_CATEGORIES = ("road_defect", "traffic_control_device", "weather_condition")
 _COERCION_CLASSES = ["missing_rows", "junk_rows", "truncated_rows", "intact_rows"]
 
 
@@ -85,21 +88,18 @@ def pairing_loss_by_day(
     crashes: DataFrame, violations: DataFrame, since: Moment = SERVING_SINCE
 ) -> DataFrame:
     """Per day, the violation rows and violations that pairing keeps and those it leaves out."""
-    recent = filter_since(crashes, "crash_date", since)
-    crash_days = recent.select(day_of("crash_date").alias("date_r"))
-    marked = mark_paired(crashes, violations, since).select("date_r", "paired", "violations")
-    return (
-        marked.unionByName(crash_days, allowMissingColumns=True)
+    daily_violations = (
+        mark_paired(crashes, violations, since)
         .groupBy("date_r")
         .agg(
-            F.expr("count_if(paired IS NULL) AS crashes"),
-            F.expr("count(paired) AS violation_rows"),
+            F.expr("count(*) AS violation_rows"),
             F.expr("count_if(paired) AS paired_rows"),
             F.expr("count_if(NOT paired) AS lost_rows"),
-            F.expr("sum(if(paired, violations, 0)) AS paired_violations"),
-            F.expr("sum(if(NOT paired, violations, 0)) AS lost_violations"),
+            F.expr("sum(violations) FILTER (WHERE paired) AS paired_violations"),
+            F.expr("sum(violations) FILTER (WHERE NOT paired) AS lost_violations"),
         )
     )
+    return crashes_per_day(crashes, since).join(daily_violations, "date_r", "full").fillna(0)
 
 
 def unplaced_row_reasons(
@@ -188,6 +188,30 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def category_spellings(
+    crashes: DataFrame, columns: Sequence[str] = _REPORTED_CATEGORIES
+) -> DataFrame:
+    """Per category, the rows that spell it exactly and those in other case or with padding.
+
+    The reports match text exactly, so they miss the `variant_rows`.
+    """
+    spellings = (
+        crashes.unpivot([], list(columns), "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .count()
+    )
+    return (
+        spellings.withColumn("category", F.upper(strip_label("spelling")))
+        .where("category != ''")
+        .groupBy("column_name", "category")
+        .agg(
+            F.expr("count(*) AS spellings"),
+            F.expr("sum(if(spelling = category, count, 0)) AS exact_rows"),
+            F.expr("sum(if(spelling = category, 0, count)) AS variant_rows"),
+        )
+    )
+
+
 def late_arrival_profile(crashes: DataFrame, violations: DataFrame) -> DataFrame:
     """Per feed and month of the event, how many days rows took to reach staging.
 

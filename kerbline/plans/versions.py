@@ -15,6 +15,7 @@ from kerbline.plans.ingest import (
     numbered_violations,
     record_in_ledger,
     review_violation_files,
+    with_file_ids,
 )
 from kerbline.schemas import VIOLATIONS
 from kerbline.session import broadcast_if_small, materialize, materialize_measured, run_together
@@ -87,7 +88,7 @@ def merge_corrected_violations(staging: Store, files: DataFrame) -> LoadReport:
     An entry wins only with a greater `updated_at`, and takes over the arrival number of the row
     that it corrects. Written rows have a `last_change` of 'inserted' or 'updated'.
     """
-    review = review_violation_files(files)
+    review = review_violation_files(with_file_ids(staging, VIOLATIONS, files))
     entries = materialize(latest_violations(numbered_violations(staging, review)))
     stored = stored_matches(
         staging.read_or_empty(VIOLATIONS.name, entries), entries, ["row_id"], review.record_count

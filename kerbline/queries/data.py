@@ -51,13 +51,24 @@ class DataFolder:
         """The community areas, ready for labelling points."""
         return PolygonIndex(self.table("community_areas"))
 
+    def crashes_and_areas(self) -> list:
+        """`crashes` and the prepared `areas`, opened at the same time."""
+        return run_together(self.spark, lambda: self.crashes, lambda: self.areas.prepared())
+
+    def feeds_and_areas(self) -> list:
+        """`crashes`, `violations` and the prepared `areas`, opened at the same time."""
+        return run_together(
+            self.spark, lambda: self.crashes, lambda: self.violations, lambda: self.areas.prepared()
+        )
+
     def served_crashes(self) -> DataFrame:
         """The serving table's crash columns. Pairing keeps every crash, so it is not needed."""
         return clean_crashes(self.crashes, SERVING_SINCE)
 
     def located_crashes(self) -> DataFrame:
         """`served_crashes` with their `crash_place`."""
-        return locate_crashes(self.served_crashes(), self.areas)
+        both = run_together(self.spark, self.served_crashes, lambda: self.areas.prepared())
+        return locate_crashes(*both)
 
     def serving_store(self) -> Store:
         """A scratch store that holds the serving table."""

@@ -33,7 +33,6 @@ def etl_files_to_datatable(spark: SparkSession, data_dir: str) -> DataFrame:
         layer=REVISED_LAYER,
         staging_folder=scratch_store(spark).folder,
         serving_folder=serving.folder,
-        identity="file_id",
     )
     return datatable.read_datatable(serving).selectExpr("file_id", "record_no", *DATATABLE_COLUMNS)
 

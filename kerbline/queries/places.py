@@ -15,7 +15,7 @@ from kerbline.session import run_together
 def join_point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crash with the community area that holds its coordinates."""
     data = DataFolder(spark, data_dir)
-    return with_place(data.crashes, data.areas, "crash_seq").selectExpr(
+    return with_place(*data.crashes_and_areas(), "crash_seq").selectExpr(
         "crash_seq", "longitude", "latitude", "poly_seq", "place AS crash_place"
     )
 
@@ -42,43 +42,55 @@ def relabel_after_boundary_change(spark: SparkSession, data_dir: str) -> DataFra
 def area_crash_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes per square kilometre for each area."""
     data = DataFolder(spark, data_dir)
-    return places.area_crash_density(data.crashes, data.areas)
+    return places.area_crash_density(*data.crashes_and_areas())
 
 
 def snap_unplaced_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest area for crashes on a border, in a hole or just outside the city."""
     data = DataFolder(spark, data_dir)
-    return places.snap_unplaced_crashes(data.crashes, data.areas)
+    return places.snap_unplaced_crashes(*data.crashes_and_areas())
 
 
 def worst_street_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five street blocks with the most crashes in each place."""
     data = DataFolder(spark, data_dir)
-    return places.worst_street_blocks(data.crashes, data.areas)
+    return places.worst_street_blocks(*data.crashes_and_areas())
 
 
 def violation_totals_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places ranked by recorded violations, beside the paired rows that the report counts."""
     data = DataFolder(spark, data_dir)
-    return places.violation_totals_by_place(data.crashes, data.violations, data.areas)
+    return places.violation_totals_by_place(*data.feeds_and_areas())
+
+
+def incidents_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places ranked by real incidents, with reloads, amendments and second reports counted once."""
+    data = DataFolder(spark, data_dir)
+    return places.incidents_by_place(*data.crashes_and_areas())
+
+
+def camera_coverage_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each place's crashes that happened near a camera that was working that day."""
+    data = DataFolder(spark, data_dir)
+    return places.camera_coverage_by_place(*data.feeds_and_areas())
 
 
 def top_causes_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading primary causes of crashes in each place."""
     data = DataFolder(spark, data_dir)
-    return places.top_causes_per_place(data.crashes, data.areas)
+    return places.top_causes_per_place(*data.crashes_and_areas())
 
 
 def place_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's monthly crashes against the month and the year before."""
     data = DataFolder(spark, data_dir)
-    return places.place_monthly_trend(data.crashes, data.areas)
+    return places.place_monthly_trend(*data.crashes_and_areas())
 
 
 def approx_distinct_crash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct crash reports per place and month, with totals."""
     data = DataFolder(spark, data_dir)
-    return places.approx_distinct_crash_reports(data.crashes, data.areas)
+    return places.approx_distinct_crash_reports(*data.crashes_and_areas())
 
 
 def approx_violation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,18 +102,18 @@ def approx_violation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_crashes_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of each place's crashes, small enough for a map."""
     data = DataFolder(spark, data_dir)
-    return places.sample_crashes_per_place(data.crashes, data.areas)
+    return places.sample_crashes_per_place(*data.crashes_and_areas())
 
 
 def place_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds by place and day with no row lost, as stored."""
     data = DataFolder(spark, data_dir)
-    panel = places.place_day_panel(data.crashes, data.violations, data.areas)
+    panel = places.place_day_panel(*data.feeds_and_areas())
     return scratch_store(spark).replace("place_day_panel", panel)
 
 
 def crash_violation_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place, whether days with more violations are also days with more crashes."""
     data = DataFolder(spark, data_dir)
-    panel = places.place_day_panel(data.crashes, data.violations, data.areas)
+    panel = places.place_day_panel(*data.feeds_and_areas())
     return places.crash_violation_correlation(panel)

@@ -30,7 +30,7 @@ def pairing_loss_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def unplaced_row_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why rows of either feed end up without a community area."""
     data = DataFolder(spark, data_dir)
-    return quality.unplaced_row_reasons(data.crashes, data.violations, data.areas)
+    return quality.unplaced_row_reasons(*data.feeds_and_areas())
 
 
 def number_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,11 @@ def profile_crash_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_text_columns(spread(DataFolder(spark, data_dir).crashes))
 
 
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each category the reports miss because of case or padding."""
+    return quality.category_spellings(DataFolder(spark, data_dir).crashes)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after the event each month's rows reached staging."""
     data = DataFolder(spark, data_dir)

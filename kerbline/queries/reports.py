@@ -12,7 +12,7 @@ from kerbline.plans import charts, reports, serving
 from kerbline.plans.datatable import locate_violations, mark_paired, rows_per_day
 from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.schemas import SERVING_SINCE
-from kerbline.session import run_together
+from kerbline.session import materialize, run_together
 
 INJURIES_BY_LIGHTING = """
     SELECT crash_place, lighting_condition, count(*) AS crashes, sum(injuries_total) AS injuries,
@@ -81,7 +81,7 @@ def avg_speed_limit_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weekday's percentage of crashes and of paired violation rows."""
-    days = _served_days(DataFolder(spark, data_dir))
+    days = materialize(_served_days(DataFolder(spark, data_dir)))
     crashes = reports.by_weekday(days, "date_r", "sum(crashes) AS total_crashes")
     return charts.weekday_shares(crashes.where("total_crashes > 0"), _paired_by_weekday(days))
 

@@ -57,7 +57,7 @@ def propose_camera_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def crash_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten centres close to the city's crashes, as bases for patrols."""
     data = DataFolder(spark, data_dir)
-    return hotspots.crash_cluster_centres(data.crashes, data.areas)
+    return hotspots.crash_cluster_centres(*data.crashes_and_areas())
 
 
 def top_crash_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +96,10 @@ def forecast_camera_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_missing_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """A place for recent and unplaced crashes, learnt from street addresses and beats."""
     data = DataFolder(spark, data_dir)
-    return place.impute_missing_place(data.crashes, data.areas)
+    return place.impute_missing_place(*data.crashes_and_areas())
 
 
 def estimate_camera_safety_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much cameras change nearby crashes, against comparable sites without one."""
     data = DataFolder(spark, data_dir)
-    return camera_effect.estimate_camera_safety_effect(data.crashes, data.violations, data.areas)
+    return camera_effect.estimate_camera_safety_effect(*data.feeds_and_areas())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from kerbline.functions.text import quoted
-from kerbline.session import hadoop_path
+from kerbline.session import broadcast_if_small, hadoop_path, observed
 
 _COMMIT = "store_commit"
 
@@ -56,7 +56,7 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
         rows = reader.parquet(*(self.data_folder(table, write["id"]) for write in writes))
         for key in {tuple(write["key"]) for write in writes[1:] if write["key"]}:
-            merges = [write["id"] for write in writes[1:] if tuple(write["key"]) == key]
+            merges = [write for write in writes[1:] if tuple(write["key"]) == key]
             rows = _without_superseded(rows, key, merges)
         return rows.selectExpr(*map(quoted, fields))
 
@@ -135,31 +135,32 @@ class Transaction:
 
         Only `rows` is written. Replacing the table by what `read` gives folds the merges in.
         """
-        return self._write(table, rows, key=key)
+        counted, size = observed(rows, size="count(*)")
+        stored = self._write(table, counted)
+        self.writes[table] |= {"key": list(key), "rows": size.get["size"]}
+        return stored
 
     def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        replaces: bool = False,
-        key: Sequence[str] = (),
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), replaces: bool = False
     ) -> DataFrame:
         folder = self.store.data_folder(table, self.id)
         rows.write.partitionBy(*partition_by).parquet(folder)
         fields = rows.schema.jsonValue()["fields"]
-        self.writes[table] = {"id": self.id, "replaces": replaces, "key": key, "fields": fields}
+        self.writes[table] = {"id": self.id, "replaces": replaces, "key": [], "fields": fields}
         return self.store.spark.read.schema(rows.schema).parquet(folder)
 
 
-def _without_superseded(rows: DataFrame, key: Sequence[str], merges: list[str]) -> DataFrame:
-    """Drop the rows whose key a later one of the `merges` commits has written again."""
+def _without_superseded(rows: DataFrame, key: Sequence[str], merges: list[dict]) -> DataFrame:
+    """Drop the rows whose key a later one of the `merges` has written again."""
+    commit_no = f"bigint(substring_index({_COMMIT}, '-', 1))"
     newest = (
-        rows.where(F.col(_COMMIT).isin(merges))
+        rows.where(F.col(_COMMIT).isin([merge["id"] for merge in merges]))
         .groupBy(*(F.col(name).alias(f"_merged_{name}") for name in key))
-        .agg(F.max(_COMMIT).alias("_merged_in"))
+        .agg(F.expr(f"max({commit_no}) AS _merged_in"))
     )
     if [rows.schema[name].dataType for name in key] == [DateType()]:
         newest = F.broadcast(newest)  # At most one row per calendar day.
+    else:
+        newest = broadcast_if_small(newest, sum(merge["rows"] for merge in merges))
     same_key = " AND ".join(f"{name} <=> _merged_{name}" for name in key)
-    return rows.join(newest, F.expr(f"{same_key} AND {_COMMIT} < _merged_in"), "left_anti")
+    return rows.join(newest, F.expr(f"{same_key} AND {commit_no} < _merged_in"), "left_anti")

@@ -1,8 +1,8 @@
 """Downloads as tables with one row per file.
 
-Text files have `file_id` (arrival order), `load_date`, `file_name` and `body`; binary files have
-`file_bytes` in place of `body`. Each file brings its own header and is accepted or rejected whole,
-so the file is the unit of parallel work.
+A file has `load_date`, `file_name` and its content: `body` for text, else `file_bytes`. Its
+`file_id` gives the order of arrival; files from a folder have none until they are numbered. Each
+file brings its own header and is accepted or rejected whole, so it is the unit of parallel work.
 """
 
 from __future__ import annotations
@@ -10,31 +10,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators.ordering import position_in_group
+from kerbline.session import broadcast_if_small, materialize_measured
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of files, numbered by name, or a `.parquet` table that holds such rows."""
+    """Read a folder of files, or a `.parquet` table that has one row per file."""
     if _is_table(path):
         return spark.read.parquet(path)
-    files = spark.read.format("binaryFile").load(path)
-    numbers = position_in_group(files.select("path"), [], ["path"], "file_id")
-    return files.join(numbers, "path").selectExpr(
-        "file_id",
-        "date_from_unix_date(int(unix_seconds(modificationTime) div 86400)) AS load_date",
-        "substring_index(path, '/', -1) AS file_name",
-        "content AS file_bytes",
-    )
+    return _described(spark.read.format("binaryFile").load(path))
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_binary_files`, for UTF-8 text with or without a byte order mark."""
     files = read_binary_files(spark, path)
-    if _is_table(path):
-        return files
-    unmarked = "if(startswith(file_bytes, X'EFBBBF'), substring(file_bytes, 4), file_bytes)"
-    body = f"make_valid_utf8(cast({unmarked} AS string)) AS body"
-    return files.selectExpr("file_id", "load_date", "file_name", body)
+    return files if _is_table(path) else _decoded(files)
+
+
+def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The text files of a folder as a stream, the oldest first."""
+    source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    return _decoded(_described(source.option("maxFilesPerTrigger", files_per_batch).load(folder)))
+
+
+def number_files(files: DataFrame, first_id: int = 0) -> DataFrame:
+    """Add a `file_id` in the order of the names. Only the names are read and sorted for it."""
+    positions = position_in_group(files.select("file_name"), [], ["file_name"])
+    ids, size = materialize_measured(
+        positions.selectExpr("file_name", f"position + {first_id} AS file_id"), files="count(*)"
+    )
+    numbered = files.join(broadcast_if_small(ids, size["files"]), "file_name")
+    return numbered.select("file_id", *files.columns)
 
 
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
+
+
+def _described(files: DataFrame) -> DataFrame:
+    # A filter on a column made from `_metadata` skips files without opening them.
+    days = "int(unix_seconds(_metadata.file_modification_time) div 86400)"
+    return files.selectExpr(
+        f"date_from_unix_date({days}) AS load_date",
+        "substring_index(path, '/', -1) AS file_name",
+        "content AS file_bytes",
+    )
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    unmarked = "if(startswith(file_bytes, X'EFBBBF'), substring(file_bytes, 4), file_bytes)"
+    body = f"make_valid_utf8(cast({unmarked} AS string)) AS body"
+    return files.selectExpr("load_date", "file_name", body)

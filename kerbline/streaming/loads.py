@@ -1,4 +1,4 @@
-"""Continuous loads from streams with one row per downloaded file."""
+"""Continuous loads from streams with one row per downloaded file, such as `watch_text_files`."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from kerbline.plans.ingest import (
     ingest_violations,
     record_in_ledger,
     review_crash_files,
+    with_file_ids,
 )
 from kerbline.schemas import CRASHES, SERVING_SINCE
 from kerbline.sinks.store import Store
@@ -32,7 +33,7 @@ def load_located_crashes(
     """Append the cleaned, located records of arriving crash files; the ledger lists rejections."""
 
     def commit_batch(batch: DataFrame, tag: str) -> None:
-        review = review_crash_files(batch)
+        review = review_crash_files(with_file_ids(store, CRASHES, batch))
         located = locate_crashes(clean_crashes(crash_rows(review), since), areas)
         with store.transaction(tag) as change:
             record_in_ledger(change, CRASHES, review, change.append(LOCATED_CRASHES, located))

@@ -106,6 +106,8 @@ def test_from_downloads_to_reports(spark, tmp_path, capsys):
         datatable.read_datatable(serving).select(SERVED_COLUMNS.split()),
         [*SERVED, ("c6", day("2023-01-01"), 1, "ALPHA", 7, "ALPHA")],
     )
+    newest = datatable.read_datatable(serving).where("crash_record_id = 'c6'")
+    assert rows_of(newest.select("file_id", "crash_seq")) == [(3, 6)]
     assert cli.main(["sql", "SELECT count(*) n FROM datatable", *folders("serving", "output")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "output"))) == [(6,)]
 

@@ -6,7 +6,7 @@ import struct
 
 from kerbline.plans import bulk
 from kerbline.sources import csv_files, json_files, shapefiles
-from kerbline.sources.files import read_text_files
+from kerbline.sources.files import number_files, read_text_files
 from tests.builders import TOWN, binary_files, box, shapefile, text_files
 from tests.compare import assert_same_rows, rows_of
 
@@ -18,7 +18,7 @@ def bodies(spark, *texts):
 def test_a_folder_becomes_a_table_in_name_order(spark, tmp_path):
     (tmp_path / "b c.csv").write_bytes("\N{BYTE ORDER MARK}A\né\n".encode())
     (tmp_path / "a.csv").write_bytes(b"A\r\n\xff")
-    files = read_text_files(spark, str(tmp_path)).drop("load_date")
+    files = number_files(read_text_files(spark, str(tmp_path))).drop("load_date")
     expected = [(0, "a.csv", "A\r\n\N{REPLACEMENT CHARACTER}"), (1, "b c.csv", "A\né\n")]
     assert_same_rows(files, expected)
 

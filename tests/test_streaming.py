@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbline.operators.containment import PolygonIndex
 from kerbline.sinks.store import Store
+from kerbline.sources.files import watch_text_files
 from kerbline.streaming import bursts, counts, loads, pairs
 from tests import builders as build
 from tests.builders import TOWN, at, day, spot
@@ -71,6 +72,16 @@ def test_crash_files_are_loaded_once(spark, store, deliver, town):
     assert_same_rows(rejected.select("file_id"), [(1,), (3,)])
 
 
+def test_a_watched_folder_is_loaded_in_order_of_arrival(spark, store, tmp_path):
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    for name, keys in (("z.json", "ab"), ("a.json", "bc")):
+        (folder / name).write_text(build.envelope({"row_id": key, "guid": name} for key in keys))
+        loads.load_violations(watch_text_files(spark, str(folder)), store).awaitTermination()
+    staged = store.read("violations").select("row_id", "guid", "file_id")
+    assert_same_rows(staged, [("a", "z.json", 0), ("b", "z.json", 0), ("c", "a.json", 1)])
+
+
 def test_old_days_are_corrected(spark, store, deliver, town):
     on_time = {"crash_date": "2024-05-30", "injuries_total": 2} | spot(7, 3)
     late = {"crash_date": "2020-01-01"}
