@@ -10,7 +10,7 @@ from kerbline.operators.containment import PolygonIndex
 from kerbline.plans.cleaning import clean_crashes
 from kerbline.plans.datatable import locate_crashes, replace_datatable
 from kerbline.schemas import SERVING_SINCE
-from kerbline.session import scratch_folder
+from kerbline.session import run_together, scratch_folder
 from kerbline.sinks.store import Store
 
 REVISED_LAYER = "community_revised"
