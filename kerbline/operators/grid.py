@@ -25,10 +25,11 @@ _CELL_TYPES = "level int, cell_x bigint, cell_y bigint"
 _POLYGON_TYPE = "struct<poly_seq: bigint, name: string>"
 _EDGE_TYPE = "struct<x1: double, y1: double, x2: double, y2: double, turn: double>"
 
-# Polygons share a grid unless their own levels are this far apart, which keeps the grids few.
+# Each grid costs a join, so polygons share grids, and those are this many levels apart.
 # The smallest polygons, up to a small share of all vertices, get no finer grid of their own.
 _LEVEL_STEP = 5
 _TOO_FEW_FOR_A_GRID = 0.01
+_MAX_CELLS_PER_VERTEX = 48
 
 # Cells are never finer than this many binary digits below a polygon's largest coordinate, and an
 # edge's reach is padded by a share of a cell that is far above any rounding error at that size.
@@ -135,21 +136,29 @@ def _outline(polygons: pa.ListArray) -> pd.DataFrame:
     following = np.where(np.diff(ring, append=-1) == 0, vertex + 1, ring_start)
     x, y = (pc.list_element(pc.list_flatten(rings), axis).to_numpy() for axis in (0, 1))
 
-    corners = pd.DataFrame({"x": x, "y": y}).groupby(polygon)
-    low, high = corners.min(), corners.max()
-    extent = (high - low).max(axis=1)
-    finest = np.maximum(-low, high).max(axis=1) / 2**_FINEST_DIGITS
-    size = extent.where(extent > 0) / np.maximum(np.sqrt(corners.size()) - 2, 1)
-    size = np.maximum(size.ffill().bfill().fillna(1), finest)[extent < np.inf]
-    outline = pd.DataFrame(
-        {
-            "polygon": polygon,
-            "level": np.log2(size).round().reindex(polygon).to_numpy(),
-            "ring_no": ring - ring_polygon.searchsorted(polygon),
-            "edge_no": vertex - ring_start,
-        }
-    ).assign(x1=x, y1=y, x2=x[following], y2=y[following])
-    return outline.dropna().astype({"level": np.int32})
+    steps = np.abs(x[following] - x) + np.abs(y[following] - y)
+    levels = _levels(pd.DataFrame({"x": x, "y": y, "step": steps}, index=polygon))
+    edges = levels.reindex(polygon).reset_index(names="polygon")
+    edges["ring_no"] = ring - ring_polygon.searchsorted(polygon)
+    edges = edges.assign(edge_no=vertex - ring_start, x1=x, y1=y, x2=x[following], y2=y[following])
+    return edges.dropna().astype(dict.fromkeys(levels, np.int32))
+
+
+def _levels(vertices: pd.DataFrame) -> pd.DataFrame:
+    """Per polygon, its own `level` and the `lowest` on which its cells are still affordable."""
+    polygons = vertices.groupby(level=0)
+    low, high, count = polygons[["x", "y"]].min(), polygons[["x", "y"]].max(), polygons.size()
+    extent = (high - low).max(axis=1).replace(0, np.nan).ffill().bfill().fillna(1)
+    budget = _MAX_CELLS_PER_VERTEX * count
+    finest = np.maximum.reduce(
+        [
+            polygons.step.sum() / budget,
+            np.sqrt((high - low).prod(axis=1) / budget),
+            (np.maximum(-low, high).max(axis=1) + extent) / 2**_FINEST_DIGITS,
+        ]
+    )
+    own = np.maximum(extent / np.maximum(np.sqrt(count) - 2, 1), finest)
+    return np.log2(pd.DataFrame({"level": own, "lowest": finest})[own < np.inf]).round()
 
 
 def _touches(outline: pd.DataFrame) -> pd.DataFrame:
@@ -169,11 +178,19 @@ def _touches(outline: pd.DataFrame) -> pd.DataFrame:
     return touches.assign(cell_x=cell_x, cell_y=cell_y[stretch], is_leftmost=is_leftmost)
 
 
-def _cells(polygons: pa.RecordBatch, outline: pd.DataFrame) -> pa.RecordBatch:
+def _shared_levels(outline: pd.DataFrame) -> pd.Series:
+    """The usual level, or whole steps from it for polygons far too small or too costly for it."""
     usual = int(outline.level.median())
-    above_usual = outline.level.clip(lower=outline.level.quantile(_TOO_FEW_FOR_A_GRID)) - usual
-    level = usual + _LEVEL_STEP * np.rint(above_usual / _LEVEL_STEP).astype(np.int32)
-    touches = _touches(outline.assign(level=level)).sort_values(["polygon", "cell_y", "cell_x"])
+    wanted = outline.level.clip(outline.level.quantile(_TOO_FEW_FOR_A_GRID), usual)
+    steps = np.maximum(
+        np.rint((wanted - usual) / _LEVEL_STEP), np.ceil((outline.lowest - usual) / _LEVEL_STEP)
+    )
+    return usual + _LEVEL_STEP * steps.astype(np.int32)
+
+
+def _cells(polygons: pa.RecordBatch, outline: pd.DataFrame) -> pa.RecordBatch:
+    touches = _touches(outline.assign(level=_shared_levels(outline)))
+    touches = touches.sort_values(["polygon", "cell_y", "cell_x"])
     pieces = _visible(_pieces(touches))
 
     labels = polygons.select(["poly_seq", "name"]).to_struct_array()

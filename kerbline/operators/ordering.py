@@ -9,7 +9,6 @@ The `order` columns must tell the rows of a group apart. Null keys form a group
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -90,8 +89,7 @@ def _in_blocks(
         return rows.withColumn("_carried", F.lit(None)), Window.partitionBy(*keys).orderBy(*order)
 
     wanted = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    block, cuts = _block_number(rows.where(hot.member), order, min(1.0, wanted / sum(hot.sizes)))
-    blocks = rows.withColumn("_block", F.when(hot.member, block).otherwise(0))
+    blocks, cuts = _with_block(rows, hot.member, order, min(1.0, wanted / sum(hot.sizes)))
     partition = [*keys, "_block"]
     carried = (
         blocks.where(hot.member)
@@ -108,19 +106,24 @@ def _in_blocks(
     return blocks, Window.partitionBy(*partition).orderBy(*order)
 
 
-def _block_number(rows: DataFrame, order: Sequence[str], fraction: float) -> tuple[Column, int]:
-    """An expression that never falls along `order`, and the number of points where it rises.
+def _with_block(
+    rows: DataFrame, is_hot: Column, order: Sequence[str], fraction: float
+) -> tuple[DataFrame, int]:
+    """The rows with `_block`, which rises along `order` in hot groups, and the number of cuts.
 
     The cut points are sampled once and frozen into the plan, so every task and every retry agrees
-    on them. They pass as JSON because Python literals would give zoneless times a zone.
+    on them. They pass as JSON because Python literals would give zoneless times a zone. The binary
+    search among them is unrolled, which keeps it in generated code.
     """
     key = F.struct(*order)
-    sampled = rows.select(*order).sample(fraction, seed=0).agg(F.collect_list(key).alias("cuts"))
+    sample = rows.where(is_hot).select(*order).sample(fraction, seed=0)
+    sampled = sample.agg(F.collect_list(key).alias("cuts"))
     text, count = sampled.selectExpr("to_json(cuts)", "size(cuts)").first()
     cuts = F.sort_array(F.from_json(F.lit(text), sampled.schema["cuts"].dataType))
-    steps = [2**power for power in range(int(math.log2(max(count, 1))), -1, -1)]
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance), count
+    blocks = rows.withColumn("_block", F.when(is_hot, 0))
+    for power in reversed(range(count.bit_length())):
+        is_past = F.get(cuts, F.expr(f"_block + {2**power - 1}")) <= key
+        step = F.when(is_past, F.expr(f"_block + {2**power}")).otherwise(F.expr("_block"))
+        blocks = blocks.withColumn("_block", step)
+    return blocks, count

@@ -78,20 +78,56 @@ def nearest_site(
 ) -> DataFrame:
     """For each point with a site within `radius_m`: its id, the nearest site's, and the `distance`.
 
-    Distances within `tie_m` of the least are ties and go to the lowest id. Where sites are dense
-    the search descends through ever smaller cubes, measures one site of each, and leaves out the
-    cubes that cannot hold the nearest. That is exact, and a point meets few of the sites.
+    Distances within `tie_m` of the least are ties and go to the lowest id. Where sites are dense,
+    most points have one close by, so a short search comes first and only the others go on.
     """
     distinct_sites = first_per_key(sites.select(*SITE, site_id).distinct(), SITE, site_id)
     sites, size = materialize_measured(_in_space(distinct_sites, "site_"), sites="count(*)")
+
+    def search(rows: DataFrame, reach_m: float, divisions: int) -> DataFrame:
+        ties = _nearest_ties(rows, sites, size["sites"], reach_m, tie_m, divisions)
+        ranking = [site_id, "distance"]
+        return first_per_key(ties.select(point_id, *ranking), [point_id], *ranking)
+
+    points = points.select(point_id, *POSITION)
+    divisions = _divisions_until_sparse(sites, radius_m)
+    if not divisions:
+        return search(points, radius_m, 0)
+    short_m = radius_m / _CUBE_DIVISOR**divisions
+    close = materialize(search(points, short_m, 0).where(F.col("distance") < short_m - tie_m))
+    others = materialize(points.join(close, point_id, "left_anti"))
+    return close.union(search(others, radius_m, divisions))
+
+
+def _divisions_until_sparse(sites: DataFrame, radius_m: float) -> int:
+    for divisions in range(_MAX_DIVISIONS):
+        occupancy = sites.groupBy(_cube("_site_", radius_m / _CUBE_DIVISOR**divisions)).count()
+        if occupancy.where(f"count > {_SITES_PER_CUBE}").isEmpty():
+            return divisions
+    return _MAX_DIVISIONS
+
+
+def _nearest_ties(
+    points: DataFrame,
+    sites: DataFrame,
+    site_count: int,
+    radius_m: float,
+    tie_m: float,
+    divisions: int,
+) -> DataFrame:
+    """Each point, led by its id, with the sites in reach that tie for being nearest to it.
+
+    The search descends through ever smaller cubes, measures one site of each, and leaves out the
+    cubes that cannot hold the nearest. That is exact, and a point meets few of the sites.
+    """
     cube_m = radius_m
-    searched = _in_space(points).select(point_id, *POSITION, _cube("_", cube_m).alias("_cube"))
+    searched = _in_space(points).select(*points.columns, _cube("_", cube_m).alias("_cube"))
 
     def about_nearest(candidates: DataFrame, slack_m: float) -> DataFrame:
         """Each point's candidates within `slack_m` of its nearest. Pairs are never shuffled."""
         at_top = cube_m == radius_m
         cubes = _cubes_around(cube_m) if at_top else _cube("_site_", cube_m).alias("_cube")
-        lookup, bound = candidates.select("*", cubes), size["sites"] * (27 if at_top else 1)
+        lookup, bound = candidates.select("*", cubes), site_count * (27 if at_top else 1)
         least = (
             salted_join(_in_space(searched), lookup, ["_cube"], lookup_rows=bound)
             .where(f"{_CHORD} <= {radius_m + slack_m}D")
@@ -99,23 +135,19 @@ def nearest_site(
             .agg(F.expr(f"min({_CHORD}) AS least"))
         )
         if not at_top:
-            least = least.withColumn("least", F.min("least").over(Window.partitionBy(point_id)))
+            of_point = Window.partitionBy(points.columns[0])
+            least = least.withColumn("least", F.min("least").over(of_point))
         again = salted_join(_in_space(least), lookup, ["_cube"], lookup_rows=bound)
         return again.where(f"{_CHORD} <= least(least, {radius_m}D) + {slack_m}D")
 
-    for _ in range(_MAX_DIVISIONS):
-        occupancy = sites.groupBy(_cube("_site_", cube_m)).count()
-        if occupancy.where(f"count > {_SITES_PER_CUBE}").isEmpty():
-            break
+    for _ in range(divisions):
         smaller_m = cube_m / _CUBE_DIVISOR
-        in_smaller = sites.withColumn("_smaller", _cube("_site_", smaller_m))
-        one_per_cube = first_per_key(in_smaller, ["_smaller"], *SITE)
+        corner = f"array({', '.join(_cube_numbers('_site_', smaller_m))}) AS _corner"
+        one_per_cube = first_per_key(sites.selectExpr("*", corner), ["_corner"], *SITE)
         promising = about_nearest(one_per_cube, slack_m=2 * smaller_m + tie_m)
-        searched = materialize(promising.selectExpr(point_id, *POSITION, "_smaller AS _cube"))
-        cube_m = smaller_m
-
-    ties = _within(about_nearest(sites, tie_m), radius_m).select(point_id, site_id, "distance")
-    return first_per_key(ties, [point_id], site_id, "distance")
+        smaller = _cube("_site_", smaller_m).alias("_cube")
+        searched, cube_m = materialize(promising.select(*points.columns, smaller)), smaller_m
+    return _within(about_nearest(sites, tie_m), radius_m)
 
 
 def _within(pairs: DataFrame, radius_m: float) -> DataFrame:
@@ -134,16 +166,21 @@ def _in_space(rows: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-def _cube_sql(prefix: str, size_m: float, steps: Sequence[str] = "000") -> str:
-    cells = (f"floor({prefix}{a} / {size_m}D) + {step} AS {a}" for a, step in zip("xyz", steps))
-    return f"struct({', '.join(cells)})"
+def _cube_numbers(prefix: str, size_m: float) -> list[str]:
+    return [f"floor({prefix}{axis} / {size_m}D)" for axis in "xyz"]
+
+
+def _join_key(numbers: Sequence[str]) -> str:
+    """A cube as one bigint. Only cubes far apart share a key, which merely adds candidates."""
+    return " | ".join(f"shiftleft(({n}) & {2**21 - 1}, {21 * i})" for i, n in enumerate(numbers))
 
 
 def _cube(prefix: str, size_m: float) -> Column:
-    return F.expr(_cube_sql(prefix, size_m))
+    return F.expr(_join_key(_cube_numbers(prefix, size_m)))
 
 
 def _cubes_around(size_m: float) -> Column:
     """One row for a site's own cube and for each of the 26 that touch it."""
-    cube = _cube_sql("_site_", size_m, ("n % 3 - 1", "n div 3 % 3 - 1", "n div 9 - 1"))
+    own = _cube_numbers("_site_", size_m)
+    cube = _join_key([f"{number} + n div {3**i} % 3 - 1" for i, number in enumerate(own)])
     return F.expr(f"explode(transform(sequence(0, 26), n -> {cube})) AS _cube")
