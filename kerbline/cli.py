@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _etl(options: argparse.Namespace) -> None:
     """Stage new downloads and bring the serving table up to date."""
     feeds = run_etl(
-        _spark(),
+        _spark(options),
         crash_files=options.crashes,
         violation_files=options.violations,
         boundary_files=options.boundaries,
@@ -60,7 +60,7 @@ def _etl(options: argparse.Namespace) -> None:
 
 def _reports(options: argparse.Namespace) -> None:
     """Run the eight standard reports on the serving table and save them."""
-    spark = _spark()
+    spark = _spark(options)
     saved = run_all_reports(Store(spark, options.serving), Store(spark, options.results))
     for name, rows in saved.items():
         print(name)
@@ -70,17 +70,17 @@ def _reports(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Run a query on the serving table, which it names datatable."""
     source = _database(options) if options.url else options.serving
-    _deliver(scan_sql(_spark(), source, options.statement), options.output)
+    _deliver(scan_sql(_spark(options), source, options.statement), options.output)
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Replace a table in a relational database by the serving table."""
-    publish_datatable(Store(_spark(), options.serving), _database(options), options.table)
+    publish_datatable(Store(_spark(options), options.serving), _database(options), options.table)
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder."""
-    _deliver(ready_made_jobs()[options.job](_spark(), options.data), options.output)
+    _deliver(ready_made_jobs()[options.job](_spark(options), options.data), options.output)
 
 
 def _jobs(options: argparse.Namespace) -> None:
@@ -89,8 +89,9 @@ def _jobs(options: argparse.Namespace) -> None:
         print(f"{name}: {job.__doc__}")
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _spark(options: argparse.Namespace) -> SparkSession:
+    settings = dict(setting.partition("=")[::2] for setting in options.conf)
+    return SparkSession.getActiveSession() or build_session(settings=settings)
 
 
 def _database(options: argparse.Namespace) -> Database:
@@ -110,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+        added.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
         added.set_defaults(command=run)
         return added
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.text import or_fail, quoted
 
 _INTEGER = r"r'\A *[+-]?[0-9]++ *\z'"
+_PLAIN_DECIMAL = r"r'\A *[+-]?[0-9]++\.?[0-9]*+ *\z'"
 _NUMBER_CHARACTERS = r"r'\A[-+.0-9eE ]++\z'"
 
 
@@ -20,13 +21,10 @@ def _text(column: str) -> str:
     return f"cast({quoted(column)} AS string)"
 
 
-def _is_number(text: str) -> str:
-    is_finite = f"abs(try_cast({text} AS double)) < double('inf')"
-    return f"({is_finite} AND {text} RLIKE {_NUMBER_CHARACTERS})"
-
-
 def _number(column: str) -> str:
-    return f"if({_is_number(_text(column))}, try_cast({_text(column)} AS double), NULL)"
+    value = f"try_cast({_text(column)} AS double)"
+    is_number = f"abs({value}) < double('inf') AND {_text(column)} RLIKE {_NUMBER_CHARACTERS}"
+    return f"if({is_number}, {value}, NULL)"
 
 
 def try_number(column: str) -> Column:
@@ -46,14 +44,10 @@ def try_truncated(column: str) -> Column:
     Without an exponent the digits before the point are read directly, so they lose no precision.
     """
     text = _text(column)
-    value = f"try_cast({text} AS double)"
-    return F.expr(f"""
-        CASE WHEN {_is_number(text)} IS NOT TRUE THEN NULL
-             WHEN contains({text}, 'e') OR contains({text}, 'E')
-                 THEN if(abs({value}) < pow(2, 63), try_cast({value} AS bigint), NULL)
-             ELSE coalesce(try_cast(substring_index({text}, '.', 1) AS bigint),
-                           if(abs({value}) <= 1, 0L, NULL))
-        END""")
+    return F.expr(f"""CASE
+        WHEN {text} RLIKE {_PLAIN_DECIMAL} THEN try_cast(substring_index({text}, '.', 1) AS bigint)
+        WHEN {text} RLIKE {_NUMBER_CHARACTERS} THEN try_cast(try_cast({text} AS double) AS bigint)
+    END""")
 
 
 def coerce_float(column: str) -> Column:

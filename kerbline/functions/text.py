@@ -9,10 +9,15 @@ NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 
 def quoted(name: str) -> str:
-    """A column name as an SQL identifier, whatever characters it holds."""
+    """A column name as an SQL identifier, so that it may hold dots, spaces and quotes."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def safe_name(name: str) -> str:
+    """A column name from a file, broken where SQL would read `${...}` as a variable."""
+    return name.replace("${", "$_{")
+
+
 def text_literal(text: str) -> str:
     """Text as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,12 +1,13 @@
 """How much speed cameras change the crashes near them: a matched before-and-after study.
 
-A site is a disc of road. Each camera site is set against sites without any camera nearby that had
-about as many crashes in the same months before the camera started, in the same community area if
-there are enough of them. What those sites had in the months after is what the camera site would
-have had without the camera:
+A site is a disc of road. The months just before a camera starts are its selection period: a bad
+run there may be why the site was chosen, and would have ended anyway (regression to the mean). So
+that period is used only to find comparable sites: those without any camera nearby that had about
+as many crashes in it, in the same community area if there are enough of them.
 
-- both are counted over the same calendar months, so season, weather and trend cancel;
-- both were equally bad before, so both fall back alike (regression to the mean).
+The effect is measured from the months `before` the selection period to the months `after` the
+start. The comparable sites show how much crashes changed between those same calendar months
+without a camera, which takes out season, weather and trend.
 
 Comparison sites are summed per stratum before they meet a camera site, so no pairs are formed.
 """
@@ -25,7 +26,10 @@ from kerbline.plans.hotspots import CELLS_PER_DEGREE
 from kerbline.session import materialize, materialize_measured
 
 STUDY_MONTHS = 6
-MIN_LOCAL_MATCHES = 10
+SELECTION_MONTHS = 3
+
+# Comparable sites in the same area are used if they had at least this many crashes before.
+MIN_NEARBY_CRASHES = 100
 
 _Z_95 = 1.96
 
@@ -35,16 +39,17 @@ def estimate_camera_safety_effect(
     violations: DataFrame,
     areas: PolygonIndex,
     months: int = STUDY_MONTHS,
+    selection_months: int = SELECTION_MONTHS,
     radius_m: float = CAMERA_REACH_M,
 ) -> DataFrame:
     """The effect over the whole city (`scope` 'city') and in each place (`scope` 'place').
 
     `crash_ratio` is crashes after over those expected: 0.8 means a fifth fewer. `ratio_low` and
     `ratio_high` are its 95% interval, with the counts on both sides taken as Poisson. A camera
-    site without a crash in the months before has nothing to be matched on and is not counted.
+    site counts if the data reaches back before its selection period and it has comparable sites.
     """
     strata = (
-        assess_camera_sites(crashes, violations, areas, months, radius_m)
+        assess_camera_sites(crashes, violations, areas, months, selection_months, radius_m)
         .selectExpr("*", "stack(2, 'city', NULL, 'place', place) AS (scope, area)")
         .groupBy("scope", "area", "stratum")
         .agg(
@@ -52,7 +57,7 @@ def estimate_camera_safety_effect(
             F.expr("sum(before) AS before"),
             F.expr("sum(after) AS after"),
             F.expr("sum(expected) AS expected"),
-            F.expr("pow(sum(expected), 2) / greatest(max(matches_after), 1) AS variance"),
+            F.expr("sum(expected * trend) + pow(sum(expected), 2) * max(trend_noise) AS variance"),
         )
     )
     log_variance = "1 / (crashes_after + 0.5D) + try_divide(variance, pow(expected_after, 2))"
@@ -80,19 +85,24 @@ def assess_camera_sites(
     violations: DataFrame,
     areas: PolygonIndex,
     months: int = STUDY_MONTHS,
+    selection_months: int = SELECTION_MONTHS,
     radius_m: float = CAMERA_REACH_M,
 ) -> DataFrame:
-    """Each camera site that has matches, with its crashes `before`, `after` and `expected`."""
-    studied = materialize(_study_periods(crashes, violations, areas, months, radius_m))
-    totals = F.expr("struct(count(*) AS sites, sum(before) AS before, sum(after) AS after)")
+    """Each camera site that has matches, with its crashes `before`, `after` and `expected`.
+
+    `trend` is the matches' ratio of after to before, and `trend_noise` its relative variance.
+    """
+    periods = _study_periods(crashes, violations, months, selection_months, radius_m)
+    studied = materialize(areas.locate(periods, *SITE))
+    totals = F.expr("struct(sum(before) AS before, sum(after) AS after)")
     stratum = ["start_month", "band"]
     comparisons = studied.where("NOT has_camera")
     city = comparisons.groupBy(stratum).agg(totals.alias("city"))
     nearby = comparisons.groupBy(*stratum, "place").agg(totals.alias("nearby"))
     return (
         studied.where("has_camera")
-        .join(city, stratum)
-        .join(nearby.where(f"nearby.sites >= {MIN_LOCAL_MATCHES}"), [*stratum, "place"], "left")
+        .join(city.where("city.before > 0"), stratum)
+        .join(nearby.where(f"nearby.before >= {MIN_NEARBY_CRASHES}"), [*stratum, "place"], "left")
         .selectExpr("*", "coalesce(nearby, city) AS matches")
         .selectExpr(
             *SITE,
@@ -101,13 +111,14 @@ def assess_camera_sites(
             "before",
             "after",
             "before / matches.before * matches.after AS expected",
-            "matches.after AS matches_after",
+            "matches.after / matches.before AS trend",
+            "1 / matches.before + 1 / greatest(matches.after, 1) AS trend_noise",
         )
     )
 
 
 def _study_periods(
-    crashes: DataFrame, violations: DataFrame, areas: PolygonIndex, months: int, radius_m: float
+    crashes: DataFrame, violations: DataFrame, months: int, selection_months: int, radius_m: float
 ) -> DataFrame:
     """Crashes before and after a start month: a camera site's own, and any for the other sites."""
     monthly, span = materialize_measured(
@@ -127,20 +138,20 @@ def _study_periods(
     unwatched = centres.join(sites_within(centres, cameras, 2 * radius_m), POSITION, "left_anti")
     sites = cameras.unionByName(unwatched.toDF(*SITE), allowMissingColumns=True)
 
-    periods = (
+    studied_months = F.sequence(F.lit(-selection_months - months), F.lit(months))
+    in_selection = f"since_start BETWEEN {-selection_months} AND -1"
+    return (
         sites_within(monthly, sites, radius_m)
         .groupBy(*SITE, "camera_month", "month")
         .agg(F.expr("sum(count) AS crashes"))
-        .selectExpr("*", f"explode(sequence({-months}, {months})) AS since_start")
+        .withColumn("since_start", F.explode(studied_months))
         .selectExpr("*", "add_months(month, -since_start) AS start_month")
         .where("camera_month IS NULL OR camera_month = start_month")
         .where(F.col("start_month") < F.lit(span["last_month"]).cast("date"))
         .groupBy(*SITE, "start_month", F.expr("camera_month IS NOT NULL AS has_camera"))
         .agg(
-            F.expr("sum(if(since_start < 0, crashes, 0)) AS before"),
+            F.expr(f"sum(if(since_start < {-selection_months}, crashes, 0)) AS before"),
+            F.expr(f"floor(log2(sum(if({in_selection}, crashes, 0)) + 0.5D)) AS band"),
             F.expr("sum(if(since_start > 0, crashes, 0)) AS after"),
         )
-        .where("before > 0")
-        .selectExpr("*", "floor(2 * log2(before + 0.1D)) AS band")
     )
-    return areas.locate(periods, *SITE)

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.text import quoted
+from kerbline.functions.text import quoted, safe_name
 from kerbline.functions.times import Moment, wall_clock
 
 MAX_DISCOVERED_COLUMNS = 10_000
@@ -94,7 +94,7 @@ def discover_names(names: DataFrame) -> list[str]:
 def distinct_names(names: Iterable[str]) -> list[str]:
     """The names, with a number added to each that would clash in Spark, which ignores case."""
     chosen: dict[str, str] = {}
-    for name in names:
+    for name in map(safe_name, names):
         candidates = (name if n == 1 else f"{name}_{n}" for n in count(1))
         free = next(c for c in candidates if c and c.lower() not in chosen)
         chosen[free.lower()] = free

@@ -23,8 +23,10 @@ from kerbline.operators.polygons import as_layer
 from kerbline.operators.skew import salted_join
 from kerbline.session import broadcast_rows, materialize, materialize_measured
 
-# With more borders than this in a cell, each distinct position is tested once, not each row.
+# With more borders in a cell or more grids than this, each distinct position is tested once and
+# the answers are joined back. Otherwise the rows themselves are joined to each grid.
 _CROWDED_CELL = 64
+_MAX_JOINED_GRIDS = 3
 
 _ENTRIES = "coalesce(sum(1 + size(flatten(borders.edges))), 0)"
 
@@ -63,7 +65,8 @@ class PolygonIndex:
         Rows are neither lost nor repeated. A point outside every polygon, or with a coordinate
         of 0, gets nulls. `points` may be a stream.
         """
-        if self._grid.crowded and not points.isStreaming:
+        is_awkward = self._grid.crowded or len(self._grid.entries) > _MAX_JOINED_GRIDS
+        if is_awkward and not points.isStreaming:
             located = self._locate_each_position(points, longitude, latitude)
         else:
             located = self._locate_each_row(points, longitude, latitude)

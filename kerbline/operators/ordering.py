@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.operators.skew import find_hot_groups
-from kerbline.session import broadcast_if_small, shuffle_partitions
+from kerbline.session import broadcast_if_small, shuffle_partitions, task_rows
 
 _BLOCKS_PER_PARTITION = 8
 
@@ -57,6 +57,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str | Column) ->
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def partition_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like `repartitionByRange`, but its sampling pass reads only the `order` columns."""
+    spark, size = rows.sparkSession, max(rows.count(), 1)
+    useful = max(spark.sparkContext.defaultParallelism, size // task_rows(spark))
+    partitions = min(useful, shuffle_partitions(spark))
+    fraction = min(1.0, 4 * _BLOCKS_PER_PARTITION * partitions / size)
+    blocks, cuts = _with_block(rows, F.lit(True), order, fraction)
+    partition = F.expr(f"int(_block * {partitions}L div {cuts + 1})")
+    return blocks.repartitionById(partitions, partition).drop("_block")
+
+
 def slices_in_order(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
     """Cut a table into `parts` consecutive ranges of a non-null column, of about equal size."""
     shares = [part / parts for part in range(1, parts)]
@@ -115,7 +126,7 @@ def _with_block(
     on them. They pass as JSON because Python literals would give zoneless times a zone. The binary
     search among them is unrolled, which keeps it in generated code.
     """
-    key = F.struct(*order)
+    key = F.struct(*order) if len(order) > 1 else F.col(order[0])
     sample = rows.where(is_hot).select(*order).sample(fraction, seed=0)
     sampled = sample.agg(F.collect_list(key).alias("cuts"))
     text, count = sampled.selectExpr("to_json(cuts)", "size(cuts)").first()

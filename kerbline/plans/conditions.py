@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import coerce_int
-from kerbline.functions.text import text_literal
 from kerbline.functions.times import weekday_no
 from kerbline.session import materialize_measured
 
@@ -93,17 +92,18 @@ def injury_condition_rules(
         .where(f"item IS NOT NULL AND {is_frequent}")
         .collect()
     )
-    catalogue = f"cast(array({', '.join(text_literal(r.item) for r in frequent)}) AS array<string>)"
+    catalogue = F.lit([row.item for row in frequent]).cast("array<string>")
     codes = [
-        F.expr(f"nullif(int(array_position({catalogue}, {item})), 0) - 1 AS {name}")
+        (F.nullifzero(F.array_position(catalogue, F.expr(item))) - 1).cast("int").alias(name)
         for name, item in zip(conditions, items)
     ]
     coded = combinations.select(*codes, "crashes", "injury_crashes")
     item_sets = _all_subsets(coded.groupBy(*conditions).agg(*map(F.expr, _TOTALS)), conditions)
-    named = ", ".join(f"get({catalogue}, {name})" for name in conditions)
+    named = F.sort_array(F.array(*(F.get(catalogue, F.col(name)) for name in conditions)))
+    rules = item_sets.where(is_frequent).withColumn("conditions", F.array_join(named, " & "))
     overall = f"try_divide({totals['injury_crashes']}L, {totals['crashes']}L)"
-    return item_sets.where(is_frequent).selectExpr(
-        f"array_join(sort_array(array({named})), ' & ') AS conditions",
+    return rules.selectExpr(
+        "conditions",
         "crashes",
         "injury_crashes",
         "injury_crashes / crashes AS confidence",

@@ -14,11 +14,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import try_integer
-from kerbline.functions.text import quoted
+from kerbline.functions.text import quoted, safe_name
 from kerbline.functions.times import try_iso_timestamp, try_us_timestamp
 from kerbline.operators.columns import discover_names, name_positions
 from kerbline.operators.ordering import total_before
@@ -52,7 +52,7 @@ STRICT_CRASH_FIELDS = {
 # Columns that the jobs add themselves. A header of the same name is staged with a prefix.
 _OWN_COLUMNS = frozenset(
     """crash_seq load_date file_id file_name record_no surplus_fields first_seq date_r position
-    crash_latitude crash_longitude crash_location crash_place""".split()
+    crash_latitude crash_longitude crash_location crash_place violation_place""".split()
 )
 
 
@@ -67,7 +67,7 @@ class LoadReport:
 
 
 @dataclass(frozen=True)
-class Review:
+class Intake:
     """Files and their verdicts: the number of `records`, or the `reason` for rejection."""
 
     files: DataFrame
@@ -95,7 +95,7 @@ class Review:
 
 def crash_column_name(header_name: str) -> str:
     """The staging column for a name in a crash file's header."""
-    name = header_name.lower()
+    name = safe_name(header_name.lower())
     return f"source_{name}" if name in _OWN_COLUMNS or name[:1] in ("", "_") else name
 
 
@@ -104,46 +104,49 @@ def check_crash_records(files: DataFrame, fields: list[str] | None = None) -> Da
     names = fields or list(STRICT_CRASH_FIELDS)
     records = csv_records(files, names, crash_column_name, missing="", with_header=True)
     faults = [
-        F.when(
-            F.col(name).isNotNull() & parse(name).isNull(),
-            F.expr(f"struct('{name}' AS fault, {name} AS raw_text)"),
-        )
+        _listed_if(F.col(name).isNotNull() & parse(name).isNull(), name, f"{name} AS raw_text")
         for name, parse in STRICT_CRASH_FIELDS.items()
     ]
-    surplus = "if(surplus_fields IS NULL, NULL, struct('surplus_fields' AS fault, '' AS raw_text))"
-    return records.withColumn("faults", F.array_compact(F.array(*faults, F.expr(surplus))))
+    surplus = _listed_if(F.col("surplus_fields").isNotNull(), "surplus_fields", "'' AS raw_text")
+    return records.withColumn("faults", F.concat(*faults, surplus))
 
 
 def check_violation_entries(files: DataFrame, whole: bool = False) -> DataFrame:
     """Every entry, and every unreadable file, with its `faults`; `whole` keeps all the cells."""
     checked = VIOLATION_CELLS[: VIOLATION_CELLS.index("violation_date") + 1]
     entries = envelope_entries(files, width=None if whole else len(checked))
-    faults = """if(record_no IS NULL, array(struct('unreadable' AS fault)), array_compact(array(
-        if(row_id IS NULL, struct('row_id' AS fault), NULL),
-        if(_time IS NULL, struct('violation_date' AS fault), NULL))))"""
-    return (
-        name_positions(entries.selectExpr("*", "cells AS _named"), "_named", checked)
-        .withColumn("_time", try_iso_timestamp("violation_date"))
-        .selectExpr(*entries.columns, f"{faults} AS faults")
+    named = name_positions(entries.selectExpr("*", "cells AS _named"), "_named", checked)
+    is_entry = F.col("record_no").isNotNull()
+    faults = F.concat(
+        _listed_if(~is_entry, "unreadable"),
+        _listed_if(is_entry & F.col("row_id").isNull(), "row_id"),
+        _listed_if(is_entry & try_iso_timestamp("violation_date").isNull(), "violation_date"),
     )
+    return named.select(*entries.columns, faults.alias("faults"))
+
+
+def _listed_if(found: Column, fault: str, *details: str) -> Column:
+    """A list that holds the fault where it is `found`, and is empty elsewhere."""
+    fields = ", ".join([f"'{fault}' AS fault", *details])
+    return F.when(found, F.expr(f"array(struct({fields}))")).otherwise(F.array())
 
 
-def review_crash_files(files: DataFrame) -> Review:
+def screen_crash_files(files: DataFrame) -> Intake:
     """Accept or reject each crash CSV file."""
     files = spread(files)
     checked = check_crash_records(files.select("file_id", "body"))
     unusual = F.expr(f"array_except(header, array{tuple(CRASH_FIELDS)})")
-    return _review(files, checked.withColumn("other_fields", unusual))
+    return _screen(files, checked.withColumn("other_fields", unusual))
 
 
-def review_violation_files(files: DataFrame) -> Review:
+def screen_violation_files(files: DataFrame) -> Intake:
     """Accept or reject each violation JSON file."""
     files = spread(files)
     checked = check_violation_entries(files.select("file_id", "body"))
-    return _review(files, checked.selectExpr("*", "cast(NULL AS array<string>) AS other_fields"))
+    return _screen(files, checked.selectExpr("*", "cast(NULL AS array<string>) AS other_fields"))
 
 
-def _review(files: DataFrame, checked: DataFrame) -> Review:
+def _screen(files: DataFrame, checked: DataFrame) -> Intake:
     first_fault = "min(struct(record_no, get(faults, 0).fault)) FILTER (WHERE size(faults) > 0)"
     findings = checked.groupBy("file_id").agg(
         F.expr("count(*) AS records"),
@@ -164,27 +167,27 @@ def _review(files: DataFrame, checked: DataFrame) -> Review:
         record_count="coalesce(sum(records), 0)",
         largest_file="coalesce(max(records), 0)",
     )
-    return Review(files, verdicts, **totals)
+    return Intake(files, verdicts, **totals)
 
 
-def crash_rows(review: Review, first_seq: int | None = None) -> DataFrame:
+def crash_rows(intake: Intake, first_seq: int | None = None) -> DataFrame:
     """The typed records of the accepted crash files: the usual fields, then any other ones."""
-    others = review.verdicts.where("records > 0").selectExpr("explode(other_fields)")
+    others = intake.verdicts.where("records > 0").selectExpr("explode(other_fields)")
     names = CRASH_FIELDS + discover_names(others)
-    records = csv_records(review.accepted(first_seq), names, crash_column_name)
+    records = csv_records(intake.accepted(first_seq), names, crash_column_name)
     typed = {name: parse(name) for name, parse in STRICT_CRASH_FIELDS.items()}
-    return review.balanced(records.drop("surplus_fields")).withColumns(typed)
+    return intake.balanced(records.drop("surplus_fields")).withColumns(typed)
 
 
-def numbered_crashes(staging: Store, review: Review) -> DataFrame:
+def numbered_crashes(staging: Store, intake: Intake) -> DataFrame:
     """The accepted crash records as rows for staging."""
-    return _numbered(crash_rows(review, _next_seq(staging, CRASHES)), CRASHES)
+    return _numbered(crash_rows(intake, _next_seq(staging, CRASHES)), CRASHES)
 
 
-def numbered_violations(staging: Store, review: Review) -> DataFrame:
+def numbered_violations(staging: Store, intake: Intake) -> DataFrame:
     """The accepted violation entries as rows for staging, with named cells and a typed date."""
-    files = review.accepted(_next_seq(staging, VIOLATIONS))
-    entries = review.balanced(envelope_entries(files, width=len(VIOLATION_CELLS)))
+    files = intake.accepted(_next_seq(staging, VIOLATIONS))
+    entries = intake.balanced(envelope_entries(files, width=len(VIOLATION_CELLS)))
     named = name_positions(entries, "cells", VIOLATION_CELLS)
     typed = named.withColumn("violation_date", try_iso_timestamp("violation_date"))
     return _numbered(typed, VIOLATIONS).withColumnRenamed("record_no", "entry_no")
@@ -216,12 +219,12 @@ def _finished(store: Store, feed: Feed) -> DataFrame:
 
 
 def record_in_ledger(
-    change: Transaction, feed: Feed, review: Review, written: DataFrame
+    change: Transaction, feed: Feed, intake: Intake, written: DataFrame
 ) -> LoadReport:
-    """Note each reviewed file's outcome, and how many of the `written` rows came from it."""
+    """Note each screened file's outcome, and how many of the `written` rows came from it."""
     per_file = written.groupBy("file_id").count()
     entries, totals = observed(
-        review.verdicts.join(per_file, "file_id", "left").selectExpr(
+        intake.verdicts.join(per_file, "file_id", "left").selectExpr(
             f"'{feed.name}' AS feed",
             "file_id",
             "file_name",
@@ -243,21 +246,21 @@ def record_in_ledger(
 
 def ingest_crashes(staging: Store, files: DataFrame, tag: str | None = None) -> LoadReport:
     """Append the records of all sound crash files. There is no key: a rerun adds them again."""
-    review = review_crash_files(with_file_ids(staging, CRASHES, files))
+    intake = screen_crash_files(with_file_ids(staging, CRASHES, files))
     with staging.transaction(tag) as change:
-        written = change.append(CRASHES.name, numbered_crashes(staging, review))
-        return record_in_ledger(change, CRASHES, review, written)
+        written = change.append(CRASHES.name, numbered_crashes(staging, intake))
+        return record_in_ledger(change, CRASHES, intake, written)
 
 
 def ingest_violations(staging: Store, files: DataFrame, tag: str | None = None) -> LoadReport:
     """Insert the first entry of each `row_id` that is not staged yet. A rerun inserts nothing."""
-    review = review_violation_files(with_file_ids(staging, VIOLATIONS, files))
-    entries = numbered_violations(staging, review)
+    intake = screen_violation_files(with_file_ids(staging, VIOLATIONS, files))
+    entries = numbered_violations(staging, intake)
     with staging.transaction(tag) as change:
         written = insert_if_absent(
-            change, VIOLATIONS.name, entries, "row_id", VIOLATIONS.seq, review.record_count
+            change, VIOLATIONS.name, entries, "row_id", VIOLATIONS.seq, intake.record_count
         )
-        return record_in_ledger(change, VIOLATIONS, review, written)
+        return record_in_ledger(change, VIOLATIONS, intake, written)
 
 
 def ingest_new_files(
@@ -272,11 +275,16 @@ def ingest_new_files(
     def load(feed: Feed, files: DataFrame) -> LoadReport:
         if staging.has_table(feed.name) and staging.has_table(LEDGER):
             identity = "file_id" if "file_id" in files.columns else "file_name"
-            files = files.join(_finished(staging, feed).select(identity), identity, "left_anti")
-            (oldest,) = files.agg(F.min("load_date")).first()
-            if oldest is None:
+            finished = _finished(staging, feed).select(identity)
+            new, found = materialize_measured(
+                files.select(identity, "load_date").join(finished, identity, "left_anti"),
+                files="count(*)",
+                oldest="min(load_date)",
+            )
+            if not found["files"]:
                 return LoadReport(0, 0, 0, 0)
-            files = files.where(F.col("load_date") >= oldest)
+            new = broadcast_if_small(new.select(identity), found["files"])
+            files = files.where(F.col("load_date") >= found["oldest"]).join(new, identity)
         return (ingest_crashes if feed is CRASHES else ingest_violations)(staging, files)
 
     crashes, violations = run_together(

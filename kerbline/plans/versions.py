@@ -14,7 +14,7 @@ from kerbline.plans.ingest import (
     LoadReport,
     numbered_violations,
     record_in_ledger,
-    review_violation_files,
+    screen_violation_files,
     with_file_ids,
 )
 from kerbline.schemas import VIOLATIONS
@@ -88,10 +88,10 @@ def merge_corrected_violations(staging: Store, files: DataFrame) -> LoadReport:
     An entry wins only with a greater `updated_at`, and takes over the arrival number of the row
     that it corrects. Written rows have a `last_change` of 'inserted' or 'updated'.
     """
-    review = review_violation_files(with_file_ids(staging, VIOLATIONS, files))
-    entries = materialize(latest_violations(numbered_violations(staging, review)))
+    intake = screen_violation_files(with_file_ids(staging, VIOLATIONS, files))
+    entries = materialize(latest_violations(numbered_violations(staging, intake)))
     stored = stored_matches(
-        staging.read_or_empty(VIOLATIONS.name, entries), entries, ["row_id"], review.record_count
+        staging.read_or_empty(VIOLATIONS.name, entries), entries, ["row_id"], intake.record_count
     ).select(
         "row_id",
         F.col(VIOLATIONS.seq).alias("_stored_seq"),
@@ -107,7 +107,7 @@ def merge_corrected_violations(staging: Store, files: DataFrame) -> LoadReport:
     )
     with staging.transaction() as change:
         written = change.merge(VIOLATIONS.name, winners, ["row_id"])
-        return record_in_ledger(change, VIOLATIONS, review, written)
+        return record_in_ledger(change, VIOLATIONS, intake, written)
 
 
 def amendment_log(crashes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbline.sources import csv_files, json_files
 def scan_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the violation CSV exports as text, under every name in their headers."""
     files = DataFolder(spark, data_dir).table("violation_csv_files").select("file_id", "body")
-    return csv_files.scan_csv_strings(spread(files), rename=str.lower).drop("surplus_fields")
+    return csv_files.scan_csv_strings(spread(files)).drop("surplus_fields")
 
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

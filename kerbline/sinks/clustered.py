@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import Moment, month_of, wall_clock
+from kerbline.operators.ordering import partition_in_order
 from kerbline.sinks.store import Store
 
 MONTH = "event_month"
@@ -21,8 +22,8 @@ def append_date_clustered(
     `tiebreak` tells rows of equal time apart, so that one busy moment can fill several files.
     """
     ordered = (
-        rows.withColumn(MONTH, month_of(time))
-        .repartitionByRange(time, *tiebreak)
+        partition_in_order(rows, [time, *tiebreak])
+        .withColumn(MONTH, month_of(time))
         .sortWithinPartitions(MONTH, time, *tiebreak)
     )
     return store.append(table, ordered, partition_by=[MONTH])

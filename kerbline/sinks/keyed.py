@@ -24,9 +24,10 @@ def stored_matches(
 
 def absent_from(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
     """The rows of `batch`, of which there are at most `batch_rows`, whose key is not stored."""
-    known = stored.select(key)
     if batch_rows <= broadcast_rows(batch.sparkSession):
-        known = F.broadcast(stored_matches(known, batch, [key], batch_rows).distinct())
+        known = F.broadcast(stored_matches(stored, batch, [key], batch_rows).select(key).distinct())
+    else:
+        known = stored.select(key).distinct()
     return batch.join(known, key, "left_anti").to(batch.schema)
 
 

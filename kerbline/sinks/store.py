@@ -9,6 +9,7 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -34,6 +35,7 @@ class Store:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._known: dict[str, dict] = {}
+        self._listing = threading.Lock()
 
     def has_table(self, table: str) -> bool:
         """Whether anything has been committed to `table`."""
@@ -102,16 +104,24 @@ class Store:
         return writes[max((i for i, write in enumerate(writes) if write["replaces"]), default=0) :]
 
     def _commits(self) -> list[dict]:
+        with self._listing:
+            self._read_new_commits()
+            return [self._known[name] for name in sorted(self._known)]
+
+    def _read_new_commits(self) -> None:
         file_system, pattern = hadoop_path(self.spark, f"{self.folder}/_commits/*.json")
-        for status in file_system.globStatus(pattern) or []:
-            path = status.getPath()
+        listed = file_system.globStatus(pattern) or []
+        count = len(listed)
+        for index in reversed(range(count)):
+            if len(self._known) == count:
+                break
+            path = listed[index].getPath()
             if (name := path.getName()) not in self._known:
                 source = file_system.open(path)
                 try:
                     self._known[name] = json.loads(source.readAllBytes())
                 finally:
                     source.close()
-        return [self._known[name] for name in sorted(self._known)]
 
 
 class Transaction:

@@ -30,11 +30,11 @@ def _open(body: str) -> tuple[list[str], Iterator[list[str]]]:
     return next(lines, []), lines
 
 
-def csv_headers(files: DataFrame, rename: Callable[[str], str] = str) -> DataFrame:
+def csv_headers(files: DataFrame) -> DataFrame:
     """One row per file and `column_name` in its header."""
 
     def split(body: str) -> Iterator[tuple]:
-        return ((rename(name),) for name in _open(body)[0])
+        return ((name,) for name in _open(body)[0])
 
     return unpack(files, ["body"], split, "column_name string")
 
@@ -81,10 +81,12 @@ def csv_documents(files: DataFrame) -> DataFrame:
     return unpack(files, ["body"], split, schema)
 
 
-def scan_csv_strings(files: DataFrame, rename: Callable[[str], str] = str) -> DataFrame:
+def scan_csv_strings(files: DataFrame) -> DataFrame:
     """All records as text, with a column for every name found in any header."""
-    names = discover_names(csv_headers(files.select("body"), rename))
-    return csv_records(files, names, rename)
+    found = discover_names(csv_headers(files.select("body")))
+    taken = [*files.columns, "record_no", "surplus_fields"]
+    column_of = dict(zip(found, distinct_names(taken + found)[len(taken) :]))
+    return csv_records(files, list(column_of.values()), rename=column_of.get)
 
 
 def infer_csv_types(files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbline.plans.ingest import (
     crash_rows,
     ingest_violations,
     record_in_ledger,
-    review_crash_files,
+    screen_crash_files,
     with_file_ids,
 )
 from kerbline.schemas import CRASHES, SERVING_SINCE
@@ -33,10 +33,10 @@ def load_located_crashes(
     """Append the cleaned, located records of arriving crash files; the ledger lists rejections."""
 
     def commit_batch(batch: DataFrame, tag: str) -> None:
-        review = review_crash_files(with_file_ids(store, CRASHES, batch))
-        located = locate_crashes(clean_crashes(crash_rows(review), since), areas)
+        intake = screen_crash_files(with_file_ids(store, CRASHES, batch))
+        located = locate_crashes(clean_crashes(crash_rows(intake), since), areas)
         with store.transaction(tag) as change:
-            record_in_ledger(change, CRASHES, review, change.append(LOCATED_CRASHES, located))
+            record_in_ledger(change, CRASHES, intake, change.append(LOCATED_CRASHES, located))
 
     return start_stream(files, store, LOCATED_CRASHES, commit_batch, trigger)
 

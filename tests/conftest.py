@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 from kerbline.session import BROADCAST_ROWS, TASK_ROWS, build_session
 from kerbline.sinks.store import Store
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 settings.register_profile(
     "spark",
     max_examples=4,
@@ -32,6 +35,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.codegen.cache.maxEntries": "2000",

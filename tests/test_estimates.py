@@ -15,11 +15,16 @@ from kerbline.models import camera_effect, forecast, injury, place
 from kerbline.operators.centres import weighted_k_means
 from kerbline.operators.containment import PolygonIndex
 from kerbline.plans import hotspots
-from kerbline.plans.places import sample_crashes_per_place
+from kerbline.plans.places import (
+    approx_distinct_crash_reports,
+    approx_violation_quantiles,
+    relabel_after_boundary_change,
+    sample_crashes_per_place,
+)
 from kerbline.queries import places, safety
 from kerbline.queries.data import DataFolder
 from tests import builders as build
-from tests.builders import TOWN, spot
+from tests.builders import TOWN, day, spot
 from tests.compare import assert_same_rows, rows_of, stated
 
 
@@ -31,6 +36,48 @@ def ask(data_dir):
     return lambda query: connection.sql(query).fetchall()
 
 
+@pytest.fixture(scope="module")
+def town(spark) -> PolygonIndex:
+    return PolygonIndex(build.polygons(spark, TOWN))
+
+
+@pytest.fixture(scope="module")
+def odd_crashes(spark):
+    """In one place: a report in two months, a repeat, and rows without an id or a date."""
+    reports = [("a", "2023-01-31"), ("a", "2023-02-01"), ("a", "2023-02-01"), ("A", "2023-02-02")]
+    reports += [("", "2023-02-03"), (None, "2022-02-03"), ("b", None)]
+    rows = [{"crash_record_id": key, "crash_date": time} | spot(7, 3) for key, time in reports]
+    return build.crashes(spark, [*rows, rows[0] | spot("7d", 3), rows[0] | spot(5, 3)])
+
+
+def test_a_report_in_two_months_counts_once_in_the_totals(odd_crashes, town):
+    months = [(day("2023-01-01"), 1, 1), (day("2023-02-01"), 3, 2), (None, 4, 2)]
+    expected = [(name, *month) for name in ("BETA", None) for month in months]
+    assert_same_rows(approx_distinct_crash_reports(odd_crashes, town), expected)
+
+
+def test_a_sample_weighs_its_draws(odd_crashes, town):
+    sample = sample_crashes_per_place(odd_crashes, town, size=2).drop("crash_seq")
+    assert_same_rows(sample, [("BETA", 1, 5, 2.5), ("BETA", 2, 5, 2.5)])
+
+
+def test_null_is_a_place_on_both_sides_of_a_boundary_change(spark, odd_crashes, town):
+    revised = PolygonIndex(build.polygons(spark, [("BETA", [build.box(4, 1, 9, 5)])]))
+    moves = [("BETA", "BETA", 7, False), (None, "BETA", 1, True), (None, None, 1, False)]
+    assert_same_rows(relabel_after_boundary_change(odd_crashes, town, revised), moves)
+
+
+def test_one_spot_is_its_own_centre(odd_crashes, town):
+    assert rows_of(hotspots.crash_cluster_centres(odd_crashes, town)) == [(1, 7.0, 3.0, 7, 0.0)]
+
+
+def test_quantiles_count_junk_as_zero_and_keep_the_null_place(spark, town):
+    counts = [{"violations": text} for text in ("-4.5", "junk", None, "1e2", " 7 ")]
+    violations = build.violations(spark, [*counts, counts[0] | spot(7, 3)])
+    expected = [(None, 5, 0, 100, 100, 100), ("BETA", 1, -4, -4, -4, -4)]
+    assert_same_rows(approx_violation_quantiles(violations, town), expected)
+
+
 def test_distinct_reports_are_within_five_percent(spark, data_dir, ask):
     exact = ask("""
         SELECT place, date_trunc('month', date_r)::DATE AS month_start, count(*),
@@ -177,36 +224,38 @@ def test_places_are_recovered_for_held_out_crashes(spark, data_dir, ask):
     assert np.mean([known == predicted for _, known, predicted in rows if known]) >= 0.95
 
 
-def test_place_model_falls_back_from_address_to_beat_to_city(spark, either_scale):
+def test_place_model_falls_back_from_address_to_beat_to_city(spark, town, either_scale):
     address = {"street_no": 110, "street_direction": "N", "street_name": "ELM ST"}
     beat = {"beat_of_occurrence": 7}
     known = [address | spot(1.5, 1.5), beat | spot(12.5, 1.5), spot(7, 3), spot(7, 3)]
     unknown = [address | beat | {"street_no": "150B", "street_name": "elm st "}, beat, {}]
     rows = unknown + [row | {"crash_date": "2023-01-01"} for row in known]
-    town = PolygonIndex(build.polygons(spark, TOWN))
     predicted = place.impute_missing_place(build.crashes(spark, rows), town)
     assert_same_rows(predicted, [(0, None, "ALPHA"), (1, None, "DELTA"), (2, None, "BETA")])
 
 
 @pytest.mark.parametrize("true_ratio", [1.0, 0.5])
-def test_camera_effect_sees_through_season_and_site_selection(spark, true_ratio):
-    """Cameras go to junctions that had a bad half year, and the next half year is 50% worse."""
+def test_camera_effect_sees_through_season_and_site_selection(spark, town, true_ratio):
+    """Cameras go to main-road junctions after a bad quarter; the next half year is 50% worse."""
     rng, draw = random.Random(0), np.random.default_rng(0)
     crashes, cameras = [], []
     for i, j in product(range(35), repeat=2):
         junction = spot(7 + (4 * i + 0.5) / 256, 3 + (4 * j + 0.5) / 256)
-        rate = rng.uniform(2, 4)
-        before = draw.poisson(rate)
-        watched = before >= 5 and rng.random() < 0.5
+        on_main_road = i % 2 == 0
+        rate = rng.uniform(2, 4) * (2 if on_main_road else 1)
+        bad_run = draw.poisson(rate / 2)
+        watched = on_main_road and bad_run >= 4 and rng.random() < 0.7
         after = draw.poisson(1.5 * rate * (true_ratio if watched else 1))
-        months = rng.choices(range(1, 6), k=before) + rng.choices(range(7, 12), k=after)
-        crashes += [junction | {"crash_date": f"2023-{month:02}-15"} for month in months]
+        days = [f"2022-{month:02}-15" for month in rng.choices(range(4, 10), k=draw.poisson(rate))]
+        days += [f"2022-{month}-15" for month in rng.choices(range(10, 13), k=bad_run)]
+        days += [f"2023-{month:02}-15" for month in rng.choices(range(2, 8), k=after)]
+        crashes += [junction | {"crash_date": day} for day in days]
         if watched:
-            cameras.append(junction | {"camera_id": f"{i}-{j}", "violation_date": "2023-06-10"})
+            cameras.append(junction | {"camera_id": f"{i}-{j}", "violation_date": "2023-01-10"})
     effects = camera_effect.estimate_camera_safety_effect(
         build.crashes(spark, [*crashes, {}, spot(999, 3)]),
         build.violations(spark, cameras),
-        PolygonIndex(build.polygons(spark, TOWN)),
+        town,
     )
     city, beta = effects.orderBy("scope").collect()
     assert (city.place, beta.place, city.camera_sites) == (None, "BETA", len(cameras))

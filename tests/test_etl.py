@@ -129,7 +129,7 @@ def test_a_rerun_doubles_crashes_but_not_violations(spark, store):
 
 
 def test_one_fault_rejects_its_file(spark, store, either_scale):
-    bodies = ["Posted_Speed_Limit,DAMAGE,Odd.Name,FILE_ID\n +5 ,,x,y\n6", "DAMAGE\nz", "", "<html>"]
+    bodies = ["Posted_Speed_Limit,DAMAGE,Odd.${x},FILE_ID\n +5 ,,x,y\n6", "DAMAGE\nz", "", "<html>"]
     bodies += ["DAMAGE,CRASH_DATE\n,1/1/2023 1:00:00 AM\nz", "DAMAGE\nz\nz,"]
     ingest.ingest_crashes(store, text_files(spark, bodies))
     assert_same_rows(
@@ -142,7 +142,7 @@ def test_one_fault_rejects_its_file(spark, store, either_scale):
     )
     staged = store.read("crashes")
     assert_same_rows(
-        staged.select("crash_seq", "posted_speed_limit", "damage", "`odd.name`", "source_file_id"),
+        staged.select("crash_seq", "posted_speed_limit", "damage", "`odd.$_{x}`", "source_file_id"),
         [(0, 5, "", "x", "y"), (1, 6, None, None, None), (2, None, "z", None, None)],
     )
     assert "<html>" not in staged.columns

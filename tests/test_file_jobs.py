@@ -166,8 +166,7 @@ def test_violation_envelopes(spark, data_dir):
 
 def test_violation_csv_exports(spark, data_dir):
     records = [
-        {name.lower(): text for name, text in fields.items()}
-        | {"file_id": file["file_id"], "record_no": record_no}
+        fields | {"file_id": file["file_id"], "record_no": record_no}
         for file in brute.read_rows(data_dir, "violation_csv_files")
         for record_no, fields in enumerate(brute.csv_dicts(file["body"]))
     ]
@@ -176,7 +175,7 @@ def test_violation_csv_exports(spark, data_dir):
     profile = rows_of(scans.scan_csv_inferred(spark, data_dir))
     assert {kind for _, kind, *_ in profile} == {"bigint", "double", "string"}
     for name, kind, *figures in profile:
-        fields = [record[name.lower()] or "" for record in records if name.lower() in record]
+        fields = [record[name] or "" for record in records if name in record]
         values = [field.strip(" ") for field in fields if field.strip(" ")]
         numeric = bool(values) and all(map(brute.NUMBER.fullmatch, values))
         ends = [pick(map(float, values)) if numeric else None for pick in (min, max)]

@@ -98,6 +98,14 @@ def test_positional_join_pairs_each_day_in_order(spark, either_scale, left_days,
     assert_same_rows(pairs.select("day", "position", "a", "b"), expected)
 
 
+def test_ordered_partitions_are_even_and_do_not_overlap(spark):
+    rows = spark.range(8000).selectExpr("if(id % 3 = 0, 50, id % 100) AS time", "id")
+    tasks = ordering.partition_in_order(rows, ["time", "id"]).select("*", F.spark_partition_id())
+    in_order = [task for _, _, task in sorted(rows_of(tasks))]
+    assert in_order == sorted(in_order) and len(in_order) == 8000
+    assert max(Counter(in_order).values()) < 2 * len(in_order) / len(set(in_order))
+
+
 def test_slices_keep_order_and_lose_nothing(spark):
     slices = ordering.slices_in_order(spark.range(100), "id", 3)
     assert [row for part in slices for row in sorted(rows_of(part))] == [(i,) for i in range(100)]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import struct
 
 from kerbline.plans import bulk
 from kerbline.sources import csv_files, json_files, shapefiles
 from kerbline.sources.files import number_files, read_text_files
-from tests.builders import TOWN, binary_files, box, shapefile, text_files
+from tests.builders import TOWN, binary_files, box, day, shapefile, text_files
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -98,6 +99,25 @@ def test_staged_documents_keep_every_key(spark, store):
     assert_same_rows(bulk.document_fill(documents), expected)
 
 
+def test_a_bulk_load_keeps_every_field_and_dates_what_it_can(spark, store):
+    long_entry = [None] * 10 + ["2023-03-04T00:00:00"] + [None] * 6 + ["extra"]
+    checks = bulk.bulk_load_and_reconcile(
+        store,
+        text_files(spark, ['[{"CRASH_DATE": "1/2/2023 1:00:00 AM", "X": 1}, {}]', "[{}"]),
+        text_files(spark, ["VIOLATION_DATE\nnever,extra\n\n", ""]),
+        text_files(spark, [json.dumps({"data": [long_entry, []]}), '{"data": []}']),
+    )
+    counts = [(True, 2), (False, 0), (True, 1), (True, 0), (True, 2), (True, 0)]
+    found = rows_of(checks.orderBy("feed", "file_id").drop("feed", "file_id"))
+    assert found == [(is_readable, rows, rows) for is_readable, rows in counts]
+    crashes = store.read("crash_json_files").selectExpr("event_day", "document['X']")
+    assert_same_rows(crashes, [(day("2023-01-02"), "1"), (None, None)])
+    exported = store.read("violation_csv_files").select("event_day", "surplus_fields")
+    assert rows_of(exported) == [(None, ["extra"])]
+    entries = store.read("violation_json_files").select("event_day", "surplus_cells")
+    assert_same_rows(entries, [(day("2023-03-04"), ["extra"]), (None, None)])
+
+
 def test_shapefiles_survive_a_round_trip(spark):
     layer = [*TOWN, ("SÜD", None), (None, [box(0.1, 0.2, 0.3, 0.7)])]
     files = shapefile("a.v2", layer, field="name") | shapefile("b", layer, "ISO-8859-1", "name")
