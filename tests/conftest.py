@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from kerbline.queries.catalogue import ready_made_jobs
 from kerbline.session import BROADCAST_ROWS, TASK_ROWS, build_session
 from kerbline.sinks.store import Store
 
-# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
-QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# These make small tables take the paths meant for large ones: no broadcasts, hot groups split.
+TIGHT_LIMITS = {TASK_ROWS: "20", BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 settings.register_profile(
     "spark",
@@ -35,7 +37,6 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.codegen.cache.maxEntries": "2000",
@@ -70,9 +71,7 @@ def configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @pytest.fixture
 def tight_limits(spark) -> Iterator[None]:
-    """Make small tables take the paths meant for large ones: no broadcasts, hot groups split."""
-    limits = {TASK_ROWS: "20", BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(spark, limits):
+    with configured(spark, TIGHT_LIMITS):
         yield
 
 
@@ -81,3 +80,17 @@ def either_scale(request) -> None:
     """Run a test once with the usual limits and once with `tight_limits`."""
     if request.param == "large":
         request.getfixturevalue("tight_limits")
+
+
+def run_jobs_for(request: pytest.FixtureRequest, folder: str) -> dict[str, Future]:
+    """Run the job `name` of each selected test that uses the requesting fixture, several at once.
+
+    A small job mostly waits on Spark, so this is much quicker than one job per test.
+    """
+    spark, jobs = request.getfixturevalue("spark"), ready_made_jobs()
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, folder).toArrow(), jobs[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }

@@ -53,10 +53,10 @@ def test_holes_borders_and_overlaps(spark, either_scale):
     assert {(x, y): name for x, y, _, name in located} == expected
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_tangled_polygons_agree_with_brute_force(spark, either_scale, seed):
-    """Whole-number vertices put many points on edges, vertices and grid lines."""
-    rng = random.Random(seed)
+@pytest.fixture(scope="module", params=range(3))
+def tangle(request):
+    """A layer and labelled points. Whole-number vertices put many on edges and grid lines."""
+    rng = random.Random(request.param)
 
     def ring(x: int, y: int) -> list:
         return [[x + rng.randint(-8, 8), y + rng.randint(-8, 8)] for _ in range(rng.randint(1, 25))]
@@ -64,8 +64,12 @@ def test_tangled_polygons_agree_with_brute_force(spark, either_scale, seed):
     centres = [(rng.randint(-12, 12), rng.randint(-12, 12)) for _ in range(8)]
     layer = [(None, [ring(x, y) for _ in range(rng.randint(1, 3))]) for x, y in centres]
     points = [(x / 2, y / 2) for x, y in product(range(-40, 41), repeat=2)]
-    expected = [(x, y, first_container(layer, x, y), None) for x, y in points]
-    assert_same_rows(locate(spark, layer, points), expected)
+    return layer, [(x, y, first_container(layer, x, y), None) for x, y in points]
+
+
+def test_tangled_polygons_agree_with_brute_force(spark, either_scale, tangle):
+    layer, expected = tangle
+    assert_same_rows(locate(spark, layer, [row[:2] for row in expected]), expected)
 
 
 def test_polygons_of_very_different_sizes(spark, either_scale):

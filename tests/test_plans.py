@@ -12,6 +12,7 @@ from kerbline.plans.datatable import build_datatable
 from kerbline.queries import places, reports
 from kerbline.queries.catalogue import ready_made_jobs
 from kerbline.queries.data import DataFolder
+from tests.conftest import run_jobs_for
 
 
 @pytest.fixture
@@ -71,25 +72,22 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-# Jobs that return rows whatever the input, and jobs that measure their input before they plan.
+# Jobs that return rows whatever the input.
 ROWS_FOR_NO_INPUT = {
     "crashes_by_weekday_and_hour": 168,
     "number_coercion_audit": 9,
     "profile_crash_columns": 45,
     "reconcile_counts": 2,
     "speed_limit_value_range": 1,
-} | dict.fromkeys(
-    """
-    bulk_load_and_reconcile crash_amendment_log crash_blackspot_clusters crash_cluster_centres
-    estimate_camera_safety_effect etl_files_to_datatable forecast_camera_violations
-    grid_hotspot_scores impute_missing_place injury_condition_rules nearest_camera_to_crash
-    propose_camera_sites refresh_datatable_incrementally scan_csv_inferred scan_staged_documents
-    sink_date_clustered stream_positional_pairs unplaced_row_reasons
-    """.split(),
-    0,
-)
-
-
-@pytest.mark.parametrize("name", ROWS_FOR_NO_INPUT)
-def test_empty_tables_flow_through(spark, empty_dir, name):
-    assert len(ready_made_jobs()[name](spark, empty_dir).collect()) == ROWS_FOR_NO_INPUT[name]
+    "speed_limit_extremes": 1,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, empty_dir):
+    return run_jobs_for(request, empty_dir)
+
+
+@pytest.mark.parametrize("name", ready_made_jobs())
+def test_empty_tables_flow_through(empty_results, name):
+    assert empty_results[name].result().num_rows == ROWS_FOR_NO_INPUT.get(name, 0)

@@ -8,8 +8,9 @@ import pytest
 from kerbline.queries.catalogue import ready_made_jobs
 from kerbline.queries.statements import has_statement, statement
 from tests.compare import assert_matches_statement, assert_same_rows, duckdb_over, stated
+from tests.conftest import TIGHT_LIMITS, configured, run_jobs_for
 
-JOBS = {name: job for name, job in ready_made_jobs().items() if has_statement(name)}
+STATED_JOBS = sorted(filter(has_statement, ready_made_jobs()))
 
 # The jobs whose plans change when a group is hot or a lookup is too large to broadcast.
 SIZE_AWARE_JOBS = """
@@ -17,13 +18,18 @@ SIZE_AWARE_JOBS = """
     crash_violation_pairs crashes_before_and_after_camera join_point_in_zone
     link_duplicate_reports nearest_camera_to_crash pairing_loss_by_day sink_insert_if_absent
     snap_unplaced_crashes stream_crash_bursts stream_positional_pairs unplaced_row_reasons
-    upsert_amended_crashes
+    upsert_amended_crashes camera_coverage_by_place stream_place_day_counts stream_top_crash_places
 """.split()
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(JOBS[name](spark, data_dir), data_dir, name)
+@pytest.fixture(scope="module")
+def results(request, data_dir):
+    return run_jobs_for(request, data_dir)
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_statement(results, data_dir, name):
+    assert_matches_statement(results[name].result(), data_dir, name)
 
 
 def test_a_statement_runs_by_itself(data_dir):
@@ -64,6 +70,12 @@ def lopsided_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def lopsided_results(request, spark, lopsided_dir):
+    with configured(spark, TIGHT_LIMITS):
+        return run_jobs_for(request, lopsided_dir)
+
+
 @pytest.mark.parametrize("name", SIZE_AWARE_JOBS)
-def test_hot_keys_change_no_result(spark, lopsided_dir, tight_limits, name):
-    assert_matches_statement(JOBS[name](spark, lopsided_dir), lopsided_dir, name)
+def test_hot_keys_change_no_result(lopsided_results, lopsided_dir, name):
+    assert_matches_statement(lopsided_results[name].result(), lopsided_dir, name)
