@@ -14,7 +14,7 @@ from kerbline.plans.ingest import LoadReport, ingest_new_files
 from kerbline.schemas import CRASHES, SERVING_SINCE, VIOLATIONS
 from kerbline.session import materialize_measured, run_together
 from kerbline.sinks.store import Store
-from kerbline.sources.files import read_binary_files, read_text_files
+from kerbline.sources.files import read_binary_files, read_csv_files, read_text_files
 from kerbline.sources.shapefiles import decode_layers, sound_polygons
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def run_etl(
     loads, areas = run_together(
         spark,
         lambda: ingest_new_files(
-            staging, read_text_files(spark, crash_files), read_text_files(spark, violation_files)
+            staging, read_csv_files(spark, crash_files), read_text_files(spark, violation_files)
         ),
         lambda: index_layer(read_binary_files(spark, boundary_files), layer, name_field),
     )

@@ -12,7 +12,7 @@ then the position in the file.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ from kerbline.sinks.store import Store, Transaction
 from kerbline.sources.csv_files import csv_records
 from kerbline.sources.files import number_files
 from kerbline.sources.json_files import envelope_entries
+from kerbline.sources.large_csv import FIRST_RECORD, split_large_csv
 
 log = logging.getLogger(__name__)
 
@@ -83,13 +84,13 @@ class Intake:
             sound = total_before(sound, [], ["file_id"], "records", "first_seq")
             sound = sound.withColumn("first_seq", F.col("first_seq") + first_seq)
         sound = broadcast_if_small(sound.drop("records"), self.file_count)
-        return self.files.select("file_id", "load_date", "body").join(sound, "file_id")
+        return self.files.drop("file_name").join(sound, "file_id")
 
     def balanced(self, records: DataFrame) -> DataFrame:
         """Spread the accepted records over the tasks if a single file would hold the others up."""
         spark = records.sparkSession
         fair_share = max(task_rows(spark), self.record_count / shuffle_partitions(spark))
-        is_lopsided = self.largest_file > fair_share
+        is_lopsided = self.largest_file > fair_share and FIRST_RECORD not in self.files.columns
         return records.repartition("file_id", "record_no") if is_lopsided else records
 
 
@@ -133,10 +134,10 @@ def _listed_if(found: Column, fault: str, *details: str) -> Column:
 
 def screen_crash_files(files: DataFrame) -> Intake:
     """Accept or reject each crash CSV file."""
-    files = spread(files)
-    checked = check_crash_records(files.select("file_id", "body"))
+    parts = spread(split_large_csv(files))
+    checked = check_crash_records(parts.drop("load_date", "file_name"))
     unusual = F.expr(f"array_except(header, array{tuple(CRASH_FIELDS)})")
-    return _screen(files, checked.withColumn("other_fields", unusual))
+    return replace(_screen(files, checked.withColumn("other_fields", unusual)), files=parts)
 
 
 def screen_violation_files(files: DataFrame) -> Intake:
@@ -148,9 +149,12 @@ def screen_violation_files(files: DataFrame) -> Intake:
 
 def _screen(files: DataFrame, checked: DataFrame) -> Intake:
     first_fault = "min(struct(record_no, get(faults, 0).fault)) FILTER (WHERE size(faults) > 0)"
+    # A stray quote in a file that was split shows as parts whose record numbers overlap.
+    is_miscut = "max(record_no) + 1 != count(*)"
+    miscut = "struct(bigint(NULL) AS record_no, 'broken_quoting' AS fault)"
     findings = checked.groupBy("file_id").agg(
         F.expr("count(*) AS records"),
-        F.expr(f"{first_fault} AS first"),
+        F.expr(f"if({is_miscut}, {miscut}, {first_fault}) AS first"),
         F.expr("any_value(other_fields, true) AS other_fields"),
     )
     verdicts, totals = materialize_measured(
@@ -295,7 +299,7 @@ def ingest_new_files(
 
 def quarantine_crash_records(store: Store, files: DataFrame) -> DataFrame:
     """Store every faulty crash record with its `faults`, so that its file can be mended."""
-    checked = check_crash_records(spread(files).drop("load_date"), CRASH_FIELDS)
+    checked = check_crash_records(spread(split_large_csv(files)).drop("load_date"), CRASH_FIELDS)
     return store.replace("crash_quarantine", checked.where("size(faults) > 0").drop("header"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import try_integer, try_number
 from kerbline.operators.columns import discover_names, distinct_names, name_positions
 from kerbline.operators.unpack import unpack
+from kerbline.sources.large_csv import FIRST_RECORD
 
 _LONGEST_FIELD = 2**31 - 1
 _VALUES_PER_ROW = 1_000
@@ -66,6 +67,9 @@ def csv_records(
 
     lists = ", ".join(f"{name} array<string>" for name in ("surplus_fields", "header", "_fields"))
     records = unpack(files, ["body"], split, f"record_no bigint, {lists}")
+    if FIRST_RECORD in files.columns:
+        in_file = F.col("record_no") + F.col(FIRST_RECORD)
+        records = records.withColumn("record_no", in_file).drop(FIRST_RECORD)
     return name_positions(records if with_header else records.drop("header"), "_fields", names)
 
 

@@ -28,6 +28,20 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return files if _is_table(path) else _decoded(files)
 
 
+def read_csv_files(spark: SparkSession, path: str, whole_up_to: int = 256 * 2**20) -> DataFrame:
+    """Like `read_text_files`, but a file of more bytes is left to `split_large_csv`.
+
+    Such a file has a null `body`, and its address in `unread`.
+    """
+    if _is_table(path):
+        return spark.read.parquet(path)
+    files = spark.read.format("binaryFile").load(path)
+    address = "struct(path, _metadata.file_path AS uri) AS unread"
+    small = _decoded(_described(files.where(f"length <= {whole_up_to}")))
+    large = _described(files.where(f"length > {whole_up_to}"), address).drop("file_bytes")
+    return small.unionByName(large, allowMissingColumns=True)
+
+
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The text files of a folder as a stream, the oldest first."""
     source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
@@ -48,13 +62,14 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _described(files: DataFrame) -> DataFrame:
+def _described(files: DataFrame, *others: str) -> DataFrame:
     # A filter on a column made from `_metadata` skips files without opening them.
     days = "int(unix_seconds(_metadata.file_modification_time) div 86400)"
     return files.selectExpr(
         f"date_from_unix_date({days}) AS load_date",
         "substring_index(path, '/', -1) AS file_name",
         "content AS file_bytes",
+        *others,
     )
 
 

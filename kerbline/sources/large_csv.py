@@ -1,0 +1,83 @@
+"""Splitting CSV files that are too large for one task into parts that each repeat the header.
+
+Spark reads the lines in parallel. A line break ends a record unless it is inside quotes, which is
+so when the file has had an odd number of quotes up to there: a running total over the lines.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbline.operators.ordering import total_before
+from kerbline.operators.skew import salted_join
+from kerbline.session import materialize, materialize_measured, task_rows
+
+FIRST_RECORD = "first_record"
+
+_PARTS_PER_TASK = 20
+_MAX_PART_BYTES = 256 * 2**20
+_IN_FILE_ORDER = ["split_start", "line_id"]
+
+
+def split_large_csv(files: DataFrame) -> DataFrame:
+    """Replace each file that `read_csv_files` left `unread` by its parts.
+
+    A part has its file's columns, a `body` of its own, and in `first_record` the position of its
+    first record in the file. That column is absent if no file had to be split.
+    """
+    if "unread" not in files.columns:
+        return files
+    whole = files.where("unread IS NULL").drop("unread")
+    large = files.where("unread IS NOT NULL").drop("body")
+    paths = [path for (path,) in large.select("unread.path").collect()]
+    if not paths:
+        return whole
+    parts = _parts(_numbered_lines(files.sparkSession, paths), len(paths))
+    described = large.selectExpr("* EXCEPT (unread)", "unread.uri")
+    parts = materialize(salted_join(parts, described, ["uri"], lookup_rows=len(paths)).drop("uri"))
+    return whole.selectExpr("*", f"0L AS {FIRST_RECORD}").unionByName(parts)
+
+
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line with the `record` that it belongs to. The header is record -1."""
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    lines = materialize(
+        spark.read.text(literal_paths, lineSep="\n").selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS line_id",
+            "make_valid_utf8(value) AS line",
+            "regexp_count(value, '\"') AS quotes",
+        )
+    )
+    opens = r"bigint(quotes_before % 2 = 0 AND line NOT IN ('', '\r')) AS opens"
+    quoted = total_before(lines, ["uri"], _IN_FILE_ORDER, "quotes", "quotes_before")
+    marked = materialize(
+        quoted.selectExpr("uri", *_IN_FILE_ORDER, "line", "octet_length(line) AS bytes", opens)
+    )
+    counted = total_before(marked, ["uri"], _IN_FILE_ORDER, "opens", "opened")
+    return counted.selectExpr("*", "opened + opens - 2 AS record")
+
+
+def _parts(lines: DataFrame, file_count: int) -> DataFrame:
+    size = max(task_rows(lines.sparkSession) // _PARTS_PER_TASK, 1)
+    in_order = f"sort_array(collect_list(struct({', '.join(_IN_FILE_ORDER)}, line))).line"
+    part = ["uri", FIRST_RECORD]
+    first_record = F.expr(f"if(record < 0, -1, record div {size} * {size})")
+    lines = lines.withColumn(FIRST_RECORD, first_record)
+
+    # After a stray quote the rest of a file looks like one record. Such a part is cut up again,
+    # which keeps it out of a single task and gets the file rejected for its overlapping numbers.
+    sizes = lines.groupBy(part).agg(F.expr(f"sum(bytes + 1) > {_MAX_PART_BYTES} AS runaway"))
+    runaways, found = materialize_measured(sizes.where("runaway"), parts="count(*)")
+    texts = materialize(
+        salted_join(lines, runaways, part, "left", found["parts"])
+        .groupBy(*part, F.expr("if(runaway, split_start, 0) AS piece"))
+        .agg(F.expr(rf"array_join({in_order}, '\n') AS text"))
+    )
+    headers = texts.where(f"{FIRST_RECORD} < 0").selectExpr("uri", "text AS header")
+    parts = salted_join(texts.where(f"{FIRST_RECORD} >= 0"), headers, ["uri"], "inner", file_count)
+    return parts.selectExpr("uri", FIRST_RECORD, r"header || '\n' || text AS body")

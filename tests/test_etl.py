@@ -12,10 +12,13 @@ from kerbline.operators.columns import MissingColumnsError
 from kerbline.operators.containment import PolygonIndex
 from kerbline.plans import datatable, ingest, reports
 from kerbline.plans.etl import index_layer
+from kerbline.session import TASK_ROWS
 from kerbline.sinks.store import Store
+from kerbline.sources.files import read_csv_files
 from tests import builders as build
 from tests.builders import TOWN, csv_body, day, envelope, text_files
 from tests.compare import assert_same_rows, rows_of
+from tests.conftest import configured
 
 CRASH_HEADER = """crash_record_id crash_date posted_speed_limit traffic_control_device
     weather_condition road_defect injuries_total longitude latitude""".split()
@@ -148,6 +151,31 @@ def test_one_fault_rejects_its_file(spark, store, either_scale):
     assert "<html>" not in staged.columns
 
 
+def test_a_large_file_loads_in_parts_as_it_would_whole(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbline.sources.large_csv._MAX_PART_BYTES", 3000)
+    texts = ["plain", 'a "b",', "two\r\n\r\nlines\n", "", '"\n"', "é"]
+    records = [{"crash_record_id": str(i), "damage": texts[i % 6]} for i in range(500)]
+    bodies = {
+        "0 small.csv": csv_body(records[:2]),
+        "1 [large].csv": "\N{BYTE ORDER MARK}\r\n" + csv_body(records).replace("é\r\n", "é\n\n"),
+        "2 faulty.csv": csv_body(records) + "one,too,many",
+        "3 stray quotes.csv": "DAMAGE\n" + 'a 5" dent\n' * 300,
+        "4 one stray quote.csv": 'DAMAGE\na 5" dent\n' + "scratch\n" * 900,
+    }
+    folder = tmp_path / "crashes"
+    folder.mkdir()
+    for name, body in bodies.items():
+        (folder / name).write_bytes(body.encode())
+    with configured(spark, {TASK_ROWS: "200", "spark.sql.files.maxPartitionBytes": "2000"}):
+        ingest.ingest_crashes(store, read_csv_files(spark, str(folder), whole_up_to=1000))
+
+    staged = store.read("crashes").select("crash_seq", "record_no", "damage")
+    loaded = enumerate(records[:2] + records)
+    assert_same_rows(staged, [(seq, int(r["crash_record_id"]), r["damage"]) for seq, r in loaded])
+    reasons = [None, None, "surplus_fields in record 500", "broken_quoting", "broken_quoting"]
+    assert_same_rows(store.read(ingest.LEDGER).select("file_name", "reason"), zip(bodies, reasons))
+
+
 def test_quarantine_keeps_faulty_records_whole(spark, store):
     files = text_files(spark, ["DAMAGE,POSTED_SPEED_LIMIT,CRASH_DATE\nz,3.5"])
     ((damage, faults),) = rows_of(ingest.quarantine_crash_records(store, files)["damage", "faults"])
