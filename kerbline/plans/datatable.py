@@ -149,7 +149,8 @@ def refresh_datatable(
     """Rebuild the days that rows staged since the last build or refresh fall on, and return them.
 
     Pairing never reaches across days, so the result equals a full build. If there is no stored
-    table with this cutoff, a full build is made and None returned.
+    table with this cutoff, a full build is made and None returned. Staging is taken to only grow:
+    after merging corrections into it, replace the serving table instead.
     """
     taken = read_progress(serving)
     if not taken or taken[CRASHES.name].since != iso_text(since):

@@ -1,9 +1,8 @@
 """Loading downloaded files into staging.
 
-A load reads its files twice. The first pass looks only at the strictly typed fields and gives each
-file a verdict, because one faulty record rejects its whole file. The second pass unpacks the
-accepted files straight into staging, so the verdict costs no shuffle of records. The rows and the
-ledger of finished files are committed together.
+A load reads its files twice: once to screen them, and once to unpack the accepted ones straight
+into staging. So rejecting a whole file costs no shuffle of records. The rows and the ledger of
+finished files are committed together.
 
 Staged rows get an arrival number that continues from the table's highest and follows `file_id`,
 then the position in the file.
@@ -12,50 +11,33 @@ then the position in the file.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.numbers import try_integer
-from kerbline.functions.text import quoted, safe_name
-from kerbline.functions.times import try_iso_timestamp, try_us_timestamp
+from kerbline.functions.text import quoted
+from kerbline.functions.times import try_iso_timestamp
 from kerbline.operators.columns import discover_names, name_positions
-from kerbline.operators.ordering import total_before
-from kerbline.schemas import CRASH_FIELDS, CRASHES, VIOLATION_CELLS, VIOLATIONS, Feed
-from kerbline.session import (
-    broadcast_if_small,
-    materialize_measured,
-    observed,
-    run_together,
-    shuffle_partitions,
-    spread,
-    task_rows,
+from kerbline.plans.screening import (
+    STRICT_CRASH_FIELDS,
+    Intake,
+    crash_column_name,
+    screen_crash_files,
+    screen_violation_files,
 )
+from kerbline.schemas import CRASH_FIELDS, CRASHES, VIOLATION_CELLS, VIOLATIONS, Feed
+from kerbline.session import broadcast_if_small, materialize_measured, observed, run_together
 from kerbline.sinks.keyed import insert_if_absent
 from kerbline.sinks.store import Store, Transaction
 from kerbline.sources.csv_files import csv_records
 from kerbline.sources.files import number_files
 from kerbline.sources.json_files import envelope_entries
-from kerbline.sources.large_csv import FIRST_RECORD, split_large_csv
 
 log = logging.getLogger(__name__)
 
 LEDGER = "ledger"
 
-# The crash fields that must parse wherever a header has them.
-STRICT_CRASH_FIELDS = {
-    "crash_date": try_us_timestamp,
-    "date_police_notified": try_us_timestamp,
-    "posted_speed_limit": try_integer,
-}
-
-# Columns that the jobs add themselves. A header of the same name is staged with a prefix.
-_OWN_COLUMNS = frozenset(
-    """crash_seq load_date file_id file_name record_no surplus_fields first_seq date_r position
-    crash_latitude crash_longitude crash_location crash_place violation_place""".split()
-)
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -67,113 +49,6 @@ class LoadReport:
     skipped_rows: int
 
 
-@dataclass(frozen=True)
-class Intake:
-    """Files and their verdicts: the number of `records`, or the `reason` for rejection."""
-
-    files: DataFrame
-    verdicts: DataFrame
-    file_count: int
-    record_count: int
-    largest_file: int
-
-    def accepted(self, first_seq: int | None = None) -> DataFrame:
-        """The accepted files that hold records, optionally with their first arrival numbers."""
-        sound = self.verdicts.where("records > 0").select("file_id", "records")
-        if first_seq is not None:
-            sound = total_before(sound, [], ["file_id"], "records", "first_seq")
-            sound = sound.withColumn("first_seq", F.col("first_seq") + first_seq)
-        sound = broadcast_if_small(sound.drop("records"), self.file_count)
-        return self.files.drop("file_name").join(sound, "file_id")
-
-    def balanced(self, records: DataFrame) -> DataFrame:
-        """Spread the accepted records over the tasks if a single file would hold the others up."""
-        spark = records.sparkSession
-        fair_share = max(task_rows(spark), self.record_count / shuffle_partitions(spark))
-        is_lopsided = self.largest_file > fair_share and FIRST_RECORD not in self.files.columns
-        return records.repartition("file_id", "record_no") if is_lopsided else records
-
-
-def crash_column_name(header_name: str) -> str:
-    """The staging column for a name in a crash file's header."""
-    name = safe_name(header_name.lower())
-    return f"source_{name}" if name in _OWN_COLUMNS or name[:1] in ("", "_") else name
-
-
-def check_crash_records(files: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """Every record with its `faults`: a list of `fault` and `raw_text`, empty if it is sound."""
-    names = fields or list(STRICT_CRASH_FIELDS)
-    records = csv_records(files, names, crash_column_name, missing="", with_header=True)
-    faults = [
-        _listed_if(F.col(name).isNotNull() & parse(name).isNull(), name, f"{name} AS raw_text")
-        for name, parse in STRICT_CRASH_FIELDS.items()
-    ]
-    surplus = _listed_if(F.col("surplus_fields").isNotNull(), "surplus_fields", "'' AS raw_text")
-    return records.withColumn("faults", F.concat(*faults, surplus))
-
-
-def check_violation_entries(files: DataFrame, whole: bool = False) -> DataFrame:
-    """Every entry, and every unreadable file, with its `faults`; `whole` keeps all the cells."""
-    checked = VIOLATION_CELLS[: VIOLATION_CELLS.index("violation_date") + 1]
-    entries = envelope_entries(files, width=None if whole else len(checked))
-    named = name_positions(entries.selectExpr("*", "cells AS _named"), "_named", checked)
-    is_entry = F.col("record_no").isNotNull()
-    faults = F.concat(
-        _listed_if(~is_entry, "unreadable"),
-        _listed_if(is_entry & F.col("row_id").isNull(), "row_id"),
-        _listed_if(is_entry & try_iso_timestamp("violation_date").isNull(), "violation_date"),
-    )
-    return named.select(*entries.columns, faults.alias("faults"))
-
-
-def _listed_if(found: Column, fault: str, *details: str) -> Column:
-    """A list that holds the fault where it is `found`, and is empty elsewhere."""
-    fields = ", ".join([f"'{fault}' AS fault", *details])
-    return F.when(found, F.expr(f"array(struct({fields}))")).otherwise(F.array())
-
-
-def screen_crash_files(files: DataFrame) -> Intake:
-    """Accept or reject each crash CSV file."""
-    parts = spread(split_large_csv(files))
-    checked = check_crash_records(parts.drop("load_date", "file_name"))
-    unusual = F.expr(f"array_except(header, array{tuple(CRASH_FIELDS)})")
-    return replace(_screen(files, checked.withColumn("other_fields", unusual)), files=parts)
-
-
-def screen_violation_files(files: DataFrame) -> Intake:
-    """Accept or reject each violation JSON file."""
-    files = spread(files)
-    checked = check_violation_entries(files.select("file_id", "body"))
-    return _screen(files, checked.selectExpr("*", "cast(NULL AS array<string>) AS other_fields"))
-
-
-def _screen(files: DataFrame, checked: DataFrame) -> Intake:
-    first_fault = "min(struct(record_no, get(faults, 0).fault)) FILTER (WHERE size(faults) > 0)"
-    # A stray quote in a file that was split shows as parts whose record numbers overlap.
-    is_miscut = "max(record_no) + 1 != count(*)"
-    miscut = "struct(bigint(NULL) AS record_no, 'broken_quoting' AS fault)"
-    findings = checked.groupBy("file_id").agg(
-        F.expr("count(*) AS records"),
-        F.expr(f"if({is_miscut}, {miscut}, {first_fault}) AS first"),
-        F.expr("any_value(other_fields, true) AS other_fields"),
-    )
-    verdicts, totals = materialize_measured(
-        files.select("file_id", "file_name")
-        .join(findings, "file_id", "left")
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "if(first IS NULL, coalesce(records, 0), 0) AS records",
-            "first.fault || coalesce(' in record ' || first.record_no, '') AS reason",
-            "other_fields",
-        ),
-        file_count="count(*)",
-        record_count="coalesce(sum(records), 0)",
-        largest_file="coalesce(max(records), 0)",
-    )
-    return Intake(files, verdicts, **totals)
-
-
 def crash_rows(intake: Intake, first_seq: int | None = None) -> DataFrame:
     """The typed records of the accepted crash files: the usual fields, then any other ones."""
     others = intake.verdicts.where("records > 0").selectExpr("explode(other_fields)")
@@ -295,15 +170,3 @@ def ingest_new_files(
         staging.spark, lambda: load(CRASHES, crash_files), lambda: load(VIOLATIONS, violation_files)
     )
     return crashes, violations
-
-
-def quarantine_crash_records(store: Store, files: DataFrame) -> DataFrame:
-    """Store every faulty crash record with its `faults`, so that its file can be mended."""
-    checked = check_crash_records(spread(split_large_csv(files)).drop("load_date"), CRASH_FIELDS)
-    return store.replace("crash_quarantine", checked.where("size(faults) > 0").drop("header"))
-
-
-def quarantine_violation_entries(store: Store, files: DataFrame) -> DataFrame:
-    """Store every faulty violation entry, and every unreadable file's name, with its `faults`."""
-    checked = check_violation_entries(spread(files).drop("load_date"), whole=True)
-    return store.replace("violation_quarantine", checked.where("size(faults) > 0"))

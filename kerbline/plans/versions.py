@@ -10,13 +10,8 @@ from kerbline.functions.text import is_filled, quoted, text_literal
 from kerbline.operators.components import connected_components
 from kerbline.operators.ordering import first_per_key, previous_in_group
 from kerbline.operators.skew import salted_join
-from kerbline.plans.ingest import (
-    LoadReport,
-    numbered_violations,
-    record_in_ledger,
-    screen_violation_files,
-    with_file_ids,
-)
+from kerbline.plans.ingest import LoadReport, numbered_violations, record_in_ledger, with_file_ids
+from kerbline.plans.screening import screen_violation_files
 from kerbline.schemas import VIOLATIONS
 from kerbline.session import broadcast_if_small, materialize, materialize_measured, run_together
 from kerbline.sinks.keyed import absent_from, insert_if_absent, stored_matches

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.times import is_on
 from kerbline.operators.ordering import slices_in_order
-from kerbline.plans import bulk, cleaning, datatable, ingest
+from kerbline.plans import bulk, cleaning, datatable, ingest, screening
 from kerbline.plans.etl import run_etl
 from kerbline.queries.data import REVISED_LAYER, DataFolder, scratch_store
 from kerbline.schemas import (
@@ -68,14 +68,14 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_crash_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault for which the crash load rejects a file, as found in the quarantine table."""
     files = DataFolder(spark, data_dir).table("crash_csv_files")
-    quarantined = ingest.quarantine_crash_records(scratch_store(spark), files)
+    quarantined = screening.quarantine_crash_records(scratch_store(spark), files)
     return quarantined.selectExpr("file_id", "record_no", "inline(faults)")
 
 
 def validate_violation_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault for which the violation load rejects a file, as found in quarantine."""
     files = DataFolder(spark, data_dir).table("violation_json_files")
-    quarantined = ingest.quarantine_violation_entries(scratch_store(spark), files)
+    quarantined = screening.quarantine_violation_entries(scratch_store(spark), files)
     return quarantined.selectExpr("file_id", "record_no AS entry_no", "inline(faults)")
 
 

@@ -11,7 +11,7 @@ from kerbline.operators import columns, summaries
 from kerbline.operators.ordering import position_in_group
 from kerbline.operators.pairing import join_positional
 from kerbline.operators.proximity import POSITION
-from kerbline.plans import ingest, reports
+from kerbline.plans import reports, screening
 from kerbline.plans.cleaning import clean_violations, with_position
 from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.queries.storage import EARLIER_LOADS, LATER_LOADS
@@ -196,15 +196,15 @@ def crash_file_speed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted_crash_field(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    intake = ingest.screen_crash_files(DataFolder(spark, data_dir).table("crash_csv_files"))
-    records = csv_records(intake.accepted(), [name], ingest.crash_column_name)
+    intake = screening.screen_crash_files(DataFolder(spark, data_dir).table("crash_csv_files"))
+    records = csv_records(intake.accepted(), [name], screening.crash_column_name)
     return records.select("file_id", "record_no", name).dropna()
 
 
 def violation_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date of every entry of the accepted JSON files, parsed strictly."""
     files = DataFolder(spark, data_dir).table("violation_json_files")
-    entries = envelope_entries(ingest.screen_violation_files(files).accepted())
+    entries = envelope_entries(screening.screen_violation_files(files).accepted())
     return columns.name_positions(entries, "cells", VIOLATION_CELLS).select(
         "file_id", "record_no", times.parse_iso_timestamp("violation_date").alias("violation_date")
     )

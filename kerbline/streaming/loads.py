@@ -9,13 +9,8 @@ from kerbline.functions.times import Moment
 from kerbline.operators.containment import PolygonIndex
 from kerbline.plans.cleaning import clean_crashes
 from kerbline.plans.datatable import locate_crashes
-from kerbline.plans.ingest import (
-    crash_rows,
-    ingest_violations,
-    record_in_ledger,
-    screen_crash_files,
-    with_file_ids,
-)
+from kerbline.plans.ingest import crash_rows, ingest_violations, record_in_ledger, with_file_ids
+from kerbline.plans.screening import screen_crash_files
 from kerbline.schemas import CRASHES, SERVING_SINCE
 from kerbline.sinks.store import Store
 from kerbline.streaming.commits import Trigger, start_stream

@@ -10,7 +10,7 @@ import pytest
 from kerbline import cli
 from kerbline.operators.columns import MissingColumnsError
 from kerbline.operators.containment import PolygonIndex
-from kerbline.plans import datatable, ingest, reports
+from kerbline.plans import datatable, ingest, reports, screening
 from kerbline.plans.etl import index_layer
 from kerbline.session import TASK_ROWS
 from kerbline.sinks.store import Store
@@ -178,13 +178,14 @@ def test_a_large_file_loads_in_parts_as_it_would_whole(spark, store, tmp_path, m
 
 def test_quarantine_keeps_faulty_records_whole(spark, store):
     files = text_files(spark, ["DAMAGE,POSTED_SPEED_LIMIT,CRASH_DATE\nz,3.5"])
-    ((damage, faults),) = rows_of(ingest.quarantine_crash_records(store, files)["damage", "faults"])
+    records = screening.quarantine_crash_records(store, files)
+    ((damage, faults),) = rows_of(records.select("damage", "faults"))
     assert damage == "z"
     found = {fault["fault"]: fault["raw_text"] for fault in faults}
     assert found == {"crash_date": "", "posted_speed_limit": "3.5"}
 
     files = text_files(spark, ['{"data": [[null, "g"]]}', "{"])
-    entries = ingest.quarantine_violation_entries(store, files)
+    entries = screening.quarantine_violation_entries(store, files)
     assert_same_rows(
         entries.select("file_name", "cells", "faults.fault"),
         [("file-0", [None, "g"], ["row_id", "violation_date"]), ("file-1", None, ["unreadable"])],
