@@ -93,6 +93,13 @@ def test_old_days_are_corrected(spark, store, deliver, town):
     )
 
 
+def test_a_stream_is_located_where_many_polygons_pile_up(spark, store, deliver):
+    piled = [(f"ZONE {i}", [[[1, 1], [2, 1], [1, 2 + i / 100]]]) for i in range(100)]
+    crashes = build.crashes(spark, [{"crash_date": "2024-05-30"} | spot(1.5, 1.7525)] * 2)
+    deliver(counts.keep_place_day_counts, crashes, areas=PolygonIndex(build.polygons(spark, piled)))
+    assert_same_rows(store.read(counts.PLACE_DAY_COUNTS), [("ZONE 51", day("2024-05-30"), 2, 0, 0)])
+
+
 def test_amendments_move_reports_between_places(spark, store, deliver, town):
     def versions(*rows):
         names = ["crash_seq", "crash_record_id", "crash_date", "longitude"]
