@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,3 +56,10 @@ def stored(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'corpus')}/rows"
     rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def exact_threshold(threshold: float) -> Fraction:
+    """A similarity threshold as a fraction, so that a tie with it is decided without rounding."""
+    if not 0.001 <= threshold <= 1:
+        raise ValueError(f"A similarity threshold must be from 0.001 to 1, not {threshold}.")
+    return Fraction(threshold).limit_denominator(10_000)

@@ -8,10 +8,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm import byte_bpe, mixing, quality
+from kerbline.llm import byte_bpe, jaccard_join, line_dedup, mixing, quality, toxicity
 from kerbline.session import spread
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOXIC_FROM = 0.3
+# A quarter of the labelled documents is kept from training, so that accuracy can be measured.
+HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +64,28 @@ def with_token_digests(encoded: DataFrame, vocabulary: byte_bpe.Vocabulary) -> D
             "decoded_sha256": F.sha2(byte_bpe.decode(ids, vocabulary), 256),
         }
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    shortened = line_dedup.remove_similar_lines(table(spark, data_dir, "documents"))
+    return shortened.select("doc_id", "text", "removed_lines")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is linked to."""
+    classes = jaccard_join.near_duplicate_classes(table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def with_toxicity_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each text's `score`, from a model of the labelled documents that are not held out."""
+    return toxicity.score(spread(docs), toxicity.train(docs, labels.where(f"NOT ({HELD_OUT})")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was kept from training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_toxicity_score(docs, table(spark, data_dir, "labels")).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}) AS predicted"
+    )
