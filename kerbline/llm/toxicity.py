@@ -73,14 +73,13 @@ def score(docs: DataFrame, machine: KernelMachine, out: str = "score") -> DataFr
 
     Null and wordless texts score 0. Every row is scored by itself, over its whole `text`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     @F.arrow_udf("double")
     def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, float] = {}
         for batch in texts:
             parts = text_slices([pa.record_batch({"text": batch})])
-            margins = [m for part in parts for m in _worst(part["text"], shared.value, known)]
+            margins = [m for part in parts for m in _worst(part["text"], machine, known)]
             yield pa.array((1 + np.tanh(np.array(margins) * _SCORE_SLOPE / 2)) / 2)
 
     # Marked so that a filter on the score is never pushed down as a second evaluation.
