@@ -8,13 +8,32 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm import byte_bpe, jaccard_join, line_dedup, mixing, quality, toxicity
+from kerbline.llm import (
+    byte_bpe,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from kerbline.session import spread
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.3
 # A quarter of the labelled documents is kept from training, so that accuracy can be measured.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+URL_RULES = (
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,13 +46,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main counts, the quality rules that it fails, and whether it is kept."""
-    return quality.apply_quality_rules(spread(table(spark, data_dir, "documents"))).selectExpr(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        "arrays_overlap(failed_rules, array('too_short', 'repeated_passages')) AS base_failed",
-        *("kept", "failed_rules"),
-    )
+def with_toxicity_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each text's `score`, from a model of the labelled documents that are not held out."""
+    return toxicity.score(spread(docs), toxicity.train(docs, labels.where(f"NOT ({HELD_OUT})")))
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
@@ -41,35 +56,37 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, mixing.weights_in_turn([3, 1, 2]), budget=1.5, max_epochs=2)
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the standard mix takes, beside its source's target."""
-    usage = standard_mix(table(spark, data_dir, "documents")).usage()
-    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
-
-
-def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of what they decode to."""
+def tokenized(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `n_tokens`, the SHA-256 of the packed and of the decoded ids, and `token_ids`."""
     vocabulary = byte_bpe.Vocabulary.from_rank_file(tokenizer_file(BYTE_VOCABULARY))
-    docs = spread(table(spark, data_dir, "documents").select("doc_id", "text"))
-    return with_token_digests(byte_bpe.encode(docs, vocabulary), vocabulary).drop("text", "token_ids")
+    ids = F.col("token_ids")
+    return byte_bpe.encode(spread(docs.select("doc_id", "text")), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.pack_ids(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        ids,
+    )
 
 
-def with_token_digests(encoded: DataFrame, vocabulary: byte_bpe.Vocabulary) -> DataFrame:
-    """Add `n_tokens` and the SHA-256 of the packed and of the decoded `token_ids`."""
-    ids = F.col("token_ids")
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size(ids).cast("long"),
-            "ids_sha256": F.sha2(byte_bpe.pack_ids(ids, vocabulary), 256),
-            "decoded_sha256": F.sha2(byte_bpe.decode(ids, vocabulary), 256),
-        }
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was kept from training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_toxicity_score(docs, table(spark, data_dir, "labels")).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}) AS predicted"
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner products."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
-    shortened = line_dedup.remove_similar_lines(table(spark, data_dir, "documents"))
-    return shortened.select("doc_id", "text", "removed_lines")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_similar_lines(docs)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +95,47 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "class_id", "n_links")
 
 
-def with_toxicity_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add each text's `score`, from a model of the labelled documents that are not held out."""
-    return toxicity.score(spread(docs), toxicity.train(docs, labels.where(f"NOT ({HELD_OUT})")))
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of what they decode to."""
+    return tokenized(table(spark, data_dir, "documents")).drop("token_ids")
 
 
-def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether its label was kept from training."""
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main counts, the quality rules that it fails, and whether it is kept."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_toxicity_score(docs, table(spark, data_dir, "labels")).selectExpr(
-        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}) AS predicted"
+    return quality.apply_quality_rules(spread(docs)).selectExpr(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        "arrays_overlap(failed_rules, array('too_short', 'repeated_passages')) AS base_failed",
+        *("kept", "failed_rules"),
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and how many of its code points fit the context."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    prefixes = F.col("prefix_tokens")
+    tokens = token_counts.total_tokens(prefixes)
+    fitting = F.when(tokens > CONTEXT_TOKENS, token_counts.length_within(prefixes, CONTEXT_TOKENS))
+    return token_counts.with_prefix_tokens(spread(docs), tokenizer_file(WORD_TOKENIZER)).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        tokens.alias("n_tokens"),
+        (tokens > CONTEXT_TOKENS).alias("over_limit"),
+        fitting.otherwise(F.size(prefixes) - 1).alias("fitting_chars"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the standard mix takes, beside its source's target."""
+    usage = standard_mix(table(spark, data_dir, "documents")).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by a model learned from the pages."""
+    pages = table(spark, data_dir, "pages")
+    prose = spread(pages.select("html")).select(url_filter.prose_of(F.col("html")).alias("text"))
+    segmenter = url_filter.learn_segmenter(prose)
+    model = url_filter.train(url_filter.label_by_seed_words(pages, segmenter), segmenter)
+    verdicts = url_filter.judge_urls(pages.select("page_id", "url"), URL_RULES, model)
+    return verdicts.select("page_id", "host", "path", "rule", "verdict", "block_score")
