@@ -9,16 +9,23 @@ from __future__ import annotations
 
 import json
 import math
+import operator
+from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Hashable
 from functools import partial
 from itertools import accumulate, pairwise
 from typing import Any
 
+import numpy as np
 import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+_REMEMBERED_CHUNKS = 600_000
+# Up to here, all versions of Unicode agree on what is a letter.
+_LAST_LATIN_LETTER = "\u024f"
+
 
 class Memo(dict):
     """A dictionary that computes and keeps whatever it lacks."""
@@ -61,6 +68,11 @@ class WordCounter:
                     break
         return counts
 
+    def forget(self) -> None:
+        """Free what has been learned about pairs of tokens."""
+        for follows in self._follows.values():
+            follows.clear()
+
     def _state(self, seen: str) -> tuple[Memo, list, list]:
         """A state of the matching automaton: its moves, and the tokens that end in it."""
         if seen not in self._beginnings:
@@ -86,11 +98,12 @@ class WordCounter:
         return parts == ([left, right] if left else [right])
 
 
-class ChunkCounter:
-    """Counts within a stretch of text, for the JSON `definition` of a `tokenizers` tokenizer.
+class TextCounter:
+    """Counts within whole texts, for the JSON `definition` of a `tokenizers` tokenizer.
 
-    It must be a byte-level BPE that drops white space, so that chunks can be counted separately.
-    The library only normalises and splits; it never encodes.
+    It must be a byte-level BPE that drops white space and splits punctuation from words, so that
+    the chunks between spaces can be counted once and remembered. The library only normalises and
+    splits; it never encodes.
     """
 
     def __init__(self, definition: str):
@@ -101,13 +114,36 @@ class ChunkCounter:
         self._normalize = stages.normalizer.normalize_str if stages.normalizer else str
         self._split = stages.pre_tokenizer.pre_tokenize_str
         is_byte_level = model["type"] == "BPE" and set(ByteLevel.alphabet()) <= set(model["vocab"])
-        if not is_byte_level or self._split(self._normalize(" \n")):
+        if not is_byte_level or len(self._split(self._normalize("a. \n"))) != 2:
             raise ValueError("The tokenizer must be a byte-level BPE that drops white space.")
         self._split_specials = regex.compile(r"(\L<specials>)", specials=specials or [" "]).split
         self._words = WordCounter(model)
-
-    def prefix_counts(self, chunk: str) -> list[int]:
-        """The tokens of the first 0, 1, 2, ... code points of a chunk without spaces."""
+        self._steps = Memo(self._steps_in)
+
+    def prefix_counts(self, text: str) -> np.ndarray:
+        """The tokens of the first 0, 1, 2, ... code points of the text."""
+        if len(self._steps) > _REMEMBERED_CHUNKS:
+            self.forget()
+        steps = b"".join(map(self._steps.__getitem__, text.replace("\n", " ").split(" ")))
+        return np.cumsum(np.frombuffer(steps, np.int16), dtype=np.int32)
+
+    def forget(self) -> None:
+        """Free what has been remembered, without waiting for the garbage collector."""
+        self._steps.clear()
+        self._words.forget()
+
+    def _steps_in(self, chunk: str) -> bytes:
+        """By how much each code point changes the count, in 16 bits, after a 0 for the space."""
+        word, lower = chunk.rstrip(".,:;!?"), chunk.lower()
+        if word != chunk and word.lower().isalpha() and word[-1] <= _LAST_LATIN_LETTER:
+            return self._steps[word] + self._steps[chunk[len(word) :]][2:]
+        if lower != chunk and chunk.isalpha() and len(lower) == len(chunk):
+            if self._normalize(chunk) == lower:
+                return self._steps[lower]
+        counts = self._of_chunk(chunk)
+        return array("h", map(operator.sub, counts, [0, *counts])).tobytes()
+
+    def _of_chunk(self, chunk: str) -> list[int]:
         *parts, rest = self._split_specials(chunk)
         if not parts:
             return self._of_plain(rest)

@@ -6,8 +6,6 @@ then built-in expressions over them, and nothing is encoded again.
 
 from __future__ import annotations
 
-import operator
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,9 +17,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from kerbline.llm.arrays import list_array, offsets_of, text_slices
 from kerbline.llm.frames import boxed, unboxed
-from kerbline.llm.prefix_bpe import ChunkCounter, Memo
-
-_REMEMBERED_CHUNKS = 600_000
+from kerbline.llm.prefix_bpe import TextCounter
 
 
 def with_prefix_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -34,24 +30,12 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = ChunkCounter(definition)
-
-        def steps_in(chunk: str) -> bytes:
-            """By how much each code point changes the count, after a 0 for the space before."""
-            counts = counter.prefix_counts(chunk)
-            return array("h", map(operator.sub, counts, [0, *counts])).tobytes()
-
-        steps = Memo(steps_in)
+        counter = TextCounter(definition)
         for batch in text_slices(batches):
-            if len(steps) > _REMEMBERED_CHUNKS:
-                counter = ChunkCounter(definition)
-                steps.clear()
-            counts = []
-            for text in batch["text"].fill_null("").to_pylist():
-                joined = b"".join(map(steps.__getitem__, text.replace("\n", " ").split(" ")))
-                counts.append(np.cumsum(np.frombuffer(joined, np.int16), dtype=np.int32))
+            counts = list(map(counter.prefix_counts, batch["text"].fill_null("").to_pylist()))
             lists = list_array(offsets_of(list(map(len, counts))), np.concatenate(counts))
             yield pa.record_batch({"row": batch["row"], "prefix_tokens": lists})
+        counter.forget()
 
     rows = boxed(docs, "text")
     schema = StructType([rows.schema["row"]]).add("prefix_tokens", ArrayType(IntegerType()))
