@@ -22,8 +22,11 @@ def words_of(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once even where `body` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """`body(value)`, with `value` computed once even where `body` uses it inside a lambda.
+
+    The finishing step of an empty fold binds the value without building or copying anything.
+    """
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: body(bound))
 
 
 def document_key() -> list[Column]:
