@@ -158,6 +158,7 @@ def format_conversations(
         .withColumn("segment", F.expr(f"explode(sequence({own}, {following}))"))
         .groupBy("conv_id", "segment")
         .agg(F.expr("sort_array(collect_list(struct(position, role, text))) AS listed"))
+        .where(F.size("listed") > context)
         .select("conv_id", "segment", render("listed", context).alias("rendering"))
         .select("conv_id", "segment", "rendering.*")
     )
