@@ -11,15 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators.columns import MissingColumnsError
-from kerbline.plans.datatable import DATATABLE
-from kerbline.plans.etl import run_etl
+from kerbline.operators.containment import PolygonIndex
+from kerbline.plans.audit import audit_datatable
+from kerbline.plans.datatable import DATATABLE, read_datatable, rebuild_period
+from kerbline.plans.etl import index_layer, run_etl
 from kerbline.plans.reports import run_all_reports
-from kerbline.plans.serving import publish_datatable, scan_sql
+from kerbline.plans.serving import NotReadOnlyError, publish_datatable, scan_sql
 from kerbline.queries.catalogue import ready_made_jobs
-from kerbline.schemas import SERVING_SINCE
+from kerbline.schemas import CRASHES, SERVING_SINCE, VIOLATIONS
 from kerbline.session import build_session
 from kerbline.sinks.store import MissingTableError, Store
 from kerbline.sources.database import Database
+from kerbline.sources.files import read_binary_files
 
 PASSWORD_VARIABLE = "KERBLINE_DB_PASSWORD"
 
@@ -31,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("kerbline").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (MissingTableError, MissingColumnsError) as error:
+    except (MissingTableError, MissingColumnsError, NotReadOnlyError) as error:
         print(f"kerbline: {error}", file=sys.stderr)
         return 1
     return 0
@@ -50,6 +53,8 @@ def _etl(options: argparse.Namespace) -> None:
         serving_folder=options.serving,
         since=options.since,
         incremental=options.incremental,
+        database=_database(options),
+        table=options.table,
     )
     for feed, report in feeds.items():
         print(
@@ -58,10 +63,25 @@ def _etl(options: argparse.Namespace) -> None:
         )
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Rebuild one period of the serving table from staging, for instance under new boundaries."""
+    serving, staging = (Store(_spark(options), path) for path in (options.serving, options.staging))
+    rebuild_period(serving, staging, _areas(options), options.start, options.end)
+
+
+def _audit(options: argparse.Namespace) -> None:
+    """List the days on which the stored serving table differs from what staging gives."""
+    serving, staging = (Store(_spark(options), path) for path in (options.serving, options.staging))
+    feeds = staging.read(CRASHES.name), staging.read(VIOLATIONS.name)
+    days = audit_datatable(read_datatable(serving), *feeds, _areas(options), options.since)
+    _deliver(days.where("missing_rows + surplus_rows + changed_rows > 0"), options.output)
+
+
 def _reports(options: argparse.Namespace) -> None:
     """Run the eight standard reports on the serving table and save them."""
     spark = _spark(options)
-    saved = run_all_reports(Store(spark, options.serving), Store(spark, options.results))
+    source = _database(options) or Store(spark, options.serving)
+    saved = run_all_reports(source, Store(spark, options.results), options.table)
     for name, rows in saved.items():
         print(name)
         rows.show(truncate=False)
@@ -69,7 +89,7 @@ def _reports(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """Run a query on the serving table, which it names datatable."""
-    source = _database(options) if options.url else options.serving
+    source = _database(options) or options.serving
     _deliver(scan_sql(_spark(options), source, options.statement), options.output)
 
 
@@ -94,8 +114,14 @@ def _spark(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(settings=settings)
 
 
-def _database(options: argparse.Namespace) -> Database:
-    return Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE))
+def _database(options: argparse.Namespace) -> Database | None:
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return Database(options.url, options.user, password) if options.url else None
+
+
+def _areas(options: argparse.Namespace) -> PolygonIndex:
+    files = read_binary_files(_spark(options), options.boundaries)
+    return index_layer(files, options.layer, options.name_field)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -115,28 +141,34 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    etl, reports, sql, publish, run, _ = map(command, (_etl, _reports, _sql, _publish, _run, _jobs))
+    etl, backfill, audit, reports = map(command, (_etl, _backfill, _audit, _reports))
+    sql, publish, run, _ = map(command, (_sql, _publish, _run, _jobs))
     etl.add_argument("--crashes", required=True, help="folder of crash CSV files")
     etl.add_argument("--violations", required=True, help="folder of violation JSON files")
-    etl.add_argument("--boundaries", required=True, help="folder of shapefiles")
-    etl.add_argument("--layer", required=True, help="the areas' shapefile, without its ending")
-    etl.add_argument("--name-field", default="community", help="the attribute that names an area")
-    etl.add_argument("--staging", required=True, help="folder of the staging tables")
-    etl.add_argument("--since", default=SERVING_SINCE, help="the cutoff (default: %(default)s)")
     etl.add_argument("--incremental", action="store_true", help="rebuild only the touched days")
+    backfill.add_argument("--start", required=True, help="the period's first day")
+    backfill.add_argument("--end", required=True, help="the day after its last")
     reports.add_argument("--results", required=True, help="folder for the report tables")
     sql.add_argument("statement")
-    sql_source = sql.add_mutually_exclusive_group(required=True)
-    publish.add_argument("--table", default=DATATABLE, help="the table to replace")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="see the jobs command")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
 
-    for part in (etl, reports, publish, sql_source):
-        part.add_argument("--serving", required=part is not sql_source, help="the serving folder")
-    for part in (publish, sql_source):
+    either = [part.add_mutually_exclusive_group(required=True) for part in (reports, sql)]
+    for part in (etl, backfill, audit):
+        part.add_argument("--staging", required=True, help="folder of the staging tables")
+        part.add_argument("--boundaries", required=True, help="folder of shapefiles")
+        part.add_argument("--layer", required=True, help="the areas' shapefile, without its ending")
+        part.add_argument("--name-field", default="community", help="the field that names an area")
+    for part in (etl, audit):
+        part.add_argument("--since", default=SERVING_SINCE, help="the cutoff (default %(default)s)")
+    for part in (etl, backfill, audit, publish, *either):
+        part.add_argument("--serving", required=part not in either, help="the serving folder")
+    for part in (etl, publish, *either):
         part.add_argument("--url", required=part is publish, help="the database's JDBC address")
-    for part in (publish, sql):
+    for part in (etl, publish, reports, sql):
         part.add_argument("--user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
-    for part in (sql, run):
+    for part in (etl, publish, reports):
+        part.add_argument("--table", default=DATATABLE, help="the table in the database")
+    for part in (audit, sql, run):
         part.add_argument("--output", help="new Parquet folder for all rows; else some are shown")
     return parser

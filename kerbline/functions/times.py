@@ -24,12 +24,17 @@ _US_TIME = rf"r'\A(\d\d?)/(\d\d?)/({_YEAR}) (1[0-2]|0?[1-9]):({_MINUTES_SECONDS}
 _ISO_TIME = rf"r'\A{_YEAR}-\d\d?-\d\d?T(?:2[0-3]|[01]?\d):{_MINUTES_SECONDS}\z'"
 
 
-def iso_text(moment: Moment) -> str:
-    """The one ISO spelling of a date, a naive datetime or ISO text."""
+def as_datetime(moment: Moment) -> dt.datetime:
+    """A date, a naive datetime or ISO text as a naive datetime."""
     parsed = dt.datetime.fromisoformat(str(moment))
     if parsed.tzinfo is not None:
         raise ValueError(f"Times have no zone here, but got {moment}.")
-    return parsed.isoformat()
+    return parsed
+
+
+def iso_text(moment: Moment) -> str:
+    """The one ISO spelling of a moment."""
+    return as_datetime(moment).isoformat()
 
 
 def wall_clock(moment: Moment) -> Column:

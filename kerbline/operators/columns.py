@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import quoted, safe_name
 from kerbline.functions.times import Moment, wall_clock
 
-MAX_DISCOVERED_COLUMNS = 10_000
+# Of more field names than this, the rarer ones share one map column, `OTHER_FIELDS`.
+MAX_COLUMNS = 1_000
+OTHER_FIELDS = "other_fields"
 
 
 class MissingColumnsError(ValueError):
@@ -83,12 +85,10 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.withColumn("_once", values).selectExpr(*others, "inline(array(_once))")
 
 
-def discover_names(names: DataFrame) -> list[str]:
-    """The sorted distinct values of a one-column table, for use as column names."""
-    found = names.distinct().take(MAX_DISCOVERED_COLUMNS + 1)
-    if len(found) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"More than {MAX_DISCOVERED_COLUMNS} field names cannot form one table.")
-    return sorted(row[0] for row in found)
+def widest_columns(names: DataFrame, use: str) -> tuple[list[Row], bool]:
+    """The rows of the most `use` that fit one table, by `column_name`; and whether those are all."""
+    found = names.orderBy(F.desc(use), "column_name").take(MAX_COLUMNS + 1)
+    return sorted(found[:MAX_COLUMNS], key=lambda row: row.column_name), len(found) <= MAX_COLUMNS
 
 
 def distinct_names(names: Iterable[str]) -> list[str]:

@@ -4,12 +4,14 @@ A plain window sorts each group in one task. Here a group that is too large is c
 consecutive rows. Each block is windowed by itself, and what it inherits from the blocks before it
 comes from a summary with one row per block. Without such a group, the plan is the plain window.
 
-The `order` columns must tell the rows of a group apart. Null keys form a group like any other.
+The `order` columns must tell the rows of a group apart. Null keys form a group like any other. Large
+groups are looked for in a sample, unless `largest`, a known bound on any group, rules them out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,29 +23,43 @@ _BLOCKS_PER_PARTITION = 8
 
 
 def position_in_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "position"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    out: str = "position",
+    largest: int | None = None,
 ) -> DataFrame:
     """Add each row's 0-based position in its group."""
-    blocks, within = _in_blocks(rows, keys, order, F.count("*"), _sum_before)
+    blocks, within = _in_blocks(rows, keys, order, F.count("*"), _sum_before, largest)
     position = F.row_number().over(within) - 1 + F.zeroifnull("_carried").cast("long")
     return blocks.withColumn(out, position).drop("_block", "_carried")
 
 
 def total_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add the sum of `value` over the earlier rows of each row's group; 0 for the first row."""
-    blocks, within = _in_blocks(rows, keys, order, F.sum(value), _sum_before)
+    blocks, within = _in_blocks(rows, keys, order, F.sum(value), _sum_before, largest)
     total = F.zeroifnull(_sum_before(F.col(value), within)) + F.zeroifnull("_carried")
     return blocks.withColumn(out, total).drop("_block", "_carried")
 
 
 def previous_in_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    out: str,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add `value`, which must not be null, of the row before in the group; null for the first."""
     last = F.max_by(value, F.struct(*order))
-    blocks, within = _in_blocks(rows, keys, order, last, _one_before)
+    blocks, within = _in_blocks(rows, keys, order, last, _one_before, largest)
     previous = F.coalesce(_one_before(value, within), "_carried")
     return blocks.withColumn(out, previous).drop("_block", "_carried")
 
@@ -72,8 +88,9 @@ def slices_in_order(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
     """Cut a table into `parts` consecutive ranges of a non-null column, of about equal size."""
     shares = [part / parts for part in range(1, parts)]
     cuts = rows.agg(F.percentile_approx(order, shares, 1000)).first()[0] if shares else []
-    part_no = sum(((F.col(order) > cut).cast("int") for cut in cuts or []), F.lit(0))
-    return [rows.where(part_no == part) for part in range(parts)]
+    reaches = [F.col(order) > cut for cut in cuts] if cuts else [F.lit(False)] * (parts - 1)
+    bounds = pairwise([F.lit(True), *reaches, F.lit(False)])
+    return [rows.where(this_part & ~next_part) for this_part, next_part in bounds]
 
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:
@@ -90,16 +107,21 @@ def _in_blocks(
     order: Sequence[str],
     summary: Column,
     carry: Callable[[Column, WindowSpec], Column],
+    largest: int | None,
 ) -> tuple[DataFrame, WindowSpec]:
     """The rows with `_carried`, what their block inherits, and the window over one block.
 
     `summary` aggregates a block, and `carry` combines the summaries of the blocks before one.
     """
-    hot = find_hot_groups(rows, keys)
+    all_fit = largest is not None and largest <= task_rows(rows.sparkSession)
+    hot = None if all_fit else find_hot_groups(rows, keys)
     if hot is None:
         return rows.withColumn("_carried", F.lit(None)), Window.partitionBy(*keys).orderBy(*order)
 
-    wanted = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    # All hot groups share the cuts, so it is the largest one that says how many it takes.
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), max(hot.sizes) // task_rows(spark))
+    wanted = _BLOCKS_PER_PARTITION * tasks
     blocks, cuts = _with_block(rows, hot.member, order, min(1.0, wanted / sum(hot.sizes)))
     partition = [*keys, "_block"]
     carried = (

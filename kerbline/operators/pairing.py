@@ -19,17 +19,20 @@ def join_positional(
     left_order: str,
     right_order: str,
     position: str = "position",
+    largest: int | None = None,
 ) -> DataFrame:
-    """Left-join on `key` and on the 0-based position within the key, which is added as `position`.
+    """For each left row its `key`, `left_order`, 0-based `position` in the key, and its partner.
 
     Every left row appears once and no right row twice. A null key has no position and no partner.
-    The join key is unique on both sides, so a hot group does not skew the join.
+    The join key is unique on both sides, so a hot group does not skew the join. Other left columns
+    stay out of both shuffles: join them to the result, once. `largest` bounds the rows of any key,
+    if that is known.
     """
-    keyed = F.col(key).isNotNull()
+    keyed, keys = F.col(key).isNotNull(), left.select(key, left_order)
     left, right = run_together(
         left.sparkSession,
-        lambda: position_in_group(left, [key], [left_order], position),
-        lambda: position_in_group(right.where(keyed), [key], [right_order], position),
+        lambda: position_in_group(keys, [key], [left_order], position, largest),
+        lambda: position_in_group(right.where(keyed), [key], [right_order], position, largest),
     )
     paired = left.join(right, [key, position], "left")
     return paired.withColumn(position, F.when(keyed, F.col(position)))

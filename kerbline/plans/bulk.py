@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.times import try_leading_date
 from kerbline.operators.columns import name_positions
 from kerbline.schemas import CRASH_FIELDS, VIOLATION_CELLS
-from kerbline.session import materialize, run_together, spread
+from kerbline.session import materialize, run_together, spread, stored
 from kerbline.sinks.clustered import append_date_clustered
 from kerbline.sinks.store import Store
 from kerbline.sources.csv_files import csv_documents, infer_csv_types, scan_csv_inferred
@@ -20,7 +20,6 @@ from kerbline.sources.json_files import (
     json_records,
     readable,
     unreadable,
-    widen_documents,
 )
 from kerbline.sources.shapefiles import decode_layers, rejected_layers, sound_polygons
 
@@ -79,8 +78,9 @@ def read_crash_json(store: Store, files: DataFrame) -> DataFrame:
     """Crash objects as the usual fields, all text. Unreadable files are listed in the store."""
     keys = [name.upper() for name in CRASH_FIELDS]
     files = spread(files.select("file_id", "file_name", "body"))
-    store.replace("unreadable_files", unreadable(json_records(files, [], [])).drop("record_no"))
-    return readable(json_records(files.drop("file_name"), keys, CRASH_FIELDS))
+    records = stored(json_records(files, keys, CRASH_FIELDS))
+    store.replace("unreadable_files", unreadable(records).select("file_id", "file_name"))
+    return readable(records).drop("file_name")
 
 
 def stage_documents(store: Store, table: str, files: DataFrame) -> None:
@@ -90,25 +90,14 @@ def stage_documents(store: Store, table: str, files: DataFrame) -> None:
 
 def document_fill(documents: DataFrame) -> DataFrame:
     """How many rows and files fill each column of the table that staged documents form."""
-    wide = widen_documents(documents, keep=["file_id"])
-    keys = wide.columns[1:]
-    # Keys may differ only in case, so the columns are addressed by position.
-    slots = [f"_{i}" for i in range(len(keys))]
-    counts = ", ".join(f"count({slot})" for slot in slots)
-    per_file = (
-        wide.toDF("file_id", *slots)
-        .groupBy("file_id")
-        .agg(
-            F.expr("count(*) AS objects"), F.expr(f"cast(array({counts}) AS array<long>) AS counts")
-        )
-    )
-    by_key = F.map_from_arrays(F.lit(keys).cast("array<string>"), "counts")
     return (
-        per_file.select("objects", F.explode(by_key).alias("column_name", "filled"))
+        documents.selectExpr("file_id", "explode(document) AS (column_name, value)")
+        .groupBy("column_name", "file_id")
+        .agg(F.expr("count(value) AS filled"))
         .groupBy("column_name")
         .agg(
             F.expr("sum(filled) AS filled_rows"),
-            F.expr("sum(objects - filled) AS null_rows"),
+            F.expr(f"{documents.count()}L - sum(filled) AS null_rows"),
             F.expr("count_if(filled > 0) AS filled_files"),
         )
     )

@@ -12,7 +12,7 @@ from kerbline.operators.ordering import first_per_key, previous_in_group, total_
 from kerbline.operators.proximity import POSITION, SITE, nearest_site, sites_within
 from kerbline.operators.skew import salted_join
 from kerbline.plans.cleaning import positioned
-from kerbline.session import materialize
+from kerbline.session import materialize, materialize_measured
 
 NEAREST_CAMERA_M = 1000
 NEAREST_TIE_M = 1e-6
@@ -94,6 +94,37 @@ def camera_violation_spikes(
     )
 
 
+def violations_by_camera_age(
+    violations: DataFrame, period_days: int = 28, lead_days: int = 7
+) -> DataFrame:
+    """Violations per period since each camera's start, against its own mean in its first period.
+
+    A camera that starts within `lead_days` of the data's first day may be of any age, and is left
+    out. Silent days count on neither side.
+    """
+    start = "min(date_r) OVER (PARTITION BY camera_id)"
+    periods, found = materialize_measured(
+        camera_days(violations)
+        .selectExpr("*", f"{start} AS start", f"datediff(date_r, {start}) div {period_days} period_no")
+        .groupBy("camera_id", "start", "period_no")
+        .agg(F.expr("count(*) AS days"), F.expr("sum(violations) AS violations")),
+        first_day="min(start)",
+    )
+    baseline = "max(if(period_no = 0, violations / days, NULL)) OVER (PARTITION BY camera_id)"
+    return (
+        periods.where(F.datediff("start", F.lit(found["first_day"])) >= lead_days)
+        .selectExpr("*", f"if(period_no = 0, violations, days * {baseline}) AS expected")
+        .groupBy("period_no")
+        .agg(
+            F.expr("count(*) AS cameras"),
+            F.expr("sum(days) AS camera_days"),
+            F.expr("sum(violations) AS violations"),
+            F.expr("sum(expected) AS baseline_violations"),
+        )
+        .selectExpr("*", "if(baseline_violations > 0, violations / baseline_violations, NULL) ratio")
+    )
+
+
 def nearest_camera_to_crash(
     crashes: DataFrame, violations: DataFrame, radius_m: float = NEAREST_CAMERA_M
 ) -> DataFrame:
@@ -110,6 +141,7 @@ def crashes_before_and_after_camera(
     """Crashes and injuries near each camera's first position, before and after its first report.
 
     Crashes are summed by position and day first, and cameras that start together are counted once.
+    Time is part of the join key, so a site meets only the crashes of the weeks around its start.
     """
     firsts = first_per_key(camera_sightings(violations, *_IN_ORDER), ["camera_id"], *_IN_ORDER)
     cameras = materialize(firsts.withColumn("start_day", day_of("violation_date")))
@@ -125,8 +157,14 @@ def crashes_before_and_after_camera(
         for measure in ("crashes", "injuries")
         for period, span in periods.items()
     }
+
+    def stretch(day: str) -> str:
+        return f"floor(unix_date({day}) / {max(days // 2, 1)})"
+
+    first, last = stretch(f"start_day - {days}"), stretch(f"start_day + {days - 1}")
+    sites = cameras.select(start).distinct().selectExpr("*", f"explode(sequence({first}, {last})) stretch")
     totals = (
-        sites_within(daily, cameras.select(start).distinct(), radius_m)
+        sites_within(daily.selectExpr("*", f"{stretch('date_r')} stretch"), sites, radius_m, ["stretch"])
         .groupBy(start)
         .agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
     )

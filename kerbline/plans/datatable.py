@@ -1,32 +1,70 @@
 """The serving table: one row per crash since the cutoff, located and paired with a violation row.
 
 Each day's nth crash pairs with that day's nth violation row, both in arrival order. A pair implies
-no link in time or place, and violation rows beyond a day's crashes are left out.
+no link in time or place, and violation rows beyond a day's crashes are left out. Pairing never
+reaches across days, so any days of the stored table can be rebuilt by themselves.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import operator
+from collections.abc import Container, Sequence
+from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import quoted
-from kerbline.functions.times import Moment, day_of, is_on, iso_text, wall_clock
-from kerbline.operators.columns import filter_since, prefix_collisions
+from kerbline.functions.times import Moment, as_datetime, day_of, is_on, iso_text, wall_clock
+from kerbline.operators.columns import distinct_names, filter_since, prefix_collisions
 from kerbline.operators.containment import PolygonIndex
 from kerbline.operators.ordering import position_in_group
 from kerbline.operators.pairing import join_positional
 from kerbline.plans.cleaning import clean_crashes, clean_violations
-from kerbline.schemas import CRASHES, SERVING_SINCE, VIOLATIONS, Feed
-from kerbline.session import run_together
-from kerbline.sinks.store import MissingTableError, Store
+from kerbline.schemas import CRASHES, SERVING_SINCE, VIOLATIONS
+from kerbline.session import broadcast_rows, materialize, run_together, task_rows
+from kerbline.sinks.layout import by_time
+from kerbline.sinks.store import MissingTableError, Store, Transaction
 
 log = logging.getLogger(__name__)
 
 DATATABLE = "datatable"
-PROGRESS = "datatable_progress"
+
+# The store that the loads write to, or the staged crashes and violations as plain tables.
+Staging = Store | Sequence[DataFrame]
+
+_PROGRESS = "datatable_progress"
+_FEEDS = (CRASHES, VIOLATIONS)
+# A violation row takes about the room of this many narrow rows.
+_PARTNER_WIDTH = 4
+
+# Columns that the build adds. A staged one of the same name is passed through with a prefix.
+_OWN_COLUMNS = frozenset(
+    "crash_latitude crash_longitude crash_location crash_place date_r violation_place store_part".split()
+)
+
+
+class Progress(NamedTuple):
+    """How much of one staged feed the serving table has taken in. The date is ISO text."""
+
+    staged_rows: int = 0
+    extracted_rows: int = 0
+    last_load_date: str | None = None
+    last_seq: int | None = None
+
+    def plus(self, days: list[Row]) -> Progress:
+        """The progress after taking in the rows of some more `_count_days`."""
+        dates = [self.last_load_date, *(day.last_load_date for day in days)]
+        seqs = [self.last_seq, *(day.last_seq for day in days)]
+        return Progress(
+            self.staged_rows + sum(day.staged for day in days),
+            self.extracted_rows + sum(day.extracted for day in days),
+            *(max((v for v in values if v is not None), default=None) for values in (dates, seqs)),
+        )
 
 
 def locate_crashes(cleaned: DataFrame, areas: PolygonIndex) -> DataFrame:
@@ -42,30 +80,75 @@ def locate_violations(cleaned: DataFrame, areas: PolygonIndex) -> DataFrame:
 def build_datatable(
     crashes: DataFrame, violations: DataFrame, areas: PolygonIndex, since: Moment = SERVING_SINCE
 ) -> DataFrame:
-    """The serving table of two staged feeds.
+    """The serving table of two staged feeds."""
+    return _build((crashes, violations), areas, since)[0]
+
 
-    Places are looked up after pairing, so violation rows that are left out cost no geometry.
+def _build(
+    staged: Sequence[DataFrame], areas: PolygonIndex, since: Moment
+) -> tuple[DataFrame, list[list[Row]]]:
+    """The serving table, and each feed's `_count_days`, which also decide the plan.
+
+    Crashes are paired on day and arrival number alone, and their wide rows cross one shuffle: by
+    date if the partners can be broadcast, else in the join. Places are looked up after pairing,
+    so violation rows that are left out cost no geometry.
     """
+    spark = staged[0].sparkSession
     left, right = prefix_collisions(
-        clean_crashes(crashes, since).drop("crash_location"),
-        clean_violations(violations, since).drop("violation_location"),
+        clean_crashes(_clear_of_own_columns(staged[0]), since).drop("crash_location"),
+        clean_violations(staged[1], since).drop("violation_location"),
         left_prefix="crash_",
         right_prefix="",
     )
-    paired, areas = run_together(
-        crashes.sparkSession,
-        lambda: join_positional(
-            left.withColumn("date_r", day_of("crash_date")),
-            right.withColumn("date_r", day_of("violation_date")),
-            "date_r",
-            CRASHES.seq,
-            VIOLATIONS.seq,
-        ),
-        areas.prepared,
-    )
     columns = [*left.columns, "crash_place", "date_r", *right.columns, "violation_place"]
     columns.remove(VIOLATIONS.seq)
-    return locate_violations(locate_crashes(paired, areas), areas).selectExpr(*map(quoted, columns))
+    counts, areas = run_together(spark, lambda: _count_days(staged, since), areas.prepared)
+    largest = max((day.extracted for days in counts for day in days), default=0)
+    most_pairs = min(sum(day.extracted for day in days) for days in counts)
+
+    left = left.withColumn("date_r", day_of(CRASHES.time))
+    right = right.withColumn("date_r", day_of(VIOLATIONS.time))
+    keys = left.select("date_r", CRASHES.seq)
+    if largest > task_rows(spark):
+        # Splitting a busy day takes several passes, which should not each go back to staging.
+        keys, right = materialize(keys), materialize(right)
+    pairs = join_positional(keys, right, "date_r", CRASHES.seq, VIOLATIONS.seq, largest=largest)
+    partners = pairs.where(F.col(VIOLATIONS.seq).isNotNull()).drop("position")
+    if most_pairs * _PARTNER_WIDTH <= broadcast_rows(spark):
+        left, partners = by_time(spark, "date_r").gather(left), F.broadcast(partners)
+    paired = left.join(partners, keys.columns, "left")
+    located = locate_violations(locate_crashes(paired, areas), areas)
+    return located.selectExpr(*map(quoted, columns)), counts
+
+
+def _clear_of_own_columns(crashes: DataFrame) -> DataFrame:
+    def is_taken(name: str) -> bool:
+        return name.lower() in _OWN_COLUMNS or name.startswith("_")
+
+    names = [f"source_{name}" if is_taken(name) else name for name in crashes.columns]
+    return crashes.toDF(*distinct_names(names))
+
+
+def _count_days(staged: Sequence[DataFrame], since: Moment) -> list[list[Row]]:
+    """For each feed, one row per calendar day with its rows `staged` and `extracted`."""
+    arrivals = [
+        rows.select(
+            F.lit(feed.name).alias("feed"),
+            day_of(feed.time).alias("date_r"),
+            (F.col(feed.time) >= wall_clock(since)).alias("is_extracted"),
+            F.col(feed.seq).alias("seq"),
+            "load_date",
+        )
+        for feed, rows in zip(_FEEDS, staged)
+    ]
+    days = reduce(DataFrame.union, arrivals).groupBy("feed", "date_r").agg(
+        F.expr("count(*) AS staged"),
+        F.expr("count_if(is_extracted) AS extracted"),
+        F.expr("string(max(load_date)) AS last_load_date"),
+        F.expr("max(seq) AS last_seq"),
+    )
+    found = days.collect()
+    return [[day for day in found if day.feed == feed.name] for feed in _FEEDS]
 
 
 def rows_per_day(crashes: DataFrame, violations: DataFrame) -> DataFrame:
@@ -111,91 +194,100 @@ def read_datatable(serving: Store) -> DataFrame:
     return serving.read(DATATABLE)
 
 
-def read_progress(serving: Store) -> dict[str, Row]:
-    """Per feed, what the serving table has taken in; empty before the first build.
-
-    A row has `staged_rows`, `extracted_rows`, `last_load_date`, `last_seq` and the cutoff `since`.
-    """
-    if not serving.has_table(PROGRESS):
-        return {}
-    return {row.feed: row for row in serving.read(PROGRESS).collect()}
+def read_progress(serving: Store) -> dict[str, Progress]:
+    """Per feed, what the serving table has taken in; empty before the first build."""
+    taken = serving.note(_PROGRESS) or {"feeds": []}
+    return {feed.name: Progress(*figures) for feed, figures in zip(_FEEDS, taken["feeds"])}
 
 
 def replace_datatable(
-    serving: Store,
-    crashes: DataFrame,
-    violations: DataFrame,
-    areas: PolygonIndex,
-    since: Moment = SERVING_SINCE,
+    serving: Store, staging: Staging, areas: PolygonIndex, since: Moment = SERVING_SINCE
 ) -> None:
     """Replace the stored serving table, and log how many rows of each feed were extracted."""
-    with serving.transaction() as change:
-        _, progress = run_together(
-            serving.spark,
-            lambda: change.replace(DATATABLE, build_datatable(crashes, violations, areas, since)),
-            lambda: change.replace(PROGRESS, _progress(crashes, violations, since)).collect(),
-        )
-    for row in progress:
-        log.info("Extracted %d of %d staged %s", row.extracted_rows, row.staged_rows, row.feed)
+    version, layout = _version(staging), by_time(serving.spark, "date_r")
+    rows, counts = _build(_read_feeds(staging), areas, since)
+    progress = [Progress().plus(days) for days in counts]
+    taken = {"since": iso_text(since), "version": version, "feeds": progress}
+    with serving.transaction({_PROGRESS: taken}) as change:
+        change.replace(DATATABLE, layout.mark(rows), layout)
+    for feed, (staged, extracted, *_) in zip(_FEEDS, progress):
+        log.info("Extracted %d of %d staged %s", extracted, staged, feed.name)
 
 
 def refresh_datatable(
-    serving: Store,
-    crashes: DataFrame,
-    violations: DataFrame,
-    areas: PolygonIndex,
-    since: Moment = SERVING_SINCE,
+    serving: Store, staging: Staging, areas: PolygonIndex, since: Moment = SERVING_SINCE
 ) -> list[dt.date] | None:
     """Rebuild the days that rows staged since the last build or refresh fall on, and return them.
 
-    Pairing never reaches across days, so the result equals a full build. If there is no stored
-    table with this cutoff, a full build is made and None returned. Staging is taken to only grow:
-    after merging corrections into it, replace the serving table instead.
+    The result equals a full build. From a store, only the new loads and the touched parts are read.
+    If there is no stored table with this cutoff, a full build is made and None returned. Staging is
+    taken to only grow: after merging corrections into it, replace the serving table instead.
     """
-    taken = read_progress(serving)
-    if not taken or taken[CRASHES.name].since != iso_text(since):
-        replace_datatable(serving, crashes, violations, areas, since)
+    taken, version = serving.note(_PROGRESS), _version(staging)
+    if not taken or taken["since"] != iso_text(since):
+        replace_datatable(serving, staging, areas, since)
         return None
 
-    def new_days(feed: Feed, staged: DataFrame) -> DataFrame:
-        last = taken[feed.name]
-        if last.staged_rows:
-            is_new = (F.col("load_date") > last.last_load_date) | (F.col(feed.seq) > last.last_seq)
-            staged = staged.where(is_new)
-        return filter_since(staged, feed.time, since).select(day_of(feed.time))
+    before, new = list(read_progress(serving).values()), []
+    for feed, last, rows in zip(_FEEDS, before, _read_feeds(staging, after=taken["version"])):
+        is_new = (F.col("load_date") > last.last_load_date) | (F.col(feed.seq) > last.last_seq)
+        new.append(rows.where(is_new) if last.staged_rows else rows)
+    counts = _count_days(new, since)
+    touched = sorted({day.date_r for days in counts for day in days if day.extracted})
+    progress = [last.plus(days) for last, days in zip(before, counts)]
+    with serving.transaction({_PROGRESS: taken | {"version": version, "feeds": progress}}) as change:
+        _rebuild_days(change, staging, areas, since, touched)
+    return touched
 
-    touched = new_days(CRASHES, crashes).union(new_days(VIOLATIONS, violations)).distinct()
-    days = sorted(day for (day,) in touched.collect())  # At most one row per calendar day.
-    if not days:
-        return days
 
-    def on_days(feed: Feed, staged: DataFrame) -> DataFrame:
-        return filter_since(staged, feed.time, days[0]).where(is_on(feed.time, days))
+def rebuild_period(
+    serving: Store, staging: Staging, areas: PolygonIndex, start: Moment, end: Moment
+) -> None:
+    """Rebuild the days from `start` up to, but not including, `end`, for instance with new areas.
 
-    rebuilt = build_datatable(
-        on_days(CRASHES, crashes), on_days(VIOLATIONS, violations), areas, since
-    )
+    The table keeps its cutoff. Parts outside the period are neither read nor written.
+    """
+    read_datatable(serving)
+    first, stop = as_datetime(start).toordinal(), as_datetime(end).toordinal()
+    days = list(map(dt.date.fromordinal, range(first, stop)))
     with serving.transaction() as change:
-        run_together(
-            serving.spark,
-            lambda: change.merge(DATATABLE, rebuilt, key=["date_r"]),
-            lambda: change.replace(PROGRESS, _progress(crashes, violations, since)),
-        )
-    log.info("Refreshed %d days from %s to %s", len(days), days[0], days[-1])
-    return days
-
-
-def _progress(crashes: DataFrame, violations: DataFrame, since: Moment) -> DataFrame:
-    """One row per feed that says how much of staging the serving table has taken in."""
+        _rebuild_days(change, staging, areas, serving.note(_PROGRESS)["since"], days)
 
-    def of(feed: Feed, staged: DataFrame) -> DataFrame:
-        return staged.withColumn("extracted", F.col(feed.time) >= wall_clock(since)).selectExpr(
-            f"'{feed.name}' AS feed",
-            "count(*) AS staged_rows",
-            "count_if(extracted) AS extracted_rows",
-            "max(load_date) AS last_load_date",
-            f"max({feed.seq}) AS last_seq",
-        )
 
-    both = of(CRASHES, crashes).union(of(VIOLATIONS, violations))
-    return both.withColumn("since", F.lit(iso_text(since)))
+def _rebuild_days(
+    change: Transaction, staging: Staging, areas: PolygonIndex, since: Moment, days: list[dt.date]
+) -> None:
+    if not days:
+        return
+    serving, layout = change.store, by_time(change.store.spark, "date_r")
+    by_part = {part: list(group) for part, group in groupby(days, layout.part_on)}
+
+    def on_days(time: str) -> Column:
+        # Only the ranges can reach a Parquet scan.
+        spans = [(group[0], group[-1] + dt.timedelta(days=1)) for group in by_part.values()]
+        within = [(F.col(time) >= wall_clock(a)) & (F.col(time) < wall_clock(b)) for a, b in spans]
+        while len(within) > 1:
+            within = [reduce(operator.or_, within[i : i + 2]) for i in range(0, len(within), 2)]
+        return within[0] & is_on(time, days)
+
+    feeds = zip(_FEEDS, _read_feeds(staging, by_part))
+    rebuilt, _ = _build([rows.where(on_days(feed.time)) for feed, rows in feeds], areas, since)
+    kept = serving.read(DATATABLE, layout, by_part).where(~is_on("date_r", days))
+    rows = rebuilt.unionByName(kept, allowMissingColumns=True)
+    change.replace_parts(DATATABLE, layout.mark(rows), layout, by_part)
+    log.info("Rebuilt %d days from %s to %s", len(days), days[0], days[-1])
+
+
+def _read_feeds(
+    staging: Staging, parts: Container[int] | None = None, after: int = 0
+) -> Sequence[DataFrame]:
+    """Both feeds. A store skips what lies outside `parts` or was loaded up to version `after`."""
+    if not isinstance(staging, Store):
+        return staging
+    if parts is None:
+        return [staging.read(feed.name, after=after) for feed in _FEEDS]
+    return [staging.read(feed.name, by_time(staging.spark, feed.time), parts) for feed in _FEEDS]
+
+
+def _version(staging: Staging) -> int:
+    return staging.version() if isinstance(staging, Store) else 0

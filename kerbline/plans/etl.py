@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.times import Moment
 from kerbline.operators.containment import PolygonIndex
-from kerbline.plans.datatable import read_progress, refresh_datatable, replace_datatable
+from kerbline.plans.datatable import DATATABLE, read_progress, refresh_datatable, replace_datatable
 from kerbline.plans.ingest import LoadReport, ingest_new_files
+from kerbline.plans.serving import publish_datatable
 from kerbline.schemas import CRASHES, SERVING_SINCE, VIOLATIONS
 from kerbline.session import materialize_measured, run_together
 from kerbline.sinks.store import Store
-from kerbline.sources.files import read_binary_files, read_csv_files, read_text_files
+from kerbline.sources.database import Database
+from kerbline.sources.files import read_binary_files, read_text_files
 from kerbline.sources.shapefiles import decode_layers, sound_polygons
 
 log = logging.getLogger(__name__)
@@ -41,6 +43,8 @@ def run_etl(
     since: Moment = SERVING_SINCE,
     name_field: str = "community",
     incremental: bool = False,
+    database: Database | None = None,
+    table: str = DATATABLE,
 ) -> dict[str, FeedReport]:
     """Stage the downloads that are new, then replace the serving table if both loads succeed.
 
@@ -50,20 +54,24 @@ def run_etl(
 
     With `incremental`, a serving table that has the same cutoff is kept and only the days that new
     rows fall on are rebuilt. Leave it off after the boundaries have changed.
+
+    With a `database`, its `table` is then replaced too, and must hold as many rows as there are
+    extracted crashes.
     """
     staging = Store(spark, staging_folder)
     loads, areas = run_together(
         spark,
         lambda: ingest_new_files(
-            staging, read_csv_files(spark, crash_files), read_text_files(spark, violation_files)
+            staging, read_text_files(spark, crash_files), read_text_files(spark, violation_files)
         ),
         lambda: index_layer(read_binary_files(spark, boundary_files), layer, name_field),
     )
-    crashes, violations = staging.read(CRASHES.name), staging.read(VIOLATIONS.name)
     serving = Store(spark, serving_folder)
     update = refresh_datatable if incremental else replace_datatable
-    update(serving, crashes, violations, areas, since)
+    update(serving, staging, areas, since)
     counts = read_progress(serving)
+    if database:
+        publish_datatable(serving, database, table, counts[CRASHES.name].extracted_rows)
     return {
         feed: FeedReport(load, counts[feed].staged_rows, counts[feed].extracted_rows)
         for feed, load in zip((CRASHES.name, VIOLATIONS.name), loads)

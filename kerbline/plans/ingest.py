@@ -1,11 +1,7 @@
-"""Loading downloaded files into staging.
+"""Loading downloaded files into staging, which is laid out by the time of the events.
 
-A load reads its files twice: once to screen them, and once to unpack the accepted ones straight
-into staging. So rejecting a whole file costs no shuffle of records. The rows and the ledger of
-finished files are committed together.
-
-Staged rows get an arrival number that continues from the table's highest and follows `file_id`,
-then the position in the file.
+The rows and the ledger of finished files are committed together. Staged rows get an arrival number
+that continues from the table's highest and follows `file_id`, then the position in the file.
 """
 
 from __future__ import annotations
@@ -16,23 +12,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.text import quoted
 from kerbline.functions.times import try_iso_timestamp
-from kerbline.operators.columns import discover_names, name_positions
+from kerbline.operators.ordering import first_per_key
 from kerbline.plans.screening import (
     STRICT_CRASH_FIELDS,
     Intake,
-    crash_column_name,
     screen_crash_files,
     screen_violation_files,
 )
-from kerbline.schemas import CRASH_FIELDS, CRASHES, VIOLATION_CELLS, VIOLATIONS, Feed
+from kerbline.schemas import CRASHES, VIOLATIONS, Feed
 from kerbline.session import broadcast_if_small, materialize_measured, observed, run_together
 from kerbline.sinks.keyed import insert_if_absent
+from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store, Transaction
-from kerbline.sources.csv_files import csv_records
 from kerbline.sources.files import number_files
-from kerbline.sources.json_files import envelope_entries
 
 log = logging.getLogger(__name__)
 
@@ -49,38 +42,24 @@ class LoadReport:
     skipped_rows: int
 
 
-def crash_rows(intake: Intake, first_seq: int | None = None) -> DataFrame:
-    """The typed records of the accepted crash files: the usual fields, then any other ones."""
-    others = intake.verdicts.where("records > 0").selectExpr("explode(other_fields)")
-    names = CRASH_FIELDS + discover_names(others)
-    records = csv_records(intake.accepted(first_seq), names, crash_column_name)
+def crash_rows(intake: Intake) -> DataFrame:
+    """The typed records of the accepted crash files. Unusual fields are in `other_fields`."""
     typed = {name: parse(name) for name, parse in STRICT_CRASH_FIELDS.items()}
-    return intake.balanced(records.drop("surplus_fields")).withColumns(typed)
-
-
-def numbered_crashes(staging: Store, intake: Intake) -> DataFrame:
-    """The accepted crash records as rows for staging."""
-    return _numbered(crash_rows(intake, _next_seq(staging, CRASHES)), CRASHES)
+    return intake.accepted().drop("surplus_fields").withColumns(typed)
 
 
 def numbered_violations(staging: Store, intake: Intake) -> DataFrame:
     """The accepted violation entries as rows for staging, with named cells and a typed date."""
-    files = intake.accepted(_next_seq(staging, VIOLATIONS))
-    entries = intake.balanced(envelope_entries(files, width=len(VIOLATION_CELLS)))
-    named = name_positions(entries, "cells", VIOLATION_CELLS)
-    typed = named.withColumn("violation_date", try_iso_timestamp("violation_date"))
-    return _numbered(typed, VIOLATIONS).withColumnRenamed("record_no", "entry_no")
-
-
-def _next_seq(staging: Store, feed: Feed) -> int:
-    if not staging.has_table(feed.name):
-        return 0
-    return staging.read(feed.name).selectExpr(f"coalesce(max({feed.seq}) + 1, 0)").first()[0]
+    entries = intake.accepted().drop("cells").withColumnRenamed("record_no", "entry_no")
+    typed = entries.withColumn("violation_date", try_iso_timestamp("violation_date"))
+    return _numbered(staging, VIOLATIONS, typed)
 
 
-def _numbered(rows: DataFrame, feed: Feed) -> DataFrame:
-    others = [quoted(name) for name in rows.columns if name != "first_seq"]
-    return rows.selectExpr(f"first_seq + record_no AS {feed.seq}", *others)
+def _numbered(staging: Store, feed: Feed, rows: DataFrame) -> DataFrame:
+    first = 0
+    if staging.has_table(feed.name):
+        (first,) = staging.read(feed.name).selectExpr(f"coalesce(max({feed.seq}) + 1, 0)").first()
+    return rows.selectExpr(f"{first} + arrival AS {feed.seq}", "* EXCEPT (arrival)")
 
 
 def with_file_ids(store: Store, feed: Feed, files: DataFrame) -> DataFrame:
@@ -101,19 +80,16 @@ def record_in_ledger(
     change: Transaction, feed: Feed, intake: Intake, written: DataFrame
 ) -> LoadReport:
     """Note each screened file's outcome, and how many of the `written` rows came from it."""
-    per_file = written.groupBy("file_id").count()
+    verdicts = intake.verdicts()
     entries, totals = observed(
-        intake.verdicts.join(per_file, "file_id", "left").selectExpr(
+        verdicts.join(written.groupBy("file_id").count(), "file_id", "left").selectExpr(
             f"'{feed.name}' AS feed",
-            "file_id",
-            "file_name",
-            "if(reason IS NULL, 'loaded', 'rejected') AS outcome",
-            "reason",
-            "records",
+            f"{change.store.version()}L AS load_no",
+            *verdicts.columns,
             "coalesce(count, 0) AS staged_rows",
         ),
-        loaded_files="count_if(reason IS NULL)",
-        rejected_files="count(reason)",
+        loaded_files="count_if(outcome = 'loaded')",
+        rejected_files="count_if(outcome = 'rejected')",
         staged_rows="coalesce(sum(staged_rows), 0)",
         skipped_rows="coalesce(sum(records - staged_rows), 0)",
     )
@@ -123,21 +99,29 @@ def record_in_ledger(
     return report
 
 
-def ingest_crashes(staging: Store, files: DataFrame, tag: str | None = None) -> LoadReport:
-    """Append the records of all sound crash files. There is no key: a rerun adds them again."""
-    intake = screen_crash_files(with_file_ids(staging, CRASHES, files))
-    with staging.transaction(tag) as change:
-        written = change.append(CRASHES.name, numbered_crashes(staging, intake))
+def ingest_crashes(
+    staging: Store, files: DataFrame, replaced: DataFrame | None = None
+) -> LoadReport:
+    """Append the records of all sound crash files. There is no key: a rerun adds them again.
+
+    A file is skipped if it has the content of the ledger entry for its name in `replaced`.
+    """
+    intake = screen_crash_files(with_file_ids(staging, CRASHES, files), replaced)
+    rows = _numbered(staging, CRASHES, crash_rows(intake))
+    with staging.transaction() as change:
+        written = change.append(CRASHES.name, rows, by_time(staging.spark, CRASHES.time))
         return record_in_ledger(change, CRASHES, intake, written)
 
 
-def ingest_violations(staging: Store, files: DataFrame, tag: str | None = None) -> LoadReport:
+def ingest_violations(
+    staging: Store, files: DataFrame, replaced: DataFrame | None = None, notes: dict | None = None
+) -> LoadReport:
     """Insert the first entry of each `row_id` that is not staged yet. A rerun inserts nothing."""
-    intake = screen_violation_files(with_file_ids(staging, VIOLATIONS, files))
-    entries = numbered_violations(staging, intake)
-    with staging.transaction(tag) as change:
+    intake = screen_violation_files(with_file_ids(staging, VIOLATIONS, files), replaced)
+    entries, layout = numbered_violations(staging, intake), by_time(staging.spark, VIOLATIONS.time)
+    with staging.transaction(notes) as change:
         written = insert_if_absent(
-            change, VIOLATIONS.name, entries, "row_id", VIOLATIONS.seq, intake.record_count
+            change, VIOLATIONS.name, entries, "row_id", VIOLATIONS.seq, intake.record_count, layout
         )
         return record_in_ledger(change, VIOLATIONS, intake, written)
 
@@ -145,26 +129,32 @@ def ingest_violations(staging: Store, files: DataFrame, tag: str | None = None)
 def ingest_new_files(
     staging: Store, crash_files: DataFrame, violation_files: DataFrame
 ) -> tuple[LoadReport, LoadReport]:
-    """Load the files of both feeds that the ledger does not list yet; safe to stop and repeat.
+    """Load each new version of both feeds' files once; safe to stop and repeat.
 
-    Files are recognised by their id or, if they come without one, by name. Those from before the
-    day of the oldest new file are not read.
+    A file is finished if the ledger has its id or, for a file from a folder, if the latest entry
+    for its path has its length and time. Any other file is read, and is 'unchanged' if its content
+    equals the version that it replaces. Files from before the day of the oldest new one are not
+    opened.
     """
 
     def load(feed: Feed, files: DataFrame) -> LoadReport:
-        if staging.has_table(feed.name) and staging.has_table(LEDGER):
-            identity = "file_id" if "file_id" in files.columns else "file_name"
-            finished = _finished(staging, feed).select(identity)
-            new, found = materialize_measured(
-                files.select(identity, "load_date").join(finished, identity, "left_anti"),
-                files="count(*)",
-                oldest="min(load_date)",
-            )
-            if not found["files"]:
-                return LoadReport(0, 0, 0, 0)
-            new = broadcast_if_small(new.select(identity), found["files"])
-            files = files.where(F.col("load_date") >= found["oldest"]).join(new, identity)
-        return (ingest_crashes if feed is CRASHES else ingest_violations)(staging, files)
+        ingest = ingest_crashes if feed is CRASHES else ingest_violations
+        if not (staging.has_table(feed.name) and staging.has_table(LEDGER)):
+            return ingest(staging, files)
+        finished = _finished(staging, feed)
+        latest = first_per_key(finished, ["file_name"], F.desc("load_no"), F.desc("file_id"))
+        has_ids = "file_id" in files.columns
+        identity, known = (["file_id"], finished) if has_ids else (["file_name", "stamp"], latest)
+        new, found = materialize_measured(
+            files.select(*identity, "load_date").join(known, identity, "left_anti"),
+            files="count(*)",
+            oldest="min(load_date)",
+        )
+        if not found["files"]:
+            return LoadReport(0, 0, 0, 0)
+        new = broadcast_if_small(new.select(identity), found["files"])
+        recent = files.where(F.col("load_date") >= found["oldest"])
+        return ingest(staging, recent.join(new, identity), latest)
 
     crashes, violations = run_together(
         staging.spark, lambda: load(CRASHES, crash_files), lambda: load(VIOLATIONS, violation_files)

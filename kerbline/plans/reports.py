@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.times import weekday_name, weekday_no
 from kerbline.operators.summaries import number_rows, top_k, top_ranked_per_group
-from kerbline.plans.datatable import read_datatable
+from kerbline.plans.datatable import DATATABLE
+from kerbline.plans.serving import read_served
 from kerbline.session import run_together
 from kerbline.sinks.store import Store
+from kerbline.sources.database import Database
 
 # The category values that the reports look for. They match exactly, so "RUT, HOLES" is no match.
 ROAD_DEFECTS = ("RUT", "HOLES", "WORN SURFACE")
@@ -26,6 +28,9 @@ NO_CONTROLS = "NO CONTROLS"
 
 TOP = 5
 
+_REPORTED_COLUMNS = """crash_date crash_place posted_speed_limit road_defect weather_condition
+    traffic_control_device violation_date violation_place""".split()
+
 
 def top_crash_places(datatable: DataFrame, k: int = TOP) -> DataFrame:
     """The `k` named places with the most crashes."""
@@ -120,15 +125,17 @@ REPORTS = {
 }
 
 
-def run_all_reports(serving: Store, results: Store) -> dict[str, DataFrame]:
-    """Run every report on the stored serving table and save each as a table of its own name."""
-    datatable = read_datatable(serving)
+def run_all_reports(
+    source: Store | Database, results: Store, table: str = DATATABLE
+) -> dict[str, DataFrame]:
+    """Run every report on a serving store or a database's `table`, and save each by its name."""
+    datatable = read_served(results.spark, source, _REPORTED_COLUMNS, table)
     with results.transaction() as change:
 
         def save(name: str) -> DataFrame:
             return change.replace(name, REPORTS[name].run(datatable))
 
-        saved = run_together(serving.spark, *(partial(save, name) for name in REPORTS))
+        saved = run_together(results.spark, *(partial(save, name) for name in REPORTS))
     return dict(zip(REPORTS, saved))
 
 

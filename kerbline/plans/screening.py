@@ -1,32 +1,26 @@
-"""Checking downloads before they are loaded: each record's faults and each file's verdict.
+"""Parsing and checking downloads: each record's faults and each file's verdict.
 
-One faulty record rejects its whole file. Only the strictly typed fields are unpacked for this.
+Files are read and parsed once, into a scratch table that no reader of the store can see. Verdicts
+come from its narrow columns: one faulty record rejects its whole file.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import try_integer
-from kerbline.functions.text import safe_name
 from kerbline.functions.times import try_iso_timestamp, try_us_timestamp
 from kerbline.operators.columns import name_positions
 from kerbline.operators.ordering import total_before
 from kerbline.schemas import CRASH_FIELDS, VIOLATION_CELLS
-from kerbline.session import (
-    broadcast_if_small,
-    materialize_measured,
-    shuffle_partitions,
-    spread,
-    task_rows,
-)
+from kerbline.session import broadcast_if_small, materialize_measured, spread, stored
 from kerbline.sinks.store import Store
 from kerbline.sources.csv_files import csv_records
 from kerbline.sources.json_files import envelope_entries
-from kerbline.sources.large_csv import FIRST_RECORD, split_large_csv
+from kerbline.sources.large_files import split_csv_files, split_envelopes
 
 # The crash fields that must parse wherever a header has them.
 STRICT_CRASH_FIELDS = {
@@ -35,127 +29,128 @@ STRICT_CRASH_FIELDS = {
     "posted_speed_limit": try_integer,
 }
 
-# Columns that the jobs add themselves. A header of the same name is staged with a prefix.
-_OWN_COLUMNS = frozenset(
-    """crash_seq load_date file_id file_name record_no surplus_fields first_seq date_r position
-    crash_latitude crash_longitude crash_location crash_place violation_place""".split()
-)
+_PART = ["file_id", "part_no"]
+_VERSION = ["file_name", "stamp", "digest"]
 
 
 @dataclass(frozen=True)
 class Intake:
-    """Files and their verdicts: the number of `records`, or the `reason` for rejection."""
+    """Parsed `records` with their `faults`, and each part of a file with the file's verdict."""
 
-    files: DataFrame
-    verdicts: DataFrame
-    file_count: int
+    records: DataFrame
+    parts: DataFrame
+    part_count: int
     record_count: int
-    largest_file: int
-
-    def accepted(self, first_seq: int | None = None) -> DataFrame:
-        """The accepted files that hold records, optionally with their first arrival numbers."""
-        sound = self.verdicts.where("records > 0").select("file_id", "records")
-        if first_seq is not None:
-            sound = total_before(sound, [], ["file_id"], "records", "first_seq")
-            sound = sound.withColumn("first_seq", F.col("first_seq") + first_seq)
-        sound = broadcast_if_small(sound.drop("records"), self.file_count)
-        return self.files.drop("file_name").join(sound, "file_id")
-
-    def balanced(self, records: DataFrame) -> DataFrame:
-        """Spread the accepted records over the tasks if a single file would hold the others up."""
-        spark = records.sparkSession
-        fair_share = max(task_rows(spark), self.record_count / shuffle_partitions(spark))
-        is_lopsided = self.largest_file > fair_share and FIRST_RECORD not in self.files.columns
-        return records.repartition("file_id", "record_no") if is_lopsided else records
-
-
-def crash_column_name(header_name: str) -> str:
-    """The staging column for a name in a crash file's header."""
-    name = safe_name(header_name.lower())
-    return f"source_{name}" if name in _OWN_COLUMNS or name[:1] in ("", "_") else name
-
-
-def check_crash_records(files: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """Every record with its `faults`: a list of `fault` and `raw_text`, empty if it is sound."""
-    names = fields or list(STRICT_CRASH_FIELDS)
-    records = csv_records(files, names, crash_column_name, missing="", with_header=True)
+
+    def verdicts(self) -> DataFrame:
+        """Each file's `outcome`, its accepted `records`, and the `reason` for a rejection."""
+        return self.parts.where("leads").select("file_id", *_VERSION, "outcome", "reason", "records")
+
+    def accepted(self) -> DataFrame:
+        """The records of the loaded files, as text, with a 0-based `arrival` number."""
+        parts = self.parts.where("records > 0 AND size > 0")
+        parts = total_before(parts, [], _PART, "size", "arrival", largest=self.part_count)
+        records = self._of(parts.select(*_PART, "first_record", "arrival")).drop(*_VERSION, "faults")
+        return _numbered_in_file(records.withColumn("arrival", F.expr("arrival + record_no")))
+
+    def faulty(self) -> DataFrame:
+        """The records that have `faults`."""
+        records = self._of(self.parts.where("reason IS NOT NULL").select(*_PART, "first_record"))
+        return _numbered_in_file(records.where("size(faults) > 0")).drop("stamp", "digest")
+
+    def _of(self, parts: DataFrame) -> DataFrame:
+        return self.records.join(broadcast_if_small(parts, self.part_count), _PART)
+
+
+def _numbered_in_file(records: DataFrame) -> DataFrame:
+    in_file = F.expr("first_record + record_no")
+    return records.withColumn("record_no", in_file).drop("part_no", "first_record")
+
+
+def screen_crash_files(files: DataFrame, replaced: DataFrame | None = None) -> Intake:
+    """Accept or reject each crash CSV file.
+
+    One is 'unchanged' instead if `replaced` has its `file_name` with the same `digest`.
+    """
+    parts, names = _with_version(split_csv_files(files)), dict(zip(CRASH_FIELDS, CRASH_FIELDS))
+    records = csv_records(parts, names, lower_case=True, padded=STRICT_CRASH_FIELDS, keep_empty=True)
+    is_record = F.col("record_no").isNotNull()
     faults = [
-        _listed_if(F.col(name).isNotNull() & parse(name).isNull(), name, f"{name} AS raw_text")
-        for name, parse in STRICT_CRASH_FIELDS.items()
+        _listed_if(F.col("unclosed"), "broken_quoting", "''"),
+        *(
+            _listed_if(is_record & F.col(name).isNotNull() & parse(name).isNull(), name, name)
+            for name, parse in STRICT_CRASH_FIELDS.items()
+        ),
+        _listed_if(F.col("surplus_fields").isNotNull(), "surplus_fields", "''"),
     ]
-    surplus = _listed_if(F.col("surplus_fields").isNotNull(), "surplus_fields", "'' AS raw_text")
-    return records.withColumn("faults", F.concat(*faults, surplus))
+    return _screen(records.withColumn("faults", F.concat(*faults)).drop("unclosed"), replaced)
 
 
-def check_violation_entries(files: DataFrame, whole: bool = False) -> DataFrame:
-    """Every entry, and every unreadable file, with its `faults`; `whole` keeps all the cells."""
-    checked = VIOLATION_CELLS[: VIOLATION_CELLS.index("violation_date") + 1]
-    entries = envelope_entries(files, width=None if whole else len(checked))
-    named = name_positions(entries.selectExpr("*", "cells AS _named"), "_named", checked)
-    is_entry = F.col("record_no").isNotNull()
+def screen_violation_files(files: DataFrame, replaced: DataFrame | None = None) -> Intake:
+    """Like `screen_crash_files`, for violation JSON files. Only faulty entries keep their `cells`."""
+    entries = envelope_entries(_with_version(split_envelopes(files)), keep_empty=True)
+    named = name_positions(entries.selectExpr("*", "cells AS _named"), "_named", VIOLATION_CELLS)
+    is_entry = F.col("record_no") >= 0
     faults = F.concat(
-        _listed_if(~is_entry, "unreadable"),
+        _listed_if(F.col("record_no").isNull(), "unreadable"),
         _listed_if(is_entry & F.col("row_id").isNull(), "row_id"),
         _listed_if(is_entry & try_iso_timestamp("violation_date").isNull(), "violation_date"),
     )
-    return named.select(*entries.columns, faults.alias("faults"))
+    kept_cells = F.expr("if(size(faults) > 0, cells, NULL)")
+    return _screen(named.withColumn("faults", faults).withColumn("cells", kept_cells), replaced)
+
+
+def _with_version(parts: DataFrame) -> DataFrame:
+    stamp = F.col("stamp") if "stamp" in parts.columns else F.expr("string(NULL)")
+    return spread(parts).withColumns({"stamp": stamp, "digest": F.xxhash64("part_no", "body")})
 
 
-def _listed_if(found: Column, fault: str, *details: str) -> Column:
+def _listed_if(found: Column, fault: str, raw_text: str | None = None) -> Column:
     """A list that holds the fault where it is `found`, and is empty elsewhere."""
-    fields = ", ".join([f"'{fault}' AS fault", *details])
-    return F.when(found, F.expr(f"array(struct({fields}))")).otherwise(F.array())
-
-
-def screen_crash_files(files: DataFrame) -> Intake:
-    """Accept or reject each crash CSV file."""
-    parts = spread(split_large_csv(files))
-    checked = check_crash_records(parts.drop("load_date", "file_name"))
-    unusual = F.expr(f"array_except(header, array{tuple(CRASH_FIELDS)})")
-    return replace(_screen(files, checked.withColumn("other_fields", unusual)), files=parts)
-
-
-def screen_violation_files(files: DataFrame) -> Intake:
-    """Accept or reject each violation JSON file."""
-    files = spread(files)
-    checked = check_violation_entries(files.select("file_id", "body"))
-    return _screen(files, checked.selectExpr("*", "cast(NULL AS array<string>) AS other_fields"))
-
-
-def _screen(files: DataFrame, checked: DataFrame) -> Intake:
-    first_fault = "min(struct(record_no, get(faults, 0).fault)) FILTER (WHERE size(faults) > 0)"
-    # A stray quote in a file that was split shows as parts whose record numbers overlap.
-    is_miscut = "max(record_no) + 1 != count(*)"
-    miscut = "struct(bigint(NULL) AS record_no, 'broken_quoting' AS fault)"
-    findings = checked.groupBy("file_id").agg(
-        F.expr("count(*) AS records"),
-        F.expr(f"if({is_miscut}, {miscut}, {first_fault}) AS first"),
-        F.expr("any_value(other_fields, true) AS other_fields"),
-    )
-    verdicts, totals = materialize_measured(
-        files.select("file_id", "file_name")
-        .join(findings, "file_id", "left")
+    details = f", {raw_text} AS raw_text" if raw_text else ""
+    return F.when(found, F.expr(f"array(struct('{fault}' AS fault{details}))")).otherwise(F.array())
+
+
+def _screen(checked: DataFrame, replaced: DataFrame | None) -> Intake:
+    records = stored(checked)
+    # Faults of the file as a whole name no record, and so come first.
+    fault = "get(faults.fault, 0)"
+    placed_fault = f"struct(if({fault} = 'broken_quoting', NULL, record_no) AS at, {fault} AS fault)"
+    in_file, in_order = "OVER (PARTITION BY file_id)", "OVER (PARTITION BY file_id ORDER BY part_no)"
+    parts = (
+        records.groupBy(*_PART, *_VERSION)
+        .agg(
+            F.expr("count_if(record_no >= 0) AS size"),
+            F.expr(f"min({placed_fault}) FILTER (WHERE {fault} IS NOT NULL) AS first"),
+        )
+        .selectExpr("*", f"sum(size) {in_order} - size AS first_record")
         .selectExpr(
-            "file_id",
-            "file_name",
-            "if(first IS NULL, coalesce(records, 0), 0) AS records",
-            "first.fault || coalesce(' in record ' || first.record_no, '') AS reason",
-            "other_fields",
-        ),
-        file_count="count(*)",
-        record_count="coalesce(sum(records), 0)",
-        largest_file="coalesce(max(records), 0)",
+            *(*_PART, "file_name", "stamp", "size", "first_record"),
+            f"part_no = min(part_no) {in_file} AS leads",
+            f"bit_xor(digest) {in_file} AS digest",
+            f"sum(size) {in_file} AS records",
+            f"min(nvl2(first, struct(first_record + first.at AS at, first.fault), NULL)) {in_file} f",
+        )
+        .selectExpr("* EXCEPT (f)", "f.fault || coalesce(' in record ' || f.at, '') AS reason")
+        .selectExpr("*", "nvl2(reason, 'rejected', 'loaded') AS outcome")
+    )
+    if replaced is not None:
+        same = replaced.selectExpr("file_name", "digest", "'unchanged' AS verdict")
+        parts = parts.join(same, ["file_name", "digest"], "left")
+        parts = parts.withColumn("outcome", F.coalesce("verdict", "outcome")).drop("verdict")
+    parts, totals = materialize_measured(
+        parts.withColumn("records", F.expr("if(outcome = 'loaded', records, 0)")),
+        part_count="count(*)",
+        record_count="coalesce(sum(if(leads, records, 0)), 0)",
     )
-    return Intake(files, verdicts, **totals)
+    return Intake(records, parts, **totals)
 
 
 def quarantine_crash_records(store: Store, files: DataFrame) -> DataFrame:
     """Store every faulty crash record with its `faults`, so that its file can be mended."""
-    checked = check_crash_records(spread(split_large_csv(files)).drop("load_date"), CRASH_FIELDS)
-    return store.replace("crash_quarantine", checked.where("size(faults) > 0").drop("header"))
+    return store.replace("crash_quarantine", screen_crash_files(files).faulty())
 
 
 def quarantine_violation_entries(store: Store, files: DataFrame) -> DataFrame:
     """Store every faulty violation entry, and every unreadable file's name, with its `faults`."""
-    checked = check_violation_entries(spread(files).drop("load_date"), whole=True)
-    return store.replace("violation_quarantine", checked.where("size(faults) > 0"))
+    return store.replace("violation_quarantine", screen_violation_files(files).faulty())

@@ -2,38 +2,81 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.plans.datatable import DATATABLE, read_datatable
 from kerbline.schemas import CRASHES
-from kerbline.session import spread
+from kerbline.session import spread, stored
 from kerbline.sinks.database import replace_database_table
-from kerbline.sinks.store import Store
+from kerbline.sinks.store import MissingTableError, Store
 from kerbline.sources.database import Database, read_query, read_table
 
+# The kinds of parsed plan that are no queries, yet only read.
+_INSPECTIONS = ("Describe", "Show", "Explain")
+_STATEMENT_END = re.compile(r";(?:[\s;]|--[^\n']*(?:\n|\Z))*\Z")
+
 
 class PublishError(RuntimeError):
     """The database does not hold what was written to it."""
 
 
+class NotReadOnlyError(ValueError):
+    """A statement could change something."""
+
+
 def scan_sql(spark: SparkSession, source: str | Database, statement: str) -> DataFrame:
-    """Run a query on `datatable`: by Spark if `source` is a serving folder, else by the database.
+    """Run a statement on `datatable`: by Spark for a serving folder, else by the database.
 
-    The statement runs as a subquery, so a command that would change something does not parse.
+    Spark takes queries, DESCRIBE, SHOW and EXPLAIN. A database gets the statement as a subquery, so
+    there a command does not parse.
     """
-    query = statement.rstrip("; \t\r\n") + "\n"
     if isinstance(source, Database):
-        return read_query(spark, source, query)
+        return read_query(spark, source, _STATEMENT_END.sub("", statement) + "\n")
+    _require_read_only(spark, statement)
     read_datatable(Store(spark, source)).createOrReplaceTempView(DATATABLE)
-    return spark.sql(f"({query})")
+    return spark.sql(statement)
+
 
+def _require_read_only(spark: SparkSession, statement: str) -> None:
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    kind = parser.parsePlan(statement).nodeName()
+    if not kind.startswith(_INSPECTIONS):
+        try:
+            parser.parsePlan(f"DESCRIBE QUERY {statement}")
+        except ParseException:
+            raise NotReadOnlyError(f"Only read-only statements are run, not {kind}.") from None
 
-def publish_datatable(serving: Store, database: Database, table: str = DATATABLE) -> DataFrame:
-    """Replace `table` in the database by the serving table, check it, and return it from there."""
+
+def read_served(
+    spark: SparkSession, source: Store | Database, columns: Sequence[str], table: str = DATATABLE
+) -> DataFrame:
+    """Columns of the serving table. A database is read once, and compares nothing by its rules."""
+    if isinstance(source, Store):
+        return read_datatable(source).select(*columns)
+    try:
+        rows = read_table(spark, source, table, split_by=CRASHES.seq)
+    except (Py4JJavaError, PySparkException) as error:
+        advice = "Check the address, and run the ETL job first."
+        raise MissingTableError(f"The database gives no serving table {table}. {advice}") from error
+    return stored(rows.select(*columns))
+
+
+def publish_datatable(
+    serving: Store, database: Database, table: str = DATATABLE, expected: int | None = None
+) -> DataFrame:
+    """Replace `table` in the database by the serving table, and return it from there.
+
+    It must then have the `expected` number of rows, by default that of the serving table.
+    """
     spark = serving.spark
     datatable = read_datatable(serving)
     replace_database_table(spread(datatable), database, table)
-    expected = datatable.count()
+    expected = datatable.count() if expected is None else expected
     (found,) = read_query(spark, database, f"SELECT COUNT(*) AS n FROM {table}").first()
     if found != expected:
         raise PublishError(f"Table {table} has {found} rows instead of {expected}.")

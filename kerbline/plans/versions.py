@@ -14,7 +14,8 @@ from kerbline.plans.ingest import LoadReport, numbered_violations, record_in_led
 from kerbline.plans.screening import screen_violation_files
 from kerbline.schemas import VIOLATIONS
 from kerbline.session import broadcast_if_small, materialize, materialize_measured, run_together
-from kerbline.sinks.keyed import absent_from, insert_if_absent, stored_matches
+from kerbline.sinks.keyed import absent_from, insert_if_absent, stored_matches, upsert
+from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store, Transaction
 
 FIRST_REPORTS = "first_reports"
@@ -58,10 +59,11 @@ def merge_current_reports(store: Store, batch: DataFrame) -> None:
         F.expr("min(first_seq) AS first_seq"), F.expr("sum(versions) AS versions")
     )
     latest = first_per_key(contenders.drop("first_seq", "versions"), [_REPORT], F.desc("crash_seq"))
+    current, layout = latest.join(history, _REPORT), by_time(store.spark, "crash_date")
     with store.transaction() as change:
         run_together(
             store.spark,
-            lambda: change.merge(CURRENT_REPORTS, latest.join(history, _REPORT), [_REPORT]),
+            lambda: upsert(change, CURRENT_REPORTS, current, _REPORT, layout),
             lambda: change.append(_MERGED_ROWS, new.select("crash_seq")),
             lambda: _set_keyless_aside(change, batch, size),
         )
@@ -100,8 +102,9 @@ def merge_corrected_violations(staging: Store, files: DataFrame) -> LoadReport:
         .withColumn("last_change", F.when(is_new, "inserted").otherwise("updated"))
         .drop("_stored_seq", "_stored_version")
     )
+    layout = by_time(staging.spark, VIOLATIONS.time)
     with staging.transaction() as change:
-        written = change.merge(VIOLATIONS.name, winners, ["row_id"])
+        written = upsert(change, VIOLATIONS.name, winners, "row_id", layout)
         return record_in_ledger(change, VIOLATIONS, intake, written)
 
 

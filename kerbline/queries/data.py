@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.operators.containment import PolygonIndex
 from kerbline.plans.cleaning import clean_crashes
 from kerbline.plans.datatable import locate_crashes, replace_datatable
+from kerbline.plans.etl import run_etl
 from kerbline.schemas import SERVING_SINCE
 from kerbline.session import run_together, scratch_folder
 from kerbline.sinks.store import Store
+from kerbline.sources.database import Database
 
 REVISED_LAYER = "community_revised"
 
@@ -70,8 +72,23 @@ class DataFolder:
         both = run_together(self.spark, self.served_crashes, lambda: self.areas.prepared())
         return locate_crashes(*both)
 
+    def etl_stores(self, database: Database | None = None) -> tuple[Store, Store]:
+        """Scratch staging and serving stores, after the ETL job has run on the downloads."""
+        staging, serving = scratch_store(self.spark), scratch_store(self.spark)
+        run_etl(
+            self.spark,
+            crash_files=self.path("crash_csv_files"),
+            violation_files=self.path("violation_json_files"),
+            boundary_files=self.path("boundary_files"),
+            layer=REVISED_LAYER,
+            staging_folder=staging.folder,
+            serving_folder=serving.folder,
+            database=database,
+        )
+        return staging, serving
+
     def serving_store(self) -> Store:
         """A scratch store that holds the serving table."""
         serving = scratch_store(self.spark)
-        replace_datatable(serving, self.crashes, self.violations, self.areas)
+        replace_datatable(serving, (self.crashes, self.violations), self.areas)
         return serving

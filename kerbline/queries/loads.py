@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions.times import is_on
 from kerbline.operators.ordering import slices_in_order
 from kerbline.plans import bulk, cleaning, datatable, ingest, screening
-from kerbline.plans.etl import run_etl
-from kerbline.queries.data import REVISED_LAYER, DataFolder, scratch_store
+from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.schemas import (
     CRASH_FIELDS,
     CRASHES,
@@ -17,23 +16,23 @@ from kerbline.schemas import (
     VIOLATION_CELLS,
     VIOLATIONS,
 )
+from kerbline.session import run_together
 
 FIRST_BUILD = "load_date < DATE '2024-07-01'"
+BACKFILLED_PERIOD = ("2023-03-15", "2023-10-15")
 
 
 def etl_files_to_datatable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table that the whole ETL job makes from the downloads and a shapefile."""
+    _, serving = DataFolder(spark, data_dir).etl_stores()
+    return datatable.read_datatable(serving).selectExpr("file_id", "record_no", *DATATABLE_COLUMNS)
+
+
+def backfill_datatable_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ETL job's serving table after one past period was rebuilt under other boundaries."""
     data = DataFolder(spark, data_dir)
-    serving = scratch_store(spark)
-    run_etl(
-        spark,
-        crash_files=data.path("crash_csv_files"),
-        violation_files=data.path("violation_json_files"),
-        boundary_files=data.path("boundary_files"),
-        layer=REVISED_LAYER,
-        staging_folder=scratch_store(spark).folder,
-        serving_folder=serving.folder,
-    )
+    (staging, serving), areas = run_together(spark, data.etl_stores, data.areas.prepared)
+    datatable.rebuild_period(serving, staging, areas, *BACKFILLED_PERIOD)
     return datatable.read_datatable(serving).selectExpr("file_id", "record_no", *DATATABLE_COLUMNS)
 
 
@@ -106,9 +105,7 @@ def build_datatable(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_datatable_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table built from the earlier loads and then refreshed, with the rebuilt days."""
     data = DataFolder(spark, data_dir)
-    serving = scratch_store(spark)
-    datatable.replace_datatable(
-        serving, data.crashes.where(FIRST_BUILD), data.violations.where(FIRST_BUILD), data.areas
-    )
-    days = datatable.refresh_datatable(serving, data.crashes, data.violations, data.areas)
+    staged, serving = (data.crashes, data.violations), scratch_store(spark)
+    datatable.replace_datatable(serving, [rows.where(FIRST_BUILD) for rows in staged], data.areas)
+    days = datatable.refresh_datatable(serving, staged, data.areas)
     return datatable.read_datatable(serving).withColumn("refreshed", is_on("date_r", days))

@@ -26,6 +26,11 @@ def camera_violation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cameras.camera_violation_spikes(DataFolder(spark, data_dir).violations)
 
 
+def violations_by_camera_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether drivers slow down: violations by time since a camera's start, against its first weeks."""
+    return cameras.violations_by_camera_age(DataFolder(spark, data_dir).violations)
+
+
 def nearest_camera_to_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crash with the closest camera site within a kilometre."""
     data = DataFolder(spark, data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.operators.columns import distinct_names
 from kerbline.plans import bulk
 from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.session import spread
@@ -38,7 +39,10 @@ def scan_staged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each key of the crash JSON exports is filled, after staging them schemaless."""
     store = scratch_store(spark)
     bulk.stage_documents(store, "documents", DataFolder(spark, data_dir).table("crash_json_files"))
-    return bulk.document_fill(store.read("documents"))
+    documents = store.read("documents")
+    wide = json_files.widen_documents(documents, keep=["file_id", "record_no"])
+    store.replace("document_table", wide.toDF(*distinct_names(wide.columns)))
+    return bulk.document_fill(documents)
 
 
 def scan_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

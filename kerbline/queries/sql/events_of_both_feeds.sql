@@ -1,3 +1,3 @@
-SELECT load_date, crash_seq, crash_date FROM staged_crashes
+SELECT * FROM staged_crashes
 UNION ALL BY NAME
-SELECT load_date, entry_seq, violation_date FROM staged_violations
+SELECT * FROM staged_violations

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions import numbers, text, times
@@ -17,7 +19,6 @@ from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.queries.storage import EARLIER_LOADS, LATER_LOADS
 from kerbline.schemas import SERVING_SINCE, UNWANTED_CRASH_FIELDS, VIOLATION_CELLS, VIOLATIONS
 from kerbline.session import spread
-from kerbline.sources.csv_files import csv_records
 from kerbline.sources.json_files import envelope_entries, readable
 
 
@@ -185,27 +186,27 @@ def violation_rows_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crash_file_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash time of every record of the accepted CSV files, parsed strictly."""
-    records = _accepted_crash_field(spark, data_dir, "crash_date")
-    return records.withColumn("crash_date", times.parse_us_timestamp("crash_date"))
+    return _accepted_crash_field(spark, data_dir, "crash_date", times.parse_us_timestamp)
 
 
 def crash_file_speed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed limit of every record of the accepted CSV files, parsed strictly."""
-    records = _accepted_crash_field(spark, data_dir, "posted_speed_limit")
-    return records.withColumn("posted_speed_limit", numbers.parse_int_strict("posted_speed_limit"))
+    return _accepted_crash_field(spark, data_dir, "posted_speed_limit", numbers.parse_int_strict)
 
 
-def _accepted_crash_field(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _accepted_crash_field(
+    spark: SparkSession, data_dir: str, name: str, parse: Callable[[str], Column]
+) -> DataFrame:
+    """The field is null in the records of a file whose header lacks it."""
     intake = screening.screen_crash_files(DataFolder(spark, data_dir).table("crash_csv_files"))
-    records = csv_records(intake.accepted(), [name], screening.crash_column_name)
-    return records.select("file_id", "record_no", name).dropna()
+    parsed = F.when(F.col(name).isNotNull(), parse(name))
+    return intake.accepted().select("file_id", "record_no", parsed.alias(name))
 
 
 def violation_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date of every entry of the accepted JSON files, parsed strictly."""
     files = DataFolder(spark, data_dir).table("violation_json_files")
-    entries = envelope_entries(screening.screen_violation_files(files).accepted())
-    return columns.name_positions(entries, "cells", VIOLATION_CELLS).select(
+    return screening.screen_violation_files(files).accepted().select(
         "file_id", "record_no", times.parse_iso_timestamp("violation_date").alias("violation_date")
     )
 
@@ -269,6 +270,6 @@ def events_of_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One table to which both feeds were appended, read with the union of their columns."""
     data = DataFolder(spark, data_dir)
     store = scratch_store(spark)
-    store.append("events", data.crashes.select("load_date", "crash_seq", "crash_date"))
-    store.append("events", data.violations.select("load_date", "entry_seq", "violation_date"))
+    store.append("events", data.crashes)
+    store.append("events", data.violations)
     return store.read("events")

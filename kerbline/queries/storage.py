@@ -10,6 +10,7 @@ from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.schemas import CRASHES, VIOLATIONS, Feed
 from kerbline.session import run_together
 from kerbline.sinks.clustered import append_date_clustered, read_date_range
+from kerbline.sinks.layout import by_time
 
 EARLIER_LOADS = "load_date < DATE '2024-01-01'"
 LATER_LOADS = "load_date >= DATE '2024-01-01'"
@@ -70,7 +71,8 @@ def upsert_corrected_violations(spark: SparkSession, data_dir: str) -> DataFrame
     """A copy of the staged violations after merging in the downloads and their corrections."""
     data = DataFolder(spark, data_dir)
     staging = scratch_store(spark)
-    staging.append(VIOLATIONS.name, versions.latest_violations(data.violations))
+    layout = by_time(spark, VIOLATIONS.time)
+    staging.append(VIOLATIONS.name, versions.latest_violations(data.violations), layout)
     versions.merge_corrected_violations(staging, data.table("violation_json_files"))
     return staging.read(VIOLATIONS.name).selectExpr(
         "row_id",

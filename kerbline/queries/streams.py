@@ -57,7 +57,7 @@ def stream_positional_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         (data.crashes.select("crash_seq", "crash_date"), "crash_seq"),
         (data.violations.select("entry_seq", "violation_date", "violations"), "entry_seq"),
     )
-    return store.read(pairs.PAIRS)
+    return pairs.read_pairs(store)
 
 
 def stream_place_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:

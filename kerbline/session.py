@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 TASK_ROWS = "spark.kerbline.taskRows"
 BROADCAST_ROWS = "spark.kerbline.broadcastRows"
+PART_BYTES = "spark.kerbline.partBytes"
 
 
 def build_session(name: str = "kerbline", settings: dict[str, str] | None = None) -> SparkSession:
@@ -38,6 +39,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
 
 
+def part_bytes(spark: SparkSession) -> int:
+    """About how much of a large file a single task should be given to parse."""
+    return int(spark.conf.get(PART_BYTES, str(16 * 2**20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -86,6 +92,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a compressed table on shared storage, and read that.
+
+    It survives lost executors like a checkpoint, and readers can also prune and count it cheaply.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that are computed along with the first action on the result."""
     observation = Observation()

@@ -1,37 +1,34 @@
-"""Tables laid out by time, so that reading a range skips the other folders and row groups."""
+"""Tables sorted by time, so that reading a range skips the other folders and row groups."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import Moment, month_of, wall_clock
+from kerbline.functions.times import Moment, as_datetime, wall_clock
 from kerbline.operators.ordering import partition_in_order
+from kerbline.sinks.layout import PART, by_time
 from kerbline.sinks.store import Store
 
-MONTH = "event_month"
-
 
 def append_date_clustered(
     store: Store, table: str, rows: DataFrame, time: str, tiebreak: Sequence[str]
 ) -> DataFrame:
-    """Append rows in ascending `time`, one folder per month; undated rows get their own folder.
+    """Append rows in ascending `time`, laid out by it; undated rows get their own folder.
 
     `tiebreak` tells rows of equal time apart, so that one busy moment can fill several files.
     """
-    ordered = (
-        partition_in_order(rows, [time, *tiebreak])
-        .withColumn(MONTH, month_of(time))
-        .sortWithinPartitions(MONTH, time, *tiebreak)
-    )
-    return store.append(table, ordered, partition_by=[MONTH])
+    layout = by_time(store.spark, time)
+    ranged = layout.mark(partition_in_order(rows, [time, *tiebreak]))
+    return store.append(table, ranged.sortWithinPartitions(PART, time, *tiebreak), layout)
 
 
 def read_date_range(store: Store, table: str, time: str, start: Moment, end: Moment) -> DataFrame:
-    """The rows of a date-clustered table from `start` up to, but not including, `end`."""
-    first, stop = wall_clock(start), wall_clock(end)
-    months = F.col(MONTH).between(F.trunc(first.cast("date"), "month"), stop.cast("date"))
-    in_range = (F.col(time) >= first) & (F.col(time) < stop)
-    return store.read(table).where(months & in_range).drop(MONTH)
+    """The rows of a table laid out by `time` from `start` up to, but not including, `end`."""
+    layout = by_time(store.spark, time)
+    parts = layout.parts_between(as_datetime(start), as_datetime(end) - dt.timedelta.resolution)
+    in_range = (F.col(time) >= wall_clock(start)) & (F.col(time) < wall_clock(end))
+    return store.read(table, layout, parts).where(in_range)

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kerbline.functions.text import quoted
 from kerbline.sources.database import Database
 
 
 def replace_database_table(rows: DataFrame, database: Database, table: str) -> None:
-    """Replace a table's schema and rows, in parallel batches. A failed write raises."""
-    writer = rows.write.format("jdbc").options(
+    """Replace a table's schema and rows, in parallel batches. A failed write raises.
+
+    Databases have no maps, so those become JSON text.
+    """
+    maps = {name: F.to_json(quoted(name)) for name, kind in rows.dtypes if kind.startswith("map<")}
+    writer = rows.withColumns(maps).write.format("jdbc").options(
         **database.options(),
         dbtable=table,
         numPartitions=database.max_connections,

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.ordering import first_per_key
-from kerbline.session import broadcast_if_small, broadcast_rows
+from kerbline.session import broadcast_if_small, broadcast_rows, materialize_measured
+from kerbline.sinks.layout import Layout
 from kerbline.sinks.store import Transaction
 
 
@@ -32,7 +33,13 @@ def absent_from(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int)
 
 
 def insert_if_absent(
-    change: Transaction, table: str, batch: DataFrame, key: str, order: str, batch_rows: int
+    change: Transaction,
+    table: str,
+    batch: DataFrame,
+    key: str,
+    order: str,
+    batch_rows: int,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Append the first row, by `order`, of each key that is not stored yet, and return those rows.
 
@@ -42,4 +49,23 @@ def insert_if_absent(
     new = first_per_key(batch, [key], order)
     if change.store.has_table(table):
         new = absent_from(change.store.read(table), new, key, batch_rows)
-    return change.append(table, new)
+    return change.append(table, new, layout)
+
+
+def upsert(change: Transaction, table: str, rows: DataFrame, key: str, layout: Layout) -> DataFrame:
+    """Put `rows`, which have no null key, in the place of the stored rows of their keys.
+
+    Only the parts that gain or lose a row are written again. Where a key can move between parts,
+    finding its old part takes a scan of two columns. Returns `rows`, computed.
+    """
+    store = change.store
+    if not store.has_table(table):
+        return change.append(table, rows, layout)
+    rows, found = materialize_measured(rows, size="count(*)", parts=f"collect_set({layout.part})")
+    keys, parts = broadcast_if_small(rows.select(key), found["size"]), set(found["parts"])
+    if layout.column != key:
+        parts |= layout.parts_of(store.read(table).join(keys, key, "left_semi"))
+    stored = store.read(table, layout, parts)
+    kept = stored.join(keys, key, "left_anti").to(stored.schema)
+    change.replace_parts(table, kept.unionByName(rows, allowMissingColumns=True), layout, parts)
+    return rows

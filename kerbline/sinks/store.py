@@ -1,9 +1,10 @@
 """A folder of Parquet tables whose changes appear whole or not at all.
 
-Every write goes to a new folder, `<table>/store_commit=<id>`, and counts only once the small file
-`_commits/<id>.json` names it. So a job that stops half-way shows nothing, several tables change
-together, a table can be rewritten from itself, and no existing file is ever changed or removed.
-A table must have one writer at a time.
+Every write goes to a new folder under `_versions`, and counts only once the next small file in
+`_commits` names it. So a job that stops half-way shows nothing, several tables change together,
+and a table can be rewritten from itself. A change adds rows, replaces parts or replaces the table,
+so a read is always a plain scan of the folders that are still live. Readers that list the store's
+folder skip both names, and cannot mix versions by mistake. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,166 +12,232 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Container, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from kerbline.functions.text import quoted
-from kerbline.session import broadcast_if_small, hadoop_path, observed
+from kerbline.session import hadoop_path
+from kerbline.sinks.layout import PART, Layout
 
-_COMMIT = "store_commit"
+# Every so many commits, one also holds the whole state, so that no reader needs the earlier ones.
+_COMMITS_PER_SUMMARY = 64
+_COMMITTING = threading.RLock()
 
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been written yet."""
 
 
+class SchemaClashError(TypeError):
+    """Rows cannot join a table because a column has another type there."""
+
+
 class Store:
     """The tables under `folder`, which may be on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._known: dict[str, dict] = {}
-        self._listing = threading.Lock()
+        self._files, self._log = hadoop_path(spark, f"{self.folder}/_commits")
+        self._state: dict = {"version": 0, "tables": {}, "notes": {}}
+        self._own_writes: list[tuple[str, dict]] = []
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._current()["version"]
 
     def has_table(self, table: str) -> bool:
         """Whether anything has been committed to `table`."""
-        return bool(self._live_writes(table))
+        return table in self._current()["tables"]
 
-    def has_commit(self, tag: str) -> bool:
-        """Whether a transaction with this tag has been committed."""
-        return any(commit["tag"] == tag for commit in self._commits())
+    def note(self, name: str) -> Any:
+        """What the latest transaction with such a note put under `name`; None if there is none."""
+        return self._current()["notes"].get(name)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now, with the union of the columns of its writes.
+    def read(
+        self, table: str, layout: Layout | None = None, parts: Container[int] = (), after: int = 0
+    ) -> DataFrame:
+        """The table as it is now, whatever is committed later, with the columns of all its writes.
 
-        The result keeps showing this state, whatever is committed later.
+        With a `layout`, rows stored by it are read only from `parts`; rows stored otherwise are all
+        read. Whatever was written up to the version `after` is skipped.
         """
-        writes = self._live_writes(table)
-        if not writes:
-            raise MissingTableError(f"There is no table {table} in {self.folder}.")
-        fields = {field["name"]: field for write in writes for field in write["fields"]}
-        schema = StructType.fromJson({"fields": list(fields.values())}).add(_COMMIT, "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        rows = reader.parquet(*(self.data_folder(table, write["id"]) for write in writes))
-        for key in {tuple(write["key"]) for write in writes[1:] if write["key"]}:
-            merges = [write for write in writes[1:] if tuple(write["key"]) == key]
-            rows = _without_superseded(rows, key, merges)
-        return rows.selectExpr(*map(quoted, fields))
-
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """The table, or no rows with the columns of `like` if it has not been written yet."""
-        return self.read(table) if self.has_table(table) else like.limit(0)
-
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        folders = self.live_folders(table, layout, parts, after)
+        return self._scan(folders, self.schema(table))
+
+    def read_or_empty(
+        self, table: str, like: DataFrame, layout: Layout | None = None, parts: Container[int] = ()
+    ) -> DataFrame:
+        """`read`, or no rows with the columns of `like` if the table has not been written yet."""
+        return self.read(table, layout, parts) if self.has_table(table) else like.limit(0)
+
+    def schema(self, table: str) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson({"fields": list(self._table(table)["fields"].values())})
+
+    def live_folders(
+        self, table: str, layout: Layout | None = None, parts: Container[int] = (), after: int = 0
+    ) -> list[str]:
+        """The folders under which lie exactly the Parquet files of `read`, for any other reader."""
+        folders = []
+        for write in self._table(table)["writes"]:
+            is_pruned = layout is not None and write["layout"] == layout.part
+            wanted = [part for part in write["live"] if not is_pruned or part in parts]
+            if write["version"] > after:
+                folders += self._folders(write, wanted)
+        return folders
+
+    def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """`Transaction.append` as a commit of its own."""
         with self.transaction() as change:
-            return change.append(table, rows, partition_by)
+            return change.append(table, rows, layout)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """`Transaction.replace` as a commit of its own."""
         with self.transaction() as change:
-            return change.replace(table, rows, partition_by)
+            return change.replace(table, rows, layout)
 
     @contextmanager
-    def transaction(self, tag: str | None = None) -> Iterator[Transaction]:
-        """Write to several tables, once each, and commit if the block ends without an error."""
-        change = Transaction(self, f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}")
+    def transaction(self, notes: dict[str, Any] | None = None) -> Iterator[Transaction]:
+        """Write to several tables, once each, and commit with `notes` unless the block fails."""
+        change = Transaction(self)
         yield change
-        file_system, draft = hadoop_path(self.spark, f"{self.folder}/_commits/{change.id}")
-        output = file_system.create(draft, False)
+        with _COMMITTING:
+            while not self._try_commit({"changes": change.changes, "notes": notes or {}}):
+                pass
+            self._own_writes += [(table, made["write"]) for table, made in change.changes.items()]
+
+    def expire(self) -> None:
+        """Remove the replaced folders that this very object wrote, once nobody still reads them.
+
+        Those of earlier runs are left to a retention policy, which must spare `live_folders`.
+        """
+        with _COMMITTING:
+            for table, write in self._own_writes:
+                live = {kept["folder"]: kept["live"] for kept in self._table(table)["writes"]}
+                dead = [part for part in write["parts"] if part not in live.get(write["folder"], ())]
+                for folder in self._folders(write, dead):
+                    self._files.delete(hadoop_path(self.spark, folder)[1], True)
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _folders(self, write: dict, parts: list[int]) -> list[str]:
+        whole = f"{self.folder}/{write['folder']}"
+        return [whole] if parts == write["parts"] else [f"{whole}/{PART}={part}" for part in parts]
+
+    def _table(self, table: str) -> dict:
+        if (found := self._current()["tables"].get(table)) is None:
+            raise MissingTableError(f"There is no table {table} in {self.folder}.")
+        return found
+
+    def _current(self) -> dict:
+        with _COMMITTING:
+            known = self._state["version"]
+            summary = known - known % _COMMITS_PER_SUMMARY
+            while self._files.exists(self._commit_file(summary + _COMMITS_PER_SUMMARY)):
+                summary += _COMMITS_PER_SUMMARY
+            if summary > known:
+                self._state = self._load(self._commit_file(summary))["state"]
+            while self._files.exists(path := self._commit_file(self._state["version"] + 1)):
+                self._state = _applied(self._state, self._load(path))
+            return self._state
+
+    def _try_commit(self, commit: dict) -> bool:
+        """Write the next commit file; False if another process has just taken its number."""
+        state = _applied(self._current(), commit)
+        if state["version"] % _COMMITS_PER_SUMMARY == 0:
+            commit = commit | {"state": state}
+        target = self._commit_file(state["version"])
+        draft = target.suffix(f".{uuid.uuid4().hex}")
+        output = self._files.create(draft, False)
         try:
-            output.write(json.dumps({"tag": tag, "writes": change.writes}).encode())
+            output.write(json.dumps(commit).encode())
         finally:
             output.close()
-        if not file_system.rename(draft, draft.suffix(".json")):
-            raise OSError(f"Could not commit {change.id} in {self.folder}.")
-
-    def data_folder(self, table: str, commit_id: str) -> str:
-        """Where one commit keeps its Parquet files for `table`."""
-        return f"{self.folder}/{table}/{_COMMIT}={commit_id}"
-
-    def live_folders(self, table: str) -> list[str]:
-        """The folders that `read` uses. A retention policy may remove the table's other ones."""
-        return [self.data_folder(table, write["id"]) for write in self._live_writes(table)]
-
-    def _live_writes(self, table: str) -> list[dict]:
-        every_write = (commit["writes"].get(table) for commit in self._commits())
-        writes = [write for write in every_write if write]
-        return writes[max((i for i, write in enumerate(writes) if write["replaces"]), default=0) :]
-
-    def _commits(self) -> list[dict]:
-        with self._listing:
-            self._read_new_commits()
-            return [self._known[name] for name in sorted(self._known)]
-
-    def _read_new_commits(self) -> None:
-        file_system, pattern = hadoop_path(self.spark, f"{self.folder}/_commits/*.json")
-        listed = file_system.globStatus(pattern) or []
-        count = len(listed)
-        for index in reversed(range(count)):
-            if len(self._known) == count:
-                break
-            path = listed[index].getPath()
-            if (name := path.getName()) not in self._known:
-                source = file_system.open(path)
-                try:
-                    self._known[name] = json.loads(source.readAllBytes())
-                finally:
-                    source.close()
+        if not self._files.exists(target) and self._files.rename(draft, target):
+            return True
+        if not self._files.exists(target):
+            raise OSError(f"Could not commit in {self.folder}.")
+        return False
+
+    def _commit_file(self, version: int) -> Any:
+        return self._log.suffix(f"/{version:010d}.json")
+
+    def _load(self, path: Any) -> dict:
+        source = self._files.open(path)
+        try:
+            return json.loads(source.readAllBytes())
+        finally:
+            source.close()
 
 
 class Transaction:
     """Writes that become visible together. Each returns its own rows as they were stored."""
 
-    def __init__(self, store: Store, commit_id: str):
+    def __init__(self, store: Store):
         self.store = store
-        self.id = commit_id
-        self.writes: dict[str, dict] = {}
+        self.changes: dict[str, dict] = {}
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Add rows, creating the table if need be. Appending them again adds them again."""
-        return self._write(table, rows, partition_by)
+        return self._write(table, rows, layout, replaces="nothing")
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace the table's schema and rows."""
-        return self._write(table, rows, partition_by, replaces=True)
-
-    def merge(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace all stored rows of the `key` values found in `rows`, and keep the others.
+        return self._write(table, rows, layout, replaces="all")
 
-        Only `rows` is written. Replacing the table by what `read` gives folds the merges in.
-        """
-        counted, size = observed(rows, size="count(*)")
-        stored = self._write(table, counted)
-        self.writes[table] |= {"key": list(key), "rows": size.get["size"]}
-        return stored
+    def replace_parts(
+        self, table: str, rows: DataFrame, layout: Layout, parts: Collection[int]
+    ) -> DataFrame:
+        """Put `rows` in the place of what `read(table, layout, parts)` gives, and keep the rest."""
+        return self._write(table, rows, layout, replaces=sorted(parts))
 
     def _write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), replaces: bool = False
+        self, table: str, rows: DataFrame, layout: Layout | None, replaces: str | list[int]
     ) -> DataFrame:
-        folder = self.store.data_folder(table, self.id)
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        fields = rows.schema.jsonValue()["fields"]
-        self.writes[table] = {"id": self.id, "replaces": replaces, "key": [], "fields": fields}
-        return self.store.spark.read.schema(rows.schema).parquet(folder)
-
-
-def _without_superseded(rows: DataFrame, key: Sequence[str], merges: list[dict]) -> DataFrame:
-    """Drop the rows whose key a later one of the `merges` has written again."""
-    commit_no = f"bigint(substring_index({_COMMIT}, '-', 1))"
-    newest = (
-        rows.where(F.col(_COMMIT).isin([merge["id"] for merge in merges]))
-        .groupBy(*(F.col(name).alias(f"_merged_{name}") for name in key))
-        .agg(F.expr(f"max({commit_no}) AS _merged_in"))
-    )
-    if [rows.schema[name].dataType for name in key] == [DateType()]:
-        newest = F.broadcast(newest)  # At most one row per calendar day.
-    else:
-        newest = broadcast_if_small(newest, sum(merge["rows"] for merge in merges))
-    same_key = " AND ".join(f"{name} <=> _merged_{name}" for name in key)
-    return rows.join(newest, F.expr(f"{same_key} AND {commit_no} < _merged_in"), "left_anti")
+        store, schema = self.store, rows.drop(PART).schema
+        if replaces != "all" and store.has_table(table):
+            _check_types(table, store.schema(table), schema)
+        folder = f"_versions/{table}/{uuid.uuid4().hex}"
+        path, parts = f"{store.folder}/{folder}", [0]
+        if layout is None:
+            rows.write.parquet(path)
+        else:
+            (rows if PART in rows.columns else layout.gather(rows)).write.parquet(path, None, PART)
+            files, pattern = hadoop_path(store.spark, path)
+            names = [entry.getPath().getName() for entry in files.listStatus(pattern)]
+            parts = sorted(int(name.partition("=")[2]) for name in names if name.startswith(PART))
+        write = {"folder": folder, "layout": layout and layout.part, "parts": parts, "live": parts}
+        fields = {field.name.lower(): field.jsonValue() for field in schema}
+        self.changes[table] = {"write": write, "fields": fields, "replaces": replaces}
+        return store._scan([path], schema)
+
+
+def _check_types(table: str, stored: StructType, new: StructType) -> None:
+    known = {field.name.lower(): field.dataType.simpleString() for field in stored}
+    for field in new:
+        kind = field.dataType.simpleString()
+        if (held := known.get(field.name.lower(), kind)) != kind:
+            raise SchemaClashError(f"{table}.{field.name} holds {held}, not {kind}.")
+
+
+def _applied(state: dict, commit: dict) -> dict:
+    """The state of a store after one more commit."""
+    version, tables = state["version"] + 1, dict(state["tables"])
+    for table, change in commit["changes"].items():
+        new, replaces = change["write"] | {"version": version}, change["replaces"]
+        is_fresh = replaces == "all" or table not in tables
+        fields, writes = ({}, []) if is_fresh else (tables[table]["fields"], tables[table]["writes"])
+        if isinstance(replaces, list):
+            writes = [
+                write | {"live": [part for part in write["live"] if part not in replaces]}
+                for write in writes
+                if write["layout"] == new["layout"]
+            ]
+        live = [write for write in (*writes, new) if write["live"]]
+        tables[table] = {"fields": fields | change["fields"], "writes": live}
+    return {"version": version, "tables": tables, "notes": state["notes"] | commit["notes"]}

@@ -1,96 +1,101 @@
-"""CSV files that each have their own header.
+"""CSV files that each have their own header, split by built-in functions.
 
 Spark's CSV reader applies one header to all files, and cannot tell an empty field from a missing
-one or report surplus fields. So only the splitting into fields is done in Python.
+one or report surplus fields. The grammar here: CR, LF and CRLF end a record, and blank lines are
+skipped. A quote is special only at the start of a field, and is doubled inside one that it opened.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Callable, Iterator, Sequence
-from itertools import islice, zip_longest
+import json
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import try_integer, try_number
-from kerbline.operators.columns import discover_names, distinct_names, name_positions
-from kerbline.operators.unpack import unpack
-from kerbline.sources.large_csv import FIRST_RECORD
+from kerbline.functions.text import quoted
+from kerbline.operators.columns import OTHER_FIELDS, distinct_names, widest_columns
 
-_LONGEST_FIELD = 2**31 - 1
-_VALUES_PER_ROW = 1_000
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf"""r',((?:{_OPENED}"?)?+[^,]*+)'"""
+_QUOTED_FIELD = r"""r'(?s)"((?:[^"]++|"")*+)"?(.*)'"""
+_LEFT_OPEN = rf"""r'\A(?:[^"]++|(?<=[^,\r\n])"|{_OPENED}")*+"'"""
 
+RECORD = rf"""r'(?:[^"\r\n]++|(?<![^,\r\n]){_OPENED}"?|")++'"""
 
-def _open(body: str) -> tuple[list[str], Iterator[list[str]]]:
-    """The header and the records of a file. Quotes are doubled and blank lines skipped."""
-    csv.field_size_limit(_LONGEST_FIELD)
-    text = io.TextIOWrapper(io.BytesIO(body.encode()), "utf-8", newline="")
-    lines = filter(None, csv.reader(text))
-    return next(lines, []), lines
 
+def ends_in_quotes(text: str) -> str:
+    """SQL for whether the SQL `text`, which starts with a record, leaves a quoted field open."""
+    return f"""(contains({text}, '"') AND {text} RLIKE {_LEFT_OPEN})"""
 
-def csv_headers(files: DataFrame) -> DataFrame:
-    """One row per file and `column_name` in its header."""
 
-    def split(body: str) -> Iterator[tuple]:
-        return ((name,) for name in _open(body)[0])
+def _fields_of(record: str) -> str:
+    inside, after = (f"regexp_extract(field, {_QUOTED_FIELD}, {group})" for group in (1, 2))
+    unquoted = f"""if(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
+    by_pattern = f"transform(regexp_extract_all(',' || {record}, {_FIELD}), field -> {unquoted})"
+    return f"""if(contains({record}, '"'), {by_pattern}, split({record}, ','))"""
+
 
-    return unpack(files, ["body"], split, "column_name string")
+def csv_headers(files: DataFrame) -> DataFrame:
+    """Each `column_name` of each file's header. The rest of a file is not parsed."""
+    headers = files.selectExpr(f"regexp_extract(body, {RECORD}, 0) AS header").where("header != ''")
+    return headers.selectExpr(f"explode({_fields_of('header')}) AS column_name")
 
 
 def csv_records(
     files: DataFrame,
-    names: Sequence[str],
-    rename: Callable[[str], str] = str,
-    missing: str | None = None,
-    with_header: bool = False,
+    columns: Mapping[str, str],
+    lower_case: bool = False,
+    padded: Collection[str] = (),
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """One row per record: 0-based `record_no`, `surplus_fields`, and a text column per name.
+    """One row per record, with its 0-based `record_no` and the text `columns` by header name.
 
-    Fields go by their header name after `rename`; of two equal names the last counts. A name that
-    the header lacks gives null, and one beyond the end of a short record gives `missing`.
-    `surplus_fields` lists the fields beyond the header, and is null if there are none.
-    `with_header` adds `header`, which lists the header's names on each file's first record.
+    Of two equal header names the last counts. A name that the header lacks gives null, and so does
+    one beyond the end of a short record, unless it is `padded` with ''. Names without a column are
+    in the map `other_fields`, and fields beyond the header in `surplus_fields`; both are null if
+    empty. A record is `unclosed` if the file ends in its quotes. With `keep_empty`, a file without
+    records gives one row of nulls.
     """
+    carried = [quoted(name) for name in files.columns if name != "body"]
+    header = "lower(get(_records, 0))" if lower_case else "get(_records, 0)"
+    slot = "name -> int(size(_header) - nullif(array_position(reverse(_header), name), 0))"
+    explode = "posexplode_outer" if keep_empty else "posexplode"
+    others = "map_from_arrays(_others, transform(_other_slots, slot -> get(_fields, slot)))"
 
-    def split(body: str) -> Iterator[tuple]:
-        header, records = _open(body)
-        width = len(header)
-        place = {rename(name): i for i, name in enumerate(header)}
-        wanted = [place.get(name, -1) for name in names]
-        for record_no, fields in enumerate(records):
-            padded = fields + [missing] * (width - len(fields)) + [None]
-            first = None if record_no or not with_header else list(place)
-            yield record_no, fields[width:] or None, first, [padded[i] for i in wanted]
+    def value(i: int, name: str) -> str:
+        found = f"get(_fields, _slots[{i}])"
+        return f"nvl2(_slots[{i}], coalesce({found}, ''), NULL)" if name in padded else found
 
-    lists = ", ".join(f"{name} array<string>" for name in ("surplus_fields", "header", "_fields"))
-    records = unpack(files, ["body"], split, f"record_no bigint, {lists}")
-    if FIRST_RECORD in files.columns:
-        in_file = F.col("record_no") + F.col(FIRST_RECORD)
-        records = records.withColumn("record_no", in_file).drop(FIRST_RECORD)
-    return name_positions(records if with_header else records.drop("header"), "_fields", names)
+    return (
+        files.selectExpr(*carried, f"regexp_extract_all(body, {RECORD}, 0) AS _records")
+        .selectExpr("*", f"{_fields_of(header)} AS _header")
+        .withColumn("_names", F.from_json(F.lit(json.dumps(list(columns))), "array<string>"))
+        .selectExpr("*", "array_except(_header, _names) AS _others", "size(_header) AS _width")
+        .selectExpr("*", f"transform(_names, {slot}) _slots", f"transform(_others, {slot}) _other_slots")
+        .selectExpr("*", f"{explode}(slice(_records, 2, size(_records))) AS (record_no, _record)")
+        .selectExpr("*", f"{_fields_of('_record')} AS _fields")
+        .selectExpr(
+            *carried,
+            "bigint(record_no)",
+            "if(size(_fields) > _width, slice(_fields, _width + 1, size(_fields)), NULL) surplus_fields",
+            f"{ends_in_quotes('_record')} AS unclosed",
+            *(f"{value(i, name)} AS {quoted(columns[name])}" for i, name in enumerate(columns)),
+            f"if(size(_others) > 0, {others}, NULL) AS {OTHER_FIELDS}",
+        )
+    )
 
 
 def csv_documents(files: DataFrame) -> DataFrame:
     """One row per record: `record_no`, `surplus_fields`, and a `document` of fields by name."""
-
-    def split(body: str) -> Iterator[tuple]:
-        header, records = _open(body)
-        for record_no, fields in enumerate(records):
-            yield record_no, fields[len(header) :] or None, dict(zip(header, fields))
-
-    schema = "record_no bigint, surplus_fields array<string>, document map<string, string>"
-    return unpack(files, ["body"], split, schema)
+    return csv_records(files, {}).drop("unclosed").withColumnRenamed(OTHER_FIELDS, "document")
 
 
 def scan_csv_strings(files: DataFrame) -> DataFrame:
-    """All records as text, with a column for every name found in any header."""
-    found = discover_names(csv_headers(files.select("body")))
-    taken = [*files.columns, "record_no", "surplus_fields"]
-    column_of = dict(zip(found, distinct_names(taken + found)[len(taken) :]))
-    return csv_records(files, list(column_of.values()), rename=column_of.get)
+    """All records as text, with the `widest_columns` among the names of all headers."""
+    names, is_all = widest_columns(csv_headers(files).groupBy("column_name").count(), "count")
+    return _as_table(files, {name: None for name, _ in names}, is_all)
 
 
 def infer_csv_types(files: DataFrame) -> DataFrame:
@@ -99,27 +104,18 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
     Values are trimmed of spaces, and empty ones do not count. The types are bigint, double and
     string; a column without values is a string.
     """
-
-    def split(body: str) -> Iterator[tuple]:
-        header, records = _open(body)
-        yield from ((name, ()) for name in header)
-        while chunk := list(islice(records, _VALUES_PER_ROW)):
-            columns = islice(zip_longest(header, *chunk, fillvalue=""), len(header))
-            yield from {column[0]: column[1:] for column in columns}.items()
-
-    schema = "column_name string, fields array<string>"
-    columns = unpack(files.select("body"), ["body"], split, schema)
     inferred_type = """
         CASE WHEN value_count = 0 OR numbers < value_count THEN 'string'
              WHEN integers < value_count THEN 'double'
              ELSE 'bigint' END"""
     return (
-        columns.selectExpr("column_name", "explode_outer(fields) AS field")
+        csv_records(files.select("body"), {}, keep_empty=True)
+        .selectExpr("record_no", f"explode({OTHER_FIELDS}) AS (column_name, field)")
         .selectExpr("*", "nullif(trim(field), '') AS value")
         .withColumns({"integer": try_integer("value"), "number": try_number("value")})
         .groupBy("column_name")
         .agg(
-            F.expr("count(field) AS record_count"),
+            F.expr("count(record_no) AS record_count"),
             F.expr("count(value) AS value_count"),
             F.expr("count(integer) AS integers"),
             F.expr("count(number) AS numbers"),
@@ -138,13 +134,24 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
 
 
 def scan_csv_inferred(files: DataFrame, types: DataFrame) -> DataFrame:
-    """All records as one table with the `types` that `infer_csv_types` found.
+    """All records as one table with the `types` that `infer_csv_types` found."""
+    found, is_all = widest_columns(types, "record_count")
+    kinds = {column.column_name: column.inferred_type for column in found}
+    return _as_table(files, kinds, is_all).drop("surplus_fields")
+
+
+def _as_table(files: DataFrame, types: dict[str, str | None], is_all: bool) -> DataFrame:
+    """The records with a column for each name, untouched if its type is None.
 
-    Header names that Spark could not tell apart get a number: `N` and `n` become `N` and `n_2`.
+    Names that Spark could not tell apart get a number: `N` and `n` become `N` and `n_2`.
     """
-    columns = dict(discover_names(types.select(F.struct("column_name", "inferred_type"))))
-    slot = {name: f"_{i}" for i, name in enumerate(columns)}
-    typed = [f"cast(nullif(trim({slot[name]}), '') AS {kind})" for name, kind in columns.items()]
-    carried = [*(name for name in files.columns if name != "body"), "record_no"]
-    records = csv_records(files, list(slot.values()), rename=slot.get)
-    return records.selectExpr(*carried, *typed).toDF(*distinct_names([*carried, *columns]))
+    taken = [*files.columns, "record_no", "surplus_fields", OTHER_FIELDS]
+    slots = {name: f"_{i}" for i, name in enumerate(types)}
+    records = csv_records(files, slots).drop("unclosed", *([OTHER_FIELDS] if is_all else []))
+    casts = {
+        slots[name]: F.expr(f"cast(nullif(trim({slots[name]}), '') AS {kind})")
+        for name, kind in types.items()
+        if kind
+    }
+    names = dict(zip(slots.values(), distinct_names([*taken, *types])[len(taken) :]))
+    return records.withColumns(casts).toDF(*(names.get(name, name) for name in records.columns))

@@ -1,8 +1,8 @@
 """Downloads as tables with one row per file.
 
 A file has `load_date`, `file_name` and its content: `body` for text, else `file_bytes`. Its
-`file_id` gives the order of arrival; files from a folder have none until they are numbered. Each
-file brings its own header and is accepted or rejected whole, so it is the unit of parallel work.
+`file_id` gives the order of arrival; files from a folder have none until they are numbered. A text
+file from a folder is named by its whole path, and its `stamp` changes when it is written again.
 """
 
 from __future__ import annotations
@@ -10,42 +10,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators.ordering import position_in_group
-from kerbline.session import broadcast_if_small, materialize_measured
+from kerbline.session import broadcast_if_small, materialize_measured, part_bytes
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_PARTS_IN_A_WHOLE_FILE = 4
+
+# A filter on a column made from `_metadata` skips files without opening them.
+_MODIFIED = "_metadata.file_modification_time"
+_LOAD_DATE = f"date_from_unix_date(int(unix_seconds({_MODIFIED}) div 86400)) AS load_date"
+_BASE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
+_TEXT_FILE = [_LOAD_DATE, "path AS file_name", f"length || '@' || unix_millis({_MODIFIED}) AS stamp"]
+_UNMARKED = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
+_BODY = f"make_valid_utf8(cast({_UNMARKED} AS string)) AS body"
 
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of files, or a `.parquet` table that has one row per file."""
     if _is_table(path):
         return spark.read.parquet(path)
-    return _described(spark.read.format("binaryFile").load(path))
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr(_LOAD_DATE, _BASE_NAME, "content AS file_bytes")
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_binary_files`, for UTF-8 text with or without a byte order mark."""
-    files = read_binary_files(spark, path)
-    return files if _is_table(path) else _decoded(files)
+    """Like `read_binary_files`, for UTF-8 text with or without a byte order mark.
 
-
-def read_csv_files(spark: SparkSession, path: str, whole_up_to: int = 256 * 2**20) -> DataFrame:
-    """Like `read_text_files`, but a file of more bytes is left to `split_large_csv`.
-
-    Such a file has a null `body`, and its address in `unread`.
+    A file too large for one task has a null `body` and its address in `unread`, for `large_files`.
     """
     if _is_table(path):
         return spark.read.parquet(path)
-    files = spark.read.format("binaryFile").load(path)
-    address = "struct(path, _metadata.file_path AS uri) AS unread"
-    small = _decoded(_described(files.where(f"length <= {whole_up_to}")))
-    large = _described(files.where(f"length > {whole_up_to}"), address).drop("file_bytes")
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    limit = _PARTS_IN_A_WHOLE_FILE * part_bytes(spark)
+    small = files.where(f"length <= {limit}").selectExpr(*_TEXT_FILE, _BODY)
+    large = files.where(f"length > {limit}").selectExpr(*_TEXT_FILE, "_metadata.file_path AS unread")
     return small.unionByName(large, allowMissingColumns=True)
 
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The text files of a folder as a stream, the oldest first."""
+    """The text files of a folder as a stream, the oldest first. Each is read whole."""
     source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _decoded(_described(source.option("maxFilesPerTrigger", files_per_batch).load(folder)))
+    files = source.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return files.selectExpr(*_TEXT_FILE, _BODY)
 
 
 def number_files(files: DataFrame, first_id: int = 0) -> DataFrame:
@@ -60,20 +66,3 @@ def number_files(files: DataFrame, first_id: int = 0) -> DataFrame:
 
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
-
-
-def _described(files: DataFrame, *others: str) -> DataFrame:
-    # A filter on a column made from `_metadata` skips files without opening them.
-    days = "int(unix_seconds(_metadata.file_modification_time) div 86400)"
-    return files.selectExpr(
-        f"date_from_unix_date({days}) AS load_date",
-        "substring_index(path, '/', -1) AS file_name",
-        "content AS file_bytes",
-        *others,
-    )
-
-
-def _decoded(files: DataFrame) -> DataFrame:
-    unmarked = "if(startswith(file_bytes, X'EFBBBF'), substring(file_bytes, 4), file_bytes)"
-    body = f"make_valid_utf8(cast({unmarked} AS string)) AS body"
-    return files.selectExpr("load_date", "file_name", body)

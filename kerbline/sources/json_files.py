@@ -15,30 +15,30 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.columns import discover_names, name_positions
+from kerbline.operators.columns import OTHER_FIELDS, name_positions, widest_columns
 from kerbline.operators.unpack import unpack
 
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
-class _Number(str):
-    """A JSON number as it was written."""
+class _Verbatim(str):
+    """JSON text that needs no quotes: punctuation, or a number as it was written."""
 
 
-def envelope_entries(files: DataFrame, field: str = "data", width: int | None = None) -> DataFrame:
+def envelope_entries(files: DataFrame, field: str = "data", keep_empty: bool = False) -> DataFrame:
     """One row per entry of each file's top-level `field` array: `record_no` and its `cells`.
 
-    With `width`, the cells after that many are not read.
+    With `keep_empty`, a readable file without entries gives one row whose `record_no` is -1.
     """
 
     def entries(root: Any) -> Any:
         return root.get(field) if isinstance(root, dict) else None
 
     def cells(entry: list, text: Callable) -> list:
-        return [text(cell) for cell in entry[:width]]
+        return list(map(text, entry))
 
-    return _records(files, entries, list, cells, "cells array<string>")
+    return _records(files, entries, list, cells, "cells array<string>", keep_empty)
 
 
 def json_documents(files: DataFrame) -> DataFrame:
@@ -71,25 +71,39 @@ def unreadable(records: DataFrame) -> DataFrame:
 
 
 def widen_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The `keep` columns, then one column for each key found in any `document`, in key order."""
-    keys = discover_names(documents.selectExpr("explode(map_keys(document))"))
-    document = F.col("document")
-    return documents.select(*keep, *(document[key] for key in keys)).toDF(*keep, *keys)
+    """The `keep` columns, then the `widest_columns` among the keys of every `document`."""
+    keys = documents.selectExpr("explode(map_keys(document)) AS column_name")
+    found, is_all = widest_columns(keys.groupBy("column_name").count(), "count")
+    names, document = [name for name, _ in found], F.col("document")
+    columns = [document[name] for name in names]
+    if not is_all:
+        columns.append(F.map_filter(document, lambda key, _: ~key.isin(names)))
+        names.append(OTHER_FIELDS)
+    return documents.select(*keep, *columns).toDF(*keep, *names)
 
 
 def _records(
-    files: DataFrame, find: Callable, kind: type, convert: Callable, column: str
+    files: DataFrame,
+    find: Callable,
+    kind: type,
+    convert: Callable,
+    column: str,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Unpack the array that `find` picks from each file, if all its items are of the `kind`."""
 
     def split(body: str) -> Iterator[tuple]:
         try:
-            root = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+            root = json.loads(
+                body, parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse
+            )
         except (ValueError, RecursionError):
             root = None
         items = find(root)
         if not isinstance(items, list) or not all(isinstance(item, kind) for item in items):
             return iter([(None, None)])
+        if keep_empty and not items:
+            return iter([(-1, None)])
         text = _as_valid_text if _SURROGATE_ESCAPE.search(body) else _as_text
         return enumerate(convert(item, text) for item in items)
 
@@ -110,10 +124,21 @@ def _as_valid_text(value: Any) -> str | None:
 
 
 def _as_json(value: Any) -> str:
-    if isinstance(value, str):
-        return value if isinstance(value, _Number) else json.encoder.encode_basestring(value)
-    if isinstance(value, list):
-        return "[" + ",".join(map(_as_json, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_as_json(k)}:{_as_json(v)}" for k, v in value.items()) + "}"
-    return "null" if value is None else str(value).lower()
+    """Compact JSON text. A stack takes the place of recursion, so any depth will do."""
+    written, waiting, comma, colon = [], [value], _Verbatim(","), _Verbatim(":")
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, str):
+            is_verbatim = isinstance(value, _Verbatim)
+            written.append(value if is_verbatim else json.encoder.encode_basestring(value))
+        elif isinstance(value, list):
+            written.append("[")
+            inside = [piece for item in value for piece in (comma, item)]
+            waiting += [_Verbatim("]"), *inside[:0:-1]]
+        elif isinstance(value, dict):
+            written.append("{")
+            inside = [piece for key, item in value.items() for piece in (comma, key, colon, item)]
+            waiting += [_Verbatim("}"), *inside[:0:-1]]
+        else:
+            written.append("null" if value is None else str(value).lower())
+    return "".join(written)

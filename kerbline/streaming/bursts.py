@@ -1,9 +1,9 @@
 """Bursts of crashes on one street, kept current however late a row comes.
 
 Spark's session windows need a watermark or a full rewrite of the result, and they merge a street
-in one task. Here time is cut into slots as long as the allowed gap, so all rows of a slot are in
-one burst and bursts are runs of slots. A street has a bounded number of slots however many rows
-it has, and reports are counted again only in the bursts that a batch touches.
+in one task. Here every stored sighting carries the span of its burst. A batch looks up the bursts
+next to its rows and works out only those again, so it reads and writes only their parts of the
+table, and a busy street is split over tasks.
 """
 
 from __future__ import annotations
@@ -13,86 +13,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.text import is_filled
+from kerbline.operators.ordering import previous_in_group, total_before
 from kerbline.operators.skew import salted_join
-from kerbline.session import materialize_measured, run_together
+from kerbline.session import broadcast_if_small, materialize, materialize_measured
+from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store
 from kerbline.streaming.commits import Trigger, start_stream
 
-_SLOTS = "burst_slots"
 _SIGHTINGS = "burst_sightings"
 
-_SLOT = ["street_name", "slot"]
+_STREET = ["street_name"]
+_IN_ORDER = ["crash_date", "crash_record_id"]
+_BURST = [*_STREET, "first_crash", "last_crash"]
 
 
 def keep_crash_bursts(
     crashes: DataFrame, store: Store, gap_minutes: int = 30, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Keep the runs of crashes on a street that follow each other within `gap_minutes`.
-
-    Each slot is stored with its time span. A burst's first slot also holds the burst's end and
-    its number of reports, and loses them when a late row joins the burst to an earlier one.
-    """
+    """Keep the runs of crashes on a street that follow each other within `gap_minutes`."""
+    layout, gap = by_time(store.spark, "crash_date"), f"INTERVAL {gap_minutes} MINUTES"
+    # Slots are as long as the gap, so a row can join only bursts in its own slot or a neighbour.
     minute = "1440L * unix_date(date(crash_date)) + 60 * hour(crash_date) + minute(crash_date)"
-    sightings = (
-        crashes.where(is_filled("street_name", "crash_record_id"))
-        .where("crash_date IS NOT NULL")
-        .select("street_name", "crash_record_id", "crash_date")
-        .withColumn("slot", F.expr(f"floor(({minute}) / {gap_minutes})"))
-    )
+    slot = f"floor(({minute}) / {gap_minutes})"
 
-    def commit_batch(batch: DataFrame, tag: str) -> None:
-        spans = batch.groupBy(_SLOT).agg(
-            F.expr("min(crash_date) AS earliest"), F.expr("max(crash_date) AS latest")
-        )
-        streets = spans.select("street_name").distinct()
-        known = store.read_or_empty(_SLOTS, spans).join(streets, "street_name", "left_semi")
-        touched, size = materialize_measured(
-            _touched_bursts(spans, known.select(spans.columns), gap_minutes), slots="count(*)"
-        )
-        new = batch.select(*_SLOT, "crash_record_id")
-        seen = new.union(store.read_or_empty(_SIGHTINGS, new))
-        reports = (
-            salted_join(seen, touched, _SLOT, lookup_rows=size["slots"])
-            .groupBy("street_name", F.col("first_slot").alias("slot"))
-            .agg(
-                F.expr("max(latest) AS last_crash"),
-                F.expr("count(DISTINCT crash_record_id) AS reports"),
-            )
-        )
-        slots = touched.select(spans.columns).join(reports, _SLOT, "left")
-        with store.transaction(tag) as change:
-            run_together(
-                store.spark,
-                lambda: change.merge(_SLOTS, slots, _SLOT),
-                lambda: change.append(_SIGHTINGS, new.distinct()),
+    def parts_from(first: str, last: str, rows: DataFrame) -> set[int]:
+        days = f"explode(sequence(date({first}), date({last}))) AS crash_date"
+        return layout.parts_of(rows.selectExpr(days))
+
+    def commit_batch(batch: DataFrame, notes: dict) -> None:
+        sightings, found = materialize_measured(batch.distinct(), size="count(*)")
+        with store.transaction(notes) as change:
+            if not store.has_table(_SIGHTINGS):
+                change.append(_SIGHTINGS, _with_bursts(sightings, found["size"], gap), layout)
+                return
+            parts = parts_from(f"crash_date - {gap}", f"crash_date + {gap}", sightings)
+            near = sightings.selectExpr(*_STREET, f"explode(sequence({slot} - 1, {slot} + 1)) slot")
+            bound, slotted = 3 * found["size"], store.read(_SIGHTINGS, layout, parts)
+            neighbours = slotted.withColumn("slot", F.expr(slot)).join(
+                broadcast_if_small(near.distinct(), bound), near.columns, "left_semi"
             )
+            touched = materialize(neighbours.select(_BURST).distinct())
+            parts |= parts_from("first_crash", "last_crash", touched)
 
-    return start_stream(sightings, store, "crash_bursts", commit_batch, trigger)
+            stored, touched = store.read(_SIGHTINGS, layout, parts), broadcast_if_small(touched, bound)
+            earlier = stored.join(touched, _BURST, "left_semi").select(sightings.columns)
+            members, found = materialize_measured(sightings.union(earlier).distinct(), size="count(*)")
+            rows = _with_bursts(members, found["size"], gap)
+            kept = stored.join(touched, _BURST, "left_anti")
+            change.replace_parts(_SIGHTINGS, rows.unionByName(kept), layout, parts)
+
+    usable = crashes.where(is_filled(*_STREET, "crash_record_id")).where("crash_date IS NOT NULL")
+    return start_stream(usable.select(*_STREET, *_IN_ORDER), store, _SIGHTINGS, commit_batch, trigger)
 
 
 def read_crash_bursts(store: Store, min_reports: int = 3) -> DataFrame:
     """The stored bursts that have at least `min_reports` distinct reports."""
-    bursts = store.read(_SLOTS).where(F.col("reports") >= min_reports)
-    return bursts.selectExpr("street_name", "earliest AS first_crash", "last_crash", "reports")
-
-
-def _touched_bursts(new: DataFrame, known: DataFrame, gap_minutes: int) -> DataFrame:
-    """The slots of every burst that holds a new slot, each with the burst's `first_slot`."""
-    in_order = "PARTITION BY street_name ORDER BY slot"
-    continues = f"earliest <= lag(latest) OVER ({in_order}) + INTERVAL {gap_minutes} MINUTES"
-    return (
-        new.selectExpr("*", "true AS is_new")
-        .union(known.selectExpr("*", "false"))
-        .repartition("street_name")
-        .groupBy(_SLOT)
-        .agg(
-            F.expr("min(earliest) AS earliest"),
-            F.expr("max(latest) AS latest"),
-            F.expr("bool_or(is_new) AS is_new"),
-        )
-        .selectExpr("*", f"if({continues}, NULL, slot) AS opens")
-        .selectExpr("*", f"max(opens) OVER ({in_order}) AS first_slot")
-        .selectExpr("*", "bool_or(is_new) OVER (PARTITION BY street_name, first_slot) AS touched")
-        .where("touched")
-        .select(*new.columns, "first_slot")
+    return store.read(_SIGHTINGS).where(F.col("reports") >= min_reports).select(*_BURST, "reports")
+
+
+def _with_bursts(sightings: DataFrame, size: int, gap: str) -> DataFrame:
+    """Add the span of each sighting's burst and, to the first of a burst, its `reports`."""
+    rows = previous_in_group(sightings, _STREET, _IN_ORDER, F.col("crash_date"), "before", size)
+    rows = rows.selectExpr("*", f"if(crash_date <= before + {gap}, 0L, 1L) AS opens")
+    rows = total_before(rows, _STREET, _IN_ORDER, "opens", "opened", size)
+    rows = rows.selectExpr("*", "opened + opens AS burst_no")
+    bursts = rows.groupBy(*_STREET, "burst_no").agg(
+        F.expr("min(crash_date) AS first_crash"),
+        F.expr("max(crash_date) AS last_crash"),
+        F.expr("count(DISTINCT crash_record_id) AS reports"),
+    )
+    return salted_join(rows, bursts, [*_STREET, "burst_no"], lookup_rows=size).selectExpr(
+        *sightings.columns, "first_crash", "last_crash", "if(opens = 1, reports, NULL) AS reports"
     )

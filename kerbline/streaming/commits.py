@@ -16,29 +16,24 @@ def start_stream(
     stream: DataFrame,
     store: Store,
     job: str,
-    commit_batch: Callable[[DataFrame, str], object],
+    commit_batch: Callable[[DataFrame, dict], object],
     trigger: Trigger = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start, or restart, a stream that hands each micro-batch and a tag to `commit_batch`.
+    """Start, or restart, a stream that hands each micro-batch and notes to `commit_batch`.
 
-    `commit_batch` must make all its changes in one transaction with that tag. Spark replays a batch
-    that was under way at a stop, and the tag shows whether it had already been committed. The
-    checkpoint lives in the store. `trigger` holds arguments for `DataStreamWriter.trigger`; by
+    `commit_batch` must make all its changes in one transaction with those notes. Spark replays a
+    batch that was under way at a stop, and the notes show whether it had already been committed.
+    The checkpoint lives in the store. `trigger` holds arguments for `DataStreamWriter.trigger`; by
     default the stream takes in what has arrived and ends.
     """
+    last_batch = f"{job}_last_batch"
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{job}:{batch_id}"
-        if store.has_commit(tag):
-            # Stateful operators save their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            commit_batch(batch, tag)
+        if store.note(last_batch) != batch_id:
+            commit_batch(batch, {last_batch: batch_id})
 
     return (
         stream.writeStream.foreachBatch(commit_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.folder}/_checkpoints/{job}")
         .trigger(**(trigger or {"availableNow": True}))
         .start()

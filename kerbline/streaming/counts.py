@@ -1,4 +1,7 @@
-"""Live counts by place. There is no watermark, because no row may be dropped for being late."""
+"""Live counts by place. There is no watermark, because no row may be dropped for being late.
+
+The state is in tables, of which a batch reads and replaces only the parts that it touches.
+"""
 
 from __future__ import annotations
 
@@ -15,8 +18,9 @@ from kerbline.operators.summaries import top_k
 from kerbline.plans.cleaning import with_place
 from kerbline.plans.reports import TOP
 from kerbline.schemas import LATE_AFTER_DAYS, SERVING_SINCE
-from kerbline.session import materialize, materialize_measured, run_together
+from kerbline.session import broadcast_if_small, materialize, materialize_measured, run_together
 from kerbline.sinks.keyed import stored_matches
+from kerbline.sinks.layout import by_key, by_time
 from kerbline.sinks.store import Store
 from kerbline.streaming.commits import Trigger, start_stream
 
@@ -31,23 +35,27 @@ _REPORT = "crash_record_id"
 def keep_place_day_counts(
     crashes: DataFrame, store: Store, areas: PolygonIndex, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Keep crashes and injuries per place and day. The state is one row for each such pair."""
-    dated = crashes.where("crash_date IS NOT NULL").withColumn("date_r", day_of("crash_date"))
-    counts = (
-        with_place(dated, areas, "date_r", "load_date", "injuries_total")
-        .groupBy("place", "date_r")
-        .agg(
-            F.expr("count(*) AS crashes"),
-            F.sum(coerce_int("injuries_total")).alias("injuries"),
-            F.expr(f"count_if(datediff(load_date, date_r) > {LATE_AFTER_DAYS}) AS late_crashes"),
+    """Keep crashes and injuries per place and day."""
+    layout, key = by_time(store.spark, "date_r"), ["place", "date_r"]
+
+    def commit_batch(batch: DataFrame, notes: dict) -> None:
+        added, found = materialize_measured(
+            with_place(batch, areas, "crash_seq", "date_r", "load_date", "injuries_total")
+            .groupBy(key)
+            .agg(
+                F.expr("count(*) AS crashes"),
+                F.sum(coerce_int("injuries_total")).alias("injuries"),
+                F.expr(f"count_if(datediff(load_date, date_r) > {LATE_AFTER_DAYS}) late_crashes"),
+            ),
+            parts=f"collect_set({layout.part})",
         )
-    )
+        both = added.union(store.read_or_empty(PLACE_DAY_COUNTS, added, layout, found["parts"]))
+        counts = both.groupBy(key).sum().toDF(*added.columns)
+        with store.transaction(notes) as change:
+            change.replace_parts(PLACE_DAY_COUNTS, counts, layout, found["parts"])
 
-    def commit_batch(changed: DataFrame, tag: str) -> None:
-        with store.transaction(tag) as change:
-            change.merge(PLACE_DAY_COUNTS, changed, key=["place", "date_r"])
-
-    return start_stream(counts, store, PLACE_DAY_COUNTS, commit_batch, trigger, "update")
+    dated = crashes.where("crash_date IS NOT NULL").withColumn("date_r", day_of("crash_date"))
+    return start_stream(dated, store, PLACE_DAY_COUNTS, commit_batch, trigger)
 
 
 def keep_top_crash_places(
@@ -63,17 +71,22 @@ def keep_top_crash_places(
     A newer version takes one off the place that its report counted for and adds one to its own,
     so a batch adjusts the stored totals instead of counting all reports again.
     """
+    layout = by_key(store.spark, _REPORT)
 
-    def commit_batch(batch: DataFrame, tag: str) -> None:
+    def commit_batch(batch: DataFrame, notes: dict) -> None:
         newest = first_per_key(batch.where(is_filled(_REPORT)), [_REPORT], F.desc("crash_seq"))
         counts_for = F.when(F.col("crash_date") >= wall_clock(since), F.col("place"))
-        arrived, size = materialize_measured(
+        arrived, found = materialize_measured(
             with_place(newest, areas, _REPORT, "crash_seq", "crash_date").select(
                 _REPORT, "crash_seq", counts_for.alias("place")
             ),
             reports="count(*)",
+            parts=f"collect_set({layout.part})",
         )
-        moves = _newer_than_stored(store, arrived, size["reports"])
+        stored = store.read_or_empty(_REPORT_PLACES, arrived, layout, found["parts"])
+        moves = materialize(_newer_than_stored(stored, arrived, found["reports"]))
+        moved = broadcast_if_small(moves.select(_REPORT), found["reports"])
+        current = moves.select(arrived.columns).union(stored.join(moved, _REPORT, "left_anti"))
         steps = moves.selectExpr("stack(2, place, 1L, old_place, -1L) AS (place, total_crashes)")
         totals = (
             steps.union(store.read_or_empty(_PLACE_TOTALS, steps))
@@ -81,10 +94,10 @@ def keep_top_crash_places(
             .agg(F.expr("sum(total_crashes) AS total_crashes"))
             .where("place IS NOT NULL AND total_crashes > 0")
         )
-        with store.transaction(tag) as change:
+        with store.transaction(notes) as change:
             run_together(
                 store.spark,
-                lambda: change.append(_REPORT_PLACES, moves.select(arrived.columns)),
+                lambda: change.replace_parts(_REPORT_PLACES, current, layout, found["parts"]),
                 lambda: change.replace(_PLACE_TOTALS, totals),
                 lambda: change.replace(TOP_PLACES, top_k(totals, "total_crashes", k, ["place"])),
             )
@@ -92,12 +105,7 @@ def keep_top_crash_places(
     return start_stream(crashes, store, TOP_PLACES, commit_batch, trigger)
 
 
-def _newer_than_stored(store: Store, arrived: DataFrame, reports: int) -> DataFrame:
+def _newer_than_stored(stored: DataFrame, arrived: DataFrame, reports: int) -> DataFrame:
     """The arrived versions that beat the stored ones, each with the `old_place` it counted for."""
-    if not store.has_table(_REPORT_PLACES):
-        return arrived.selectExpr("*", "string(NULL) AS old_place")
-    known = stored_matches(store.read(_REPORT_PLACES), arrived, [_REPORT], reports)
-    current = first_per_key(known, [_REPORT], F.desc("crash_seq"))
-    current = current.selectExpr(_REPORT, "crash_seq AS old_seq", "place AS old_place")
-    moves = arrived.join(current, _REPORT, "left").where("old_seq IS NULL OR crash_seq > old_seq")
-    return materialize(moves)
+    known = stored_matches(stored, arrived, [_REPORT], reports).toDF(_REPORT, "old_seq", "old_place")
+    return arrived.join(known, _REPORT, "left").where("old_seq IS NULL OR crash_seq > old_seq")

@@ -12,6 +12,7 @@ from kerbline.plans.datatable import locate_crashes
 from kerbline.plans.ingest import crash_rows, ingest_violations, record_in_ledger, with_file_ids
 from kerbline.plans.screening import screen_crash_files
 from kerbline.schemas import CRASHES, SERVING_SINCE
+from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store
 from kerbline.streaming.commits import Trigger, start_stream
 
@@ -27,11 +28,12 @@ def load_located_crashes(
 ) -> StreamingQuery:
     """Append the cleaned, located records of arriving crash files; the ledger lists rejections."""
 
-    def commit_batch(batch: DataFrame, tag: str) -> None:
+    def commit_batch(batch: DataFrame, notes: dict) -> None:
         intake = screen_crash_files(with_file_ids(store, CRASHES, batch))
-        located = locate_crashes(clean_crashes(crash_rows(intake), since), areas)
-        with store.transaction(tag) as change:
-            record_in_ledger(change, CRASHES, intake, change.append(LOCATED_CRASHES, located))
+        located = locate_crashes(clean_crashes(crash_rows(intake).drop("arrival"), since), areas)
+        with store.transaction(notes) as change:
+            written = change.append(LOCATED_CRASHES, located, by_time(store.spark, CRASHES.time))
+            record_in_ledger(change, CRASHES, intake, written)
 
     return start_stream(files, store, LOCATED_CRASHES, commit_batch, trigger)
 
@@ -43,7 +45,7 @@ def load_violations(files: DataFrame, staging: Store, trigger: Trigger = None) -
     the stream keeps no state.
     """
 
-    def commit_batch(batch: DataFrame, tag: str) -> None:
-        ingest_violations(staging, batch, tag)
+    def commit_batch(batch: DataFrame, notes: dict) -> None:
+        ingest_violations(staging, batch, notes=notes)
 
     return start_stream(files, staging, "violation_load", commit_batch, trigger)

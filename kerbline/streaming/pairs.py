@@ -1,8 +1,8 @@
 """Day-by-day pairing of two streams, either of which may run ahead.
 
 Every row gets its position in its day on arrival: the day's stored count plus its position in the
-batch. A pair is complete when both feeds have reached that position, and only then is the stored
-crash written again. The state is in tables, so a busy day is split over tasks as in the batch job.
+batch. The one stored table has a row for each position that either feed has reached. A batch reads
+and replaces only the parts of its own days, and a busy day is split over tasks as in the batch job.
 """
 
 from __future__ import annotations
@@ -16,17 +16,11 @@ from kerbline.functions.times import Moment, day_of, is_on
 from kerbline.operators.columns import filter_since
 from kerbline.operators.ordering import position_in_group
 from kerbline.schemas import SERVING_SINCE
-from kerbline.session import materialize_measured, run_together
-from kerbline.sinks.keyed import stored_matches
+from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store
 from kerbline.streaming.commits import Trigger, start_stream
 
-PAIRS = "pairs"
-_ARRIVALS = "pair_arrivals"
-_DAY_COUNTS = "pair_day_counts"
-
-_SLOT = ["date_r", "day_position"]
-_DAY_OF_FEED = ["date_r", "is_crash"]
+_POSITIONS = "day_positions"
 
 
 def keep_positional_pairs(
@@ -46,39 +40,46 @@ def keep_positional_pairs(
     violation_rows = filter_since(violations, "violation_date", since).select(
         F.lit(False), day_of("violation_date"), "entry_seq", coerce_int("violations")
     )
+    layout = by_time(store.spark, "date_r")
 
-    def commit_batch(batch: DataFrame, tag: str) -> None:
-        ones = batch.selectExpr(*_DAY_OF_FEED, "1L AS so_far")
-        counts = store.read_or_empty(_DAY_COUNTS, ones)
-        arrived, found = materialize_measured(
-            position_in_group(batch, _DAY_OF_FEED, ["seq"])
-            .join(F.broadcast(counts), _DAY_OF_FEED, "left")  # At most two rows per calendar day.
-            .selectExpr(*batch.columns, "coalesce(so_far, 0) + position AS day_position"),
-            size="count(*)",
-            days="collect_set(date_r)",
+    def commit_batch(batch: DataFrame, notes: dict) -> None:
+        sizes = dict(batch.groupBy("date_r").count().collect())  # One row per calendar day.
+        parts, touched = set(map(layout.part_on, sizes)), is_on("date_r", sizes)
+        arrived = position_in_group(
+            batch, ["date_r", "is_crash"], ["seq"], "day_position", max(sizes.values(), default=0)
+        ).selectExpr(
+            "date_r",
+            "day_position",
+            "if(is_crash, seq, NULL) AS crash_seq",
+            "if(is_crash, NULL, seq) AS entry_seq",
+            "violations",
         )
-        earlier = store.read_or_empty(_ARRIVALS, arrived).where(is_on("date_r", found["days"]))
-        waiting = stored_matches(earlier, arrived, _SLOT, found["size"])
-        counts = counts.union(ones).groupBy(_DAY_OF_FEED).agg(F.expr("sum(so_far) AS so_far"))
-        with store.transaction(tag) as change:
-            run_together(
-                store.spark,
-                lambda: change.merge(PAIRS, _pairs(arrived.unionByName(waiting)), ["crash_seq"]),
-                lambda: change.append(_ARRIVALS, arrived),
-                lambda: change.replace(_DAY_COUNTS, counts),
-            )
+        stored = store.read_or_empty(_POSITIONS, arrived, layout, parts)
+        rows = _continued(stored.where(touched), arrived).union(stored.where(~touched))
+        with store.transaction(notes) as change:
+            change.replace_parts(_POSITIONS, rows, layout, parts)
+
+    return start_stream(crash_rows.union(violation_rows), store, _POSITIONS, commit_batch, trigger)
+
 
-    return start_stream(crash_rows.union(violation_rows), store, PAIRS, commit_batch, trigger)
+def read_pairs(store: Store) -> DataFrame:
+    """Every stored crash with its partner so far."""
+    crashes = store.read(_POSITIONS).where("crash_seq IS NOT NULL")
+    return crashes.select("crash_seq", "date_r", "day_position", "entry_seq", "violations")
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
+def _continued(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The `stored` positions, with the `arrived` rows of each feed after that feed's last."""
+    so_far = stored.groupBy("date_r").agg(
+        F.expr("count(crash_seq) AS crashes"), F.expr("count(entry_seq) AS entries")
+    )
+    position = F.expr("day_position + coalesce(nvl2(crash_seq, crashes, entries), 0)")
     return (
-        rows.groupBy(_SLOT)
-        .agg(
-            F.expr("max(seq) FILTER (WHERE is_crash) AS crash_seq"),
-            F.expr("max(seq) FILTER (WHERE NOT is_crash) AS entry_seq"),
-            F.expr("max(violations) AS violations"),
-        )
-        .where("crash_seq IS NOT NULL")
-        .select("crash_seq", *_SLOT, "entry_seq", "violations")
+        arrived.join(F.broadcast(so_far), "date_r", "left")  # At most one row per calendar day.
+        .withColumn("day_position", position)
+        .select(stored.columns)
+        .union(stored)
+        .groupBy("date_r", "day_position")
+        .max("crash_seq", "entry_seq", "violations")
+        .toDF(*stored.columns)
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.operators.ordering import slices_in_order
-from kerbline.session import scratch_folder
+from kerbline.session import scratch_folder, shuffle_partitions, task_rows
 
 
 def replay(
@@ -17,9 +18,12 @@ def replay(
     """Feed whole tables to a streaming job in several deliveries, each table by its order column.
 
     `start` gets one file stream per table. It is started anew from its checkpoint for each
-    delivery and runs until it has caught up, so rows never overtake those of an earlier one.
+    delivery and runs until it has caught up, so rows never overtake those of an earlier one. There
+    are more `deliveries` where one would exceed a task's rows for each shuffle partition.
     """
     spark = tables[0][0].sparkSession
+    batch_rows = task_rows(spark) * shuffle_partitions(spark)
+    deliveries = max(deliveries, *(math.ceil(rows.count() / batch_rows) for rows, _ in tables))
     folders = [scratch_folder(spark, "landing") for _ in tables]
     streams = [
         spark.readStream.schema(rows.schema).parquet(folder)

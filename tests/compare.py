@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbline.queries.statements import statement_parts
+from kerbline.sinks.layout import PART
+from kerbline.sinks.store import Store
 
 
 def rows_of(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
@@ -66,3 +69,16 @@ def assert_matches_statement(result: DataFrame | pa.Table, data_dir: str, name:
     expected = pa.table(stated(data_dir, name).table(name))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
+
+
+@contextmanager
+def damaged_except(store: Store, parts: Collection[int]) -> Iterator[None]:
+    """Make all other parts of a store's tables unreadable for the length of a block."""
+    files = Path(store.folder).rglob(f"{PART}=*/*.parquet")
+    others = {f: f.read_bytes() for f in files if int(f.parent.name.split("=")[1]) not in parts}
+    assert others
+    for path in others:
+        path.write_bytes(b"damaged on purpose, so that reading it would fail")
+    yield
+    for path, content in others.items():
+        path.write_bytes(content)

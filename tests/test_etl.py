@@ -5,19 +5,25 @@ The files, sound and damaged, are made up for the tests.
 
 from __future__ import annotations
 
+import json
+import os
+import uuid
+
 import pytest
 
-from kerbline import cli
+from kerbline import cli, schemas
 from kerbline.operators.columns import MissingColumnsError
 from kerbline.operators.containment import PolygonIndex
 from kerbline.plans import datatable, ingest, reports, screening
+from kerbline.plans.audit import audit_datatable
 from kerbline.plans.etl import index_layer
-from kerbline.session import TASK_ROWS
+from kerbline.session import PART_BYTES, TASK_ROWS
+from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store
-from kerbline.sources.files import read_csv_files
+from kerbline.sources.files import read_text_files
 from tests import builders as build
 from tests.builders import TOWN, csv_body, day, envelope, text_files
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, damaged_except, rows_of
 from tests.conftest import configured
 
 CRASH_HEADER = """crash_record_id crash_date posted_speed_limit traffic_control_device
@@ -114,6 +120,23 @@ def test_from_downloads_to_reports(spark, tmp_path, capsys):
     assert cli.main(["sql", "SELECT count(*) n FROM datatable", *folders("serving", "output")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "output"))) == [(6,)]
 
+    stored_inputs = ["--layer=town", *folders("boundaries", "staging", "serving")]
+    serving.append("datatable", newest)
+    assert cli.main(["audit", *stored_inputs, f"--output={tmp_path / 'audit'}"]) == 0
+    findings = spark.read.parquet(str(tmp_path / "audit"))
+    assert rows_of(findings.select("date_r", "surplus_rows")) == [(day("2023-01-01"), 1)]
+    assert cli.main(["backfill", *stored_inputs, "--start=2023-01-01", "--end=2023-01-02"]) == 0
+    assert datatable.read_datatable(serving).count() == 6
+
+    # An embedded database inside Spark's own process.
+    url = f"--url=jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    from_database = Store(spark, str(tmp_path / "from-database"))
+    assert cli.main(["reports", url, f"--results={from_database.folder}"]) == 1
+    assert cli.main([*etl, "--incremental", url]) == 0
+    assert cli.main(["reports", url, f"--results={from_database.folder}"]) == 0
+    for name, report in reports.REPORTS.items():
+        assert_same_rows(from_database.read(name), report.run(datatable.read_datatable(serving)))
+
 
 def test_ready_made_jobs_run_from_the_command_line(spark, data_dir, capsys):
     assert cli.main(["jobs"]) == cli.main(["run", "crashes_by_weekday", "--data", data_dir]) == 0
@@ -144,36 +167,86 @@ def test_one_fault_rejects_its_file(spark, store, either_scale):
         ],
     )
     staged = store.read("crashes")
+    others = staged["other_fields"]["odd.${x}"], staged["other_fields"]["file_id"]
     assert_same_rows(
-        staged.select("crash_seq", "posted_speed_limit", "damage", "`odd.$_{x}`", "source_file_id"),
+        staged.select("crash_seq", "posted_speed_limit", "damage", *others),
         [(0, 5, "", "x", "y"), (1, 6, None, None, None), (2, None, "z", None, None)],
     )
     assert "<html>" not in staged.columns
 
 
-def test_a_large_file_loads_in_parts_as_it_would_whole(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr("kerbline.sources.large_csv._MAX_PART_BYTES", 3000)
-    texts = ["plain", 'a "b",', "two\r\n\r\nlines\n", "", '"\n"', "é"]
-    records = [{"crash_record_id": str(i), "damage": texts[i % 6]} for i in range(500)]
-    bodies = {
-        "0 small.csv": csv_body(records[:2]),
-        "1 [large].csv": "\N{BYTE ORDER MARK}\r\n" + csv_body(records).replace("é\r\n", "é\n\n"),
-        "2 faulty.csv": csv_body(records) + "one,too,many",
-        "3 stray quotes.csv": "DAMAGE\n" + 'a 5" dent\n' * 300,
-        "4 one stray quote.csv": 'DAMAGE\na 5" dent\n' + "scratch\n" * 900,
-    }
-    folder = tmp_path / "crashes"
-    folder.mkdir()
+def download(folder, bodies: dict[str, str]) -> None:
     for name, body in bodies.items():
+        (folder / name).parent.mkdir(exist_ok=True, parents=True)
         (folder / name).write_bytes(body.encode())
-    with configured(spark, {TASK_ROWS: "200", "spark.sql.files.maxPartitionBytes": "2000"}):
-        ingest.ingest_crashes(store, read_csv_files(spark, str(folder), whole_up_to=1000))
 
+
+def load_folders(store: Store, folder) -> tuple[ingest.LoadReport, ingest.LoadReport]:
+    feeds = (read_text_files(store.spark, f"{folder}/{name}") for name in ("csv", "json"))
+    return ingest.ingest_new_files(store, *feeds)
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {},
+        {PART_BYTES: "100", TASK_ROWS: "20", "spark.sql.files.maxPartitionBytes": "6000"},
+        {PART_BYTES: "300", TASK_ROWS: "5000"},
+    ],
+    ids=["whole", "small parts", "larger parts"],
+)
+def test_files_load_alike_whole_and_in_parts(spark, store, tmp_path, settings):
+    texts = ["plain", 'a "b",', "two\r\n\r\nlines\n", "", '"\n"', "é", '],["\\]']
+    damage = [*texts * 30, "long\n" * 700]
+    body = csv_body([{"crash_record_id": "r", "damage": text} for text in damage])
+    crash_files = {
+        "0 [marked].csv": ("\N{BYTE ORDER MARK}\r\n" + body.replace("é\r\n", "é\n\n"), damage),
+        "1 old line ends.csv": ("DAMAGE\r" + 'x\r"y\rz"\r' * 200, ["x", "y\rz"] * 200),
+        "2 stray quotes.csv": ("DAMAGE\n" + 'a 5" dent\n' * 301, ['a 5" dent'] * 301),
+        "3 faulty.csv": (body + "one,too,many", f"surplus_fields in record {len(damage)}"),
+        "4 unclosed.csv": ('DAMAGE\nx\n"dent\n' + "scratch\n" * 300, "broken_quoting"),
+        "5 blank.csv": ("\n" * 2000, []),
+    }
+    entries = [{"row_id": str(i), "address": text, "location": [[1]]} for i, text in enumerate(damage)]
+    data, table = json.loads(envelope(entries[-40:]))["data"], [["not", "data"]] * 60
+    sound = json.dumps({"before": table, "data": data, "after": table})
+    violation_files = {
+        "0 sound.json": (sound, None),
+        "1 faulty.json": (envelope([*entries[:30], {}]), "row_id in record 30"),
+        "2 cut off.json": (sound[:-9], "unreadable"),
+        "3 overlong.json": (sound + "]", "unreadable"),
+        "4 no data.json": (json.dumps({"before": table * 3}), "unreadable"),
+    }
+    download(tmp_path / "csv", {name: text for name, (text, _) in crash_files.items()})
+    download(tmp_path / "json", {name: text for name, (text, _) in violation_files.items()})
+    with configured(spark, settings):
+        load_folders(store, tmp_path)
+
+    outcomes = [outcome for _, outcome in [*crash_files.values(), *violation_files.values()]]
+    records = [record for rows in outcomes if isinstance(rows, list) for record in enumerate(rows)]
     staged = store.read("crashes").select("crash_seq", "record_no", "damage")
-    loaded = enumerate(records[:2] + records)
-    assert_same_rows(staged, [(seq, int(r["crash_record_id"]), r["damage"]) for seq, r in loaded])
-    reasons = [None, None, "surplus_fields in record 500", "broken_quoting", "broken_quoting"]
-    assert_same_rows(store.read(ingest.LEDGER).select("file_name", "reason"), zip(bodies, reasons))
+    assert_same_rows(staged, [(seq, *record) for seq, record in enumerate(records)])
+    staged = store.read("violations").select("entry_no", "address")
+    assert_same_rows(staged, enumerate(damage[-40:]))
+    reasons = store.read(ingest.LEDGER).orderBy("feed", "file_id").select("reason")
+    assert rows_of(reasons) == [(why if isinstance(why, str) else None,) for why in outcomes]
+
+
+def test_each_version_of_a_path_is_loaded_once(store, tmp_path):
+    def load(bodies: dict[str, str]) -> list[tuple]:
+        download(tmp_path, bodies)
+        loads = load_folders(store, tmp_path)
+        return [(load.loaded_files, load.rejected_files, load.staged_rows) for load in loads]
+
+    first = {"csv/1/crashes.csv": "DAMAGE\na", "csv/2/crashes.csv": "DAMAGE\na"}
+    first |= {"json/1/v.json": envelope(VIOLATIONS[:1]), "json/2/v.json": "[" * 50_000}
+    assert load(first) == [(2, 0, 2), (1, 1, 1)]
+    assert load({}) == [(0, 0, 0)] * 2
+    os.utime(tmp_path / "csv/2/crashes.csv", (2e9, 2e9))
+    fresh = {"csv/1/crashes.csv": "DAMAGE\nb", "json/2/v.json": envelope(VIOLATIONS[:3])}
+    assert load(fresh) == [(1, 0, 1), (1, 0, 2)]
+    assert_same_rows(store.read("crashes").select("crash_seq", "damage"), enumerate("aab"))
+    assert store.read(ingest.LEDGER).where("outcome = 'unchanged'").count() == 1
 
 
 def test_quarantine_keeps_faulty_records_whole(spark, store):
@@ -216,9 +289,11 @@ def test_the_crash_side_is_open_but_has_required_columns(spark, town):
     crashes = build.crashes(spark, [{"crash_date": "2020-05-05"}]).drop("lane_cnt", "location")
     violations = build.violations(spark, [{"violation_date": "2020-05-05", "address": "pole"}])
     extended = crashes.selectExpr("*", "'Y' AS `new.flag`", "'kerb' AS address")
+    extended = extended.selectExpr("*", "'DRIVER' AS position", "'x' AS date_r")
     served = datatable.build_datatable(extended, violations, town, since="2020-01-01")
     passed_through = served.select("`new.flag`", "crash_address", "address")
     assert rows_of(passed_through) == [("Y", "kerb", "pole")]
+    assert rows_of(served.select("position", "source_date_r")) == [("DRIVER", "x")]
     with pytest.raises(MissingColumnsError, match="road_defect"):
         datatable.build_datatable(crashes.drop("road_defect"), violations, town)
 
@@ -229,19 +304,43 @@ def test_a_missing_layer_leaves_places_null(spark):
     assert rows_of(areas.locate(points)) == [(1.5, 1.5, None)]
 
 
-def test_a_refresh_writes_only_the_touched_days(spark, store, town):
-    late = {"load_date": day("2024-07-09")}
-    crash_days = [{"crash_date": f"2023-01-0{d}"} for d in (1, 2, 3, 3)]
-    crashes = build.crashes(spark, [*crash_days[:3], crash_days[3] | late])
-    violation_days = [{"violation_date": f"2023-01-0{d}", "violations": d} for d in (3, 3, 2)]
-    violations = build.violations(spark, [*violation_days[:2], violation_days[2] | late])
-
-    earlier = [rows.where("load_date < '2024-07-01'") for rows in (crashes, violations)]
-    assert datatable.refresh_datatable(store, *earlier, town) is None
-    touched = datatable.refresh_datatable(store, crashes, violations, town)
-    assert touched == [day("2023-01-02"), day("2023-01-03")]
-    assert spark.read.parquet(store.live_folders("datatable")[-1]).count() == 3
-    assert datatable.read_progress(store)["crashes"].last_load_date == late["load_date"]
-    assert datatable.refresh_datatable(store, crashes, violations, town) == []
-    full = datatable.build_datatable(crashes, violations, town)
+def test_a_refresh_touches_only_the_months_of_new_rows(spark, store, tmp_path, town):
+    def stage(first_seq: int, load_date: str, crash_days: list, violation_days: list) -> None:
+        for feed, rows, days in (
+            (schemas.CRASHES, build.crashes, crash_days),
+            (schemas.VIOLATIONS, build.violations, violation_days),
+        ):
+            loaded = [
+                {feed.seq: seq, feed.time: time, "load_date": day(load_date), "violations": seq}
+                for seq, time in enumerate(days, first_seq)
+            ]
+            staging.append(feed.name, rows(spark, loaded), by_time(spark, feed.time))
+
+    staging = Store(spark, str(tmp_path / "staging"))
+    stage(0, "2024-06-01", ["2023-01-01", "2023-02-02", "2023-02-03", "2023-02-04"], ["2023-02-03"] * 2)
+    assert datatable.refresh_datatable(store, staging, town) is None
+    stage(10, "2024-07-01", ["2023-02-03"], ["2023-02-02"])
+    with damaged_except(store, {20230200}), damaged_except(staging, {20230200}):
+        touched = datatable.refresh_datatable(store, staging, town)
+    assert touched == [day("2023-02-02"), day("2023-02-03")]
+
+    stage(20, "2024-07-09", [None, "2020-01-01"], [])
+    assert datatable.refresh_datatable(store, staging, town) == []
+    assert datatable.read_progress(store)["crashes"] == (7, 5, "2024-07-09", 21)
+    full = datatable.build_datatable(staging.read("crashes"), staging.read("violations"), town)
     assert_same_rows(datatable.read_datatable(store), full)
+
+
+def test_an_audit_finds_missing_surplus_and_changed_rows(spark, town):
+    crashes = build.crashes(spark, [{"crash_date": f"2023-01-0{d}"} for d in (1, 2, 2, 2)])
+    violations = build.violations(spark, [{"violation_date": "2023-01-02"}])
+    sound = datatable.build_datatable(crashes, violations, town)
+    stored = (
+        sound.where("crash_seq IN (1, 2)")
+        .union(sound.where("crash_seq IN (2, 3)").fillna("", ["damage"]))
+        .union(sound.where("crash_seq = 1").replace(1, 9, "crash_seq"))
+    )
+    assert_same_rows(
+        audit_datatable(stored, crashes, violations, town),
+        [(day("2023-01-01"), 1, 0, 0, 0, 1, 0, 0), (day("2023-01-02"), 3, 5, 1, 2, 0, 2, 1)],
+    )

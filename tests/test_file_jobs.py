@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 
@@ -85,19 +86,31 @@ def test_resumed_load_accounts_for_every_file(spark, data_dir, crash_load, viola
     assert_same_rows(loads.resume_ingest_after_stop(spark, data_dir), expected)
 
 
-def test_whole_etl_job(spark, data_dir, crash_load, violation_load, revised_areas):
-    entries = brute.first_per_row_id(violation_load[0])
+def paired(crash_load, violation_load, areas: brute.Layer) -> list[dict]:
+    """The serving table of the accepted records."""
     waiting = defaultdict(list)
-    for row in served(entries, "violation", ["violations"], revised_areas):
+    for row in served(brute.first_per_row_id(violation_load[0]), "violation", ["violations"], areas):
         waiting[row["date_r"]].append(row)
-    expected = [
+    return [
         (waiting[crash["date_r"]] or [{}]).pop(0) | crash
-        for crash in served(crash_load[0], "crash", CRASH_INTEGER_FIELDS, revised_areas)
+        for crash in served(crash_load[0], "crash", CRASH_INTEGER_FIELDS, areas)
     ]
+
+
+def test_whole_etl_job(spark, data_dir, crash_load, violation_load, revised_areas):
+    expected = paired(crash_load, violation_load, revised_areas)
     assert any(row.get("violation_place") for row in expected)
     assert_holds(loads.etl_files_to_datatable(spark, data_dir), expected)
 
 
+def test_backfill(spark, data_dir, crash_load, violation_load, revised_areas, current_areas):
+    start, end = loads.BACKFILLED_PERIOD
+    first, other = (paired(crash_load, violation_load, a) for a in (revised_areas, current_areas))
+    expected = [new if start <= str(old["date_r"]) < end else old for old, new in zip(first, other)]
+    assert first != expected != other
+    assert_holds(loads.backfill_datatable_period(spark, data_dir), expected)
+
+
 def test_streamed_loads(spark, data_dir, crash_load, violation_load, current_areas):
     located = served(crash_load[0], "crash", CRASH_INTEGER_FIELDS, current_areas)
     assert_holds(streams.stream_crashes_to_located_table(spark, data_dir), located)
@@ -203,4 +216,8 @@ def test_oldest_and_newest_records_come_whole(spark, data_dir):
             record = choose(recent, key=lambda row: row[time])
             arrival_seq, event_time, _, whole = found[feed, extreme]
             assert (arrival_seq, event_time) == (record[seq], record[time])
-            assert list(json.loads(whole)) == list(record)
+            fields = json.loads(whole)
+            assert list(fields) == list(record)
+            for name, value in record.items():
+                is_moment = isinstance(value, dt.date)
+                assert (value.fromisoformat(fields[name]) if is_moment else fields[name]) == value

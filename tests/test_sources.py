@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
+import random
 import struct
 
 from kerbline.plans import bulk
@@ -19,9 +22,42 @@ def bodies(spark, *texts):
 def test_a_folder_becomes_a_table_in_name_order(spark, tmp_path):
     (tmp_path / "b c.csv").write_bytes("\N{BYTE ORDER MARK}A\né\n".encode())
     (tmp_path / "a.csv").write_bytes(b"A\r\n\xff")
-    files = number_files(read_text_files(spark, str(tmp_path))).drop("load_date")
-    expected = [(0, "a.csv", "A\r\n\N{REPLACEMENT CHARACTER}"), (1, "b c.csv", "A\né\n")]
-    assert_same_rows(files, expected)
+    files = number_files(read_text_files(spark, str(tmp_path)))
+    assert_same_rows(
+        files.select("file_id", "file_name", "body"),
+        [
+            (0, f"file:{tmp_path}/a.csv", "A\r\n\N{REPLACEMENT CHARACTER}"),
+            (1, f"file:{tmp_path}/b c.csv", "A\né\n"),
+        ],
+    )
+
+
+def test_csv_fields_are_those_of_the_standard_library(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices('a,,""\r\n é', k=rng.randrange(16))) for _ in range(3000)]
+    records = csv_files.csv_records(bodies(spark, *(f"H\n{text}" for text in texts)), {"H": "h"})
+    fields = "array(h) || coalesce(surplus_fields, array())"
+    expected = [
+        (file_id, record_no, record)
+        for file_id, text in enumerate(texts)
+        for record_no, record in enumerate(filter(None, csv.reader(io.StringIO(text, newline=""))))
+    ]
+    assert_same_rows(records.selectExpr("file_id", "record_no", fields), expected)
+
+
+def test_names_beyond_the_widest_table_share_a_map(spark, monkeypatch):
+    monkeypatch.setattr("kerbline.operators.columns.MAX_COLUMNS", 1)
+    records = csv_files.scan_csv_strings(bodies(spark, "Z\n1", "junk,Z\nx,2"))
+    assert_same_rows(records.select("Z", "other_fields.junk"), [("1", None), ("2", "x")])
+    documents = json_files.json_documents(bodies(spark, '[{"Z": 1}, {"junk": "x", "Z": 2}]'))
+    wide = json_files.widen_documents(documents)
+    assert_same_rows(wide.select("Z", "other_fields.junk"), [("1", None), ("2", "x")])
+
+
+def test_a_deeply_nested_cell_is_kept(spark):
+    nested = '[{"a":' * 1000 + "1" + "}]" * 1000
+    entries = json_files.envelope_entries(bodies(spark, f'{{"data": [[{nested}]]}}'))
+    assert rows_of(entries) == [(0, 0, [nested])]
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark):
@@ -43,7 +79,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark):
 
 def test_a_file_may_outgrow_a_batch(spark):
     files = bodies(spark, "N\n" + "\n".join(map(str, range(12_000))), "N\n0")
-    records = csv_files.csv_records(files.coalesce(1), ["N"])
+    records = csv_files.csv_records(files.coalesce(1), {"N": "N"})
     assert records.where("N = string(record_no)").count() == 12_001
 
 

@@ -8,17 +8,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException
 
 from kerbline.plans import versions
 from kerbline.plans.datatable import DATATABLE
-from kerbline.plans.serving import publish_datatable, scan_sql
+from kerbline.plans.serving import NotReadOnlyError, publish_datatable, scan_sql
 from kerbline.sinks.clustered import append_date_clustered, read_date_range
 from kerbline.sinks.database import replace_database_table
-from kerbline.sinks.store import MissingTableError, Store
+from kerbline.sinks.keyed import upsert
+from kerbline.sinks.layout import TIME_GRAIN, by_key, by_time
+from kerbline.sinks.store import MissingTableError, SchemaClashError, Store
 from kerbline.sources.database import Database
 from tests.builders import at, crashes, day, envelope, table, text_files, violations
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, damaged_except, rows_of
+from tests.conftest import configured
 
 
 def test_appends_repeat_rows_and_unite_columns(spark, store):
@@ -37,23 +40,77 @@ def test_a_table_can_be_replaced_from_itself_and_nothing_is_removed(spark, store
     assert old_folder not in store.live_folders("t")
 
 
-def test_a_merge_replaces_all_rows_of_its_keys(spark, store):
-    first, second = day("2023-01-01"), day("2023-01-02")
-    batches = [[(first, 1), (first, 2), (second, 3), (None, 4)], [(first, 5), (None, 6)], []]
-    for rows in [*batches, [(None, 7), (None, 8)]]:
+def test_a_plain_read_cannot_mix_versions(spark, store):
+    for _ in range(2):
+        store.replace("t", spark.range(3))
+    for folder in ("", "t", "_versions/t"):
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(f"{store.folder}/{folder}")
+
+
+def test_expiry_removes_only_replaced_folders_of_its_own_run(spark, store):
+    Store(spark, store.folder).replace("t", spark.range(1))
+    folders = store.live_folders("t")
+    for size in (2, 3):
+        store.replace("t", spark.range(size))
+        folders += store.live_folders("t")
+    store.expire()
+    assert [Path(folder).exists() for folder in folders] == [True, False, True]
+    assert store.read("t").count() == 3
+
+
+def test_a_column_of_another_type_is_refused(spark, store):
+    store.append("t", spark.range(1))
+    with pytest.raises(SchemaClashError, match="holds bigint, not string"):
+        store.append("t", table(spark, "ID string", [("x",)]))
+    assert rows_of(store.read("t")) == [(0,)]
+
+
+def test_a_long_history_is_opened_from_its_last_summary(spark, store):
+    store.append("t", spark.range(2))
+    for number in range(70):
+        with store.transaction({"number": number}):
+            pass
+    for commit in sorted(Path(store.folder, "_commits").glob("*.json"))[:63]:
+        commit.write_text("damaged on purpose, so that reading it would fail")
+    reopened = Store(spark, store.folder)
+    assert (reopened.note("number"), reopened.read("t").count()) == (69, 2)
+
+
+def test_a_read_after_many_upserts_is_a_plain_scan(spark, store):
+    for number in range(20):
+        with store.transaction() as change:
+            row = table(spark, "key int, n int", [(number % 3, number)])
+            upsert(change, "t", row, "key", by_key(spark, "key"))
+    assert_same_rows(store.read("t"), [(0, 18), (1, 19), (2, 17)])
+    assert sum(pq.read_metadata(f[7:]).num_rows for f in store.read("t").inputFiles()) == 3
+
+
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_an_upsert_writes_only_the_parts_that_a_key_leaves_and_enters(spark, store, grain):
+    def merge(*rows):
         with store.transaction() as change:
-            change.merge("t", table(spark, "day date, n int", rows), ["day"])
-    assert_same_rows(store.read("t"), [(first, 5), (second, 3), (None, 7), (None, 8)])
+            upsert(change, "t", table(spark, "key int, day date", rows), "key", layout)
+
+    january, march, may = (day(f"2023-0{month}-09") for month in (1, 3, 5))
+    with configured(spark, {TIME_GRAIN: grain}):
+        layout = by_time(spark, "day")
+    store.append("t", table(spark, "key int, day date", [(1, january), (2, may)]))
+    merge((3, None))
+    untouched = store.read("t", layout, [0, layout.part_on(may)]).inputFiles()
+    merge((1, march))
+    assert_same_rows(store.read("t"), [(1, march), (2, may), (3, None)])
+    assert len(untouched) == 2 and set(untouched) < set(store.read("t").inputFiles())
 
 
 def test_a_failed_transaction_shows_nothing(spark, store):
     store.append("kept", spark.range(1))
-    with pytest.raises(KeyboardInterrupt), store.transaction("load") as change:
+    with pytest.raises(KeyboardInterrupt), store.transaction({"load": 1}) as change:
         change.replace("kept", spark.range(5))
         change.append("new", spark.range(5))
         raise KeyboardInterrupt
     assert store.read("kept").count() == 1
-    assert not store.has_commit("load")
+    assert store.note("load") is None
     with pytest.raises(MissingTableError):
         store.read("new")
 
@@ -67,10 +124,9 @@ def test_a_date_range_reads_only_its_months(spark, store):
     for path in Path(store.folder).rglob("*.parquet"):
         stored = pq.ParquetFile(path).read()["time"].to_pylist()
         assert stored == sorted(stored)
-        if "=2024-" not in path.parent.name:
-            path.write_bytes(b"damaged on purpose, so that reading it would fail")
-    in_range = read_date_range(store, "t", "time", "2024-01-10", "2024-02-10")
-    assert_same_rows(in_range.select("seq"), [(1,), (4,)])
+    with damaged_except(store, {20240100, 20240200}):
+        in_range = read_date_range(store, "t", "time", "2024-01-10", "2024-02-10")
+        assert_same_rows(in_range.select("seq"), [(1,), (4,)])
 
 
 @pytest.fixture
@@ -136,11 +192,24 @@ def serving(spark, store) -> Store:
 def test_sql_keeps_its_order_and_cannot_change_anything(spark, serving):
     query = "WITH t AS (SELECT * FROM datatable) SELECT n FROM t ORDER BY n DESC -- by size\n;"
     assert rows_of(scan_sql(spark, serving.folder, query)) == [(2**62,), (0,), (None,)]
-    for command in ("DROP VIEW datatable", "INSERT INTO datatable SELECT * FROM datatable"):
-        with pytest.raises(ParseException):
+    for command in (
+        "DROP VIEW datatable",
+        "INSERT INTO datatable SELECT * FROM datatable",
+        "WITH t AS (SELECT 1) INSERT INTO datatable SELECT * FROM t",
+        "FROM datatable INSERT INTO datatable SELECT *",
+        "EXECUTE IMMEDIATE 'DROP VIEW datatable'",
+        "SET spark.sql.ansi.enabled = false",
+    ):
+        with pytest.raises(NotReadOnlyError):
             scan_sql(spark, serving.folder, command)
 
 
+def test_sql_takes_every_kind_of_read_only_statement(spark, serving):
+    rows = {"DESCRIBE datatable": 6, "SHOW COLUMNS IN datatable": 6}
+    rows |= {"EXPLAIN SELECT n FROM datatable": 1, "SELECT count(*) FROM datatable; -- total": 1}
+    assert {text: scan_sql(spark, serving.folder, text).count() for text in rows} == rows
+
+
 def test_publishing_replaces_the_table_and_keeps_every_value(spark, serving):
     # An embedded database inside Spark's own process; the credentials are made up for the test.
     database = Database(f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", "app", "made-up")
@@ -151,7 +220,8 @@ def test_publishing_replaces_the_table_and_keeps_every_value(spark, serving):
         assert published.dtypes == serving.read(DATATABLE).dtypes
         assert_same_rows(published, serving.read(DATATABLE))
     assert published.where("text = ''").count() == 1
-    assert rows_of(scan_sql(spark, database, 'SELECT MAX("n") AS n FROM datatable;')) == [(2**62,)]
+    greatest = scan_sql(spark, database, 'SELECT MAX("n") AS n FROM datatable; -- of all')
+    assert rows_of(greatest) == [(2**62,)]
 
 
 def test_a_failed_publication_raises(serving):

@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbline.operators.containment import PolygonIndex
+from kerbline.sinks.layout import by_key
 from kerbline.sinks.store import Store
 from kerbline.sources.files import watch_text_files
 from kerbline.streaming import bursts, counts, loads, pairs
 from tests import builders as build
 from tests.builders import TOWN, at, day, spot
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, damaged_except
 
 
 class StoppingStore(Store):
@@ -22,9 +23,9 @@ class StoppingStore(Store):
     stop: str | None = None
 
     @contextmanager
-    def transaction(self, tag=None):
+    def transaction(self, notes=None):
         stop, self.stop = self.stop, None
-        with super().transaction(tag) as change:
+        with super().transaction(notes) as change:
             yield change
             if stop == "before":
                 raise InterruptedError
@@ -120,7 +121,7 @@ def test_a_pair_is_completed_whichever_side_comes_later(spark, store, deliver):
         entries = [{"entry_seq": seq, "violation_date": "2023-05-05"} for seq in entry_seqs]
         tables = build.crashes(spark, crashes), build.violations(spark, entries)
         deliver(pairs.keep_positional_pairs, *tables, stop=stop)
-        return store.read(pairs.PAIRS).select("crash_seq", "day_position", "entry_seq")
+        return pairs.read_pairs(store).select("crash_seq", "day_position", "entry_seq")
 
     assert_same_rows(arrive([2, 1], []), [(1, 0, None), (2, 1, None)])
     assert_same_rows(arrive([], [10, 20, 30], "after"), [(1, 0, 10), (2, 1, 20)])
@@ -148,3 +149,40 @@ def test_a_late_row_joins_two_bursts(spark, store, deliver):
     )
     joined = arrive(("g", "06 00:15"), stop="before")
     assert_same_rows(joined, [("HIGH ST", at("2023-05-05 22:45"), at("2023-05-06 00:50"), 6)])
+
+
+def test_a_burst_is_followed_into_the_month_before(spark, store, deliver):
+    times = ["04-30 23:50", "05-01 00:15", "05-01 00:40", "05-01 01:05"]
+    rows = [{"street_name": "A", "crash_record_id": t, "crash_date": f"2023-{t}"} for t in times]
+    for batch in (rows[:3], rows[3:]):
+        deliver(bursts.keep_crash_bursts, build.crashes(spark, batch))
+    expected = [("A", at("2023-04-30 23:50"), at("2023-05-01 01:05"), 4)]
+    assert_same_rows(bursts.read_crash_bursts(store), expected)
+
+
+@pytest.mark.parametrize("name", ["bursts", "counts", "ranking", "pairs"])
+def test_a_small_late_batch_reads_only_its_own_part(spark, store, deliver, town, name):
+    def crashes(*months, first_seq):
+        return build.crashes(
+            spark,
+            [
+                {"crash_seq": seq, "crash_record_id": seq, "crash_date": f"2023-0{month}-15"}
+                | {"street_name": "HIGH ST", **spot(7, 3)}
+                for seq, month in enumerate(months, first_seq)
+            ],
+        )
+
+    job, total = {
+        "bursts": (bursts.keep_crash_bursts, lambda: bursts.read_crash_bursts(store, 1)[["reports"]]),
+        "counts": (counts.keep_place_day_counts, lambda: store.read("place_day_counts")[["crashes"]]),
+        "ranking": (counts.keep_top_crash_places, lambda: store.read("top_places")[["total_crashes"]]),
+        "pairs": (pairs.keep_positional_pairs, lambda: pairs.read_pairs(store).selectExpr("1 AS n")),
+    }[name]
+    others = [build.violations(spark, [])] if name == "pairs" else []
+    arguments = {"areas": town} if name in ("counts", "ranking") else {}
+    deliver(job, crashes(1, 2, 3, 4, first_seq=0), *others, **arguments)
+    late = crashes(2, first_seq=4)
+    own = by_key(spark, "crash_record_id").parts_of(late) if name == "ranking" else {20230200}
+    with damaged_except(store, own):
+        deliver(job, late, *others, **arguments)
+    assert_same_rows(total().groupBy().sum(), [(5,)])
