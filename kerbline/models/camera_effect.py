@@ -7,7 +7,8 @@ as many crashes in it, in the same community area if there are enough of them.
 
 The effect is measured from the months `before` the selection period to the months `after` the
 start. The comparable sites show how much crashes changed between those same calendar months
-without a camera, which takes out season, weather and trend.
+without a camera, which takes out season, weather and trend. After its start a site counts only on
+the days when a camera reported there, so one that pauses, stops or moves dilutes nothing.
 
 Comparison sites are summed per stratum before they meet a camera site, so no pairs are formed.
 """
@@ -17,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import month_of
+from kerbline.functions.times import day_of, month_of
 from kerbline.operators.containment import PolygonIndex
-from kerbline.operators.proximity import POSITION, SITE, sites_within
+from kerbline.operators.proximity import POSITION, SITE, points_in_reach, sites_within
 from kerbline.plans.cameras import CAMERA_REACH_M, camera_sightings
 from kerbline.plans.cleaning import positioned
 from kerbline.plans.hotspots import CELLS_PER_DEGREE
@@ -31,6 +32,9 @@ SELECTION_MONTHS = 3
 # Comparable sites in the same area are used if they had at least this many crashes before.
 MIN_NEARBY_CRASHES = 100
 
+# Why a camera site may be left out of the estimate.
+LEFT_OUT = ("without_history", "not_working_after", "without_crashes", "without_matches")
+
 _Z_95 = 1.96
 
 
@@ -45,15 +49,16 @@ def estimate_camera_safety_effect(
     """The effect over the whole city (`scope` 'city') and in each place (`scope` 'place').
 
     `crash_ratio` is crashes after over those expected: 0.8 means a fifth fewer. `ratio_low` and
-    `ratio_high` are its 95% interval, with the counts on both sides taken as Poisson. A camera
-    site counts if the data reaches back before its selection period and it has comparable sites.
+    `ratio_high` are its 95% interval, with the counts on both sides taken as Poisson. The
+    `camera_sites` are those studied; the others are counted by their reason for being `LEFT_OUT`.
     """
     strata = (
         assess_camera_sites(crashes, violations, areas, months, selection_months, radius_m)
         .selectExpr("*", "stack(2, 'city', NULL, 'place', place) AS (scope, area)")
         .groupBy("scope", "area", "stratum")
         .agg(
-            F.expr("count(*) AS sites"),
+            F.expr("count_if(left_out IS NULL) AS sites"),
+            *(F.expr(f"count_if(left_out = '{reason}') AS {reason}") for reason in LEFT_OUT),
             F.expr("sum(before) AS before"),
             F.expr("sum(after) AS after"),
             F.expr("sum(expected) AS expected"),
@@ -66,6 +71,7 @@ def estimate_camera_safety_effect(
         strata.groupBy("scope", F.col("area").alias("place"))
         .agg(
             F.expr("sum(sites) AS camera_sites"),
+            *(F.expr(f"sum({reason}) AS sites_{reason}") for reason in LEFT_OUT),
             F.expr("sum(before) AS crashes_before"),
             F.expr("sum(after) AS crashes_after"),
             F.expr("sum(expected) AS expected_after"),
@@ -88,31 +94,40 @@ def assess_camera_sites(
     selection_months: int = SELECTION_MONTHS,
     radius_m: float = CAMERA_REACH_M,
 ) -> DataFrame:
-    """Each camera site that has matches, with its crashes `before`, `after` and `expected`.
+    """Each camera site with its crashes `before`, `after` and `expected`, or why it is `left_out`.
 
-    `trend` is the matches' ratio of after to before, and `trend_noise` its relative variance.
+    `trend` is the matches' ratio of after to before, over as many days of each month as the camera
+    worked, and `trend_noise` its relative variance.
     """
     periods = _study_periods(crashes, violations, months, selection_months, radius_m)
     studied = materialize(areas.locate(periods, *SITE))
-    totals = F.expr("struct(sum(before) AS before, sum(after) AS after)")
+    by_month = ", ".join(f"sum(after[{month}])" for month in range(months))
+    totals = F.expr(f"struct(sum(before) AS before, array({by_month}) AS after)")
     stratum = ["start_month", "band"]
-    comparisons = studied.where("NOT has_camera")
+    comparisons = studied.where("worked IS NULL")
     city = comparisons.groupBy(stratum).agg(totals.alias("city"))
     nearby = comparisons.groupBy(*stratum, "place").agg(totals.alias("nearby"))
+
+    def total(values: str) -> str:
+        return f"aggregate({values}, 0D, (so_far, value) -> so_far + value)"
+
     return (
-        studied.where("has_camera")
-        .join(city.where("city.before > 0"), stratum)
+        studied.where("worked IS NOT NULL")
+        .join(city.where("city.before > 0"), stratum, "left")
         .join(nearby.where(f"nearby.before >= {MIN_NEARBY_CRASHES}"), [*stratum, "place"], "left")
-        .selectExpr("*", "coalesce(nearby, city) AS matches")
+        .withColumn("left_out", F.expr("coalesce(left_out, nvl2(city, NULL, 'without_matches'))"))
+        .selectExpr("*", "if(left_out IS NULL, coalesce(nearby, city), NULL) AS matches")
+        .selectExpr("*", "zip_with(matches.after, worked, (n, share) -> n * share) AS exposed")
         .selectExpr(
             *SITE,
             "place",
+            "left_out",
             "struct(start_month, band, if(nearby IS NULL, NULL, place) AS place) AS stratum",
-            "before",
-            "after",
-            "before / matches.before * matches.after AS expected",
-            "matches.after / matches.before AS trend",
-            "1 / matches.before + 1 / greatest(matches.after, 1) AS trend_noise",
+            "if(left_out IS NULL, before, 0) AS before",
+            f"if(left_out IS NULL, bigint({total('after')}), 0) AS after",
+            f"before / matches.before * {total('exposed')} AS expected",
+            f"{total('exposed')} / matches.before AS trend",
+            f"1 / matches.before + 1 / greatest({total('matches.after')}, 1) AS trend_noise",
         )
     )
 
@@ -120,38 +135,64 @@ def assess_camera_sites(
 def _study_periods(
     crashes: DataFrame, violations: DataFrame, months: int, selection_months: int, radius_m: float
 ) -> DataFrame:
-    """Crashes before and after a start month: a camera site's own, and any for the other sites."""
-    monthly, span = materialize_measured(
+    """Crashes before a start month and in each month after: a camera site's own, any for others.
+
+    Only camera sites have `worked`, the share of each later month's days on which they reported.
+    """
+    daily, span = materialize_measured(
         positioned(crashes.where("crash_date IS NOT NULL"), "crash_date")
-        .groupBy(*POSITION, month_of("crash_date").alias("month"))
+        .groupBy(*POSITION, day_of("crash_date").alias("date_r"))
         .count(),
-        last_month="string(max(month))",
+        first_day="min(date_r)",
+        last_day="max(date_r)",
     )
-    cameras = materialize(
+    first_month, last_month = (F.trunc(F.lit(span[d]), "month") for d in ("first_day", "last_day"))
+    # A site's reporting days are the bits of one number per month.
+    reporting = materialize(
         camera_sightings(violations, "violation_date")
-        .groupBy(SITE)
-        .agg(F.min(month_of("violation_date")).alias("camera_month"))
+        .groupBy(*SITE, month_of("violation_date").alias("month"))
+        .agg(F.expr("bit_or(shiftleft(1L, day(violation_date))) AS days"))
+        .selectExpr("*", f"min(month) OVER (PARTITION BY {', '.join(SITE)}) AS camera_month")
     )
-    centres = monthly.selectExpr(
+
+    def in_later_months(value: str, start: str) -> str:
+        sums = (f"sum(if(month = add_months({start}, {n + 1}), {value}, 0))" for n in range(months))
+        return f"array({', '.join(sums)})"
+
+    share = F.when(F.col("month") <= last_month, F.expr("bit_count(days) / day(last_day(month))"))
+    cameras = (
+        reporting.withColumn("share", share.otherwise(0))
+        .groupBy(*SITE, "camera_month")
+        .agg(F.expr(f"{in_later_months('share', 'camera_month')} AS worked"))
+    )
+    centres = daily.selectExpr(
         *(f"(floor({CELLS_PER_DEGREE} * {c}) + 0.5D) / {CELLS_PER_DEGREE} AS {c}" for c in POSITION)
     ).distinct()
-    unwatched = centres.join(sites_within(centres, cameras, 2 * radius_m), POSITION, "left_anti")
-    sites = cameras.unionByName(unwatched.toDF(*SITE), allowMissingColumns=True)
+    unwatched = points_in_reach(centres, cameras.select(SITE), 2 * radius_m, how="left_anti")
+    sites = cameras.drop("worked").unionByName(unwatched.toDF(*SITE), allowMissingColumns=True)
 
     studied_months = F.sequence(F.lit(-selection_months - months), F.lit(months))
     in_selection = f"since_start BETWEEN {-selection_months} AND -1"
-    return (
-        sites_within(monthly, sites, radius_m)
-        .groupBy(*SITE, "camera_month", "month")
+    counts = (
+        sites_within(daily, sites, radius_m)
+        .groupBy(*SITE, "camera_month", month_of("date_r").alias("month"), "date_r")
         .agg(F.expr("sum(count) AS crashes"))
+        .join(reporting.drop("camera_month"), [*SITE, "month"], "left")
+        .where("(month > camera_month) IS NOT TRUE OR bit_get(days, day(date_r)) = 1")
         .withColumn("since_start", F.explode(studied_months))
         .selectExpr("*", "add_months(month, -since_start) AS start_month")
         .where("camera_month IS NULL OR camera_month = start_month")
-        .where(F.col("start_month") < F.lit(span["last_month"]).cast("date"))
-        .groupBy(*SITE, "start_month", F.expr("camera_month IS NOT NULL AS has_camera"))
+        .groupBy(*SITE, "start_month")
         .agg(
             F.expr(f"sum(if(since_start < {-selection_months}, crashes, 0)) AS before"),
             F.expr(f"floor(log2(sum(if({in_selection}, crashes, 0)) + 0.5D)) AS band"),
-            F.expr("sum(if(since_start > 0, crashes, 0)) AS after"),
+            F.expr(f"{in_later_months('crashes', 'start_month')} AS after"),
         )
     )
+    left_out = (
+        F.when(F.add_months("start_month", -selection_months) <= first_month, "without_history")
+        .when(F.array_max("worked") == 0, "not_working_after")
+        .when(F.isnull("before"), "without_crashes")
+    )
+    started = cameras.withColumnRenamed("camera_month", "start_month")
+    return counts.join(started, [*SITE, "start_month"], "full").withColumn("left_out", left_out)

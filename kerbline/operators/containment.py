@@ -63,10 +63,9 @@ class PolygonIndex:
         """Add the `name`, and optionally the `seq`, of the first polygon that holds each point.
 
         Rows are neither lost nor repeated. A point outside every polygon, or with a coordinate
-        of 0, gets nulls. `points` may be a stream.
+        of 0, gets nulls.
         """
-        is_awkward = self._grid.crowded or len(self._grid.entries) > _MAX_JOINED_GRIDS
-        if is_awkward and not points.isStreaming:
+        if self._grid.crowded or len(self._grid.entries) > _MAX_JOINED_GRIDS:
             located = self._locate_each_position(points, longitude, latitude)
         else:
             located = self._locate_each_row(points, longitude, latitude)
@@ -81,11 +80,10 @@ class PolygonIndex:
 
     def _locate_each_row(self, points: DataFrame, longitude: str, latitude: str) -> DataFrame:
         x, y = quoted(longitude), quoted(latitude)
-        grid = _one_row_per_cell(self._grid.cells) if self._grid.crowded else self._grid.cells
         first = "NULL"
         for n, (level, entries) in enumerate(self._grid.entries.items()):
             key = [f"_x{n}", f"_y{n}"]
-            cells = grid.where(f"level = {level}").selectExpr(
+            cells = self._grid.cells.where(f"level = {level}").selectExpr(
                 f"cell_x AS _x{n}", f"cell_y AS _y{n}", f"cover AS _c{n}", f"borders AS _b{n}"
             )
             cell = [f"floor({axis} / pow(2, {level})) AS {part}" for axis, part in zip((x, y), key)]

@@ -62,17 +62,41 @@ def sites_within(
 
     Points have the columns of `POSITION`, and sites those of `SITE`. Both must agree in `same`.
     """
-    sites, size = materialize_measured(sites, sites="count(*)")
-    near = salted_join(
-        _in_space(points).withColumn("_cube", _cube("_", radius_m)),
-        _in_space(sites, "site_").select("*", _cubes_around(radius_m)),
-        ["_cube", *same],
-        lookup_rows=27 * size["sites"],
-    )
-    close = near.where(f"{_CHORD} <= {radius_m + 1}D")
+    close = _join_on_cubes(points, sites, radius_m, same).where(f"{_CHORD} <= {radius_m + 1}D")
     return _within(close.select(*points.columns, *sites.drop(*same).columns), radius_m)
 
 
+def points_in_reach(
+    points: DataFrame,
+    sites: DataFrame,
+    radius_m: float,
+    same: Sequence[str] = (),
+    where: str = "true",
+    how: str = "left_semi",
+) -> DataFrame:
+    """The points with (or, by `left_anti`, without) any of `sites_within` for which `where` holds.
+
+    No pairs are formed: the search for a point ends at its first such site.
+    """
+    may_be_close = F.expr(f"({where}) AND {_CHORD} <= {radius_m + 1}D")
+    condition = may_be_close & (great_circle_m(*POSITION, *SITE) <= radius_m)
+    return _join_on_cubes(points, sites, radius_m, same, how, condition).select(points.columns)
+
+
+def _join_on_cubes(
+    points: DataFrame,
+    sites: DataFrame,
+    radius_m: float,
+    same: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    sites, size = materialize_measured(sites, sites="count(*)")
+    probes = _in_space(points).withColumn("_cube", _cube("_", radius_m))
+    around = _in_space(sites, "site_").select("*", _cubes_around(radius_m))
+    return salted_join(probes, around, ["_cube", *same], how, 27 * size["sites"], condition)
+
+
 def nearest_site(
     points: DataFrame, sites: DataFrame, point_id: str, site_id: str, radius_m: float, tie_m: float
 ) -> DataFrame:

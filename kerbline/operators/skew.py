@@ -14,6 +14,7 @@ from kerbline.session import broadcast_rows, shuffle_partitions, task_rows
 
 _SAMPLES_PER_TASK = 100
 _MAX_SALTS = 1024
+_MAX_HOT_GROUPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,8 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """Estimate from a sample which groups exceed the rows allowed to a task; None if none do.
 
-    At most one group per shuffle partition is reported, as any other is smaller than an average
-    partition. Callers use the estimate only to balance work, so no result depends on it.
+    At most `_MAX_HOT_GROUPS` are reported, as any other is a small share of the table. Callers
+    use the estimate only to balance work, so no result depends on it.
     """
     spark = rows.sparkSession
     limit = task_rows(spark)
@@ -41,7 +42,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
         .count()
         .where(f"count > {limit * fraction}")
         .orderBy(F.desc("count"))
-        .take(shuffle_partitions(spark))
+        .take(_MAX_HOT_GROUPS)
     )
     if not largest:
         return None
@@ -56,6 +57,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     lookup_rows: int | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that spreads hot keys of `rows` over many tasks.
 
@@ -64,24 +66,29 @@ def salted_join(
     which a retried task reproduces, and only those keys of `lookup` are repeated per salt. `rows`
     should hold a column that tells its rows apart, such as the arrival number.
 
-    If `lookup_rows`, a known upper bound, is within the broadcast limit, nothing is shuffled.
+    If `lookup_rows`, a known upper bound, is within the broadcast limit, nothing is shuffled. A
+    semi or anti join may have a further `condition`.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        if condition is None:
+            return left.join(right, list(on), how)
+        renamed = right.withColumnsRenamed({key: f"_same_{key}" for key in on})
+        return left.join(renamed, [*(F.col(k) == F.col(f"_same_{k}") for k in on), condition], how)
+
     if lookup_rows is not None and lookup_rows <= broadcast_rows(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return join(rows, F.broadcast(lookup), keys)
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides.")
     if lookup_rows is not None:
         # The optimizer's own estimate can be far too low for generated rows.
         lookup = lookup.hint("merge")
-    hot = None if rows.isStreaming else find_hot_groups(rows, keys)
+    hot = find_hot_groups(rows, keys)
     if hot is None:
-        return rows.join(lookup, list(keys), how)
+        return join(rows, lookup, keys)
     salts = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     content = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
     salt = F.when(hot.member, F.pmod(F.hash(*content), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(hot.member, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    repeated = lookup.withColumn("_salt", F.explode(every_salt))
+    return join(rows.withColumn("_salt", salt), repeated, [*keys, "_salt"]).drop("_salt")

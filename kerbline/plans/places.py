@@ -12,7 +12,7 @@ from kerbline.functions.times import Moment, day_of, month_of
 from kerbline.operators.columns import filter_since
 from kerbline.operators.containment import PolygonIndex
 from kerbline.operators.polygons import enclosed_area
-from kerbline.operators.proximity import POSITION, SITE, nearest_border, sites_within
+from kerbline.operators.proximity import POSITION, SITE, nearest_border, points_in_reach
 from kerbline.operators.skew import salted_join
 from kerbline.operators.summaries import rank_by, top_ranked_per_group
 from kerbline.plans.cameras import CAMERA_REACH_M, camera_sightings
@@ -213,8 +213,8 @@ def camera_coverage_by_place(
         .agg(F.expr("bit_or(shiftleft(1L, day(date_r))) AS days"))
     )
     on_globe = daily.where(is_positioned()).withColumn("month", month_of("date_r"))
-    in_reach = sites_within(on_globe, reporting, radius_m, same=["month"])
-    watched = in_reach.where("bit_get(days, day(date_r)) = 1").select(daily.columns).distinct()
+    that_day = "bit_get(days, day(date_r)) = 1"
+    watched = points_in_reach(on_globe, reporting, radius_m, ["month"], that_day)
     return (
         daily.selectExpr("place", "count", "0 AS watched")
         .union(watched.selectExpr("place", "0", "count"))

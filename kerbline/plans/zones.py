@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.polygons import HAS_GEOMETRY, as_layer, self_crossings
 from kerbline.operators.unpack import unpack
-from kerbline.session import materialize
+from kerbline.session import broadcast_if_small, materialize, materialize_measured
 
 Vertex = tuple[float, float]
 
@@ -30,46 +30,67 @@ _RING_FAULTS = {
 
 def validate_zone_geometry(zones: DataFrame) -> DataFrame:
     """One row per `zone_seq` and `fault` that it has. Sound zones give none."""
-    found = ", ".join(
-        f"if(exists(rings, ring -> {test}), '{name}', NULL)" for name, test in _RING_FAULTS.items()
-    )
-    faults = f"explode(if({HAS_GEOMETRY}, array_compact(array({found})), array('no_geometry')))"
     crossing = self_crossings(as_layer(zones, "zone_seq", "zone_name"))
-    return zones.selectExpr("zone_seq", f"{faults} AS fault").union(
+    return zones.selectExpr("zone_seq", f"explode({_ring_faults()}) AS fault").union(
         crossing.selectExpr("poly_seq", "'self_crossing'").distinct()
     )
 
 
+def _ring_faults() -> str:
+    """SQL for the list of those faults of `rings` that show without comparing edges."""
+    found = ", ".join(
+        f"if(exists(rings, ring -> {test}), '{name}', NULL)" for name, test in _RING_FAULTS.items()
+    )
+    return f"if({HAS_GEOMETRY}, array_compact(array({found})), array('no_geometry'))"
+
+
+def _may_hold_flat_loop() -> str:
+    """SQL for whether a `usable` ring is flat, or revisits a vertex and so has several loops."""
+
+    def over_sides(term: str) -> str:
+        sides = f"transform(slice(ring, 2, size(ring)), (b, i) -> {term})"
+        return f"aggregate({sides}, 0D, (total, side) -> total + side)"
+
+    x0, y0, x1, y1 = "ring[0][0]", "ring[0][1]", "ring[i][0]", "ring[i][1]"
+    twice_area = over_sides(f"({x1} - {x0}) * (b[1] - {y0}) - (b[0] - {x0}) * ({y1} - {y0})")
+    length = over_sides(f"hypot(b[0] - {x1}, b[1] - {y1})")
+    revisits = "size(array_distinct(transform(ring, v -> xxhash64(v)))) < size(ring) - 1"
+    return f"exists(usable, ring -> {revisits} OR abs({twice_area}) <= {_FLAT_BELOW_DEG} * {length})"
+
+
 def repair_zone_geometry(zones: DataFrame) -> DataFrame:
     """Every zone with valid `rings`, the `faults` that it had, and a `status`.
 
     A 'sound' zone is untouched. A 'repaired' one loses its unusable vertices, and its rings are
     closed and cut at their crossings into simple loops, which hold the same ground by the even-odd
     rule. A zone with no area is 'widened' to a strip along its line. One that has no usable vertex
-    is 'unusable' and gets null rings.
+    is 'unusable' and gets null rings. Only the few zones that may be faulty reach Python.
     """
     usable_rings = f"""transform(array_compact(rings), ring -> transform(
-        filter(ring, v -> {_IN_RANGE}), v -> slice(v, 1, 2))) AS rings"""
-    usable = materialize(zones.selectExpr("zone_seq AS poly_seq", usable_rings))
+        filter(ring, v -> {_IN_RANGE}), v -> slice(v, 1, 2))) AS usable"""
+    zones = zones.selectExpr("zone_seq", "zone_name", "rings", usable_rings, f"{_ring_faults()} faults")
+    zones = materialize(zones.selectExpr("*", f"{_may_hold_flat_loop()} AS may_be_flat"))
     crossings = (
-        self_crossings(usable)
-        .groupBy("poly_seq")
+        self_crossings(zones.selectExpr("zone_seq AS poly_seq", "usable AS rings"))
+        .groupBy(F.col("poly_seq").alias("zone_seq"))
         .agg(F.expr("collect_list(struct(ring_no, edge_no, x, y)) AS crossings"))
     )
-    rebuilt = unpack(
-        usable.join(crossings, "poly_seq", "left").withColumnRenamed("poly_seq", "zone_seq"),
-        ["rings", "crossings"],
-        _rebuild,
-        "mended array<array<array<double>>>, widened boolean, has_flat_loop boolean",
+    suspects = (
+        zones.join(crossings, "zone_seq", "left")
+        .where("size(faults) > 0 OR crossings IS NOT NULL OR may_be_flat")
+        .selectExpr("zone_seq", "usable", "crossings", "crossings IS NOT NULL AS crosses")
+    )
+    mended = "mended array<array<array<double>>>, widened boolean, has_flat_loop boolean"
+    rebuilt, size = materialize_measured(
+        unpack(suspects, ["usable", "crossings"], _rebuild, mended),
+        vertices="count(*) + coalesce(sum(array_size(flatten(mended))), 0)",
     )
-    faults = validate_zone_geometry(zones).groupBy("zone_seq").agg(F.collect_list("fault"))
-    all_faults = "concat(coalesce(faults, array()), if(has_flat_loop, array('flat'), array()))"
+    found = "array(if(crosses, 'self_crossing', NULL), if(has_flat_loop, 'flat', NULL))"
     status = """CASE WHEN size(faults) = 0 THEN 'sound' WHEN mended IS NULL THEN 'unusable'
                      WHEN widened THEN 'widened' ELSE 'repaired' END"""
     return (
-        zones.join(rebuilt, "zone_seq")
-        .join(faults.toDF("zone_seq", "faults"), "zone_seq", "left")
-        .withColumn("faults", F.expr(f"sort_array({all_faults})"))
+        zones.join(broadcast_if_small(rebuilt, size["vertices"]), "zone_seq", "left")
+        .withColumn("faults", F.expr(f"sort_array(concat(faults, array_compact({found})))"))
         .selectExpr(
             "zone_seq",
             "zone_name",

@@ -236,7 +236,10 @@ def test_place_model_falls_back_from_address_to_beat_to_city(spark, town, either
 
 @pytest.mark.parametrize("true_ratio", [1.0, 0.5])
 def test_camera_effect_sees_through_season_and_site_selection(spark, town, true_ratio):
-    """Cameras go to main-road junctions after a bad quarter; the next half year is 50% worse."""
+    """Cameras go to main-road junctions after a bad quarter; the next half year is 50% worse.
+
+    Every third camera stops for good after two of those months, and one has always been there.
+    """
     rng, draw = random.Random(0), np.random.default_rng(0)
     crashes, cameras = [], []
     for i, j in product(range(35), repeat=2):
@@ -245,19 +248,25 @@ def test_camera_effect_sees_through_season_and_site_selection(spark, town, true_
         rate = rng.uniform(2, 4) * (2 if on_main_road else 1)
         bad_run = draw.poisson(rate / 2)
         watched = on_main_road and bad_run >= 4 and rng.random() < 0.7
-        after = draw.poisson(1.5 * rate * (true_ratio if watched else 1))
+        last_month = (3 if j % 3 == 0 else 7) if watched else 0
         days = [f"2022-{month:02}-15" for month in rng.choices(range(4, 10), k=draw.poisson(rate))]
         days += [f"2022-{month}-15" for month in rng.choices(range(10, 13), k=bad_run)]
-        days += [f"2023-{month:02}-15" for month in rng.choices(range(2, 8), k=after)]
+        for month in range(2, 8):
+            after = draw.poisson(1.5 * rate / 6 * (true_ratio if month <= last_month else 1))
+            days += [f"2023-{month:02}-15"] * after
         crashes += [junction | {"crash_date": day} for day in days]
         if watched:
-            cameras.append(junction | {"camera_id": f"{i}-{j}", "violation_date": "2023-01-10"})
+            span = {"violation_date": "2023-01-10", "updated_at": f"2023-0{last_month}-31"}
+            cameras.append(junction | span | {"camera_id": f"{i}-{j}"})
+    veteran = spot(6, 2) | {"camera_id": "x", "violation_date": "2022-04-01", "updated_at": "2023"}
+    every_day = F.expr("explode(sequence(violation_date, cast(updated_at AS timestamp_ntz)))")
     effects = camera_effect.estimate_camera_safety_effect(
         build.crashes(spark, [*crashes, {}, spot(999, 3)]),
-        build.violations(spark, cameras),
+        build.violations(spark, [*cameras, veteran]).withColumn("violation_date", every_day),
         town,
     )
     city, beta = effects.orderBy("scope").collect()
     assert (city.place, beta.place, city.camera_sites) == (None, "BETA", len(cameras))
+    assert (city.sites_without_history, city.sites_without_matches) == (1, 0)
     assert city.crash_ratio == pytest.approx(true_ratio, rel=0.15)
     assert city.ratio_low < true_ratio < city.ratio_high < 1.4 * city.ratio_low

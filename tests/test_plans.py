@@ -8,11 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from kerbline.plans.datatable import build_datatable
-from kerbline.queries import places, reports
+from kerbline.queries import places, quality, reports, safety, steps
 from kerbline.queries.catalogue import ready_made_jobs
 from kerbline.queries.data import DataFolder
-from tests.conftest import run_jobs_for
+from kerbline.sources.shapefiles import scan_boundaries
+from tests.compare import rows_of
+from tests.conftest import configured, run_jobs_for
 
 
 @pytest.fixture
@@ -51,12 +52,52 @@ def test_a_report_reads_only_its_columns_and_rows(spark, data_dir, plan_of):
     assert re.findall(r"(\w+):", read) == ["crash_date", "road_defect", "latitude", "longitude"]
 
 
-def test_the_serving_table_scans_each_feed_once(spark, data_dir, plan_of):
-    data = DataFolder(spark, data_dir)
-    plan = plan_of(build_datatable(data.crashes, data.violations, data.areas))
-    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual", plan)) == 2
-    assert plan.count("ReadSchema") == 2 and "street_name" not in plan
-    assert not re.search("NestedLoop|Cartesian|Python|Arrow", plan)
+def plans_run_by(spark, step) -> list[str]:
+    """The physical plans of all queries that `step` runs, from Spark's own record of them."""
+
+    def recorded() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return [runs.apply(i) for i in range(runs.size())]
+
+    before = max((run.executionId() for run in recorded()), default=-1)
+    step()
+    return [run.physicalPlanDescription() for run in recorded() if run.executionId() > before]
+
+
+def test_a_whole_build_reads_and_shuffles_wide_crash_rows_once(spark, data_dir, either_scale):
+    data = DataFolder(spark, data_dir.replace("sf0.01", "sf0.001"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans = plans_run_by(spark, data.serving_store)
+    details = [node for plan in plans for node in plan.split("\n\n")]
+    scans = [node for node in details if "staged_crashes" in node]
+    shuffles = [node for node in details if re.match(r"\s*\(\d+\) Exchange", node)]
+    assert sorted("damage#" in scan for scan in scans) == [False, False, True]
+    assert sum("damage#" in shuffle for shuffle in shuffles) <= 1
+    assert not re.search("NestedLoop|Cartesian|Python|Arrow|street_name", plans[-1])
+
+
+def test_one_boundary_layer_is_picked_in_the_scan(spark, data_dir, plan_of):
+    files = DataFolder(spark, data_dir).table("boundary_files")
+    plan = plan_of(scan_boundaries(files, only="community_revised"))
+    assert "StringStartsWith(file_name,community_revised.)" in plan
+
+
+def test_camera_joins_form_no_needless_pairs(spark, data_dir, plan_of):
+    plan = plan_of(safety.crashes_before_and_after_camera(spark, data_dir))
+    assert re.search(r"Left keys.*_cube.*stretch", plan)
+    assert "Join type: LeftSemi" in plan_of(places.camera_coverage_by_place(spark, data_dir))
+
+
+def test_zone_repair_compares_edges_once(spark, data_dir):
+    plans = plans_run_by(spark, lambda: quality.repair_zone_geometry(spark, data_dir).count())
+    assert sum(bool(re.search(r"Left keys.*cell_x", plan)) for plan in plans) == 1
+
+
+def test_a_sort_on_several_keys_gives_that_order(spark, data_dir):
+    rows = rows_of(steps.weather_and_light_in_order(spark, data_dir))
+    assert len(rows) > 20
+    assert rows == sorted(rows, key=lambda r: (r[0] is None, r[0], -r[2], r[1] is None, r[1]))
 
 
 def test_a_sample_is_cut_before_the_shuffle(spark, data_dir, plan_of):
