@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm import jaccard_join, line_dedup, queries
-from kerbline.llm.frames import WORD, boxed, stored, unboxed
+from kerbline.llm.frames import WORD, boxed, unboxed
+from kerbline.session import stored
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
