@@ -8,8 +8,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.session import scratch_folder
-
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = ["doc", "version"]
 
@@ -50,17 +48,6 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in (columns | results).items()))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a compressed table on shared storage, and read that.
-
-    It survives lost executors like a checkpoint, and readers can also prune and count it cheaply.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'corpus')}/rows"
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def exact_threshold(threshold: float) -> Fraction:
     """A similarity threshold as a fraction, so that a tie with it is decided without rounding."""
     if not 0.001 <= threshold <= 1:

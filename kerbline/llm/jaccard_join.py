@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import text_slices
-from kerbline.llm.frames import DOCUMENT_KEY, boxed, document_key, exact_threshold, stored, unboxed
+from kerbline.llm.frames import DOCUMENT_KEY, boxed, document_key, exact_threshold, unboxed
 from kerbline.llm.lsh_forest import Forest
 from kerbline.llm.shingles import overlaps, shingle_sets
 from kerbline.operators.components import connected_components
 from kerbline.operators.ordering import first_per_key
 from kerbline.operators.skew import salted_join
-from kerbline.session import broadcast_if_small, spread, task_rows
+from kerbline.session import broadcast_if_small, spread, stored, task_rows
 
 
 def near_duplicate_classes(

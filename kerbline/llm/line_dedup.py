@@ -29,7 +29,6 @@ from kerbline.llm.frames import (
     document_key,
     exact_threshold,
     let,
-    stored,
     unboxed,
     words_of,
 )
@@ -42,7 +41,7 @@ from kerbline.llm.prefix_filter import (
     search,
     tokens_of,
 )
-from kerbline.session import broadcast_if_small, shuffle_partitions, spread, task_rows
+from kerbline.session import broadcast_if_small, shuffle_partitions, spread, stored, task_rows
 
 _FIRST_QUOTA = 3
 _QUOTA_GROWTH = 16

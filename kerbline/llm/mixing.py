@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbline.llm.frames import DOCUMENT_KEY, boxed, document_key, stored, unboxed, words_of
-from kerbline.session import broadcast_if_small, shuffle_partitions, task_rows
+from kerbline.llm.frames import DOCUMENT_KEY, boxed, document_key, unboxed, words_of
+from kerbline.session import broadcast_if_small, shuffle_partitions, stored, task_rows
 
 # The unit interval in fixed point, and the odd step that is nearest to its golden section.
 _UNIT = 2**31
