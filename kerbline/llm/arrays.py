@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_SLICE_BYTES = 2_000_000
+_SLICE_BYTES = 1_000_000
 
 
 class Words(NamedTuple):
@@ -33,12 +33,18 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about 2 MB of `text`, which bounds a worker's memory."""
+    """The same rows in batches of about 1 MB of `text`, which bounds a worker's memory.
+
+    Rows that come boxed in `row` get its `text` beside it, so that no text is sent twice.
+    """
     for batch in filter(len, batches):
+        if "text" not in batch.column_names:
+            batch = batch.append_column("text", batch["row"].field("text"))
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // _SLICE_BYTES)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:

@@ -30,6 +30,7 @@ from kerbline.llm.frames import boxed, let, unboxed
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REMEMBERED_WORDS = 500_000
+_WORDS_AT_ONCE = 200_000
 # The fold takes quadratic time, so a heap makes the same merges in the rare words beyond this.
 _LONGEST_FOLDED_WORD = 256
 
@@ -52,13 +53,15 @@ class Vocabulary:
         return cls({base64.b64decode(piece): int(rank) for piece, rank in lines}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep_text: bool = True) -> DataFrame:
     """Add `token_ids`, the encoding of each whole `text` without special tokens.
 
     Null and empty texts get no ids. Every row is encoded by itself, so repeated rows stay; an
-    input column named `token_ids` is replaced.
+    input column named `token_ids` is replaced. Without `keep_text`, the texts are left behind.
     """
-    rows = boxed(docs, "text")
+    rows = boxed(docs)
+    if not keep_text:
+        rows = rows.select(F.col("row").dropFields("text").alias("row"), "row.text")
 
     def beside_row(fields: str) -> StructType:
         return StructType([rows.schema["row"], *StructType.fromDDL(fields)])
@@ -208,7 +211,7 @@ def _join_words(ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]) -> I
 def _same_numbering(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches where the numbering starts afresh, and else after a bounded number of words."""
     for batch in filter(len, batches):
-        part = offsets_of(batch["word_nos"].value_lengths().to_numpy())[:-1] // _REMEMBERED_WORDS
+        part = offsets_of(batch["word_nos"].value_lengths().to_numpy())[:-1] // _WORDS_AT_ONCE
         is_start = (np.diff(part, prepend=-1) > 0) | (batch["known"].to_numpy() == 0)
         starts = np.flatnonzero(is_start).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):

@@ -45,7 +45,7 @@ from kerbline.session import broadcast_if_small, shuffle_partitions, spread, sto
 
 _FIRST_QUOTA = 3
 _QUOTA_GROWTH = 16
-_POSTINGS_AT_ONCE = 400_000
+_POSTINGS_AT_ONCE = 200_000
 
 
 def remove_similar_lines(
@@ -100,7 +100,7 @@ def _search_all_lines(texts: DataFrame, threshold: Fraction, counters: int) -> D
     spark = texts.sparkSession
     table, word_count = _rarity_levels(texts, counters)
     levels, slice_rows = spark.sparkContext.broadcast(table), task_rows(spark)
-    cells = _cell_count(spark, word_count // 2)
+    cells = _cell_count(spark, math.ceil(word_count * (1.1 - threshold)))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = text_slices(batches)

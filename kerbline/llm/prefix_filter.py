@@ -44,7 +44,7 @@ FINDINGS = pa.schema([("repeat", _LINE), ("vote", _VOTE), ("open", _struct_type(
 
 LEVELS_PER_DOUBLING = 4
 _TOKENS_PER_VOTE = 64
-_PAIRS_AT_ONCE = 500_000
+_PAIRS_AT_ONCE = 250_000
 
 
 def tokens_of(hashes: np.ndarray) -> np.ndarray:

@@ -59,8 +59,8 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 def tokenized(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, the SHA-256 of the packed and of the decoded ids, and `token_ids`."""
     vocabulary = byte_bpe.Vocabulary.from_rank_file(tokenizer_file(BYTE_VOCABULARY))
-    ids = F.col("token_ids")
-    return byte_bpe.encode(spread(docs.select("doc_id", "text")), vocabulary).select(
+    texts, ids = spread(docs.select("doc_id", "text")), F.col("token_ids")
+    return byte_bpe.encode(texts, vocabulary, keep_text=False).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(byte_bpe.pack_ids(ids, vocabulary), 256).alias("ids_sha256"),

@@ -37,7 +37,7 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame
             yield pa.record_batch({"row": batch["row"], "prefix_tokens": lists})
         counter.forget()
 
-    rows = boxed(docs, "text")
+    rows = boxed(docs)
     schema = StructType([rows.schema["row"]]).add("prefix_tokens", ArrayType(IntegerType()))
     return unboxed(rows.mapInArrow(count, schema), prefix_tokens=F.col("prefix_tokens"))
 
