@@ -35,6 +35,7 @@ _LONGEST_WORD = 40
 _LETTERS = regex.compile(rf"[\pL\pM\pN]{{1,{_LONGEST_WORD}}}")
 
 _STEM_LENGTH = 5
+_RISK_OF_ANY_FLUKE = 0.01
 _MINING_PASSES = 3
 _NEGATIVES_PER_PASS = 1500
 _SCORE_SLOPE = 4.0
@@ -176,7 +177,8 @@ def _evidence(bags: Iterable[Bag]) -> Counter[str]:
             total[word] += weight
             if is_toxic:
                 toxic[word] += weight
-    chance, certain = (toxic.total() + 1) / (total.total() + 2), math.log(len(total) + 2)
+    chance = (toxic.total() + 1) / (total.total() + 2)
+    certain = math.log((len(total) + 1) / _RISK_OF_ANY_FLUKE)
     suspects = {word: _stems(word) for word in toxic if 2 * toxic[word] > total[word]}
 
     stem_toxic, stem_total = Counter(), Counter()
