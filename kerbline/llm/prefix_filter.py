@@ -77,8 +77,9 @@ def post_lines(
     lines["doc"], lines["version"] = (docs[name].to_numpy()[row] for name in PLACE[:2])
     lines["line_no"] = line_index - split.offsets.to_numpy()[row]
     order = np.lexsort([lines[name] for name in [*reversed(PLACE), "fingerprint"]])
-    firsts = order[run_starts(lines["fingerprint"][order])]
-    lines["probing"][firsts] = lines["indexed"][firsts] = True
+    is_first = run_starts(lines["fingerprint"][order])
+    earliest = order[is_first][np.cumsum(is_first) - 1]
+    lines["probing"][order] = lines["indexed"][order] = ~_comes_before(lines, earliest, order)
 
     size = lines["size"].astype(np.int64)
     prefix = np.minimum(size, size - _least_overlap(size, threshold) + _votes(size, threshold))
