@@ -21,17 +21,19 @@ def join_positional(
     position: str = "position",
     largest: int | None = None,
 ) -> DataFrame:
-    """For each left row its `key`, `left_order`, 0-based `position` in the key, and its partner.
+    """Left-join on `key` and on the 0-based position within the key, which is added as `position`.
 
     Every left row appears once and no right row twice. A null key has no position and no partner.
-    The join key is unique on both sides, so a hot group does not skew the join. Other left columns
-    stay out of both shuffles: join them to the result, once. `largest` bounds the rows of any key,
-    if that is known.
+    The join key is unique on both sides, so a hot group does not skew the join. Numbering and
+    joining take a shuffle each, so pair a wide table by its keys and join it to the result.
+    `largest` bounds the rows of any key, if that is known.
     """
-    keyed, keys = F.col(key).isNotNull(), left.select(key, left_order)
+    if position.lower() in map(str.lower, left.columns + right.columns):
+        raise ValueError(f"The name {position} is taken; choose another for the position.")
+    keyed = F.col(key).isNotNull()
     left, right = run_together(
         left.sparkSession,
-        lambda: position_in_group(keys, [key], [left_order], position, largest),
+        lambda: position_in_group(left, [key], [left_order], position, largest),
         lambda: position_in_group(right.where(keyed), [key], [right_order], position, largest),
     )
     paired = left.join(right, [key, position], "left")

@@ -39,8 +39,8 @@ Staging = Store | Sequence[DataFrame]
 
 _PROGRESS = "datatable_progress"
 _FEEDS = (CRASHES, VIOLATIONS)
-# A violation row takes about the room of this many narrow rows.
-_PARTNER_WIDTH = 4
+# A crash's place and partner take about the room of this many narrow rows.
+_FINDING_WIDTH = 4
 
 # Columns that the build adds. A staged one of the same name is passed through with a prefix.
 _OWN_COLUMNS = frozenset(
@@ -89,9 +89,9 @@ def _build(
 ) -> tuple[DataFrame, list[list[Row]]]:
     """The serving table, and each feed's `_count_days`, which also decide the plan.
 
-    Crashes are paired on day and arrival number alone, and their wide rows cross one shuffle: by
-    date if the partners can be broadcast, else in the join. Places are looked up after pairing,
-    so violation rows that are left out cost no geometry.
+    Crashes are paired and located as four narrow columns, and their wide rows cross one shuffle:
+    by date if those findings can be broadcast, else in the join. Places are looked up after
+    pairing, so violation rows that are left out cost no geometry.
     """
     spark = staged[0].sparkSession
     left, right = prefix_collisions(
@@ -104,21 +104,19 @@ def _build(
     columns.remove(VIOLATIONS.seq)
     counts, areas = run_together(spark, lambda: _count_days(staged, since), areas.prepared)
     largest = max((day.extracted for days in counts for day in days), default=0)
-    most_pairs = min(sum(day.extracted for day in days) for days in counts)
 
     left = left.withColumn("date_r", day_of(CRASHES.time))
     right = right.withColumn("date_r", day_of(VIOLATIONS.time))
-    keys = left.select("date_r", CRASHES.seq)
+    row_key, position = ["date_r", CRASHES.seq], ["crash_longitude", "crash_latitude"]
+    keys = left.select(*row_key, *position)
     if largest > task_rows(spark):
         # Splitting a busy day takes several passes, which should not each go back to staging.
         keys, right = materialize(keys), materialize(right)
     pairs = join_positional(keys, right, "date_r", CRASHES.seq, VIOLATIONS.seq, largest=largest)
-    partners = pairs.where(F.col(VIOLATIONS.seq).isNotNull()).drop("position")
-    if most_pairs * _PARTNER_WIDTH <= broadcast_rows(spark):
-        left, partners = by_time(spark, "date_r").gather(left), F.broadcast(partners)
-    paired = left.join(partners, keys.columns, "left")
-    located = locate_violations(locate_crashes(paired, areas), areas)
-    return located.selectExpr(*map(quoted, columns)), counts
+    findings = locate_violations(locate_crashes(pairs, areas), areas).drop("position", *position)
+    if sum(day.extracted for day in counts[0]) * _FINDING_WIDTH <= broadcast_rows(spark):
+        left, findings = by_time(spark, "date_r").gather(left), F.broadcast(findings)
+    return left.join(findings, row_key, "left").selectExpr(*map(quoted, columns)), counts
 
 
 def _clear_of_own_columns(crashes: DataFrame) -> DataFrame:
