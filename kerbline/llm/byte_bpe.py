@@ -93,7 +93,7 @@ def pack_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _concatenate(token_ids: Column, pieces: Sequence[bytes]) -> Column:
-    """Spark joins only arrays of strings; the casts to and from binary leave every byte as it is."""
+    """Spark joins only arrays of strings; the casts to and from binary change no byte."""
     listed = json.dumps([base64.b64encode(piece).decode() for piece in pieces])
     table = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
     return F.array_join(F.transform(token_ids, lambda at: F.get(table, at)), "").cast("binary")
@@ -133,9 +133,9 @@ def _fold_merges(word: Column, ranks: Column) -> Column:
                 touched = (index == at) | (index == at - 1)
                 return F.when(touched, rank_between(cuts[index], cuts[index + 3])).otherwise(rank)
 
-            other_pairs = F.filter(pairs, lambda _, index: index != at)
-            other_cuts = F.array_remove(cuts, cuts[at + 1])
-            return F.struct(other_cuts.alias("cuts"), F.transform(other_pairs, reranked).alias("pairs"))
+            new_pairs = F.transform(F.filter(pairs, lambda _, index: index != at), reranked)
+            new_cuts = F.array_remove(cuts, cuts[at + 1])
+            return F.struct(new_cuts.alias("cuts"), new_pairs.alias("pairs"))
 
         def step(state: Column, _: Column) -> Column:
             best = F.array_position(state["pairs"], F.array_min(state["pairs"])).cast("int") - 1
@@ -191,7 +191,9 @@ def _number_words(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _join_words(ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_words(
+    ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Keep the ids of the numbered words, and look each text's words up among them."""
     offsets, ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
     for batch in _same_numbering(batches):

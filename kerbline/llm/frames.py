@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = ["doc", "version"]
 
-_LAST_ID = 2**63 - 1
+_FIRST_STAND_IN_ID = 2**63 - 2**60
 
 
 def words_of(text: Column) -> Column:
@@ -30,9 +30,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def document_key() -> list[Column]:
     """`doc` and `version`, which identify and order documents and are never null.
 
-    Rows without an id come last. Rows that share an id are told apart by their text.
+    Rows without an id come last. They, and rows that share an id, are told apart by their text.
     """
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    stand_in = _FIRST_STAND_IN_ID + F.shiftrightunsigned(F.xxhash64("text"), 4)
+    doc = F.coalesce(F.col("doc_id").cast("long"), stand_in)
     return [doc.alias("doc"), F.hash("text").alias("version")]
 
 

@@ -49,7 +49,7 @@ class HammingIndex:
         self._flips = [masks[np.bitwise_count(masks) == r] for r in range(self._width + 1)]
 
     def rings(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Ever wider radii, each with all rows that it adds to the one before and their distances."""
+        """Ever wider radii, each with all the rows that it adds, and their distances."""
         own_buckets, own_words = self._buckets(code[None]).T, _packed(code[None])[0]
         seen = np.zeros(self._words.shape[1], bool)
         for flipped, masks in enumerate(self._flips):

@@ -147,7 +147,7 @@ def _deal_into_blocks(candidates: DataFrame, shingles: DataFrame, threshold: Fra
 def _cores(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The texts within half the allowed Jaccard distance of their family's majority shingles."""
     votes = texts.select("family", "texts", F.explode("shingles").alias("shingle"))
-    majority = stored(votes.groupBy("family", "texts", "shingle").count().where("2 * count > texts"))
+    majority = stored(votes.groupBy(votes.columns).count().where("2 * count > texts"))
     consensus = majority.groupBy("family").agg(F.collect_list("shingle").alias("consensus"))
     shared = F.size(F.array_intersect("shingles", "consensus")).cast("long")
     sizes = (F.size("shingles") + F.size("consensus")).cast("long")
@@ -207,7 +207,7 @@ def _compare_blocks(meetings: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _reaches(threshold: Fraction, shared: Column | np.ndarray, sizes: Column | np.ndarray):
-    """Whether two sets with `sizes` elements together, `shared` of them common, are that similar."""
+    """Whether two sets of `sizes` elements in all, `shared` of them common, are that similar."""
     return shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
 

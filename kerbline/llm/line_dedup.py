@@ -200,7 +200,7 @@ def _verify(findings: DataFrame, texts: DataFrame, threshold: Fraction) -> DataF
 
 
 def _by_document(lines: DataFrame) -> DataFrame:
-    """The `line_nos` of each document among stored `lines`, to be broadcast only if they are few."""
+    """The `line_nos` of each document among stored `lines`, broadcast only if they are few."""
     grouped = lines.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("line_nos"))
     return broadcast_if_small(grouped, lines.count())
 

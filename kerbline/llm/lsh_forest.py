@@ -86,7 +86,7 @@ class Forest:
             yield nodes.filter(size > 1)
 
     def _node_sizes(self, prefixes: np.ndarray) -> np.ndarray:
-        """The rows under each row's prefix. Those at a batch's ends may go on, so count as large."""
+        """The rows under each row's prefix. A batch's ends may go on, so count as large."""
         run = np.cumsum(run_starts(prefixes)) - 1
         sizes = np.bincount(run)
         sizes[[0, -1]] += self.sparse_node + 1

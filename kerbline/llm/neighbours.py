@@ -75,7 +75,7 @@ def nearest_neighbours(
 
 
 class _Shard:
-    """One task's vectors with their index. `spread` is the radius's margin in standard deviations."""
+    """One task's indexed vectors. `spread` is the radius's margin in standard deviations."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, spread: float):
         self._ids, self._vectors, self._rotation, self._spread = ids, vectors, rotation, spread

@@ -161,7 +161,8 @@ class TextCounter:
         # Normalising joins or splits code points here, though never across a grapheme's ends.
         graphemes = [(whole, self._normalize(whole)) for whole in regex.findall(r"\X", text)]
         normal = "".join(normalized for _, normalized in graphemes)
-        by_normal, starts = self._of_normal(normal), [0, *(at for _, (at, _) in self._split(normal))]
+        by_normal = self._of_normal(normal)
+        starts = [0, *(at for _, (at, _) in self._split(normal))]
         counts, at = [0], 0
         for whole, normalized in graphemes:
             settled = starts[max(0, bisect_left(starts, at) - 2)]

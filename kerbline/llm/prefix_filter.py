@@ -152,7 +152,7 @@ def _merge_repeats(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _candidates(
     postings: np.ndarray, bucket: np.ndarray, threshold: Fraction, quota: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to `quota` earlier partners per probe that pass all filters, and which probes have more."""
+    """Up to `quota` earlier partners per probe that pass all filters, and who has more."""
     above, below = threshold.numerator, threshold.denominator
     size = postings["size"].astype(np.int64)
     low_bits, high_bits = (postings[name].astype(np.uint64) for name in ("low_bits", "high_bits"))

@@ -62,7 +62,8 @@ class SubsequenceKernel:
             counts = np.searchsorted(marks.keys, part.keys, side="right") - first
             match = ranges(first, counts)
             cells = np.repeat(part.words * len(landmarks), counts) + marks.words[match]
-            np.add.at(result.reshape(-1), cells, np.repeat(part.values, counts) * marks.values[match])
+            products = np.repeat(part.values, counts) * marks.values[match]
+            np.add.at(result.reshape(-1), cells, products)
         return result
 
     def _of_equal_size(self, letters: np.ndarray) -> Features:

@@ -150,7 +150,8 @@ def fit(
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> pa.Table:
     draw = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
-    toxic, clean = (known.where(kind).orderBy(*draw).limit(max_rows) for kind in ("toxic", "!toxic"))
+    classes = known.where("toxic"), known.where("NOT toxic")
+    toxic, clean = (ids.orderBy(*draw).limit(max_rows) for ids in classes)
     texts = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
     drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id").distinct()
     drawn = stored(drawn.selectExpr("text", "toxic", "xxhash64(doc_id, text) AS draw"))

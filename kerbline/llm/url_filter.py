@@ -88,9 +88,8 @@ class UrlModel:
 
 def host_and_path(url: Column) -> list[Column]:
     """`host`, with A-Z in lower case, and `path`; both empty for null or without `://`."""
-    host, path = (
-        F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2)
-    )
+    url = F.coalesce(url, F.lit(""))
+    host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return [F.translate(host, upper, upper.lower()).alias("host"), path.alias("path")]
 
@@ -189,7 +188,8 @@ def _log_ratios(
     both = dict.fromkeys(seed_words, (0, 0)) | {word: (bad, good) for word, bad, good in counts}
     allowed = _shares({word: good + smoothing for word, (_, good) in both.items()})
     ordinary, seeds = max(len(seed_words), 1), set(seed_words)
-    blocked = _shares({w: bad + (w in seeds) + ordinary * allowed[w] for w, (bad, _) in both.items()})
+    start = {word: (word in seeds) + ordinary * share for word, share in allowed.items()}
+    blocked = _shares({word: bad + start[word] for word, (bad, _) in both.items()})
     return {word: math.log(blocked[word] / allowed[word]) for word in both}
 
 

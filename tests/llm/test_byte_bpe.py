@@ -28,7 +28,7 @@ def library_encoder(vocabulary: byte_bpe.Vocabulary):
     ).encode_ordinary
 
 
-def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, vocabulary, monkeypatch):
+def test_odd_texts_encode_as_in_the_library_and_decode_again(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_REMEMBERED_WORDS", 50)
     monkeypatch.setattr("kerbline.llm.arrays._SLICE_BYTES", 500)
     rng, alphabet = random.Random(0), [*"ab e'1.\n\té中🚗\x85\x1f", "'ll", "  ", "<|endoftext|>"]
@@ -36,7 +36,8 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, voca
     texts += ["".join(rng.choices("etaoin", k=size)) for size in (255, 256, 257, 5000)]
     docs = documents(spark, texts, "token_ids", "row", "known").coalesce(1)
     encoded, encode = byte_bpe.encode(docs, vocabulary), library_encoder(vocabulary)
-    result = encoded.select("doc_id", "known", "token_ids", byte_bpe.decode(F.col("token_ids"), vocabulary))
+    decoded = byte_bpe.decode(F.col("token_ids"), vocabulary)
+    result = encoded.select("doc_id", "known", "token_ids", decoded)
     expected = [(i, "mine", encode(t or ""), (t or "").encode()) for i, t in enumerate(texts)]
     assert_same_rows(result, expected)
     assert "+- Exchange" not in plan_of(result)
@@ -62,5 +63,6 @@ def test_the_digests_of_all_documents(spark, data_dir, vocabulary):
     for doc in brute_force.read_rows(data_dir, "documents"):
         ids = encode(doc["text"] or "")
         contents = struct.pack(f"<{len(ids)}I", *ids), (doc["text"] or "").encode()
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        expected.append((doc["doc_id"], len(ids), *digests))
     assert_same_rows(queries.byte_bpe_round_trip(spark, data_dir), expected)

@@ -58,11 +58,11 @@ def test_odd_rows_are_read_back(spark):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    replies = long_reply * 2
+    replies, both_turns = long_reply * 2, f"assistant\n{long_reply}\n" * 2
     assert_same_rows(
         audit.drop("formatted_chars"),
         [
             (1, 4, digest("user\na\nuser\nb\n\n\nuser\nlast\n"), 0, digest(""), False),
-            (None, 2, digest(f"assistant\n{long_reply}\n" * 2), len(replies), digest(replies), False),
+            (None, 2, digest(both_turns), len(replies), digest(replies), False),
         ],
     )

@@ -13,7 +13,15 @@ from kerbline.llm.jaccard_join import drop_near_duplicates, near_duplicate_class
 from kerbline.llm.lsh_forest import Forest
 from kerbline.llm.shingles import min_hashes, overlaps, shingle_sets
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, are_similar, documents, edited, rows_as_documents, split, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    are_similar,
+    documents,
+    edited,
+    rows_as_documents,
+    split,
+    words,
+)
 
 
 def shingles_of(text: str | None) -> set[tuple]:
@@ -64,16 +72,17 @@ def test_overlaps_are_exact_for_common_and_rare_shingles():
 
 
 def test_prefixes_are_shortened_no_further_than_the_recall_needs():
-    for target in (0.5, 0.9, 0.9999):
+    for target in (0.8, 0.99, 0.9999):
         forest = Forest.for_recall(0.8, target, trees=32)
-        assert Forest(32, forest.depth + 1).recall(0.8) < target <= forest.recall(0.8) or target < 0.6
+        assert Forest(32, forest.depth + 1).recall(0.8) < target <= forest.recall(0.8)
     with pytest.raises(ValueError, match="use more"):
         Forest.for_recall(0.1, 0.9999, trees=2)
 
 
 def test_pairs_at_the_threshold_share_a_node_as_often_as_promised():
     forest, pairs = Forest.for_recall(0.8, 0.9, trees=8), 2000
-    texts = [" ".join(f"{i}-{w}" for w in range(at, at + 45)) for i in range(pairs) for at in (0, 5)]
+    overlapping = range(45), range(5, 50)
+    texts = [" ".join(f"{i}-{n}" for n in numbers) for i in range(pairs) for numbers in overlapping]
     hashes = min_hashes(shingle_sets(pa.array(texts), 1), forest.trees * forest.depth)
     agree = (hashes[::2] == hashes[1::2]).reshape(pairs, forest.trees, forest.depth)
     assert np.mean(agree.all(axis=2).any(axis=1)) == pytest.approx(forest.recall(0.8), abs=0.02)

@@ -12,7 +12,15 @@ import pytest
 from kerbline.llm import prefix_filter
 from kerbline.llm.line_dedup import remove_similar_lines
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, are_similar, documents, edited, rows_as_documents, split, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    are_similar,
+    documents,
+    edited,
+    rows_as_documents,
+    split,
+    words,
+)
 
 
 def without_later_matches(texts: list[str]) -> list[tuple]:

@@ -43,7 +43,8 @@ def test_every_source_gives_its_target(spark, either_scale):
 
     taken, targets = Counter(), reshared_targets(sizes)
     for row in (found := usage.collect()):
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert len(found) == len(rows)

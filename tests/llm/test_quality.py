@@ -70,5 +70,6 @@ def test_all_documents_are_counted_and_judged_like_their_labels(spark, data_dir)
         base_failed = counts[0] < 20 or 100 * counts[4] > 30 * counts[0]
         assert judged[doc["doc_id"]][:6] == (*counts, base_failed)
         assert not (base_failed and judged[doc["doc_id"]][6])
-    labels = [row for row in brute_force.read_rows(data_dir, "labels") if not judged[row["doc_id"]][5]]
+    labels = brute_force.read_rows(data_dir, "labels")
+    labels = [row for row in labels if not judged[row["doc_id"]][5]]
     assert sum(judged[row["doc_id"]][6] == row["quality"] for row in labels) > 0.98 * len(labels)

@@ -66,8 +66,8 @@ def test_a_tokenizer_that_keeps_white_space_is_refused():
 
 
 def test_the_counts_of_all_documents(spark, data_dir, count):
-    expected = [
-        (doc["doc_id"], len((doc["text"] or "").encode()), tokens := count(doc["text"]), tokens > 2048)
-        for doc in brute_force.read_rows(data_dir, "documents")
-    ]
+    expected = []
+    for doc in brute_force.read_rows(data_dir, "documents"):
+        size, tokens = len((doc["text"] or "").encode()), count(doc["text"])
+        expected.append((doc["doc_id"], size, tokens, tokens > 2048))
     assert_same_rows(queries.document_token_counts(spark, data_dir).drop("fitting_chars"), expected)

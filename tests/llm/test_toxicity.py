@@ -43,7 +43,8 @@ def examples(spark):
     for number in range(200):
         sentence = rng.sample(POLITE, 6) + [rng.choice(INSULTS)] * (number % 5 == 0)
         texts.append(" ".join(rng.sample(sentence, len(sentence))))
-    labels = [(number, int(number % 5 == 0)) for number in range(201)] + [(0, 1), (None, 1), (1, None)]
+    labels = [(number, int(number % 5 == 0)) for number in range(201)]
+    labels += [(0, 1), (None, 1), (1, None)]
     return documents(spark, [*texts, None], "toxic"), table(spark, LABELS, labels)
 
 

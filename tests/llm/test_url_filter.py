@@ -60,7 +60,8 @@ def test_the_longest_fitting_rule_decides(spark, model):
         "casino.org/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    urls = table(spark, "url string, score string, host int", [(url, "mine", 1) for url in expected])
+    rows = [(url, "mine", 1) for url in expected]
+    urls = table(spark, "url string, score string, host int", rows)
     judged = url_filter.judge_urls(urls, queries.URL_RULES, model)
     assert_same_rows(
         judged.select("url", "score", "host", "path", "rule", "verdict"),
@@ -71,4 +72,5 @@ def test_the_longest_fitting_rule_decides(spark, model):
 def test_only_the_shady_hosts_of_the_pages_are_blocked(spark, data_dir):
     unruled = queries.page_url_verdicts(spark, data_dir).where("rule IS NULL")
     is_shady = "host RLIKE 'casino|bets|pills|adult|spam|ads-'"
-    assert set(rows_of(unruled.selectExpr(is_shady, "verdict"))) == {(True, "block"), (False, "allow")}
+    verdicts = rows_of(unruled.selectExpr(is_shady, "verdict"))
+    assert set(verdicts) == {(True, "block"), (False, "allow")}
