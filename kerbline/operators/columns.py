@@ -86,7 +86,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 
 def widest_columns(names: DataFrame, use: str) -> tuple[list[Row], bool]:
-    """The rows of the most `use` that fit one table, by `column_name`; and whether those are all."""
+    """The rows of the most `use` that fit one table, by `column_name`, and if those are all."""
     found = names.orderBy(F.desc(use), "column_name").take(MAX_COLUMNS + 1)
     return sorted(found[:MAX_COLUMNS], key=lambda row: row.column_name), len(found) <= MAX_COLUMNS
 

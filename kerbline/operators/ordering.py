@@ -4,8 +4,8 @@ A plain window sorts each group in one task. Here a group that is too large is c
 consecutive rows. Each block is windowed by itself, and what it inherits from the blocks before it
 comes from a summary with one row per block. Without such a group, the plan is the plain window.
 
-The `order` columns must tell the rows of a group apart. Null keys form a group like any other. Large
-groups are looked for in a sample, unless `largest`, a known bound on any group, rules them out.
+The `order` columns must tell the rows of a group apart. Null keys form a group like any other.
+Large groups are looked for in a sample, unless `largest`, a bound on any group, rules them out.
 """
 
 from __future__ import annotations

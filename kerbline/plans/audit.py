@@ -57,6 +57,6 @@ def audit_datatable(
             *sums,
             F.expr("count_if(stored_rows = 0) AS missing_rows"),
             F.expr("sum(greatest(stored_rows - expected_rows, 0)) AS surplus_rows"),
-            F.expr("count_if(expected_rows > 0 AND stored_rows > 0 AND NOT is_equal) AS changed_rows"),
+            F.expr("count_if(expected_rows * stored_rows > 0 AND NOT is_equal) AS changed_rows"),
         )
     )

@@ -105,7 +105,8 @@ def violations_by_camera_age(
     start = "min(date_r) OVER (PARTITION BY camera_id)"
     periods, found = materialize_measured(
         camera_days(violations)
-        .selectExpr("*", f"{start} AS start", f"datediff(date_r, {start}) div {period_days} period_no")
+        .selectExpr("*", f"{start} AS start")
+        .selectExpr("*", f"datediff(date_r, start) div {period_days} AS period_no")
         .groupBy("camera_id", "start", "period_no")
         .agg(F.expr("count(*) AS days"), F.expr("sum(violations) AS violations")),
         first_day="min(start)",
@@ -121,7 +122,7 @@ def violations_by_camera_age(
             F.expr("sum(violations) AS violations"),
             F.expr("sum(expected) AS baseline_violations"),
         )
-        .selectExpr("*", "if(baseline_violations > 0, violations / baseline_violations, NULL) ratio")
+        .selectExpr("*", "try_divide(violations, greatest(baseline_violations, 0)) AS ratio")
     )
 
 
@@ -162,9 +163,11 @@ def crashes_before_and_after_camera(
         return f"floor(unix_date({day}) / {max(days // 2, 1)})"
 
     first, last = stretch(f"start_day - {days}"), stretch(f"start_day + {days - 1}")
-    sites = cameras.select(start).distinct().selectExpr("*", f"explode(sequence({first}, {last})) stretch")
+    sites = cameras.select(start).distinct()
+    sites = sites.selectExpr("*", f"explode(sequence({first}, {last})) AS stretch")
+    daily = daily.selectExpr("*", f"{stretch('date_r')} AS stretch")
     totals = (
-        sites_within(daily.selectExpr("*", f"{stretch('date_r')} stretch"), sites, radius_m, ["stretch"])
+        sites_within(daily, sites, radius_m, ["stretch"])
         .groupBy(start)
         .agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
     )

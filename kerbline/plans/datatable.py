@@ -43,9 +43,9 @@ _FEEDS = (CRASHES, VIOLATIONS)
 _FINDING_WIDTH = 4
 
 # Columns that the build adds. A staged one of the same name is passed through with a prefix.
-_OWN_COLUMNS = frozenset(
-    "crash_latitude crash_longitude crash_location crash_place date_r violation_place store_part".split()
-)
+_OWN_COLUMNS = """
+    crash_latitude crash_longitude crash_location crash_place date_r violation_place store_part
+""".split()
 
 
 class Progress(NamedTuple):
@@ -233,7 +233,8 @@ def refresh_datatable(
     counts = _count_days(new, since)
     touched = sorted({day.date_r for days in counts for day in days if day.extracted})
     progress = [last.plus(days) for last, days in zip(before, counts)]
-    with serving.transaction({_PROGRESS: taken | {"version": version, "feeds": progress}}) as change:
+    taken = taken | {"version": version, "feeds": progress}
+    with serving.transaction({_PROGRESS: taken}) as change:
         _rebuild_days(change, staging, areas, since, touched)
     return touched
 

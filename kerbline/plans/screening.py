@@ -44,14 +44,16 @@ class Intake:
 
     def verdicts(self) -> DataFrame:
         """Each file's `outcome`, its accepted `records`, and the `reason` for a rejection."""
-        return self.parts.where("leads").select("file_id", *_VERSION, "outcome", "reason", "records")
+        files = self.parts.where("leads")
+        return files.select("file_id", *_VERSION, "outcome", "reason", "records")
 
     def accepted(self) -> DataFrame:
         """The records of the loaded files, as text, with a 0-based `arrival` number."""
         parts = self.parts.where("records > 0 AND size > 0")
         parts = total_before(parts, [], _PART, "size", "arrival", largest=self.part_count)
-        records = self._of(parts.select(*_PART, "first_record", "arrival")).drop(*_VERSION, "faults")
-        return _numbered_in_file(records.withColumn("arrival", F.expr("arrival + record_no")))
+        records = self._of(parts.select(*_PART, "first_record", "arrival"))
+        records = records.withColumn("arrival", F.expr("arrival + record_no"))
+        return _numbered_in_file(records).drop(*_VERSION, "faults")
 
     def faulty(self) -> DataFrame:
         """The records that have `faults`."""
@@ -73,7 +75,9 @@ def screen_crash_files(files: DataFrame, replaced: DataFrame | None = None) -> I
     One is 'unchanged' instead if `replaced` has its `file_name` with the same `digest`.
     """
     parts, names = _with_version(split_csv_files(files)), dict(zip(CRASH_FIELDS, CRASH_FIELDS))
-    records = csv_records(parts, names, lower_case=True, padded=STRICT_CRASH_FIELDS, keep_empty=True)
+    records = csv_records(
+        parts, names, lower_case=True, padded=STRICT_CRASH_FIELDS, keep_empty=True
+    )
     is_record = F.col("record_no").isNotNull()
     faults = [
         _listed_if(F.col("unclosed"), "broken_quoting", "''"),
@@ -87,7 +91,7 @@ def screen_crash_files(files: DataFrame, replaced: DataFrame | None = None) -> I
 
 
 def screen_violation_files(files: DataFrame, replaced: DataFrame | None = None) -> Intake:
-    """Like `screen_crash_files`, for violation JSON files. Only faulty entries keep their `cells`."""
+    """Like `screen_crash_files`, for violation JSON files. Only faulty entries keep `cells`."""
     entries = envelope_entries(_with_version(split_envelopes(files)), keep_empty=True)
     named = name_positions(entries.selectExpr("*", "cells AS _named"), "_named", VIOLATION_CELLS)
     is_entry = F.col("record_no") >= 0
@@ -115,13 +119,15 @@ def _screen(checked: DataFrame, replaced: DataFrame | None) -> Intake:
     records = stored(checked)
     # Faults of the file as a whole name no record, and so come first.
     fault = "get(faults.fault, 0)"
-    placed_fault = f"struct(if({fault} = 'broken_quoting', NULL, record_no) AS at, {fault} AS fault)"
-    in_file, in_order = "OVER (PARTITION BY file_id)", "OVER (PARTITION BY file_id ORDER BY part_no)"
+    in_part = f"struct(if({fault} = 'broken_quoting', NULL, record_no) AS at, {fault} AS fault)"
+    renumbered = "nvl2(first, struct(first_record + first.at AS at, first.fault), NULL)"
+    in_file = "OVER (PARTITION BY file_id)"
+    in_order = "OVER (PARTITION BY file_id ORDER BY part_no)"
     parts = (
         records.groupBy(*_PART, *_VERSION)
         .agg(
             F.expr("count_if(record_no >= 0) AS size"),
-            F.expr(f"min({placed_fault}) FILTER (WHERE {fault} IS NOT NULL) AS first"),
+            F.expr(f"min({in_part}) FILTER (WHERE {fault} IS NOT NULL) AS first"),
         )
         .selectExpr("*", f"sum(size) {in_order} - size AS first_record")
         .selectExpr(
@@ -129,7 +135,7 @@ def _screen(checked: DataFrame, replaced: DataFrame | None) -> Intake:
             f"part_no = min(part_no) {in_file} AS leads",
             f"bit_xor(digest) {in_file} AS digest",
             f"sum(size) {in_file} AS records",
-            f"min(nvl2(first, struct(first_record + first.at AS at, first.fault), NULL)) {in_file} f",
+            f"min({renumbered}) {in_file} AS f",
         )
         .selectExpr("* EXCEPT (f)", "f.fault || coalesce(' in record ' || f.at, '') AS reason")
         .selectExpr("*", "nvl2(reason, 'rejected', 'loaded') AS outcome")

@@ -55,7 +55,8 @@ def _may_hold_flat_loop() -> str:
     twice_area = over_sides(f"({x1} - {x0}) * (b[1] - {y0}) - (b[0] - {x0}) * ({y1} - {y0})")
     length = over_sides(f"hypot(b[0] - {x1}, b[1] - {y1})")
     revisits = "size(array_distinct(transform(ring, v -> xxhash64(v)))) < size(ring) - 1"
-    return f"exists(usable, ring -> {revisits} OR abs({twice_area}) <= {_FLAT_BELOW_DEG} * {length})"
+    is_flat = f"abs({twice_area}) <= {_FLAT_BELOW_DEG} * {length}"
+    return f"exists(usable, ring -> {revisits} OR {is_flat})"
 
 
 def repair_zone_geometry(zones: DataFrame) -> DataFrame:
@@ -68,8 +69,9 @@ def repair_zone_geometry(zones: DataFrame) -> DataFrame:
     """
     usable_rings = f"""transform(array_compact(rings), ring -> transform(
         filter(ring, v -> {_IN_RANGE}), v -> slice(v, 1, 2))) AS usable"""
-    zones = zones.selectExpr("zone_seq", "zone_name", "rings", usable_rings, f"{_ring_faults()} faults")
-    zones = materialize(zones.selectExpr("*", f"{_may_hold_flat_loop()} AS may_be_flat"))
+    zones = zones.selectExpr("zone_seq", "zone_name", "rings", usable_rings)
+    checks = f"{_ring_faults()} AS faults", f"{_may_hold_flat_loop()} AS may_be_flat"
+    zones = materialize(zones.selectExpr("*", *checks))
     crossings = (
         self_crossings(zones.selectExpr("zone_seq AS poly_seq", "usable AS rings"))
         .groupBy(F.col("poly_seq").alias("zone_seq"))

@@ -27,7 +27,7 @@ def camera_violation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def violations_by_camera_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether drivers slow down: violations by time since a camera's start, against its first weeks."""
+    """Whether drivers slow down: violations by a camera's age, against its first weeks."""
     return cameras.violations_by_camera_age(DataFolder(spark, data_dir).violations)
 
 

@@ -118,7 +118,7 @@ class Store:
         with _COMMITTING:
             for table, write in self._own_writes:
                 live = {kept["folder"]: kept["live"] for kept in self._table(table)["writes"]}
-                dead = [part for part in write["parts"] if part not in live.get(write["folder"], ())]
+                dead = sorted(set(write["parts"]).difference(live.get(write["folder"], ())))
                 for folder in self._folders(write, dead):
                     self._files.delete(hadoop_path(self.spark, folder)[1], True)
 
@@ -231,7 +231,8 @@ def _applied(state: dict, commit: dict) -> dict:
     for table, change in commit["changes"].items():
         new, replaces = change["write"] | {"version": version}, change["replaces"]
         is_fresh = replaces == "all" or table not in tables
-        fields, writes = ({}, []) if is_fresh else (tables[table]["fields"], tables[table]["writes"])
+        old = {"fields": {}, "writes": []} if is_fresh else tables[table]
+        fields, writes = old["fields"], old["writes"]
         if isinstance(replaces, list):
             writes = [
                 write | {"live": [part for part in write["live"] if part not in replaces]}

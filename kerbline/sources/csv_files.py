@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import try_integer, try_number
@@ -63,6 +63,7 @@ def csv_records(
     slot = "name -> int(size(_header) - nullif(array_position(reverse(_header), name), 0))"
     explode = "posexplode_outer" if keep_empty else "posexplode"
     others = "map_from_arrays(_others, transform(_other_slots, slot -> get(_fields, slot)))"
+    surplus = "slice(_fields, _width + 1, size(_fields))"
 
     def value(i: int, name: str) -> str:
         found = f"get(_fields, _slots[{i}])"
@@ -73,13 +74,14 @@ def csv_records(
         .selectExpr("*", f"{_fields_of(header)} AS _header")
         .withColumn("_names", F.from_json(F.lit(json.dumps(list(columns))), "array<string>"))
         .selectExpr("*", "array_except(_header, _names) AS _others", "size(_header) AS _width")
-        .selectExpr("*", f"transform(_names, {slot}) _slots", f"transform(_others, {slot}) _other_slots")
+        .selectExpr("*", f"transform(_names, {slot}) AS _slots")
+        .selectExpr("*", f"transform(_others, {slot}) AS _other_slots")
         .selectExpr("*", f"{explode}(slice(_records, 2, size(_records))) AS (record_no, _record)")
         .selectExpr("*", f"{_fields_of('_record')} AS _fields")
         .selectExpr(
             *carried,
             "bigint(record_no)",
-            "if(size(_fields) > _width, slice(_fields, _width + 1, size(_fields)), NULL) surplus_fields",
+            f"if(size(_fields) > _width, {surplus}, NULL) AS surplus_fields",
             f"{ends_in_quotes('_record')} AS unclosed",
             *(f"{value(i, name)} AS {quoted(columns[name])}" for i, name in enumerate(columns)),
             f"if(size(_others) > 0, {others}, NULL) AS {OTHER_FIELDS}",

@@ -20,7 +20,9 @@ _MODIFIED = "_metadata.file_modification_time"
 _LOAD_DATE = f"date_from_unix_date(int(unix_seconds({_MODIFIED}) div 86400)) AS load_date"
 _BASE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
-_TEXT_FILE = [_LOAD_DATE, "path AS file_name", f"length || '@' || unix_millis({_MODIFIED}) AS stamp"]
+_STAMP = f"length || '@' || unix_millis({_MODIFIED}) AS stamp"
+_TEXT_FILE = [_LOAD_DATE, "path AS file_name", _STAMP]
+_UNREAD = "_metadata.file_path AS unread"
 _UNMARKED = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
 _BODY = f"make_valid_utf8(cast({_UNMARKED} AS string)) AS body"
 
@@ -43,7 +45,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     limit = _PARTS_IN_A_WHOLE_FILE * part_bytes(spark)
     small = files.where(f"length <= {limit}").selectExpr(*_TEXT_FILE, _BODY)
-    large = files.where(f"length > {limit}").selectExpr(*_TEXT_FILE, "_metadata.file_path AS unread")
+    large = files.where(f"length > {limit}").selectExpr(*_TEXT_FILE, _UNREAD)
     return small.unionByName(large, allowMissingColumns=True)
 
 

@@ -1,29 +1,32 @@
-"""JSON files: envelopes around positional entries, and arrays of objects.
+"""JSON files, read by built-in functions: envelopes around entries, and arrays of objects.
 
-Every value is read as text. Numbers keep the digits they were written with, which Spark's JSON
-reader does not do, and a nested value becomes JSON text. A file that is empty, cut off or of
-another shape is unreadable: it gives one row with a null `record_no` and none of its records.
+Every value is read as text, and a nested one becomes JSON text. A file that is empty, cut off, of
+another shape or nested over a thousand deep is unreadable: it gives one row with a null
+`record_no` and none of its records.
+
+Spark's parser would rewrite `1.10` as `1.1`, so such numbers go through it as marked strings. It
+would also ignore whatever follows a value, so a file is parsed inside a frame that has to close.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Callable, Iterator, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.text import quoted
 from kerbline.operators.columns import OTHER_FIELDS, name_positions, widest_columns
-from kerbline.operators.unpack import unpack
-
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
-_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
+# Unicode sets these code points aside for a program's own use.
+_MARK = "\ufdd0number\ufdd1"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": 2**30}
 
-class _Verbatim(str):
-    """JSON text that needs no quotes: punctuation, or a number as it was written."""
+_UNALTERED = r'"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])'
+_ALTERED_NUMBER = rf"\G((?:{_UNALTERED})*+)(-?(?:0|[1-9]\d*+)(?:\.\d+)?+(?:[eE][-+]?\d+)?+)(?!\s*:)"
+_WHOLE = r"[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F])."
+_LONE_SURROGATE = rf"\G((?:{_WHOLE})*+)\\u[dD]\p{{XDigit}}{{3}}"
+_AS_WRITTEN = f"""value -> regexp_replace(value, '"?{_MARK}([^"]*)"?', '$1')"""
 
 
 def envelope_entries(files: DataFrame, field: str = "data", keep_empty: bool = False) -> DataFrame:
@@ -31,33 +34,27 @@ def envelope_entries(files: DataFrame, field: str = "data", keep_empty: bool = F
 
     With `keep_empty`, a readable file without entries gives one row whose `record_no` is -1.
     """
-
-    def entries(root: Any) -> Any:
-        return root.get(field) if isinstance(root, dict) else None
-
-    def cells(entry: list, text: Callable) -> list:
-        return list(map(text, entry))
-
-    return _records(files, entries, list, cells, "cells array<string>", keep_empty)
+    root = f"struct<{quoted(field)}: array<array<string>>>"
+    cells = f"if(is_marked, transform(item, {_AS_WRITTEN}), item) AS cells"
+    return _records(files, root, f".{quoted(field)}", cells, keep_empty)
 
 
 def json_documents(files: DataFrame) -> DataFrame:
     """One row per object of each file's top-level array: `record_no` and the whole `document`."""
-
-    def document(members: dict, text: Callable) -> dict:
-        return {text(key): text(value) for key, value in members.items()}
-
-    return _records(files, lambda root: root, dict, document, "document map<string, string>")
+    is_last = "(entry, at) -> at + array_position(reverse(map_keys(item)), entry.key) = size(item)"
+    has_twins = "size(array_distinct(map_keys(item))) < size(item)"
+    entries = f"filter(map_entries(item), {is_last})"
+    mended = f"map_from_arrays({entries}.key, transform({entries}.value, {_AS_WRITTEN}))"
+    document = f"if(is_marked OR {has_twins}, {mended}, item) AS document"
+    return _records(files, "array<map<string, string>>", "", document)
 
 
 def json_records(files: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per object of each file's top-level array, with the values of `keys` as `names`."""
-
-    def values(members: dict, text: Callable) -> list:
-        return [text(members.get(key)) for key in keys]
-
-    records = _records(files, lambda root: root, dict, values, "_values array<string>")
-    return name_positions(records, "_values", names)
+    fields = ", ".join(f"{quoted(key)}: string" for key in keys)
+    listed = f"array({', '.join(f'item.{quoted(key)}' for key in keys)})"
+    values = f"if(is_marked, transform({listed}, {_AS_WRITTEN}), {listed}) AS _values"
+    return name_positions(_records(files, f"array<struct<{fields}>>", "", values), "_values", names)
 
 
 def readable(records: DataFrame) -> DataFrame:
@@ -83,62 +80,25 @@ def widen_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 
 def _records(
-    files: DataFrame,
-    find: Callable,
-    kind: type,
-    convert: Callable,
-    column: str,
-    keep_empty: bool = False,
+    files: DataFrame, root_type: str, path: str, column: str, keep_empty: bool = False
 ) -> DataFrame:
-    """Unpack the array that `find` picks from each file, if all its items are of the `kind`."""
-
-    def split(body: str) -> Iterator[tuple]:
-        try:
-            root = json.loads(
-                body, parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse
-            )
-        except (ValueError, RecursionError):
-            root = None
-        items = find(root)
-        if not isinstance(items, list) or not all(isinstance(item, kind) for item in items):
-            return iter([(None, None)])
-        if keep_empty and not items:
-            return iter([(-1, None)])
-        text = _as_valid_text if _SURROGATE_ESCAPE.search(body) else _as_text
-        return enumerate(convert(item, text) for item in items)
-
-    return unpack(files, ["body"], split, f"record_no bigint, {column}")
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _as_text(value: Any) -> str | None:
-    return value if value is None or isinstance(value, str) else _as_json(value)
-
-
-def _as_valid_text(value: Any) -> str | None:
-    """Like `_as_text`, for files that may escape half a surrogate pair, which UTF-8 cannot hold."""
-    return None if value is None else _LONE_SURROGATE.sub("\ufffd", _as_text(value))
-
-
-def _as_json(value: Any) -> str:
-    """Compact JSON text. A stack takes the place of recursion, so any depth will do."""
-    written, waiting, comma, colon = [], [value], _Verbatim(","), _Verbatim(":")
-    while waiting:
-        value = waiting.pop()
-        if isinstance(value, str):
-            is_verbatim = isinstance(value, _Verbatim)
-            written.append(value if is_verbatim else json.encoder.encode_basestring(value))
-        elif isinstance(value, list):
-            written.append("[")
-            inside = [piece for item in value for piece in (comma, item)]
-            waiting += [_Verbatim("]"), *inside[:0:-1]]
-        elif isinstance(value, dict):
-            written.append("{")
-            inside = [piece for key, item in value.items() for piece in (comma, key, colon, item)]
-            waiting += [_Verbatim("}"), *inside[:0:-1]]
-        else:
-            written.append("null" if value is None else str(value).lower())
-    return "".join(written)
+    """The SQL `column` of each `item` in the array at `path` below each file's root."""
+    carried = [quoted(name) for name in files.columns if name != "body"]
+    text = F.regexp_replace("body", _ALTERED_NUMBER, f'$1"{_MARK}$2"')
+    text = F.regexp_replace(text, _LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
+    frame = F.from_json(
+        F.concat(F.lit('{"roots":['), "_text", F.lit(f'],"{_MARK}":true}}')),
+        f"roots array<{root_type}>, `{_MARK}` boolean, corrupt string",
+        _STRICT | {"columnNameOfCorruptRecord": "corrupt"},
+    )
+    items = f"get(_frame.roots, 0){path}"
+    is_sound = f"""_frame.`{_MARK}` AND _frame.corrupt IS NULL AND size(_frame.roots) = 1
+        AND forall({items}, item -> item IS NOT NULL)"""
+    return (
+        files.select(*carried, text.alias("_text"))
+        .select(*carried, frame.alias("_frame"), F.col("_text").contains(_MARK).alias("is_marked"))
+        .selectExpr("*", f"({is_sound}) IS TRUE AS is_sound")
+        .selectExpr("*", f"posexplode_outer(if(is_sound, {items}, NULL)) AS (at, item)")
+        .where("true" if keep_empty else "at IS NOT NULL OR NOT is_sound")
+        .selectExpr(*carried, "if(is_sound, coalesce(at, -1L), NULL) AS record_no", column)
+    )

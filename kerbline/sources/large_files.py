@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.text import text_literal
 from kerbline.operators.skew import salted_join
 from kerbline.session import hadoop_path, materialize_measured, part_bytes, stored
 from kerbline.sources.csv_files import RECORD, ends_in_quotes
@@ -32,7 +33,7 @@ def split_csv_files(files: DataFrame) -> DataFrame:
 
 
 def split_envelopes(files: DataFrame) -> DataFrame:
-    """The files with a rising `part_no`; each `unread` one as envelopes that share out its `data`."""
+    """The files with a rising `part_no`; each `unread` one as envelopes that share its `data`."""
     return _with_parts(files, _envelope_parts)
 
 
@@ -70,8 +71,9 @@ def _csv_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
     parts = _cut(_beside(lines, ends).where(f"NOT unclosed OR {_PLACE} <= last_start"))
     firsts = parts.selectExpr("uri", "part_no", f"regexp_extract(text, {RECORD}, 0) AS header")
-    headers = firsts.where("header != ''").groupBy("uri").agg(F.expr("min(struct(part_no, header)) h"))
-    body = r"if(part_no > h.part_no, h.header || '\n' || text, text) AS body"
+    top = F.expr("min(struct(part_no, header)) AS top")
+    headers = firsts.where("header != ''").groupBy("uri").agg(top)
+    body = r"if(part_no > top.part_no, top.header || '\n' || text, text) AS body"
     return _beside(parts, headers, how="left").selectExpr("uri", "part_no", body)
 
 
@@ -115,7 +117,7 @@ def _wrapped(parts: DataFrame) -> DataFrame:
         opened = f"if(part_no < 0, text, {reopening} || substring(text, instr(text, ',') + 1))"
         return f"if(part_no = last_part, rtrim(']', {opened}), {opened} || {closing})"
 
-    keys = f"""json_object_keys({wrapped(''' '{"":[' ''', "']}'")}) AS keys"""
+    keys = "json_object_keys(" + wrapped(text_literal('{"":['), text_literal("]}")) + ") AS keys"
     own_last_key = "if(size(keys) > int(part_no >= 0), element_at(keys, -1), NULL)"
     members = parts.selectExpr("uri", "part_no", keys).selectExpr(
         "uri",
@@ -157,7 +159,8 @@ def _lines(spark: SparkSession, line_end: str, paths: list[str]) -> DataFrame:
 def _before(lines: DataFrame, aggregate: str, value: str, out: str) -> DataFrame:
     """Add the `sum` or `max` of `value` over the earlier lines of the file, split by split."""
     earlier_splits = f"{aggregate}(own) OVER (PARTITION BY uri ORDER BY split_start {_EARLIER})"
-    in_split = f"{aggregate}({value}) OVER (PARTITION BY uri, split_start ORDER BY line_id {_EARLIER})"
+    earlier_lines = f"PARTITION BY uri, split_start ORDER BY line_id {_EARLIER}"
+    in_split = f"{aggregate}({value}) OVER ({earlier_lines})"
     splits = lines.groupBy(_SPLIT).agg(F.expr(f"{aggregate}({value}) AS own"))
     carried = _beside(lines, splits.selectExpr(*_SPLIT, f"{earlier_splits} AS carried"), _SPLIT)
     both = {"sum": f"nvl(carried, 0) + nvl({in_split}, 0)", "max": f"greatest(carried, {in_split})"}

@@ -55,15 +55,18 @@ def keep_crash_bursts(
             touched = materialize(neighbours.select(_BURST).distinct())
             parts |= parts_from("first_crash", "last_crash", touched)
 
-            stored, touched = store.read(_SIGHTINGS, layout, parts), broadcast_if_small(touched, bound)
+            stored = store.read(_SIGHTINGS, layout, parts)
+            touched = broadcast_if_small(touched, bound)
             earlier = stored.join(touched, _BURST, "left_semi").select(sightings.columns)
-            members, found = materialize_measured(sightings.union(earlier).distinct(), size="count(*)")
+            members = sightings.union(earlier).distinct()
+            members, found = materialize_measured(members, size="count(*)")
             rows = _with_bursts(members, found["size"], gap)
             kept = stored.join(touched, _BURST, "left_anti")
             change.replace_parts(_SIGHTINGS, rows.unionByName(kept), layout, parts)
 
     usable = crashes.where(is_filled(*_STREET, "crash_record_id")).where("crash_date IS NOT NULL")
-    return start_stream(usable.select(*_STREET, *_IN_ORDER), store, _SIGHTINGS, commit_batch, trigger)
+    stream = usable.select(*_STREET, *_IN_ORDER)
+    return start_stream(stream, store, _SIGHTINGS, commit_batch, trigger)
 
 
 def read_crash_bursts(store: Store, min_reports: int = 3) -> DataFrame:

@@ -107,5 +107,6 @@ def keep_top_crash_places(
 
 def _newer_than_stored(stored: DataFrame, arrived: DataFrame, reports: int) -> DataFrame:
     """The arrived versions that beat the stored ones, each with the `old_place` it counted for."""
-    known = stored_matches(stored, arrived, [_REPORT], reports).toDF(_REPORT, "old_seq", "old_place")
+    known = stored_matches(stored, arrived, [_REPORT], reports)
+    known = known.toDF(_REPORT, "old_seq", "old_place")
     return arrived.join(known, _REPORT, "left").where("old_seq IS NULL OR crash_seq > old_seq")

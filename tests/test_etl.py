@@ -207,7 +207,7 @@ def test_files_load_alike_whole_and_in_parts(spark, store, tmp_path, settings):
         "4 unclosed.csv": ('DAMAGE\nx\n"dent\n' + "scratch\n" * 300, "broken_quoting"),
         "5 blank.csv": ("\n" * 2000, []),
     }
-    entries = [{"row_id": str(i), "address": text, "location": [[1]]} for i, text in enumerate(damage)]
+    entries = [{"row_id": str(i), "address": t, "location": [[1]]} for i, t in enumerate(damage)]
     data, table = json.loads(envelope(entries[-40:]))["data"], [["not", "data"]] * 60
     sound = json.dumps({"before": table, "data": data, "after": table})
     violation_files = {
@@ -317,7 +317,8 @@ def test_a_refresh_touches_only_the_months_of_new_rows(spark, store, tmp_path, t
             staging.append(feed.name, rows(spark, loaded), by_time(spark, feed.time))
 
     staging = Store(spark, str(tmp_path / "staging"))
-    stage(0, "2024-06-01", ["2023-01-01", "2023-02-02", "2023-02-03", "2023-02-04"], ["2023-02-03"] * 2)
+    crash_days = ["2023-01-01", "2023-02-02", "2023-02-03", "2023-02-04"]
+    stage(0, "2024-06-01", crash_days, ["2023-02-03"] * 2)
     assert datatable.refresh_datatable(store, staging, town) is None
     stage(10, "2024-07-01", ["2023-02-03"], ["2023-02-02"])
     with damaged_except(store, {20230200}), damaged_except(staging, {20230200}):

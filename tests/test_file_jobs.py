@@ -88,8 +88,8 @@ def test_resumed_load_accounts_for_every_file(spark, data_dir, crash_load, viola
 
 def paired(crash_load, violation_load, areas: brute.Layer) -> list[dict]:
     """The serving table of the accepted records."""
-    waiting = defaultdict(list)
-    for row in served(brute.first_per_row_id(violation_load[0]), "violation", ["violations"], areas):
+    waiting, entries = defaultdict(list), brute.first_per_row_id(violation_load[0])
+    for row in served(entries, "violation", ["violations"], areas):
         waiting[row["date_r"]].append(row)
     return [
         (waiting[crash["date_r"]] or [{}]).pop(0) | crash

@@ -11,6 +11,7 @@ import struct
 from kerbline.plans import bulk
 from kerbline.sources import csv_files, json_files, shapefiles
 from kerbline.sources.files import number_files, read_text_files
+from tests.brute_force import json_text
 from tests.builders import TOWN, binary_files, box, day, shapefile, text_files
 from tests.compare import assert_same_rows, rows_of
 
@@ -54,10 +55,31 @@ def test_names_beyond_the_widest_table_share_a_map(spark, monkeypatch):
     assert_same_rows(wide.select("Z", "other_fields.junk"), [("1", None), ("2", "x")])
 
 
-def test_a_deeply_nested_cell_is_kept(spark):
-    nested = '[{"a":' * 1000 + "1" + "}]" * 1000
-    entries = json_files.envelope_entries(bodies(spark, f'{{"data": [[{nested}]]}}'))
-    assert rows_of(entries) == [(0, 0, [nested])]
+def test_an_absurdly_nested_file_does_not_stop_the_others(spark):
+    deep, deeper = ('[{"a":' * levels + "1.0" + "}]" * levels for levels in (400, 1000))
+    files = bodies(spark, *(f'{{"data": [[{cell}]]}}' for cell in (deep, deeper)))
+    assert_same_rows(json_files.envelope_entries(files), [(0, 0, [deep]), (1, None, None)])
+
+
+def test_damaged_json_is_unreadable_exactly_if_the_standard_library_says_so(spark):
+    sound = r'{"m": {"a": -1.5e3}, "data": [[0, "x\"1.0", null], [2.50, true]]}'
+    rng, texts, expected = random.Random(0), [], []
+    for file_id in range(2000):
+        at, inserted = rng.randrange(len(sound) + 1), rng.choice([*'[]{}",:.-0e\\ ', ""])
+        texts.append(sound[:at] + inserted + sound[at + rng.randrange(3) :])
+        try:
+            entries = json.loads(texts[-1], parse_int=str, parse_float=str)["data"]
+            as_text = [list(map(json_text, list.copy(cells))) for cells in entries]
+            expected += [(file_id, *entry) for entry in enumerate(as_text)]
+        except (ValueError, KeyError, TypeError):
+            expected.append((file_id, None, None))
+    assert_same_rows(json_files.envelope_entries(bodies(spark, *texts)), expected)
+
+
+def test_of_two_equal_keys_the_last_counts(spark):
+    documents = json_files.json_documents(bodies(spark, '[{"a": 1, "b": 0.10, "a": 3}]'))
+    assert documents.first().document == {"a": "3", "b": "0.10"}
+    assert documents.selectExpr("explode(document)").count() == 2
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark):

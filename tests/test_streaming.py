@@ -172,11 +172,11 @@ def test_a_small_late_batch_reads_only_its_own_part(spark, store, deliver, town,
             ],
         )
 
-    job, total = {
-        "bursts": (bursts.keep_crash_bursts, lambda: bursts.read_crash_bursts(store, 1)[["reports"]]),
-        "counts": (counts.keep_place_day_counts, lambda: store.read("place_day_counts")[["crashes"]]),
-        "ranking": (counts.keep_top_crash_places, lambda: store.read("top_places")[["total_crashes"]]),
-        "pairs": (pairs.keep_positional_pairs, lambda: pairs.read_pairs(store).selectExpr("1 AS n")),
+    job, read, total = {
+        "bursts": (bursts.keep_crash_bursts, lambda s: bursts.read_crash_bursts(s, 1), "reports"),
+        "counts": (counts.keep_place_day_counts, lambda s: s.read("place_day_counts"), "crashes"),
+        "ranking": (counts.keep_top_crash_places, lambda s: s.read("top_places"), "total_crashes"),
+        "pairs": (pairs.keep_positional_pairs, pairs.read_pairs, "1"),
     }[name]
     others = [build.violations(spark, [])] if name == "pairs" else []
     arguments = {"areas": town} if name in ("counts", "ranking") else {}
@@ -185,4 +185,4 @@ def test_a_small_late_batch_reads_only_its_own_part(spark, store, deliver, town,
     own = by_key(spark, "crash_record_id").parts_of(late) if name == "ranking" else {20230200}
     with damaged_except(store, own):
         deliver(job, late, *others, **arguments)
-    assert_same_rows(total().groupBy().sum(), [(5,)])
+    assert_same_rows(read(store).selectExpr(f"sum({total})"), [(5,)])
