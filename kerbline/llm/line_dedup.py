@@ -127,7 +127,7 @@ def _search_again(postings: DataFrame, cells: int, threshold: Fraction, quota: i
 
 
 def _rarity_levels(texts: DataFrame, counters: int) -> tuple[np.ndarray, int]:
-    """Each counter's words on a logarithmic scale, 0 for one word or none; and all words."""
+    """Each counter's words on a logarithmic scale, 0 for one word or none; and their total."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.int64)
@@ -139,10 +139,13 @@ def _rarity_levels(texts: DataFrame, counters: int) -> tuple[np.ndarray, int]:
         yield pa.record_batch({"counter": used, "words": counts[used]})
 
     partial_counts = texts.select("text").mapInArrow(count, "counter long, words long")
-    totals = partial_counts.groupBy("counter").agg(F.sum("words").alias("words")).toArrow()
-    levels, words = np.zeros(counters, np.uint8), totals["words"].to_numpy()
-    levels[totals["counter"].to_numpy()] = np.ceil(LEVELS_PER_DOUBLING * np.log2(words))
-    return levels, int(words.sum())
+    level = F.expr(f"ceil({LEVELS_PER_DOUBLING} * log2(sum(words))) AS level")
+    shared = partial_counts.groupBy("counter").agg(level).where("level > 0")
+    levels = np.zeros(counters, np.uint8)
+    for part in shared.selectExpr("int(counter)", "smallint(level)").toArrow().to_batches():
+        levels[part["counter"].to_numpy()] = part["level"].to_numpy()
+    found, times = np.unique(levels[levels > 0], return_counts=True)
+    return levels, int(times @ np.exp2(found / LEVELS_PER_DOUBLING))
 
 
 def _packed(parts: Iterable[np.ndarray], cells: int) -> Iterator[pa.RecordBatch]:
@@ -207,7 +210,7 @@ def _by_document(lines: DataFrame) -> DataFrame:
 
 def _still_open(findings: DataFrame, removed: DataFrame) -> DataFrame:
     """The open postings, of which those of `removed` lines stop probing."""
-    marks = broadcast_if_small(removed.withColumn("removed", F.lit(True)), removed.count())
+    marks = removed.withColumn("removed", F.lit(True))
     postings = findings.where("open IS NOT NULL").select("open.*").join(marks, PLACE, "left")
     return postings.withColumn("probing", F.expr("probing AND removed IS NULL")).drop("removed")
 

@@ -19,7 +19,6 @@ import pandas as pd
 from kerbline.llm.arrays import ranges, run_starts
 
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_WORDS_AT_ONCE = 1000
 
 
 class Features(NamedTuple):
@@ -41,12 +40,12 @@ class SubsequenceKernel:
     max_skips: int = 2
     decay: float = 0.7
 
-    def features(self, words: Sequence[str]) -> Iterator[Features]:
-        """The words' feature vectors, a bounded number at a time."""
+    def features(self, words: Sequence[str], at_once: int = 1000) -> Iterator[Features]:
+        """The words' feature vectors, at most `at_once` at a time."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         for size in np.unique(sizes[sizes + 2 >= min(self.lengths)]):
             alike = np.flatnonzero(sizes == size)
-            for part in np.split(alike, range(_WORDS_AT_ONCE, len(alike), _WORDS_AT_ONCE)):
+            for part in np.split(alike, range(at_once, len(alike), at_once)):
                 framed = "".join([f" {words[at]} " for at in part.tolist()]).encode("utf-32-le")
                 letters = np.frombuffer(framed, "<u4").reshape(len(part), -1)
                 rows, keys, values = self._of_equal_size(letters.astype(np.uint64))
@@ -57,7 +56,7 @@ class SubsequenceKernel:
         marks = Features(*map(np.concatenate, zip(*self.features(landmarks))))
         marks = Features(*(column[np.argsort(marks.keys)] for column in marks))
         result = np.zeros((len(words), len(landmarks)))
-        for part in self.features(words):
+        for part in self.features(words, at_once=16):
             first = np.searchsorted(marks.keys, part.keys)
             counts = np.searchsorted(marks.keys, part.keys, side="right") - first
             match = ranges(first, counts)
@@ -88,15 +87,14 @@ class SubsequenceKernel:
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """The decision function `bias + sum(coefficient * kernel(word, landmark))`, collapsed."""
+    """The decision function `sum(coefficient * kernel(word, landmark)) - 1`, collapsed."""
 
     kernel: SubsequenceKernel
     weights: pd.Series
-    bias: float
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """The decision value of each word."""
-        weights, result = np.append(self.weights.to_numpy(), 0.0), np.full(len(words), self.bias)
+        weights, result = np.append(self.weights.to_numpy(), 0.0), np.full(len(words), -1.0)
         for part in self.kernel.features(words):
             terms = part.values * weights[self.weights.index.get_indexer(part.keys)]
             starts = np.flatnonzero(run_starts(part.words))
@@ -123,7 +121,7 @@ def fit_machine(
     coefficients = whitening @ _solve_primal(points * signs[:, None], 1 + signs, costs)
     marks = Features(*map(np.concatenate, zip(*kernel.features(landmarks))))
     weights = pd.Series(marks.values * coefficients[marks.words]).groupby(marks.keys).sum()
-    return KernelMachine(kernel, weights, bias=-1.0)
+    return KernelMachine(kernel, weights)
 
 
 def _solve_primal(points: np.ndarray, goals: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 A sentence is toxic if any word of it is, so the SVM is trained on sentences as bags of words
 (Andrews, Tsochantaridis and Hofmann, 2002), and a text scores as its worst word. One insult
-therefore counts as much in a long text as in a short one. Training reads a bounded sample of
-labelled texts; scoring runs over all texts without a shuffle.
+therefore counts as much in a long text as in a short one. One task trains on a bounded sample
+of labelled texts; scoring runs over all texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import offsets_of, text_slices
 from kerbline.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
-from kerbline.session import stored
 
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _SPACED_LETTERS = re.compile(r"\s\w(?: \w){2,}(?!\w)")
@@ -64,9 +63,16 @@ def train(
     by a hash of the id. Texts may be single sentences or whole documents. Null ids, texts and
     labels are left out, repeated rows count once, and an id with both labels is toxic.
     """
-    sample = _sample(docs, labels, max_rows, max_chars)
-    sentences = label_sentences(sample["text"].to_pylist(), sample["toxic"].to_pylist())
-    return fit(sentences, landmarks, kernel)
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = fit(label_sentences(*_first_texts(batches, max_chars)), landmarks, kernel).weights
+        keys = weights.index.to_numpy().view(np.int64)
+        yield pa.record_batch({"key": keys, "weight": weights.to_numpy()})
+
+    sample = _labelled_sample(docs, labels, max_rows).repartition(1).sortWithinPartitions("draw")
+    fitted = sample.mapInArrow(fit_sample, "key long, weight double").toArrow()
+    keys, weights = (column.to_numpy() for column in fitted.columns)
+    return KernelMachine(kernel, pd.Series(weights, keys.view(np.uint64)))
 
 
 def score(docs: DataFrame, machine: KernelMachine, out: str = "score") -> DataFrame:
@@ -128,7 +134,7 @@ def fit(
     for words, is_toxic, weight in sentences:
         for word in _strongest({w: evidence[w] for w in words}) if is_toxic else words:
             (witnesses if is_toxic else clean)[word] += weight
-    machine = KernelMachine(kernel, pd.Series([], np.zeros(0, np.uint64), float), bias=-1.0)
+    machine = KernelMachine(kernel, pd.Series([], np.zeros(0, np.uint64), float))
     if not witnesses:
         return machine
 
@@ -147,22 +153,25 @@ def fit(
     return machine
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> pa.Table:
-    draw = [F.xxhash64("doc_id"), "doc_id"]
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     classes = known.where("toxic"), known.where("NOT toxic")
-    toxic, clean = (ids.orderBy(*draw).limit(max_rows) for ids in classes)
-    texts = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
+    toxic, clean = (ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows) for ids in classes)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id").distinct()
-    drawn = stored(drawn.selectExpr("text", "toxic", "xxhash64(doc_id, text) AS draw"))
+    return drawn.selectExpr("text", "toxic", "xxhash64(doc_id, text) AS draw")
+
 
-    sizes = drawn.selectExpr("draw", "toxic", "bigint(length(text)) AS size").toArrow().to_pandas()
-    sizes = sizes.sort_values("draw")
-    fitting = sizes[sizes.groupby("toxic")["size"].cumsum() <= max_chars]
-    fits = F.lit(False)
-    for is_toxic, last in fitting.groupby("toxic")["draw"].max().items():
-        fits |= (F.col("toxic") == is_toxic) & (F.col("draw") <= last)
-    return drawn.where(fits).toArrow().sort_by("draw")
+def _first_texts(batches: Iterator[pa.RecordBatch], max_chars: int) -> tuple[list[str], list[bool]]:
+    """The whole texts that fit into `max_chars` characters for each class, and their labels."""
+    texts, toxic, used = [], [], Counter()
+    for batch in text_slices(batches):
+        for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            if used[label] + len(text) <= max_chars:
+                used[label] += len(text)
+                texts.append(text)
+                toxic.append(label)
+    return texts, toxic
 
 
 def _evidence(bags: Iterable[Bag]) -> Counter[str]:
@@ -180,10 +189,10 @@ def _evidence(bags: Iterable[Bag]) -> Counter[str]:
                 toxic[word] += weight
     chance = (toxic.total() + 1) / (total.total() + 2)
     certain = math.log((len(total) + 1) / _RISK_OF_ANY_FLUKE)
-    suspects = {word: _stems(word) for word in toxic if 2 * toxic[word] > total[word]}
+    suspects = [word for word in toxic if 2 * toxic[word] > total[word]]
 
     stem_toxic, stem_total = Counter(), Counter()
-    wanted = set().union(*suspects.values())
+    wanted = set(chain.from_iterable(map(_stems, suspects)))
     for word, count in total.items():
         for stem in _stems(word) & wanted:
             stem_toxic[stem] += toxic[word]
@@ -197,8 +206,8 @@ def _evidence(bags: Iterable[Bag]) -> Counter[str]:
     by_stem = {stem: surprise(stem_toxic[stem], stem_total[stem]) for stem in wanted}
     return Counter(
         {
-            word: surprise(toxic[word], total[word]) + max(map(by_stem.get, stems))
-            for word, stems in suspects.items()
+            word: surprise(toxic[word], total[word]) + max(map(by_stem.get, _stems(word)))
+            for word in suspects
         }
     )
 
