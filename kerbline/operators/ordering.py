@@ -145,8 +145,8 @@ def _with_block(
     """The rows with `_block`, which rises along `order` in hot groups, and the number of cuts.
 
     The cut points are sampled once and frozen into the plan, so every task and every retry agrees
-    on them. They pass as JSON because Python literals would give zoneless times a zone. The binary
-    search among them is unrolled, which keeps it in generated code.
+    on them. They pass as JSON because Python literals would give zoneless times a zone. A fold does
+    the binary search among them, so the plan does not grow with their number.
     """
     key = F.struct(*order) if len(order) > 1 else F.col(order[0])
     sample = rows.where(is_hot).select(*order).sample(fraction, seed=0)
@@ -154,9 +154,8 @@ def _with_block(
     text, count = sampled.selectExpr("to_json(cuts)", "size(cuts)").first()
     cuts = F.sort_array(F.from_json(F.lit(text), sampled.schema["cuts"].dataType))
 
-    blocks = rows.withColumn("_block", F.when(is_hot, 0))
-    for power in reversed(range(count.bit_length())):
-        is_past = F.get(cuts, F.expr(f"_block + {2**power - 1}")) <= key
-        step = F.when(is_past, F.expr(f"_block + {2**power}")).otherwise(F.expr("_block"))
-        blocks = blocks.withColumn("_block", step)
-    return blocks, count
+    def advance(block: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, block + step - 1) <= key, block + step).otherwise(block)
+
+    steps = F.lit([2**power for power in reversed(range(count.bit_length()))]).cast("array<int>")
+    return rows.withColumn("_block", F.when(is_hot, F.aggregate(steps, F.lit(0), advance))), count
