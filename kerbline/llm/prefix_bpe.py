@@ -10,11 +10,11 @@ from __future__ import annotations
 import json
 import math
 import operator
-from array import array
+import re
 from bisect import bisect_left
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import Any
 
 import numpy as np
@@ -22,9 +22,12 @@ import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from kerbline.llm.arrays import offsets_of
+
 _REMEMBERED_CHUNKS = 600_000
-# Up to here, all versions of Unicode agree on what is a letter.
-_LAST_LATIN_LETTER = "\u024f"
+_UNMERGED = (-1, "", "")
+# Most chunks are Latin letters, which normalise one by one and form one word, and some punctuation.
+_PLAIN_WORD = re.compile('([A-Za-zÀ-ÖØ-öø-įı-ž]+)([.,:;!?")#$%&*-]*)')
 
 
 class Memo(dict):
@@ -39,63 +42,81 @@ class Memo(dict):
 
 
 class WordCounter:
-    """Counts within one word, given as the symbols of a BPE `model` of a tokenizer file."""
+    """Counts within one word, given as the symbols of a BPE `model` of a tokenizer file.
+
+    The tables of the word before are kept as far as the next one starts alike.
+    """
 
     def __init__(self, model: dict):
         self._tokens = model["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        self._origins = {a + b: (rank, a, b) for (a, b), rank in self._ranks.items()}
+        if len(self._origins) < len(self._ranks):
+            raise ValueError("Every token must come from one merge only.")
         spellings = {token.removesuffix(self._word_end) for token in self._tokens}
         self._beginnings = {word[:end] for word in spellings for end in range(len(word) + 1)}
         self._states = Memo(self._state)
         self._follows = Memo(lambda token: Memo(partial(self._stay_apart, right=token)))
+        self._word, self._counts = "", []
+        # Per prefix: its last token and count if the word goes on, and the automaton's moves.
+        self._table = [("", 0, self._states[""][0])]
 
     def prefix_counts(self, word: str) -> list[int]:
         """The tokens of each non-empty prefix, were the word to end there."""
-        last_tokens, open_counts, counts = [""], [0], []
-        moves = self._states[""][0]
-        for symbol in word:
+        table, counts = self._table, self._counts
+        shared = operator.indexOf(map(operator.eq, word + " ", self._word + "\n"), False)
+        del table[shared + 1 :], counts[shared:]
+        self._word, moves = word, table[-1][2]
+        for symbol in word[shared:]:
             moves, inner_tokens, final_tokens = moves[symbol]
             for back, _, follows in final_tokens:
-                if follows[last_tokens[back]]:
-                    counts.append(open_counts[back] + 1)
+                last, count, _ = table[back]
+                if follows[last]:
+                    counts.append(count + 1)
                     break
             for back, token, follows in inner_tokens:
-                if follows[last_tokens[back]]:
-                    open_counts.append(open_counts[back] + 1)
-                    last_tokens.append(token)
+                last, count, _ = table[back]
+                if follows[last]:
+                    table.append((token, count + 1, moves))
                     break
-        return counts
+        return counts.copy()
 
     def forget(self) -> None:
         """Free what has been learned about pairs of tokens."""
         for follows in self._follows.values():
             follows.clear()
 
-    def _state(self, seen: str) -> tuple[Memo, list, list]:
+    def _state(self, seen: str) -> tuple[Memo, tuple, tuple]:
         """A state of the matching automaton: its moves, and the tokens that end in it."""
+        shorter = self._states[seen[1:]] if seen else (None, (), ())
         if seen not in self._beginnings:
-            return self._states[seen[1:]]
+            return shorter
 
-        def ending_here(mark: str) -> list[tuple[int, str, Memo]]:
-            endings = ((back, seen[back:] + mark) for back in range(-len(seen), 0))
-            return [(back, t, self._follows[t]) for back, t in endings if t in self._tokens]
+        def whole(token: str) -> tuple:
+            return ((-len(seen), token, self._follows[token]),) if token in self._tokens else ()
 
         moves = Memo(lambda symbol: self._states[seen + symbol])
-        return moves, ending_here(""), ending_here(self._word_end)
+        return moves, whole(seen) + shorter[1], whole(seen + self._word_end) + shorter[2]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the symbols of both tokens gives just those two. `left` may be empty."""
-        spelling = right.removesuffix(self._word_end)
-        parts = [*left, *spelling[:-1], right[len(spelling) - 1 :]]
-        while len(parts) > 1:
-            ranks = [self._ranks.get(pair, math.inf) for pair in pairwise(parts)]
-            if (lowest := min(ranks)) == math.inf:
-                break
-            at = ranks.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+        """Whether merging the symbols of both tokens gives just those two. `left` may be empty.
+
+        The merges next to the seam are undone, latest first. At no stage may the two pieces that
+        face each other have a merge that would have come sooner; on a tie, the leftmost does.
+        """
+        deadline = math.inf
+        while self._ranks.get((left, right), math.inf) >= deadline:
+            left_rank, _, left_end = self._origins.get(left, _UNMERGED)
+            right_rank, right_start, _ = self._origins.get(right, _UNMERGED)
+            if left_rank > right_rank:
+                left, deadline = left_end, left_rank
+            elif right_start:
+                right, deadline = right_start, right_rank + 1
+            else:
+                return True
+        return False
 
 
 class TextCounter:
@@ -118,30 +139,49 @@ class TextCounter:
             raise ValueError("The tokenizer must be a byte-level BPE that drops white space.")
         self._split_specials = regex.compile(r"(\L<specials>)", specials=specials or [" "]).split
         self._words = WordCounter(model)
-        self._steps = Memo(self._steps_in)
+        self._symbols = Memo(lambda letter: self._split(self._normalize(chr(letter)))[0][0])
+        self._symbols[ord(" ")] = " "
+        self._letters = Memo(lambda letter: self._normalize(chr(letter)))
+        self._steps: dict[str, bytes] = {}
 
-    def prefix_counts(self, text: str) -> np.ndarray:
-        """The tokens of the first 0, 1, 2, ... code points of the text."""
+    def prefix_counts(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """For each text, the tokens of its first 0, 1, 2, ... code points."""
         if len(self._steps) > _REMEMBERED_CHUNKS:
             self.forget()
-        steps = b"".join(map(self._steps.__getitem__, text.replace("\n", " ").split(" ")))
-        return np.cumsum(np.frombuffer(steps, np.int16), dtype=np.int32)
+        chunked = [text.replace("\n", " ").split(" ") for text in texts]
+        self._learn(set().union(*chunked).difference(self._steps))
+        steps = (b"".join(map(self._steps.__getitem__, chunks)) for chunks in chunked)
+        return [np.cumsum(np.frombuffer(joined, np.int16), dtype=np.int32) for joined in steps]
 
     def forget(self) -> None:
         """Free what has been remembered, without waiting for the garbage collector."""
         self._steps.clear()
         self._words.forget()
 
-    def _steps_in(self, chunk: str) -> bytes:
-        """By how much each code point changes the count, in 16 bits, after a 0 for the space."""
-        word, lower = chunk.rstrip(".,:;!?"), chunk.lower()
-        if word != chunk and word.lower().isalpha() and word[-1] <= _LAST_LATIN_LETTER:
-            return self._steps[word] + self._steps[chunk[len(word) :]][2:]
-        if lower != chunk and chunk.isalpha() and len(lower) == len(chunk):
-            if self._normalize(chunk) == lower:
-                return self._steps[lower]
-        counts = self._of_chunk(chunk)
-        return array("h", map(operator.sub, counts, [0, *counts])).tobytes()
+    def _learn(self, chunks: set[str]) -> None:
+        """Remember these chunks. A plain word is counted once for all its spellings."""
+        plain = list(filter(None, map(_PLAIN_WORD.fullmatch, chunks)))
+        words = " ".join([found[1] for found in plain]).translate(self._letters).split()
+        others = chunks.difference(found[0] for found in plain) | {found[2] for found in plain}
+        others = list(others.difference(self._steps))
+        self._remember(others, np.fromiter(chain(*map(self._of_chunk, others)), np.int64))
+
+        new_words = sorted(set(words).difference(self._steps))
+        text, by_byte = " ".join(["", *new_words]), []
+        for symbols in text.translate(self._symbols).split():
+            by_byte += (0, *self._words.prefix_counts(symbols))
+        starts_letter = np.frombuffer(text.encode(), np.uint8) >> 6 != 0b10
+        self._remember(new_words, np.array(by_byte, np.int64)[np.roll(starts_letter, -1)])
+        for found, word in zip(plain, words):
+            self._steps[found.string] = self._steps[word] + self._steps[found[2]][2:]
+
+    def _remember(self, chunks: list[str], counts: np.ndarray) -> None:
+        """Keep by how much each code point changes the count, in 16 bits, after 0 for a space."""
+        bounds = offsets_of(np.fromiter(map(len, chunks), np.int64) + 1)
+        changes = np.diff(counts, prepend=0).astype(np.int16)
+        changes[bounds[:-1]] = 0
+        packed, cuts = changes.tobytes(), pairwise((2 * bounds).tolist())
+        self._steps.update(zip(chunks, [packed[start:end] for start, end in cuts]))
 
     def _of_chunk(self, chunk: str) -> list[int]:
         *parts, rest = self._split_specials(chunk)
@@ -176,9 +216,9 @@ class TextCounter:
     def _of_normal(self, normal: str) -> list[int]:
         counts = [0]
         for symbols, (start, end) in self._split(normal):
-            word, before, inside = normal[start:end], counts[-1], self._words.prefix_counts(symbols)
-            if len(symbols) > len(word):
-                inside = [inside[size - 1] for size in accumulate(map(len, map(str.encode, word)))]
+            word, before = normal[start:end], counts[-1]
+            by_byte = self._words.prefix_counts(symbols)
+            inside = [by_byte[size - 1] for size in accumulate(map(len, map(str.encode, word)))]
             if len(word) == 3 and word[0] == "'":
                 # Cut short, a contraction such as 're falls apart into two words.
                 inside[1] = self._of_normal(word[:2])[-1]

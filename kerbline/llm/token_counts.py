@@ -32,7 +32,7 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TextCounter(definition)
         for batch in text_slices(batches):
-            counts = list(map(counter.prefix_counts, batch["text"].fill_null("").to_pylist()))
+            counts = counter.prefix_counts(batch["text"].fill_null("").to_pylist())
             lists = list_array(offsets_of(list(map(len, counts))), np.concatenate(counts))
             yield pa.record_batch({"row": batch["row"], "prefix_tokens": lists})
         counter.forget()

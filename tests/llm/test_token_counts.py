@@ -31,10 +31,11 @@ def test_every_prefix_has_the_count_of_the_library(tokenizer_file, count):
     alphabet = [*"ab e'rlvsT.,!<|>=1\n\t\r\x00\x1cİΣßéǅ中🚗", "'re", "'LL", "<|endoftext|>", "the"]
     # Marks, jamo and signs that normalising joins, splits or replaces.
     alphabet += "\u0301\u0327\u0338\u1100\u1161\u11a8\u00a0\u212b\u0958\u200d"
-    for _ in range(2000):
-        text = "".join(rng.choices(alphabet, k=rng.randrange(9)))
-        expected = [count(text[:end]) for end in range(len(text) + 1)]
-        assert counter.prefix_counts(text).tolist() == expected, ascii(text)
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(9))) for _ in range(2000)]
+    texts += ["".join(rng.choices(letters, k=20)) for letters in ("a", "ha", "!.", "etaons") * 50]
+    texts += [f"a{chr(code)}b." for code in range(0x250)]
+    for text, counts in zip(texts, counter.prefix_counts(texts)):
+        assert counts.tolist() == [count(text[:end]) for end in range(len(text) + 1)], ascii(text)
 
 
 def test_odd_rows(spark, tokenizer_file, count):
