@@ -71,7 +71,7 @@ def csv_records(
 
     return (
         files.selectExpr(*carried, f"regexp_extract_all(body, {RECORD}, 0) AS _records")
-        .selectExpr("*", f"{_fields_of(header)} AS _header")
+        .selectExpr("*", f"{_fields_of(header)} AS _header", "size(_records) - 2 AS _last")
         .withColumn("_names", F.from_json(F.lit(json.dumps(list(columns))), "array<string>"))
         .selectExpr("*", "array_except(_header, _names) AS _others", "size(_header) AS _width")
         .selectExpr("*", f"transform(_names, {slot}) AS _slots")
@@ -82,7 +82,7 @@ def csv_records(
             *carried,
             "bigint(record_no)",
             f"if(size(_fields) > _width, {surplus}, NULL) AS surplus_fields",
-            f"{ends_in_quotes('_record')} AS unclosed",
+            f"record_no = _last AND {ends_in_quotes('_record')} AS unclosed",
             *(f"{value(i, name)} AS {quoted(columns[name])}" for i, name in enumerate(columns)),
             f"if(size(_others) > 0, {others}, NULL) AS {OTHER_FIELDS}",
         )
