@@ -44,6 +44,11 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // _SLICE_BYTES)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps a worker alive after its task."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-The merges are a fold over the bytes of a word, which looks ranks up in a literal map. Each task
-folds a word only the first time that it meets it: a step before the fold numbers the words, and a
-step after it sets their ids end to end. All three run in one stage, so nothing is shuffled.
+The merges are a fold over the bytes of a word, which looks ranks up in a literal map. Texts are
+gathered into blocks within their task, each as its distinct words and the texts' numbers for them.
+Spark folds each of those words once and sets the ids end to end. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,16 +22,16 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from kerbline.llm.arrays import list_array, offsets_of, ranges, text_slices
+from kerbline.llm.arrays import list_array, offsets_of, text_slices
 from kerbline.llm.frames import boxed, let, unboxed
 
 # The word pattern that goes with the GPT-2 family of rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_AT_ONCE = 200_000
+_BLOCK_BYTES = 32 * 2**20
+_BLOCK_WORDS = 500_000
 # The fold takes quadratic time, so a heap makes the same merges in the rare words beyond this.
 _LONGEST_FOLDED_WORD = 256
 
@@ -62,22 +63,29 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep_text: bool = True) -> D
     rows = boxed(docs)
     if not keep_text:
         rows = rows.select(F.col("row").dropFields("text").alias("row"), "row.text")
+    numbers = ArrayType(IntegerType())
+    block = (
+        StructType()
+        .add("texts", ArrayType(StructType([rows.schema["row"]]).add("word_nos", numbers)))
+        .add("words", ArrayType(BinaryType()))
+        .add("long_word_ids", ArrayType(numbers))
+    )
 
-    def beside_row(fields: str) -> StructType:
-        return StructType([rows.schema["row"], *StructType.fromDDL(fields)])
+    def word_ids(ranks: Column) -> Column:
+        return F.zip_with(
+            "words", "long_word_ids", lambda word, ids: F.coalesce(ids, _fold_merges(word, ranks))
+        )
 
-    numbered = rows.mapInArrow(
-        partial(_number_words, vocabulary.pattern),
-        beside_row("known int, new_words array<binary>, word_nos array<int>"),
-    )
-    new_ids = let(
-        _rank_map(vocabulary.ranks),
-        lambda ranks: F.transform("new_words", lambda word: _fold_merges(word, ranks)),
-    )
-    encoded = numbered.withColumn("new_ids", new_ids).mapInArrow(
-        partial(_join_words, vocabulary.ranks), beside_row("token_ids array<int>")
-    )
-    return unboxed(encoded, token_ids=F.col("token_ids"))
+    def encoded_texts(ids: Column) -> Column:
+        def encoded(text: Column) -> Column:
+            token_ids = F.flatten(F.transform(text["word_nos"], lambda number: ids[number]))
+            return F.struct(text["row"].alias("row"), token_ids.alias("token_ids"))
+
+        return F.transform("texts", encoded)
+
+    blocks = rows.mapInArrow(partial(_blocks, vocabulary), block)
+    texts = let(let(_rank_map(vocabulary.ranks), word_ids), encoded_texts)
+    return unboxed(blocks.select(F.inline(texts)), token_ids=F.col("token_ids"))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -113,7 +121,7 @@ def _rank_map(ranks: dict[bytes, int]) -> Column:
 
 
 def _fold_merges(word: Column, ranks: Column) -> Column:
-    """The ids of one word, or none if it is too long to fold.
+    """The ids of one word.
 
     The state is the `cuts` between the pieces, and as `pairs` the rank of each two neighbours
     joined. A step removes the cut in the leftmost pair of lowest rank and ranks the two new pairs.
@@ -154,77 +162,46 @@ def _fold_merges(word: Column, ranks: Column) -> Column:
         whole, merged = rank_of(digits), F.aggregate(gaps, single_bytes, step, finish)
         return F.when(whole.isNull(), merged).otherwise(F.array(whole))
 
-    folded = let(F.hex(word).cast("binary"), ids_of)
-    return F.when(F.length(word) <= _LONGEST_FOLDED_WORD, folded).otherwise(F.array())
+    return let(F.hex(word).cast("binary"), ids_of)
 
 
 class _WordNumbers(dict):
-    """Numbers words in order of appearance, and lists in `fresh` those that it had to add."""
-
-    fresh: list[bytes]
+    """Numbers words in order of appearance."""
 
     def __missing__(self, word: str) -> int:
-        self.fresh.append(word.encode())
         return self.setdefault(word, len(self))
 
 
-def _number_words(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as word numbers, with the words that are new after the `known` first ones."""
-    find_words, numbers = regex.compile(pattern).findall, _WordNumbers()
+def _blocks(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of texts, which is bounded in bytes and in distinct words."""
+    find_words = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
+    numbers, texts, size = _WordNumbers(), [], 0
     for batch in text_slices(batches):
-        if len(numbers) > _REMEMBERED_WORDS:
-            numbers.clear()
-        known, new_words, word_nos, offsets = [], [], [], [0]
-        for text in batch["text"].fill_null("").to_pylist():
-            numbers.fresh = []
-            known.append(len(numbers))
-            word_nos.extend(map(numbers.__getitem__, find_words(text, concurrent=False)))
-            new_words.append(numbers.fresh)
-            offsets.append(len(word_nos))
-        yield pa.record_batch(
-            {
-                "row": batch["row"],
-                "known": pa.array(known, pa.int32()),
-                "new_words": pa.array(new_words, pa.list_(pa.binary())),
-                "word_nos": list_array(np.array(offsets), np.array(word_nos, np.int32)),
-            }
-        )
-
-
-def _join_words(
-    ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Keep the ids of the numbered words, and look each text's words up among them."""
-    offsets, ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
-    for batch in _same_numbering(batches):
-        known = batch["known"][0].as_py()
-        new_ids = _with_long_words(batch["new_ids"].flatten(), batch["new_words"].flatten(), ranks)
-        ids = np.concatenate([ids[: offsets[known]], new_ids.flatten().to_numpy()])
-        new_offsets = offsets[known] + offsets_of(new_ids.value_lengths().to_numpy())
-        offsets = np.concatenate([offsets[:known], new_offsets])
-
-        words = batch["word_nos"].flatten().to_numpy()
-        sizes = offsets[words + 1] - offsets[words]
-        text_offsets = offsets_of(sizes)[offsets_of(batch["word_nos"].value_lengths().to_numpy())]
-        token_ids = list_array(text_offsets, ids[ranges(offsets[words], sizes)])
-        yield pa.record_batch({"row": batch["row"], "token_ids": token_ids})
-
-
-def _same_numbering(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches where the numbering starts afresh, and else after a bounded number of words."""
-    for batch in filter(len, batches):
-        part = offsets_of(batch["word_nos"].value_lengths().to_numpy())[:-1] // _WORDS_AT_ONCE
-        is_start = (np.diff(part, prepend=-1) > 0) | (batch["known"].to_numpy() == 0)
-        starts = np.flatnonzero(is_start).tolist()
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)
-
-
-def _with_long_words(ids: pa.ListArray, words: pa.Array, ranks: dict[bytes, int]) -> pa.ListArray:
-    if ids.value_lengths().to_numpy().all():
-        return ids
-    both = zip(ids.to_pylist(), words.to_pylist())
-    return pa.array([folded or _merge_by_heap(word, ranks) for folded, word in both], ids.type)
+        split = list(map(find_words, batch["text"].fill_null("").to_pylist()))
+        word_nos = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int32)
+        lists = list_array(offsets_of(list(map(len, split))), word_nos)
+        # The copy lets go of the batch, whose texts are no longer needed.
+        columns = pa.concat_arrays([batch["row"]]), lists
+        texts.append(pa.StructArray.from_arrays(columns, ["row", "word_nos"]))
+        size += batch.nbytes
+        if size > _BLOCK_BYTES or len(numbers) > _BLOCK_WORDS:
+            yield _block(texts, numbers, vocabulary.ranks)
+            numbers, texts, size = _WordNumbers(), [], 0
+    if texts:
+        yield _block(texts, numbers, vocabulary.ranks)
+
+
+def _block(texts: list[pa.Array], numbers: _WordNumbers, ranks: dict[bytes, int]) -> pa.RecordBatch:
+    words = [word.encode() for word in numbers]
+    ids = [_merge_by_heap(w, ranks) if len(w) > _LONGEST_FOLDED_WORD else None for w in words]
+    columns = {
+        "texts": pa.concat_arrays(texts),
+        "words": pa.array(words, pa.binary()),
+        "long_word_ids": pa.array(ids, pa.list_(pa.int32())),
+    }
+    return pa.record_batch(
+        {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()}
+    )
 
 
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import offsets_of, text_slices
+from kerbline.llm.arrays import offsets_of, release_memory, text_slices
 from kerbline.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
@@ -66,6 +66,7 @@ def train(
 
     def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = fit(label_sentences(*_first_texts(batches, max_chars)), landmarks, kernel).weights
+        release_memory()
         keys = weights.index.to_numpy().view(np.int64)
         yield pa.record_batch({"key": keys, "weight": weights.to_numpy()})
 

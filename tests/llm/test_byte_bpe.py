@@ -29,7 +29,7 @@ def library_encoder(vocabulary: byte_bpe.Vocabulary):
 
 
 def test_odd_texts_encode_as_in_the_library_and_decode_again(spark, vocabulary, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(byte_bpe, "_BLOCK_WORDS", 50)
     monkeypatch.setattr("kerbline.llm.arrays._SLICE_BYTES", 500)
     rng, alphabet = random.Random(0), [*"ab e'1.\n\té中🚗\x85\x1f", "'ll", "  ", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(rng.choices(alphabet, k=rng.randrange(30))) for _ in range(300)]
