@@ -37,6 +37,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Rows that come boxed in `row` get its `text` beside it, so that no text is sent twice.
     """
+    release_memory()
     for batch in filter(len, batches):
         if "text" not in batch.column_names:
             batch = batch.append_column("text", batch["row"].field("text"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from kerbline.llm.arrays import list_array, offsets_of, text_slices
+from kerbline.llm.arrays import list_array, offsets_of, release_memory, text_slices
 from kerbline.llm.frames import boxed, let, unboxed
 
 # The word pattern that goes with the GPT-2 family of rank files.
@@ -185,20 +185,24 @@ def _blocks(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterat
         texts.append(pa.StructArray.from_arrays(columns, ["row", "word_nos"]))
         size += batch.nbytes
         if size > _BLOCK_BYTES or len(numbers) > _BLOCK_WORDS:
-            yield _block(texts, numbers, vocabulary.ranks)
-            numbers, texts, size = _WordNumbers(), [], 0
+            yield _take_block(texts, numbers, vocabulary.ranks)
+            size = 0
     if texts:
-        yield _block(texts, numbers, vocabulary.ranks)
+        yield _take_block(texts, numbers, vocabulary.ranks)
 
 
-def _block(texts: list[pa.Array], numbers: _WordNumbers, ranks: dict[bytes, int]) -> pa.RecordBatch:
-    words = [word.encode() for word in numbers]
+def _take_block(texts: list, numbers: _WordNumbers, ranks: dict[bytes, int]) -> pa.RecordBatch:
+    """Move the gathered `texts` and `numbers` into one row, leaving both empty."""
+    words = map(str.encode, numbers)
     ids = [_merge_by_heap(w, ranks) if len(w) > _LONGEST_FOLDED_WORD else None for w in words]
     columns = {
         "texts": pa.concat_arrays(texts),
-        "words": pa.array(words, pa.binary()),
+        "words": pa.array(list(numbers), pa.binary()),
         "long_word_ids": pa.array(ids, pa.list_(pa.int32())),
     }
+    texts.clear()
+    numbers.clear()
+    release_memory()
     return pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()}
     )

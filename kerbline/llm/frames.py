@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = ["doc", "version"]
 
 _FIRST_STAND_IN_ID = 2**63 - 2**60
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def words_of(text: Column) -> Column:
@@ -54,3 +55,12 @@ def exact_threshold(threshold: float) -> Fraction:
     if not 0.001 <= threshold <= 1:
         raise ValueError(f"A similarity threshold must be from 0.001 to 1, not {threshold}.")
     return Fraction(threshold).limit_denominator(10_000)
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python workers 4 MB at a time, unless the session has chosen a size.
+
+    Spark keeps several copies of each batch outside its heap, and its default batch is far larger.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")

@@ -19,6 +19,7 @@ from kerbline.llm import (
     toxicity,
     url_filter,
 )
+from kerbline.llm.frames import prefer_small_batches
 from kerbline.session import spread
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -58,6 +59,7 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, the SHA-256 of the packed and of the decoded ids, and `token_ids`."""
+    prefer_small_batches(docs.sparkSession)
     vocabulary = byte_bpe.Vocabulary.from_rank_file(tokenizer_file(BYTE_VOCABULARY))
     texts, ids = spread(docs.select("doc_id", "text")), F.col("token_ids")
     return byte_bpe.encode(texts, vocabulary, keep_text=False).select(

@@ -66,3 +66,4 @@ def test_the_digests_of_all_documents(spark, data_dir, vocabulary):
         digests = [hashlib.sha256(content).hexdigest() for content in contents]
         expected.append((doc["doc_id"], len(ids), *digests))
     assert_same_rows(queries.byte_bpe_round_trip(spark, data_dir), expected)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "4m"
