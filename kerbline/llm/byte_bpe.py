@@ -123,8 +123,9 @@ def _rank_map(ranks: dict[bytes, int]) -> Column:
 def _fold_merges(word: Column, ranks: Column) -> Column:
     """The ids of one word.
 
-    The state is the `cuts` between the pieces, and as `pairs` the rank of each two neighbours
-    joined. A step removes the cut in the leftmost pair of lowest rank and ranks the two new pairs.
+    The state is the `cuts` between the pieces, and as `pairs` one number for each two neighbours:
+    their rank when joined, then their index. The least names the leftmost pair of lowest rank. A
+    step removes the cut in that pair and ranks the two new pairs.
     """
 
     def rank_of(piece: Column) -> Column:
@@ -134,19 +135,22 @@ def _fold_merges(word: Column, ranks: Column) -> Column:
         def rank_between(start: Column, end: Column) -> Column:
             return let(F.substring(digits, start + 1, end - start), rank_of)
 
+        def pair(start: Column, end: Column, index: Column) -> Column:
+            return rank_between(start, end) * _LONGEST_FOLDED_WORD + index
+
         def merge_at(state: Column, at: Column) -> Column:
             cuts, pairs = state["cuts"], state["pairs"]
 
-            def reranked(rank: Column, index: Column) -> Column:
-                touched = (index == at) | (index == at - 1)
-                return F.when(touched, rank_between(cuts[index], cuts[index + 3])).otherwise(rank)
+            def reranked(old: Column, index: Column) -> Column:
+                untouched = F.when(index > at, old - 1).when(index < at - 1, old)
+                return untouched.otherwise(pair(cuts[index], cuts[index + 3], index))
 
             new_pairs = F.transform(F.filter(pairs, lambda _, index: index != at), reranked)
             new_cuts = F.array_remove(cuts, cuts[at + 1])
             return F.struct(new_cuts.alias("cuts"), new_pairs.alias("pairs"))
 
         def step(state: Column, _: Column) -> Column:
-            best = F.array_position(state["pairs"], F.array_min(state["pairs"])).cast("int") - 1
+            best = F.array_min(state["pairs"]) % _LONGEST_FOLDED_WORD
             return let(best, lambda at: F.when(at.isNull(), state).otherwise(merge_at(state, at)))
 
         def finish(state: Column) -> Column:
@@ -157,7 +161,7 @@ def _fold_merges(word: Column, ranks: Column) -> Column:
         gaps = F.array_repeat(F.lit(0), F.length(word) - 1)
         single_bytes = F.struct(
             F.sequence(F.lit(0), F.length(digits), F.lit(2)).alias("cuts"),
-            F.transform(gaps, lambda _, at: rank_between(2 * at, 2 * at + 4)).alias("pairs"),
+            F.transform(gaps, lambda _, at: pair(2 * at, 2 * at + 4, at)).alias("pairs"),
         )
         whole, merged = rank_of(digits), F.aggregate(gaps, single_bytes, step, finish)
         return F.when(whole.isNull(), merged).otherwise(F.array(whole))
