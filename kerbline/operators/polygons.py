@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.text import quoted
 from kerbline.operators.grid import edge_cells
+from kerbline.session import materialize
 
 HAS_GEOMETRY = """
     rings IS NOT NULL AND size(rings) > 0 AND forall(rings, ring -> ring IS NOT NULL AND forall(
@@ -62,7 +63,8 @@ def enclosed_area(layer: DataFrame) -> DataFrame:
 
     Horizontal cuts through every vertex and crossing leave slabs in which no edges meet. Taken
     from the left, a slab's edges open and close the inside in turn. So the result is exact
-    whatever the rings' order, direction, nesting or overlap. A broken polygon gives no row.
+    whatever the rings' order, direction, nesting or overlap. An edge meets only the slabs that it
+    passes through. A broken polygon gives no row.
     """
     following = "ring[(i + 1) % size(ring)]"
     edges = f"""inline(transform(ring, (v, i) -> struct(
@@ -72,22 +74,26 @@ def enclosed_area(layer: DataFrame) -> DataFrame:
     upwards = "if(y1 < y2, struct(x1, y1, x2, y2), struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2))"
     sloping = rings.selectExpr("poly_seq", edges).where("y1 != y2")
     rising = sloping.selectExpr("poly_seq", f"{upwards} AS edge").select("poly_seq", "edge.*")
-    cuts = (
+    from_below = "OVER (PARTITION BY poly_seq ORDER BY y)"
+    slabs = materialize(
         rising.selectExpr("poly_seq", "explode(array(y1, y2)) AS y")
         .union(self_crossings(layer).select("poly_seq", "y"))
-        .groupBy("poly_seq")
-        .agg(F.expr("sort_array(collect_set(y + 0D)) AS cuts"))
+        .dropna()
+        .distinct()
+        .selectExpr("*", f"row_number() {from_below} AS slab", f"lead(y) {from_below} AS top")
     )
-    slabs = "sequence(int(array_position(cuts, y1)), int(array_position(cuts, y2)) - 1)"
+    numbers = slabs.drop("top").hint("merge")
     turn = "row_number() OVER (PARTITION BY poly_seq, slab ORDER BY x)"
     return (
-        rising.join(cuts.hint("merge"), "poly_seq")
-        .selectExpr("*", f"explode({slabs}) AS slab")
+        rising.join(numbers.toDF("poly_seq", "y1", "lowest"), ["poly_seq", "y1"])
+        .join(numbers.toDF("poly_seq", "y2", "above"), ["poly_seq", "y2"])
+        .selectExpr("*", "explode(sequence(lowest, above - 1)) AS slab")
+        .join(slabs.hint("merge"), ["poly_seq", "slab"])
         .selectExpr(
             "poly_seq",
             "slab",
-            "cuts[slab] - cuts[slab - 1] AS height",
-            "x1 + (x2 - x1) * ((cuts[slab] + cuts[slab - 1]) / 2 - y1) / (y2 - y1) AS x",
+            "top - y AS height",
+            "x1 + (x2 - x1) * ((top + y) / 2 - y1) / (y2 - y1) AS x",
         )
         .selectExpr(
             "*",

@@ -114,6 +114,14 @@ def test_area_follows_the_even_odd_rule(spark):
     assert areas == pytest.approx([area for _, area in expected])
 
 
+def test_area_of_a_ring_with_very_many_vertices(spark):
+    corners = 60_000
+    angles = (2 * math.pi * corner / corners for corner in range(corners))
+    ring = [[3 + math.cos(angle), 3 + math.sin(angle)] for angle in angles]
+    ((_, area),) = rows_of(enclosed_area(as_layer(polygons(spark, [(None, [ring])]))))
+    assert area == pytest.approx(corners / 2 * math.sin(2 * math.pi / corners), rel=1e-10)
+
+
 def test_nearest_border(spark, either_scale):
     points = table(spark, POINT, [(5, 3), (2.5, 2.25), (9.3, 0.6), (20, 20), (9.4, 0.5)])
     nearest = nearest_border(points, as_layer(polygons(spark, TOWN)), radius=0.6, tie=1e-10)
