@@ -13,7 +13,7 @@ from kerbline.schemas import CRASH_FIELDS, VIOLATION_CELLS
 from kerbline.session import materialize, run_together, spread, stored
 from kerbline.sinks.clustered import append_date_clustered
 from kerbline.sinks.store import Store
-from kerbline.sources.csv_files import csv_documents, infer_csv_types, scan_csv_inferred
+from kerbline.sources.csv_files import csv_documents, scan_csv_inferred
 from kerbline.sources.json_files import (
     envelope_entries,
     json_documents,
@@ -68,9 +68,8 @@ def _reconcile(feed: str, files: DataFrame, records: DataFrame, written: DataFra
 
 def load_inferred_csv(store: Store, table: str, files: DataFrame) -> DataFrame:
     """Store CSV files as one table with inferred types, and return what was inferred."""
-    files = spread(files.select("file_id", "body"))
-    types = materialize(infer_csv_types(files))
-    store.replace(table, scan_csv_inferred(files, types))
+    records, types = scan_csv_inferred(spread(files.select("file_id", "body")))
+    store.replace(table, records)
     return types
 
 

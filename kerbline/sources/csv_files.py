@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import try_integer, try_number
 from kerbline.functions.text import quoted
 from kerbline.operators.columns import OTHER_FIELDS, distinct_names, widest_columns
+from kerbline.session import materialize, stored
 
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf"""r',((?:{_OPENED}"?)?+[^,]*+)'"""
@@ -89,18 +90,39 @@ def csv_records(
     )
 
 
-def csv_documents(files: DataFrame) -> DataFrame:
+def csv_documents(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per record: `record_no`, `surplus_fields`, and a `document` of fields by name."""
-    return csv_records(files, {}).drop("unclosed").withColumnRenamed(OTHER_FIELDS, "document")
+    records = csv_records(files, {}, keep_empty=keep_empty)
+    return records.drop("unclosed").withColumnRenamed(OTHER_FIELDS, "document")
 
 
 def scan_csv_strings(files: DataFrame) -> DataFrame:
     """All records as text, with the `widest_columns` among the names of all headers."""
     names, is_all = widest_columns(csv_headers(files).groupBy("column_name").count(), "count")
-    return _as_table(files, {name: None for name, _ in names}, is_all)
+    slots = {name: f"_{i}" for i, (name, _) in enumerate(names)}
+    return _as_table(csv_records(files, slots).drop("unclosed"), files, slots, is_all)
 
 
-def infer_csv_types(files: DataFrame) -> DataFrame:
+def scan_csv_inferred(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All records as one table with inferred types, and what `infer_types` found.
+
+    The files are parsed once, into a scratch table from which both results are read.
+    """
+    documents = stored(csv_documents(files, keep_empty=True).drop("surplus_fields"))
+    types = materialize(infer_types(documents))
+    found, is_all = widest_columns(types, "record_count")
+    slots = {column.column_name: f"_{i}" for i, column in enumerate(found)}
+    document = F.col("document")
+    columns = {
+        slots[name]: F.nullif(F.trim(document[name]), F.lit("")).cast(kind)
+        for name, kind, *_ in found
+    }
+    columns[OTHER_FIELDS] = F.map_filter(document, lambda name, _: ~name.isin(list(slots)))
+    records = documents.where("record_no IS NOT NULL").withColumns(columns).drop("document")
+    return _as_table(records, files, slots, is_all), types
+
+
+def infer_types(documents: DataFrame) -> DataFrame:
     """One row per header name with the narrowest type that fits all its values, and their counts.
 
     Values are trimmed of spaces, and empty ones do not count. The types are bigint, double and
@@ -111,8 +133,7 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
              WHEN integers < value_count THEN 'double'
              ELSE 'bigint' END"""
     return (
-        csv_records(files.select("body"), {}, keep_empty=True)
-        .selectExpr("record_no", f"explode({OTHER_FIELDS}) AS (column_name, field)")
+        documents.selectExpr("record_no", "explode(document) AS (column_name, field)")
         .selectExpr("*", "nullif(trim(field), '') AS value")
         .withColumns({"integer": try_integer("value"), "number": try_number("value")})
         .groupBy("column_name")
@@ -135,25 +156,14 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_csv_inferred(files: DataFrame, types: DataFrame) -> DataFrame:
-    """All records as one table with the `types` that `infer_csv_types` found."""
-    found, is_all = widest_columns(types, "record_count")
-    kinds = {column.column_name: column.inferred_type for column in found}
-    return _as_table(files, kinds, is_all).drop("surplus_fields")
-
-
-def _as_table(files: DataFrame, types: dict[str, str | None], is_all: bool) -> DataFrame:
-    """The records with a column for each name, untouched if its type is None.
+def _as_table(
+    records: DataFrame, files: DataFrame, slots: Mapping[str, str], is_all: bool
+) -> DataFrame:
+    """The records with each of the `slots` under its header name.
 
     Names that Spark could not tell apart get a number: `N` and `n` become `N` and `n_2`.
     """
     taken = [*files.columns, "record_no", "surplus_fields", OTHER_FIELDS]
-    slots = {name: f"_{i}" for i, name in enumerate(types)}
-    records = csv_records(files, slots).drop("unclosed", *([OTHER_FIELDS] if is_all else []))
-    casts = {
-        slots[name]: F.expr(f"cast(nullif(trim({slots[name]}), '') AS {kind})")
-        for name, kind in types.items()
-        if kind
-    }
-    names = dict(zip(slots.values(), distinct_names([*taken, *types])[len(taken) :]))
-    return records.withColumns(casts).toDF(*(names.get(name, name) for name in records.columns))
+    names = dict(zip(slots.values(), distinct_names([*taken, *slots])[len(taken) :]))
+    records = records.drop(OTHER_FIELDS) if is_all else records
+    return records.toDF(*(names.get(name, name) for name in records.columns))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from kerbline.queries import places, quality, reports, safety, steps
+from kerbline.queries import places, quality, reports, safety, scans, steps
 from kerbline.queries.catalogue import ready_made_jobs
 from kerbline.queries.data import DataFolder
 from kerbline.sources.shapefiles import scan_boundaries
@@ -77,6 +77,11 @@ def test_a_whole_build_reads_and_shuffles_wide_crash_rows_once(spark, data_dir,
     assert not re.search("NestedLoop|Cartesian|Python|Arrow|street_name", plans[-1])
 
 
+def test_csv_files_are_read_once_to_infer_and_apply_their_types(spark, data_dir):
+    plans = plans_run_by(spark, lambda: scans.scan_csv_inferred(spark, data_dir).count())
+    assert sum("regexp_extract_all(body" in plan for plan in plans) == 1
+
+
 def test_one_boundary_layer_is_picked_in_the_scan(spark, data_dir, plan_of):
     files = DataFolder(spark, data_dir).table("boundary_files")
     plan = plan_of(scan_boundaries(files, only="community_revised"))
