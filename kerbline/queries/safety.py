@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.models import camera_effect, forecast, injury, place
+from kerbline.models import camera_effect, enforcement, forecast, injury, place
 from kerbline.plans import cameras, conditions, hotspots
 from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.session import scratch_folder
 
+# The study region's camera sites were chosen by their crashes before this day.
+STUDY_SITES_CHOSEN = "2023-01-01"
+
 
 def camera_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each camera stood and when, as stored."""
@@ -108,3 +111,10 @@ def estimate_camera_safety_effect(spark: SparkSession, data_dir: str) -> DataFra
     """How much cameras change nearby crashes, against comparable sites without one."""
     data = DataFolder(spark, data_dir)
     return camera_effect.estimate_camera_safety_effect(*data.feeds_and_areas())
+
+
+def estimate_enforcement_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much rarer the study region's crashes are while a camera works, by distance from it."""
+    data = DataFolder(spark, data_dir)
+    crashes, camera_days = data.table("study_crashes"), data.table("study_camera_days")
+    return enforcement.estimate_enforcement_effect(crashes, camera_days, STUDY_SITES_CHOSEN)
