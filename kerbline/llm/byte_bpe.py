@@ -101,10 +101,14 @@ def pack_ids(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _concatenate(token_ids: Column, pieces: Sequence[bytes]) -> Column:
-    """Spark joins only arrays of strings; the casts to and from binary change no byte."""
+    """Spark joins only arrays of strings; the casts to and from binary change no byte.
+
+    The pieces stay binary inside `transform`, which would copy each one if it were a string.
+    """
     listed = json.dumps([base64.b64encode(piece).decode() for piece in pieces])
-    table = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda at: F.get(table, at)), "").cast("binary")
+    table = F.from_json(F.lit(listed), "array<binary>")
+    found = F.transform(token_ids, lambda at: F.get(table, at))
+    return F.array_join(found.cast("array<string>"), "").cast("binary")
 
 
 def _rank_map(ranks: dict[bytes, int]) -> Column:
