@@ -14,11 +14,11 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,47 +173,70 @@ def _fold_merges(word: Column, ranks: Column) -> Column:
     return let(F.hex(word).cast("binary"), ids_of)
 
 
-class _WordNumbers(dict):
-    """Numbers words in order of appearance."""
+class _Block:
+    """Texts as the numbers of their words. No Python object is kept for any word."""
 
-    def __missing__(self, word: str) -> int:
-        return self.setdefault(word, len(self))
+    def __init__(self) -> None:
+        self.rows: list[pa.Array] = []
+        self._words = pa.array([], pa.string())
+        self._word_nos, self._word_counts = bytearray(), []
+        self._bytes = 0
+
+    def add(self, batch: pa.RecordBatch, split: pa.ListArray) -> None:
+        """Take in each `row` of the batch, with the words that its text is `split` into."""
+        own = split.flatten().dictionary_encode()
+        self._word_nos += self._numbers_of(own.dictionary)[own.indices.to_numpy()].tobytes()
+        self._word_counts.append(split.value_lengths().to_numpy())
+        # The copy lets go of the batch, whose texts are no longer needed.
+        self.rows.append(pa.concat_arrays([batch["row"]]))
+        self._bytes += batch.nbytes
+
+    def is_full(self) -> bool:
+        """Whether the block has reached its bound in bytes or in distinct words."""
+        return self._bytes > _BLOCK_BYTES or len(self._words) > _BLOCK_WORDS
+
+    def hand_over(self, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+        """The block as one row, with the ids of the words that are too long to fold.
+
+        The worker and the JVM both hold a batch until the next arrives, so an empty one follows.
+        """
+        words, ids = self._words.cast(pa.binary()), [None] * len(self._words)
+        for at in np.flatnonzero(pc.binary_length(words).to_numpy() > _LONGEST_FOLDED_WORD):
+            ids[at] = _merge_by_heap(words[at].as_py(), ranks)
+        offsets = offsets_of(np.concatenate(self._word_counts))
+        word_nos = list_array(offsets, np.frombuffer(self._word_nos, np.int32))
+        rows = pa.concat_arrays(self.rows)
+        texts = pa.StructArray.from_arrays([rows, word_nos], ["row", "word_nos"])
+        columns = texts, words, pa.array(ids, pa.list_(pa.int32()))
+        lists = [pa.ListArray.from_arrays([0, len(items)], items) for items in columns]
+        row = pa.record_batch(lists, ["texts", "words", "long_word_ids"])
+        release_memory()
+        yield row
+        yield pa.RecordBatch.from_pylist([], row.schema)
+
+    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's number, the next free one if it is new. Only `distinct` is indexed for it."""
+        found = pc.index_in(self._words, distinct)
+        numbers = np.full(len(distinct), -1, np.int32)
+        numbers[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        return numbers
 
 
 def _blocks(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block of texts, which is bounded in bytes and in distinct words."""
+    """One row for each block of texts."""
     find_words = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
-    numbers, texts, size = _WordNumbers(), [], 0
+    block = _Block()
     for batch in text_slices(batches):
-        split = list(map(find_words, batch["text"].fill_null("").to_pylist()))
-        word_nos = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int32)
-        lists = list_array(offsets_of(list(map(len, split))), word_nos)
-        # The copy lets go of the batch, whose texts are no longer needed.
-        columns = pa.concat_arrays([batch["row"]]), lists
-        texts.append(pa.StructArray.from_arrays(columns, ["row", "word_nos"]))
-        size += batch.nbytes
-        if size > _BLOCK_BYTES or len(numbers) > _BLOCK_WORDS:
-            yield _take_block(texts, numbers, vocabulary.ranks)
-            size = 0
-    if texts:
-        yield _take_block(texts, numbers, vocabulary.ranks)
-
-
-def _take_block(texts: list, numbers: _WordNumbers, ranks: dict[bytes, int]) -> pa.RecordBatch:
-    """Move the gathered `texts` and `numbers` into one row, leaving both empty."""
-    words = map(str.encode, numbers)
-    ids = [_merge_by_heap(w, ranks) if len(w) > _LONGEST_FOLDED_WORD else None for w in words]
-    columns = {
-        "texts": pa.concat_arrays(texts),
-        "words": pa.array(list(numbers), pa.binary()),
-        "long_word_ids": pa.array(ids, pa.list_(pa.int32())),
-    }
-    texts.clear()
-    numbers.clear()
-    release_memory()
-    return pa.record_batch(
-        {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()}
-    )
+        texts = batch["text"].fill_null("").to_pylist()
+        block.add(batch, pa.array(map(find_words, texts), pa.list_(pa.string())))
+        if block.is_full():
+            yield from block.hand_over(vocabulary.ranks)
+            block = _Block()
+    if block.rows:
+        yield from block.hand_over(vocabulary.ranks)
 
 
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
