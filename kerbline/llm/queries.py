@@ -49,6 +49,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def with_toxicity_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each text's `score`, from a model of the labelled documents that are not held out."""
+    prefer_small_batches(docs.sparkSession)
     return toxicity.score(spread(docs), toxicity.train(docs, labels.where(f"NOT ({HELD_OUT})")))
 
 
@@ -87,12 +88,14 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    prefer_small_batches(spark)
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_similar_lines(docs)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and how many documents it is linked to."""
+    prefer_small_batches(spark)
     classes = jaccard_join.near_duplicate_classes(table(spark, data_dir, "documents"))
     return classes.select("doc_id", "class_id", "n_links")
 
