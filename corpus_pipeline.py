@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm import jaccard_join, line_dedup, queries
-from kerbline.llm.frames import WORD, boxed, unboxed
+from kerbline.llm.frames import WORD, boxed, prefer_small_batches, unboxed
 from kerbline.session import stored
 
 
@@ -23,6 +23,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without lines that match earlier ones. One that loses all its words goes."""
+    prefer_small_batches(spark)
     shortened = line_dedup.remove_similar_lines(boxed(docs, "doc_id", "text"))
     text, untouched = F.col("text"), F.col("removed_lines") == 0
     changes = {"text": text}
@@ -33,6 +34,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each class of near duplicates, the document with the lowest id."""
+    prefer_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
