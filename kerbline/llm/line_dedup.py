@@ -7,6 +7,7 @@ verified on their words.
 A line goes as soon as one earlier line matches it, so the search runs in passes: a few candidates
 per line first, then ever more for the lines that are still undecided. A large family of similar
 lines thus costs a few pairs per line, and a word of any frequency is spread over many tasks.
+The words of a pair may be settled in different passes, so its votes are summed over all of them.
 """
 
 from __future__ import annotations
@@ -80,11 +81,12 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**22
     spark, similarity = docs.sparkSession, exact_threshold(threshold)
     texts = spread(docs.select(*document_key(), "text"))
     findings, quota = _search_all_lines(texts, similarity, counters), _FIRST_QUOTA
-    removed = []
+    removed, tally = [], None
     while True:
         findings = stored(findings)
         repeats = findings.where("repeat IS NOT NULL").select("repeat.*")
-        removed.append(stored(repeats.union(_verify(findings, texts, similarity)).distinct()))
+        tally = stored(_count_votes(findings, tally))
+        removed.append(stored(repeats.union(_verify(tally, texts, similarity)).distinct()))
         postings = _still_open(findings, removed[-1])
         counts = postings.selectExpr("count_if(probing)", "sum(if(probing, slices, 0) + 1)")
         probe_count, visit_count = counts.first()
@@ -174,11 +176,18 @@ def _cell_count(spark: SparkSession, postings: int) -> int:
     return max(4 * shuffle_partitions(spark), math.ceil(postings / _POSTINGS_AT_ONCE))
 
 
-def _verify(findings: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+def _count_votes(findings: DataFrame, tally: DataFrame | None) -> DataFrame:
+    """Each pair's `votes` and those `needed`, with the votes that fell short in the last tally."""
+    votes = findings.where("vote IS NOT NULL").selectExpr("vote.*", "1L AS votes")
+    if tally is not None:
+        votes = votes.unionByName(tally.where("votes < needed"))
+    totals = F.sum("votes").alias("votes"), F.min("needed").alias("needed")
+    return votes.groupBy("line", "earlier").agg(*totals)
+
+
+def _verify(tally: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The lines of those pairs that have enough votes and whose words really match."""
-    votes = findings.where("vote IS NOT NULL").groupBy("vote.line", "vote.earlier")
-    enough = F.expr("count(*) >= min(vote.needed) AS enough")
-    pairs = stored(votes.agg(enough).where("enough").drop("enough"))
+    pairs = tally.where("votes >= needed").select("line", "earlier")
     wanted = stored(pairs.selectExpr("inline(array(line, earlier))").distinct())
 
     def described(lines):

@@ -55,6 +55,23 @@ def test_exactly_the_later_matches_go(spark, either_scale):
     assert_same_rows(result, without_later_matches(texts))
 
 
+def test_votes_from_different_passes_add_up(spark, either_scale):
+    """Each family ends in two 90-word lines at exactly 0.8, which meet under two words only.
+
+    The rare word is settled in the first pass. The near misses put the common one off to the
+    second, by using up the quota or by having it sliced.
+    """
+    texts = []
+    for family in "abc":
+        common = [f"{family}{i}" for i in range(79)]
+        for line in range(42):
+            own = [f"{family}{line}-{i}" for i in range(11)]
+            texts.append(" ".join(common + (own if line < 40 else [f"{family}-rare", *own[1:]])))
+    expected = without_later_matches(texts)
+    assert [doc_id for doc_id, _, removed in expected if removed] == [41, 83, 125]
+    assert_same_rows(remove_similar_lines(documents(spark, texts)), expected)
+
+
 def findings(lines: list[str], percent: int, quota: int) -> dict[str, list]:
     docs = pa.record_batch({"doc": [0], "version": [0], "text": ["\n".join(lines)]})
     threshold = Fraction(percent, 100)
