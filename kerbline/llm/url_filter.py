@@ -1,14 +1,14 @@
 """URL filters: explicit rules first, then naive Bayes on the words hidden in host and path.
 
 Names such as `freecasinobonus` are split by a unigram model of the crawl's own text. Word counts
-and class counts are Spark aggregates over all rows; only tables of bounded size are collected.
+and class counts are Spark aggregates over all rows. Both stay whole, as tables that are joined.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.frames import boxed, unboxed
-from kerbline.session import stored
+from kerbline.session import broadcast_if_small, stored
 
 # Words that mark gambling, adult, drug-spam, advertising and malware sites, one topic to a line.
 SEED_WORDS = """
@@ -44,46 +44,66 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Segmenter:
-    """A unigram model: minus the log-probability of each word, and of an unknown letter."""
+    """A unigram model: each `word` with its `cost`, which is minus its log-probability.
 
-    costs: dict[str, float]
-    unknown_cost: float
+    An unknown word costs `unknown_cost` for its first letter, and more with each further one.
+    """
 
-    def words(self, text: str) -> list[str]:
-        """The likeliest words of each run of letters in a host or path."""
-        runs = _LETTERS.findall(unquote(text).lower())
-        return [word for run in runs for word in self._viterbi(run)]
+    costs: DataFrame
+    unknown_cost: float
 
-    def cost(self, word: str) -> float:
-        """Minus the word's log-probability. An unknown word costs more with each letter."""
-        unknown = self.unknown_cost + _UNKNOWN_LETTER_COST * (len(word) - 1)
-        return self.costs.get(word, unknown)
+    def words(self, texts: DataFrame) -> DataFrame:
+        """The likeliest words of each distinct host or path: `text`, `word` and its `place`."""
+        runs = F.udf(_letter_runs, "array<string>", useArrow=True)("text")
+        texts = texts.select("text").dropna().distinct()
+        placed = stored(texts.select("text", F.posexplode(runs).alias("run_no", "run")))
+        split = stored(self._split(placed.select("run").distinct()))
+        word_count = split.agg(F.zeroifnull(F.sum(F.size("words")))).first()[0]
+        return (
+            placed.join(broadcast_if_small(split, word_count), "run")
+            .select("text", "run_no", F.posexplode("words").alias("word_no", "word"))
+            .select("text", "word", F.struct("run_no", "word_no").alias("place"))
+        )
 
-    def _viterbi(self, letters: str) -> list[str]:
-        best = [(0.0, 0)]
-        for end in range(1, len(letters) + 1):
-            starts = range(max(0, end - _LONGEST_WORD), end)
-            best.append(min((best[at][0] + self.cost(letters[at:end]), at) for at in starts))
-        words, end = [], len(letters)
-        while end:
-            words.append(letters[best[end][1] : end])
-            end = best[end][1]
-        return words[::-1]
+    def _split(self, runs: DataFrame) -> DataFrame:
+        """The `words` of each `run` of letters, from the costs of its own substrings."""
+        unknown_cost = self.unknown_cost
+
+        @F.udf("array<string>", useArrow=True)
+        def likeliest(run, known):
+            return _viterbi(run, {row.word: row.cost for row in known or ()}, unknown_cost)
+
+        # Substrings carry a number for their run, as a run may be of any length.
+        runs = stored(runs.withColumn("run_id", F.monotonically_increasing_id()))
+        substrings = F.udf(_substrings, "array<string>", useArrow=True)("run")
+        pieces = stored(runs.select("run_id", F.explode(substrings).alias("word")))
+        known = (
+            self.costs.join(broadcast_if_small(pieces, pieces.count()), "word")
+            .groupBy("run_id")
+            .agg(F.collect_list(F.struct("word", "cost")).alias("known"))
+        )
+        priced = runs.join(known, "run_id", "left")
+        return priced.select("run", likeliest("run", "known").alias("words"))
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Multinomial naive Bayes: the log-odds of blocking before any word, and for each word."""
+    """Multinomial naive Bayes: the log-odds of blocking, and the `log_ratio` of each `word`."""
 
     segmenter: Segmenter
     prior: float
-    log_ratios: dict[str, float]
+    log_ratios: DataFrame
 
-    def block_probability(self, host_and_path: str) -> float:
-        """From 0 to 1. Words that training did not see count for neither class."""
-        words = self.segmenter.words(host_and_path)
-        odds = self.prior + sum(self.log_ratios.get(word, 0.0) for word in words)
-        return (1 + math.tanh(odds / 2)) / 2
+    def evidence(self, texts: DataFrame) -> DataFrame:
+        """What each distinct `text` adds to the prior, if it has a word that training saw.
+
+        The words are added up in their order, so that no partitioning changes the rounding.
+        """
+        ratios = broadcast_if_small(self.log_ratios, self.log_ratios.count())
+        in_order = F.sort_array(F.collect_list(F.struct("place", "log_ratio")))
+        total = F.aggregate(in_order, F.lit(0.0), lambda odds, word: odds + word["log_ratio"])
+        weighed = self.segmenter.words(texts).join(ratios, "word")
+        return weighed.groupBy("text").agg(total.alias("evidence"))
 
 
 def host_and_path(url: Column) -> list[Column]:
@@ -99,50 +119,49 @@ def prose_of(html: Column) -> Column:
     return F.regexp_replace(html, r"<[^<>]*+>|&\w++;|(?<![\w-])[\w-]++\.\w[\w.-]*+", " ")
 
 
-def learn_segmenter(
-    texts: DataFrame, seed_words: Sequence[str] = SEED_WORDS, vocabulary: int = 100_000
-) -> Segmenter:
-    """Count the words of every `text`, and keep the `vocabulary` commonest and the seed words."""
+def learn_segmenter(texts: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> Segmenter:
+    """Count the words of every `text`. Seed words get a least frequency, even if none occurs."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
     counts = stored(texts.select(F.explode(words).alias("word")).groupBy("word").count())
     total = max(counts.agg(F.sum("count")).first()[0] or 0, 1 / _SEED_FREQUENCY)
     short = counts.where(F.length("word") <= _LONGEST_WORD)
-    commonest = short.orderBy(F.desc("count"), "word").limit(vocabulary).toArrow().to_pydict()
-    shares = {word: count / total for word, count in zip(commonest["word"], commonest["count"])}
-    shares |= {word: max(shares.get(word, 0), _SEED_FREQUENCY) for word in seed_words}
-    return Segmenter({word: -math.log(share) for word, share in shares.items()}, math.log(total))
+    shares = short.select("word", (F.col("count") / total).alias("share"))
+    is_seed = F.col("word").isin(list(seed_words))
+    floors = _seed_table(texts, seed_words).withColumn("share", F.lit(_SEED_FREQUENCY))
+    seeds = shares.where(is_seed).union(floors).groupBy("word").agg(F.max("share").alias("share"))
+    costs = shares.where(~is_seed).union(stored(seeds)).selectExpr("word", "-ln(share) AS cost")
+    return Segmenter(costs, math.log(total))
 
 
 def label_by_seed_words(
     urls: DataFrame, segmenter: Segmenter, seed_words: Sequence[str] = SEED_WORDS
 ) -> DataFrame:
     """Weak labels for want of a block list: `url`, and `blocked` if its host holds a seed word."""
-    host_words = _words(segmenter, host_and_path(F.col("url"))[0])
-    seeds = F.lit(list(seed_words)).cast("array<string>")
-    return urls.select("url", F.arrays_overlap(host_words, seeds).alias("blocked"))
+    hosts = urls.select("url", host_and_path(F.col("url"))[0].alias("text"))
+    seeded = segmenter.words(hosts).where(F.col("word").isin(list(seed_words)))
+    marks = stored(seeded.selectExpr("text", "true AS blocked").distinct())
+    marked = hosts.join(broadcast_if_small(marks, marks.count()), "text", "left")
+    return marked.selectExpr("url", "blocked IS NOT NULL AS blocked")
 
 
 def train(
-    labelled: DataFrame,
-    segmenter: Segmenter,
-    seed_words: Sequence[str] = SEED_WORDS,
-    vocabulary: int = 100_000,
+    labelled: DataFrame, segmenter: Segmenter, seed_words: Sequence[str] = SEED_WORDS
 ) -> UrlModel:
-    """Naive Bayes over the `vocabulary` commonest words of all rows with `url` and `blocked`.
+    """Naive Bayes over every word of all rows with `url` and `blocked`.
 
     A host counts each word of its name and paths once, so no large site outweighs the others.
     Rows with a null label or without a host are left out.
     """
     parts = labelled.select(*host_and_path(F.col("url")), "blocked")
     parts = stored(parts).where("blocked IS NOT NULL AND host != ''")
-    words = F.explode(_words(segmenter, F.concat("host", "path")))
+    parts = parts.withColumn("text", F.concat("host", "path"))
     counts = (
-        parts.select("host", "blocked", words.alias("word"))
+        parts.distinct()
+        .join(segmenter.words(parts), "text")
+        .select("host", "blocked", "word")
         .distinct()
         .groupBy("word")
         .agg(F.expr("count_if(blocked) AS blocked"), F.expr("count_if(!blocked) AS allowed"))
-        .orderBy(F.expr("-blocked - allowed"), "word")
-        .take(vocabulary)
     )
     hosts = dict(parts.groupBy("blocked").agg(F.count_distinct("host")).collect())
     prior = math.log((hosts.get(True, 0) + 1) / (hosts.get(False, 0) + 2))
@@ -166,33 +185,58 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataF
         for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host)))
     ]
     best = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    score = F.udf(model.block_probability, "double", useArrow=True)(F.concat(host, path))
-    scored = boxed(urls, *host_and_path(F.col("url"))).withColumn("score", score)
+    rows = boxed(urls, *host_and_path(F.col("url"))).withColumn("text", F.concat(host, path))
+    score = (1 + F.tanh((model.prior + F.zeroifnull("evidence")) / 2)) / 2
+    scored = rows.join(stored(model.evidence(rows)), "text", "left").withColumn("score", score)
     by_model = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
     results = {"rule": best[0], "block_score": F.col("score")}
     return unboxed(scored, host=host, path=path, **results, verdict=F.coalesce(best[1], by_model))
 
 
-def _words(segmenter: Segmenter, text: Column) -> Column:
-    return F.udf(segmenter.words, "array<string>", useArrow=True)(text)
+def _letter_runs(text: str) -> list[str]:
+    return _LETTERS.findall(unquote(text).lower())
+
+
+def _word_starts(end: int) -> range:
+    return range(max(0, end - _LONGEST_WORD), end)
+
 
+def _substrings(letters: str) -> list[str]:
+    ends = range(1, len(letters) + 1)
+    return sorted({letters[at:end] for end in ends for at in _word_starts(end)})
 
-def _log_ratios(
-    counts: Iterable[tuple[str, int, int]], seed_words: Sequence[str], smoothing: float = 0.01
-) -> dict[str, float]:
+
+def _viterbi(letters: str, costs: dict[str, float], unknown_cost: float) -> list[str]:
+    def cost(word: str) -> float:
+        return costs.get(word, unknown_cost + _UNKNOWN_LETTER_COST * (len(word) - 1))
+
+    best = [(0.0, 0)]
+    for end in range(1, len(letters) + 1):
+        best.append(min((best[at][0] + cost(letters[at:end]), at) for at in _word_starts(end)))
+    words, end = [], len(letters)
+    while end:
+        words.append(letters[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]
+
+
+def _seed_table(beside: DataFrame, seed_words: Sequence[str]) -> DataFrame:
+    seeds = F.lit(sorted(set(seed_words))).cast("array<string>")
+    return beside.sparkSession.range(1, numPartitions=1).select(F.explode(seeds).alias("word"))
+
+
+def _log_ratios(counts: DataFrame, seed_words: Sequence[str], smoothing: float = 0.01) -> DataFrame:
     """Each word's log-likelihood ratio from its counts in blocked and in allowed hosts.
 
     Few hosts are blocked, so their class starts from one of each seed word and as many ordinary
     words. A seed that never occurs then still blocks, and a harmless word is nearly neutral.
     """
-    both = dict.fromkeys(seed_words, (0, 0)) | {word: (bad, good) for word, bad, good in counts}
-    allowed = _shares({word: good + smoothing for word, (_, good) in both.items()})
-    ordinary, seeds = max(len(seed_words), 1), set(seed_words)
-    start = {word: (word in seeds) + ordinary * share for word, share in allowed.items()}
-    blocked = _shares({word: bad + start[word] for word, (bad, _) in both.items()})
-    return {word: math.log(blocked[word] / allowed[word]) for word in both}
-
-
-def _shares(counts: dict[str, float]) -> dict[str, float]:
-    total = sum(counts.values())
-    return {word: count / total for word, count in counts.items()}
+    seeds = _seed_table(counts, seed_words).withColumn("seed", F.lit(1))
+    both = stored(counts.join(seeds, "word", "full").fillna(0))
+    totals = (F.zeroifnull(F.sum(name)) for name in ("blocked", "allowed", "seed"))
+    word_count, bad, good, seed_count = both.agg(F.count("*"), *totals).first()
+    ordinary = max(len(seed_words), 1)
+    allowed = (F.col("allowed") + smoothing) / (good + smoothing * word_count)
+    start = F.col("seed") + ordinary * allowed
+    blocked = (F.col("blocked") + start) / (bad + seed_count + ordinary)
+    return both.select("word", F.log(blocked / allowed).alias("log_ratio"))

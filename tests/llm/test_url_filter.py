@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import product
+from math import log
 
 import pytest
 
@@ -28,16 +29,36 @@ def model(spark, segmenter) -> url_filter.UrlModel:
     return url_filter.train(url_filter.label_by_seed_words(crawl, segmenter), segmenter)
 
 
-def test_viterbi_finds_the_cheapest_of_all_segmentations(segmenter):
+def test_viterbi_finds_the_cheapest_of_all_segmentations(spark, segmenter):
+    costs = dict(rows_of(segmenter.costs))
+
+    def cost(word: str) -> float:
+        return costs.get(word, segmenter.unknown_cost + log(10) * (len(word) - 1))
+
     def cheapest(text: str) -> float:
         ends = range(1, len(text) + 1)
-        return min((segmenter.cost(text[:end]) + cheapest(text[end:]) for end in ends), default=0)
-
-    for name in ("theheads", "roadsqzwin", "abigcasino"):
-        assert sum(map(segmenter.cost, segmenter.words(name))) == pytest.approx(cheapest(name))
-    assert segmenter.words("free-casinobonus24.com/Big%20win") == (
-        "free casino bonus com big win".split()
-    )
+        return min((cost(text[:end]) + cheapest(text[end:]) for end in ends), default=0)
+
+    names, address = ("theheads", "roadsqzwin", "abigcasino"), "free-casinobonus24.com/Big%20win"
+    texts, words = table(spark, "text string", [(text,) for text in (*names, address)]), {}
+    for row in segmenter.words(texts).orderBy("place").collect():
+        words.setdefault(row.text, []).append(row.word)
+    for name in names:
+        assert sum(map(cost, words[name])) == pytest.approx(cheapest(name))
+    assert words[address] == "free casino bonus com big win".split()
+
+
+def test_the_rarest_word_of_a_large_vocabulary_counts_in_both_models(spark):
+    common = ["".join(letters) for letters in product("acdfghijklmnpquvwx", repeat=4)]
+    segmenter = url_filter.learn_segmenter(documents(spark, [" ".join(common)] * 2 + ["sorbets"]))
+    urls = table(spark, "url string", [("http://sorbets/",), ("http://aaaabets/",)])
+    labelled = url_filter.label_by_seed_words(urls, segmenter)
+    assert_same_rows(labelled, [("http://sorbets/", False), ("http://aaaabets/", True)])
+
+    paths = [("http://aaaa/" + "/".join(common[at::5000]), False) for at in range(5000)]
+    labelled = labelled.union(table(spark, "url string, blocked boolean", paths))
+    weighed = {word for word, _ in rows_of(url_filter.train(labelled, segmenter).log_ratios)}
+    assert weighed == {*common, "sorbets", *url_filter.SEED_WORDS}
 
 
 def test_words_learned_beside_the_seeds_block_too(spark, model):
