@@ -39,13 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the standard mix takes it: never, once or twice."""
+    """Each document as often as the standard mix takes it, in the order of its schedule."""
     return queries.standard_mix(docs).repeat_documents(docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of the text that they decode to."""
-    return queries.tokenized(docs)
+    return queries.tokenized(docs, keep_order=True)
 
 
 STAGES = [
@@ -58,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, storing each result for the next to read."""
+    """Apply all stages to the folder's `documents`, storing each result for the next to read.
+
+    The mix alone goes straight on to be encoded, as a stored table is not read back in order.
+    """
     docs = queries.table(spark, data_dir, "documents")
-    for _, stage in STAGES[:-1]:
+    *filters, (_, mix), (_, encode) = STAGES
+    for _, stage in filters:
         docs = stored(stage(spark, docs, data_dir))
-    return STAGES[-1][1](spark, docs, data_dir)
+    return encode(spark, mix(spark, docs, data_dir), data_dir)

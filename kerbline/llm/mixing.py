@@ -5,7 +5,7 @@ and cut into blocks of equal size. Slot `i` of the mix goes to the source whose
 interval holds the fraction of `i` times the golden ratio, and a source's nth slot takes its nth
 block. So every stretch of the mix, however short, is close to the target weights.
 
-Only built-in functions are used, and texts are never shuffled: documents travel as their sizes.
+Only built-in functions are used, and planning shuffles no texts: documents travel as their sizes.
 """
 
 from __future__ import annotations
@@ -38,27 +38,41 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """`layout` with `taken`, the tokens that the schedule reads of each row in all passes."""
-        place = ["source_no", "start", "size"]
-        taken = self.pieces.groupBy(*place).agg(F.sum("length").alias("taken"))
-        return self.layout.join(taken, place, "left").fillna(0, ["taken"])
+        """`layout` with `taken`, the tokens that the schedule reads of each row in all passes.
+
+        `first_slot` is the slot in which it first reads the row; null if it never does.
+        """
+        first_slot = F.get("openings", 0)["slot"]
+        return self._readings().withColumn("first_slot", first_slot).drop("openings")
 
     def repeat_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, each as often as it is taken, rounded to whole documents.
 
-        Rows that are equal in id, text and source all get their mean number of copies.
+        The copies are sorted by where the schedule starts to read each. Rows that are equal in id,
+        text and source all get their mean number of copies, at the places of the first of them.
         """
         key = [*DOCUMENT_KEY, "source_key"]
         source_key = F.xxhash64("source").alias("source_key")
-        copies = (
-            self.usage()
+        times = "int(round(sum(taken) / sum(size)))"
+        copies = stored(
+            self._readings()
             .where("size > 0")
             .groupBy(*DOCUMENT_KEY, source_key)
-            .agg(F.expr("int(round(sum(taken) / sum(size))) AS copies"))
+            .agg(F.expr(f"slice(min_by(openings, start), 1, {times}) AS openings"))
+            .select(*key, F.inline("openings"))
+        )
+        copies = broadcast_if_small(copies, copies.count())
+        placed = boxed(docs, *document_key(), source_key).join(copies, key)
+        return unboxed(placed.orderBy("slot", "position"))
+
+    def _readings(self) -> DataFrame:
+        """`layout` with `taken`, and as `openings` the slot and position where each pass starts."""
+        place = ["source_no", "start", "size"]
+        opening = F.when(F.col("offset") == 0, F.struct("slot", "position"))
+        read = self.pieces.groupBy(*place).agg(
+            F.sum("length").alias("taken"), F.sort_array(F.collect_list(opening)).alias("openings")
         )
-        copies = broadcast_if_small(copies, self.layout.count())
-        counted = boxed(docs, *document_key(), source_key).join(copies, key)
-        return unboxed(counted.selectExpr("row", "explode(array_repeat(0, copies))"))
+        return self.layout.join(read, place, "left").fillna(0, ["taken"])
 
 
 def weights_in_turn(weights: Sequence[float]) -> Column:

@@ -58,11 +58,15 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, mixing.weights_in_turn([3, 1, 2]), budget=1.5, max_epochs=2)
 
 
-def tokenized(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `n_tokens`, the SHA-256 of the packed and of the decoded ids, and `token_ids`."""
+def tokenized(docs: DataFrame, keep_order: bool = False) -> DataFrame:
+    """`doc_id`, `n_tokens`, the SHA-256 of the packed and of the decoded ids, and `token_ids`.
+
+    Unless `keep_order` is set, rows in too few partitions are first dealt out to all cores.
+    """
     prefer_small_batches(docs.sparkSession)
     vocabulary = byte_bpe.Vocabulary.from_rank_file(tokenizer_file(BYTE_VOCABULARY))
-    texts, ids = spread(docs.select("doc_id", "text")), F.col("token_ids")
+    texts, ids = docs.select("doc_id", "text"), F.col("token_ids")
+    texts = texts if keep_order else spread(texts)
     return byte_bpe.encode(texts, vocabulary, keep_text=False).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
@@ -131,9 +135,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the standard mix takes, beside its source's target."""
+    """How many words of each document the standard mix takes, from which slot, to what target."""
     usage = standard_mix(table(spark, data_dir, "documents")).usage()
-    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,15 @@ def test_blocks_are_equal_and_every_stretch_follows_the_weights(spark):
     assert_same_rows(plan(docs.repartition(3)).pieces, mix.pieces)
     repeated = mix.repeat_documents(docs).groupBy("source").count()
     assert_same_rows(repeated, [("ss", 50), ("sss", 100), ("ssss", 150)])
+
+
+def test_copies_and_first_slots_follow_the_schedule(spark):
+    docs = table(spark, SCHEMA, [(i, "word " * 10, "s" * (1 + i // 40)) for i in range(120)])
+    mix = mixing.mix_sources(docs, F.length("source") - 1, block_tokens=25)
+    schedule = mix.pieces.where("offset = 0").orderBy("slot", "position").collect()
+    copies = [row.doc_id for row in mix.repeat_documents(docs).collect()]
+    assert copies == [piece.doc_id for piece in schedule]
+    first = {piece.doc_id: piece.slot for piece in reversed(schedule)}
+    assert (len(copies), len(first)) == (120, 80)
+    expected = [(i, first.get(i)) for i in range(120)]
+    assert_same_rows(mix.usage().select("doc_id", "first_slot"), expected)

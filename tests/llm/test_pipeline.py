@@ -46,6 +46,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(results[-1].select("doc_id", "decoded_sha256"), digests)
 
 
+def test_tokens_come_out_in_the_order_of_the_schedule(spark, tmp_path, monkeypatch):
+    rows = [(i, "word " * 512, f"source {i // 12}") for i in range(24)]
+    docs = table(spark, "doc_id long, text string, source string", rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    schedule = queries.standard_mix(docs).pieces.orderBy("slot", "position").collect()
+    encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [row.doc_id for row in encoded] == [piece.doc_id for piece in schedule]
+
+
 def test_empty_tables_flow_through(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "embeddings", "pages", "conversations"):
         schema = pq.read_schema(Path(data_dir, f"{name}.parquet"))
