@@ -11,7 +11,7 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -106,10 +106,11 @@ def locate_turns(
     A turn's text lies where the outputs for two different stand-in texts differ. A turn that the
     template later changes or moves gets no positions and no loss.
     """
-    outputs = [template(messages[:n]) if n else "" for n in range(context, len(messages) + 1)]
-    final = outputs[-1]
-    origin, spans = _shared_start(outputs[0], final), []
-    for n, (before, after) in enumerate(pairwise(outputs), context):
+    outputs = (template(messages[:n]) if n else "" for n in range(context, len(messages) + 1))
+    first, final = next(outputs), template(messages) if messages else ""
+    origin, spans, rewrites = _shared_start(first, final), [], False
+    for n, (before, after) in enumerate(pairwise(chain([first], outputs)), context):
+        rewrites |= not after.startswith(before)
         role = messages[n].role
         one, other = (template([*messages[:n], Message(role, stand_in)]) for stand_in in "ab")
         text_start = _shared_start(one, other)
@@ -120,7 +121,6 @@ def locate_turns(
             spans.append(Span(role, *positions, loss=role in loss_roles))
         else:
             spans.append(Span(role))
-    rewrites = not all(after.startswith(before) for before, after in pairwise(outputs))
     return final[origin:], spans, rewrites
 
 
@@ -129,19 +129,23 @@ def format_conversations(
     template: Template = bracket_template,
     loss_roles: Sequence[str] = ("assistant",),
     segment_turns: int = 32,
-    context_turns: int = 2,
+    context_turns: int | None = None,
 ) -> DataFrame:
     """`conv_id`, `segment`, `text`, the spans of its `turns` and `rewrites_history`.
 
-    A conversation of any length is rendered in segments of `segment_turns` turns, on many tasks.
-    Each is shown the `context_turns` turns before it, so the segments' texts add up to the whole
-    output of any template that looks no further back. Keep both even if roles must alternate.
+    A template is shown the true prefixes of a conversation, which is then one segment and takes
+    time quadratic in its turns. Giving `context_turns` declares that the template looks no further
+    back, as is known of `bracket_template`. A conversation is then rendered on many tasks, in
+    segments of `segment_turns` turns that each see the `context_turns` turns before them and add
+    up to the whole output. Keep both even if roles must alternate.
 
     Rows (`conv_id`, `turn`, `role`, `text`) are ordered by turn, null last, then by role and text.
     Null roles and texts are empty, repeated rows are separate turns, and rows without a `conv_id`
     form one conversation. Other columns are ignored.
     """
-    if not 1 <= context_turns <= segment_turns:
+    if context_turns is None and template is bracket_template:
+        context_turns = min(2, segment_turns)
+    if context_turns is not None and not 1 <= context_turns <= segment_turns:
         raise ValueError("context_turns must be from 1 to segment_turns.")
 
     @F.udf(_RENDERING, useArrow=True)
@@ -151,11 +155,15 @@ def format_conversations(
 
     rows = turns.selectExpr("conv_id", "turn IS NULL AS unnumbered", "turn", "role", "text")
     order = ["unnumbered", "turn", "role", "text"]
-    own, following = (f"(position + {ahead}) div {segment_turns}" for ahead in (0, context_turns))
-    context = F.when(F.col("segment") > 0, context_turns).otherwise(0)
+    if context_turns is None:
+        segment, context = F.lit(0).cast("long"), F.lit(0)
+    else:
+        own, following = (f"(position + {n}) div {segment_turns}" for n in (0, context_turns))
+        segment = F.expr(f"explode(sequence({own}, {following}))")
+        context = F.when(F.col("segment") > 0, context_turns).otherwise(0)
     return (
         position_in_group(rows.fillna("", ["role", "text"]), ["conv_id"], order)
-        .withColumn("segment", F.expr(f"explode(sequence({own}, {following}))"))
+        .withColumn("segment", segment)
         .groupBy("conv_id", "segment")
         .agg(F.expr("sort_array(collect_list(struct(position, role, text))) AS listed"))
         .where(F.size("listed") > context)

@@ -48,6 +48,21 @@ def test_a_long_conversation_is_rendered_in_segments_that_add_up(spark, either_s
     assert ("".join(texts), sizes) == (bracket_template(messages), (32, 32, 32, 31))
 
 
+def test_an_unknown_template_sees_the_true_prefixes_of_a_long_conversation(spark):
+    def numbered(messages):
+        return "".join(f"{number}: {text};" for number, (_, text) in enumerate(messages))
+
+    def last_forty(messages):
+        return "".join(f"<{text}>" for _, text in messages[-40:])
+
+    # The turns are made up for the test.
+    messages = [Message(("user", "assistant")[i % 2], f"turn {i}") for i in range(70)]
+    turns = table(spark, SCHEMA, [(1, i, *message) for i, message in enumerate(messages)])
+    for template, rewrites in ((numbered, False), (last_forty, True)):
+        found = chat_format.format_conversations(turns, template)
+        assert_same_rows(found.select("text", "rewrites_history"), [(template(messages), rewrites)])
+
+
 def test_odd_rows_are_read_back(spark):
     long_reply = "</s> long " * 100_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
