@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.operators.columns import MissingColumnsError
 from kerbline.operators.containment import PolygonIndex
 from kerbline.plans.audit import audit_datatable
+from kerbline.plans.bulk import FAILED_CHECK, load_exports
 from kerbline.plans.datatable import DATATABLE, read_datatable, rebuild_period
 from kerbline.plans.etl import index_layer, run_etl
 from kerbline.plans.reports import run_all_reports
@@ -33,11 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
     try:
-        options.command(options)
+        return options.command(options) or 0
     except (MissingTableError, MissingColumnsError, NotReadOnlyError) as error:
         print(f"kerbline: {error}", file=sys.stderr)
         return 1
-    return 0
 
 
 def _etl(options: argparse.Namespace) -> None:
@@ -63,6 +63,26 @@ def _etl(options: argparse.Namespace) -> None:
         )
 
 
+def _load(options: argparse.Namespace) -> int:
+    """Append three exports untyped, and count their records against the loaded rows."""
+    checks = load_exports(
+        _spark(options),
+        crash_json=options.crash_json,
+        violation_csv=options.violation_csv,
+        violation_json=options.violation_json,
+        output=options.output,
+    )
+    totals = checks.groupBy("feed").sum("source_rows", "loaded_rows")
+    for feed, records, rows in sorted(totals.collect()):
+        print(f"{feed}: {records} records in the files, {rows} rows loaded")
+    failed = checks.where(FAILED_CHECK)
+    if failed.isEmpty():
+        return 0
+    print("These files were unreadable or not loaded in full:")
+    failed.show(truncate=False)
+    return 1
+
+
 def _backfill(options: argparse.Namespace) -> None:
     """Rebuild one period of the serving table from staging, for instance under new boundaries."""
     serving, staging = (Store(_spark(options), path) for path in (options.serving, options.staging))
@@ -142,7 +162,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     etl, backfill, audit, reports = map(command, (_etl, _backfill, _audit, _reports))
-    sql, publish, run, _ = map(command, (_sql, _publish, _run, _jobs))
+    load, sql, publish, run, _ = map(command, (_load, _sql, _publish, _run, _jobs))
+    load.add_argument("--crash-json", required=True, help="folder of JSON arrays of crashes")
+    load.add_argument("--violation-csv", required=True, help="folder of violation CSV files")
+    load.add_argument("--violation-json", required=True, help="folder of violation JSON files")
+    load.add_argument("--output", required=True, help="folder of the tables to append to")
     etl.add_argument("--crashes", required=True, help="folder of crash CSV files")
     etl.add_argument("--violations", required=True, help="folder of violation JSON files")
     etl.add_argument("--incremental", action="store_true", help="rebuild only the touched days")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.text import quoted, safe_name
 from kerbline.functions.times import Moment, wall_clock
 
-# Of more field names than this, the rarer ones share one map column, `OTHER_FIELDS`.
+# Unless a caller allows more, the rarer of more field names than this share `OTHER_FIELDS`.
 MAX_COLUMNS = 1_000
 OTHER_FIELDS = "other_fields"
 
@@ -85,10 +85,30 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.withColumn("_once", values).selectExpr(*others, "inline(array(_once))")
 
 
-def widest_columns(names: DataFrame, use: str) -> tuple[list[Row], bool]:
+def widest_columns(names: DataFrame, use: str, max_columns: int) -> tuple[list[Row], bool]:
     """The rows of the most `use` that fit one table, by `column_name`, and if those are all."""
-    found = names.orderBy(F.desc(use), "column_name").take(MAX_COLUMNS + 1)
-    return sorted(found[:MAX_COLUMNS], key=lambda row: row.column_name), len(found) <= MAX_COLUMNS
+    found = names.orderBy(F.desc(use), "column_name").take(max_columns + 1)
+    return sorted(found[:max_columns], key=lambda row: row.column_name), len(found) <= max_columns
+
+
+def map_as_columns(
+    rows: DataFrame, column: str, max_columns: int = MAX_COLUMNS
+) -> list[tuple[str, Column]]:
+    """A named column for each of the `widest_columns` among the keys of a map.
+
+    Only if there are further keys do those follow, as the map `OTHER_FIELDS`.
+    """
+    fields = F.col(column)
+    keys = rows.select(F.explode(F.map_keys(fields)).alias("column_name"))
+    found, is_all = widest_columns(keys.groupBy("column_name").count(), "count", max_columns)
+    names = [name for name, _ in found]
+    columns = [(name, fields[name]) for name in names]
+    return columns if is_all else [*columns, (OTHER_FIELDS, without_keys(fields, names))]
+
+
+def without_keys(fields: Column, names: Iterable[str]) -> Column:
+    """A map without the entries of these names."""
+    return F.map_filter(fields, lambda name, _: ~name.isin(list(names)))
 
 
 def distinct_names(names: Iterable[str]) -> list[str]:

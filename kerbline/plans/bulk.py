@@ -1,19 +1,24 @@
-"""Untyped, unkeyed loads of other exports of the feeds, checked against their sources."""
+"""Untyped, unkeyed loads of other exports of the feeds, checked against their sources.
+
+Every job takes files of any size, from a file table or a folder. A folder's are numbered by name.
+"""
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import try_leading_date
-from kerbline.operators.columns import name_positions
+from kerbline.operators.columns import MAX_COLUMNS, name_positions
 from kerbline.schemas import CRASH_FIELDS, VIOLATION_CELLS
-from kerbline.session import materialize, run_together, spread, stored
+from kerbline.session import materialize, observed, run_together, stored
 from kerbline.sinks.clustered import append_date_clustered
 from kerbline.sinks.store import Store
 from kerbline.sources.csv_files import csv_documents, scan_csv_inferred
+from kerbline.sources.files import contents, read_text_files
 from kerbline.sources.json_files import (
     envelope_entries,
     json_documents,
@@ -23,19 +28,36 @@ from kerbline.sources.json_files import (
 )
 from kerbline.sources.shapefiles import decode_layers, rejected_layers, sound_polygons
 
+log = logging.getLogger(__name__)
+
+LOAD_CHECKS = "load_checks"
+FAILED_CHECK = "NOT readable OR loaded_rows != source_rows"
+
+
+def load_exports(
+    spark: SparkSession, *, crash_json: str, violation_csv: str, violation_json: str, output: str
+) -> DataFrame:
+    """`bulk_load_and_reconcile` from three folders, or single files, into the store at `output`."""
+    paths = crash_json, violation_csv, violation_json
+    exports = (read_text_files(spark, path, list_empty=True) for path in paths)
+    return bulk_load_and_reconcile(Store(spark, output), *exports)
+
 
 def bulk_load_and_reconcile(
     store: Store, crash_json: DataFrame, violation_csv: DataFrame, violation_json: DataFrame
 ) -> DataFrame:
     """Append every record of three exports to a table each, laid out by `event_day`.
 
-    Returns one row per file that sets its records beside the rows found in the written table.
+    Returns one row per file that says whether it was `readable` and sets its records beside the
+    rows found in the written table. These checks are also added to the table `load_checks`, and
+    all four tables change together.
     """
 
     def load(table: str, files: DataFrame, unpack, date_text: Column) -> DataFrame:
-        records = materialize(unpack(spread(files.select("file_id", "body"))))
+        files = contents(files, "file_name")
+        records = materialize(unpack(files.drop("file_name")))
         dated = readable(records).withColumn("event_day", try_leading_date(date_text))
-        written = append_date_clustered(store, table, dated, "event_day", ["file_id", "record_no"])
+        written = append_date_clustered(change, table, dated, "event_day", ["file_id", "record_no"])
         return _reconcile(table, files, records, written)
 
     loads = [
@@ -43,8 +65,13 @@ def bulk_load_and_reconcile(
         ("violation_csv_files", violation_csv, csv_documents, F.col("document")["VIOLATION_DATE"]),
         ("violation_json_files", violation_json, _named_entries, F.col("violation_date")),
     ]
-    checks = run_together(store.spark, *(partial(load, *arguments) for arguments in loads))
-    return reduce(DataFrame.union, checks)
+    with store.transaction() as change:
+        checks = run_together(store.spark, *(partial(load, *arguments) for arguments in loads))
+        checks, found = observed(reduce(DataFrame.union, checks), failed=f"count_if({FAILED_CHECK})")
+        checks = change.append(LOAD_CHECKS, checks)
+    if failed := found.get["failed"]:
+        log.warning("%d files were unreadable or not loaded in full; see %s", failed, LOAD_CHECKS)
+    return checks
 
 
 def _named_entries(files: DataFrame) -> DataFrame:
@@ -54,21 +81,25 @@ def _named_entries(files: DataFrame) -> DataFrame:
 
 
 def _reconcile(feed: str, files: DataFrame, records: DataFrame, written: DataFrame) -> DataFrame:
-    sightings = (
-        files.selectExpr("file_id", "'file' AS kind")
-        .union(records.selectExpr("file_id", "if(record_no IS NULL, 'unreadable', 'source')"))
+    found = "if(record_no IS NULL, 'unreadable', 'source') AS kind"
+    counts = (
+        records.selectExpr("file_id", found)
         .union(written.selectExpr("file_id", "'loaded'"))
+        .groupBy("file_id")
+        .pivot("kind", ["unreadable", "source", "loaded"])
+        .count()
     )
-    return sightings.groupBy(F.lit(feed).alias("feed"), "file_id").agg(
-        F.expr("count_if(kind = 'unreadable') = 0 AS readable"),
-        F.expr("count_if(kind = 'source') AS source_rows"),
-        F.expr("count_if(kind = 'loaded') AS loaded_rows"),
+    return files.join(counts, "file_id", "left").selectExpr(
+        *(f"'{feed}' AS feed", "file_id", "file_name", "unreadable IS NULL AS readable"),
+        *("nvl(source, 0) AS source_rows", "nvl(loaded, 0) AS loaded_rows"),
     )
 
 
-def load_inferred_csv(store: Store, table: str, files: DataFrame) -> DataFrame:
+def load_inferred_csv(
+    store: Store, table: str, files: DataFrame, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Store CSV files as one table with inferred types, and return what was inferred."""
-    records, types = scan_csv_inferred(spread(files.select("file_id", "body")))
+    records, types = scan_csv_inferred(contents(files), max_columns)
     store.replace(table, records)
     return types
 
@@ -76,15 +107,14 @@ def load_inferred_csv(store: Store, table: str, files: DataFrame) -> DataFrame:
 def read_crash_json(store: Store, files: DataFrame) -> DataFrame:
     """Crash objects as the usual fields, all text. Unreadable files are listed in the store."""
     keys = [name.upper() for name in CRASH_FIELDS]
-    files = spread(files.select("file_id", "file_name", "body"))
-    records = stored(json_records(files, keys, CRASH_FIELDS))
+    records = stored(json_records(contents(files, "file_name"), keys, CRASH_FIELDS))
     store.replace("unreadable_files", unreadable(records).select("file_id", "file_name"))
     return readable(records).drop("file_name")
 
 
 def stage_documents(store: Store, table: str, files: DataFrame) -> None:
     """Append the objects of JSON files with all their keys, whatever those are."""
-    store.append(table, readable(json_documents(spread(files.select("file_id", "body")))))
+    store.append(table, readable(json_documents(contents(files))))
 
 
 def document_fill(documents: DataFrame) -> DataFrame:

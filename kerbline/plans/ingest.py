@@ -80,7 +80,7 @@ def record_in_ledger(
     change: Transaction, feed: Feed, intake: Intake, written: DataFrame
 ) -> LoadReport:
     """Note each screened file's outcome, and how many of the `written` rows came from it."""
-    verdicts = intake.verdicts()
+    verdicts = intake.verdicts
     entries, totals = observed(
         verdicts.join(written.groupBy("file_id").count(), "file_id", "left").selectExpr(
             f"'{feed.name}' AS feed",

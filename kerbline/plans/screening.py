@@ -11,16 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.digest import text_digest
 from kerbline.functions.numbers import try_integer
 from kerbline.functions.times import try_iso_timestamp, try_us_timestamp
 from kerbline.operators.columns import name_positions
 from kerbline.operators.ordering import total_before
+from kerbline.operators.skew import salted_join
 from kerbline.schemas import CRASH_FIELDS, VIOLATION_CELLS
-from kerbline.session import broadcast_if_small, materialize_measured, spread, stored
+from kerbline.session import materialize_measured, spread, stored
 from kerbline.sinks.store import Store
 from kerbline.sources.csv_files import csv_records
 from kerbline.sources.json_files import envelope_entries
-from kerbline.sources.large_files import split_csv_files, split_envelopes
 
 # The crash fields that must parse wherever a header has them.
 STRICT_CRASH_FIELDS = {
@@ -29,44 +30,32 @@ STRICT_CRASH_FIELDS = {
     "posted_speed_limit": try_integer,
 }
 
-_PART = ["file_id", "part_no"]
 _VERSION = ["file_name", "stamp", "digest"]
 
 
 @dataclass(frozen=True)
 class Intake:
-    """Parsed `records` with their `faults`, and each part of a file with the file's verdict."""
+    """Parsed `records` with their `faults`, and the `verdicts` on their files.
+
+    A verdict has the file's `outcome`, its accepted `records`, and the `reason` for a rejection.
+    """
 
     records: DataFrame
-    parts: DataFrame
-    part_count: int
+    verdicts: DataFrame
+    file_count: int
     record_count: int
 
-    def verdicts(self) -> DataFrame:
-        """Each file's `outcome`, its accepted `records`, and the `reason` for a rejection."""
-        files = self.parts.where("leads")
-        return files.select("file_id", *_VERSION, "outcome", "reason", "records")
-
     def accepted(self) -> DataFrame:
         """The records of the loaded files, as text, with a 0-based `arrival` number."""
-        parts = self.parts.where("records > 0 AND size > 0")
-        parts = total_before(parts, [], _PART, "size", "arrival", largest=self.part_count)
-        records = self._of(parts.select(*_PART, "first_record", "arrival"))
-        records = records.withColumn("arrival", F.expr("arrival + record_no"))
-        return _numbered_in_file(records).drop(*_VERSION, "faults")
+        files = self.verdicts.where("records > 0")
+        files = total_before(files, [], ["file_id"], "records", "arrival", self.file_count)
+        records, firsts = self.records.drop(*_VERSION, "faults"), files.select("file_id", "arrival")
+        records = salted_join(records, firsts, ["file_id"], lookup_rows=self.file_count)
+        return records.withColumn("arrival", F.expr("arrival + record_no"))
 
     def faulty(self) -> DataFrame:
         """The records that have `faults`."""
-        records = self._of(self.parts.where("reason IS NOT NULL").select(*_PART, "first_record"))
-        return _numbered_in_file(records.where("size(faults) > 0")).drop("stamp", "digest")
-
-    def _of(self, parts: DataFrame) -> DataFrame:
-        return self.records.join(broadcast_if_small(parts, self.part_count), _PART)
-
-
-def _numbered_in_file(records: DataFrame) -> DataFrame:
-    in_file = F.expr("first_record + record_no")
-    return records.withColumn("record_no", in_file).drop("part_no", "first_record")
+        return self.records.where("size(faults) > 0").drop("stamp", "digest")
 
 
 def screen_crash_files(files: DataFrame, replaced: DataFrame | None = None) -> Intake:
@@ -74,9 +63,13 @@ def screen_crash_files(files: DataFrame, replaced: DataFrame | None = None) -> I
 
     One is 'unchanged' instead if `replaced` has its `file_name` with the same `digest`.
     """
-    parts, names = _with_version(split_csv_files(files)), dict(zip(CRASH_FIELDS, CRASH_FIELDS))
     records = csv_records(
-        parts, names, lower_case=True, padded=STRICT_CRASH_FIELDS, keep_empty=True
+        _with_version(files),
+        dict(zip(CRASH_FIELDS, CRASH_FIELDS)),
+        lower_case=True,
+        padded=STRICT_CRASH_FIELDS,
+        keep_empty=True,
+        keep_unclosed=False,
     )
     is_record = F.col("record_no").isNotNull()
     faults = [
@@ -92,7 +85,7 @@ def screen_crash_files(files: DataFrame, replaced: DataFrame | None = None) -> I
 
 def screen_violation_files(files: DataFrame, replaced: DataFrame | None = None) -> Intake:
     """Like `screen_crash_files`, for violation JSON files. Only faulty entries keep `cells`."""
-    entries = envelope_entries(_with_version(split_envelopes(files)), keep_empty=True)
+    entries = envelope_entries(_with_version(files), keep_empty=True)
     named = name_positions(entries.selectExpr("*", "cells AS _named"), "_named", VIOLATION_CELLS)
     is_entry = F.col("record_no") >= 0
     faults = F.concat(
@@ -104,9 +97,9 @@ def screen_violation_files(files: DataFrame, replaced: DataFrame | None = None)
     return _screen(named.withColumn("faults", faults).withColumn("cells", kept_cells), replaced)
 
 
-def _with_version(parts: DataFrame) -> DataFrame:
-    stamp = F.col("stamp") if "stamp" in parts.columns else F.expr("string(NULL)")
-    return spread(parts).withColumns({"stamp": stamp, "digest": F.xxhash64("part_no", "body")})
+def _with_version(files: DataFrame) -> DataFrame:
+    stamp = F.col("stamp") if "stamp" in files.columns else F.expr("string(NULL)")
+    return spread(files).withColumns({"stamp": stamp, "digest": text_digest("body")})
 
 
 def _listed_if(found: Column, fault: str, raw_text: str | None = None) -> Column:
@@ -119,37 +112,27 @@ def _screen(checked: DataFrame, replaced: DataFrame | None) -> Intake:
     records = stored(checked)
     # Faults of the file as a whole name no record, and so come first.
     fault = "get(faults.fault, 0)"
-    in_part = f"struct(if({fault} = 'broken_quoting', NULL, record_no) AS at, {fault} AS fault)"
-    renumbered = "nvl2(first, struct(first_record + first.at AS at, first.fault), NULL)"
-    in_file = "OVER (PARTITION BY file_id)"
-    in_order = "OVER (PARTITION BY file_id ORDER BY part_no)"
-    parts = (
-        records.groupBy(*_PART, *_VERSION)
+    placed = f"struct(if({fault} = 'broken_quoting', NULL, record_no) AS at, {fault} AS fault)"
+    verdicts = (
+        records.groupBy("file_id", *_VERSION)
         .agg(
-            F.expr("count_if(record_no >= 0) AS size"),
-            F.expr(f"min({in_part}) FILTER (WHERE {fault} IS NOT NULL) AS first"),
-        )
-        .selectExpr("*", f"sum(size) {in_order} - size AS first_record")
-        .selectExpr(
-            *(*_PART, "file_name", "stamp", "size", "first_record"),
-            f"part_no = min(part_no) {in_file} AS leads",
-            f"bit_xor(digest) {in_file} AS digest",
-            f"sum(size) {in_file} AS records",
-            f"min({renumbered}) {in_file} AS f",
+            F.expr("count_if(record_no >= 0) AS records"),
+            F.expr(f"min({placed}) FILTER (WHERE {fault} IS NOT NULL) AS first"),
         )
-        .selectExpr("* EXCEPT (f)", "f.fault || coalesce(' in record ' || f.at, '') AS reason")
+        .selectExpr("*", "first.fault || coalesce(' in record ' || first.at, '') AS reason")
         .selectExpr("*", "nvl2(reason, 'rejected', 'loaded') AS outcome")
     )
     if replaced is not None:
         same = replaced.selectExpr("file_name", "digest", "'unchanged' AS verdict")
-        parts = parts.join(same, ["file_name", "digest"], "left")
-        parts = parts.withColumn("outcome", F.coalesce("verdict", "outcome")).drop("verdict")
-    parts, totals = materialize_measured(
-        parts.withColumn("records", F.expr("if(outcome = 'loaded', records, 0)")),
-        part_count="count(*)",
-        record_count="coalesce(sum(if(leads, records, 0)), 0)",
+        verdicts = verdicts.join(same, ["file_name", "digest"], "left")
+        verdicts = verdicts.withColumn("outcome", F.coalesce("verdict", "outcome"))
+    accepted = "if(outcome = 'loaded', records, 0) AS records"
+    verdicts, totals = materialize_measured(
+        verdicts.selectExpr("file_id", *_VERSION, "outcome", "reason", accepted),
+        file_count="count(*)",
+        record_count="coalesce(sum(records), 0)",
     )
-    return Intake(records, parts, **totals)
+    return Intake(records, verdicts, **totals)
 
 
 def quarantine_crash_records(store: Store, files: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def bulk_load_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source and loaded row counts for each file of three untyped loads."""
     data = DataFolder(spark, data_dir)
     exports = map(data.table, ["crash_json_files", "violation_csv_files", "violation_json_files"])
-    return bulk.bulk_load_and_reconcile(scratch_store(spark), *exports)
+    return bulk.bulk_load_and_reconcile(scratch_store(spark), *exports).drop("file_name")
 
 
 def clean_recent_crashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.operators.columns import distinct_names
 from kerbline.plans import bulk
 from kerbline.queries.data import DataFolder, scratch_store
-from kerbline.session import spread
 from kerbline.sources import csv_files, json_files
+from kerbline.sources.files import contents
 
 
 def scan_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the violation CSV exports as text, under every name in their headers."""
-    files = DataFolder(spark, data_dir).table("violation_csv_files").select("file_id", "body")
-    return csv_files.scan_csv_strings(spread(files)).drop("surplus_fields")
+    files = DataFolder(spark, data_dir).table("violation_csv_files")
+    return csv_files.scan_csv_strings(contents(files)).drop("surplus_fields")
 
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the readable violation JSON downloads, each as its list of cells."""
-    files = DataFolder(spark, data_dir).table("violation_json_files").select("file_id", "body")
-    return json_files.readable(json_files.envelope_entries(spread(files)))
+    files = DataFolder(spark, data_dir).table("violation_json_files")
+    return json_files.readable(json_files.envelope_entries(contents(files)))
 
 
 def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from kerbline.plans.cleaning import clean_violations, with_position
 from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.queries.storage import EARLIER_LOADS, LATER_LOADS
 from kerbline.schemas import SERVING_SINCE, UNWANTED_CRASH_FIELDS, VIOLATION_CELLS, VIOLATIONS
-from kerbline.session import spread
+from kerbline.sources.files import contents
 from kerbline.sources.json_files import envelope_entries, readable
 
 
@@ -213,8 +213,8 @@ def violation_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_file_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the readable JSON files with their cells named, all still text."""
-    files = DataFolder(spark, data_dir).table("violation_json_files").select("file_id", "body")
-    entries = readable(envelope_entries(spread(files)))
+    files = DataFolder(spark, data_dir).table("violation_json_files")
+    entries = readable(envelope_entries(contents(files)))
     return columns.name_positions(entries, "cells", VIOLATION_CELLS)
 
 

@@ -92,14 +92,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """Compute `rows` once into a compressed table on shared storage, and read that.
 
     It survives lost executors like a checkpoint, and readers can also prune and count it cheaply.
+    `options` are for the Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path, compression="zstd")
+    rows.write.options(**options or {}).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

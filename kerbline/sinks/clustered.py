@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from kerbline.functions.times import Moment, as_datetime, wall_clock
 from kerbline.operators.ordering import partition_in_order
 from kerbline.sinks.layout import PART, by_time
-from kerbline.sinks.store import Store
+from kerbline.sinks.store import Store, Transaction
 
 
 def append_date_clustered(
-    store: Store, table: str, rows: DataFrame, time: str, tiebreak: Sequence[str]
+    target: Store | Transaction, table: str, rows: DataFrame, time: str, tiebreak: Sequence[str]
 ) -> DataFrame:
     """Append rows in ascending `time`, laid out by it; undated rows get their own folder.
 
     `tiebreak` tells rows of equal time apart, so that one busy moment can fill several files.
     """
-    layout = by_time(store.spark, time)
+    layout = by_time(rows.sparkSession, time)
     ranged = layout.mark(partition_in_order(rows, [time, *tiebreak]))
-    return store.append(table, ranged.sortWithinPartitions(PART, time, *tiebreak), layout)
+    return target.append(table, ranged.sortWithinPartitions(PART, time, *tiebreak), layout)
 
 
 def read_date_range(store: Store, table: str, time: str, start: Moment, end: Moment) -> DataFrame:

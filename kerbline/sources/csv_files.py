@@ -9,26 +9,56 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import try_integer, try_number
 from kerbline.functions.text import quoted
-from kerbline.operators.columns import OTHER_FIELDS, distinct_names, widest_columns
+from kerbline.operators.columns import (
+    MAX_COLUMNS,
+    OTHER_FIELDS,
+    distinct_names,
+    widest_columns,
+    without_keys,
+)
+from kerbline.operators.skew import salted_join
 from kerbline.session import materialize, stored
+from kerbline.sources.large_files import TextFormat, beside, in_parts, parse_files
 
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf"""r',((?:{_OPENED}"?)?+[^,]*+)'"""
 _QUOTED_FIELD = r"""r'(?s)"((?:[^"]++|"")*+)"?(.*)'"""
 _LEFT_OPEN = rf"""r'\A(?:[^"]++|(?<=[^,\r\n])"|{_OPENED}")*+"'"""
+_RECORD = rf"""r'(?:[^"\r\n]++|(?<![^,\r\n]){_OPENED}"?|")++'"""
 
-RECORD = rf"""r'(?:[^"\r\n]++|(?<![^,\r\n]){_OPENED}"?|")++'"""
 
+@dataclass(frozen=True)
+class _Csv(TextFormat):
+    """A part is a run of records under its file's header."""
 
-def ends_in_quotes(text: str) -> str:
-    """SQL for whether the SQL `text`, which starts with a record, leaves a quoted field open."""
-    return f"""(contains({text}, '"') AND {text} RLIKE {_LEFT_OPEN})"""
+    keeps_unclosed: bool = True
+
+    def line_end(self, start: bytes) -> str:
+        return "\r" if start.count(b"\r") > start.count(b"\n") + 1 else "\n"
+
+    def ends_in_quotes(self, text: str) -> str:
+        return f"""(contains({text}, '"') AND {text} RLIKE {_LEFT_OPEN})"""
+
+    def first_cut(self) -> str:
+        rest_of_record = f"""length(regexp_extract('"' || text, {_RECORD}, 0)) - 1"""
+        return f"if(in_quotes, nullif({rest_of_record}, length(text)), 0)"
+
+    def with_bodies(self, parts: DataFrame) -> DataFrame:
+        headers = (
+            parts.selectExpr("part_of", "part_no", f"regexp_extract(text, {_RECORD}, 0) AS header")
+            .groupBy("part_of")
+            .agg(F.expr("min(struct(part_no, header)) FILTER (WHERE header != '') AS top"))
+        )
+        body = r"if(part_no > top.part_no, top.header || '\n' || text, text) AS body"
+        return beside(parts, headers, ["part_of"], text="top.header").selectExpr("*", body)
 
 
 def _fields_of(record: str) -> str:
@@ -39,9 +69,14 @@ def _fields_of(record: str) -> str:
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
-    """Each `column_name` of each file's header. The rest of a file is not parsed."""
-    headers = files.selectExpr(f"regexp_extract(body, {RECORD}, 0) AS header").where("header != ''")
-    return headers.selectExpr(f"explode({_fields_of('header')}) AS column_name")
+    """Each file with each `column_name` of its header. The rest of a file is not parsed."""
+    header = f"regexp_extract(body, {_RECORD}, 0) AS _header"
+    headers = in_parts(files, _Csv()).selectExpr("* EXCEPT (body)", header).where("_header != ''")
+    if "part_no" in headers.columns:
+        once = headers.where("part_no IS NOT NULL").dropDuplicates(["part_of"])
+        headers = headers.where("part_no IS NULL").union(once).drop("part_of", "part_no")
+    names = f"explode({_fields_of('_header')}) AS column_name"
+    return headers.selectExpr("*", names).drop("_header")
 
 
 def csv_records(
@@ -50,19 +85,32 @@ def csv_records(
     lower_case: bool = False,
     padded: Collection[str] = (),
     keep_empty: bool = False,
+    keep_unclosed: bool = True,
 ) -> DataFrame:
     """One row per record, with its 0-based `record_no` and the text `columns` by header name.
 
     Of two equal header names the last counts. A name that the header lacks gives null, and so does
     one beyond the end of a short record, unless it is `padded` with ''. Names without a column are
     in the map `other_fields`, and fields beyond the header in `surplus_fields`; both are null if
-    empty. A record is `unclosed` if the file ends in its quotes. With `keep_empty`, a file without
-    records gives one row of nulls.
+    empty. With `keep_empty`, a file without records gives one row of nulls.
+
+    A record is `unclosed` if the file ends in its quotes. A caller that rejects such files can turn
+    off `keep_unclosed`, so that the rest of a large one is not brought into one task.
     """
+    parse = partial(_parse, columns=columns, lower_case=lower_case, padded=padded)
+    records = parse_files(files, _Csv(keep_unclosed), parse)
+    if keep_empty:
+        return records.withColumn("record_no", F.expr("nullif(record_no, -1)"))
+    return records.where("record_no >= 0")
+
+
+def _parse(
+    files: DataFrame, columns: Mapping[str, str], lower_case: bool, padded: Collection[str]
+) -> DataFrame:
     carried = [quoted(name) for name in files.columns if name != "body"]
     header = "lower(get(_records, 0))" if lower_case else "get(_records, 0)"
     slot = "name -> int(size(_header) - nullif(array_position(reverse(_header), name), 0))"
-    explode = "posexplode_outer" if keep_empty else "posexplode"
+    records = "posexplode_outer(slice(_records, 2, size(_records))) AS (record_no, _record)"
     others = "map_from_arrays(_others, transform(_other_slots, slot -> get(_fields, slot)))"
     surplus = "slice(_fields, _width + 1, size(_fields))"
 
@@ -71,19 +119,19 @@ def csv_records(
         return f"nvl2(_slots[{i}], coalesce({found}, ''), NULL)" if name in padded else found
 
     return (
-        files.selectExpr(*carried, f"regexp_extract_all(body, {RECORD}, 0) AS _records")
+        files.selectExpr(*carried, f"regexp_extract_all(body, {_RECORD}, 0) AS _records")
         .selectExpr("*", f"{_fields_of(header)} AS _header", "size(_records) - 2 AS _last")
         .withColumn("_names", F.from_json(F.lit(json.dumps(list(columns))), "array<string>"))
         .selectExpr("*", "array_except(_header, _names) AS _others", "size(_header) AS _width")
         .selectExpr("*", f"transform(_names, {slot}) AS _slots")
         .selectExpr("*", f"transform(_others, {slot}) AS _other_slots")
-        .selectExpr("*", f"{explode}(slice(_records, 2, size(_records))) AS (record_no, _record)")
+        .selectExpr("*", records)
         .selectExpr("*", f"{_fields_of('_record')} AS _fields")
         .selectExpr(
             *carried,
-            "bigint(record_no)",
+            "nvl(record_no, -1L) AS record_no",
             f"if(size(_fields) > _width, {surplus}, NULL) AS surplus_fields",
-            f"record_no = _last AND {ends_in_quotes('_record')} AS unclosed",
+            f"record_no = _last AND {_Csv().ends_in_quotes('_record')} AS unclosed",
             *(f"{value(i, name)} AS {quoted(columns[name])}" for i, name in enumerate(columns)),
             f"if(size(_others) > 0, {others}, NULL) AS {OTHER_FIELDS}",
         )
@@ -96,30 +144,64 @@ def csv_documents(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     return records.drop("unclosed").withColumnRenamed(OTHER_FIELDS, "document")
 
 
-def scan_csv_strings(files: DataFrame) -> DataFrame:
-    """All records as text, with the `widest_columns` among the names of all headers."""
-    names, is_all = widest_columns(csv_headers(files).groupBy("column_name").count(), "count")
+def scan_csv_strings(files: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """All records as text, with a column for each name in any header.
+
+    Beyond the `max_columns` names that most files have, the fields share the map `other_fields`.
+    """
+    parts = in_parts(files, _Csv())
+    uses = csv_headers(parts).groupBy("column_name").count()
+    names, is_all = widest_columns(uses, "count", max_columns)
     slots = {name: f"_{i}" for i, (name, _) in enumerate(names)}
-    return _as_table(csv_records(files, slots).drop("unclosed"), files, slots, is_all)
+    return _as_table(csv_records(parts, slots).drop("unclosed"), slots, is_all)
 
 
-def scan_csv_inferred(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scan_csv_inferred(
+    files: DataFrame, max_columns: int = MAX_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
     """All records as one table with inferred types, and what `infer_types` found.
 
-    The files are parsed once, into a scratch table from which both results are read.
+    Beyond the `max_columns` names that most records have, the fields share the variant
+    `other_fields`, in which each has its inferred type too. The files are parsed once, into a
+    scratch table from which both results are read.
     """
     documents = stored(csv_documents(files, keep_empty=True).drop("surplus_fields"))
     types = materialize(infer_types(documents))
-    found, is_all = widest_columns(types, "record_count")
+    found, is_all = widest_columns(types, "record_count", max_columns)
     slots = {column.column_name: f"_{i}" for i, column in enumerate(found)}
     document = F.col("document")
     columns = {
         slots[name]: F.nullif(F.trim(document[name]), F.lit("")).cast(kind)
         for name, kind, *_ in found
     }
-    columns[OTHER_FIELDS] = F.map_filter(document, lambda name, _: ~name.isin(list(slots)))
-    records = documents.where("record_no IS NOT NULL").withColumns(columns).drop("document")
-    return _as_table(records, files, slots, is_all), types
+    records = documents.where("record_no IS NOT NULL").withColumns(columns)
+    if not is_all:
+        records = _with_variant(records.withColumn("document", without_keys(document, slots)), types)
+    return _as_table(records.drop("document"), slots, is_all), types
+
+
+def _with_variant(records: DataFrame, types: DataFrame) -> DataFrame:
+    """Add `other_fields`: the `document` as a variant whose values have their names' `types`.
+
+    There may be any number of names, so their types are joined in, once for each distinct header.
+    """
+    records = records.withColumn("_header", F.expr("sha2(to_json(map_keys(document)), 256)"))
+    headers = (
+        records.selectExpr("_header", "map_keys(document) AS names")
+        .distinct()
+        .selectExpr("_header", "explode(names) AS column_name")
+        .join(types, "column_name")
+        .groupBy("_header")
+        .agg(F.expr("map_from_entries(collect_list((column_name, inferred_type))) AS _types"))
+    )
+    value = "if(trim(field) = '', NULL, trim(field))"
+    typed = f"""(name, field, kind) -> CASE kind
+        WHEN 'bigint' THEN bigint({value})::variant
+        WHEN 'double' THEN double({value})::variant
+        ELSE {value}::variant END"""
+    variant = F.expr(f"to_variant_object(map_zip_with(document, _types, {typed}))")
+    described = salted_join(records, headers, ["_header"], "left")
+    return described.withColumn(OTHER_FIELDS, variant).drop("_header", "_types")
 
 
 def infer_types(documents: DataFrame) -> DataFrame:
@@ -156,14 +238,12 @@ def infer_types(documents: DataFrame) -> DataFrame:
     )
 
 
-def _as_table(
-    records: DataFrame, files: DataFrame, slots: Mapping[str, str], is_all: bool
-) -> DataFrame:
+def _as_table(records: DataFrame, slots: Mapping[str, str], is_all: bool) -> DataFrame:
     """The records with each of the `slots` under its header name.
 
     Names that Spark could not tell apart get a number: `N` and `n` become `N` and `n_2`.
     """
-    taken = [*files.columns, "record_no", "surplus_fields", OTHER_FIELDS]
+    taken = sorted({*records.columns, OTHER_FIELDS}.difference(slots.values()))
     names = dict(zip(slots.values(), distinct_names([*taken, *slots])[len(taken) :]))
     records = records.drop(OTHER_FIELDS) if is_all else records
     return records.toDF(*(names.get(name, name) for name in records.columns))

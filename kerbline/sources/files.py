@@ -7,10 +7,13 @@ file from a folder is named by its whole path, and its `stamp` changes when it i
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators.ordering import position_in_group
-from kerbline.session import broadcast_if_small, materialize_measured, part_bytes
+from kerbline.session import broadcast_if_small, materialize_measured, part_bytes, spread
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _PARTS_IN_A_WHOLE_FILE = 4
@@ -22,7 +25,7 @@ _BASE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 _STAMP = f"length || '@' || unix_millis({_MODIFIED}) AS stamp"
 _TEXT_FILE = [_LOAD_DATE, "path AS file_name", _STAMP]
-_UNREAD = "_metadata.file_path AS unread"
+_UNREAD = "struct(path, _metadata.file_path AS uri) AS unread"
 _UNMARKED = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
 _BODY = f"make_valid_utf8(cast({_UNMARKED} AS string)) AS body"
 
@@ -35,25 +38,41 @@ def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr(_LOAD_DATE, _BASE_NAME, "content AS file_bytes")
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+def read_text_files(spark: SparkSession, path: str, list_empty: bool = False) -> DataFrame:
     """Like `read_binary_files`, for UTF-8 text with or without a byte order mark.
 
-    A file too large for one task has a null `body` and its address in `unread`, for `large_files`.
+    A file too large for one task has a null `body` and its address in `unread`, from which every
+    reader of this package parses it in parts. Spark skips files without a byte; with `list_empty`
+    they are there too, with nothing but a name and an empty body.
     """
     if _is_table(path):
         return spark.read.parquet(path)
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    limit = _PARTS_IN_A_WHOLE_FILE * part_bytes(spark)
+    if not list_empty:
+        return _as_text(files)
+    names = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
+    empty = listed.join(files, "path", "left_anti").selectExpr("path AS file_name", "'' AS body")
+    return _as_text(files).unionByName(empty, allowMissingColumns=True)
+
+
+def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The text files of a folder as a stream, the oldest first."""
+    source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    return _as_text(source.option("maxFilesPerTrigger", files_per_batch).load(folder))
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    limit = _PARTS_IN_A_WHOLE_FILE * part_bytes(files.sparkSession)
     small = files.where(f"length <= {limit}").selectExpr(*_TEXT_FILE, _BODY)
     large = files.where(f"length > {limit}").selectExpr(*_TEXT_FILE, _UNREAD)
     return small.unionByName(large, allowMissingColumns=True)
 
 
-def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The text files of a folder as a stream, the oldest first. Each is read whole."""
-    source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = source.option("maxFilesPerTrigger", files_per_batch).load(folder)
-    return files.selectExpr(*_TEXT_FILE, _BODY)
+def contents(files: DataFrame, *carried: str) -> DataFrame:
+    """The `file_id`, the `carried` columns and what a reader needs, dealt out to all cores."""
+    files = files if "file_id" in files.columns else number_files(files)
+    return spread(files.select("file_id", *carried, "body", *{"unread"} & set(files.columns)))
 
 
 def number_files(files: DataFrame, first_id: int = 0) -> DataFrame:

@@ -11,12 +11,15 @@ would also ignore whatever follows a value, so a file is parsed inside a frame t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import quoted
-from kerbline.operators.columns import OTHER_FIELDS, name_positions, widest_columns
+from kerbline.operators.columns import MAX_COLUMNS, map_as_columns, name_positions
+from kerbline.sources.json_parts import ArrayOfObjects, Envelope
+from kerbline.sources.large_files import TextFormat, parse_files
 
 # Unicode sets these code points aside for a program's own use.
 _MARK = "\ufdd0number\ufdd1"
@@ -36,7 +39,7 @@ def envelope_entries(files: DataFrame, field: str = "data", keep_empty: bool = F
     """
     root = f"struct<{quoted(field)}: array<array<string>>>"
     cells = f"if(is_marked, transform(item, {_AS_WRITTEN}), item) AS cells"
-    return _records(files, root, f".{quoted(field)}", cells, keep_empty)
+    return _records(files, Envelope(field), root, f".{quoted(field)}", cells, keep_empty)
 
 
 def json_documents(files: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def json_documents(files: DataFrame) -> DataFrame:
     entries = f"filter(map_entries(item), {is_last})"
     mended = f"map_from_arrays({entries}.key, transform({entries}.value, {_AS_WRITTEN}))"
     document = f"if(is_marked OR {has_twins}, {mended}, item) AS document"
-    return _records(files, "array<map<string, string>>", "", document)
+    return _records(files, ArrayOfObjects(), "array<map<string, string>>", "", document)
 
 
 def json_records(files: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -54,7 +57,8 @@ def json_records(files: DataFrame, keys: Sequence[str], names: Sequence[str]) ->
     fields = ", ".join(f"{quoted(key)}: string" for key in keys)
     listed = f"array({', '.join(f'item.{quoted(key)}' for key in keys)})"
     values = f"if(is_marked, transform({listed}, {_AS_WRITTEN}), {listed}) AS _values"
-    return name_positions(_records(files, f"array<struct<{fields}>>", "", values), "_values", names)
+    records = _records(files, ArrayOfObjects(), f"array<struct<{fields}>>", "", values)
+    return name_positions(records, "_values", names)
 
 
 def readable(records: DataFrame) -> DataFrame:
@@ -67,22 +71,30 @@ def unreadable(records: DataFrame) -> DataFrame:
     return records.where("record_no IS NULL")
 
 
-def widen_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The `keep` columns, then the `widest_columns` among the keys of every `document`."""
-    keys = documents.selectExpr("explode(map_keys(document)) AS column_name")
-    found, is_all = widest_columns(keys.groupBy("column_name").count(), "count")
-    names, document = [name for name, _ in found], F.col("document")
-    columns = [document[name] for name in names]
-    if not is_all:
-        columns.append(F.map_filter(document, lambda key, _: ~key.isin(names)))
-        names.append(OTHER_FIELDS)
-    return documents.select(*keep, *columns).toDF(*keep, *names)
+def widen_documents(
+    documents: DataFrame, keep: Sequence[str] = (), max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """The `keep` columns, then a column for each key of any `document`, as in `map_as_columns`."""
+    columns = map_as_columns(documents, "document", max_columns)
+    wide = documents.select(*keep, *(column for _, column in columns))
+    return wide.toDF(*keep, *(name for name, _ in columns))
 
 
 def _records(
-    files: DataFrame, root_type: str, path: str, column: str, keep_empty: bool = False
+    files: DataFrame,
+    kind: TextFormat,
+    root_type: str,
+    path: str,
+    column: str,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """The SQL `column` of each `item` in the array at `path` below each file's root."""
+    parse = partial(_parse, root_type=root_type, path=path, column=column)
+    records = parse_files(files, kind, parse)
+    return records if keep_empty else records.where("record_no IS DISTINCT FROM -1")
+
+
+def _parse(files: DataFrame, root_type: str, path: str, column: str) -> DataFrame:
     carried = [quoted(name) for name in files.columns if name != "body"]
     text = F.regexp_replace("body", _ALTERED_NUMBER, f'$1"{_MARK}$2"')
     text = F.regexp_replace(text, _LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
@@ -99,6 +111,5 @@ def _records(
         .select(*carried, frame.alias("_frame"), F.col("_text").contains(_MARK).alias("is_marked"))
         .selectExpr("*", f"({is_sound}) IS TRUE AS is_sound")
         .selectExpr("*", f"posexplode_outer(if(is_sound, {items}, NULL)) AS (at, item)")
-        .where("true" if keep_empty else "at IS NOT NULL OR NOT is_sound")
         .selectExpr(*carried, "if(is_sound, coalesce(at, -1L), NULL) AS record_no", column)
     )

@@ -1,185 +1,274 @@
-"""Cutting files that are too large for one task into parts that each read as a file of their own.
+"""The way from files of any size to their records, which every text reader takes.
 
-Spark reads such a file in parallel, as short lines. What a line does to the state of a parser is
-known from the line alone, so running totals tell which lines start between two records. The file
-is cut before some of those. The parts then go through the same reader as a whole file, so neither
-a file's size nor the size of the parts changes its records or its verdict.
+A file that is too large for one task is read in parallel, as blocks of whole lines. What a block
+does to a parser's quoting and nesting follows from the block alone, so running totals over one
+small row per block give the state in which each starts, and from that its first cut between two
+records. Only the few bytes before that cut move, to the part before; the rest is never shuffled.
+
+Each part is then parsed as a file of its own, and the records are numbered on. So neither a file's
+size nor the size of the parts changes its records, its verdict or its digest.
 """
 
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.text import text_literal
-from kerbline.operators.skew import salted_join
-from kerbline.session import hadoop_path, materialize_measured, part_bytes, stored
-from kerbline.sources.csv_files import RECORD, ends_in_quotes
-
+from kerbline.functions.digest import digest_share, text_digest
+from kerbline.session import (
+    broadcast_if_small,
+    hadoop_path,
+    materialize,
+    materialize_measured,
+    part_bytes,
+    stored,
+)
+
+PART = ["part_of", "part_no"]
+BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+_BLOCK = ["part_of", "split_start", "slot"]
+_BLOCK_SCHEMA = "part_of string, file_size long, split_start long, slot long, content binary"
+_IN_FILE = "OVER (PARTITION BY part_of)"
+_EARLIER = f"OVER (PARTITION BY part_of ORDER BY split_start, slot {BEFORE})"
+_ROW_BY_ROW = {"parquet.block.row.count.limit": "1"}
 _SNIFFED_BYTES = 2**16
-_SPLIT = ["uri", "split_start"]
-_PLACE = "struct(split_start, line_id)"
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_NARROW_ROW_BYTES = 100
+_NO_BODY = "A file has no body. Keep the column `unread`, which stands for that of a large file."
+
+
+class TextFormat(ABC):
+    """What it takes to cut one kind of file between its records. Any `text` argument is SQL."""
+
+    # Whether a last record that never ends is kept whole, though it may be most of the file.
+    keeps_unclosed = False
+
+    @abstractmethod
+    def line_end(self, start: bytes) -> str:
+        """A character that comes often in a file that begins with `start`."""
+
+    @abstractmethod
+    def ends_in_quotes(self, text: str) -> str:
+        """SQL for whether a text that starts outside quotes ends inside them."""
+
+    def deepening(self, text: str) -> str:
+        """SQL for how many more brackets a text that starts outside quotes opens than it closes."""
+        return "0"
 
+    def may_start(self, text: str) -> str:
+        """SQL for whether a sound file can begin with a text."""
+        return "true"
 
-def split_csv_files(files: DataFrame) -> DataFrame:
-    """The files with a rising `part_no`; each `unread` one as parts that repeat its header."""
-    return _with_parts(files, _csv_parts)
+    @abstractmethod
+    def first_cut(self) -> str:
+        """SQL for how many characters of a block precede its first cut; null if it has none.
 
+        The block has its `text`, and whether it starts `in_quotes` and at what `depth`.
+        """
 
-def split_envelopes(files: DataFrame) -> DataFrame:
-    """The files with a rising `part_no`; each `unread` one as envelopes that share its `data`."""
-    return _with_parts(files, _envelope_parts)
+    @abstractmethod
+    def with_bodies(self, parts: DataFrame) -> DataFrame:
+        """Add the `body` that makes a file of each part's `text`.
 
+        A file's first part has `part_no` 0. The file `is_closed` if all its quotes and brackets are.
+        """
 
-def _with_parts(files: DataFrame, cut: Callable[[SparkSession, list[str]], DataFrame]) -> DataFrame:
-    whole = files.selectExpr("*", "0L AS part_no")
+
+def parse_files(
+    files: DataFrame, kind: TextFormat, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows that `parse` would give if every file fitted one task.
+
+    `parse` takes files with a `body` and carries their other columns. It numbers each file's
+    records by `record_no` from 0. A file without records gives one row: numbered -1 if the file is
+    readable, else null. A file with one unreadable part is unreadable.
+    """
+    files = in_parts(files, kind).withColumn("body", F.coalesce("body", F.raise_error(_NO_BODY)))
+    if "part_no" not in files.columns:
+        return parse(files)
+    whole = parse(files.where("part_no IS NULL").drop(*PART))
+    return whole.unionByName(_numbered_on(stored(parse(files.where("part_no IS NOT NULL")))))
+
+
+def in_parts(files: DataFrame, kind: TextFormat) -> DataFrame:
+    """The files, with each `unread` one as parts that have a `body` and the columns `PART`.
+
+    If the files have a `digest`, the `text_digest` of their body, it is filled in for those too.
+    """
     if "unread" not in files.columns:
-        return whole
-    whole, large = whole.where("unread IS NULL").drop("unread"), files.where("unread IS NOT NULL")
+        return files
+    whole, large = files.where("unread IS NULL").drop("unread"), files.where("unread IS NOT NULL")
     # Spark's readers take their paths, and list their files, in this process in any case.
-    paths = [path for (path,) in large.select("file_name").collect()]
+    paths = {path for (path,) in large.select("unread.path").collect()}
     if not paths:
         return whole
-    described = large.drop("body").withColumnRenamed("unread", "uri")
-    return whole.unionByName(_beside(cut(files.sparkSession, paths), described).drop("uri"))
+    parts = kind.with_bodies(_cut(_blocks(files.sparkSession, sorted(paths), kind), kind))
+    described = large.withColumn("part_of", F.col("unread.uri")).drop("unread", "body", "digest")
+    parts = beside(parts.select(*PART, "body", "digest"), described, ["part_of"])
+    return whole.unionByName(parts.select(*whole.columns, *PART), allowMissingColumns=True)
+
+
+def beside(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", text: str = "''"
+) -> DataFrame:
+    """Join a summary of files or blocks, by a broadcast if its rows and its SQL `text` are few."""
+    size = f"count(*) + nvl(sum(octet_length({text})), 0) div {_NARROW_ROW_BYTES}"
+    summary, found = materialize_measured(summary, size=size)
+    return rows.join(broadcast_if_small(summary, found["size"]), list(keys), how)
+
+
+def _numbered_on(records: DataFrame) -> DataFrame:
+    """The records of parts as those of their files."""
+    first_unreadable = f"min(if(size IS NULL, part_no, NULL)) {_IN_FILE}"
+    parts = records.groupBy(PART).agg(F.expr("max(record_no) + 1 AS size"))
+    parts = parts.selectExpr(
+        *PART,
+        f"nvl(sum(size) OVER (PARTITION BY part_of ORDER BY part_no {BEFORE}), 0) AS _first",
+        f"""CASE WHEN {first_unreadable} IS NOT NULL THEN part_no = {first_unreadable}
+                 WHEN sum(size) {_IN_FILE} = 0 THEN part_no = max(part_no) {_IN_FILE}
+                 ELSE size > 0 END AS counts""",
+    )
+    counted = beside(records, parts.where("counts").drop("counts"), PART)
+    return counted.withColumn("record_no", F.expr("_first + record_no")).drop(*PART, "_first")
 
 
-def _csv_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _blocks(spark: SparkSession, paths: list[str], kind: TextFormat) -> DataFrame:
+    """The `text` of the files in blocks, each with the state in which a parser would reach it."""
     by_line_end = defaultdict(list)
     for path in paths:
-        by_line_end[_usual_line_end(spark, path)].append(path)
+        by_line_end[kind.line_end(_start_of(spark, path))].append(path)
     lines = reduce(DataFrame.union, (_lines(spark, *group) for group in by_line_end.items()))
-    effects = ends_in_quotes("line") + " AS opens", ends_in_quotes("'\"' || line") + " AS stays"
-    lines = stored(lines.selectExpr("*", *effects))
-
-    # A line leaves the quoting as it finds it, flips it, or ends the same way whatever it finds.
-    lines = _before(lines, "sum", "int(opens AND NOT stays)", "flips")
-    settles = f"if(opens = stays, struct({_PLACE}, int(opens) + flips AS parity), NULL)"
-    lines = _before(lines, "max", settles, "settled")
-    lines = lines.selectExpr("*", "(flips + coalesce(settled.parity, 0)) % 2 = 0 AS may_cut")
-
-    # A quote that is never closed shows in its first line, so the rest need not go to one task.
-    ends = lines.groupBy("uri").agg(
-        F.expr(f"max_by(if(may_cut, opens, stays), {_PLACE}) AS unclosed"),
-        F.expr(f"max({_PLACE}) FILTER (WHERE may_cut) AS last_start"),
+    from_quotes = """('"' || text)"""
+    blocks = stored(
+        lines.mapInArrow(partial(_gather_blocks, size=part_bytes(spark)), _BLOCK_SCHEMA)
+        .selectExpr("*", "make_valid_utf8(string(content)) AS text")
+        .selectExpr(
+            "* EXCEPT (content)",
+            "length(content) AS bytes_read",
+            f"{kind.ends_in_quotes('text')} AS opens",
+            f"{kind.ends_in_quotes(from_quotes)} AS stays",
+            f"{kind.deepening('text')} AS step",
+            f"{kind.deepening(from_quotes)} AS step_from_quotes",
+        ),
+        _ROW_BY_ROW,
     )
-    parts = _cut(_beside(lines, ends).where(f"NOT unclosed OR {_PLACE} <= last_start"))
-    firsts = parts.selectExpr("uri", "part_no", f"regexp_extract(text, {RECORD}, 0) AS header")
-    top = F.expr("min(struct(part_no, header)) AS top")
-    headers = firsts.where("header != ''").groupBy("uri").agg(top)
-    body = r"if(part_no > top.part_no, top.header || '\n' || text, text) AS body"
-    return _beside(parts, headers, how="left").selectExpr("uri", "part_no", body)
-
-
-def _envelope_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
-    def deepening(text: str) -> str:
-        unquoted = f"""regexp_replace({text}, '"[^"]*+"?', '')"""
-        return rf"regexp_count({unquoted}, r'[\[{{]') - regexp_count({unquoted}, r'[\]}}]')"
-
-    lines = _lines(spark, "]", paths).selectExpr("*", r"regexp_replace(line, r'\\.', '') AS bare")
-    lines = lines.selectExpr(
-        "* EXCEPT (bare)",
-        """regexp_count(bare, '"') AS quotes""",
-        deepening("bare") + " AS from_outside",
-        deepening("'\"' || bare") + " AS from_string",
-        r"line RLIKE r'\A[ \t\r\n]*+,[ \t\r\n]*+\[' AS goes_on",
+    blocks = beside(blocks.select(*_BLOCK, "text"), _start_states(blocks), _BLOCK)
+    return blocks.withColumn("text", F.expr("if(is_padded, left(text, length(text) - 1), text)"))
+
+
+def _start_states(blocks: DataFrame) -> DataFrame:
+    # A block leaves the quoting as it finds it, flips it, or ends the same way whatever it finds.
+    settled = f"last(if(opens = stays, int(opens) + flips, NULL), true) {_EARLIER}"
+    # Reading gives the last line an end even if it has none, and skips a byte order mark.
+    has_gained_an_end = f"sum(bytes_read) {_IN_FILE} - file_size IN (1, -2)"
+    return (
+        blocks.selectExpr(
+            "* EXCEPT (text)",
+            f"count(*) {_EARLIER} AS block_no",
+            f"count(*) {_EARLIER} + 1 = count(*) {_IN_FILE} AS ends_file",
+            f"nvl(sum(int(opens AND NOT stays)) {_EARLIER}, 0) AS flips",
+        )
+        .selectExpr("*", f"(flips + nvl({settled}, 0)) % 2 = 1 AS in_quotes")
+        .selectExpr(
+            *(*_BLOCK, "block_no", "ends_file", "in_quotes"),
+            f"nvl(sum(if(in_quotes, step_from_quotes, step)) {_EARLIER}, 0) AS depth",
+            f"ends_file AND {has_gained_an_end} AS is_padded",
+        )
     )
-    lines = _before(stored(lines), "sum", "quotes", "quotes_before")
-    lines = lines.selectExpr("*", "if(quotes_before % 2 = 0, from_outside, from_string) AS step")
-    lines = _before(lines, "sum", "step", "depth")
-    lines = lines.selectExpr("*", "quotes_before % 2 = 0 AND depth = 2 AND goes_on AS may_cut")
-
-    # In a sound file only the bracket that reading added to the last line is unmatched. It makes
-    # the lines one byte longer than the file, or two bytes shorter after a byte order mark.
-    sound = "sum(quotes) % 2 = 0 AND sum(step) = -1 AND sum(bytes) - max(file_size) IN (1, -2)"
-    files = stored(lines.groupBy("uri").agg(F.expr(f"{sound} AS is_balanced")))
-    unreadable = files.where("NOT is_balanced").selectExpr("uri", "0L AS part_no", "'' AS body")
-    return unreadable.union(_wrapped(_cut(_beside(lines, files).where("is_balanced"))))
 
 
-def _wrapped(parts: DataFrame) -> DataFrame:
-    """Reopen and close the array that each cut fell in, so that every part is an envelope.
-
-    Of two `data` members the last counts, so an empty one before or after a part's own members
-    gives the parts outside the real one no entries.
-    """
-    in_file = "PARTITION BY uri"
-    last_part = parts.groupBy("uri").agg(F.expr("max(part_no) AS last_part"))
-    parts = _beside(parts, last_part)
-
-    def wrapped(reopening: str, closing: str) -> str:
-        opened = f"if(part_no < 0, text, {reopening} || substring(text, instr(text, ',') + 1))"
-        return f"if(part_no = last_part, rtrim(']', {opened}), {opened} || {closing})"
-
-    keys = "json_object_keys(" + wrapped(text_literal('{"":['), text_literal("]}")) + ") AS keys"
-    own_last_key = "if(size(keys) > int(part_no >= 0), element_at(keys, -1), NULL)"
-    members = parts.selectExpr("uri", "part_no", keys).selectExpr(
-        "uri",
-        "part_no",
-        f"last({own_last_key}, true) OVER ({in_file} ORDER BY part_no {_EARLIER}) AS cut_member",
-        f"max(if(array_contains(keys, 'data'), part_no, NULL)) OVER ({in_file}) AS data_part",
+def _cut(blocks: DataFrame, kind: TextFormat) -> DataFrame:
+    """The `text` from each block's first cut up to the next cut, with its file's `digest`."""
+    resumed = """(if(in_quotes, '"', '') || text)"""
+    closes = f"NOT {kind.ends_in_quotes(resumed)} AND depth + {kind.deepening(resumed)} = 0"
+    marks = stored(
+        blocks.selectExpr("*", f"if(block_no = 0, 0, {kind.first_cut()}) AS cut").select(
+            *("part_of", "block_no", "cut"),
+            F.expr("nvl(left(text, cut), text) AS head"),
+            F.expr(f"block_no > 0 OR {kind.may_start('text')} AS starts_well"),
+            F.expr(f"NOT ends_file OR {closes} AS ends_well"),
+            F.expr("octet_length(text) AS bytes"),
+            text_digest("text").alias("digest"),
+        ),
+        _ROW_BY_ROW,
+    )
+    earlier = f"OVER (PARTITION BY part_of ORDER BY block_no {BEFORE})"
+    cuts = materialize(
+        marks.selectExpr(
+            *("part_of", "block_no", "cut", "digest"),
+            f"max(nvl2(cut, block_no, NULL)) {earlier} AS part_before",
+            f"max(nvl2(cut, block_no, NULL)) {_IN_FILE} AS last_part",
+            f"min(starts_well AND ends_well) {_IN_FILE} AS is_closed",
+            f"sum(bytes) {_IN_FILE} - nvl(sum(bytes) {earlier}, 0) - bytes AS bytes_after",
+        )
+        .withColumn("digest", digest_share("digest", "bytes_after"))
+        .withColumn("digest", F.expr(f"bit_xor(digest) {_IN_FILE}"))
+    )
+    block = ["part_of", "block_no"]
+    in_order = "sort_array(collect_list(struct(block_no, head))).head"
+    ends = (
+        beside(marks.select(*block, "head").where("head != ''"), cuts, block)
+        .where(f"{kind.keeps_unclosed} OR is_closed OR part_before < last_part")
+        .groupBy("part_of", F.col("part_before").alias("block_no"))
+        .agg(F.expr(f"array_join({in_order}, '') AS ending"))
+    )
+    starts = beside(blocks.select(*block, "text"), cuts.where("cut IS NOT NULL"), block)
+    return beside(starts, ends, block, "left", text="ending").selectExpr(
+        *("part_of", "block_no AS part_no", "block_no = last_part AS is_last"),
+        *("is_closed", "digest", "substring(text, cut + 1) || nvl(ending, '') AS text"),
     )
-    reopening = """if(cut_member = 'data', '{"data":[', '{"data":[],"":[')"""
-    closing = """if(part_no < data_part, '],"data":[]}', ']}')"""
-    described = _beside(parts, members, ["uri", "part_no"])
-    return described.selectExpr("uri", "part_no", f"{wrapped(reopening, closing)} AS body")
 
 
-def _usual_line_end(spark: SparkSession, path: str) -> str:
-    """CR or LF, whichever keeps the file's lines short. The records are the same with either."""
+def _start_of(spark: SparkSession, path: str) -> bytes:
     files, location = hadoop_path(spark, path)
     source = files.open(location)
     try:
-        start = source.readNBytes(_SNIFFED_BYTES)
+        return source.readNBytes(_SNIFFED_BYTES)
     finally:
         source.close()
-    return "\r" if start.count(b"\r") > start.count(b"\n") + 1 else "\n"
 
 
 def _lines(spark: SparkSession, line_end: str, paths: list[str]) -> DataFrame:
-    """Each `line` with its end, which the last one is given even if it had none."""
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    lines = spark.read.text(literal_paths, lineSep=line_end)
-    return lines.withColumn("ended", F.concat("value", F.lit(line_end))).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_size",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS line_id",
-        "octet_length(ended) AS bytes",
-        "make_valid_utf8(ended) AS line",
+    return spark.read.text(literal_paths, lineSep=line_end).select(
+        F.col("_metadata.file_path").alias("part_of"),
+        F.col("_metadata.file_size"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.concat("value", F.lit(line_end)).cast("binary").alias("line"),
     )
 
 
-def _before(lines: DataFrame, aggregate: str, value: str, out: str) -> DataFrame:
-    """Add the `sum` or `max` of `value` over the earlier lines of the file, split by split."""
-    earlier_splits = f"{aggregate}(own) OVER (PARTITION BY uri ORDER BY split_start {_EARLIER})"
-    earlier_lines = f"PARTITION BY uri, split_start ORDER BY line_id {_EARLIER}"
-    in_split = f"{aggregate}({value}) OVER ({earlier_lines})"
-    splits = lines.groupBy(_SPLIT).agg(F.expr(f"{aggregate}({value}) AS own"))
-    carried = _beside(lines, splits.selectExpr(*_SPLIT, f"{earlier_splits} AS carried"), _SPLIT)
-    both = {"sum": f"nvl(carried, 0) + nvl({in_split}, 0)", "max": f"greatest(carried, {in_split})"}
-    return carried.selectExpr(*lines.columns, f"{both[aggregate]} AS {out}")
-
-
-def _cut(lines: DataFrame) -> DataFrame:
-    """The `text` of parts of about equal size. What precedes the first cut is part -1."""
-    size = part_bytes(lines.sparkSession)
-    own_part = f"if(may_cut, offset div {size}, -1)"
-    lines = _before(_before(lines, "sum", "bytes", "offset"), "max", own_part, "open_part")
-    parts = lines.groupBy("uri", F.expr(f"greatest({own_part}, open_part) AS part_no"))
-    in_order = f"sort_array(collect_list(struct({_PLACE}, line))).line"
-    return stored(parts.agg(F.expr(f"array_join({in_order}, '') AS text")))
-
-
-def _beside(
-    rows: DataFrame, summary: DataFrame, keys: list[str] | None = None, how: str = "inner"
-) -> DataFrame:
-    """Join a summary that has one row per file, or per value of `keys`."""
-    summary, size = materialize_measured(summary, rows_found="count(*)")
-    return salted_join(rows, summary, keys or ["uri"], how, size["rows_found"])
+def _gather_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each split, which a task gets in order, into blocks of about `size`."""
+    for block, runs in groupby(_runs_of_lines(batches, size), key=lambda run: run[0]):
+        content = b"".join(content for _, content in runs)
+        yield pa.RecordBatch.from_pylist([block | {"content": content}])
+
+
+def _runs_of_lines(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[dict, bytes]]:
+    def runs(*keys: np.ndarray) -> Iterator[tuple[int, int]]:
+        changes = np.flatnonzero(np.any(np.diff(keys), axis=0)) + 1
+        return pairwise([0, *changes.tolist(), len(keys[0])])
+
+    last_split, offset = None, 0
+    for batch in filter(len, batches):
+        files = batch["part_of"].dictionary_encode().indices.to_numpy()
+        for first, stop in runs(files, batch["split_start"].to_numpy()):
+            (split,) = batch.drop_columns(["line"]).slice(first, 1).to_pylist()
+            lines = batch["line"][first:stop]
+            lengths = pc.binary_length(lines).to_numpy()
+            ends = np.cumsum(lengths, dtype=np.int64) + (offset if split == last_split else 0)
+            slots, last_split, offset = (ends - lengths) // size, split, ends[-1]
+            for start, end in runs(slots):
+                content = b"".join(lines[start:end].to_numpy(zero_copy_only=False))
+                yield split | {"slot": int(slots[start])}, content

@@ -9,6 +9,7 @@ import json
 import struct
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,12 @@ def text_files(spark: SparkSession, bodies: Iterable[str], first_id: int = 0) ->
     return table(spark, "file_id bigint, load_date date, file_name string, body string", rows)
 
 
+def download(folder: Path, bodies: dict[str, str]) -> None:
+    for name, body in bodies.items():
+        (folder / name).parent.mkdir(exist_ok=True, parents=True)
+        (folder / name).write_bytes(body.encode())
+
+
 def binary_files(spark: SparkSession, files: dict[str, bytes]) -> DataFrame:
     rows = ((i, *item) for i, item in enumerate(files.items()))
     return table(spark, "file_id bigint, file_name string, file_bytes binary", rows)

@@ -22,7 +22,7 @@ from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store
 from kerbline.sources.files import read_text_files
 from tests import builders as build
-from tests.builders import TOWN, csv_body, day, envelope, text_files
+from tests.builders import TOWN, csv_body, day, download, envelope, text_files
 from tests.compare import assert_same_rows, damaged_except, rows_of
 from tests.conftest import configured
 
@@ -175,12 +175,6 @@ def test_one_fault_rejects_its_file(spark, store, either_scale):
     assert "<html>" not in staged.columns
 
 
-def download(folder, bodies: dict[str, str]) -> None:
-    for name, body in bodies.items():
-        (folder / name).parent.mkdir(exist_ok=True, parents=True)
-        (folder / name).write_bytes(body.encode())
-
-
 def load_folders(store: Store, folder) -> tuple[ingest.LoadReport, ingest.LoadReport]:
     feeds = (read_text_files(store.spark, f"{folder}/{name}") for name in ("csv", "json"))
     return ingest.ingest_new_files(store, *feeds)

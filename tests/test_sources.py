@@ -46,15 +46,31 @@ def test_csv_fields_are_those_of_the_standard_library(spark):
     assert_same_rows(records.selectExpr("file_id", "record_no", fields), expected)
 
 
-def test_names_beyond_the_widest_table_share_a_map(spark, monkeypatch):
-    monkeypatch.setattr("kerbline.operators.columns.MAX_COLUMNS", 1)
-    records = csv_files.scan_csv_strings(bodies(spark, "Z\n1", "junk,Z\nx,2"))
+def test_names_beyond_the_widest_table_share_a_map(spark):
+    records = csv_files.scan_csv_strings(bodies(spark, "Z\n1", "junk,Z\nx,2"), max_columns=1)
     assert_same_rows(records.select("Z", "other_fields.junk"), [("1", None), ("2", "x")])
     documents = json_files.json_documents(bodies(spark, '[{"Z": 1}, {"junk": "x", "Z": 2}]'))
-    wide = json_files.widen_documents(documents)
+    wide = json_files.widen_documents(documents, max_columns=1)
     assert_same_rows(wide.select("Z", "other_fields.junk"), [("1", None), ("2", "x")])
 
 
+def test_columns_beyond_the_widest_table_keep_their_inferred_types(spark, store):
+    header, fields = ",".join(f"c{i:04}" for i in range(1000)), ",".join("1" * 1000)
+    wide = f"{header},n,x,y\n{fields}, {2**62} ,1,7\n{fields},,2.5,z"
+    bulk.load_inferred_csv(store, "typed", bodies(spark, wide, f"{header}\n{fields}"))
+    typed = store.read("typed")
+    assert dict(typed.dtypes)["c0999"] == "bigint"
+    values = "variant_get(other_fields, '$.n', 'bigint')", "variant_get(other_fields, '$.x', 'double')"
+    assert_same_rows(
+        typed.selectExpr("schema_of_variant(other_fields)", *values),
+        [
+            ("OBJECT<n: BIGINT, x: DOUBLE, y: STRING>", 2**62, 1.0),
+            ("OBJECT<n: VOID, x: DOUBLE, y: STRING>", None, 2.5),
+            (None, None, None),
+        ],
+    )
+
+
 def test_an_absurdly_nested_file_does_not_stop_the_others(spark):
     deep, deeper = ('[{"a":' * levels + "1.0" + "}]" * levels for levels in (400, 1000))
     files = bodies(spark, *(f'{{"data": [[{cell}]]}}' for cell in (deep, deeper)))
@@ -166,7 +182,7 @@ def test_a_bulk_load_keeps_every_field_and_dates_what_it_can(spark, store):
         text_files(spark, [json.dumps({"data": [long_entry, []]}), '{"data": []}']),
     )
     counts = [(True, 2), (False, 0), (True, 1), (True, 0), (True, 2), (True, 0)]
-    found = rows_of(checks.orderBy("feed", "file_id").drop("feed", "file_id"))
+    found = rows_of(checks.orderBy("feed", "file_id").drop("feed", "file_id", "file_name"))
     assert found == [(is_readable, rows, rows) for is_readable, rows in counts]
     crashes = store.read("crash_json_files").selectExpr("event_day", "document['X']")
     assert_same_rows(crashes, [(day("2023-01-02"), "1"), (None, None)])
