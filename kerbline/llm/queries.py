@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from kerbline.llm import (
     byte_bpe,
     jaccard_join,
+    lexical_search,
     line_dedup,
     mixing,
+    near_dedup,
     neighbours,
+    prefix_trie,
     quality,
     token_counts,
     toxicity,
@@ -76,6 +79,12 @@ def tokenized(docs: DataFrame, keep_order: bool = False) -> DataFrame:
     )
 
 
+def trie_summary(turns: DataFrame, forks: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie with its counts and a digest of those that end there."""
+    trie = prefix_trie.build_trie(turns, forks)
+    return prefix_trie.with_end_digests(trie).drop("turn_conv_id", "turn_no")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, and whether its label was kept from training."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
@@ -148,3 +157,17 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = url_filter.train(url_filter.label_by_seed_words(pages, segmenter), segmenter)
     verdicts = url_filter.judge_urls(pages.select("page_id", "url"), URL_RULES, model)
     return verdicts.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the fifty documents that match its terms best."""
+    prefer_small_batches(spark)
+    docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return lexical_search.search(docs, items, k=50, k1=2.0, b=0.5)
+
+
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of near duplicates by four-word shingles, and whether it stays."""
+    prefer_small_batches(spark)
+    docs = table(spark, data_dir, "documents")
+    return near_dedup.near_duplicate_components(docs, threshold=0.8, shingle_words=4)
