@@ -21,6 +21,7 @@ from kerbline.plans.serving import NotReadOnlyError, publish_datatable, scan_sql
 from kerbline.queries.catalogue import ready_made_jobs
 from kerbline.schemas import CRASHES, SERVING_SINCE, VIOLATIONS
 from kerbline.session import build_session
+from kerbline.sinks.compaction import FILE_BYTES, compact_table, unused_folders
 from kerbline.sinks.store import MissingTableError, Store
 from kerbline.sources.database import Database
 from kerbline.sources.files import read_binary_files
@@ -108,9 +109,23 @@ def _reports(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run a query on the serving table, which it names datatable."""
+    """Run a query on datatable and, with --staging, on crashes and violations."""
     source = _database(options) or options.serving
-    _deliver(scan_sql(_spark(options), source, options.statement), options.output)
+    _deliver(scan_sql(_spark(options), source, options.statement, options.staging), options.output)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files of a folder's tables."""
+    store = Store(_spark(options), options.folder)
+    for table in options.tables or store.tables():
+        print(f"{table}: {len(compact_table(store, table, options.file_bytes))} parts rewritten")
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders that no table reads any more, for a retention policy."""
+    store = Store(_spark(options), options.folder)
+    for table in options.tables or store.tables():
+        sys.stdout.writelines(f"{folder}\n" for folder in unused_folders(store, table))
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -163,6 +178,8 @@ def _parser() -> argparse.ArgumentParser:
 
     etl, backfill, audit, reports = map(command, (_etl, _backfill, _audit, _reports))
     load, sql, publish, run, _ = map(command, (_load, _sql, _publish, _run, _jobs))
+    compact, unused = map(command, (_compact, _unused))
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="the wanted file size")
     load.add_argument("--crash-json", required=True, help="folder of JSON arrays of crashes")
     load.add_argument("--violation-csv", required=True, help="folder of violation CSV files")
     load.add_argument("--violation-json", required=True, help="folder of violation JSON files")
@@ -174,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--end", required=True, help="the day after its last")
     reports.add_argument("--results", required=True, help="folder for the report tables")
     sql.add_argument("statement")
+    sql.add_argument("--staging", help="folder of the staging tables")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="see the jobs command")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
 
@@ -183,6 +201,9 @@ def _parser() -> argparse.ArgumentParser:
         part.add_argument("--boundaries", required=True, help="folder of shapefiles")
         part.add_argument("--layer", required=True, help="the areas' shapefile, without its ending")
         part.add_argument("--name-field", default="community", help="the field that names an area")
+    for part in (compact, unused):
+        part.add_argument("folder", help="a staging, serving or other folder of tables")
+        part.add_argument("tables", nargs="*", help="by default all")
     for part in (etl, audit):
         part.add_argument("--since", default=SERVING_SINCE, help="the cutoff (default %(default)s)")
     for part in (etl, backfill, audit, publish, *either):

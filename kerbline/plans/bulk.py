@@ -67,7 +67,9 @@ def bulk_load_and_reconcile(
     ]
     with store.transaction() as change:
         checks = run_together(store.spark, *(partial(load, *arguments) for arguments in loads))
-        checks, found = observed(reduce(DataFrame.union, checks), failed=f"count_if({FAILED_CHECK})")
+        checks, found = observed(
+            reduce(DataFrame.union, checks), failed=f"count_if({FAILED_CHECK})"
+        )
         checks = change.append(LOAD_CHECKS, checks)
     if failed := found.get["failed"]:
         log.warning("%d files were unreadable or not loaded in full; see %s", failed, LOAD_CHECKS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import operator
-from collections.abc import Container, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
@@ -20,14 +20,20 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.text import quoted
 from kerbline.functions.times import Moment, as_datetime, day_of, is_on, iso_text, wall_clock
-from kerbline.operators.columns import distinct_names, filter_since, prefix_collisions
+from kerbline.operators.columns import (
+    OTHER_FIELDS,
+    distinct_names,
+    filter_since,
+    map_as_columns,
+    prefix_collisions,
+)
 from kerbline.operators.containment import PolygonIndex
 from kerbline.operators.ordering import position_in_group
 from kerbline.operators.pairing import join_positional
 from kerbline.plans.cleaning import clean_crashes, clean_violations
 from kerbline.schemas import CRASHES, SERVING_SINCE, VIOLATIONS
 from kerbline.session import broadcast_rows, materialize, run_together, task_rows
-from kerbline.sinks.layout import by_time
+from kerbline.sinks.layout import WRITE, by_time, in_parts
 from kerbline.sinks.store import MissingTableError, Store, Transaction
 
 log = logging.getLogger(__name__)
@@ -45,6 +51,7 @@ _FINDING_WIDTH = 4
 # Columns that the build adds. A staged one of the same name is passed through with a prefix.
 _OWN_COLUMNS = """
     crash_latitude crash_longitude crash_location crash_place date_r violation_place store_part
+    store_write
 """.split()
 
 
@@ -94,8 +101,9 @@ def _build(
     pairing, so violation rows that are left out cost no geometry.
     """
     spark = staged[0].sparkSession
+    crashes = _clear_of_own_columns(_with_new_columns(staged[0], since))
     left, right = prefix_collisions(
-        clean_crashes(_clear_of_own_columns(staged[0]), since).drop("crash_location"),
+        clean_crashes(crashes, since).drop("crash_location"),
         clean_violations(staged[1], since).drop("violation_location"),
         left_prefix="crash_",
         right_prefix="",
@@ -119,6 +127,18 @@ def _build(
     return left.join(findings, row_key, "left").selectExpr(*map(quoted, columns)), counts
 
 
+def _with_new_columns(crashes: DataFrame, since: Moment) -> DataFrame:
+    """Give each unusual field of the extracted crashes, which staging keeps in a map, a column."""
+    if OTHER_FIELDS not in crashes.columns:
+        return crashes
+    usual = [name for name in crashes.columns if name != OTHER_FIELDS]
+    carriers = filter_since(crashes, CRASHES.time, since).where(f"{OTHER_FIELDS} IS NOT NULL")
+    new = map_as_columns(carriers, OTHER_FIELDS)
+    names = [f"source_{name}" if name in usual else name for name, _ in new]
+    wide = crashes.select(*map(quoted, usual), *(column for _, column in new))
+    return wide.toDF(*distinct_names([*usual, *names]))
+
+
 def _clear_of_own_columns(crashes: DataFrame) -> DataFrame:
     def is_taken(name: str) -> bool:
         return name.lower() in _OWN_COLUMNS or name.startswith("_")
@@ -185,11 +205,16 @@ def mark_paired(
     )
 
 
-def read_datatable(serving: Store) -> DataFrame:
-    """The stored serving table."""
+def require_datatable(serving: Store) -> Store:
+    """Return the store, or raise an error if it has no serving table."""
     if not serving.has_table(DATATABLE):
         raise MissingTableError(f"{serving.folder} holds no serving table. Run the ETL job first.")
-    return serving.read(DATATABLE)
+    return serving
+
+
+def read_datatable(serving: Store) -> DataFrame:
+    """The stored serving table."""
+    return require_datatable(serving).read(DATATABLE)
 
 
 def read_progress(serving: Store) -> dict[str, Progress]:
@@ -202,10 +227,10 @@ def replace_datatable(
     serving: Store, staging: Staging, areas: PolygonIndex, since: Moment = SERVING_SINCE
 ) -> None:
     """Replace the stored serving table, and log how many rows of each feed were extracted."""
-    version, layout = _version(staging), by_time(serving.spark, "date_r")
+    writes, layout = _last_writes(staging), by_time(serving.spark, "date_r")
     rows, counts = _build(_read_feeds(staging), areas, since)
     progress = [Progress().plus(days) for days in counts]
-    taken = {"since": iso_text(since), "version": version, "feeds": progress}
+    taken = {"since": iso_text(since), "writes": writes, "feeds": progress}
     with serving.transaction({_PROGRESS: taken}) as change:
         change.replace(DATATABLE, layout.mark(rows), layout)
     for feed, (staged, extracted, *_) in zip(_FEEDS, progress):
@@ -221,19 +246,19 @@ def refresh_datatable(
     If there is no stored table with this cutoff, a full build is made and None returned. Staging is
     taken to only grow: after merging corrections into it, replace the serving table instead.
     """
-    taken, version = serving.note(_PROGRESS), _version(staging)
+    taken, writes = serving.note(_PROGRESS), _last_writes(staging)
     if not taken or taken["since"] != iso_text(since):
         replace_datatable(serving, staging, areas, since)
         return None
 
     before, new = list(read_progress(serving).values()), []
-    for feed, last, rows in zip(_FEEDS, before, _read_feeds(staging, after=taken["version"])):
+    for feed, last, rows in zip(_FEEDS, before, _read_feeds(staging, after=taken["writes"])):
         is_new = (F.col("load_date") > last.last_load_date) | (F.col(feed.seq) > last.last_seq)
         new.append(rows.where(is_new) if last.staged_rows else rows)
     counts = _count_days(new, since)
     touched = sorted({day.date_r for days in counts for day in days if day.extracted})
     progress = [last.plus(days) for last, days in zip(before, counts)]
-    taken = taken | {"version": version, "feeds": progress}
+    taken = taken | {"writes": writes, "feeds": progress}
     with serving.transaction({_PROGRESS: taken}) as change:
         _rebuild_days(change, staging, areas, since, touched)
     return touched
@@ -246,7 +271,7 @@ def rebuild_period(
 
     The table keeps its cutoff. Parts outside the period are neither read nor written.
     """
-    read_datatable(serving)
+    require_datatable(serving)
     first, stop = as_datetime(start).toordinal(), as_datetime(end).toordinal()
     days = list(map(dt.date.fromordinal, range(first, stop)))
     with serving.transaction() as change:
@@ -258,7 +283,8 @@ def _rebuild_days(
 ) -> None:
     if not days:
         return
-    serving, layout = change.store, by_time(change.store.spark, "date_r")
+    change.rely_on(DATATABLE)
+    serving, layout = change.store, change.store.layout(DATATABLE)
     by_part = {part: list(group) for part, group in groupby(days, layout.part_on)}
 
     def on_days(time: str) -> Column:
@@ -269,24 +295,33 @@ def _rebuild_days(
             within = [reduce(operator.or_, within[i : i + 2]) for i in range(0, len(within), 2)]
         return within[0] & is_on(time, days)
 
-    feeds = zip(_FEEDS, _read_feeds(staging, by_part))
+    feeds = zip(_FEEDS, _read_days(staging, days))
     rebuilt, _ = _build([rows.where(on_days(feed.time)) for feed, rows in feeds], areas, since)
-    kept = serving.read(DATATABLE, layout, by_part).where(~is_on("date_r", days))
+    kept = serving.read(DATATABLE, in_parts(by_part)).where(~is_on("date_r", days))
     rows = rebuilt.unionByName(kept, allowMissingColumns=True)
-    change.replace_parts(DATATABLE, layout.mark(rows), layout, by_part)
+    change.replace_parts(DATATABLE, layout.mark(rows), by_part, layout)
     log.info("Rebuilt %d days from %s to %s", len(days), days[0], days[-1])
 
 
-def _read_feeds(
-    staging: Staging, parts: Container[int] | None = None, after: int = 0
-) -> Sequence[DataFrame]:
-    """Both feeds. A store skips what lies outside `parts` or was loaded up to version `after`."""
+def _read_feeds(staging: Staging, after: Sequence[int] = (0, 0)) -> Sequence[DataFrame]:
+    """Both feeds. A store skips what each was given up to its write number in `after`."""
+    if not isinstance(staging, Store):
+        return staging
+    return [staging.read(feed.name, F.col(WRITE) > last) for feed, last in zip(_FEEDS, after)]
+
+
+def _read_days(staging: Staging, days: list[dt.date]) -> Sequence[DataFrame]:
+    """Both feeds. A store skips the parts that hold none of `days`."""
     if not isinstance(staging, Store):
         return staging
-    if parts is None:
-        return [staging.read(feed.name, after=after) for feed in _FEEDS]
-    return [staging.read(feed.name, by_time(staging.spark, feed.time), parts) for feed in _FEEDS]
+    feeds = []
+    for feed in _FEEDS:
+        layout = staging.layout(feed.name)
+        parts = in_parts(set(map(layout.part_on, days))) if layout.is_by(feed.time) else None
+        feeds.append(staging.read(feed.name, parts))
+    return feeds
 
 
-def _version(staging: Staging) -> int:
-    return staging.version() if isinstance(staging, Store) else 0
+def _last_writes(staging: Staging) -> list[int]:
+    is_stored = isinstance(staging, Store)
+    return [staging.entry(feed.name).last_write if is_stored else 0 for feed in _FEEDS]

@@ -34,8 +34,8 @@ class FeedReport:
 def run_etl(
     spark: SparkSession,
     *,
-    crash_files: str,
-    violation_files: str,
+    crash_files: str | DataFrame,
+    violation_files: str | DataFrame,
     boundary_files: str,
     layer: str,
     staging_folder: str,
@@ -48,9 +48,9 @@ def run_etl(
 ) -> dict[str, FeedReport]:
     """Stage the downloads that are new, then replace the serving table if both loads succeed.
 
-    Each input is a folder of files, or a `.parquet` table with one row per file. `layer` names
-    the shapefile that holds the areas. The job can be run again on the same folders without
-    staging anything twice.
+    Each input is a folder of files, or a table with one row per file. `layer` names the shapefile
+    that holds the areas. The job can be run again on the same folders without staging anything
+    twice. A column that the crash feed gains becomes a text column of the serving table.
 
     With `incremental`, a serving table that has the same cutoff is kept and only the days that new
     rows fall on are rebuilt. Leave it off after the boundaries have changed.
@@ -59,11 +59,13 @@ def run_etl(
     extracted crashes.
     """
     staging = Store(spark, staging_folder)
+    downloads = (
+        read_text_files(spark, files) if isinstance(files, str) else files
+        for files in (crash_files, violation_files)
+    )
     loads, areas = run_together(
         spark,
-        lambda: ingest_new_files(
-            staging, read_text_files(spark, crash_files), read_text_files(spark, violation_files)
-        ),
+        lambda: ingest_new_files(staging, *downloads),
         lambda: index_layer(read_binary_files(spark, boundary_files), layer, name_field),
     )
     serving = Store(spark, serving_folder)

@@ -1,13 +1,15 @@
 """Loading downloaded files into staging, which is laid out by the time of the events.
 
 The rows and the ledger of finished files are committed together. Staged rows get an arrival number
-that continues from the table's highest and follows `file_id`, then the position in the file.
+that follows `file_id`, then the position in the file. It continues from one that each load leaves
+in the store's marker, so no load scans what is staged.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +24,13 @@ from kerbline.plans.screening import (
 )
 from kerbline.schemas import CRASHES, VIOLATIONS, Feed
 from kerbline.session import broadcast_if_small, materialize_measured, observed, run_together
-from kerbline.sinks.keyed import insert_if_absent
+from kerbline.sinks.keyed import index_keys, insert_if_absent
 from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store, Transaction
 from kerbline.sources.files import number_files
 
 log = logging.getLogger(__name__)
 
-LEDGER = "ledger"
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -48,32 +48,47 @@ def crash_rows(intake: Intake) -> DataFrame:
     return intake.accepted().drop("surplus_fields").withColumns(typed)
 
 
-def numbered_violations(staging: Store, intake: Intake) -> DataFrame:
+def numbered_violations(intake: Intake, first: int) -> DataFrame:
     """The accepted violation entries as rows for staging, with named cells and a typed date."""
     entries = intake.accepted().drop("cells").withColumnRenamed("record_no", "entry_no")
     typed = entries.withColumn("violation_date", try_iso_timestamp("violation_date"))
-    return _numbered(staging, VIOLATIONS, typed)
+    return _numbered(VIOLATIONS, typed, first)
 
 
-def _numbered(staging: Store, feed: Feed, rows: DataFrame) -> DataFrame:
-    first = 0
-    if staging.has_table(feed.name):
-        (first,) = staging.read(feed.name).selectExpr(f"coalesce(max({feed.seq}) + 1, 0)").first()
+def _numbered(feed: Feed, rows: DataFrame, first: int) -> DataFrame:
     return rows.selectExpr(f"{first} + arrival AS {feed.seq}", "* EXCEPT (arrival)")
 
 
+def next_arrival(change: Transaction, feed: Feed) -> int:
+    """The first free arrival number. Only rows that no load has staged make it take a scan."""
+    staging = change.store
+    change.rely_on(feed.name)
+    if not staging.has_table(feed.name):
+        return 0
+    if (known := staging.entry(feed.name).facts.get("next_arrival")) is not None:
+        return known
+    return staging.read(feed.name).selectExpr(f"coalesce(max({feed.seq}) + 1, 0)").first()[0]
+
+
 def with_file_ids(store: Store, feed: Feed, files: DataFrame) -> DataFrame:
     """The files with their own ids or, if they have none, with ids that follow the ledger's."""
     if "file_id" in files.columns:
         return files
-    if not store.has_table(LEDGER):
+    if not store.has_table(_ledger(feed)):
         return number_files(files)
-    (first_id,) = _finished(store, feed).selectExpr("coalesce(max(file_id) + 1, 0)").first()
+    (first_id,) = store.read(_ledger(feed)).selectExpr("coalesce(max(file_id) + 1, 0)").first()
     return number_files(files, first_id)
 
 
-def _finished(store: Store, feed: Feed) -> DataFrame:
-    return store.read(LEDGER).where(F.col("feed") == feed.name)
+def read_ledger(store: Store) -> DataFrame:
+    """Every version of a file that either feed's loads have finished, with its outcome."""
+    tables = [_ledger(CRASHES), _ledger(VIOLATIONS)]
+    return reduce(DataFrame.union, map(store.read, list(filter(store.has_table, tables)) or tables))
+
+
+def _ledger(feed: Feed) -> str:
+    """Each feed has its own table, so that both can load at the same time."""
+    return f"{feed.name}_ledger"
 
 
 def record_in_ledger(
@@ -93,7 +108,7 @@ def record_in_ledger(
         staged_rows="coalesce(sum(staged_rows), 0)",
         skipped_rows="coalesce(sum(records - staged_rows), 0)",
     )
-    change.append(LEDGER, entries)
+    change.append(_ledger(feed), entries)
     report = LoadReport(**totals.get)
     log.info("Loaded %s: %s", feed.name, report)
     return report
@@ -107,9 +122,11 @@ def ingest_crashes(
     A file is skipped if it has the content of the ledger entry for its name in `replaced`.
     """
     intake = screen_crash_files(with_file_ids(staging, CRASHES, files), replaced)
-    rows = _numbered(staging, CRASHES, crash_rows(intake))
     with staging.transaction() as change:
+        first = next_arrival(change, CRASHES)
+        rows = _numbered(CRASHES, crash_rows(intake), first)
         written = change.append(CRASHES.name, rows, by_time(staging.spark, CRASHES.time))
+        change.vouch(CRASHES.name, next_arrival=first + intake.record_count)
         return record_in_ledger(change, CRASHES, intake, written)
 
 
@@ -117,12 +134,19 @@ def ingest_violations(
     staging: Store, files: DataFrame, replaced: DataFrame | None = None, notes: dict | None = None
 ) -> LoadReport:
     """Insert the first entry of each `row_id` that is not staged yet. A rerun inserts nothing."""
-    intake = screen_violation_files(with_file_ids(staging, VIOLATIONS, files), replaced)
-    entries, layout = numbered_violations(staging, intake), by_time(staging.spark, VIOLATIONS.time)
+    intake, _ = run_together(
+        staging.spark,
+        lambda: screen_violation_files(with_file_ids(staging, VIOLATIONS, files), replaced),
+        lambda: index_keys(staging, VIOLATIONS.name, "row_id"),
+    )
     with staging.transaction(notes) as change:
+        first = next_arrival(change, VIOLATIONS)
+        entries = numbered_violations(intake, first)
+        layout = by_time(staging.spark, VIOLATIONS.time)
         written = insert_if_absent(
             change, VIOLATIONS.name, entries, "row_id", VIOLATIONS.seq, intake.record_count, layout
         )
+        change.vouch(VIOLATIONS.name, next_arrival=first + intake.record_count)
         return record_in_ledger(change, VIOLATIONS, intake, written)
 
 
@@ -139,9 +163,9 @@ def ingest_new_files(
 
     def load(feed: Feed, files: DataFrame) -> LoadReport:
         ingest = ingest_crashes if feed is CRASHES else ingest_violations
-        if not (staging.has_table(feed.name) and staging.has_table(LEDGER)):
+        if not (staging.has_table(feed.name) and staging.has_table(_ledger(feed))):
             return ingest(staging, files)
-        finished = _finished(staging, feed)
+        finished = staging.read(_ledger(feed))
         latest = first_per_key(finished, ["file_name"], F.desc("load_no"), F.desc("file_id"))
         has_ids = "file_id" in files.columns
         identity, known = (["file_id"], finished) if has_ids else (["file_name", "stamp"], latest)

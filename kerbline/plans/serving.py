@@ -9,12 +9,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.plans.datatable import DATATABLE, read_datatable
-from kerbline.schemas import CRASHES
+from kerbline.plans.datatable import DATATABLE, read_datatable, require_datatable
+from kerbline.schemas import CRASHES, VIOLATIONS
 from kerbline.session import spread, stored
 from kerbline.sinks.database import replace_database_table
 from kerbline.sinks.store import MissingTableError, Store
 from kerbline.sources.database import Database, read_query, read_table
+from kerbline.sources.named_tables import NamedTable, run_sql
 
 # The kinds of parsed plan that are no queries, yet only read.
 _INSPECTIONS = ("Describe", "Show", "Explain")
@@ -29,17 +30,24 @@ class NotReadOnlyError(ValueError):
     """A statement could change something."""
 
 
-def scan_sql(spark: SparkSession, source: str | Database, statement: str) -> DataFrame:
+def scan_sql(
+    spark: SparkSession, source: str | Database, statement: str, staging: str | None = None
+) -> DataFrame:
     """Run a statement on `datatable`: by Spark for a serving folder, else by the database.
 
-    Spark takes queries, DESCRIBE, SHOW and EXPLAIN. A database gets the statement as a subquery, so
-    there a command does not parse.
+    Spark takes queries, DESCRIBE, SHOW and EXPLAIN, and with a `staging` folder also knows the
+    tables `crashes` and `violations`. In each table it skips the months that the statement's own
+    conditions on the dates rule out. A database gets the statement as a subquery, so there a
+    command does not parse.
     """
     if isinstance(source, Database):
         return read_query(spark, source, _STATEMENT_END.sub("", statement) + "\n")
     _require_read_only(spark, statement)
-    read_datatable(Store(spark, source)).createOrReplaceTempView(DATATABLE)
-    return spark.sql(statement)
+    serving, feeds = require_datatable(Store(spark, source)), (CRASHES, VIOLATIONS)
+    tables = {DATATABLE: NamedTable(serving, DATATABLE, [feed.time for feed in feeds])}
+    if staging:
+        tables |= {feed.name: NamedTable(Store(spark, staging), feed.name) for feed in feeds}
+    return run_sql(spark, tables, statement)
 
 
 def _require_read_only(spark: SparkSession, statement: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,18 @@ from kerbline.functions.text import is_filled, quoted, text_literal
 from kerbline.operators.components import connected_components
 from kerbline.operators.ordering import first_per_key, previous_in_group
 from kerbline.operators.skew import salted_join
-from kerbline.plans.ingest import LoadReport, numbered_violations, record_in_ledger, with_file_ids
+from kerbline.plans.ingest import (
+    LoadReport,
+    next_arrival,
+    numbered_violations,
+    record_in_ledger,
+    with_file_ids,
+)
 from kerbline.plans.screening import screen_violation_files
 from kerbline.schemas import VIOLATIONS
-from kerbline.session import broadcast_if_small, materialize, materialize_measured, run_together
-from kerbline.sinks.keyed import absent_from, insert_if_absent, stored_matches, upsert
+from kerbline.session import broadcast_if_small, materialize, materialize_measured
+from kerbline.sinks.key_tables import add_entries
+from kerbline.sinks.keyed import index_keys, insert_if_absent, stored_keys, upsert
 from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store, Transaction
 
@@ -32,11 +41,8 @@ def keep_first_reports(store: Store, batch: DataFrame) -> None:
     size = batch.count()
     keyed = batch.where(is_filled(_REPORT))
     with store.transaction() as change:
-        run_together(
-            store.spark,
-            lambda: insert_if_absent(change, FIRST_REPORTS, keyed, _REPORT, "crash_seq", size),
-            lambda: _set_keyless_aside(change, batch, size),
-        )
+        change.meanwhile(lambda: _set_keyless_aside(change, batch, size))
+        insert_if_absent(change, FIRST_REPORTS, keyed, _REPORT, "crash_seq", size)
 
 
 def merge_current_reports(store: Store, batch: DataFrame) -> None:
@@ -46,27 +52,24 @@ def merge_current_reports(store: Store, batch: DataFrame) -> None:
     its number of `versions`. Merged arrival numbers are remembered, so batches may repeat, overlap
     or come in any order.
     """
-    size = batch.count()
-    new = batch.where(is_filled(_REPORT))
-    if store.has_table(_MERGED_ROWS):
-        new = absent_from(store.read(_MERGED_ROWS), new, "crash_seq", size)
-    contenders = new.selectExpr("*", "crash_seq AS first_seq", "1L AS versions")
-    if store.has_table(CURRENT_REPORTS):
-        reports = new.select(_REPORT).distinct()
-        stored = stored_matches(store.read(CURRENT_REPORTS), reports, [_REPORT], size)
-        contenders = contenders.unionByName(stored, allowMissingColumns=True)
-    history = contenders.groupBy(_REPORT).agg(
-        F.expr("min(first_seq) AS first_seq"), F.expr("sum(versions) AS versions")
-    )
-    latest = first_per_key(contenders.drop("first_seq", "versions"), [_REPORT], F.desc("crash_seq"))
-    current, layout = latest.join(history, _REPORT), by_time(store.spark, "crash_date")
-    with store.transaction() as change:
-        run_together(
-            store.spark,
-            lambda: upsert(change, CURRENT_REPORTS, current, _REPORT, layout),
-            lambda: change.append(_MERGED_ROWS, new.select("crash_seq")),
-            lambda: _set_keyless_aside(change, batch, size),
+    size, layout = batch.count(), by_time(store.spark, "crash_date")
+    seen = stored_keys(store, _MERGED_ROWS, batch, "crash_seq", size)
+    new = batch.where(is_filled(_REPORT)).join(seen, "crash_seq", "left_anti")
+    new = new.selectExpr("*", "crash_seq AS first_seq", "1L AS versions")
+
+    def current_versions(stored: DataFrame) -> DataFrame:
+        contenders = new.unionByName(stored, allowMissingColumns=True)
+        history = contenders.groupBy(_REPORT).agg(
+            F.expr("min(first_seq) AS first_seq"), F.expr("sum(versions) AS versions")
         )
+        rows = contenders.drop("first_seq", "versions")
+        return first_per_key(rows, [_REPORT], F.desc("crash_seq")).join(history, _REPORT)
+
+    with store.transaction() as change:
+        merged = new.select("crash_seq")
+        change.meanwhile(lambda: add_entries(change, _MERGED_ROWS, merged, "crash_seq", size))
+        change.meanwhile(lambda: _set_keyless_aside(change, batch, size))
+        upsert(change, CURRENT_REPORTS, new, _REPORT, size, layout, current_versions)
 
 
 def _set_keyless_aside(change: Transaction, batch: DataFrame, size: int) -> None:
@@ -86,26 +89,31 @@ def merge_corrected_violations(staging: Store, files: DataFrame) -> LoadReport:
     that it corrects. Written rows have a `last_change` of 'inserted' or 'updated'.
     """
     intake = screen_violation_files(with_file_ids(staging, VIOLATIONS, files))
-    entries = materialize(latest_violations(numbered_violations(staging, intake)))
-    stored = stored_matches(
-        staging.read_or_empty(VIOLATIONS.name, entries), entries, ["row_id"], intake.record_count
-    ).select(
+    size, layout = intake.record_count, by_time(staging.spark, VIOLATIONS.time)
+    index_keys(staging, VIOLATIONS.name, "row_id")
+    with staging.transaction() as change:
+        first = next_arrival(change, VIOLATIONS)
+        entries = materialize(latest_violations(numbered_violations(intake, first)))
+        winners = partial(_winning_entries, entries)
+        written = upsert(change, VIOLATIONS.name, entries, "row_id", size, layout, winners)
+        change.vouch(VIOLATIONS.name, next_arrival=first + size)
+        return record_in_ledger(change, VIOLATIONS, intake, written)
+
+
+def _winning_entries(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    stored = stored.select(
         "row_id",
         F.col(VIOLATIONS.seq).alias("_stored_seq"),
         coerce_float("updated_at").alias("_stored_version"),
     )
     is_new = F.col("_stored_seq").isNull()
-    winners = (
+    return (
         entries.join(stored, "row_id", "left")
         .where(is_new | (coerce_float("updated_at") > F.col("_stored_version")))
         .withColumn(VIOLATIONS.seq, F.coalesce("_stored_seq", VIOLATIONS.seq))
         .withColumn("last_change", F.when(is_new, "inserted").otherwise("updated"))
         .drop("_stored_seq", "_stored_version")
     )
-    layout = by_time(staging.spark, VIOLATIONS.time)
-    with staging.transaction() as change:
-        written = upsert(change, VIOLATIONS.name, winners, "row_id", layout)
-        return record_in_ledger(change, VIOLATIONS, intake, written)
 
 
 def amendment_log(crashes: DataFrame) -> DataFrame:

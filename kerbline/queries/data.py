@@ -75,17 +75,29 @@ class DataFolder:
     def etl_stores(self, database: Database | None = None) -> tuple[Store, Store]:
         """Scratch staging and serving stores, after the ETL job has run on the downloads."""
         staging, serving = scratch_store(self.spark), scratch_store(self.spark)
+        downloads = self.path("crash_csv_files"), self.path("violation_json_files")
+        self.run_etl(staging, serving, *downloads, database)
+        return staging, serving
+
+    def run_etl(
+        self,
+        staging: Store,
+        serving: Store,
+        crash_files: str | DataFrame,
+        violation_files: str | DataFrame,
+        database: Database | None = None,
+    ) -> None:
+        """Run the ETL job on some downloads, with the folder's revised boundaries."""
         run_etl(
             self.spark,
-            crash_files=self.path("crash_csv_files"),
-            violation_files=self.path("violation_json_files"),
+            crash_files=crash_files,
+            violation_files=violation_files,
             boundary_files=self.path("boundary_files"),
             layer=REVISED_LAYER,
             staging_folder=staging.folder,
             serving_folder=serving.folder,
             database=database,
         )
-        return staging, serving
 
     def serving_store(self) -> Store:
         """A scratch store that holds the serving table."""

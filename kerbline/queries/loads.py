@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbline.functions.text import quoted, text_literal
 from kerbline.functions.times import is_on
 from kerbline.operators.ordering import slices_in_order
-from kerbline.plans import bulk, cleaning, datatable, ingest, screening
+from kerbline.plans import bulk, cleaning, datatable, ingest, screening, serving
 from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.schemas import (
     CRASH_FIELDS,
@@ -17,6 +19,7 @@ from kerbline.schemas import (
     VIOLATIONS,
 )
 from kerbline.session import run_together
+from kerbline.sources.csv_files import header_names
 
 FIRST_BUILD = "load_date < DATE '2024-07-01'"
 BACKFILLED_PERIOD = ("2023-03-15", "2023-10-15")
@@ -28,6 +31,25 @@ def etl_files_to_datatable(spark: SparkSession, data_dir: str) -> DataFrame:
     return datatable.read_datatable(serving).selectExpr("file_id", "record_no", *DATATABLE_COLUMNS)
 
 
+def etl_with_new_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table's values in the columns that the crash feed gains between two ETL runs."""
+    data, stores = DataFolder(spark, data_dir), (scratch_store(spark), scratch_store(spark))
+    crash_files, violation_files = data.table("crash_csv_files"), data.table("violation_json_files")
+    is_usual = F.forall(header_names("body"), lambda name: F.lower(name).isin(CRASH_FIELDS))
+    data.run_etl(*stores, crash_files.where(is_usual), violation_files)
+    data.run_etl(*stores, crash_files.where(~is_usual), violation_files.limit(0))
+
+    usual = {CRASHES.seq, "file_id", "record_no", *DATATABLE_COLUMNS}
+    columns = datatable.read_datatable(stores[1]).dtypes
+    new = [name for name, kind in columns if name not in usual and kind == "string"]
+    fields = ", ".join(f"{text_literal(name)}, {quoted(name)}" for name in new)
+    statement = f"""
+        SELECT file_id, record_no, crash_date, crash_place,
+               explode(cast(map({fields}) AS map<string, string>)) AS (column_name, field_value)
+        FROM datatable"""
+    return serving.scan_sql(spark, stores[1].folder, statement)
+
+
 def backfill_datatable_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ETL job's serving table after one past period was rebuilt under other boundaries."""
     data = DataFolder(spark, data_dir)
@@ -61,7 +83,7 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = scratch_store(spark)
     for available in (first_halves, feeds, feeds):
         ingest.ingest_new_files(staging, *available)
-    return staging.read(ingest.LEDGER).select("feed", "file_id", "outcome", "staged_rows")
+    return ingest.read_ledger(staging).select("feed", "file_id", "outcome", "staged_rows")
 
 
 def validate_crash_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,46 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbline.plans import versions
+from kerbline.functions.times import month_of
+from kerbline.plans import serving, versions
 from kerbline.plans.quality import both_feeds
 from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.schemas import CRASHES, VIOLATIONS, Feed
 from kerbline.session import run_together
 from kerbline.sinks.clustered import append_date_clustered, read_date_range
-from kerbline.sinks.layout import by_time
+from kerbline.sinks.compaction import compact_table, part_sizes
+from kerbline.sinks.layout import TimeLayout, by_time
+from kerbline.sinks.store import Store
 
 EARLIER_LOADS = "load_date < DATE '2024-01-01'"
 LATER_LOADS = "load_date >= DATE '2024-01-01'"
 OVERLAPPING_LOADS = "load_date >= DATE '2023-12-01'"
 DATE_RANGE = ("2024-01-10", "2024-02-10")
+LOAD_STARTS = ("2023-07-01", "2024-01-01", "2024-07-01")
+
+PLACES_AROUND_NEW_YEAR = """
+    WITH violation_days AS (
+        SELECT date(violation_date) AS date_r, count(*) AS violation_rows
+        FROM violations
+        WHERE violation_date >= '2023-12-20' AND violation_date < '2024-01-20 12:00'
+        GROUP BY 1
+    ), streets AS (
+        SELECT crash_seq, street_name
+        FROM crashes
+        WHERE crash_date >= '2023-12-20' AND crash_date < '2024-01-20 12:00' AND street_name != ''
+    )
+    SELECT date_r, crash_place, count(*) AS crashes, count(DISTINCT street_name) AS streets,
+           coalesce(max(violation_rows), 0) AS day_violation_rows
+    FROM datatable LEFT JOIN streets USING (crash_seq) LEFT JOIN violation_days USING (date_r)
+    WHERE crash_date >= '2023-12-20' AND crash_date < '2024-01-20 12:00'
+    GROUP BY date_r, crash_place
+"""
 
 
 def sink_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +73,63 @@ def sink_date_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_feeds(crashes, violations)
 
 
+def sql_over_date_indexed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes, streets and violation rows by day and place, from SQL that reads only two months."""
+    data, staging = DataFolder(spark, data_dir), scratch_store(spark)
+
+    def stage(feed: Feed, rows: DataFrame) -> None:
+        append_date_clustered(staging, feed.name, rows, feed.time, [feed.seq])
+
+    served, *_ = run_together(
+        spark,
+        data.serving_store,
+        partial(stage, CRASHES, data.crashes),
+        partial(stage, VIOLATIONS, data.violations),
+    )
+    return serving.scan_sql(spark, served.folder, PLACES_AROUND_NEW_YEAR, staging.folder)
+
+
+def compact_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows and files after four loads, of which the last two were then compacted."""
+    data, staging = DataFolder(spark, data_dir), scratch_store(spark)
+    crashes, violations = run_together(
+        spark,
+        partial(_load_and_compact, staging, CRASHES, data.crashes),
+        partial(_load_and_compact, staging, VIOLATIONS, data.violations),
+    )
+    return crashes.union(violations)
+
+
+def _load_and_compact(staging: Store, feed: Feed, rows: DataFrame) -> DataFrame:
+    layout = TimeLayout(feed.time, is_daily=False)
+    started = ["true", *(f"load_date >= DATE '{start}'" for start in LOAD_STARTS), "false"]
+    *earlier, last = (rows.where(f"{this} AND NOT {then}") for this, then in pairwise(started))
+    for load in earlier:
+        staging.append(feed.name, load, layout)
+    compact_table(staging, feed.name)
+    staging.append(feed.name, last, layout)
+    month = f"{layout.span()[0]} AS event_month"
+    before = part_sizes(staging, feed.name).selectExpr(month, "files AS files_before")
+    compact_table(staging, feed.name)
+    after = part_sizes(staging, feed.name).selectExpr(
+        month, "files AS files_after", "bytes AS stored_bytes"
+    )
+    figures = (
+        staging.read(feed.name)
+        .groupBy(month_of(feed.time).alias("event_month"))
+        .agg(
+            F.expr("count(*) AS stored_rows"),
+            F.expr(f"count(DISTINCT {feed.record_id}) AS record_ids"),
+            F.expr(f"min({feed.seq}) AS first_seq"),
+            F.expr(f"max({feed.seq}) AS last_seq"),
+        )
+        .unionByName(before, allowMissingColumns=True)
+        .unionByName(after, allowMissingColumns=True)
+    )
+    months = figures.groupBy("event_month").max().toDF(*figures.columns)
+    return months.selectExpr(f"'{feed.name}' AS feed", "*")
+
+
 def upsert_amended_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crash report's current version after merging the earlier, then the later loads."""
     crashes = DataFolder(spark, data_dir).crashes

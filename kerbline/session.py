@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 TASK_ROWS = "spark.kerbline.taskRows"
 BROADCAST_ROWS = "spark.kerbline.broadcastRows"
+LOOKUP_KEYS = "spark.kerbline.lookupKeys"
 PART_BYTES = "spark.kerbline.partBytes"
 
 
@@ -39,6 +40,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
 
 
+def lookup_keys(spark: SparkSession) -> int:
+    """The most keys that may be collected and pushed down to Parquet as a list."""
+    return min(int(spark.conf.get(LOOKUP_KEYS, "2500")), broadcast_rows(spark))
+
+
 def part_bytes(spark: SparkSession) -> int:
     """About how much of a large file a single task should be given to parse."""
     return int(spark.conf.get(PART_BYTES, str(16 * 2**20)))

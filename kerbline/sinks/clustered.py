@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import Moment, as_datetime, wall_clock
+from kerbline.functions.times import Moment, wall_clock
 from kerbline.operators.ordering import partition_in_order
 from kerbline.sinks.layout import PART, by_time
 from kerbline.sinks.store import Store, Transaction
@@ -27,8 +26,12 @@ def append_date_clustered(
 
 
 def read_date_range(store: Store, table: str, time: str, start: Moment, end: Moment) -> DataFrame:
-    """The rows of a table laid out by `time` from `start` up to, but not including, `end`."""
-    layout = by_time(store.spark, time)
-    parts = layout.parts_between(as_datetime(start), as_datetime(end) - dt.timedelta.resolution)
-    in_range = (F.col(time) >= wall_clock(start)) & (F.col(time) < wall_clock(end))
-    return store.read(table, layout, parts).where(in_range)
+    """The rows whose `time` is from `start` up to, but not including, `end`.
+
+    If the table is laid out by `time`, Spark prunes the partitions outside that range.
+    """
+    layout, start, end, overlapping = store.layout(table), wall_clock(start), wall_clock(end), None
+    if layout.is_by(time):
+        first, last = map(F.expr, layout.span())
+        overlapping = (last >= start.cast("date")) & (first.cast("timestamp_ntz") < end)
+    return store.read(table, overlapping).where((F.col(time) >= start) & (F.col(time) < end))

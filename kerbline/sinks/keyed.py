@@ -1,35 +1,45 @@
-"""Loads by key that are safe to repeat."""
+"""Loads by key that are safe to repeat, and cost what they touch rather than the whole history.
+
+Beside a keyed table lies a key table that names the part of each key. A repeated key may come with
+any date, so it is looked for there, and wide rows are fetched only from the parts named.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.ordering import first_per_key
-from kerbline.session import broadcast_if_small, broadcast_rows, materialize_measured
-from kerbline.sinks.layout import Layout
-from kerbline.sinks.store import Transaction
+from kerbline.session import broadcast_if_small, materialize_measured
+from kerbline.sinks.key_tables import add_entries, look_up
+from kerbline.sinks.layout import Layout, by_key, in_parts
+from kerbline.sinks.store import Store, Transaction
 
 
-def stored_matches(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int
-) -> DataFrame:
-    """The stored rows whose key is in `batch`, which has at most `batch_rows` rows.
+def key_table(table: str) -> str:
+    """The name of a table's key table."""
+    return f"{table}_keys"
+
+
+def index_keys(store: Store, table: str, key: str) -> None:
+    """Build the key table anew if the table was last written by other means than a keyed load.
 
-    The keys of a small batch are broadcast, so the stored table is scanned but not shuffled.
+    This is a commit of its own, which changes no row.
     """
-    return stored.join(broadcast_if_small(batch.select(*key), batch_rows), list(key), "left_semi")
+    if store.has_table(table) and store.entry(table).facts.get("indexed") != key:
+        with store.transaction() as change:
+            entries = _entries(store, store.read(table), key, store.layout(table))
+            change.replace(key_table(table), entries, by_key(store.spark, key, entries.count()))
+            change.vouch(table, indexed=key)
 
 
-def absent_from(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
-    """The rows of `batch`, of which there are at most `batch_rows`, whose key is not stored."""
-    if batch_rows <= broadcast_rows(batch.sparkSession):
-        known = F.broadcast(stored_matches(stored, batch, [key], batch_rows).select(key).distinct())
-    else:
-        known = stored.select(key).distinct()
-    return batch.join(known, key, "left_anti").to(batch.schema)
+def stored_keys(store: Store, keys: str, batch: DataFrame, key: str, size: int) -> DataFrame:
+    """Those keys of `batch`, which has `size` rows at most, that are in the key table `keys`."""
+    if not store.has_table(keys):
+        return batch.select(key).limit(0)
+    return broadcast_if_small(look_up(store, keys, batch, size).select(key).distinct(), size)
 
 
 def insert_if_absent(
@@ -38,34 +48,70 @@ def insert_if_absent(
     batch: DataFrame,
     key: str,
     order: str,
-    batch_rows: int,
-    layout: Layout | None = None,
+    size: int,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Append the first row, by `order`, of each key that is not stored yet, and return those rows.
 
-    Nothing is ever updated. Keys are checked against the whole table, since a repeated key may
-    come with any date. `batch` must have no null keys and at most `batch_rows` rows.
+    Nothing is ever updated. `batch` must have no null keys and at most `size` rows.
     """
-    new = first_per_key(batch, [key], order)
-    if change.store.has_table(table):
-        new = absent_from(change.store.read(table), new, key, batch_rows)
-    return change.append(table, new, layout)
+    store = change.store
+    index_keys(store, table, key)
+    change.rely_on(table)
+    known = stored_keys(store, key_table(table), batch, key, size)
+    new = first_per_key(batch, [key], order).join(known, key, "left_anti").to(batch.schema)
+    written = change.append(table, new, layout)
+    _index_written(change, table, written, key, size, store.layout(table, layout))
+    return written
 
 
-def upsert(change: Transaction, table: str, rows: DataFrame, key: str, layout: Layout) -> DataFrame:
-    """Put `rows`, which have no null key, in the place of the stored rows of their keys.
+def upsert(
+    change: Transaction,
+    table: str,
+    batch: DataFrame,
+    key: str,
+    size: int,
+    layout: Layout = Layout(),
+    resolve: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Put rows in the place of the stored rows of their keys, and return them.
 
-    Only the parts that gain or lose a row are written again. Where a key can move between parts,
-    finding its old part takes a scan of two columns. Returns `rows`, computed.
+    The rows are `batch`, which has no null keys and at most `size` rows, or else what `resolve`
+    makes of the stored rows of its keys. Only parts that have or gain such a key are rewritten.
     """
     store = change.store
-    if not store.has_table(table):
-        return change.append(table, rows, layout)
-    rows, found = materialize_measured(rows, size="count(*)", parts=f"collect_set({layout.part})")
-    keys, parts = broadcast_if_small(rows.select(key), found["size"]), set(found["parts"])
-    if layout.column != key:
-        parts |= layout.parts_of(store.read(table).join(keys, key, "left_semi"))
-    stored = store.read(table, layout, parts)
-    kept = stored.join(keys, key, "left_anti").to(stored.schema)
-    change.replace_parts(table, kept.unionByName(rows, allowMissingColumns=True), layout, parts)
+    index_keys(store, table, key)
+    change.rely_on(table)
+    layout, parts = store.layout(table, layout), set()
+    if store.has_table(table):
+        entries = look_up(store, key_table(table), batch, size)
+        latest = entries.groupBy(key, "version").agg(F.collect_set("part").alias("parts"))
+        latest = first_per_key(latest, [key], F.desc("version")).selectExpr("explode(parts)")
+        parts = {part for (part,) in latest.distinct().collect()}
+    if resolve:
+        keys = broadcast_if_small(batch.select(key), size)
+        held = store.read_or_empty(table, batch, in_parts(parts))
+        batch = resolve(held.join(keys, key, "left_semi").to(held.schema))
+    if store.has_table(table):
+        rows, found = materialize_measured(batch, parts=f"collect_set({layout.part})")
+        parts = parts.union(found["parts"]) if found["parts"] else set()
+        held = store.read(table, in_parts(parts))
+        kept = held.join(broadcast_if_small(rows.select(key), size), key, "left_anti")
+        both = kept.to(held.schema).unionByName(rows, allowMissingColumns=True)
+        change.replace_parts(table, both, parts)
+    else:
+        rows = change.append(table, batch, layout)
+    _index_written(change, table, rows, key, size, layout)
     return rows
+
+
+def _index_written(
+    change: Transaction, table: str, rows: DataFrame, key: str, size: int, layout: Layout
+) -> None:
+    entries = _entries(change.store, rows, key, layout)
+    change.meanwhile(lambda: add_entries(change, key_table(table), entries, key, size))
+    change.vouch(table, indexed=key)
+
+
+def _entries(store: Store, rows: DataFrame, key: str, layout: Layout) -> DataFrame:
+    return rows.selectExpr(key, f"{layout.part} AS part", f"{store.version()}L AS version")

@@ -1,11 +1,14 @@
-"""How a stored table is divided into parts, each of which can be read or replaced alone."""
+"""How a stored table is divided into folders and files."""
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import quoted
@@ -13,42 +16,98 @@ from kerbline.functions.text import quoted
 TIME_GRAIN = "spark.kerbline.timeGrain"
 KEY_BUCKETS = "spark.kerbline.keyBuckets"
 
+# The partition columns of every stored table: the write that added a row, and the row's part.
+WRITE = "store_write"
 PART = "store_part"
 
+# A row group of this many keys has a Bloom filter of 1 MB, which thousands of probes rarely fool.
+_KEYS_PER_ROW_GROUP = 200_000
+_BLOOM_ERROR = 1e-6
+
 
 @dataclass(frozen=True)
 class Layout:
-    """`part` is an SQL expression over `column` that gives each row's part as an integer."""
+    """All rows in part 0. Other layouts have parts that can be read or replaced alone."""
+
+    @property
+    def part(self) -> str:
+        """SQL for a row's part, an integer."""
+        return "0"
 
-    column: str
-    part: str
+    def is_by(self, time: str) -> bool:
+        """Whether the parts are periods of this column."""
+        return False
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that `rows` fall in."""
         return {part for (part,) in rows.selectExpr(self.part).distinct().collect()}
 
     def mark(self, rows: DataFrame) -> DataFrame:
-        """Add the part. A store writes marked rows from the tasks that hold them."""
+        """Add the part. Marked rows are written from the tasks that hold them."""
         return rows.withColumn(PART, F.expr(self.part))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Mark rows and bring each part together, in as many tasks as its size calls for."""
-        return self.mark(rows).hint("rebalance", PART)
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write rows to an empty folder, with a partition folder for each of their parts."""
+        rows.drop(PART).write.parquet(f"{folder}/{PART}=0")
 
 
 @dataclass(frozen=True)
 class TimeLayout(Layout):
     """Parts are days like 20240131 or months like 20240100. Undated rows are in part 0."""
 
+    time: str
     is_daily: bool
 
+    @property
+    def part(self) -> str:
+        date = f"date({quoted(self.time)})"
+        day = f" + day({date})" if self.is_daily else ""
+        return f"coalesce(year({date}) * 10000 + month({date}) * 100{day}, 0)"
+
+    def is_by(self, time: str) -> bool:
+        return time == self.time
+
     def part_on(self, day: dt.date) -> int:
         """The part that holds this day."""
         return day.year * 10_000 + day.month * 100 + day.day * self.is_daily
 
-    def parts_between(self, first: dt.date, last: dt.date = dt.date.max) -> range:
-        """The parts that hold any of the days from `first` to `last`."""
-        return range(self.part_on(first), self.part_on(last) + 1)
+    def span(self) -> tuple[str, str]:
+        """SQL over the partition column for a part's first and last day; null for part 0."""
+        year, month = f"nullif({PART}, 0) div 10000", f"{PART} div 100 % 100"
+        first = f"make_date(int({year}), int({month}), greatest({PART} % 100, 1))"
+        return first, first if self.is_daily else f"last_day({first})"
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Mark rows and bring each part together, in as many tasks as its size calls for."""
+        return self.mark(rows).hint("rebalance", PART)
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        (rows if PART in rows.columns else self.gather(rows)).write.parquet(folder, "append", PART)
+
+
+@dataclass(frozen=True)
+class KeyLayout(Layout):
+    """One part, in Spark's buckets of `key`, whose row groups have Bloom filters on it.
+
+    The filters of a write are sized for its `expected_rows`.
+    """
+
+    key: str
+    buckets: int
+    expected_rows: int = field(compare=False)
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        keys = min(self.expected_rows // self.buckets + 100, _KEYS_PER_ROW_GROUP)
+        options = {
+            "path": f"{folder}/{PART}=0",
+            "parquet.block.row.count.limit": _KEYS_PER_ROW_GROUP,
+            f"parquet.bloom.filter.enabled#{self.key}": True,
+            f"parquet.bloom.filter.expected.ndv#{self.key}": keys,
+            f"parquet.bloom.filter.fpp#{self.key}": _BLOOM_ERROR,
+        }
+        writer = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key)
+        with external_table(rows.sparkSession) as name:
+            writer.sortBy(self.key).saveAsTable(name, "parquet", **options)
 
 
 def by_time(spark: SparkSession, column: str) -> TimeLayout:
@@ -56,13 +115,34 @@ def by_time(spark: SparkSession, column: str) -> TimeLayout:
     grain = spark.conf.get(TIME_GRAIN, "month")
     if grain not in ("month", "day"):
         raise ValueError(f"{TIME_GRAIN} must be month or day, not {grain}.")
-    date = f"date({quoted(column)})"
-    day = f" + day({date})" if grain == "day" else ""
-    part = f"coalesce(year({date}) * 10000 + month({date}) * 100{day}, 0)"
-    return TimeLayout(column, part, is_daily=bool(day))
+    return TimeLayout(column, is_daily=grain == "day")
+
+
+def by_key(spark: SparkSession, column: str, expected_rows: int) -> KeyLayout:
+    """In the session's number of key buckets, by default one for each core."""
+    buckets = spark.conf.get(KEY_BUCKETS, str(spark.sparkContext.defaultParallelism))
+    return KeyLayout(column, int(buckets), expected_rows)
+
+
+def layout_from(fields: dict) -> Layout:
+    """The layout whose `dataclasses.asdict` this is."""
+    return (TimeLayout if "time" in fields else KeyLayout if "key" in fields else Layout)(**fields)
+
+
+def in_parts(parts: Iterable[int]) -> Column:
+    """The partition filter for these parts."""
+    listed = ", ".join(map(str, parts))
+    return F.expr(f"{PART} IN ({listed})" if listed else "false")
+
 
+@contextmanager
+def external_table(spark: SparkSession) -> Iterator[str]:
+    """A fresh catalog name for the length of a block, as Spark knows buckets only by a catalog.
 
-def by_key(spark: SparkSession, column: str) -> Layout:
-    """By a hash of the key, into the session's number of key buckets."""
-    buckets = int(spark.conf.get(KEY_BUCKETS, "16"))
-    return Layout(column, f"pmod(xxhash64({quoted(column)}), {buckets})")
+    The table must be given a location, so that its files outlast the name.
+    """
+    name = f"kerbline_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,10 +1,13 @@
-"""A folder of Parquet tables whose changes appear whole or not at all.
+"""A folder of partitioned Parquet tables whose changes appear whole or not at all.
 
-Every write goes to a new folder under `_versions`, and counts only once the next small file in
-`_commits` names it. So a job that stops half-way shows nothing, several tables change together,
-and a table can be rewritten from itself. A change adds rows, replaces parts or replaces the table,
-so a read is always a plain scan of the folders that are still live. Readers that list the store's
-folder skip both names, and cannot mix versions by mistake. A table takes one writer at a time.
+    <table>/_rows/store_write=7/store_part=20240100/*.parquet
+    <table>/_columns/7/*.parquet     no rows; only for a write that brought new columns
+    _markers/0000000042.json
+
+Every write goes to a new partition folder, which counts only once a new marker names it. So a job
+that stops half-way shows nothing, several tables change together, and a table can be rewritten from
+itself. The newest marker says everything, and no other is ever read. Finding partitions, pruning
+them and merging schemas are left to Spark. Nothing is deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,18 +15,22 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Container, Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbline.session import hadoop_path
-from kerbline.sinks.layout import PART, Layout
+from kerbline.sinks.layout import PART, WRITE, Layout, layout_from
+from kerbline.sources.files import BINARY_FILE
 
-# Every so many commits, one also holds the whole state, so that no reader needs the earlier ones.
-_COMMITS_PER_SUMMARY = 64
 _COMMITTING = threading.RLock()
 
 
@@ -35,210 +42,265 @@ class SchemaClashError(TypeError):
     """Rows cannot join a table because a column has another type there."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer committed first. Nothing of this change shows."""
+
+
+@dataclass(frozen=True)
+class Entry:
+    """What the marker says of one table.
+
+    `writes` are the write folders to read, and `columns` those whose schemas make the table's.
+    `parts` has, for each part, the first and last write whose rows in it count. `facts` are what
+    the last writer vouched for; any other write drops them.
+    """
+
+    layout: dict
+    last_write: int = 0
+    writes: list[int] = field(default_factory=list)
+    columns: list[int] = field(default_factory=list)
+    parts: dict[str, list[int]] = field(default_factory=dict)
+    facts: dict[str, Any] = field(default_factory=dict)
+
+
 class Store:
     """The tables under `folder`, which may be on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self._files, location = hadoop_path(spark, folder)
         self.folder = folder.rstrip("/")
-        self._files, self._log = hadoop_path(spark, f"{self.folder}/_commits")
-        self._state: dict = {"version": 0, "tables": {}, "notes": {}}
-        self._own_writes: list[tuple[str, dict]] = []
+        self._address = self._files.makeQualified(location).toString()
+        self._markers = location.suffix("/_markers")
+        self._marker: dict = {"version": 0, "tables": {}, "notes": {}}
+        self._schemas: dict[tuple, StructType] = {}
 
     def version(self) -> int:
         """The number of commits so far."""
-        return self._current()["version"]
+        return self._newest()["version"]
+
+    def tables(self) -> list[str]:
+        """The names of the tables."""
+        return list(self._newest()["tables"])
 
     def has_table(self, table: str) -> bool:
         """Whether anything has been committed to `table`."""
-        return table in self._current()["tables"]
+        return table in self.tables()
 
     def note(self, name: str) -> Any:
         """What the latest transaction with such a note put under `name`; None if there is none."""
-        return self._current()["notes"].get(name)
+        return self._newest()["notes"].get(name)
 
-    def read(
-        self, table: str, layout: Layout | None = None, parts: Container[int] = (), after: int = 0
-    ) -> DataFrame:
-        """The table as it is now, whatever is committed later, with the columns of all its writes.
+    def entry(self, table: str) -> Entry:
+        """What the marker says of the table."""
+        if (found := self._newest()["tables"].get(table)) is None:
+            raise MissingTableError(f"There is no table {table} in {self.folder}.")
+        return Entry(**found)
+
+    def layout(self, table: str, if_new: Layout | None = None) -> Layout:
+        """The layout that the table keeps until it is replaced; `if_new` for a new one."""
+        if if_new and not self.has_table(table):
+            return if_new
+        return layout_from(self.entry(table).layout)
+
+    def schema(self, table: str) -> StructType:
+        """The union of the columns of the table's writes."""
+        return self._merged_schema(table, self.entry(table).columns)
 
-        With a `layout`, rows stored by it are read only from `parts`; rows stored otherwise are all
-        read. Whatever was written up to the version `after` is skipped.
-        """
-        folders = self.live_folders(table, layout, parts, after)
-        return self._scan(folders, self.schema(table))
+    def read(self, table: str, partitions: Column | None = None) -> DataFrame:
+        """The table as it is now, whatever is committed later, or only some `partitions` of it."""
+        rows = self.scan(table)
+        return (rows if partitions is None else rows.where(partitions)).drop(WRITE, PART)
 
     def read_or_empty(
-        self, table: str, like: DataFrame, layout: Layout | None = None, parts: Container[int] = ()
+        self, table: str, like: DataFrame, partitions: Column | None = None
     ) -> DataFrame:
         """`read`, or no rows with the columns of `like` if the table has not been written yet."""
-        return self.read(table, layout, parts) if self.has_table(table) else like.limit(0)
+        return self.read(table, partitions) if self.has_table(table) else like.limit(0)
 
-    def schema(self, table: str) -> StructType:
-        """The table's columns."""
-        return StructType.fromJson({"fields": list(self._table(table)["fields"].values())})
-
-    def live_folders(
-        self, table: str, layout: Layout | None = None, parts: Container[int] = (), after: int = 0
-    ) -> list[str]:
-        """The folders under which lie exactly the Parquet files of `read`, for any other reader."""
-        folders = []
-        for write in self._table(table)["writes"]:
-            is_pruned = layout is not None and write["layout"] == layout.part
-            wanted = [part for part in write["live"] if not is_pruned or part in parts]
-            if write["version"] > after:
-                folders += self._folders(write, wanted)
-        return folders
-
-    def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+    def scan(self, table: str) -> DataFrame:
+        """The table with its two partition columns."""
+        entry = self.entry(table)
+        schema = self._merged_schema(table, entry.columns)
+        return _live(self._scan(table, entry.writes, schema), entry)
+
+    def files(self, table: str) -> DataFrame:
+        """The `path`, `length` and partition columns of the table's data files. None is opened."""
+        entry, schema = self.entry(table), StructType.fromDDL(BINARY_FILE)
+        files = _live(self._scan(table, entry.writes, schema, "binaryFile"), entry)
+        return files.select("path", "length", WRITE, PART)
+
+    def write_folder(self, table: str, write: int | str) -> str:
+        """Where a write's rows lie."""
+        return f"{self._address}/{table}/_rows/{WRITE}={write}"
+
+    def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """`Transaction.append` as a commit of its own."""
         with self.transaction() as change:
             return change.append(table, rows, layout)
 
-    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """`Transaction.replace` as a commit of its own."""
         with self.transaction() as change:
             return change.replace(table, rows, layout)
 
     @contextmanager
     def transaction(self, notes: dict[str, Any] | None = None) -> Iterator[Transaction]:
-        """Write to several tables, once each, and commit with `notes` unless the block fails."""
-        change = Transaction(self)
-        yield change
+        """Write to several tables, and commit with `notes` unless the block fails."""
+        with ThreadPoolExecutor() as pool:
+            change = Transaction(self, pool)
+            yield change
+            for step in change.steps:
+                step.result()
         with _COMMITTING:
-            while not self._try_commit({"changes": change.changes, "notes": notes or {}}):
-                pass
-            self._own_writes += [(table, made["write"]) for table, made in change.changes.items()]
-
-    def expire(self) -> None:
-        """Remove the replaced folders that this very object wrote, once nobody still reads them.
-
-        Those of earlier runs are left to a retention policy, which must spare `live_folders`.
-        """
-        with _COMMITTING:
-            for table, write in self._own_writes:
-                live = {kept["folder"]: kept["live"] for kept in self._table(table)["writes"]}
-                dead = sorted(set(write["parts"]).difference(live.get(write["folder"], ())))
-                for folder in self._folders(write, dead):
-                    self._files.delete(hadoop_path(self.spark, folder)[1], True)
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-
-    def _folders(self, write: dict, parts: list[int]) -> list[str]:
-        whole = f"{self.folder}/{write['folder']}"
-        return [whole] if parts == write["parts"] else [f"{whole}/{PART}={part}" for part in parts]
-
-    def _table(self, table: str) -> dict:
-        if (found := self._current()["tables"].get(table)) is None:
-            raise MissingTableError(f"There is no table {table} in {self.folder}.")
-        return found
-
-    def _current(self) -> dict:
+            marker = self._newest()
+            if any(marker["tables"].get(table) != old for table, old in change.began_with.items()):
+                raise ConcurrentWriteError(f"A table in {self.folder} changed meanwhile.")
+            entries = {table: asdict(entry) for table, entry in change.entries.items()}
+            notes = marker["notes"] | (notes or {})
+            self._put(marker["version"] + 1, marker["tables"] | entries, notes)
+
+    def _scan(
+        self, table: str, writes: list[int], schema: StructType, source: str = "parquet"
+    ) -> DataFrame:
+        partitioned = StructType(list(schema)).add(WRITE, "integer").add(PART, "integer")
+        folders = [self.write_folder(table, write) for write in writes]
+        root = f"{self._address}/{table}/_rows"
+        return self.spark.read.load(folders, source, partitioned, basePath=root)
+
+    def _columns_folder(self, table: str, write: int) -> str:
+        return f"{self._address}/{table}/_columns/{write}"
+
+    def _merged_schema(self, table: str, writes: list[int]) -> StructType:
+        """Merging the footers of all data files instead would make any read cost the history."""
+        if (table, *writes) not in self._schemas:
+            folders = (self._columns_folder(table, write) for write in writes)
+            merged = self.spark.read.parquet(*folders, mergeSchema=True)
+            self._schemas[(table, *writes)] = merged.schema
+        return self._schemas[(table, *writes)]
+
+    def _marker_file(self, version: int) -> Any:
+        return self._markers.suffix(f"/{version:010d}.json")
+
+    def _newest(self) -> dict:
         with _COMMITTING:
-            known = self._state["version"]
-            summary = known - known % _COMMITS_PER_SUMMARY
-            while self._files.exists(self._commit_file(summary + _COMMITS_PER_SUMMARY)):
-                summary += _COMMITS_PER_SUMMARY
-            if summary > known:
-                self._state = self._load(self._commit_file(summary))["state"]
-            while self._files.exists(path := self._commit_file(self._state["version"] + 1)):
-                self._state = _applied(self._state, self._load(path))
-            return self._state
-
-    def _try_commit(self, commit: dict) -> bool:
-        """Write the next commit file; False if another process has just taken its number."""
-        state = _applied(self._current(), commit)
-        if state["version"] % _COMMITS_PER_SUMMARY == 0:
-            commit = commit | {"state": state}
-        target = self._commit_file(state["version"])
+            known = self._marker["version"]
+            has_known, has_next = (self._files.exists(self._marker_file(known + i)) for i in (0, 1))
+            if has_next or not has_known:
+                if markers := self._files.globStatus(self._markers.suffix("/*.json")):
+                    source = self._files.open(markers[len(markers) - 1].getPath())
+                    try:
+                        self._marker = json.loads(source.readAllBytes())
+                    finally:
+                        source.close()
+            return self._marker
+
+    def _put(self, version: int, tables: dict, notes: dict) -> None:
+        """Make a complete marker appear by one rename, which never overwrites."""
+        text = json.dumps({"version": version, "tables": tables, "notes": notes})
+        target = self._marker_file(version)
         draft = target.suffix(f".{uuid.uuid4().hex}")
         output = self._files.create(draft, False)
         try:
-            output.write(json.dumps(commit).encode())
+            output.write(text.encode())
         finally:
             output.close()
-        if not self._files.exists(target) and self._files.rename(draft, target):
-            return True
-        if not self._files.exists(target):
-            raise OSError(f"Could not commit in {self.folder}.")
-        return False
-
-    def _commit_file(self, version: int) -> Any:
-        return self._log.suffix(f"/{version:010d}.json")
-
-    def _load(self, path: Any) -> dict:
-        source = self._files.open(path)
-        try:
-            return json.loads(source.readAllBytes())
-        finally:
-            source.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise ConcurrentWriteError(f"Marker {version} of {self.folder} is taken.")
+        self._marker = json.loads(text)
 
 
 class Transaction:
     """Writes that become visible together. Each returns its own rows as they were stored."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, pool: ThreadPoolExecutor):
         self.store = store
-        self.changes: dict[str, dict] = {}
+        self.entries: dict[str, Entry] = {}
+        self.began_with: dict[str, dict | None] = {}
+        self.steps: list[Future] = []
+        self._pool = pool
 
-    def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Add rows, creating the table if need be. Appending them again adds them again."""
-        return self._write(table, rows, layout, replaces="nothing")
+    def append(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Add rows; appending them again adds them again. `layout` is for a table that is new."""
+        return self.replace_parts(table, rows, (), layout)
 
-    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Replace the table's schema and rows."""
-        return self._write(table, rows, layout, replaces="all")
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Replace the table's schema, layout and rows."""
+        return self._write(table, rows, layout, Entry({}, self._entry(table, layout).last_write))
 
     def replace_parts(
-        self, table: str, rows: DataFrame, layout: Layout, parts: Collection[int]
-    ) -> DataFrame:
-        """Put `rows` in the place of what `read(table, layout, parts)` gives, and keep the rest."""
-        return self._write(table, rows, layout, replaces=sorted(parts))
-
-    def _write(
-        self, table: str, rows: DataFrame, layout: Layout | None, replaces: str | list[int]
+        self, table: str, rows: DataFrame, parts: Collection[int], layout: Layout = Layout()
     ) -> DataFrame:
+        """Like `append`, but the rows that the table had in `parts` no longer count."""
+        entry = self._entry(table, layout)
+        if layout != layout_from(entry.layout):
+            rows, layout = rows.drop(PART), layout_from(entry.layout)
+        kept = {part: span for part, span in entry.parts.items() if int(part) not in parts}
+        return self._write(table, rows, layout, replace(entry, parts=kept))
+
+    def rely_on(self, table: str) -> None:
+        """Fail the commit if another writer changes the table from now on, as writes do."""
+        self._entry(table, Layout())
+
+    def vouch(self, table: str, **facts: Any) -> None:
+        """Record facts about the table as this transaction leaves it, to spare the next a scan."""
+        entry = self._entry(table, Layout())
+        self.entries[table] = replace(entry, facts=entry.facts | facts)
+
+    def meanwhile(self, step: Callable[[], Any]) -> None:
+        """Start a step, such as a write to a further table, that must succeed before the commit."""
+        self.steps.append(self._pool.submit(inheritable_thread_target(self.store.spark)(step)))
+
+    def _entry(self, table: str, layout: Layout) -> Entry:
+        found = self.began_with.setdefault(table, self.store._newest()["tables"].get(table))
+        return self.entries.get(table) or (Entry(**found) if found else Entry(asdict(layout)))
+
+    def _write(self, table: str, rows: DataFrame, layout: Layout, kept: Entry) -> DataFrame:
         store, schema = self.store, rows.drop(PART).schema
-        if replaces != "all" and store.has_table(table):
-            _check_types(table, store.schema(table), schema)
-        folder = f"_versions/{table}/{uuid.uuid4().hex}"
-        path, parts = f"{store.folder}/{folder}", [0]
-        if layout is None:
-            rows.write.parquet(path)
-        else:
-            (rows if PART in rows.columns else layout.gather(rows)).write.parquet(path, None, PART)
-            files, pattern = hadoop_path(store.spark, path)
-            names = [entry.getPath().getName() for entry in files.listStatus(pattern)]
-            parts = sorted(int(name.partition("=")[2]) for name in names if name.startswith(PART))
-        write = {"folder": folder, "layout": layout and layout.part, "parts": parts, "live": parts}
-        fields = {field.name.lower(): field.jsonValue() for field in schema}
-        self.changes[table] = {"write": write, "fields": fields, "replaces": replaces}
-        return store._scan([path], schema)
-
-
-def _check_types(table: str, stored: StructType, new: StructType) -> None:
-    known = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    for field in new:
-        kind = field.dataType.simpleString()
-        if (held := known.get(field.name.lower(), kind)) != kind:
-            raise SchemaClashError(f"{table}.{field.name} holds {held}, not {kind}.")
-
-
-def _applied(state: dict, commit: dict) -> dict:
-    """The state of a store after one more commit."""
-    version, tables = state["version"] + 1, dict(state["tables"])
-    for table, change in commit["changes"].items():
-        new, replaces = change["write"] | {"version": version}, change["replaces"]
-        is_fresh = replaces == "all" or table not in tables
-        old = {"fields": {}, "writes": []} if is_fresh else tables[table]
-        fields, writes = old["fields"], old["writes"]
-        if isinstance(replaces, list):
-            writes = [
-                write | {"live": [part for part in write["live"] if part not in replaces]}
-                for write in writes
-                if write["layout"] == new["layout"]
-            ]
-        live = [write for write in (*writes, new) if write["live"]]
-        tables[table] = {"fields": fields | change["fields"], "writes": live}
-    return {"version": version, "tables": tables, "notes": state["notes"] | commit["notes"]}
+        # The folder of a write that was never committed stays behind, and its number is skipped.
+        for write in count(kept.last_write + 1):
+            files, folder = hadoop_path(store.spark, store.write_folder(table, write))
+            if not files.exists(folder) and files.mkdirs(folder):
+                break
+        columns = self._with_columns(table, kept.columns, schema, write)
+        layout.write(rows, store.write_folder(table, write))
+        part_folders = files.globStatus(folder.suffix(f"/{PART}=*"))
+        written = [found.getPath().getName().partition("=")[2] for found in part_folders]
+        parts = kept.parts | {part: [kept.parts.get(part, [write])[0], write] for part in written}
+        spans = {range(first, last + 1) for first, last in parts.values()}
+        writes = [old for old in (*kept.writes, write) if any(old in span for span in spans)]
+        self.entries[table] = Entry(asdict(layout), write, writes, columns, parts)
+        return store._scan(table, [write], schema).drop(WRITE, PART)
+
+    def _with_columns(self, table: str, known: list[int], new: StructType, write: int) -> list[int]:
+        """The `known` writes that give the table its columns, and this one if it adds any."""
+        store = self.store
+
+        def save_columns() -> None:
+            no_rows = store.spark.range(0).select().to(new.toNullable())
+            no_rows.write.parquet(store._columns_folder(table, write))
+
+        if not known:
+            store._schemas[table, write] = new
+            self.meanwhile(save_columns)
+            return [write]
+        held = {column.simpleString() for column in store._merged_schema(table, known)}
+        added = [column.simpleString() for column in new if column.simpleString() not in held]
+        if not added:
+            return known
+        save_columns()
+        try:
+            store._merged_schema(table, [*known, write])
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            raise SchemaClashError(f"{table} holds another type for one of {added}.") from error
+        return [*known, write]
+
+
+def _live(rows: DataFrame, entry: Entry) -> DataFrame:
+    """Leave out, by a partition filter, the writes to a part from before it was last replaced."""
+    if not entry.parts:
+        return rows.limit(0)
+    firsts = json.dumps({part: first for part, (first, _) in entry.parts.items()})
+    return rows.where(f"{WRITE} >= from_json('{firsts}', 'map<string, int>')[string({PART})]")

@@ -12,7 +12,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import try_integer, try_number
@@ -68,15 +68,10 @@ def _fields_of(record: str) -> str:
     return f"""if(contains({record}, '"'), {by_pattern}, split({record}, ','))"""
 
 
-def csv_headers(files: DataFrame) -> DataFrame:
-    """Each file with each `column_name` of its header. The rest of a file is not parsed."""
-    header = f"regexp_extract(body, {_RECORD}, 0) AS _header"
-    headers = in_parts(files, _Csv()).selectExpr("* EXCEPT (body)", header).where("_header != ''")
-    if "part_no" in headers.columns:
-        once = headers.where("part_no IS NOT NULL").dropDuplicates(["part_of"])
-        headers = headers.where("part_no IS NULL").union(once).drop("part_of", "part_no")
-    names = f"explode({_fields_of('_header')}) AS column_name"
-    return headers.selectExpr("*", names).drop("_header")
+def header_names(body: str) -> Column:
+    """The names in the header of a file's text. The rest of the text is not parsed."""
+    header = f"array(regexp_extract({body}, {_RECORD}, 0))"
+    return F.expr(f"flatten(transform(array_remove({header}, ''), line -> {_fields_of('line')}))")
 
 
 def csv_records(
@@ -150,7 +145,11 @@ def scan_csv_strings(files: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFr
     Beyond the `max_columns` names that most files have, the fields share the map `other_fields`.
     """
     parts = in_parts(files, _Csv())
-    uses = csv_headers(parts).groupBy("column_name").count()
+    headers = parts.withColumn("body", header_names("body"))
+    if "part_no" in parts.columns:
+        once = headers.where("part_no IS NOT NULL AND size(body) > 0").dropDuplicates(["part_of"])
+        headers = headers.where("part_no IS NULL").union(once)
+    uses = headers.selectExpr("explode(body) AS column_name").groupBy("column_name").count()
     names, is_all = widest_columns(uses, "count", max_columns)
     slots = {name: f"_{i}" for i, (name, _) in enumerate(names)}
     return _as_table(csv_records(parts, slots).drop("unclosed"), slots, is_all)
@@ -176,7 +175,9 @@ def scan_csv_inferred(
     }
     records = documents.where("record_no IS NOT NULL").withColumns(columns)
     if not is_all:
-        records = _with_variant(records.withColumn("document", without_keys(document, slots)), types)
+        records = _with_variant(
+            records.withColumn("document", without_keys(document, slots)), types
+        )
     return _as_table(records.drop("document"), slots, is_all), types
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.operators.ordering import position_in_group
 from kerbline.session import broadcast_if_small, materialize_measured, part_bytes, spread
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _PARTS_IN_A_WHOLE_FILE = 4
 
 # A filter on a column made from `_metadata` skips files without opening them.
@@ -58,7 +58,7 @@ def read_text_files(spark: SparkSession, path: str, list_empty: bool = False) ->
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The text files of a folder as a stream, the oldest first."""
-    source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    source = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     return _as_text(source.option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 

@@ -17,7 +17,7 @@ _SPACE = r"[ \t\r\n]*+"
 
 
 class _Json(TextFormat):
-    """A file that opens with `root` and has its records, each in `brackets`, `depth` levels down."""
+    """A file that opens with `root` and has its records in `brackets`, `depth` levels down."""
 
     root: str
     brackets: str
@@ -32,9 +32,9 @@ class _Json(TextFormat):
 
     def deepening(self, text: str) -> str:
         others = r"""r'(?:"[^"]*+"?|[^"\[\]{}]++)++'"""
-        brackets = f"translate(regexp_replace({_without_escapes(text)}, {others}, ''), '{{}}', '[]')"
+        brackets = f"regexp_replace({_without_escapes(text)}, {others}, '')"
         balance = "found -> 2L * length(replace(found, ']')) - length(found)"
-        return f"transform(array({brackets}), {balance})[0]"
+        return f"transform(array(translate({brackets}, '{{}}', '[]')), {balance})[0]"
 
     def may_start(self, text: str) -> str:
         return rf"{text} RLIKE r'\A{_SPACE}(?:\{self.root}|\z)'"
@@ -82,14 +82,15 @@ class Envelope(_Json):
         name, key = text_literal(self.field), json.dumps(self.field)
         plain = _wrapped(text_literal('{"":['), "']}'")
         own_last_key = "if(size(keys) > int(part_no > 0), element_at(keys, -1), NULL)"
-        last_key = f"last({own_last_key}, true) OVER (PARTITION BY part_of ORDER BY part_no {BEFORE})"
+        earlier = f"OVER (PARTITION BY part_of ORDER BY part_no {BEFORE})"
         opens_field = f"if(array_contains(keys, {name}), part_no, NULL)"
         members = parts.selectExpr(*PART, f"json_object_keys({plain}) AS keys").selectExpr(
             *PART,
-            f"{last_key} = {name} AS starts_in_field",
+            f"last({own_last_key}, true) {earlier} = {name} AS starts_in_field",
             f"part_no < max({opens_field}) OVER (PARTITION BY part_of) AS precedes_field",
         )
-        inside, outside, emptied = map(text_literal, (f"{{{key}:[", f'{{{key}:[],"":[', f"],{key}:[]}}"))
+        inside, outside = text_literal("{" + key + ":["), text_literal("{" + key + ':[],"":[')
+        emptied = text_literal("]," + key + ":[]}")
         body = _wrapped(
             f"if(starts_in_field, {inside}, {outside})", f"if(precedes_field, {emptied}, ']}}')"
         )
@@ -101,6 +102,6 @@ def _without_escapes(text: str) -> str:
 
 
 def _wrapped(reopening: str, closing: str) -> str:
-    """SQL for a part's text between what reopens and closes the array that was cut; both are SQL."""
+    """SQL for a part's text between the SQL that reopens and closes the array that was cut."""
     opened = f"if(part_no = 0, text, {reopening} || substring(text, instr(text, ',') + 1))"
     return f"if(is_closed, {opened} || if(is_last, '', {closing}), '')"

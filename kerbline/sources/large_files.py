@@ -80,7 +80,8 @@ class TextFormat(ABC):
     def with_bodies(self, parts: DataFrame) -> DataFrame:
         """Add the `body` that makes a file of each part's `text`.
 
-        A file's first part has `part_no` 0. The file `is_closed` if all its quotes and brackets are.
+        A file's first part has `part_no` 0. The file `is_closed` if all its quotes and brackets
+        are.
         """
 
 

@@ -16,7 +16,7 @@ from kerbline.functions.text import is_filled
 from kerbline.operators.ordering import previous_in_group, total_before
 from kerbline.operators.skew import salted_join
 from kerbline.session import broadcast_if_small, materialize, materialize_measured
-from kerbline.sinks.layout import by_time
+from kerbline.sinks.layout import by_time, in_parts
 from kerbline.sinks.store import Store
 from kerbline.streaming.commits import Trigger, start_stream
 
@@ -31,7 +31,8 @@ def keep_crash_bursts(
     crashes: DataFrame, store: Store, gap_minutes: int = 30, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep the runs of crashes on a street that follow each other within `gap_minutes`."""
-    layout, gap = by_time(store.spark, "crash_date"), f"INTERVAL {gap_minutes} MINUTES"
+    layout = store.layout(_SIGHTINGS, by_time(store.spark, "crash_date"))
+    gap = f"INTERVAL {gap_minutes} MINUTES"
     # Slots are as long as the gap, so a row can join only bursts in its own slot or a neighbour.
     minute = "1440L * unix_date(date(crash_date)) + 60 * hour(crash_date) + minute(crash_date)"
     slot = f"floor(({minute}) / {gap_minutes})"
@@ -48,21 +49,21 @@ def keep_crash_bursts(
                 return
             parts = parts_from(f"crash_date - {gap}", f"crash_date + {gap}", sightings)
             near = sightings.selectExpr(*_STREET, f"explode(sequence({slot} - 1, {slot} + 1)) slot")
-            bound, slotted = 3 * found["size"], store.read(_SIGHTINGS, layout, parts)
+            bound, slotted = 3 * found["size"], store.read(_SIGHTINGS, in_parts(parts))
             neighbours = slotted.withColumn("slot", F.expr(slot)).join(
                 broadcast_if_small(near.distinct(), bound), near.columns, "left_semi"
             )
             touched = materialize(neighbours.select(_BURST).distinct())
             parts |= parts_from("first_crash", "last_crash", touched)
 
-            stored = store.read(_SIGHTINGS, layout, parts)
+            stored = store.read(_SIGHTINGS, in_parts(parts))
             touched = broadcast_if_small(touched, bound)
             earlier = stored.join(touched, _BURST, "left_semi").select(sightings.columns)
             members = sightings.union(earlier).distinct()
             members, found = materialize_measured(members, size="count(*)")
             rows = _with_bursts(members, found["size"], gap)
             kept = stored.join(touched, _BURST, "left_anti")
-            change.replace_parts(_SIGHTINGS, rows.unionByName(kept), layout, parts)
+            change.replace_parts(_SIGHTINGS, rows.unionByName(kept), parts)
 
     usable = crashes.where(is_filled(*_STREET, "crash_record_id")).where("crash_date IS NOT NULL")
     stream = usable.select(*_STREET, *_IN_ORDER)

@@ -1,6 +1,7 @@
 """Live counts by place. There is no watermark, because no row may be dropped for being late.
 
-The state is in tables, of which a batch reads and replaces only the parts that it touches.
+The state is in tables. A batch replaces only the months that it touches, and only adds to what is
+known of each report.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from kerbline.operators.summaries import top_k
 from kerbline.plans.cleaning import with_place
 from kerbline.plans.reports import TOP
 from kerbline.schemas import LATE_AFTER_DAYS, SERVING_SINCE
-from kerbline.session import broadcast_if_small, materialize, materialize_measured, run_together
-from kerbline.sinks.keyed import stored_matches
-from kerbline.sinks.layout import by_key, by_time
+from kerbline.session import materialize, materialize_measured
+from kerbline.sinks.key_tables import add_entries, look_up
+from kerbline.sinks.layout import by_time, in_parts
 from kerbline.sinks.store import Store
 from kerbline.streaming.commits import Trigger, start_stream
 
@@ -36,7 +37,8 @@ def keep_place_day_counts(
     crashes: DataFrame, store: Store, areas: PolygonIndex, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep crashes and injuries per place and day."""
-    layout, key = by_time(store.spark, "date_r"), ["place", "date_r"]
+    layout = store.layout(PLACE_DAY_COUNTS, by_time(store.spark, "date_r"))
+    key = ["place", "date_r"]
 
     def commit_batch(batch: DataFrame, notes: dict) -> None:
         added, found = materialize_measured(
@@ -49,10 +51,10 @@ def keep_place_day_counts(
             ),
             parts=f"collect_set({layout.part})",
         )
-        both = added.union(store.read_or_empty(PLACE_DAY_COUNTS, added, layout, found["parts"]))
+        both = added.union(store.read_or_empty(PLACE_DAY_COUNTS, added, in_parts(found["parts"])))
         counts = both.groupBy(key).sum().toDF(*added.columns)
         with store.transaction(notes) as change:
-            change.replace_parts(PLACE_DAY_COUNTS, counts, layout, found["parts"])
+            change.replace_parts(PLACE_DAY_COUNTS, counts, found["parts"], layout)
 
     dated = crashes.where("crash_date IS NOT NULL").withColumn("date_r", day_of("crash_date"))
     return start_stream(dated, store, PLACE_DAY_COUNTS, commit_batch, trigger)
@@ -71,7 +73,6 @@ def keep_top_crash_places(
     A newer version takes one off the place that its report counted for and adds one to its own,
     so a batch adjusts the stored totals instead of counting all reports again.
     """
-    layout = by_key(store.spark, _REPORT)
 
     def commit_batch(batch: DataFrame, notes: dict) -> None:
         newest = first_per_key(batch.where(is_filled(_REPORT)), [_REPORT], F.desc("crash_seq"))
@@ -81,12 +82,8 @@ def keep_top_crash_places(
                 _REPORT, "crash_seq", counts_for.alias("place")
             ),
             reports="count(*)",
-            parts=f"collect_set({layout.part})",
         )
-        stored = store.read_or_empty(_REPORT_PLACES, arrived, layout, found["parts"])
-        moves = materialize(_newer_than_stored(stored, arrived, found["reports"]))
-        moved = broadcast_if_small(moves.select(_REPORT), found["reports"])
-        current = moves.select(arrived.columns).union(stored.join(moved, _REPORT, "left_anti"))
+        moves, size = _newer_than_stored(store, arrived, found["reports"]), found["reports"]
         steps = moves.selectExpr("stack(2, place, 1L, old_place, -1L) AS (place, total_crashes)")
         totals = (
             steps.union(store.read_or_empty(_PLACE_TOTALS, steps))
@@ -95,18 +92,21 @@ def keep_top_crash_places(
             .where("place IS NOT NULL AND total_crashes > 0")
         )
         with store.transaction(notes) as change:
-            run_together(
-                store.spark,
-                lambda: change.replace_parts(_REPORT_PLACES, current, layout, found["parts"]),
-                lambda: change.replace(_PLACE_TOTALS, totals),
-                lambda: change.replace(TOP_PLACES, top_k(totals, "total_crashes", k, ["place"])),
-            )
+            versions = moves.select(arrived.columns)
+            change.meanwhile(lambda: add_entries(change, _REPORT_PLACES, versions, _REPORT, size))
+            change.meanwhile(lambda: change.replace(_PLACE_TOTALS, totals))
+            change.replace(TOP_PLACES, top_k(totals, "total_crashes", k, ["place"]))
 
     return start_stream(crashes, store, TOP_PLACES, commit_batch, trigger)
 
 
-def _newer_than_stored(stored: DataFrame, arrived: DataFrame, reports: int) -> DataFrame:
+def _newer_than_stored(store: Store, arrived: DataFrame, reports: int) -> DataFrame:
     """The arrived versions that beat the stored ones, each with the `old_place` it counted for."""
-    known = stored_matches(stored, arrived, [_REPORT], reports)
-    known = known.toDF(_REPORT, "old_seq", "old_place")
-    return arrived.join(known, _REPORT, "left").where("old_seq IS NULL OR crash_seq > old_seq")
+    if not store.has_table(_REPORT_PLACES):
+        return arrived.selectExpr("*", "string(NULL) AS old_place")
+    known = look_up(store, _REPORT_PLACES, arrived, reports)
+    known = first_per_key(
+        known, [_REPORT], F.desc("crash_seq")
+    ).toDF(_REPORT, "old_seq", "old_place")
+    newer = arrived.join(known, _REPORT, "left").where("old_seq IS NULL OR crash_seq > old_seq")
+    return materialize(newer)

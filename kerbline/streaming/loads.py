@@ -41,8 +41,8 @@ def load_located_crashes(
 def load_violations(files: DataFrame, staging: Store, trigger: Trigger = None) -> StreamingQuery:
     """Insert the first entry of each `row_id` from arriving violation files.
 
-    The staging table itself remembers the keys, so a repeat is caught however late it comes and
-    the stream keeps no state.
+    Staging's key table remembers the keys, so a repeat is caught however late it comes and the
+    stream keeps no state.
     """
 
     def commit_batch(batch: DataFrame, notes: dict) -> None:

@@ -16,7 +16,7 @@ from kerbline.functions.times import Moment, day_of, is_on
 from kerbline.operators.columns import filter_since
 from kerbline.operators.ordering import position_in_group
 from kerbline.schemas import SERVING_SINCE
-from kerbline.sinks.layout import by_time
+from kerbline.sinks.layout import by_time, in_parts
 from kerbline.sinks.store import Store
 from kerbline.streaming.commits import Trigger, start_stream
 
@@ -40,7 +40,7 @@ def keep_positional_pairs(
     violation_rows = filter_since(violations, "violation_date", since).select(
         F.lit(False), day_of("violation_date"), "entry_seq", coerce_int("violations")
     )
-    layout = by_time(store.spark, "date_r")
+    layout = store.layout(_POSITIONS, by_time(store.spark, "date_r"))
 
     def commit_batch(batch: DataFrame, notes: dict) -> None:
         sizes = dict(batch.groupBy("date_r").count().collect())  # One row per calendar day.
@@ -54,10 +54,10 @@ def keep_positional_pairs(
             "if(is_crash, NULL, seq) AS entry_seq",
             "violations",
         )
-        stored = store.read_or_empty(_POSITIONS, arrived, layout, parts)
+        stored = store.read_or_empty(_POSITIONS, arrived, in_parts(parts))
         rows = _continued(stored.where(touched), arrived).union(stored.where(~touched))
         with store.transaction(notes) as change:
-            change.replace_parts(_POSITIONS, rows, layout, parts)
+            change.replace_parts(_POSITIONS, rows, parts, layout)
 
     return start_stream(crash_rows.union(violation_rows), store, _POSITIONS, commit_batch, trigger)
 

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.queries.statements import statement_parts
 from kerbline.sinks.layout import PART
 from kerbline.sinks.store import Store
+from tests.conftest import configured
 
 
 def rows_of(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
@@ -82,3 +83,31 @@ def damaged_except(store: Store, parts: Collection[int]) -> Iterator[None]:
     yield
     for path, content in others.items():
         path.write_bytes(content)
+
+
+def scans_of(rows: DataFrame) -> list[dict]:
+    """Run a plan, and return what each of its file scans read and by which partition filters."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.alias("planned anew")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(i) for i in range(leaves.size()))
+    return [
+        {name: scan.metrics().apply(name).value() for name in ("numPartitions", "numOutputRows")}
+        | {"PartitionFilters": scan.partitionFilters().toString()}
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+    ]
+
+
+def plans_run_by(spark: SparkSession, step: Callable[[], object]) -> list[str]:
+    """The physical plans of all queries that `step` runs, from Spark's own record of them."""
+
+    def recorded() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return [runs.apply(i) for i in range(runs.size())]
+
+    before = max((run.executionId() for run in recorded()), default=-1)
+    step()
+    return [run.physicalPlanDescription() for run in recorded() if run.executionId() > before]

@@ -17,6 +17,7 @@ from kerbline.operators.containment import PolygonIndex
 from kerbline.plans import datatable, ingest, reports, screening
 from kerbline.plans.audit import audit_datatable
 from kerbline.plans.etl import index_layer
+from kerbline.plans.serving import scan_sql
 from kerbline.session import PART_BYTES, TASK_ROWS
 from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store
@@ -159,7 +160,7 @@ def test_one_fault_rejects_its_file(spark, store, either_scale):
     bodies += ["DAMAGE,CRASH_DATE\n,1/1/2023 1:00:00 AM\nz", "DAMAGE\nz\nz,"]
     ingest.ingest_crashes(store, text_files(spark, bodies))
     assert_same_rows(
-        store.read(ingest.LEDGER).select("file_id", "reason", "staged_rows"),
+        ingest.read_ledger(store).select("file_id", "reason", "staged_rows"),
         [
             *((i, None, rows) for i, rows in enumerate([2, 1, 0, 0])),
             (4, "crash_date in record 1", 0),
@@ -222,7 +223,7 @@ def test_files_load_alike_whole_and_in_parts(spark, store, tmp_path, settings):
     assert_same_rows(staged, [(seq, *record) for seq, record in enumerate(records)])
     staged = store.read("violations").select("entry_no", "address")
     assert_same_rows(staged, enumerate(damage[-40:]))
-    reasons = store.read(ingest.LEDGER).orderBy("feed", "file_id").select("reason")
+    reasons = ingest.read_ledger(store).orderBy("feed", "file_id").select("reason")
     assert rows_of(reasons) == [(why if isinstance(why, str) else None,) for why in outcomes]
 
 
@@ -240,7 +241,7 @@ def test_each_version_of_a_path_is_loaded_once(store, tmp_path):
     fresh = {"csv/1/crashes.csv": "DAMAGE\nb", "json/2/v.json": envelope(VIOLATIONS[:3])}
     assert load(fresh) == [(1, 0, 1), (1, 0, 2)]
     assert_same_rows(store.read("crashes").select("crash_seq", "damage"), enumerate("aab"))
-    assert store.read(ingest.LEDGER).where("outcome = 'unchanged'").count() == 1
+    assert ingest.read_ledger(store).where("outcome = 'unchanged'").count() == 1
 
 
 def test_quarantine_keeps_faulty_records_whole(spark, store):
@@ -292,6 +293,25 @@ def test_the_crash_side_is_open_but_has_required_columns(spark, town):
         datatable.build_datatable(crashes.drop("road_defect"), violations, town)
 
 
+def test_only_fields_of_served_rows_become_columns(spark, store, tmp_path, town):
+    def load(*bodies: str, first_id: int) -> set[str]:
+        ingest.ingest_new_files(staging, text_files(spark, bodies, first_id), text_files(spark, []))
+        datatable.refresh_datatable(store, staging, town)
+        usual = {"crash_seq", "file_id", "record_no", *schemas.DATATABLE_COLUMNS}
+        return set(datatable.read_datatable(store).columns) - usual
+
+    staging = Store(spark, str(tmp_path / "staging"))
+    old, may, june = (f"{date} 1:00:00 AM" for date in ("1/1/2020", "5/5/2023", "6/6/2023"))
+    unserved = [f"CRASH_DATE,Old\n{old},x", "CRASH_DATE,Rejected\nnever,x", "CRASH_DATE,Empty"]
+    assert load(f"CRASH_DATE\n{may}", *unserved, first_id=0) == set()
+    gained = load(f"CRASH_DATE,New Flag,FILE_ID,ADDRESS\n{june},,7,kerb\n{june}", first_id=9)
+    assert gained == {"new flag", "source_file_id", "crash_address"}
+    statement = "SELECT `new flag`, source_file_id FROM datatable ORDER BY crash_seq"
+    assert rows_of(
+        scan_sql(spark, store.folder, statement)
+    ) == [(None, None), ("", "7"), (None, None)]
+
+
 def test_a_missing_layer_leaves_places_null(spark):
     areas = index_layer(build.binary_files(spark, build.shapefile("town", TOWN)), "city")
     points = build.table(spark, "longitude double, latitude double", [(1.5, 1.5)])

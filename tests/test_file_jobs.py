@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from kerbline.queries import loads, places, quality, scans, steps, storage, streams
-from kerbline.schemas import CRASH_INTEGER_FIELDS, VIOLATION_CELLS
+from kerbline.schemas import CRASH_FIELDS, CRASH_INTEGER_FIELDS, VIOLATION_CELLS
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
 
@@ -103,6 +103,14 @@ def test_whole_etl_job(spark, data_dir, crash_load, violation_load, revised_area
     assert_holds(loads.etl_files_to_datatable(spark, data_dir), expected)
 
 
+def test_new_feed_columns_reach_the_serving_table(spark, data_dir, crash_load, revised_areas):
+    rows = served(crash_load[0], "crash", [], revised_areas)
+    added = {"file_id", "record_no", "crash_longitude", "crash_latitude", "crash_place", "date_r"}
+    new = {name for row in rows for name in row} - added - set(CRASH_FIELDS)
+    fields = [row | {"column_name": n, "field_value": row.get(n)} for row in rows for n in new]
+    assert_holds(loads.etl_with_new_feed_columns(spark, data_dir), fields)
+
+
 def test_backfill(spark, data_dir, crash_load, violation_load, revised_areas, current_areas):
     start, end = loads.BACKFILLED_PERIOD
     first, other = (paired(crash_load, violation_load, a) for a in (revised_areas, current_areas))

@@ -49,12 +49,16 @@ def damaged_copies(sound: list[str], count: int) -> dict[str, str]:
 
 def objects() -> list[dict]:
     nested = {"LOCATION": {"at": [{"x": 1.5}, {"y": [2]}]}}
-    return [{"DAMAGE": text, "NUM_UNITS": i} | (nested if i % 2 else {}) for i, text in enumerate(TEXTS)]
+    return [
+        {"DAMAGE": text, "NUM_UNITS": i} | (nested if i % 2 else {}) for i, text in enumerate(TEXTS)
+    ]
 
 
 def envelopes() -> list[dict]:
     data, other = [[text, [[1], [2]], {"a": []}] for text in TEXTS], [["not", "data"]] * 5
-    return [{"data": data}, {"meta": {"data": other}, "before": other, "data": data, "after": other}]
+    return [
+        {"data": data}, {"meta": {"data": other}, "before": other, "data": data, "after": other}
+    ]
 
 
 def csv_texts() -> list[str]:
@@ -86,7 +90,9 @@ def test_damaged_files_read_alike_whole_and_in_parts(spark, tmp_path, read, soun
 @pytest.fixture
 def exports(tmp_path):
     """A folder for each export, with a sound file and one that is cut off."""
-    records = [{"camera_id": i, "violation_date": "1/2/2023", "text": t} for i, t in enumerate(TEXTS)]
+    records = [
+        {"camera_id": i, "violation_date": "1/2/2023", "text": t} for i, t in enumerate(TEXTS)
+    ]
     sound = {
         "crash-json": json.dumps(objects() * 30, indent=1),
         "violation-csv": csv_body(records * 30),
@@ -184,6 +190,8 @@ def test_an_equal_download_is_unchanged_under_any_part_size(spark, store, tmp_pa
         load(moment, settings)
     bodies["csv/crashes.csv"] = bodies["csv/crashes.csv"].replace("plain", "plane", 1)
     load(2 * 10**9 + 9, parts_of(700))
-    outcomes = store.read(ingest.LEDGER).orderBy("feed", "file_id").select("outcome", "staged_rows")
+    outcomes = ingest.read_ledger(store).orderBy("feed", "file_id").select("outcome", "staged_rows")
     same = ("unchanged", 0)
-    assert rows_of(outcomes) == [("loaded", 360), same, same, ("loaded", 360), ("loaded", 40), *[same] * 3]
+    assert rows_of(outcomes) == [
+        ("loaded", 360), same, same, ("loaded", 360), ("loaded", 40), *[same] * 3
+    ]

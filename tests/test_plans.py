@@ -12,7 +12,7 @@ from kerbline.queries import places, quality, reports, safety, scans, steps
 from kerbline.queries.catalogue import ready_made_jobs
 from kerbline.queries.data import DataFolder
 from kerbline.sources.shapefiles import scan_boundaries
-from tests.compare import rows_of
+from tests.compare import plans_run_by, rows_of
 from tests.conftest import configured, run_jobs_for
 
 
@@ -52,19 +52,6 @@ def test_a_report_reads_only_its_columns_and_rows(spark, data_dir, plan_of):
     assert re.findall(r"(\w+):", read) == ["crash_date", "road_defect", "latitude", "longitude"]
 
 
-def plans_run_by(spark, step) -> list[str]:
-    """The physical plans of all queries that `step` runs, from Spark's own record of them."""
-
-    def recorded() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
-        return [runs.apply(i) for i in range(runs.size())]
-
-    before = max((run.executionId() for run in recorded()), default=-1)
-    step()
-    return [run.physicalPlanDescription() for run in recorded() if run.executionId() > before]
-
-
 def test_a_whole_build_reads_and_shuffles_wide_crash_rows_once(spark, data_dir, either_scale):
     data = DataFolder(spark, data_dir.replace("sf0.01", "sf0.001"))
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):

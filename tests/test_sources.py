@@ -60,7 +60,7 @@ def test_columns_beyond_the_widest_table_keep_their_inferred_types(spark, store)
     bulk.load_inferred_csv(store, "typed", bodies(spark, wide, f"{header}\n{fields}"))
     typed = store.read("typed")
     assert dict(typed.dtypes)["c0999"] == "bigint"
-    values = "variant_get(other_fields, '$.n', 'bigint')", "variant_get(other_fields, '$.x', 'double')"
+    values = "other_fields:n::bigint", "other_fields:x::double"
     assert_same_rows(
         typed.selectExpr("schema_of_variant(other_fields)", *values),
         [

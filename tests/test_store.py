@@ -8,19 +8,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from kerbline.plans import versions
 from kerbline.plans.datatable import DATATABLE
 from kerbline.plans.serving import NotReadOnlyError, publish_datatable, scan_sql
 from kerbline.sinks.clustered import append_date_clustered, read_date_range
+from kerbline.sinks.compaction import unused_folders
 from kerbline.sinks.database import replace_database_table
 from kerbline.sinks.keyed import upsert
-from kerbline.sinks.layout import TIME_GRAIN, by_key, by_time
-from kerbline.sinks.store import MissingTableError, SchemaClashError, Store
+from kerbline.sinks.layout import TIME_GRAIN, by_time, in_parts
+from kerbline.sinks.store import ConcurrentWriteError, MissingTableError, SchemaClashError, Store
 from kerbline.sources.database import Database
 from tests.builders import at, crashes, day, envelope, table, text_files, violations
-from tests.compare import assert_same_rows, damaged_except, rows_of
+from tests.compare import assert_same_rows, damaged_except, rows_of, scans_of
 from tests.conftest import configured
 
 
@@ -33,55 +34,73 @@ def test_appends_repeat_rows_and_unite_columns(spark, store):
 
 def test_a_table_can_be_replaced_from_itself_and_nothing_is_removed(spark, store):
     store.append("t", spark.range(3))
-    before, (old_folder,) = store.read("t"), store.live_folders("t")
+    before = store.read("t")
     store.replace("t", before.selectExpr("string(id + 1) AS n"))
     assert_same_rows(store.read("t"), [("1",), ("2",), ("3",)])
     assert before.count() == 3
-    assert old_folder not in store.live_folders("t")
+    assert not set(before.inputFiles()) & set(store.read("t").inputFiles())
 
 
 def test_a_plain_read_cannot_mix_versions(spark, store):
     for _ in range(2):
         store.replace("t", spark.range(3))
-    for folder in ("", "t", "_versions/t"):
+    for folder in ("", "t"):
         with pytest.raises(AnalysisException):
             spark.read.parquet(f"{store.folder}/{folder}")
 
 
-def test_expiry_removes_only_replaced_folders_of_its_own_run(spark, store):
-    Store(spark, store.folder).replace("t", spark.range(1))
-    folders = store.live_folders("t")
-    for size in (2, 3):
-        store.replace("t", spark.range(size))
-        folders += store.live_folders("t")
-    store.expire()
-    assert [Path(folder).exists() for folder in folders] == [True, False, True]
+def test_a_failed_write_leaves_the_old_rows_and_columns(spark, store):
+    store.append("t", spark.range(2))
+    failing = spark.range(9).selectExpr("id", "if(id < 8, 1, raise_error('stop')) AS new")
+    for write in (store.replace, store.append):
+        with pytest.raises((SparkRuntimeException, Py4JJavaError), match="stop"):
+            write("t", failing)
+    store.append("t", spark.range(2, 3))
+    assert_same_rows(Store(spark, store.folder).read("t"), [(0,), (1,), (2,)])
+
+
+def test_replaced_and_abandoned_folders_are_listed_and_left(spark, store):
+    store.replace("t", spark.range(1))
+    with pytest.raises(InterruptedError), store.transaction() as change:
+        change.append("t", spark.range(2))
+        raise InterruptedError
+    store.replace("t", spark.range(3))
+    unused = [Path(folder.removeprefix("file:")) for folder in unused_folders(store, "t")]
+    assert [pq.read_table(folder).num_rows for folder in unused] == [1, 2]
     assert store.read("t").count() == 3
 
 
+def test_the_second_of_two_writers_to_a_table_is_refused(spark, store):
+    with pytest.raises(ConcurrentWriteError), store.transaction() as change:
+        change.append("t", spark.range(5))
+        Store(spark, store.folder).append("t", spark.range(1))
+    assert rows_of(store.read("t")) == [(0,)]
+
+
 def test_a_column_of_another_type_is_refused(spark, store):
     store.append("t", spark.range(1))
-    with pytest.raises(SchemaClashError, match="holds bigint, not string"):
+    with pytest.raises(SchemaClashError, match="another type for one of .*ID:string"):
         store.append("t", table(spark, "ID string", [("x",)]))
     assert rows_of(store.read("t")) == [(0,)]
 
 
-def test_a_long_history_is_opened_from_its_last_summary(spark, store):
-    store.append("t", spark.range(2))
-    for number in range(70):
-        with store.transaction({"number": number}):
-            pass
-    for commit in sorted(Path(store.folder, "_commits").glob("*.json"))[:63]:
-        commit.write_text("damaged on purpose, so that reading it would fail")
+def test_a_table_of_many_appends_is_opened_from_one_small_marker(spark, store):
+    for number in range(200):
+        with store.transaction({"number": number}) as change:
+            change.append("t", spark.range(0, 1, 1, 1))
+    *older, newest = sorted(Path(store.folder, "_markers").glob("*.json"))
+    for marker in older:
+        marker.write_text("damaged on purpose, so that reading it would fail")
     reopened = Store(spark, store.folder)
-    assert (reopened.note("number"), reopened.read("t").count()) == (69, 2)
+    assert (reopened.note("number"), reopened.read("t").count()) == (199, 200)
+    assert newest.stat().st_size < 2000
 
 
 def test_a_read_after_many_upserts_is_a_plain_scan(spark, store):
     for number in range(20):
         with store.transaction() as change:
             row = table(spark, "key int, n int", [(number % 3, number)])
-            upsert(change, "t", row, "key", by_key(spark, "key"))
+            upsert(change, "t", row, "key", 1)
     assert_same_rows(store.read("t"), [(0, 18), (1, 19), (2, 17)])
     assert sum(pq.read_metadata(f[7:]).num_rows for f in store.read("t").inputFiles()) == 3
 
@@ -90,17 +109,17 @@ def test_a_read_after_many_upserts_is_a_plain_scan(spark, store):
 def test_an_upsert_writes_only_the_parts_that_a_key_leaves_and_enters(spark, store, grain):
     def merge(*rows):
         with store.transaction() as change:
-            upsert(change, "t", table(spark, "key int, day date", rows), "key", layout)
+            upsert(change, "t", table(spark, "key int, day date", rows), "key", len(rows))
 
     january, march, may = (day(f"2023-0{month}-09") for month in (1, 3, 5))
     with configured(spark, {TIME_GRAIN: grain}):
         layout = by_time(spark, "day")
-    store.append("t", table(spark, "key int, day date", [(1, january), (2, may)]))
+    store.append("t", table(spark, "key int, day date", [(1, january), (2, may)]), layout)
     merge((3, None))
-    untouched = store.read("t", layout, [0, layout.part_on(may)]).inputFiles()
+    untouched = rows_of(store.files("t").where(in_parts([0, layout.part_on(may)])))
     merge((1, march))
     assert_same_rows(store.read("t"), [(1, march), (2, may), (3, None)])
-    assert len(untouched) == 2 and set(untouched) < set(store.read("t").inputFiles())
+    assert len(untouched) == 2 and set(untouched) < set(rows_of(store.files("t")))
 
 
 def test_a_failed_transaction_shows_nothing(spark, store):
@@ -127,6 +146,8 @@ def test_a_date_range_reads_only_its_months(spark, store):
     with damaged_except(store, {20240100, 20240200}):
         in_range = read_date_range(store, "t", "time", "2024-01-10", "2024-02-10")
         assert_same_rows(in_range.select("seq"), [(1,), (4,)])
+    (scan,) = scans_of(read_date_range(store, "t", "time", "2024-01-31 23:59", "2024-02-01"))
+    assert "2024-01-31" in scan["PartitionFilters"] and scan["numPartitions"] == 1
 
 
 @pytest.fixture

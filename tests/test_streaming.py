@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbline.operators.containment import PolygonIndex
-from kerbline.sinks.layout import by_key
+from kerbline.plans import ingest
+from kerbline.session import PART_BYTES
 from kerbline.sinks.store import Store
 from kerbline.sources.files import watch_text_files
 from kerbline.streaming import bursts, counts, loads, pairs
 from tests import builders as build
 from tests.builders import TOWN, at, day, spot
 from tests.compare import assert_same_rows, damaged_except
+from tests.conftest import configured
 
 
 class StoppingStore(Store):
@@ -69,16 +71,18 @@ def test_crash_files_are_loaded_once(spark, store, deliver, town):
         deliver(loads.load_located_crashes, files, stop=stop, areas=town)
     located = store.read(loads.LOCATED_CRASHES).select("file_id", "crash_place")
     assert_same_rows(located, [(0, "BETA"), (2, "BETA")])
-    rejected = store.read("ledger").where("outcome = 'rejected'")
+    rejected = ingest.read_ledger(store).where("outcome = 'rejected'")
     assert_same_rows(rejected.select("file_id"), [(1,), (3,)])
 
 
-def test_a_watched_folder_is_loaded_in_order_of_arrival(spark, store, tmp_path):
+@pytest.mark.parametrize("settings", [{}, {PART_BYTES: "20"}], ids=["whole", "in parts"])
+def test_a_watched_folder_is_loaded_in_order_of_arrival(spark, store, tmp_path, settings):
     folder = tmp_path / "downloads"
     folder.mkdir()
     for name, keys in (("z.json", "ab"), ("a.json", "bc")):
         (folder / name).write_text(build.envelope({"row_id": key, "guid": name} for key in keys))
-        loads.load_violations(watch_text_files(spark, str(folder)), store).awaitTermination()
+        with configured(spark, settings):
+            loads.load_violations(watch_text_files(spark, str(folder)), store).awaitTermination()
     staged = store.read("violations").select("row_id", "guid", "file_id")
     assert_same_rows(staged, [("a", "z.json", 0), ("b", "z.json", 0), ("c", "a.json", 1)])
 
@@ -115,6 +119,20 @@ def test_amendments_move_reports_between_places(spark, store, deliver, town):
     assert_same_rows(store.read(counts.TOP_PLACES), [(1, "BETA", 2)])
 
 
+def test_a_small_batch_adds_to_the_ranking_state_and_rewrites_none(spark, store, deliver, town):
+    def arrive(seqs: range, longitude: int) -> set[str]:
+        report = {"crash_date": "2023-06-01"} | spot(longitude, 1.5)
+        rows = [report | {"crash_seq": seq, "crash_record_id": seq % 4000} for seq in seqs]
+        deliver(counts.keep_top_crash_places, build.crashes(spark, rows), areas=town)
+        return set(store.read("report_places").inputFiles())
+
+    before, after = arrive(range(4000), 2), arrive(range(4000, 4100), 7)
+    assert before < after and spark.read.parquet(*after - before).count() == 100
+    assert_same_rows(store.read(counts.TOP_PLACES), [(1, "ALPHA", 3900), (2, "BETA", 100)])
+    arrive(range(8000, 8010), 2)
+    assert_same_rows(store.read(counts.TOP_PLACES), [(1, "ALPHA", 3910), (2, "BETA", 90)])
+
+
 def test_a_pair_is_completed_whichever_side_comes_later(spark, store, deliver):
     def arrive(crash_seqs, entry_seqs, stop=None):
         crashes = [{"crash_seq": seq, "crash_date": "2023-05-05"} for seq in crash_seqs]
@@ -160,7 +178,7 @@ def test_a_burst_is_followed_into_the_month_before(spark, store, deliver):
     assert_same_rows(bursts.read_crash_bursts(store), expected)
 
 
-@pytest.mark.parametrize("name", ["bursts", "counts", "ranking", "pairs"])
+@pytest.mark.parametrize("name", ["bursts", "counts", "pairs"])
 def test_a_small_late_batch_reads_only_its_own_part(spark, store, deliver, town, name):
     def crashes(*months, first_seq):
         return build.crashes(
@@ -175,14 +193,12 @@ def test_a_small_late_batch_reads_only_its_own_part(spark, store, deliver, town,
     job, read, total = {
         "bursts": (bursts.keep_crash_bursts, lambda s: bursts.read_crash_bursts(s, 1), "reports"),
         "counts": (counts.keep_place_day_counts, lambda s: s.read("place_day_counts"), "crashes"),
-        "ranking": (counts.keep_top_crash_places, lambda s: s.read("top_places"), "total_crashes"),
         "pairs": (pairs.keep_positional_pairs, pairs.read_pairs, "1"),
     }[name]
     others = [build.violations(spark, [])] if name == "pairs" else []
-    arguments = {"areas": town} if name in ("counts", "ranking") else {}
+    arguments = {"areas": town} if name == "counts" else {}
     deliver(job, crashes(1, 2, 3, 4, first_seq=0), *others, **arguments)
     late = crashes(2, first_seq=4)
-    own = by_key(spark, "crash_record_id").parts_of(late) if name == "ranking" else {20230200}
-    with damaged_except(store, own):
+    with damaged_except(store, {20230200}):
         deliver(job, late, *others, **arguments)
     assert_same_rows(read(store).selectExpr(f"sum({total})"), [(5,)])
