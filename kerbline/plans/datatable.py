@@ -101,16 +101,20 @@ def _build(
     pairing, so violation rows that are left out cost no geometry.
     """
     spark = staged[0].sparkSession
-    crashes = _clear_of_own_columns(_with_new_columns(staged[0], since))
+    crashes, counts, areas = run_together(
+        spark,
+        lambda: clean_crashes(_clear_of_own_columns(_with_new_columns(staged[0], since)), since),
+        lambda: _count_days(staged, since),
+        areas.prepared,
+    )
     left, right = prefix_collisions(
-        clean_crashes(crashes, since).drop("crash_location"),
+        crashes.drop("crash_location"),
         clean_violations(staged[1], since).drop("violation_location"),
         left_prefix="crash_",
         right_prefix="",
     )
     columns = [*left.columns, "crash_place", "date_r", *right.columns, "violation_place"]
     columns.remove(VIOLATIONS.seq)
-    counts, areas = run_together(spark, lambda: _count_days(staged, since), areas.prepared)
     largest = max((day.extracted for days in counts for day in days), default=0)
 
     left = left.withColumn("date_r", day_of(CRASHES.time))

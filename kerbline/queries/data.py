@@ -102,5 +102,8 @@ class DataFolder:
     def serving_store(self) -> Store:
         """A scratch store that holds the serving table."""
         serving = scratch_store(self.spark)
-        replace_datatable(serving, (self.crashes, self.violations), self.areas)
+        *feeds, areas = run_together(
+            self.spark, lambda: self.crashes, lambda: self.violations, lambda: self.areas
+        )
+        replace_datatable(serving, feeds, areas)
         return serving

@@ -23,6 +23,8 @@ def build_session(name: str = "kerbline", settings: dict[str, str] | None = None
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
+        # Narrow rows compress well, so even a small shuffle can hold work for all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

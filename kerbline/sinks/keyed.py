@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from kerbline.functions.text import quoted
 from kerbline.operators.ordering import first_per_key
 from kerbline.session import broadcast_if_small, materialize_measured
 from kerbline.sinks.key_tables import add_entries, look_up
-from kerbline.sinks.layout import Layout, by_key, in_parts
+from kerbline.sinks.layout import PART, WRITE, Layout, by_key, in_parts
 from kerbline.sinks.store import Store, Transaction
 
 
@@ -61,7 +61,8 @@ def insert_if_absent(
     known = stored_keys(store, key_table(table), batch, key, size)
     new = first_per_key(batch, [key], order).join(known, key, "left_anti").to(batch.schema)
     written = change.append(table, new, layout)
-    _index_written(change, table, written, key, size, store.layout(table, layout))
+    _add_keys(change, table, written, key, size, store.layout(table, layout))
+    change.vouch(table, indexed=key)
     return written
 
 
@@ -82,36 +83,43 @@ def upsert(
     store = change.store
     index_keys(store, table, key)
     change.rely_on(table)
-    layout, parts = store.layout(table, layout), set()
-    if store.has_table(table):
-        entries = look_up(store, key_table(table), batch, size)
-        latest = entries.groupBy(key, "version").agg(F.collect_set("part").alias("parts"))
-        latest = first_per_key(latest, [key], F.desc("version")).selectExpr("explode(parts)")
-        parts = {part for (part,) in latest.distinct().collect()}
-    if resolve:
-        keys = broadcast_if_small(batch.select(key), size)
-        held = store.read_or_empty(table, batch, in_parts(parts))
-        batch = resolve(held.join(keys, key, "left_semi").to(held.schema))
-    if store.has_table(table):
-        rows, found = materialize_measured(batch, parts=f"collect_set({layout.part})")
+    layout = store.layout(table, layout)
+    if not store.has_table(table):
+        rows = change.append(table, resolve(batch.limit(0)) if resolve else batch, layout)
+        _add_keys(change, table, rows, key, size, layout)
+    else:
+        stored, parts = store.scan(table), _parts_holding(store, table, batch, key, size)
+
+        def held(parts: set[int], keys: DataFrame, how: str) -> DataFrame:
+            rows = stored.where(in_parts(parts)).drop(WRITE, PART)
+            return rows.join(broadcast_if_small(keys.select(key), size), key, how).to(rows.schema)
+
+        rows, found = materialize_measured(
+            resolve(held(parts, batch, "left_semi")) if resolve else batch,
+            parts=f"collect_set({layout.part})",
+        )
+        _add_keys(change, table, rows, key, size, layout)
         parts = parts.union(found["parts"]) if found["parts"] else set()
-        held = store.read(table, in_parts(parts))
-        kept = held.join(broadcast_if_small(rows.select(key), size), key, "left_anti")
-        both = kept.to(held.schema).unionByName(rows, allowMissingColumns=True)
+        both = held(parts, rows, "left_anti").unionByName(rows, allowMissingColumns=True)
         change.replace_parts(table, both, parts)
-    else:
-        rows = change.append(table, batch, layout)
-    _index_written(change, table, rows, key, size, layout)
+    change.vouch(table, indexed=key)
     return rows
 
 
-def _index_written(
+def _parts_holding(store: Store, table: str, batch: DataFrame, key: str, size: int) -> set[int]:
+    """The parts that now hold any key of the batch, by each key's newest entries."""
+    entries = look_up(store, key_table(table), batch, size)
+    age = f"rank() OVER (PARTITION BY {quoted(key)} ORDER BY _version DESC) AS age"
+    newest = entries.selectExpr("_part", age).where("age = 1")
+    return set(newest.selectExpr("collect_set(_part)").first()[0])
+
+
+def _add_keys(
     change: Transaction, table: str, rows: DataFrame, key: str, size: int, layout: Layout
 ) -> None:
     entries = _entries(change.store, rows, key, layout)
     change.meanwhile(lambda: add_entries(change, key_table(table), entries, key, size))
-    change.vouch(table, indexed=key)
 
 
 def _entries(store: Store, rows: DataFrame, key: str, layout: Layout) -> DataFrame:
-    return rows.selectExpr(key, f"{layout.part} AS part", f"{store.version()}L AS version")
+    return rows.selectExpr(quoted(key), f"{layout.part} AS _part", f"{store.version()}L AS _version")
