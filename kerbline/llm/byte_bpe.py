@@ -30,6 +30,21 @@ from kerbline.llm.frames import boxed, let, unboxed
 # The word pattern that goes with the GPT-2 family of rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode 17 and 18 added. Words are split by Unicode 16, as tiktoken
+# splits them, whichever of these versions the regex module knows.
+_LATER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_LATER_LETTER = "[{}]".format(
+    "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in _LATER_LETTERS)
+)
+_NO_LETTER = "\ue000"
+
 _BLOCK_BYTES = 32 * 2**20
 _BLOCK_WORDS = 500_000
 # The fold takes quadratic time, so a heap makes the same merges in the rare words beyond this.
@@ -53,12 +68,25 @@ class Vocabulary:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(piece): int(rank) for piece, rank in lines}, pattern)
 
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        """The matches of the pattern in each text; none in null."""
+        pattern, texts = regex.compile(self.pattern), texts.fill_null("")
+
+        def without_later_letters(text: str) -> list[str]:
+            matches = pattern.finditer(regex.sub(_LATER_LETTER, _NO_LETTER, text))
+            return [text[match.start() : match.end()] for match in matches]
+
+        is_usual = not pc.any(pc.match_substring_regex(texts, _LATER_LETTER)).as_py()
+        find = partial(pattern.findall, concurrent=False) if is_usual else without_later_letters
+        return pa.array(map(find, texts.to_pylist()), pa.list_(pa.string()))
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep_text: bool = True) -> DataFrame:
     """Add `token_ids`, the encoding of each whole `text` without special tokens.
 
     Null and empty texts get no ids. Every row is encoded by itself, so repeated rows stay; an
-    input column named `token_ids` is replaced. Without `keep_text`, the texts are left behind.
+    input column named `token_ids` is replaced. Without `keep_text`, the texts are left behind. An
+    empty table gives no rows. A long text is encoded whole by one task, in about linear time.
     """
     rows = boxed(docs)
     if not keep_text:
@@ -227,11 +255,9 @@ class _Block:
 
 def _blocks(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each block of texts."""
-    find_words = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
     block = _Block()
     for batch in text_slices(batches):
-        texts = batch["text"].fill_null("").to_pylist()
-        block.add(batch, pa.array(map(find_words, texts), pa.list_(pa.string())))
+        block.add(batch, vocabulary.split(batch["text"]))
         if block.is_full():
             yield from block.hand_over(vocabulary.ranks)
             block = _Block()

@@ -6,6 +6,7 @@ import hashlib
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ def library_encoder(vocabulary: byte_bpe.Vocabulary):
 def test_odd_texts_encode_as_in_the_library_and_decode_again(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_BLOCK_WORDS", 50)
     monkeypatch.setattr("kerbline.llm.arrays._SLICE_BYTES", 500)
-    rng, alphabet = random.Random(0), [*"ab e'1.\n\té中🚗\x85\x1f", "'ll", "  ", "<|endoftext|>"]
+    rng, alphabet = random.Random(0), [
+        *"ab e'1.\n\té中🚗\x85\x1f\u088f", "'ll", "  ", "<|endoftext|>"
+    ]
     texts = ODD_TEXTS + ["".join(rng.choices(alphabet, k=rng.randrange(30))) for _ in range(300)]
     texts += ["".join(rng.choices("etaoin", k=size)) for size in (255, 256, 257, 5000)]
     docs = documents(spark, texts, "token_ids", "row", "known").coalesce(1)
@@ -53,6 +56,16 @@ def test_ranks_that_no_training_would_give_merge_as_in_the_library(spark):
     assert_same_rows(encoded, enumerate(map(library_encoder(vocabulary), texts)))
 
 
+def test_every_character_is_a_letter_digit_or_neither_as_in_the_library():
+    # An apostrophe and its s make one token only if the character before does not join them.
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"'s": 256}
+    vocabulary = byte_bpe.Vocabulary(ranks)
+    text = "".join(f"{chr(code)}'s" for code in [*range(0xD800), *range(0xE000, 0x110000)])
+    (words,) = vocabulary.split(pa.array([text])).cast(pa.list_(pa.binary())).to_pylist()
+    ids = [token for word in words for token in ([256] if word == b"'s" else word)]
+    assert pa.array(ids).equals(pa.array(library_encoder(vocabulary)(text)))
+
+
 def test_decoding_passes_over_unknown_ids(spark, vocabulary):
     ids = table(spark, "ids array<int>", [(None,), ([-1, None, vocabulary.ranks[b"\xff"], 10**6],)])
     assert rows_of(ids.select(byte_bpe.decode(F.col("ids"), vocabulary))) == [(None,), (b"\xff",)]
