@@ -25,6 +25,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from kerbline.llm.arrays import offsets_of
 
 _REMEMBERED_CHUNKS = 600_000
+# A word of more code points than any contraction has is a run of letters or of signs.
+_RUN = 4
 _UNMERGED = (-1, "", "")
 # Most chunks are Latin letters, which normalise one by one and form one word, and some punctuation.
 _PLAIN_WORD = re.compile('([A-Za-zÀ-ÖØ-öø-įı-ž]+)([.,:;!?")#$%&*-]*)')
@@ -57,6 +59,7 @@ class WordCounter:
             raise ValueError("Every token must come from one merge only.")
         spellings = {token.removesuffix(self._word_end) for token in self._tokens}
         self._beginnings = {word[:end] for word in spellings for end in range(len(word) + 1)}
+        self._longest = max(map(len, spellings))
         self._states = Memo(self._state)
         self._follows = Memo(lambda token: Memo(partial(self._stay_apart, right=token)))
         self._word, self._counts = "", []
@@ -68,8 +71,26 @@ class WordCounter:
         table, counts = self._table, self._counts
         shared = operator.indexOf(map(operator.eq, word + " ", self._word + "\n"), False)
         del table[shared + 1 :], counts[shared:]
-        self._word, moves = word, table[-1][2]
-        for symbol in word[shared:]:
+        self._word = word
+        self._extend(table, counts, word[shared:])
+        return counts.copy()
+
+    def endings(self, word: str) -> Callable[[int, str], int]:
+        """A function for the tokens of the first so many symbols of a word and then some others."""
+        self.prefix_counts(word)
+        table = self._table.copy()
+
+        def count(kept: int, ending: str) -> int:
+            counts: list[int] = []
+            self._extend(table[max(0, kept - self._longest) : kept + 1], counts, ending)
+            return counts[-1]
+
+        return count
+
+    @staticmethod
+    def _extend(table: list[tuple], counts: list[int], symbols: str) -> None:
+        moves = table[-1][2]
+        for symbol in symbols:
             moves, inner_tokens, final_tokens = moves[symbol]
             for back, _, follows in final_tokens:
                 last, count, _ = table[back]
@@ -81,7 +102,6 @@ class WordCounter:
                 if follows[last]:
                     table.append((token, count + 1, moves))
                     break
-        return counts.copy()
 
     def forget(self) -> None:
         """Free what has been learned about pairs of tokens."""
@@ -202,13 +222,31 @@ class TextCounter:
         graphemes = [(whole, self._normalize(whole)) for whole in regex.findall(r"\X", text)]
         normal = "".join(normalized for _, normalized in graphemes)
         by_normal = self._of_normal(normal)
-        starts = [0, *(at for _, (at, _) in self._split(normal))]
+        words = [("", (0, 0)), *self._split(normal)]
+        starts = [start for _, (start, _) in words]
+        bytes_before = [0, *accumulate(len(letter.encode()) for letter in normal)]
+        endings = Memo(lambda word_no: self._words.endings(words[word_no][0]))
+
+        def count_with(at: int, part: str) -> int:
+            """The tokens of `normal[:at] + part`, without going back to a long word's start."""
+            word_no = max(0, bisect_left(starts, at) - 1)
+            start, stop = words[word_no][1]
+            if not start + _RUN < at <= stop:
+                after_run = word_no and starts[word_no - 1] + _RUN < start
+                settled = at if at > stop else start if after_run else starts[max(0, word_no - 1)]
+                return by_normal[settled] + self._of_normal(normal[settled:at] + part)[-1]
+            # The run's own beginning shows how much of the part continues it.
+            lead = normal[start : start + _RUN]
+            symbols, (_, end) = self._split(lead + normal[at - 1] + part)[0]
+            kept = bytes_before[at - 1] - bytes_before[start]
+            in_run = endings[word_no](kept, symbols[len(lead.encode()) :])
+            return by_normal[start] + in_run + self._of_normal(part[end - _RUN - 1 :])[-1]
+
         counts, at = [0], 0
         for whole, normalized in graphemes:
-            settled = starts[max(0, bisect_left(starts, at) - 2)]
-            for end in range(1, len(whole)):
-                tail = normal[settled:at] + self._normalize(whole[:end])
-                counts.append(by_normal[settled] + self._of_normal(tail)[-1])
+            for part in (self._normalize(whole[:end]) for end in range(1, len(whole))):
+                is_prefix = normalized.startswith(part)
+                counts.append(by_normal[at + len(part)] if is_prefix else count_with(at, part))
             at += len(normalized)
             counts.append(by_normal[at])
         return counts

@@ -26,6 +26,8 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame
     Each count is what the tokenizer gives for that prefix alone, without added special tokens; a
     special token's string in the text is one token. Null and empty texts get `[0]`. Every row is
     counted by itself, so repeated rows stay; an input column named `prefix_tokens` is replaced.
+    An empty table gives no rows. Time is linear in a text's length, but quadratic in the number of
+    combining marks that are piled on one letter, if normalising changes them.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 

@@ -33,11 +33,23 @@ def test_every_prefix_has_the_count_of_the_library(tokenizer_file, count):
     alphabet += "\u0301\u0327\u0338\u1100\u1161\u11a8\u00a0\u212b\u0958\u200d"
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(9))) for _ in range(2000)]
     texts += ["".join(rng.choices(letters, k=20)) for letters in ("a", "ha", "!.", "etaons") * 50]
+    decomposed = [
+        "e\u0301", "c\u0327\u0301", "=\u0338", "\u1100\u1161", "the", "'r", "'", "!!!", "1"
+    ]
+    texts += ["".join(rng.choices(decomposed, k=12)) for _ in range(300)]
     texts += [f"a{chr(code)}b." for code in range(0x250)]
     for text, counts in zip(texts, counter.prefix_counts(texts)):
         assert counts.tolist() == [count(text[:end]) for end in range(len(text) + 1)], ascii(text)
 
 
+def test_a_long_decomposed_word_takes_linear_work(tokenizer_file, count, monkeypatch):
+    counter, text = TextCounter(tokenizer_file.read_text(encoding="utf-8")), "e\u0301" * 3000
+    split, read = counter._split, []
+    monkeypatch.setattr(counter, "_split", lambda normal: read.append(len(normal)) or split(normal))
+    (counts,) = counter.prefix_counts([text])
+    assert counts[-2:].tolist() == [count(text[:-1]), count(text)] and sum(read) < 10 * len(text)
+
+
 def test_odd_rows(spark, tokenizer_file, count):
     docs = documents(spark, ODD_TEXTS, "prefix_tokens", "row")
     counted = token_counts.with_prefix_tokens(docs, tokenizer_file)
