@@ -29,9 +29,10 @@ from kerbline.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_mac
 
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _SPACED_LETTERS = re.compile(r"\s\w(?: \w){2,}(?!\w)")
-# Longer runs of letters are read as several words.
+_LETTERS = regex.compile(r"[\pL\pM\pN]+")
+# A longer run of letters is read in windows of half this length, one starting every few letters.
 _LONGEST_WORD = 40
-_LETTERS = regex.compile(rf"[\pL\pM\pN]{{1,{_LONGEST_WORD}}}")
+_WINDOW_STEP = 4
 
 _STEM_LENGTH = 5
 _RISK_OF_ANY_FLUKE = 0.01
@@ -79,7 +80,9 @@ def train(
 def score(docs: DataFrame, machine: KernelMachine, out: str = "score") -> DataFrame:
     """Add or replace the column `out`: from 0 to 1, and 0.5 on the SVM's decision boundary.
 
-    Null and wordless texts score 0. Every row is scored by itself, over its whole `text`.
+    Null and wordless texts score 0. Every row is scored by itself, over its whole `text` and in
+    linear time, so repeated rows stay and an empty table gives none. A run of over 40 letters is
+    read in overlapping windows of 20, one of which holds any insult of up to 17 letters whole.
     """
 
     @F.arrow_udf("double")
@@ -235,7 +238,14 @@ def _readings(token: str) -> list[str]:
     if token.isalpha() and len(token) <= _LONGEST_WORD:
         return [token]
     runs = _LETTERS.findall(token)
-    return runs + _LETTERS.findall("".join(runs)) if len(runs) > 1 else runs
+    runs += ["".join(runs)] * (len(runs) > 1)
+    return runs if len(token) <= _LONGEST_WORD else list(chain.from_iterable(map(_windows, runs)))
+
+
+def _windows(run: str) -> list[str]:
+    width = _LONGEST_WORD // 2
+    starts = range(0, len(run) - width + _WINDOW_STEP, _WINDOW_STEP)
+    return [run] if len(run) <= _LONGEST_WORD else [run[start : start + width] for start in starts]
 
 
 def _worst(texts: pa.Array, machine: KernelMachine, known: dict[str, float]) -> list[float]:

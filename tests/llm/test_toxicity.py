@@ -58,6 +58,12 @@ def test_disguised_insults_are_found_in_texts_of_any_length(spark, examples):
     assert scores[texts.index(None)] == scores[texts.index("")] == 0
 
 
+def test_an_insult_lies_whole_in_a_window_wherever_it_is_in_a_long_run():
+    for before in range(90):
+        run = "x" * before + "nincompoop" + "y" * (89 - before)
+        assert any("nincompoop" in word for word in toxicity.words_in(run))
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark, examples):
     docs, labels = examples
     machine = toxicity.train(docs, labels.where("toxic = 0"), max_rows=50, max_chars=500)
