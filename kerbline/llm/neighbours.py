@@ -2,12 +2,14 @@
 
 All vectors are dealt by id into shards of bounded size, so copies of one vector cannot crowd a
 task, and the queries visit each shard in blocks. There, binary codes find every row within a
-Hamming radius of a query, and those rows are ranked by their exact products.
+Hamming radius of a query, and those rows are ranked by their exact products. Each band of like
+norms has its own index and radius, so a few long vectors do not widen the search among the others.
 """
 
 from __future__ import annotations
 
 import math
+from collections import deque
 from statistics import NormalDist
 
 import numpy as np
@@ -17,8 +19,11 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import run_starts
 from kerbline.llm.hamming_index import HammingIndex, learn_rotation
+from kerbline.operators.skew import salted_join
+from kerbline.session import materialize_measured
 
 _FOUND = "query_id long, vec_id long, score double"
+_NORM_RATIO = 1.25
 
 
 def nearest_neighbours(
@@ -27,94 +32,116 @@ def nearest_neighbours(
     k: int,
     recall: float = 0.95,
     bits: int = 128,
-    sample_rows: int = 10_000,
+    sample_rows: int = 4000,
     shard_values: int = 2**21,
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` largest inner products.
 
     Both tables have `vec_id` and `embedding`. A query never finds its own id, gets all other rows
     if there are fewer than `k`, and breaks ties by the smaller id. Its radius grows until a row as
-    good as its kth would lie inside with a probability of about `recall`. The codes are learned
-    from at most `sample_rows` rows, and every row is indexed. A shard holds about `shard_values`
-    numbers, and so does a block of queries.
+    good as its kth would lie inside with a probability of about `recall`. A shard learns its
+    codes from at most `sample_rows` of its rows, and indexes every row. It holds about
+    `shard_values` numbers, and so does a block of queries.
 
-    A row takes no part if its id is null, or its vector is null, zero, not of the commonest length,
-    or holds a null or non-finite number. Of rows that share an id, one is used, chosen by a hash.
+    A row takes no part if its id is null, or its vector is null, zero, or holds a null or
+    non-finite number. A query meets the rows of its own length. Of such rows that share an id, one
+    is used, chosen by a hash. Other columns are ignored, and an empty table gives no rows.
     """
-    spark, vectors, queries = vectors.sparkSession, _usable(vectors), _usable(queries)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return _ranked(spark.createDataFrame([], _FOUND), k)
-    length, count = commonest
-    vectors, queries = (rows.where(F.size("embedding") == length) for rows in (vectors, queries))
-
-    drawn = vectors.where(F.pmod("draw", F.lit(max(1, count // sample_rows))) == 0)
-    rotation = learn_rotation(_matrix(drawn.orderBy("draw").limit(sample_rows).toArrow())[1], bits)
-
-    shards = math.ceil(count * length / shard_values)
-    idle = math.ceil(spark.sparkContext.defaultParallelism / shards)
-    blocks = max(idle, math.ceil(queries.count() * length / shard_values))
-    spread = NormalDist().inv_cdf(recall)
+    vectors, queries, spread = _usable(vectors), _usable(queries), NormalDist().inv_cdf(recall)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("length").agg(F.expr(f"ceil(sum(length) / {shard_values}) AS {name}"))
+
+    grid = parts(vectors, "shards").join(parts(queries, "blocks"), "length")
+    grid, found = materialize_measured(
+        grid.withColumn("blocks", F.expr(f"greatest(blocks, ceil({cores} / shards))")),
+        lengths="count(*)",
+        tasks="nvl(sum(shards * blocks), 1)",
+    )
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(shard) and len(block):
-            index = _Shard(*_matrix(shard), rotation, spread)
+            sample = _matrix(shard.take(np.argsort(shard["draw"].to_numpy())[:sample_rows]))[1]
+            index = _Shard(*_matrix(shard), learn_rotation(sample, bits), spread)
             found += [index.search(*query, k) for query in zip(*_matrix(block))]
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(parts)))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return rows.repartition(4 * shards * blocks, "shard", "block").groupBy("shard", "block")
+    def dealt(rows: DataFrame, own: str, other: str):
+        rows = salted_join(rows, grid, ["length"], lookup_rows=found["lengths"]).selectExpr(
+            *rows.columns,
+            f"pmod(hash(vec_id), {own}s) AS {own}",
+            f"explode(sequence(0, {other}s - 1)) AS {other}",
+        )
+        task = ["length", "shard", "block"]
+        return rows.repartition(4 * found["tasks"], *task).groupBy(task)
 
-    by_shard = dealt(vectors, "shard", shards, "block", blocks)
-    by_block = dealt(queries, "block", blocks, "shard", shards)
+    by_shard, by_block = dealt(vectors, "shard", "block"), dealt(queries, "block", "shard")
     return _ranked(by_shard.cogroup(by_block).applyInArrow(search, _FOUND), k)
 
 
+class _Band:
+    """Indexed vectors whose norms are within a small ratio of each other."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray):
+        self.ids, self.vectors, self.index = ids, vectors, HammingIndex(vectors @ rotation > 0)
+        norms = np.linalg.norm(vectors, axis=1)
+        self._shortest, self._longest, self._bits = norms.min(), norms.max(), rotation.shape[1]
+
+    def radius(self, projection: float, spread: float) -> int:
+        """The Hamming radius for rows that reach this far along the query's direction.
+
+        Each bit differs with a probability of the angle between two vectors over pi.
+        """
+        cosine = projection / (self._longest if projection > 0 else self._shortest)
+        share = math.acos(max(-1.0, min(1.0, cosine))) / math.pi
+        return round(self._bits * share + spread * math.sqrt(self._bits * share * (1 - share)))
+
+
 class _Shard:
     """One task's indexed vectors. `spread` is the radius's margin in standard deviations."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, spread: float):
-        self._ids, self._vectors, self._rotation, self._spread = ids, vectors, rotation, spread
-        self._index = HammingIndex(vectors @ rotation > 0)
+        self._rotation, self._spread = rotation, spread
         norms = np.linalg.norm(vectors, axis=1)
-        self._shortest, self._longest = norms.min(), norms.max()
+        levels = np.round(np.log(norms / np.median(norms)) / math.log(_NORM_RATIO))
+        members = (levels == level for level in np.unique(levels)[::-1])
+        self._bands = [_Band(ids[rows], vectors[rows], rotation) for rows in members]
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The query's id, and the ids and scores of its best rows here."""
-        ids, scores, needed = self._ids[:0], np.zeros(0), math.inf
-        for radius, rows, distances in self._index.rings(query @ self._rotation > 0):
-            rows = rows[(distances <= needed) & (self._ids[rows] != query_id)]
+        """The query's id, and the ids and scores of its best rows here.
+
+        The bands widen their rings in turn, and each stops at the radius that the kth score sets
+        it.
+        """
+        ids, scores, kth = np.zeros(0, np.int64), np.zeros(0), -math.inf
+        code, norm = query @ self._rotation > 0, np.linalg.norm(query)
+        waiting = deque((band, band.index.rings(code)) for band in self._bands)
+        while waiting:
+            band, rings = waiting.popleft()
+            radius, rows, distances = next(rings)
+            is_near = distances <= band.radius(kth / norm, self._spread)
+            rows = rows[is_near & (band.ids[rows] != query_id)]
             # Unlike a matrix product, this gives equal vectors equal scores to the last bit.
-            products = np.einsum("ij,j->i", self._vectors[rows], query)
-            may_enter = products >= (scores[-1] if len(scores) == k else -math.inf)
-            ids = np.concatenate([ids, self._ids[rows[may_enter]]])
-            scores = np.concatenate([scores, products[may_enter]])
+            products = np.einsum("ij,j->i", band.vectors[rows], query)
+            ids = np.concatenate([ids, band.ids[rows[products >= kth]]])
+            scores = np.concatenate([scores, products[products >= kth]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            if len(ids) == k:
-                needed = self._radius(scores[-1] / np.linalg.norm(query))
-            if radius >= needed:
-                break
+            kth = scores[-1] if len(ids) == k else kth
+            if radius < min(band.radius(kth / norm, self._spread), len(code)):
+                waiting.append((band, rings))
         return np.full(len(ids), query_id), ids, scores
 
-    def _radius(self, projection: float) -> int:
-        """The Hamming radius for rows that reach this far along the query's direction.
-
-        Each bit differs with a probability of the angle between two vectors over pi.
-        """
-        cosine = projection / (self._longest if projection > 0 else self._shortest)
-        share, bits = math.acos(max(-1.0, min(1.0, cosine))) / math.pi, self._rotation.shape[1]
-        return round(bits * share + self._spread * math.sqrt(bits * share * (1 - share)))
-
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> abs(x) < double('infinity'))"
     return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)").select(
-        F.col("vec_id").cast("long"), "embedding", F.xxhash64("vec_id", "embedding").alias("draw")
+        F.col("vec_id").cast("long"),
+        F.col("embedding").alias("embedding"),  # Queries may be rows of the vectors' own table.
+        F.size("embedding").alias("length"),
+        F.xxhash64("vec_id", "embedding").alias("draw"),
     )
 
 

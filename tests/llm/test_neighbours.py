@@ -9,7 +9,7 @@ import pytest
 
 from kerbline.llm import queries
 from kerbline.llm.hamming_index import HammingIndex, learn_rotation
-from kerbline.llm.neighbours import nearest_neighbours
+from kerbline.llm.neighbours import _Shard, nearest_neighbours
 from tests import brute_force
 from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
@@ -62,6 +62,31 @@ def test_recall_over_many_shards_of_unequal_and_offset_vectors(spark):
     assert recall_of(rows_of(found), dict(enumerate(points.tolist())), 10) >= 0.95
 
 
+def test_each_length_is_searched_by_itself(spark):
+    vectors = table(spark, SCHEMA, enumerate([[1, 0], [2, 0], [3, 0], [1, 1, 1], [0, 0, 2], [7]]))
+    expected = [(0, 1, 2, 3.0), (1, 1, 2, 6.0), (2, 1, 1, 6.0), (3, 1, 4, 2.0), (4, 1, 3, 2.0)]
+    assert_same_rows(nearest_neighbours(vectors, vectors, 1), expected)
+
+
+def test_one_long_vector_does_not_widen_the_search_among_the_others(monkeypatch):
+    def counted(index, code):
+        for ring in rings(index, code):
+            reached[-1] += len(ring[1])
+            yield ring
+
+    rng, rings, reached = np.random.default_rng(0), HammingIndex.rings, []
+    monkeypatch.setattr(HammingIndex, "rings", counted)
+    points = rng.normal(size=(100, 32))[np.arange(8000) % 100] + rng.normal(size=(8000, 32)) / 5
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    for stretch in (1, 10):
+        points[-1] *= stretch
+        shard = _Shard(np.arange(8000), points, learn_rotation(points[:500], 128), spread=1.6)
+        reached.append(0)
+        for query in range(50):
+            shard.search(query, points[query], 10)
+    assert reached[1] <= 1.05 * reached[0] < 50 * 8000 / 10
+
+
 def test_odd_rows_and_ties(spark):
     rows = [(0, [1, 0]), (3, [2, 5]), (2, [2, 5]), (2, [2, 5]), (4, [-1, 0]), (None, [9, 9])]
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 1, 1]]
