@@ -7,17 +7,16 @@ and class counts are Spark aggregates over all rows. Both stay whole, as tables
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.frames import boxed, unboxed
-from kerbline.session import broadcast_if_small, stored
+from kerbline.operators.skew import salted_join
+from kerbline.session import observed, stored
 
 # Words that mark gambling, adult, drug-spam, advertising and malware sites, one topic to a line.
 SEED_WORDS = """
@@ -28,8 +27,10 @@ SEED_WORDS = """
     warez keygen phishing malware
 """.split()
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-_LONGEST_WORD = 24
+_LETTERS = r"\p{L}+"
+# A word is looked up by this many first letters, so a run's lookups are linear in its length.
+_KEY_LETTERS = 24
+_NARROW_ROW_BYTES = 100
 _SEED_FREQUENCY = 1e-4
 _UNKNOWN_LETTER_COST = math.log(10)
 
@@ -54,13 +55,13 @@ class Segmenter:
 
     def words(self, texts: DataFrame) -> DataFrame:
         """The likeliest words of each distinct host or path: `text`, `word` and its `place`."""
-        runs = F.udf(_letter_runs, "array<string>", useArrow=True)("text")
+        decoded = F.url_decode(F.regexp_replace("text", r"%(?!\p{XDigit}{2})", " "))
+        runs = F.regexp_extract_all(F.lower(decoded), F.lit(_LETTERS), 0)
         texts = texts.select("text").dropna().distinct()
         placed = stored(texts.select("text", F.posexplode(runs).alias("run_no", "run")))
-        split = stored(self._split(placed.select("run").distinct()))
-        word_count = split.agg(F.zeroifnull(F.sum(F.size("words")))).first()[0]
+        split = self._split(placed.select("run").distinct())
         return (
-            placed.join(broadcast_if_small(split, word_count), "run")
+            _join_on_text(placed, split, "run")
             .select("text", "run_no", F.posexplode("words").alias("word_no", "word"))
             .select("text", "word", F.struct("run_no", "word_no").alias("place"))
         )
@@ -75,10 +76,14 @@ class Segmenter:
 
         # Substrings carry a number for their run, as a run may be of any length.
         runs = stored(runs.withColumn("run_id", F.monotonically_increasing_id()))
-        substrings = F.udf(_substrings, "array<string>", useArrow=True)("run")
-        pieces = stored(runs.select("run_id", F.explode(substrings).alias("word")))
+        windows = f"array_distinct(regexp_extract_all(run, '(?=(.{{1,{_KEY_LETTERS}}}))'))"
+        starts = "window -> transform(sequence(1, length(window)), size -> left(window, size))"
+        keys = f"explode(array_distinct(flatten(transform({windows}, {starts})))) AS key"
+        pieces = runs.selectExpr("run_id", keys)
+        costs = self.costs.withColumn("key", F.left("word", F.lit(_KEY_LETTERS)))
+        wanted = _join_on_text(costs, pieces.select("key").distinct(), "key")
         known = (
-            self.costs.join(broadcast_if_small(pieces, pieces.count()), "word")
+            _join_on_text(pieces, wanted, "key", measured="word")
             .groupBy("run_id")
             .agg(F.collect_list(F.struct("word", "cost")).alias("known"))
         )
@@ -99,10 +104,9 @@ class UrlModel:
 
         The words are added up in their order, so that no partitioning changes the rounding.
         """
-        ratios = broadcast_if_small(self.log_ratios, self.log_ratios.count())
         in_order = F.sort_array(F.collect_list(F.struct("place", "log_ratio")))
         total = F.aggregate(in_order, F.lit(0.0), lambda odds, word: odds + word["log_ratio"])
-        weighed = self.segmenter.words(texts).join(ratios, "word")
+        weighed = _join_on_text(self.segmenter.words(texts), self.log_ratios, "word")
         return weighed.groupBy("text").agg(total.alias("evidence"))
 
 
@@ -121,11 +125,10 @@ def prose_of(html: Column) -> Column:
 
 def learn_segmenter(texts: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> Segmenter:
     """Count the words of every `text`. Seed words get a least frequency, even if none occurs."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_LETTERS), 0)
     counts = stored(texts.select(F.explode(words).alias("word")).groupBy("word").count())
     total = max(counts.agg(F.sum("count")).first()[0] or 0, 1 / _SEED_FREQUENCY)
-    short = counts.where(F.length("word") <= _LONGEST_WORD)
-    shares = short.select("word", (F.col("count") / total).alias("share"))
+    shares = counts.select("word", (F.col("count") / total).alias("share"))
     is_seed = F.col("word").isin(list(seed_words))
     floors = _seed_table(texts, seed_words).withColumn("share", F.lit(_SEED_FREQUENCY))
     seeds = shares.where(is_seed).union(floors).groupBy("word").agg(F.max("share").alias("share"))
@@ -139,8 +142,8 @@ def label_by_seed_words(
     """Weak labels for want of a block list: `url`, and `blocked` if its host holds a seed word."""
     hosts = urls.select("url", host_and_path(F.col("url"))[0].alias("text"))
     seeded = segmenter.words(hosts).where(F.col("word").isin(list(seed_words)))
-    marks = stored(seeded.selectExpr("text", "true AS blocked").distinct())
-    marked = hosts.join(broadcast_if_small(marks, marks.count()), "text", "left")
+    marks = seeded.selectExpr("text", "true AS blocked").distinct()
+    marked = _join_on_text(hosts, marks, "text", "left")
     return marked.selectExpr("url", "blocked IS NOT NULL AS blocked")
 
 
@@ -174,7 +177,8 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataF
     The verdict is the rule's, or else `block` from a score of 0.5. Of equally long rules, the one
     with the longer host wins, then the one listed first. A null or malformed `url` has an empty
     host and path, and is judged by the prior. Every row is judged by itself, so repeated rows
-    stay; input columns named like a result are replaced.
+    stay; input columns named like a result are replaced. An empty table gives no rows, and a long
+    address is segmented whole, in linear time.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [
@@ -187,32 +191,30 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataF
     best = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
     rows = boxed(urls, *host_and_path(F.col("url"))).withColumn("text", F.concat(host, path))
     score = (1 + F.tanh((model.prior + F.zeroifnull("evidence")) / 2)) / 2
-    scored = rows.join(stored(model.evidence(rows)), "text", "left").withColumn("score", score)
+    scored = _join_on_text(rows, model.evidence(rows), "text", "left").withColumn("score", score)
     by_model = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
     results = {"rule": best[0], "block_score": F.col("score")}
     return unboxed(scored, host=host, path=path, **results, verdict=F.coalesce(best[1], by_model))
 
 
-def _letter_runs(text: str) -> list[str]:
-    return _LETTERS.findall(unquote(text).lower())
-
-
-def _word_starts(end: int) -> range:
-    return range(max(0, end - _LONGEST_WORD), end)
-
-
-def _substrings(letters: str) -> list[str]:
-    ends = range(1, len(letters) + 1)
-    return sorted({letters[at:end] for end in ends for at in _word_starts(end)})
+def _join_on_text(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", measured: str | None = None
+) -> DataFrame:
+    """Broadcast `lookup` if its key, or other `measured` text, is small; else salt hot keys."""
+    text_bytes = f"nvl(sum(octet_length({measured or key})), 0)"
+    lookup, found = observed(lookup, size=f"count(*) + {text_bytes} div {_NARROW_ROW_BYTES}")
+    return salted_join(rows, stored(lookup), [key], how, found.get["size"])
 
 
 def _viterbi(letters: str, costs: dict[str, float], unknown_cost: float) -> list[str]:
-    def cost(word: str) -> float:
-        return costs.get(word, unknown_cost + _UNKNOWN_LETTER_COST * (len(word) - 1))
-
-    best = [(0.0, 0)]
+    """The cheapest words. The best unknown word to end anywhere starts there, or goes on."""
+    sizes, best, unknown = {len(word) for word in costs}, [(0.0, 0)], (math.inf, 0)
     for end in range(1, len(letters) + 1):
-        best.append(min((best[at][0] + cost(letters[at:end]), at) for at in _word_starts(end)))
+        going_on = unknown[0] + _UNKNOWN_LETTER_COST, unknown[1]
+        unknown = min(going_on, (best[-1][0] + unknown_cost, end - 1))
+        words = ((end - size, letters[end - size : end]) for size in sizes if size <= end)
+        known = [(best[at][0] + costs[word], at) for at, word in words if word in costs]
+        best.append(min([unknown, *known]))
     words, end = [], len(letters)
     while end:
         words.append(letters[best[end][1] : end])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import product
-from math import log
+from math import log, prod
 
 import pytest
 
@@ -61,6 +62,32 @@ def test_the_rarest_word_of_a_large_vocabulary_counts_in_both_models(spark):
     assert weighed == {*common, "sorbets", *url_filter.SEED_WORDS}
 
 
+def test_known_and_unknown_words_may_be_of_any_length(spark):
+    known, unknown = "donaudampfschifffahrtsgesellschaft", "qz" * 40
+    segmenter = url_filter.learn_segmenter(documents(spark, [f"{known} {known}en news"]))
+    found = segmenter.words(table(spark, "text string", [(f"{known}news{unknown}%",)]))
+    assert rows_of(found.orderBy("place").select("word")) == [(known,), ("news",), (unknown,)]
+
+
+def test_scores_are_those_of_a_plain_naive_bayes(spark, segmenter):
+    hosts = {"win-bonus": True, "big-win": True, "city-news": False, "big-city": False}
+    labelled = [(f"http://{host.replace('-', '')}", blocked) for host, blocked in hosts.items()]
+    urls = table(spark, "url string, blocked boolean", labelled * 2)
+    bad, good = (
+        Counter(word for host in hosts for word in host.split("-") if hosts[host] == blocked)
+        for blocked in (True, False)
+    )
+
+    def ratio(word: str) -> float:
+        allowed = (good[word] + 0.01) / (good.total() + 0.01 * len(bad | good))
+        return (bad[word] + allowed) / (bad.total() + 1) / allowed
+
+    odds = [3 / 4 * prod(map(ratio, host.split("-"))) for host in hosts]
+    judged = url_filter.judge_urls(urls, [], url_filter.train(urls, segmenter, seed_words=[]))
+    expected = [(url, own / (1 + own)) for (url, _), own in zip(labelled, odds)]
+    assert_same_rows(judged.select("url", "block_score"), expected * 2)
+
+
 def test_words_learned_beside_the_seeds_block_too(spark, model):
     verdicts = {"bigjackpot.net": "block", "winbonus.com": "block", "cityroads.com": "allow"}
     verdicts |= {"example.net/winbonuspoker": "block", "theheads.net": "allow", "qzx.io": "allow"}
