@@ -4,7 +4,8 @@ Pairs are never listed. Texts with equal shingles become one. Texts that meet in
 gathered into blocks of bounded size, and each two blocks that meet are compared in one task, which
 returns a count of links per text and just enough links to keep the classes connected. Within a
 large family, the texts that lie close to its consensus are linked by the triangle inequality and
-are not compared with each other at all.
+are not compared with each other at all. Of the others, those with too many shingles of their own to
+link with any text, as pages of one template have, are compared with none.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def near_duplicate_classes(
 
     A text with fewer than `shingle_words` words is one shingle. Null and wordless texts are linked
     to nothing. Repeated rows are linked to each other. Rows without an id come last, so `class_id`
-    is null only if no member has one.
+    is null only if no member has one. Long texts are read whole; an empty table gives no rows.
     """
     similarity = exact_threshold(threshold)
     forest = Forest.for_recall(threshold, target_recall, trees)
@@ -60,7 +61,8 @@ def near_duplicate_classes(
     candidates = stored(texts.drop("labels", "fingerprint").join(_families(members), "text_no"))
     shingles = stored(_shingles_of(candidates, keyed, shingle_words))
     blocks = stored(_deal_into_blocks(candidates, shingles, similarity))
-    links = _compare_blocks(_meetings(members, blocks).join(shingles, "text_no"), similarity)
+    meetings = _meetings(members, _without_loners(blocks, members, shingles, similarity))
+    links = _compare_blocks(meetings.join(shingles, "text_no"), similarity)
     classes = stored(_classes(texts, stored(links.unionByName(_links_within_cores(blocks)))))
 
     rows = rows.select("doc_id", *DOCUMENT_KEY, "fingerprint")
@@ -141,7 +143,34 @@ def _deal_into_blocks(candidates: DataFrame, shingles: DataFrame, threshold: Fra
     cores = _cores(shingles.join(broadcast_if_small(in_large, bound), "text_no"), threshold)
     part = F.pmod(F.xxhash64("text_no"), "parts")
     block = F.xxhash64("family", F.isnull("core"), part).alias("block")
-    return dealt.join(cores, "text_no", "left").select("text_no", "copies", "core", block)
+    is_loose = F.expr("parts IS NOT NULL AND core IS NULL AS is_loose")
+    return dealt.join(cores, "text_no", "left").select("text_no", "copies", "core", block, is_loose)
+
+
+def _without_loners(
+    blocks: DataFrame, members: DataFrame, shingles: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """The blocks without each loose text of a large family that shares too little to have a link.
+
+    A link takes `threshold` of a text's shingles, so as many must occur in texts that it meets.
+    """
+    loose, bound = blocks.where("is_loose").select("text_no"), members.count()
+    if loose.isEmpty():
+        return blocks
+    loose = broadcast_if_small(loose, bound)
+    nodes = members.join(loose, "text_no").select("node").distinct()
+    met = salted_join(members, nodes, ["node"], lookup_rows=bound).select("text_no").distinct()
+
+    def postings(texts: DataFrame) -> DataFrame:
+        sized = shingles.join(texts, "text_no").withColumn("size", F.size("shingles"))
+        return sized.selectExpr("text_no", "size", "explode(shingles) AS shingle")
+
+    holders = postings(broadcast_if_small(met, bound)).groupBy("shingle").count()
+    repeated = stored(holders.where("count > 1").select("shingle"))
+    shared = salted_join(postings(loose), repeated, ["shingle"], lookup_rows=repeated.count())
+    enough = f"count * {threshold.denominator} >= bigint(size) * {threshold.numerator}"
+    hopeful = shared.groupBy("text_no", "size").count().where(enough)
+    return stored(blocks.where("NOT is_loose").union(blocks.join(hopeful, "text_no", "left_semi")))
 
 
 def _cores(texts: DataFrame, threshold: Fraction) -> DataFrame:

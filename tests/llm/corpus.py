@@ -51,7 +51,8 @@ def split(text: str | None) -> list[bytes]:
 
 
 def are_similar(a: set, b: set, percent: int = 80) -> bool:
-    return bool(a) and 100 * len(a & b) >= percent * len(a | b)
+    shared = len(a & b)
+    return bool(a) and 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
 def plan_of(rows: DataFrame) -> str:

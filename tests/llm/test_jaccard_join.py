@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kerbline.llm import jaccard_join, queries
 from kerbline.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from kerbline.llm.lsh_forest import Forest
 from kerbline.llm.shingles import min_hashes, overlaps, shingle_sets
+from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -57,6 +59,28 @@ def test_classes_and_links_are_those_of_all_pairs(spark, either_scale):
     assert_same_rows(found.select("doc_id", "class_id", "n_links"), classes_by_all_pairs(texts))
 
 
+def test_the_whole_corpus_has_the_links_of_all_pairs(spark, data_dir):
+    ids, texts = zip(
+        *brute_force.pick(brute_force.read_rows(data_dir, "documents"), ["doc_id", "text"])
+    )
+    expected = [(ids[row], ids[first], links) for row, first, links in classes_by_all_pairs(texts)]
+    assert_same_rows(queries.near_duplicate_documents(spark, data_dir), expected)
+
+
+def test_pages_of_one_template_are_compared_only_if_they_share_more(spark, monkeypatch):
+    def counted(meetings, threshold):
+        compared.append(meetings.count())
+        return compare(meetings, threshold)
+
+    rng, compare, compared = random.Random(0), jaccard_join._compare_blocks, []
+    monkeypatch.setattr(jaccard_join, "_compare_blocks", counted)
+    template = words(rng, 140)
+    pages = [template + words(rng, 60) for _ in range(16_000)]
+    found = near_duplicate_classes(documents(spark, map(" ".join, [*pages, pages[7][:-1]])))
+    assert_same_rows(found.where("n_links > 0").select("doc_id", "class_id"), [(7, 7), (16_000, 7)])
+    assert compared[0] < 1600
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(5, "twin"), (5, "twin"), (7, "twin "), (None, "twin"), (5, "other"), (None, "alone")]
     rows += [(8, None), (9, None)]
