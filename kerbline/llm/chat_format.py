@@ -141,7 +141,8 @@ def format_conversations(
 
     Rows (`conv_id`, `turn`, `role`, `text`) are ordered by turn, null last, then by role and text.
     Null roles and texts are empty, repeated rows are separate turns, and rows without a `conv_id`
-    form one conversation. Other columns are ignored.
+    form one conversation. Other columns are ignored, long texts are rendered whole, and an empty
+    table gives no rows.
     """
     if context_turns is None and template is bracket_template:
         context_turns = min(2, segment_turns)

@@ -55,7 +55,8 @@ def remove_similar_lines(
     """`docs` without their `similar_lines` in `text`, and with the number of `removed_lines`.
 
     Every row stays, even if its text becomes empty; null stays null. An input column named
-    `removed_lines` is replaced.
+    `removed_lines` is replaced. Long texts and lines are compared whole, and an empty table gives
+    no rows.
     """
     similar = similar_lines(docs, threshold, counters)
     rows = boxed(docs, *document_key()).join(_by_document(similar), DOCUMENT_KEY, "left")

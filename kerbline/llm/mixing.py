@@ -98,7 +98,8 @@ def mix_sources(
     counts a document's tokens, by default as words.
 
     Null is a source like any other. Null and empty texts have size 0 and are never taken. Repeated
-    rows count as separate documents. The plan depends on the rows and `seed` alone.
+    rows count as separate documents. A long text may span several blocks, and an empty table
+    gives an empty mix. The plan depends on the rows and `seed` alone.
     """
     size = F.size(words_of(F.col("text"))) if size is None else size
     size = F.greatest(size.cast("long"), F.lit(0)).alias("size")

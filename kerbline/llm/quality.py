@@ -71,7 +71,8 @@ def apply_quality_rules(
 
     A rule's measure is one of the counts or of `RATIOS`. Lines count only if they hold a word. A
     null text is empty, and a ratio over nothing is 0. Every row is judged by itself, so repeated
-    rows stay; input columns named like a result are replaced.
+    rows stay; input columns named like a result are replaced. A long text is measured whole, by
+    one task, and an empty table gives no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     counted = boxed(docs, _counts(text, stop_words).alias("counts"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm import (
     byte_bpe,
+    chat_format,
     jaccard_join,
     lexical_search,
     line_dedup,
@@ -39,6 +40,21 @@ URL_RULES = (
     url_filter.Rule("block", "com", "/de/"),
 )
 
+# DuckDB SQL for the first five columns of `conversation_digests`.
+CONVERSATION_DIGESTS_SQL = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS whole,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS replies
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256,
+    length(replies) AS loss_chars, sha256(replies) AS loss_sha256
+FROM joined
+"""
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a data folder."""
@@ -171,3 +187,12 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     prefer_small_batches(spark)
     docs = table(spark, data_dir, "documents")
     return near_dedup.near_duplicate_components(docs, threshold=0.8, shingle_words=4)
+
+
+def conversation_digests(
+    spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None
+) -> DataFrame:
+    """Digests of every conversation, and of any in `more_turns`, read back from its formatting."""
+    turns = table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    turns = turns if more_turns is None else turns.union(more_turns)
+    return chat_format.read_back(chat_format.format_conversations(turns))

@@ -7,10 +7,10 @@ import hashlib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbline.llm import chat_format
+from kerbline.llm import chat_format, queries
 from kerbline.llm.chat_format import Message, bracket_template, locate_turns
 from tests.builders import table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, duckdb_over, rows_of
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = "</s> <s> [INST] [/INST] [REPLY] [/ROLE] [ < & &lt; &amp; /s> INST] 🚗".split()
@@ -63,6 +63,12 @@ def test_an_unknown_template_sees_the_true_prefixes_of_a_long_conversation(spark
         assert_same_rows(found.select("text", "rewrites_history"), [(template(messages), rewrites)])
 
 
+def test_all_conversations_are_read_back_as_sql_states(spark, data_dir):
+    expected = duckdb_over(data_dir).sql(queries.CONVERSATION_DIGESTS_SQL)
+    result = queries.conversation_digests(spark, data_dir)
+    assert_same_rows(result.select(expected.columns), expected.fetchall())
+
+
 def test_odd_rows_are_read_back(spark):
     long_reply = "</s> long " * 100_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]

@@ -15,7 +15,7 @@ from kerbline.llm import chat_format, queries
 from kerbline.session import run_together, stored
 from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import words
+from tests.llm.corpus import ODD_TEXTS, words
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -46,6 +46,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(results[-1].select("doc_id", "decoded_sha256"), digests)
 
 
+def test_every_stage_takes_repeated_rows_and_long_texts(spark, tmp_path):
+    rows = [(i, text, None) for i, text in enumerate(ODD_TEXTS)] * 2
+    docs = table(spark, "doc_id long, text string, source string", rows)
+    table(spark, "doc_id long, toxic int", [(3, 0)]).write.parquet(f"{tmp_path}/labels.parquet")
+
+    def ids_after(stage) -> Counter:
+        return Counter(row[0] for row in rows_of(stage(spark, docs, str(tmp_path))))
+
+    stages = (partial(ids_after, stage) for _, stage in corpus_pipeline.STAGES)
+    polite, shortened, distinct, mixed, encoded = run_together(spark, *stages)
+    assert polite == encoded == Counter(row[0] for row in rows)
+    assert set(shortened) == set(distinct) == {0, 1, 2, 3, 5, 6, 7}
+    assert distinct[6] == 1
+    assert mixed[6] in (2, 4)  # Both rows are taken one and a half times, and are rounded alike.
+
+
 def test_tokens_come_out_in_the_order_of_the_schedule(spark, tmp_path, monkeypatch):
     rows = [(i, "word " * 512, f"source {i // 12}") for i in range(24)]
     docs = table(spark, "doc_id long, text string, source string", rows)
