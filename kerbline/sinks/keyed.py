@@ -122,4 +122,6 @@ def _add_keys(
 
 
 def _entries(store: Store, rows: DataFrame, key: str, layout: Layout) -> DataFrame:
-    return rows.selectExpr(quoted(key), f"{layout.part} AS _part", f"{store.version()}L AS _version")
+    return rows.selectExpr(
+        quoted(key), f"{layout.part} AS _part", f"{store.version()}L AS _version"
+    )

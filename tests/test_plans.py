@@ -66,7 +66,7 @@ def test_a_whole_build_reads_and_shuffles_wide_crash_rows_once(spark, data_dir,
 
 def test_csv_files_are_read_once_to_infer_and_apply_their_types(spark, data_dir):
     plans = plans_run_by(spark, lambda: scans.scan_csv_inferred(spark, data_dir).count())
-    assert sum("regexp_extract_all(body" in plan for plan in plans) == 1
+    assert sum("regexp_extract_all(coalesce(body" in plan for plan in plans) == 1
 
 
 def test_one_boundary_layer_is_picked_in_the_scan(spark, data_dir, plan_of):
