@@ -51,7 +51,7 @@ _FINDING_WIDTH = 4
 # Columns that the build adds. A staged one of the same name is passed through with a prefix.
 _OWN_COLUMNS = """
     crash_latitude crash_longitude crash_location crash_place date_r violation_place store_part
-    store_write
+    store_write _metadata
 """.split()
 
 
@@ -112,9 +112,10 @@ def _build(
         clean_violations(staged[1], since).drop("violation_location"),
         left_prefix="crash_",
         right_prefix="",
+        keep=[VIOLATIONS.seq],
     )
-    columns = [*left.columns, "crash_place", "date_r", *right.columns, "violation_place"]
-    columns.remove(VIOLATIONS.seq)
+    partner = [name for name in right.columns if name != VIOLATIONS.seq]
+    columns = [*left.columns, "crash_place", "date_r", *partner, "violation_place"]
     largest = max((day.extracted for days in counts for day in days), default=0)
 
     left = left.withColumn("date_r", day_of(CRASHES.time))
@@ -125,7 +126,8 @@ def _build(
         # Splitting a busy day takes several passes, which should not each go back to staging.
         keys, right = materialize(keys), materialize(right)
     pairs = join_positional(keys, right, "date_r", CRASHES.seq, VIOLATIONS.seq, largest=largest)
-    findings = locate_violations(locate_crashes(pairs, areas), areas).drop("position", *position)
+    findings = locate_violations(locate_crashes(pairs, areas), areas)
+    findings = findings.drop("position", VIOLATIONS.seq, *position)
     if sum(day.extracted for day in counts[0]) * _FINDING_WIDTH <= broadcast_rows(spark):
         left, findings = by_time(spark, "date_r").gather(left), F.broadcast(findings)
     return left.join(findings, row_key, "left").selectExpr(*map(quoted, columns)), counts
@@ -144,10 +146,7 @@ def _with_new_columns(crashes: DataFrame, since: Moment) -> DataFrame:
 
 
 def _clear_of_own_columns(crashes: DataFrame) -> DataFrame:
-    def is_taken(name: str) -> bool:
-        return name.lower() in _OWN_COLUMNS or name.startswith("_")
-
-    names = [f"source_{name}" if is_taken(name) else name for name in crashes.columns]
+    names = [f"source_{name}" if name.lower() in _OWN_COLUMNS else name for name in crashes.columns]
     return crashes.toDF(*distinct_names(names))
 
 

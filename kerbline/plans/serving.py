@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import ParseException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.plans.datatable import DATATABLE, read_datatable, require_datatable
@@ -15,7 +15,7 @@ from kerbline.session import spread, stored
 from kerbline.sinks.database import replace_database_table
 from kerbline.sinks.store import MissingTableError, Store
 from kerbline.sources.database import Database, read_query, read_table
-from kerbline.sources.named_tables import NamedTable, run_sql
+from kerbline.sources.named_tables import NamedTable, is_query, run_sql
 
 # The kinds of parsed plan that are no queries, yet only read.
 _INSPECTIONS = ("Describe", "Show", "Explain")
@@ -53,11 +53,8 @@ def scan_sql(
 def _require_read_only(spark: SparkSession, statement: str) -> None:
     parser = spark._jsparkSession.sessionState().sqlParser()
     kind = parser.parsePlan(statement).nodeName()
-    if not kind.startswith(_INSPECTIONS):
-        try:
-            parser.parsePlan(f"DESCRIBE QUERY {statement}")
-        except ParseException:
-            raise NotReadOnlyError(f"Only read-only statements are run, not {kind}.") from None
+    if not kind.startswith(_INSPECTIONS) and not is_query(spark, statement):
+        raise NotReadOnlyError(f"Only read-only statements are run, not {kind}.")
 
 
 def read_served(

@@ -30,7 +30,7 @@ def look_up(store: Store, table: str, batch: DataFrame, size: int) -> DataFrame:
     """The entries of a key table whose key is among those of `batch`, which has `size` at most."""
     key = store.layout(table).key
     keys = batch.select(key)
-    if size <= lookup_keys(store.spark):
+    if size <= lookup_keys(store.spark) and keys.dtypes[0][1] in ("string", "int", "bigint"):
         return store.read(table).where(_is_among(keys))
     if size <= broadcast_rows(store.spark):
         return store.read(table).join(F.broadcast(keys), key, "left_semi")

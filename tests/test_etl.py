@@ -304,8 +304,9 @@ def test_only_fields_of_served_rows_become_columns(spark, store, tmp_path, town)
     old, may, june = (f"{date} 1:00:00 AM" for date in ("1/1/2020", "5/5/2023", "6/6/2023"))
     unserved = [f"CRASH_DATE,Old\n{old},x", "CRASH_DATE,Rejected\nnever,x", "CRASH_DATE,Empty"]
     assert load(f"CRASH_DATE\n{may}", *unserved, first_id=0) == set()
-    gained = load(f"CRASH_DATE,New Flag,FILE_ID,ADDRESS\n{june},,7,kerb\n{june}", first_id=9)
-    assert gained == {"new flag", "source_file_id", "crash_address"}
+    header = "CRASH_DATE,New Flag,FILE_ID,ADDRESS,_ID,ENTRY_SEQ,a.`b"
+    gained = load(f"{header}\n{june},,7,kerb\n{june}", first_id=9)
+    assert gained == {"new flag", "source_file_id", "crash_address", "_id", "entry_seq", "a.`b"}
     statement = "SELECT `new flag`, source_file_id FROM datatable ORDER BY crash_seq"
     assert rows_of(
         scan_sql(spark, store.folder, statement)

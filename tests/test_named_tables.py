@@ -21,6 +21,9 @@ CONDITIONS = {
     "time = TIMESTAMP_NTZ '2023-03-12 02:30:00'": 1,
     "time BETWEEN DATE '2023-01-01' AND DATE '2023-02-01'": 2,
     "time < '2023-02-01'": 2,
+    "time >= TIMESTAMP '2023-03-02 00:00' AND to_date(time) < '2023-03-20'": 1,
+    "date_trunc('day', time) = '2023-03-12'": 1,
+    "extract(YEAR FROM time) < 2023": 1,
     "time > '2023-01-31 23:59:59.999999'": 3,
     "'2023-01-31 23:59:59.999999' <= time": 4,
     "NOT (time < '2023-04-01')": 1,
@@ -79,6 +82,12 @@ def test_explain_shows_the_partition_filter(spark, tables):
     assert "2023-03-12" in plan.partition("PartitionFilters")[2].splitlines()[0]
 
 
+def test_explaining_a_command_does_not_run_it(spark, tables):
+    spark.range(1).createOrReplaceTempView("bystander")
+    assert run_sql(spark, tables, "EXPLAIN DROP VIEW bystander").count() == 1
+    assert spark.catalog.dropTempView("bystander")
+
+
 def test_a_join_of_three_tables_reads_two_months_of_each(spark, data_dir):
     result = sql_over_date_indexed_tables(spark, data_dir.replace("sf0.01", "sf0.001"))
     assert [scan["numPartitions"] for scan in scans_of(result)] == [2, 2, 2]
