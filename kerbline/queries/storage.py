@@ -90,7 +90,7 @@ def sql_over_date_indexed_tables(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def compact_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's rows and files after four loads, of which the last two were then compacted."""
+    """Each month's rows and files after four loads and two compactions."""
     data, staging = DataFolder(spark, data_dir), scratch_store(spark)
     crashes, violations = run_together(
         spark,
