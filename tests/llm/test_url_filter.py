@@ -96,7 +96,7 @@ def test_words_learned_beside_the_seeds_block_too(spark, model):
     assert_same_rows(judged.selectExpr("host || path", "verdict"), verdicts.items())
 
 
-def test_the_longest_fitting_rule_decides(spark, model):
+def test_the_longest_fitting_rule_decides(spark, model, either_scale):
     expected = {
         "http://A.Example.ORG/es/x?q=/#f": ("a.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
