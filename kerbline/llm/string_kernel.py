@@ -1,8 +1,8 @@
 """The gap-weighted subsequence kernel (Lodhi et al., 2002), and an SVM on its Nyström features.
 
-Two words are similar by the letter subsequences that they share, each discounted for every letter
-that it skips. Skips are limited, so a word has few subsequences and they can be listed. A trained
-machine then collapses into one weight per subsequence of its landmarks, and scoring a word costs
+Two words or phrases are similar by the subsequences of letters and spaces that they share, each
+discounted for every letter that it skips. Skips are limited, so the subsequences can be listed. A
+trained machine then collapses into one weight per subsequence of its landmarks, and scoring costs
 the same however many landmarks there are.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 from typing import NamedTuple
 
@@ -40,6 +41,26 @@ class SubsequenceKernel:
     max_skips: int = 2
     decay: float = 0.7
 
+    def shapes(self) -> list[tuple[int, ...]]:
+        """The ways in which a subsequence can lie, as its letters' distances from the first."""
+        return [
+            (0, *later)
+            for length in self.lengths
+            for later in combinations(range(1, length + self.max_skips), length - 1)
+        ]
+
+    def discount(self, shape: tuple[int, ...]) -> float:
+        """What an occurrence of this shape counts."""
+        return self.decay ** (shape[-1] + 1 - len(shape))
+
+    def keys(self, letters: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+        """The hashes of the subsequences of one shape, along the last axis of `letters`."""
+        starts = max(letters.shape[-1] - shape[-1], 0)
+        key = letters[..., :starts].astype(np.uint64)
+        for step in shape[1:]:
+            key = key * _ODD_FACTOR + letters[..., step : step + starts]
+        return key & np.uint64(2 ** (64 - self.max_skips.bit_length()) - 1)
+
     def features(self, words: Sequence[str], at_once: int = 1000) -> Iterator[Features]:
         """The words' feature vectors, at most `at_once` at a time."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -67,14 +88,8 @@ class SubsequenceKernel:
 
     def _of_equal_size(self, letters: np.ndarray) -> Features:
         """Each occurrence is a hash with its skips in the low bits, so one sort groups them."""
-        size, skip_bits, found = letters.shape[1], self.max_skips.bit_length(), []
-        for length in self.lengths:
-            for later in combinations(range(1, min(size, length + self.max_skips)), length - 1):
-                starts = size - later[-1]
-                key = letters[:, :starts]
-                for step in later:
-                    key = key * _ODD_FACTOR + letters[:, step : step + starts]
-                found.append(key << skip_bits | later[-1] + 1 - length)
+        skip_bits = self.max_skips.bit_length()
+        found = [self.keys(letters, s) << skip_bits | s[-1] + 1 - len(s) for s in self.shapes()]
         occurrences = np.sort(np.hstack(found))
         keys, skips = occurrences.ravel() >> skip_bits, occurrences.ravel() & 2**skip_bits - 1
         is_new = run_starts(keys)
@@ -87,20 +102,35 @@ class SubsequenceKernel:
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """The decision function `sum(coefficient * kernel(word, landmark)) - 1`, collapsed."""
+    """The decision function `sum(coefficient * kernel(word, landmark)) - 1`."""
 
     kernel: SubsequenceKernel
-    weights: pd.Series
+    landmarks: Sequence[str] = ()
+    coefficients: Sequence[float] = ()
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """The decision value of each word."""
-        weights, result = np.append(self.weights.to_numpy(), 0.0), np.full(len(words), -1.0)
+        result = np.full(len(words), -1.0)
         for part in self.kernel.features(words):
-            terms = part.values * weights[self.weights.index.get_indexer(part.keys)]
+            terms = part.values * self.weights_of(part.keys)
             starts = np.flatnonzero(run_starts(part.words))
             result[part.words[starts]] += np.add.reduceat(terms, starts)
         return result
 
+    def weights_of(self, keys: np.ndarray) -> np.ndarray:
+        """What each subsequence adds to the decision value; 0 if no landmark has it."""
+        known, weights = self._collapsed
+        return weights[known.get_indexer(keys)]
+
+    @cached_property
+    def _collapsed(self) -> tuple[pd.Index, np.ndarray]:
+        if not self.landmarks:
+            return pd.Index([], np.uint64), np.zeros(1)
+        marks = Features(*map(np.concatenate, zip(*self.kernel.features(self.landmarks))))
+        terms = pd.Series(marks.values * np.asarray(self.coefficients)[marks.words])
+        weights = terms.groupby(marks.keys).sum()
+        return weights.index, np.append(weights.to_numpy(), 0.0)
+
 
 def fit_machine(
     kernel: SubsequenceKernel,
@@ -119,9 +149,7 @@ def fit_machine(
     whitening = basis[:, is_kept] / np.sqrt(spectrum[is_kept])
     points = kernel.matrix(words, landmarks) @ whitening
     coefficients = whitening @ _solve_primal(points * signs[:, None], 1 + signs, costs)
-    marks = Features(*map(np.concatenate, zip(*kernel.features(landmarks))))
-    weights = pd.Series(marks.values * coefficients[marks.words]).groupby(marks.keys).sum()
-    return KernelMachine(kernel, weights)
+    return KernelMachine(kernel, list(landmarks), coefficients.tolist())
 
 
 def _solve_primal(points: np.ndarray, goals: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -136,7 +164,7 @@ def _solve_primal(points: np.ndarray, goals: np.ndarray, costs: np.ndarray) -> n
         weighted = points[short].T * costs[short]
         newton = np.linalg.solve(np.eye(len(w)) + weighted @ points[short], weighted @ goals[short])
         best = min((w + (newton - w) / 2**halvings for halvings in range(8)), key=objective)
-        if objective(best) > objective(w) * (1 - 1e-4):
+        if objective(best) > objective(w) * (1 - 1e-6):
             break
         w = best
     return w

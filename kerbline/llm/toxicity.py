@@ -1,9 +1,9 @@
 """Toxicity scores from a subsequence-kernel SVM, which also sees through disguised insults.
 
-A sentence is toxic if any word of it is, so the SVM is trained on sentences as bags of words
-(Andrews, Tsochantaridis and Hofmann, 2002), and a text scores as its worst word. One insult
-therefore counts as much in a long text as in a short one. One task trains on a bounded sample
-of labelled texts; scoring runs over all texts without a shuffle.
+A sentence is toxic if any span of it is: a word, or a phrase with its spaces. So the SVM is trained
+on labelled sentences as bags of overlapping spans (Andrews, Tsochantaridis and Hofmann, 2002), and
+a text scores as its worst span. One insult therefore counts as much in a long text as in a short
+one. One task trains on a bounded sample of labelled texts; scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -20,30 +20,28 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import offsets_of, release_memory, text_slices
+from kerbline.llm.arrays import offsets_of, release_memory, run_starts, text_slices
+from kerbline.llm.span_search import SpanSearch
+from kerbline.llm.spans import LONGEST_SPAN, PHRASE_WORDS, read_spans, read_words
 from kerbline.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
-_SPACED_LETTERS = re.compile(r"\s\w(?: \w){2,}(?!\w)")
-_LETTERS = regex.compile(r"[\pL\pM\pN]+")
-# A longer run of letters is read in windows of half this length, one starting every few letters.
-_LONGEST_WORD = 40
-_WINDOW_STEP = 4
-
 _STEM_LENGTH = 5
 _RISK_OF_ANY_FLUKE = 0.01
 _MINING_PASSES = 3
 _NEGATIVES_PER_PASS = 1500
+# A clean span with a lower margin has too small a loss to be worth mining.
+_HARD_FROM = -0.7
 _SCORE_SLOPE = 4.0
-_REMEMBERED_TOKENS = 600_000
+_CHARS_AT_ONCE = 500_000
 
 
 class Bag(NamedTuple):
-    """The distinct words of a labelled sentence or text, and how much the example counts."""
+    """A labelled sentence or text: its words and telling phrases, and how much it counts."""
 
     words: Collection[str]
     toxic: bool
@@ -66,53 +64,53 @@ def train(
     """
 
     def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = fit(label_sentences(*_first_texts(batches, max_chars)), landmarks, kernel).weights
+        machine = fit(label_sentences(*_first_texts(batches, max_chars)), landmarks, kernel)
         release_memory()
-        keys = weights.index.to_numpy().view(np.int64)
-        yield pa.record_batch({"key": keys, "weight": weights.to_numpy()})
+        columns = pa.array(machine.landmarks, pa.string()), pa.array(machine.coefficients, "double")
+        yield pa.record_batch(list(columns), ["landmark", "coefficient"])
 
     sample = _labelled_sample(docs, labels, max_rows).repartition(1).sortWithinPartitions("draw")
-    fitted = sample.mapInArrow(fit_sample, "key long, weight double").toArrow()
-    keys, weights = (column.to_numpy() for column in fitted.columns)
-    return KernelMachine(kernel, pd.Series(weights, keys.view(np.uint64)))
+    fitted = sample.mapInArrow(fit_sample, "landmark string, coefficient double").toArrow()
+    return KernelMachine(kernel, *fitted.to_pydict().values())
 
 
 def score(docs: DataFrame, machine: KernelMachine, out: str = "score") -> DataFrame:
     """Add or replace the column `out`: from 0 to 1, and 0.5 on the SVM's decision boundary.
 
     Null and wordless texts score 0. Every row is scored by itself, over its whole `text` and in
-    linear time, so repeated rows stay and an empty table gives none. A run of over 40 letters is
-    read in overlapping windows of 20, one of which holds any insult of up to 17 letters whole.
+    linear time, so repeated rows stay and an empty table gives none. The spans are all phrases of
+    up to four words and 40 characters. A run of over 40 letters is read in overlapping windows of
+    20, one of which holds any insult of up to 17 letters whole.
     """
 
     @F.arrow_udf("double")
     def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, float] = {}
+        search = SpanSearch(machine)
         for batch in texts:
-            parts = text_slices([pa.record_batch({"text": batch})])
-            margins = [m for part in parts for m in _worst(part["text"], machine, known)]
-            yield pa.array((1 + np.tanh(np.array(margins) * _SCORE_SLOPE / 2)) / 2)
+            margins = np.full(len(batch), -math.inf)
+            for first, some in _in_groups(batch.fill_null("").to_pylist()):
+                spans = read_spans(some)
+                worded = np.flatnonzero(np.bincount(spans.owners))
+                margins[first + worded] = search.highest(spans, len(some))[0][worded]
+            yield pa.array((1 + np.tanh(margins * _SCORE_SLOPE / 2)) / 2)
+        release_memory()
 
     # Marked so that a filter on the score is never pushed down as a second evaluation.
     return docs.withColumn(out, scores.asNondeterministic()("text"))
 
 
-def words_in(text: str) -> tuple[str, ...]:
-    """A text's distinct lower-case words, also as they read without inserted marks and spaces."""
-    return tuple(map(sys.intern, set(chain.from_iterable(map(_readings, _tokens(text))))))
-
-
-def label_sentences(texts: Sequence[str], toxic: Sequence[bool]) -> list[Bag]:
+def label_sentences(texts: Sequence[str], toxic: Sequence[bool]) -> list[tuple[str, Bag]]:
     """Labelled sentences from labelled texts.
 
     Every sentence of a clean text is clean. Of a toxic text, the sentences with the most telling
-    words are toxic, and the rest stay unlabelled. A family of copies counts as one text, or all
-    the harmless words that it repeats would seem telling.
+    words or phrases are toxic, and the rest stay unlabelled. A family of copies counts as one text,
+    or all the harmless words that it repeats would seem telling.
     """
     split = [sorted(set(_SENTENCE_END.split(text))) for text in texts]
     copies = Counter(chain.from_iterable(split))
     weights = [1 / statistics.median_low(map(copies.get, sentences)) for sentences in split]
-    words = {sentence: words_in(sentence) for sentence in copies}
+    phrases = _telling_phrases(texts, np.array(toxic, bool), np.array(weights))
+    words = dict(zip(copies, words_in(list(copies), phrases)))
     whole_texts = (set().union(*map(words.get, sentences)) for sentences in split)
     evidence = _evidence(map(Bag, whole_texts, toxic, weights))
 
@@ -123,40 +121,105 @@ def label_sentences(texts: Sequence[str], toxic: Sequence[bool]) -> list[Bag]:
             sentences = _strongest(strength)
         for sentence in sentences:
             labelled[sentence, is_toxic] += weight
-    return [Bag(words[text], label, min(1, w)) for (text, label), w in labelled.items()]
+    return [(text, Bag(words[text], label, min(1, w))) for (text, label), w in labelled.items()]
+
+
+def words_in(texts: Sequence[str], phrases: Collection[str] = ()) -> Iterator[tuple[str, ...]]:
+    """Each text's distinct words. Any of the `phrases` in it takes the place of its own parts."""
+    for _, some in _in_groups(texts):
+        spans, found = read_spans(some, PHRASE_WORDS if phrases else 1), [set() for _ in some]
+        for owner, span in zip(spans.owners.tolist(), spans.texts()):
+            if " " not in span or span in phrases:
+                found[owner].add(sys.intern(span))
+        for words in found:
+            for phrase in words.intersection(phrases):
+                words -= {part for part in words if part != phrase and f" {part} " in f" {phrase} "}
+            yield tuple(words)
 
 
 def fit(
-    sentences: Sequence[Bag], landmarks: int, kernel: SubsequenceKernel, cost: float = 3.0
+    sentences: Sequence[tuple[str, Bag]],
+    landmarks: int,
+    kernel: SubsequenceKernel,
+    cost: float = 3.0,
 ) -> KernelMachine:
-    """An SVM that puts a witness of each toxic sentence above all words of the clean ones.
+    """An SVM that puts a witness of each toxic sentence above all spans of the clean ones.
 
-    Only the clean words nearest to the boundary matter, so they are mined in passes. The landmarks
-    are the commonest witnesses and the hardest clean words. With no witness, nothing is toxic.
+    Only the worst span of a clean sentence matters, so these are mined in passes. The landmarks are
+    the commonest witnesses and the hardest clean spans. With no witness, nothing is toxic.
     """
-    evidence, witnesses, clean = _evidence(sentences), Counter(), Counter()
-    for words, is_toxic, weight in sentences:
-        for word in _strongest({w: evidence[w] for w in words}) if is_toxic else words:
-            (witnesses if is_toxic else clean)[word] += weight
-    machine = KernelMachine(kernel, pd.Series([], np.zeros(0, np.uint64), float))
+    evidence, witnesses = _evidence(bag for _, bag in sentences), Counter()
+    for _, bag in sentences:
+        for word in _strongest({w: evidence[w] for w in bag.words}) if bag.toxic else ():
+            witnesses[word] += bag.weight
+    machine = KernelMachine(kernel)
     if not witnesses:
         return machine
 
-    positives, negatives = sorted(witnesses, key=lambda w: (-witnesses[w], w)), sorted(clean)
-    hardness: dict[str, float] = {}
+    positives = sorted(witnesses, key=lambda w: (-witnesses[w], w))
+    clean = {text: bag.weight for text, bag in sentences if not bag.toxic}
+    negatives: dict[str, tuple[float, float]] = {}
     for passes_left in reversed(range(_MINING_PASSES)):
-        hard = sorted(hardness, key=hardness.get, reverse=True)
+        hard = sorted(negatives, key=negatives.get, reverse=True)
         signs = np.repeat([1.0, -1.0], [len(positives), len(hard)])
-        costs = cost * np.array([*map(witnesses.get, positives), *map(clean.get, hard)])
+        costs = cost * np.array([*map(witnesses.get, positives), *(negatives[s][1] for s in hard)])
         leading = positives[: max(landmarks // 2, landmarks - len(hard))]
         machine = fit_machine(kernel, positives + hard, signs, costs, (leading + hard)[:landmarks])
         if passes_left:
-            margins = machine.margins(negatives)
-            for at in np.argsort(-margins, kind="stable")[:_NEGATIVES_PER_PASS]:
-                hardness[negatives[at]] = max(margins[at], hardness.get(negatives[at], -math.inf))
+            for span, found in _hardest_spans(machine, clean):
+                negatives[span] = tuple(map(max, found, negatives.get(span, found)))
     return machine
 
 
+def _hardest_spans(
+    machine: KernelMachine, sentences: dict[str, float]
+) -> list[tuple[str, tuple[float, float]]]:
+    """The highest of the sentences' worst spans, each with its margin and its sentences' weight."""
+    search, found = SpanSearch(machine), {}
+    for _, some in _in_groups(list(sentences)):
+        spans = read_spans(some)
+        margins, worst = search.highest(spans, len(some), _HARD_FROM)
+        for at, span in zip(np.flatnonzero(worst >= 0), spans.texts(worst[worst >= 0])):
+            found[span] = margins[at], sentences[some[at]] + found.get(span, (0, 0))[1]
+    return sorted(found.items(), key=lambda item: item[1], reverse=True)[:_NEGATIVES_PER_PASS]
+
+
+def _telling_phrases(texts: Sequence[str], toxic: np.ndarray, weights: np.ndarray) -> set[str]:
+    """The phrases whose texts are more often toxic than chance, or any of their words, explains."""
+    words, _ = read_words(texts)
+    listed = pc.split_pattern(pa.array([words.line], pa.large_string()), " ").flatten()[1:-1]
+    codes = listed.dictionary_encode().indices.to_numpy().astype(np.int64)
+    certain = math.log((PHRASE_WORDS * len(codes) + 1) / _RISK_OF_ANY_FLUKE)
+
+    def texts_with(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, owners = np.divmod(pd.unique(ids * len(texts) + words.owners[places]), len(texts))
+        return tuple(np.bincount(distinct, w[owners])[ids] for w in (weights * toxic, weights))
+
+    places, ids, phrases = np.arange(len(codes)), codes, set()
+    hits, trials = texts_with(ids, places)
+    rates = np.maximum((hits + 1) / (trials + 2), (weights @ toxic + 1) / (weights.sum() + 2))
+    for more in range(1, PHRASE_WORDS):
+        # A longer phrase is in no more texts, so most beginnings can be left at once.
+        goes_on = (-hits * np.log(rates[places]) >= certain) & (places + more < len(codes))
+        places, ids = places[goes_on], ids[goes_on]
+        fits = words.ends[places + more] - words.starts[places] <= LONGEST_SPAN + 1
+        fits &= words.owners[places] == words.owners[places + more]
+        places = places[fits]
+        ids = pd.factorize(ids[fits] * len(codes) + codes[places + more])[0]
+        hits, trials = texts_with(ids, places)
+        chance = np.max([rates[places + step] for step in range(more + 1)], axis=0)
+        for at in places[_surprise(hits, trials, chance) >= certain].tolist():
+            phrases.add(words.line[words.starts[at] + 1 : words.ends[at + more]])
+    return phrases
+
+
+def _surprise(hits: np.ndarray, trials: np.ndarray, chance: np.ndarray | float) -> np.ndarray:
+    """The log-likelihood ratio of so many hits against `chance`; 0 where they are not above it."""
+    cases = ((hits, chance), (trials - hits, 1 - chance))
+    ratio = sum(seen * np.log(np.maximum(seen, 1e-9) / trials / share) for seen, share in cases)
+    return np.where(hits > chance * trials, ratio, 0.0)
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     classes = known.where("toxic"), known.where("NOT toxic")
@@ -202,18 +265,12 @@ def _evidence(bags: Iterable[Bag]) -> Counter[str]:
             stem_toxic[stem] += toxic[word]
             stem_total[stem] += count
 
-    def surprise(hits: float, trials: float) -> float:
-        cases = ((hits, chance), (trials - hits, 1 - chance))
-        ratio = sum(seen * math.log(seen / trials / share) for seen, share in cases if seen > 0)
-        return round(min(ratio, certain), 6) if hits > chance * trials else 0.0
+    def surprises(keys: Collection[str], hits: Counter, trials: Counter) -> dict[str, float]:
+        counts = (np.array([counted[key] for key in keys], float) for counted in (hits, trials))
+        return dict(zip(keys, np.minimum(_surprise(*counts, chance), certain).round(6).tolist()))
 
-    by_stem = {stem: surprise(stem_toxic[stem], stem_total[stem]) for stem in wanted}
-    return Counter(
-        {
-            word: surprise(toxic[word], total[word]) + max(map(by_stem.get, _stems(word)))
-            for word in suspects
-        }
-    )
+    by_word, by_stem = surprises(suspects, toxic, total), surprises(wanted, stem_toxic, stem_total)
+    return Counter({w: own + max(map(by_stem.get, _stems(w))) for w, own in by_word.items()})
 
 
 def _stems(word: str) -> set[str]:
@@ -227,36 +284,9 @@ def _strongest(evidence: dict[str, float]) -> list[str]:
     return [key for key, strength in evidence.items() if strength > nearly_best]
 
 
-def _tokens(text: str) -> set[str]:
-    text = text.lower()
-    spelled_out = ("".join(letters.split()) for letters in _SPACED_LETTERS.findall(f" {text}"))
-    return {*text.split(), *spelled_out}
-
-
-def _readings(token: str) -> list[str]:
-    """The runs of letters in a token and, as marks may have been inserted, all of them joined."""
-    if token.isalpha() and len(token) <= _LONGEST_WORD:
-        return [token]
-    runs = _LETTERS.findall(token)
-    runs += ["".join(runs)] * (len(runs) > 1)
-    return runs if len(token) <= _LONGEST_WORD else list(chain.from_iterable(map(_windows, runs)))
-
-
-def _windows(run: str) -> list[str]:
-    width = _LONGEST_WORD // 2
-    starts = range(0, len(run) - width + _WINDOW_STEP, _WINDOW_STEP)
-    return [run] if len(run) <= _LONGEST_WORD else [run[start : start + width] for start in starts]
-
-
-def _worst(texts: pa.Array, machine: KernelMachine, known: dict[str, float]) -> list[float]:
-    """The highest margin in each text. `known` remembers tokens between calls."""
-    if len(known) > _REMEMBERED_TOKENS:
-        known.clear()
-    tokens = [_tokens(text) for text in texts.fill_null("").to_pylist()]
-    new = list(set().union(*tokens).difference(known))
-    readings = [_readings(token) or [""] for token in new]
-    codes, words = pd.factorize(np.array(list(chain.from_iterable(readings)), object))
-    margins = np.where(words == "", -math.inf, machine.margins(words))[codes]
-    starts = offsets_of([len(reading) for reading in readings])[:-1]
-    known.update(zip(new, np.maximum.reduceat(margins, starts).tolist()))
-    return [max(map(known.__getitem__, text), default=-math.inf) for text in tokens]
+def _in_groups(texts: Sequence[str]) -> Iterator[tuple[int, Sequence[str]]]:
+    """Whole texts in groups that bound a worker's memory, each after the number of its first."""
+    groups = offsets_of([len(text) + 1 for text in texts])[:-1] // _CHARS_AT_ONCE
+    firsts = np.flatnonzero(run_starts(groups)).tolist()
+    for first, end in zip(firsts, [*firsts[1:], len(texts)]):
+        yield first, texts[first:end]

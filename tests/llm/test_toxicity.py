@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 
 from kerbline.llm import queries, toxicity
-from kerbline.llm.string_kernel import SubsequenceKernel
+from kerbline.llm.span_search import SpanSearch
+from kerbline.llm.spans import read_spans
+from kerbline.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from tests import brute_force
 from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
@@ -37,6 +39,41 @@ def test_the_kernel_sums_over_all_shared_subsequences():
     assert np.allclose(SubsequenceKernel().matrix(words, words), expected)
 
 
+def test_with_all_examples_as_landmarks_the_machine_is_the_exact_svm():
+    kernel = SubsequenceKernel()
+    spans = [*INSULTS, "go eat sand", "eat sandwiches", *POLITE]
+    signs, costs = np.where(np.arange(len(spans)) < 4, 1.0, -1.0), np.full(len(spans), 3.0)
+    dual = kernel.matrix(spans, spans) * np.outer(signs, signs) + np.diag(1 / costs)
+    alphas = np.zeros(len(spans))
+    for at in list(range(len(spans))) * 200:
+        alphas[at] = max(0, alphas[at] + (1 + signs[at] - dual[at] @ alphas) / dual[at, at])
+    probes = [*spans, "nin com poop", "go eat some sand", "block head", "qz"]
+    exact = kernel.matrix(probes, spans) @ (alphas * signs) - 1
+    machine = fit_machine(kernel, spans, signs, costs, spans)
+    assert np.allclose(machine.margins(probes), exact, atol=0.01)
+
+
+def test_the_spans_of_a_text_are_its_phrases_and_its_joined_pieces():
+    spans = read_spans(["", "Go, eat s-and now!", "...", "x y z"])
+    words = "go eat s and now".split()
+    phrases = {" ".join(words[at : at + size]) for at in range(5) for size in range(1, 5)}
+    expected = {(1, span) for span in (*phrases, "sand")}
+    expected |= {(3, span) for span in ("x", "y", "z", "x y", "y z", "x y z", "xyz")}
+    assert set(zip(spans.owners.tolist(), spans.texts())) == expected
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdef", "".join(map(chr, range(0x4E00, 0x4E60)))])
+def test_the_search_finds_what_rating_every_span_finds(letters):
+    rng = random.Random(1)
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 7))) for _ in range(60)]
+    landmarks = [" ".join(rng.sample(words, rng.randint(1, 3))) for _ in range(40)]
+    machine = KernelMachine(SubsequenceKernel(), landmarks, [rng.gauss(0, 1) for _ in landmarks])
+    texts = [" ".join(rng.choices(words, k=size)) for size in (*range(40), 5000)]
+    spans, expected = read_spans(texts), np.full(len(texts), -1.0)
+    np.maximum.at(expected, spans.owners, machine.margins(spans.texts()))
+    assert np.allclose(SpanSearch(machine).highest(spans, len(texts))[0], expected)
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     rng, texts = random.Random(0), []
@@ -51,6 +88,7 @@ def examples(spark):
 def test_disguised_insults_are_found_in_texts_of_any_length(spark, examples):
     rude = ["You BLOCKHEAD!", "blockkhead", "nincxompoop", "d.u.n.d.e.r.p.a.t.e", "kind,blockhead"]
     rude += ["you b l o c k h e a d", "very kind " * 50_000 + "dunder-pate"]
+    rude += ["you are a nin com poop", "dun der pate"]
     texts = [*rude, "one block ahead", *ODD_TEXTS]
     scored = toxicity.score(documents(spark, texts, "score"), toxicity.train(*examples))
     scores = [score for _, score in sorted(rows_of(scored.select("doc_id", "score")))]
@@ -58,10 +96,31 @@ def test_disguised_insults_are_found_in_texts_of_any_length(spark, examples):
     assert scores[texts.index(None)] == scores[texts.index("")] == 0
 
 
+def test_a_phrase_of_harmless_words_is_learned(spark):
+    rng, texts = random.Random(0), []
+    for number in range(600):
+        words = rng.sample([*POLITE, "go", "kick", "rocks"], 6)
+        words.insert(rng.randrange(7), "go kick rocks" * (number % 5 == 0))
+        texts.append(" ".join(words))
+    labels = table(spark, LABELS, [(number, int(number % 5 == 0)) for number in range(600)])
+    rude = ["Go kick rocks!", "you go kiick rocks person", "go ki ck rocks", "GO-KICK-ROCKS"]
+    polite = ["go", "kick", "rocks", "go ahead and kick the block of rocks", "rocks kick go"]
+    machine = toxicity.train(documents(spark, texts), labels)
+    scored = toxicity.score(documents(spark, rude + polite), machine).where("score >= 0.3")
+    assert_same_rows(scored.select("text"), [(text,) for text in rude])
+
+
+def test_empty_tables_train_and_score_and_repeated_rows_stay(spark, examples):
+    docs, labels = examples
+    machine = toxicity.train(docs.limit(0), labels)
+    assert toxicity.score(docs.limit(0), machine).collect() == []
+    assert toxicity.score(docs.union(docs), machine).where("score < 0.3").count() == 402
+
+
 def test_an_insult_lies_whole_in_a_window_wherever_it_is_in_a_long_run():
     for before in range(90):
         run = "x" * before + "nincompoop" + "y" * (89 - before)
-        assert any("nincompoop" in word for word in toxicity.words_in(run))
+        assert any("nincompoop" in span for span in read_spans([run]).texts())
 
 
 def test_without_toxic_examples_nothing_is_toxic(spark, examples):
