@@ -167,11 +167,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by a model learned from the pages."""
-    pages = table(spark, data_dir, "pages")
-    prose = spread(pages.select("html")).select(url_filter.prose_of(F.col("html")).alias("text"))
-    segmenter = url_filter.learn_segmenter(prose)
-    model = url_filter.train(url_filter.label_by_seed_words(pages, segmenter), segmenter)
-    verdicts = url_filter.judge_urls(pages.select("page_id", "url"), URL_RULES, model)
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    lexicon = url_filter.ranked_words(tokenizer_file(WORD_TOKENIZER))
+    verdicts = url_filter.judge_crawl(pages, URL_RULES, lexicon=lexicon)
     return verdicts.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -1,22 +1,26 @@
 """URL filters: explicit rules first, then naive Bayes on the words hidden in host and path.
 
-Names such as `freecasinobonus` are split by a unigram model of the crawl's own text. Word counts
-and class counts are Spark aggregates over all rows. Both stay whole, as tables that are joined.
+Names such as `freecasinobonus` are split by a unigram model of the crawl's own text, which a ranked
+list of common words can fill out. Word counts and class counts are Spark aggregates over all rows.
+Both stay whole, as tables that are joined.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.frames import boxed, unboxed
+from kerbline.llm.frames import boxed, let, unboxed
 from kerbline.operators.skew import salted_join
-from kerbline.session import observed, stored
+from kerbline.session import observed, spread, stored
 
 # Words that mark gambling, adult, drug-spam, advertising and malware sites, one topic to a line.
 SEED_WORDS = """
@@ -33,6 +37,14 @@ _KEY_LETTERS = 24
 _NARROW_ROW_BYTES = 100
 _SEED_FREQUENCY = 1e-4
 _UNKNOWN_LETTER_COST = math.log(10)
+# By Zipf's law, a listed word has this frequency over its rank, and its plural a share of that.
+# Ranks start late, as the first words of a tokenizer owe their places to being endings of others.
+_COMMONEST_SHARE = 0.1
+_FIRST_RANK = 500
+_PLURAL_SHARE = 0.1
+# A page is about a blocked topic with so many different seed words, and such a share of them.
+_TOPIC_SEEDS = 3
+_TOPIC_SHARE = 0.02
 
 
 class Rule(NamedTuple):
@@ -91,6 +103,16 @@ class Segmenter:
         return priced.select("run", likeliest("run", "known").alias("words"))
 
 
+@dataclass(frozen=True)
+class _Segmented(Segmenter):
+    """A segmenter that has already `found` the words of all texts that it will be asked for."""
+
+    found: DataFrame
+
+    def words(self, texts: DataFrame) -> DataFrame:
+        return self.found
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Multinomial naive Bayes: the log-odds of blocking, and the `log_ratio` of each `word`."""
@@ -123,17 +145,60 @@ def prose_of(html: Column) -> Column:
     return F.regexp_replace(html, r"<[^<>]*+>|&\w++;|(?<![\w-])[\w-]++\.\w[\w.-]*+", " ")
 
 
-def learn_segmenter(texts: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> Segmenter:
-    """Count the words of every `text`. Seed words get a least frequency, even if none occurs."""
+def ranked_words(tokenizer_file: str | Path) -> list[str]:
+    """The whole words of a BPE tokenizer that marks the ends of words, the commonest first."""
+    model = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))["model"]
+    ending, tokens = model["end_of_word_suffix"], sorted(model["vocab"], key=model["vocab"].get)
+    words = (token.removesuffix(ending) for token in tokens if token.endswith(ending))
+    return [word for word in words if len(word) > 1 and word.isascii() and word.isalpha()]
+
+
+def learn_segmenter(
+    texts: DataFrame, seed_words: Sequence[str] = SEED_WORDS, lexicon: Sequence[str] = ()
+) -> Segmenter:
+    """Count the words of every `text`. Some get a least frequency, even if they never occur.
+
+    These are the seed words, and those of the `lexicon`, commonest first, with their plurals. It
+    keeps a word that the crawl lacks, such as `threads`, from being cut to yield a seed.
+    """
     words = F.regexp_extract_all(F.lower("text"), F.lit(_LETTERS), 0)
     counts = stored(texts.select(F.explode(words).alias("word")).groupBy("word").count())
     total = max(counts.agg(F.sum("count")).first()[0] or 0, 1 / _SEED_FREQUENCY)
-    shares = counts.select("word", (F.col("count") / total).alias("share"))
-    is_seed = F.col("word").isin(list(seed_words))
-    floors = _seed_table(texts, seed_words).withColumn("share", F.lit(_SEED_FREQUENCY))
-    seeds = shares.where(is_seed).union(floors).groupBy("word").agg(F.max("share").alias("share"))
-    costs = shares.where(~is_seed).union(stored(seeds)).selectExpr("word", "-ln(share) AS cost")
-    return Segmenter(costs, math.log(total))
+    listed = {word: _COMMONEST_SHARE / rank for rank, word in enumerate(lexicon, _FIRST_RANK)}
+    plurals = {f"{word}s": share * _PLURAL_SHARE for word, share in listed.items()}
+    least = plurals | dict.fromkeys(seed_words, _SEED_FREQUENCY) | listed
+    columns = [pa.array(list(least), pa.string()), pa.array(list(least.values()), pa.float64())]
+    floors = texts.sparkSession.createDataFrame(pa.table(columns, ["word", "share"]))
+    shares = counts.select("word", (F.col("count") / total).alias("share")).union(floors)
+    costs = shares.groupBy("word").agg(F.expr("-ln(max(share)) AS cost"))
+    return Segmenter(stored(costs), math.log(total))
+
+
+def judge_crawl(
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    seed_words: Sequence[str] = SEED_WORDS,
+    lexicon: Sequence[str] = (),
+) -> DataFrame:
+    """`judge_urls` for pages with `url` and `html`, by models that the pages themselves teach.
+
+    A host is an example of the blocked class if its name holds a seed word, or if most of its pages
+    are about the seeds' topics. So the model also learns names that no seed is part of. A null page
+    has no words, and a repeated one counts again. Each distinct run of letters is segmented once.
+    The result is without `html`.
+    """
+    prose = spread(pages.select("html")).select(prose_of(F.col("html")).alias("text"))
+    learned = learn_segmenter(prose, seed_words, lexicon)
+    crawl = stored(pages.select("url", _is_on_topic(F.col("html"), seed_words).alias("on_topic")))
+    texts = crawl.select(host_and_path(F.col("url")))
+    texts = texts.selectExpr("explode(array(host, host || path)) AS text")
+    segmenter = _Segmented(learned.costs, learned.unknown_cost, stored(learned.words(texts)))
+
+    hosts = crawl.select("url", "on_topic", host_and_path(F.col("url"))[0].alias("text"))
+    on_topic = hosts.groupBy("text").agg(F.expr("avg(int(on_topic)) AS share")).where("share > 0.5")
+    shady = _with_seed_words(segmenter.found, seed_words).union(on_topic.select("text"))
+    model = train(_labelled(hosts, shady), segmenter, seed_words)
+    return judge_urls(pages.drop("html"), rules, model)
 
 
 def label_by_seed_words(
@@ -141,10 +206,7 @@ def label_by_seed_words(
 ) -> DataFrame:
     """Weak labels for want of a block list: `url`, and `blocked` if its host holds a seed word."""
     hosts = urls.select("url", host_and_path(F.col("url"))[0].alias("text"))
-    seeded = segmenter.words(hosts).where(F.col("word").isin(list(seed_words)))
-    marks = seeded.selectExpr("text", "true AS blocked").distinct()
-    marked = _join_on_text(hosts, marks, "text", "left")
-    return marked.selectExpr("url", "blocked IS NOT NULL AS blocked")
+    return _labelled(hosts, _with_seed_words(segmenter.words(hosts), seed_words))
 
 
 def train(
@@ -197,6 +259,32 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataF
     return unboxed(scored, host=host, path=path, **results, verdict=F.coalesce(best[1], by_model))
 
 
+def _with_seed_words(words: DataFrame, seed_words: Sequence[str]) -> DataFrame:
+    return words.where(F.col("word").isin(list(seed_words))).select("text")
+
+
+def _labelled(hosts: DataFrame, shady: DataFrame) -> DataFrame:
+    marks = shady.selectExpr("text", "true AS blocked").distinct()
+    marked = _join_on_text(hosts, marks, "text", "left")
+    return marked.selectExpr("url", "blocked IS NOT NULL AS blocked")
+
+
+def _is_on_topic(html: Column, seed_words: Sequence[str]) -> Column:
+    """Whether seed words are a good share of a page. Most pages are settled before any split."""
+    seeds = sorted(set(seed_words))
+
+    def may_be(page: Column) -> Column:
+        return sum((page.contains(seed).cast("int") for seed in seeds), F.lit(0)) >= _TOPIC_SEEDS
+
+    def is_dense(words: Column) -> Column:
+        found = F.filter(words, lambda word: word.isin(seeds))
+        is_varied = F.size(F.array_distinct(found)) >= _TOPIC_SEEDS
+        return is_varied & (F.size(found) >= _TOPIC_SHARE * F.size(words))
+
+    words = F.regexp_extract_all(F.lower(prose_of(html)), F.lit(_LETTERS), 0)
+    return F.when(let(F.lower(html), may_be), let(words, is_dense)).otherwise(False)
+
+
 def _join_on_text(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", measured: str | None = None
 ) -> DataFrame:

@@ -117,6 +117,26 @@ def test_the_longest_fitting_rule_decides(spark, model, either_scale):
     )
 
 
+def test_a_crawl_teaches_names_without_seeds_and_keeps_common_words_whole(spark):
+    gambling = "<p>Play poker and roulette for the jackpot</p>"
+    shady = product(["blackjack", "slots"], ["palace", "royal", "lucky"], "12345")
+    sound = product(["garden", "city", "royal", "lucky"], ["news", "library", "club"], "12345")
+    pages = {"".join(name): gambling for name in shady} | {"slotsblackjack": None}
+    blocked = set(pages)
+    pages |= {"".join(name): PROSE for name in sound} | {"essays": gambling + f" {PROSE}" * 20}
+    pages |= dict.fromkeys(["threads", "alphabets", "oilspills"], "")
+    rows = [(f"http://{name}.com/", html, name) for name, html in pages.items()] * 2
+    crawl = table(spark, "url string, html string, text string", [*rows, (None, gambling, "")])
+    lexicon = url_filter.ranked_words(queries.tokenizer_file(queries.WORD_TOKENIZER))
+    judged = url_filter.judge_crawl(crawl, [], lexicon=lexicon)
+    expected = [(name, "block" if name in blocked else "allow") for name in [*pages, *pages, ""]]
+    assert_same_rows(judged.select("text", "verdict"), expected)
+
+
+def test_an_empty_crawl_has_no_verdicts(spark):
+    assert url_filter.judge_crawl(table(spark, "url string, html string", []), []).collect() == []
+
+
 def test_only_the_shady_hosts_of_the_pages_are_blocked(spark, data_dir):
     unruled = queries.page_url_verdicts(spark, data_dir).where("rule IS NULL")
     is_shady = "host RLIKE 'casino|bets|pills|adult|spam|ads-'"
