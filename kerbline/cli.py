@@ -17,10 +17,11 @@ from kerbline.plans.bulk import FAILED_CHECK, load_exports
 from kerbline.plans.datatable import DATATABLE, read_datatable, rebuild_period
 from kerbline.plans.etl import index_layer, run_etl
 from kerbline.plans.reports import run_all_reports
-from kerbline.plans.serving import NotReadOnlyError, publish_datatable, scan_sql
+from kerbline.plans.serving import NotReadOnlyError, publish_datatable, publish_to_catalog, scan_sql
 from kerbline.queries.catalogue import ready_made_jobs
 from kerbline.schemas import CRASHES, SERVING_SINCE, VIOLATIONS
 from kerbline.session import build_session
+from kerbline.sinks.catalog import NameTakenError
 from kerbline.sinks.compaction import FILE_BYTES, compact_table, unused_folders
 from kerbline.sinks.store import MissingTableError, Store
 from kerbline.sources.database import Database
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("kerbline").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (MissingTableError, MissingColumnsError, NotReadOnlyError) as error:
+    except (MissingTableError, MissingColumnsError, NameTakenError, NotReadOnlyError) as error:
         print(f"kerbline: {error}", file=sys.stderr)
         return 1
 
@@ -114,6 +115,15 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(scan_sql(_spark(options), source, options.statement, options.staging), options.output)
 
 
+def _catalog(options: argparse.Namespace) -> None:
+    """Update the catalog's daily partitions of datatable and, with --staging, of both feeds."""
+    spark = _spark(options)
+    serving = Store(spark, options.serving)
+    staging = Store(spark, options.staging) if options.staging else None
+    for table, days in publish_to_catalog(serving, options.output, staging, options.prefix).items():
+        print(f"{options.prefix}{table}: {len(days)} days written")
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small files of a folder's tables."""
     store = Store(_spark(options), options.folder)
@@ -178,7 +188,9 @@ def _parser() -> argparse.ArgumentParser:
 
     etl, backfill, audit, reports = map(command, (_etl, _backfill, _audit, _reports))
     load, sql, publish, run, _ = map(command, (_load, _sql, _publish, _run, _jobs))
-    compact, unused = map(command, (_compact, _unused))
+    catalog, compact, unused = map(command, (_catalog, _compact, _unused))
+    catalog.add_argument("--output", required=True, help="folder for the catalog tables' files")
+    catalog.add_argument("--prefix", default="", help="put before the names, such as 'roads.'")
     compact.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="the wanted file size")
     load.add_argument("--crash-json", required=True, help="folder of JSON arrays of crashes")
     load.add_argument("--violation-csv", required=True, help="folder of violation CSV files")
@@ -191,7 +203,6 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--end", required=True, help="the day after its last")
     reports.add_argument("--results", required=True, help="folder for the report tables")
     sql.add_argument("statement")
-    sql.add_argument("--staging", help="folder of the staging tables")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="see the jobs command")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
 
@@ -201,12 +212,14 @@ def _parser() -> argparse.ArgumentParser:
         part.add_argument("--boundaries", required=True, help="folder of shapefiles")
         part.add_argument("--layer", required=True, help="the areas' shapefile, without its ending")
         part.add_argument("--name-field", default="community", help="the field that names an area")
+    for part in (sql, catalog):
+        part.add_argument("--staging", help="folder of the staging tables")
     for part in (compact, unused):
         part.add_argument("folder", help="a staging, serving or other folder of tables")
         part.add_argument("tables", nargs="*", help="by default all")
     for part in (etl, audit):
         part.add_argument("--since", default=SERVING_SINCE, help="the cutoff (default %(default)s)")
-    for part in (etl, backfill, audit, publish, *either):
+    for part in (etl, backfill, audit, catalog, publish, *either):
         part.add_argument("--serving", required=part not in either, help="the serving folder")
     for part in (etl, publish, *either):
         part.add_argument("--url", required=part is publish, help="the database's JDBC address")

@@ -1,9 +1,10 @@
-"""Giving the stored serving table to others: by SQL, and as a copy in a relational database."""
+"""Giving the stored serving table to others: by SQL, in the catalog, or in a database."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.plans.datatable import DATATABLE, read_datatable, require_datatable
 from kerbline.schemas import CRASHES, VIOLATIONS
-from kerbline.session import spread, stored
+from kerbline.session import run_together, spread, stored
+from kerbline.sinks.catalog import Day, publish_by_day
 from kerbline.sinks.database import replace_database_table
 from kerbline.sinks.store import MissingTableError, Store
 from kerbline.sources.database import Database, read_query, read_table
@@ -57,6 +59,24 @@ def _require_read_only(spark: SparkSession, statement: str) -> None:
         raise NotReadOnlyError(f"Only read-only statements are run, not {kind}.")
 
 
+def publish_to_catalog(
+    serving: Store, folder: str, staging: Store | None = None, prefix: str = ""
+) -> dict[str, set[Day]]:
+    """Update the catalog's `datatable` and, with `staging`, its `crashes` and `violations`.
+
+    Each is partitioned by its day, `date_r`, and has its files below `folder`. `prefix` goes before
+    the names and may name a database, as in `roads.`. Returns the days written for each table.
+    """
+    stores = {DATATABLE: require_datatable(serving)}
+    if staging:
+        stores |= {feed.name: staging for feed in (CRASHES, VIOLATIONS)}
+    steps = (
+        partial(publish_by_day, store, table, prefix + table, f"{folder}/{table}", "date_r")
+        for table, store in stores.items()
+    )
+    return dict(zip(stores, run_together(serving.spark, *steps)))
+
+
 def read_served(
     spark: SparkSession, source: Store | Database, columns: Sequence[str], table: str = DATATABLE
 ) -> DataFrame:

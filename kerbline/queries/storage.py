@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ from kerbline.plans import serving, versions
 from kerbline.plans.quality import both_feeds
 from kerbline.queries.data import DataFolder, scratch_store
 from kerbline.schemas import CRASHES, VIOLATIONS, Feed
-from kerbline.session import run_together
+from kerbline.session import run_together, scratch_folder
 from kerbline.sinks.clustered import append_date_clustered, read_date_range
 from kerbline.sinks.compaction import compact_table, part_sizes
 from kerbline.sinks.layout import TimeLayout, by_time
@@ -43,6 +44,15 @@ PLACES_AROUND_NEW_YEAR = """
     GROUP BY date_r, crash_place
 """
 
+WEEKEND_NIGHTS = """
+    SELECT trunc(date_r, 'month') AS month, crash_place, count(*) AS crashes,
+           count_if(hour(crash_date) NOT BETWEEN 6 AND 21) AS night_crashes,
+           count_if(injuries_total > 0) AS injury_crashes
+    FROM IDENTIFIER(:served)
+    WHERE weekday(date_r) >= 5
+    GROUP BY ALL
+"""
+
 
 def sink_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crash report as it was first stored by two overlapping batches."""
@@ -89,6 +99,13 @@ def sql_over_date_indexed_tables(spark: SparkSession, data_dir: str) -> DataFram
     return serving.scan_sql(spark, served.folder, PLACES_AROUND_NEW_YEAR, staging.folder)
 
 
+def weekend_crashes_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekend crashes by month and place, from plain SQL that lists no weekday's partition."""
+    served, prefix = DataFolder(spark, data_dir).serving_store(), f"kerbline_{uuid.uuid4().hex}_"
+    (table,) = serving.publish_to_catalog(served, scratch_folder(spark, "catalog"), prefix=prefix)
+    return spark.sql(WEEKEND_NIGHTS, {"served": prefix + table})
+
+
 def compact_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows and files after four loads and two compactions."""
     data, staging = DataFolder(spark, data_dir), scratch_store(spark)

@@ -121,6 +121,11 @@ def test_from_downloads_to_reports(spark, tmp_path, capsys):
     assert cli.main(["sql", "SELECT count(*) n FROM datatable", *folders("serving", "output")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "output"))) == [(6,)]
 
+    catalog = ["catalog", *folders("serving", "staging"), f"--output={tmp_path / 'by-day'}"]
+    assert cli.main([*catalog, "--prefix=default.town_"]) == 0
+    joined = "FROM town_datatable JOIN town_crashes USING (date_r, crash_seq) SELECT count(*)"
+    assert rows_of(spark.sql(joined)) == [(6,)]
+
     stored_inputs = ["--layer=town", *folders("boundaries", "staging", "serving")]
     serving.append("datatable", newest)
     assert cli.main(["audit", *stored_inputs, f"--output={tmp_path / 'audit'}"]) == 0
