@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +15,7 @@ PHRASE_WORDS = 4
 LONGEST_SPAN = 40
 _WINDOW_STEP = 4
 _MARK, _LETTER, _BLANK = range(3)
-_SURROGATES = slice(0xD800, 0xE000)
+_ANY_LETTER = regex.compile(r"[\pL\pM\pN]")
 
 
 class Spans(NamedTuple):
@@ -43,7 +41,7 @@ def read_words(texts: Sequence[str]) -> tuple[Spans, np.ndarray]:
     """The runs of letters and digits in lower case, and which of the gaps hold no space."""
     lowered = [text.lower() for text in texts]
     codes = code_points("\n".join(["", *lowered, ""]))
-    kinds = _kinds().take(codes)
+    kinds = _kinds_of(codes)
     is_letter = kinds == _LETTER
     edges = np.flatnonzero(is_letter[1:] != is_letter[:-1]) + 1
     firsts, pasts = edges[::2], edges[1::2]
@@ -82,16 +80,15 @@ def read_spans(texts: Sequence[str], phrase_words: int = PHRASE_WORDS) -> Spans:
     return Spans(line, *map(np.concatenate, zip(*found)))
 
 
-@cache
-def _kinds() -> np.ndarray:
-    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-    codes[_SURROGATES] = 0
-    every = codes.tobytes().decode("utf-32-le")
-    kinds = np.full(len(every), _MARK, np.uint8)
-    for kind, pattern in ((_LETTER, r"[\pL\pM\pN]+"), (_BLANK, r"\s+")):
-        for run in regex.finditer(pattern, every):
-            kinds[run.start() : run.end()] = kind
-    return kinds
+def _kinds_of(codes: np.ndarray) -> np.ndarray:
+    kinds = np.zeros(codes.max() + 1, np.uint8)
+    kinds[codes] = True
+    present = np.flatnonzero(kinds)
+    kinds[present] = [
+        _LETTER if _ANY_LETTER.match(sign) else _BLANK if sign.isspace() else _MARK
+        for sign in map(chr, present.tolist())
+    ]
+    return kinds.take(codes)
 
 
 def _chains(is_linked: np.ndarray, least_links: int) -> Iterator[tuple[int, int]]:

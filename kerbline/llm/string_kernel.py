@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import combinations
 from typing import NamedTuple
 
@@ -100,13 +99,22 @@ class SubsequenceKernel:
         return Features(rows, keys[is_new], values / np.sqrt(np.bincount(rows, values**2))[rows])
 
 
-@dataclass(frozen=True)
 class KernelMachine:
     """The decision function `sum(coefficient * kernel(word, landmark)) - 1`."""
 
-    kernel: SubsequenceKernel
-    landmarks: Sequence[str] = ()
-    coefficients: Sequence[float] = ()
+    def __init__(
+        self,
+        kernel: SubsequenceKernel,
+        landmarks: Sequence[str] = (),
+        coefficients: Sequence[float] = (),
+    ):
+        self.kernel, self.landmarks, self.coefficients = kernel, landmarks, coefficients
+        weights = pd.Series([], np.zeros(0, np.uint64), float)
+        if landmarks:
+            marks = Features(*map(np.concatenate, zip(*kernel.features(landmarks))))
+            terms = pd.Series(marks.values * np.asarray(coefficients)[marks.words])
+            weights = terms.groupby(marks.keys).sum()
+        self._keys, self._weights = weights.index, np.append(weights.to_numpy(), 0.0)
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """The decision value of each word."""
@@ -119,17 +127,7 @@ class KernelMachine:
 
     def weights_of(self, keys: np.ndarray) -> np.ndarray:
         """What each subsequence adds to the decision value; 0 if no landmark has it."""
-        known, weights = self._collapsed
-        return weights[known.get_indexer(keys)]
-
-    @cached_property
-    def _collapsed(self) -> tuple[pd.Index, np.ndarray]:
-        if not self.landmarks:
-            return pd.Index([], np.uint64), np.zeros(1)
-        marks = Features(*map(np.concatenate, zip(*self.kernel.features(self.landmarks))))
-        terms = pd.Series(marks.values * np.asarray(self.coefficients)[marks.words])
-        weights = terms.groupby(marks.keys).sum()
-        return weights.index, np.append(weights.to_numpy(), 0.0)
+        return self._weights[self._keys.get_indexer(keys)]
 
 
 def fit_machine(

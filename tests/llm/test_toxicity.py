@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from kerbline.llm import queries, toxicity
 from kerbline.llm.span_search import SpanSearch
@@ -74,6 +77,12 @@ def test_the_search_finds_what_rating_every_span_finds(letters):
     assert np.allclose(SpanSearch(machine).highest(spans, len(texts))[0], expected)
 
 
+def test_training_and_scoring_travel_to_a_worker_without_the_package():
+    worker = "import pickle, sys; sys.modules['kerbline'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps([toxicity.label_sentences, toxicity.fit, SpanSearch, read_spans])
+    subprocess.run([sys.executable, "-c", worker], input=task, check=True)
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     rng, texts = random.Random(0), []
