@@ -24,7 +24,8 @@ from kerbline.plans.screening import (
 )
 from kerbline.schemas import CRASHES, VIOLATIONS, Feed
 from kerbline.session import broadcast_if_small, materialize_measured, observed, run_together
-from kerbline.sinks.keyed import index_keys, insert_if_absent
+from kerbline.sinks.compaction import compact_when_due
+from kerbline.sinks.keyed import index_keys, insert_if_absent, key_table
 from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store, Transaction
 from kerbline.sources.files import number_files
@@ -91,6 +92,11 @@ def _ledger(feed: Feed) -> str:
     return f"{feed.name}_ledger"
 
 
+def compact_earlier_loads(store: Store, feed: Feed, table: str) -> None:
+    """Now and then, merge what a feed's loads have added to `table`, its keys and the ledger."""
+    compact_when_due(store, table, key_table(table), _ledger(feed))
+
+
 def record_in_ledger(
     change: Transaction, feed: Feed, intake: Intake, written: DataFrame
 ) -> LoadReport:
@@ -121,6 +127,7 @@ def ingest_crashes(
 
     A file is skipped if it has the content of the ledger entry for its name in `replaced`.
     """
+    compact_earlier_loads(staging, CRASHES, CRASHES.name)
     intake = screen_crash_files(with_file_ids(staging, CRASHES, files), replaced)
     with staging.transaction() as change:
         first = next_arrival(change, CRASHES)
@@ -134,6 +141,7 @@ def ingest_violations(
     staging: Store, files: DataFrame, replaced: DataFrame | None = None, notes: dict | None = None
 ) -> LoadReport:
     """Insert the first entry of each `row_id` that is not staged yet. A rerun inserts nothing."""
+    compact_earlier_loads(staging, VIOLATIONS, VIOLATIONS.name)
     intake, _ = run_together(
         staging.spark,
         lambda: screen_violation_files(with_file_ids(staging, VIOLATIONS, files), replaced),

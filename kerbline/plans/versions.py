@@ -14,6 +14,7 @@ from kerbline.operators.ordering import first_per_key, previous_in_group
 from kerbline.operators.skew import salted_join
 from kerbline.plans.ingest import (
     LoadReport,
+    compact_earlier_loads,
     next_arrival,
     numbered_violations,
     record_in_ledger,
@@ -22,8 +23,9 @@ from kerbline.plans.ingest import (
 from kerbline.plans.screening import screen_violation_files
 from kerbline.schemas import VIOLATIONS
 from kerbline.session import broadcast_if_small, materialize, materialize_measured
+from kerbline.sinks.compaction import compact_when_due
 from kerbline.sinks.key_tables import add_entries
-from kerbline.sinks.keyed import index_keys, insert_if_absent, stored_keys, upsert
+from kerbline.sinks.keyed import index_keys, insert_if_absent, key_table, stored_keys, upsert
 from kerbline.sinks.layout import by_time
 from kerbline.sinks.store import Store, Transaction
 
@@ -38,6 +40,7 @@ _ADDRESS = ["street_no", "street_direction", "street_name"]
 
 def keep_first_reports(store: Store, batch: DataFrame) -> None:
     """Load staged crashes so that each report is stored once, as it first arrived."""
+    _compact_reports(store, FIRST_REPORTS)
     size = batch.count()
     keyed = batch.where(is_filled(_REPORT))
     with store.transaction() as change:
@@ -52,6 +55,7 @@ def merge_current_reports(store: Store, batch: DataFrame) -> None:
     its number of `versions`. Merged arrival numbers are remembered, so batches may repeat, overlap
     or come in any order.
     """
+    _compact_reports(store, CURRENT_REPORTS, _MERGED_ROWS)
     size, layout = batch.count(), by_time(store.spark, "crash_date")
     seen = stored_keys(store, _MERGED_ROWS, batch, "crash_seq", size)
     new = batch.where(is_filled(_REPORT)).join(seen, "crash_seq", "left_anti")
@@ -72,6 +76,11 @@ def merge_current_reports(store: Store, batch: DataFrame) -> None:
         upsert(change, CURRENT_REPORTS, new, _REPORT, size, layout, current_versions)
 
 
+def _compact_reports(store: Store, reports: str, *others: str) -> None:
+    keyed = reports, KEYLESS_CRASHES
+    compact_when_due(store, *keyed, *map(key_table, keyed), *others)
+
+
 def _set_keyless_aside(change: Transaction, batch: DataFrame, size: int) -> None:
     keyless = batch.where(~is_filled(_REPORT))
     insert_if_absent(change, KEYLESS_CRASHES, keyless, "crash_seq", "crash_seq", size)
@@ -88,6 +97,7 @@ def merge_corrected_violations(staging: Store, files: DataFrame) -> LoadReport:
     An entry wins only with a greater `updated_at`, and takes over the arrival number of the row
     that it corrects. Written rows have a `last_change` of 'inserted' or 'updated'.
     """
+    compact_earlier_loads(staging, VIOLATIONS, VIOLATIONS.name)
     intake = screen_violation_files(with_file_ids(staging, VIOLATIONS, files))
     size, layout = intake.record_count, by_time(staging.spark, VIOLATIONS.time)
     index_keys(staging, VIOLATIONS.name, "row_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.text import quoted
 from kerbline.session import hadoop_path, materialize
-from kerbline.sinks.layout import PART, KeyLayout, TimeLayout, by_key, in_parts
+from kerbline.sinks.layout import PART, WRITE, KeyLayout, TimeLayout, by_key, in_parts
 from kerbline.sinks.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
+COMPACT_EVERY = "spark.kerbline.compactEvery"
 FILE_BYTES = 128_000_000
 
 # A part is left alone until its files are on average this many times smaller than wanted, so a
@@ -53,6 +55,19 @@ def compact_table(store: Store, table: str, file_bytes: int = FILE_BYTES) -> lis
     return sorted(rewritten)
 
 
+def compact_when_due(store: Store, *tables: str) -> None:
+    """Compact each table that has had a multiple of the session's `compactEvery` writes.
+
+    A table takes one writer at a time, so nothing else can do this for a stream that keeps running.
+    A load calls this before it starts, so that a failure here leaves nothing of it committed.
+    """
+    every = int(store.spark.conf.get(COMPACT_EVERY, "64"))
+    for table in filter(store.has_table, tables):
+        if every and store.entry(table).last_write % every == 0:
+            is_keys = isinstance(store.layout(table), KeyLayout)
+            (_merge_recent_writes if is_keys else compact_table)(store, table)
+
+
 def unused_folders(store: Store, table: str) -> list[str]:
     """The folders of replaced or never committed rows, for a retention policy to remove.
 
@@ -85,6 +100,24 @@ def _compact_buckets(store: Store, table: str) -> list[int]:
     return [0]
 
 
+def _merge_recent_writes(store: Store, table: str) -> None:
+    """Make one write of a key table's newest, back to the oldest that is not far larger than they.
+
+    So the number of writes, and of times that a key is rewritten, grows with the log of the size.
+    """
+    sizes = sorted(store.files(table).groupBy(WRITE).sum("length").collect())
+    later = sum(size for _, size in sizes)
+    for first, size in sizes[:-1]:
+        later -= size
+        if size <= _SLACK * later:
+            with store.transaction() as change:
+                change.rely_on(table)
+                entries = store.read(table, F.col(WRITE) >= first)
+                layout = replace(store.layout(table), expected_rows=entries.count())
+                change.replace_writes(table, entries, first, layout)
+            return
+
+
 def _rewrite(change: Transaction, table: str, files: dict[int, int]) -> DataFrame:
     """Write each part anew as its number of `files` of equally many rows, through one shuffle.
 

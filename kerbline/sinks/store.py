@@ -238,6 +238,12 @@ class Transaction:
         kept = {part: span for part, span in entry.parts.items() if int(part) not in parts}
         return self._write(table, rows, layout, replace(entry, parts=kept))
 
+    def replace_writes(self, table: str, rows: DataFrame, first: int, layout: Layout) -> DataFrame:
+        """Like `append`, but the rows of the table's writes from `first` on no longer count."""
+        entry = self._entry(table, layout)
+        earlier = [write for write in entry.writes if write < first]
+        return self._write(table, rows, layout, replace(entry, writes=earlier))
+
     def rely_on(self, table: str) -> None:
         """Fail the commit if another writer changes the table from now on, as writes do."""
         self._entry(table, Layout())

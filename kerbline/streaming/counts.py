@@ -20,6 +20,7 @@ from kerbline.plans.cleaning import with_place
 from kerbline.plans.reports import TOP
 from kerbline.schemas import LATE_AFTER_DAYS, SERVING_SINCE
 from kerbline.session import materialize, materialize_measured
+from kerbline.sinks.compaction import compact_when_due
 from kerbline.sinks.key_tables import add_entries, look_up
 from kerbline.sinks.layout import by_time, in_parts
 from kerbline.sinks.store import Store
@@ -75,6 +76,7 @@ def keep_top_crash_places(
     """
 
     def commit_batch(batch: DataFrame, notes: dict) -> None:
+        compact_when_due(store, _REPORT_PLACES)
         newest = first_per_key(batch.where(is_filled(_REPORT)), [_REPORT], F.desc("crash_seq"))
         counts_for = F.when(F.col("crash_date") >= wall_clock(since), F.col("place"))
         arrived, found = materialize_measured(

@@ -9,7 +9,13 @@ from kerbline.functions.times import Moment
 from kerbline.operators.containment import PolygonIndex
 from kerbline.plans.cleaning import clean_crashes
 from kerbline.plans.datatable import locate_crashes
-from kerbline.plans.ingest import crash_rows, ingest_violations, record_in_ledger, with_file_ids
+from kerbline.plans.ingest import (
+    compact_earlier_loads,
+    crash_rows,
+    ingest_violations,
+    record_in_ledger,
+    with_file_ids,
+)
 from kerbline.plans.screening import screen_crash_files
 from kerbline.schemas import CRASHES, SERVING_SINCE
 from kerbline.sinks.layout import by_time
@@ -29,6 +35,7 @@ def load_located_crashes(
     """Append the cleaned, located records of arriving crash files; the ledger lists rejections."""
 
     def commit_batch(batch: DataFrame, notes: dict) -> None:
+        compact_earlier_loads(store, CRASHES, LOCATED_CRASHES)
         intake = screen_crash_files(with_file_ids(store, CRASHES, batch))
         located = locate_crashes(clean_crashes(crash_rows(intake).drop("arrival"), since), areas)
         with store.transaction(notes) as change:

@@ -10,11 +10,13 @@ import pytest
 from kerbline import cli
 from kerbline.queries.storage import compact_staged_loads
 from kerbline.schemas import CRASHES, VIOLATIONS
-from kerbline.sinks.compaction import compact_table, part_sizes
+from kerbline.sinks.compaction import COMPACT_EVERY, compact_table, compact_when_due, part_sizes
+from kerbline.sinks.key_tables import add_entries, look_up
 from kerbline.sinks.layout import by_time, in_parts
 from kerbline.sinks.store import Store
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
+from tests.conftest import TIGHT_LIMITS, configured
 
 JANUARY, MAY = 20230100, 20230500
 
@@ -62,6 +64,25 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, loaded, monkeypat
     assert summary == "t: 2 parts rewritten" and len(unused) == 6
 
 
+def test_recent_keys_are_merged_without_rewriting_the_history(spark, store):
+    def add(start: int, end: int) -> None:
+        with store.transaction() as change:
+            add_entries(change, "keys", spark.range(start, end), "id", end - start)
+
+    add(0, 200_000)
+    history = set(store.read("keys").inputFiles())
+    for start in (200_000, 200_010):
+        add(start, start + 10)
+    for every, writes in (("0", [1, 2, 3]), ("2", [1, 2, 3]), ("3", [1, 4])):
+        with configured(spark, {COMPACT_EVERY: every}):
+            compact_when_due(store, "keys", "absent")
+        assert store.entry("keys").writes == writes
+    assert history < set(store.read("keys").inputFiles())
+    with configured(spark, TIGHT_LIMITS):
+        found = look_up(store, "keys", spark.range(199_990, 200_030), 40)
+    assert_same_rows(found, [(key,) for key in range(199_990, 200_020)])
+
+
 def test_staging_keeps_every_row_through_loads_and_compactions(spark, data_dir):
     months = defaultdict(list)
     for feed in (CRASHES, VIOLATIONS):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from kerbline.operators.containment import PolygonIndex
 from kerbline.plans import ingest
 from kerbline.session import PART_BYTES
+from kerbline.sinks.compaction import COMPACT_EVERY
 from kerbline.sinks.store import Store
 from kerbline.sources.files import watch_text_files
 from kerbline.streaming import bursts, counts, loads, pairs
@@ -87,6 +88,17 @@ def test_a_watched_folder_is_loaded_in_order_of_arrival(spark, store, tmp_path,
     assert_same_rows(staged, [("a", "z.json", 0), ("b", "z.json", 0), ("c", "a.json", 1)])
 
 
+def test_a_running_load_merges_its_own_small_files(spark, store, deliver):
+    with configured(spark, {COMPACT_EVERY: "2"}):
+        for number, keys in enumerate(("ab", "bc", "acd")):
+            files = build.text_files(spark, [build.envelope({"row_id": k} for k in keys)], number)
+            deliver(loads.load_violations, files, stop="after" if number == 2 else None)
+    staged = store.read("violations").select("row_id", "file_id", "entry_seq")
+    assert_same_rows(staged, [("a", 0, 0), ("b", 0, 1), ("c", 1, 3), ("d", 2, 6)])
+    assert_same_rows(ingest.read_ledger(store).select("file_id"), [(0,), (1,), (2,)])
+    assert [store.entry(table).writes for table in store.tables()] == [[3, 4]] * 3
+
+
 def test_old_days_are_corrected(spark, store, deliver, town):
     on_time = {"crash_date": "2024-05-30", "injuries_total": 2} | spot(7, 3)
     late = {"crash_date": "2020-01-01"}
