@@ -27,8 +27,9 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 from kerbline.llm.arrays import list_array, offsets_of, release_memory, text_slices
 from kerbline.llm.frames import boxed, let, unboxed
 
-# The word pattern that goes with the GPT-2 family of rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The word pattern that goes with the GPT-2 family of rank files. Letters, the commonest case, are
+# tried first, which changes no match.
+SPLIT_PATTERN = r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The letters and digits that Unicode 17 and 18 added. Words are split by Unicode 16, as tiktoken
 # splits them, whichever of these versions the regex module knows.
@@ -49,6 +50,9 @@ _BLOCK_BYTES = 32 * 2**20
 _BLOCK_WORDS = 500_000
 # The fold takes quadratic time, so a heap makes the same merges in the rare words beyond this.
 _LONGEST_FOLDED_WORD = 256
+# A position in such a word and a rank share the 31 bits of a positive integer.
+_POSITION_BITS = (_LONGEST_FOLDED_WORD + 1).bit_length()
+_NO_RANK = 2 ** (31 - _POSITION_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must hold all 256 single bytes.")
+        if not all(0 <= rank < _NO_RANK for rank in self.ranks.values()):
+            raise ValueError(f"Ranks must be from 0 to {_NO_RANK - 1}.")
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -100,9 +106,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep_text: bool = True) -> D
     )
 
     def word_ids(ranks: Column) -> Column:
-        return F.zip_with(
-            "words", "long_word_ids", lambda word, ids: F.coalesce(ids, _fold_merges(word, ranks))
-        )
+        fold = partial(_fold_merges, ranks=ranks, bucket_mask=_bucket_mask(vocabulary.ranks))
+        return F.zip_with("words", "long_word_ids", lambda word, ids: F.coalesce(ids, fold(word)))
 
     def encoded_texts(ids: Column) -> Column:
         def encoded(text: Column) -> Column:
@@ -139,66 +144,73 @@ def _concatenate(token_ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.array_join(found.cast("array<string>"), "").cast("binary")
 
 
+def _bucket_mask(ranks: dict[bytes, int]) -> int:
+    """The bits of a piece's CRC that choose its bucket, for one or two pieces in each."""
+    return 2 ** (len(ranks).bit_length() - 1) - 1
+
+
 def _rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal, keyed by each piece's hex digits.
+    """The ranks as a literal, keyed by the pieces.
 
-    Spark searches a map from end to end, so the literal is a hash table of many tiny maps.
+    Spark searches a map from end to end, so the literal is a hash table of many tiny maps. It
+    travels as text, which a task parses faster than it would deserialize the maps.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(len(ranks) // 2)]
+    mask = _bucket_mask(ranks)
+    buckets: list[list[dict]] = [[] for _ in range(mask + 1)]
     for piece, rank in ranks.items():
-        digits = piece.hex().upper()
-        buckets[zlib.crc32(digits.encode()) % len(buckets)][digits] = rank
-    literal = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
-    return literal.cast("array<map<binary, int>>")
+        buckets[zlib.crc32(piece) & mask].append({"k": base64.b64encode(piece).decode(), "v": rank})
+
+    def parsed(text: Column) -> Column:
+        entries = F.from_json(text, "array<array<struct<k: binary, v: int>>>")
+        return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
 
+    return let(F.lit(json.dumps(buckets, separators=(",", ":"))), parsed)
 
-def _fold_merges(word: Column, ranks: Column) -> Column:
+
+def _fold_merges(word: Column, ranks: Column, bucket_mask: int) -> Column:
     """The ids of one word.
 
-    The state is the `cuts` between the pieces, and as `pairs` one number for each two neighbours:
-    their rank when joined, then their index. The least names the leftmost pair of lowest rank. A
-    step removes the cut in that pair and ranks the two new pairs.
+    Spark copies the state at every step, so it is one array with an integer for each cut between
+    pieces and for both ends: the rank of the pair across the cut, then its position. The least is
+    in the leftmost pair of lowest rank. A step removes it, and ranks the cuts on both sides anew.
     """
+    size = F.length(word)
 
-    def rank_of(piece: Column) -> Column:
-        return ranks[(F.crc32(piece) % F.size(ranks)).cast("int")][piece]
+    def position_of(cut: Column) -> Column:
+        return cut.bitwiseAND(2**_POSITION_BITS - 1)
 
-    def ids_of(digits: Column) -> Column:
-        def rank_between(start: Column, end: Column) -> Column:
-            return let(F.substring(digits, start + 1, end - start), rank_of)
+    def rank_of(piece: Column) -> Column:
+        return ranks[F.crc32(piece).bitwiseAND(bucket_mask)][piece]
 
-        def pair(start: Column, end: Column, index: Column) -> Column:
-            return rank_between(start, end) * _LONGEST_FOLDED_WORD + index
+    def rank_between(cut: Column, later: Column) -> Column:
+        return let(F.substring(word, position_of(cut), position_of(later - cut)), rank_of)
 
-        def merge_at(state: Column, at: Column) -> Column:
-            cuts, pairs = state["cuts"], state["pairs"]
+    def ranked(position: Column, rank: Column) -> Column:
+        return F.shiftleft(F.coalesce(rank, F.lit(_NO_RANK)), _POSITION_BITS).bitwiseOR(position)
 
-            def reranked(old: Column, index: Column) -> Column:
-                untouched = F.when(index > at, old - 1).when(index < at - 1, old)
-                return untouched.otherwise(pair(cuts[index], cuts[index + 3], index))
+    def cut_after(count: Column) -> Column:
+        rank = let(F.substring(word, count, 2), rank_of)
+        return ranked(count + 1, F.when((count > 0) & (count < size), rank))
 
-            new_pairs = F.transform(F.filter(pairs, lambda _, index: index != at), reranked)
-            new_cuts = F.array_remove(cuts, cuts[at + 1])
-            return F.struct(new_cuts.alias("cuts"), new_pairs.alias("pairs"))
+    def merge_at(cuts: Column, best: Column) -> Column:
+        def reranked(cut: Column, index: Column) -> Column:
+            is_beside = (cuts[index] == best) | (cuts[index + 1] == best)
+            rank = rank_between(F.get(cuts, index - 1), F.get(cuts, index + 2))
+            return F.call_function("if", is_beside, ranked(position_of(cut), rank), cut)
 
-        def step(state: Column, _: Column) -> Column:
-            best = F.array_min(state["pairs"]) % _LONGEST_FOLDED_WORD
-            return let(best, lambda at: F.when(at.isNull(), state).otherwise(merge_at(state, at)))
+        merged = F.transform(F.array_remove(cuts, best), reranked)
+        return F.call_function("if", best < _NO_RANK << _POSITION_BITS, merged, cuts)
 
-        def finish(state: Column) -> Column:
-            cuts = state["cuts"]
-            starts = F.slice(cuts, 1, F.size(cuts) - 1)
-            return F.transform(starts, lambda start, index: rank_between(start, cuts[index + 1]))
+    def step(cuts: Column, _: Column) -> Column:
+        return let(F.array_min(cuts), lambda best: merge_at(cuts, best))
 
-        gaps = F.array_repeat(F.lit(0), F.length(word) - 1)
-        single_bytes = F.struct(
-            F.sequence(F.lit(0), F.length(digits), F.lit(2)).alias("cuts"),
-            F.transform(gaps, lambda _, at: pair(2 * at, 2 * at + 4, at)).alias("pairs"),
-        )
-        whole, merged = rank_of(digits), F.aggregate(gaps, single_bytes, step, finish)
-        return F.when(whole.isNull(), merged).otherwise(F.array(whole))
+    def ids_of(cuts: Column) -> Column:
+        ends = F.array_remove(cuts, cuts[0])
+        return F.transform(ends, lambda end, index: rank_between(cuts[index], end))
 
-    return let(F.hex(word).cast("binary"), ids_of)
+    single_bytes = F.transform(F.array_repeat(F.lit(0), size + 1), lambda _, at: cut_after(at))
+    folded = F.aggregate(F.array_repeat(F.lit(0), size - 1), single_bytes, step, ids_of)
+    return F.when(rank_of(word).isNull(), folded).otherwise(F.array(rank_of(word)))
 
 
 class _Block:

@@ -17,6 +17,8 @@ from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of
 
+GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="module")
 def vocabulary() -> byte_bpe.Vocabulary:
@@ -25,7 +27,7 @@ def vocabulary() -> byte_bpe.Vocabulary:
 
 def library_encoder(vocabulary: byte_bpe.Vocabulary):
     return tiktoken.Encoding(
-        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "test", pat_str=GPT2_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     ).encode_ordinary
 
 
