@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, with multi-index hashing.
 
-All vectors are dealt by id into shards of bounded size, so copies of one vector cannot crowd a
-task, and the queries visit each shard in blocks. There, binary codes find every row within a
-Hamming radius of a query, and those rows are ranked by their exact products. Each band of like
-norms has its own index and radius, so a few long vectors do not widen the search among the others.
+The vectors are cut by direction into shards of bounded size, and each query goes only to those that
+can hold one of its neighbours. There, binary codes find every row within a Hamming radius of the
+query, and those rows are ranked by their exact products. Each band of like norms has its own index
+and radius, so a few long vectors do not widen the search among the others.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import run_starts
 from kerbline.llm.hamming_index import HammingIndex, learn_rotation
-from kerbline.operators.skew import salted_join
-from kerbline.session import materialize_measured
+from kerbline.llm.vector_routing import in_blocks, matrix_of, route
 
 _FOUND = "query_id long, vec_id long, score double"
 _NORM_RATIO = 1.25
@@ -34,6 +32,7 @@ def nearest_neighbours(
     bits: int = 128,
     sample_rows: int = 4000,
     shard_values: int = 2**21,
+    max_cells: int = 4096,
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` largest inner products.
 
@@ -41,7 +40,9 @@ def nearest_neighbours(
     if there are fewer than `k`, and breaks ties by the smaller id. Its radius grows until a row as
     good as its kth would lie inside with a probability of about `recall`. A shard learns its
     codes from at most `sample_rows` of its rows, and indexes every row. It holds about
-    `shard_values` numbers, and so does a block of queries.
+    `shard_values` numbers, and so does a block of queries. The queries are routed by at most
+    `max_cells` centres for each length, fitted on about eight sampled rows each. Where the vectors
+    form no clusters, or more than that, a query visits most shards.
 
     A row takes no part if its id is null, or its vector is null, zero, or holds a null or
     non-finite number. A query meets the rows of its own length. Of such rows that share an id, one
@@ -50,35 +51,19 @@ def nearest_neighbours(
     vectors, queries, spread = _usable(vectors), _usable(queries), NormalDist().inv_cdf(recall)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
 
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("length").agg(F.expr(f"ceil(sum(length) / {shard_values}) AS {name}"))
-
-    grid = parts(vectors, "shards").join(parts(queries, "blocks"), "length")
-    grid, found = materialize_measured(
-        grid.withColumn("blocks", F.expr(f"greatest(blocks, ceil({cores} / shards))")),
-        lengths="count(*)",
-        tasks="nvl(sum(shards * blocks), 1)",
-    )
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(shard) and len(block):
-            sample = _matrix(shard.take(np.argsort(shard["draw"].to_numpy())[:sample_rows]))[1]
-            index = _Shard(*_matrix(shard), learn_rotation(sample, bits), spread)
-            found += [index.search(*query, k) for query in zip(*_matrix(block))]
+            ids, rows = _ids_and_vectors(shard.sort_by("draw"))
+            index = _Shard(ids, rows, learn_rotation(rows[:sample_rows], bits), spread)
+            found += [index.search(*query, k) for query in zip(*_ids_and_vectors(block))]
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    def dealt(rows: DataFrame, own: str, other: str):
-        rows = salted_join(rows, grid, ["length"], lookup_rows=found["lengths"]).selectExpr(
-            *rows.columns,
-            f"pmod(hash(vec_id), {own}s) AS {own}",
-            f"explode(sequence(0, {other}s - 1)) AS {other}",
-        )
-        task = ["length", "shard", "block"]
-        return rows.repartition(4 * found["tasks"], *task).groupBy(task)
-
-    by_shard, by_block = dealt(vectors, "shard", "block"), dealt(queries, "block", "shard")
-    return _ranked(by_shard.cogroup(by_block).applyInArrow(search, _FOUND), k)
+    # One of a query's best rows may be its own.
+    routes = route(vectors, queries, k + 1, shard_values, max_cells)
+    blocks = math.ceil(cores / routes.shards)
+    meetings = in_blocks(routes.visits, routes.vectors, ["length", "shard"], shard_values, blocks)
+    return _ranked(meetings.applyInArrow(search, _FOUND), k)
 
 
 class _Band:
@@ -145,12 +130,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and one vector for each in double precision."""
-    rows = rows.sort_by([("vec_id", "ascending"), ("draw", "ascending")])
-    rows = rows.filter(run_starts(rows["vec_id"].to_numpy()))
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), matrix_of(rows["embedding"])
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from kerbline.llm import queries
 from kerbline.llm.hamming_index import HammingIndex, learn_rotation
-from kerbline.llm.neighbours import _Shard, nearest_neighbours
+from kerbline.llm.neighbours import _Shard, _usable, nearest_neighbours
+from kerbline.llm.vector_routing import route
+from kerbline.session import run_together
 from tests import brute_force
 from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
@@ -62,6 +66,37 @@ def test_recall_over_many_shards_of_unequal_and_offset_vectors(spark):
     assert recall_of(rows_of(found), dict(enumerate(points.tolist())), 10) >= 0.95
 
 
+def clustered(clusters: int) -> np.ndarray:
+    """A hundred vectors of unequal norms around each of some directions."""
+    rng, count = np.random.default_rng(0), 100 * clusters
+    points = rng.normal(size=(clusters, 32))[np.arange(count) // 100]
+    points += rng.normal(size=(count, 32)) / 8
+    return points / np.linalg.norm(points, axis=1)[:, None] * rng.uniform(0.9, 1.1, (count, 1))
+
+
+def routed(spark, points: np.ndarray) -> tuple[int, Counter]:
+    """The number of visits and the shards' sizes. No query may miss a shard of its ten best."""
+    vectors = _usable(table(spark, SCHEMA, enumerate(points.tolist())))
+    routes = route(vectors, vectors.where("vec_id % 20 = 0"), 10, 500 * 32, 4096)
+    shard_of = dict(rows_of(routes.vectors.select("vec_id", "shard")))
+    visits = Counter(rows_of(routes.visits.select("vec_id", "shard")))
+    assert len(shard_of) == len(points) and set(visits.values()) == {1}
+    for query in range(0, len(points), 20):
+        best = np.argsort(-points @ points[query], kind="stable")[:10]
+        assert all((query, shard_of[row]) in visits for row in best)
+    return len(visits), Counter(shard_of.values())
+
+
+def test_routing_loses_nothing_grows_in_proportion_and_splits_copies(spark):
+    crowded = clustered(30)
+    crowded[::3], crowded[1] = crowded[0], 10 * crowded[1]
+    (few, _), (many, shards), (_, with_copies) = run_together(
+        spark, *(partial(routed, spark, rows) for rows in (clustered(20), clustered(80), crowded))
+    )
+    assert len(shards) == 16 and many < 5 * few and many < 2 * 400
+    assert max(with_copies.values()) < 600
+
+
 def test_each_length_is_searched_by_itself(spark):
     vectors = table(spark, SCHEMA, enumerate([[1, 0], [2, 0], [3, 0], [1, 1, 1], [0, 0, 2], [7]]))
     expected = [(0, 1, 2, 3.0), (1, 1, 2, 6.0), (2, 1, 1, 6.0), (3, 1, 4, 2.0), (4, 1, 3, 2.0)]
@@ -93,3 +128,13 @@ def test_odd_rows_and_ties(spark):
     vectors = table(spark, SCHEMA, [*rows, *enumerate(unusable, 10)]).selectExpr("*", "'x' shard")
     found = nearest_neighbours(vectors, vectors.where("vec_id NOT IN (2, 3, 4)"), 20)
     assert_same_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 4, -1.0)])
+
+
+def test_an_empty_table_on_either_side_gives_no_rows(spark):
+    some, none = table(spark, SCHEMA, [(0, [1, 0]), (1, [-1, 0])]), table(spark, SCHEMA, [])
+
+    def found(vectors, asked) -> list:
+        return nearest_neighbours(vectors, asked, 3).collect()
+
+    cases = [(some, none), (none, some), (none, none)]
+    assert not any(run_together(spark, *(partial(found, *case) for case in cases)))
