@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import coerce_float
 from kerbline.functions.text import is_filled, quoted, text_literal
 from kerbline.operators.components import connected_components
+from kerbline.operators.membership import split_by_keys
 from kerbline.operators.ordering import first_per_key, previous_in_group
 from kerbline.operators.skew import salted_join
 from kerbline.plans.ingest import (
@@ -53,21 +54,31 @@ def merge_current_reports(store: Store, batch: DataFrame) -> None:
 
     The row with the highest `crash_seq` wins whole, and also carries the report's `first_seq` and
     its number of `versions`. Merged arrival numbers are remembered, so batches may repeat, overlap
-    or come in any order.
+    or come in any order. Versions are counted on the ids alone, and whole rows are brought together
+    only for the reports that have several.
     """
     _compact_reports(store, CURRENT_REPORTS, _MERGED_ROWS)
     size, layout = batch.count(), by_time(store.spark, "crash_date")
-    seen = stored_keys(store, _MERGED_ROWS, batch, "crash_seq", size)
-    new = batch.where(is_filled(_REPORT)).join(seen, "crash_seq", "left_anti")
+    new = batch.where(is_filled(_REPORT))
+    if store.has_table(_MERGED_ROWS):
+        seen = stored_keys(store, _MERGED_ROWS, batch, "crash_seq", size)
+        seen, overlap = materialize_measured(seen, arrivals="count(*)")
+        _, new = split_by_keys(new, seen, "crash_seq", overlap["arrivals"])
     new = new.selectExpr("*", "crash_seq AS first_seq", "1L AS versions")
 
     def current_versions(stored: DataFrame) -> DataFrame:
         contenders = new.unionByName(stored, allowMissingColumns=True)
         history = contenders.groupBy(_REPORT).agg(
-            F.expr("min(first_seq) AS first_seq"), F.expr("sum(versions) AS versions")
+            F.expr("min(first_seq) AS first_seq"),
+            F.expr("sum(versions) AS versions"),
+            F.expr("count(*) AS _contenders"),
         )
-        rows = contenders.drop("first_seq", "versions")
-        return first_per_key(rows, [_REPORT], F.desc("crash_seq")).join(history, _REPORT)
+        contested = history.where("_contenders > 1").drop("_contenders")
+        contested, found = materialize_measured(contested, reports="count(*)")
+        rivals, sole = split_by_keys(contenders, contested, _REPORT, found["reports"])
+        latest = first_per_key(rivals.drop("first_seq", "versions"), [_REPORT], F.desc("crash_seq"))
+        winners = latest.join(broadcast_if_small(contested, found["reports"]), _REPORT)
+        return winners.unionByName(sole)
 
     with store.transaction() as change:
         merged = new.select("crash_seq")

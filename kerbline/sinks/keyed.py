@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from kerbline.functions.text import quoted
+from kerbline.operators.membership import split_by_keys
 from kerbline.operators.ordering import first_per_key
 from kerbline.session import broadcast_if_small, materialize_measured
 from kerbline.sinks.key_tables import add_entries, look_up
@@ -79,39 +80,47 @@ def upsert(
 
     The rows are `batch`, which has no null keys and at most `size` rows, or else what `resolve`
     makes of the stored rows of its keys. Only parts that have or gain such a key are rewritten.
+    Their rows are compared with just the keys that the key table knows, however large the batch.
     """
     store = change.store
     index_keys(store, table, key)
     change.rely_on(table)
     layout = store.layout(table, layout)
     if not store.has_table(table):
-        rows = change.append(table, resolve(batch.limit(0)) if resolve else batch, layout)
+        rows = resolve(batch.limit(0)) if resolve else batch
+        rows = change.append(table, layout.gather_evenly(rows, key), layout)
         _add_keys(change, table, rows, key, size, layout)
     else:
-        stored, parts = store.scan(table), _parts_holding(store, table, batch, key, size)
+        stored = store.scan(table)
+        known, matches, parts = _known_keys(store, table, batch, key, size)
 
-        def held(parts: set[int], keys: DataFrame, how: str) -> DataFrame:
-            rows = stored.where(in_parts(parts)).drop(WRITE, PART)
-            return rows.join(broadcast_if_small(keys.select(key), size), key, how).to(rows.schema)
+        def split(parts: set[int], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+            held = stored.where(in_parts(parts)).drop(WRITE, PART)
+            return split_by_keys(held, keys, key, matches)
 
+        matched, _ = split(parts, known)
         rows, found = materialize_measured(
-            resolve(held(parts, batch, "left_semi")) if resolve else batch,
-            parts=f"collect_set({layout.part})",
+            resolve(matched) if resolve else batch, parts=f"collect_set({layout.part})"
         )
         _add_keys(change, table, rows, key, size, layout)
         parts = parts.union(found["parts"]) if found["parts"] else set()
-        both = held(parts, rows, "left_anti").unionByName(rows, allowMissingColumns=True)
-        change.replace_parts(table, both, parts)
+        replaced, _ = split_by_keys(rows.select(key), known, key, matches)
+        _, kept = split(parts, replaced.distinct())
+        both = kept.unionByName(rows, allowMissingColumns=True)
+        change.replace_parts(table, layout.gather_evenly(both, key), parts, layout)
     change.vouch(table, indexed=key)
     return rows
 
 
-def _parts_holding(store: Store, table: str, batch: DataFrame, key: str, size: int) -> set[int]:
-    """The parts that now hold any key of the batch, by each key's newest entries."""
+def _known_keys(
+    store: Store, table: str, batch: DataFrame, key: str, size: int
+) -> tuple[DataFrame, int, set[int]]:
+    """The newest entries of the batch's keys, their number, and the parts that now hold them."""
     entries = look_up(store, key_table(table), batch, size)
-    age = f"rank() OVER (PARTITION BY {quoted(key)} ORDER BY _version DESC) AS age"
-    newest = entries.selectExpr("_part", age).where("age = 1")
-    return set(newest.selectExpr("collect_set(_part)").first()[0])
+    age = f"rank() OVER (PARTITION BY {quoted(key)} ORDER BY _version DESC) AS _age"
+    newest = entries.selectExpr(quoted(key), "_part", age).where("_age = 1").drop("_age")
+    newest, found = materialize_measured(newest, matches="count(*)", parts="collect_set(_part)")
+    return newest, found["matches"], set(found["parts"])
 
 
 def _add_keys(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import quoted
+from kerbline.session import task_rows
 
 TIME_GRAIN = "spark.kerbline.timeGrain"
 KEY_BUCKETS = "spark.kerbline.keyBuckets"
@@ -46,6 +48,10 @@ class Layout:
         """Add the part. Marked rows are written from the tasks that hold them."""
         return rows.withColumn(PART, F.expr(self.part))
 
+    def gather_evenly(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Prepare rows for a write whose tasks stay small. `row_id` should tell the rows apart."""
+        return rows
+
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write rows to an empty folder, with a partition folder for each of their parts."""
         rows.drop(PART).write.parquet(f"{folder}/{PART}=0")
@@ -81,6 +87,20 @@ class TimeLayout(Layout):
         """Mark rows and bring each part together, in as many tasks as its size calls for."""
         return self.mark(rows).hint("rebalance", PART)
 
+    def gather_evenly(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """`gather`, after a pass over the times that finds the parts with too many rows for a task.
+
+        Those are cut into slices by `row_id`. Spark itself never splits what one task sends to a
+        part, which in a load that comes in date order is all that the task has read.
+        """
+        limit, marked = task_rows(rows.sparkSession), self.mark(rows)
+        large = marked.groupBy(PART).count().where(f"count > {limit}").collect()
+        if not large:
+            return self.gather(rows)
+        slices = ", ".join(f"{part}, {math.ceil(size / limit)}" for part, size in large)
+        number = F.expr(f"pmod(xxhash64({quoted(row_id)}), nvl(map({slices})[{PART}], 1))")
+        return marked.withColumn("_slice", number).hint("rebalance", PART, "_slice").drop("_slice")
+
     def write(self, rows: DataFrame, folder: str) -> None:
         (rows if PART in rows.columns else self.gather(rows)).write.parquet(folder, "append", PART)
 

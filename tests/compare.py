@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -111,3 +112,18 @@ def plans_run_by(spark: SparkSession, step: Callable[[], object]) -> list[str]:
     before = max((run.executionId() for run in recorded()), default=-1)
     step()
     return [run.physicalPlanDescription() for run in recorded() if run.executionId() > before]
+
+
+def bytes_shuffled_by(spark: SparkSession, step: Callable[[], object]) -> int:
+    """The bytes that `step` writes to shuffles, from Spark's own record of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        step()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, record = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(record.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
