@@ -122,9 +122,9 @@ def _load_and_compact(staging: Store, feed: Feed, rows: DataFrame) -> DataFrame:
     started = ["true", *(f"load_date >= DATE '{start}'" for start in LOAD_STARTS), "false"]
     *earlier, last = (rows.where(f"{this} AND NOT {then}") for this, then in pairwise(started))
     for load in earlier:
-        staging.append(feed.name, load, layout)
+        staging.append(feed.name, layout.gather_evenly(load, feed.seq), layout)
     compact_table(staging, feed.name)
-    staging.append(feed.name, last, layout)
+    staging.append(feed.name, layout.gather_evenly(last, feed.seq), layout)
     month = f"{layout.span()[0]} AS event_month"
     before = part_sizes(staging, feed.name).selectExpr(month, "files AS files_before")
     compact_table(staging, feed.name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import replace
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,9 @@ FILE_BYTES = 128_000_000
 # large part is not rewritten for every few late rows.
 _SLACK = 4
 
+# Each part that is merged without a shuffle adds a scan to the plan, so their number is limited.
+_MAX_SCANS = 64
+
 
 def part_sizes(store: Store, table: str) -> DataFrame:
     """Each part of a table with the number of its data `files` and their `bytes`."""
@@ -43,6 +47,7 @@ def compact_table(store: Store, table: str, file_bytes: int = FILE_BYTES) -> lis
     rewritten: set[int] = set()
     # Merged files can be far smaller than the tiny ones were together, which takes another turn.
     while crowded := part_sizes(store, table).where(_has_too_many_files(file_bytes)).collect():
+        crowded.sort(key=lambda row: row.bytes, reverse=True)
         wanted = {row[PART]: math.ceil(row.bytes / file_bytes) for row in crowded}
         files_before = sum(row.files for row in crowded)
         with store.transaction() as change:
@@ -119,17 +124,33 @@ def _merge_recent_writes(store: Store, table: str) -> None:
 
 
 def _rewrite(change: Transaction, table: str, files: dict[int, int]) -> DataFrame:
-    """Write each part anew as its number of `files` of equally many rows, through one shuffle.
+    """Write each part anew as its number of `files`, where the largest parts come first.
 
-    A row's file follows from how many rows of its part are dated earlier. The rows of one day are
-    dealt out by where they were stored, so a busy day fills several files.
+    Every new file has a task of its own. If it is a part's only file, that task reads the part's
+    compressed files itself, which is several times less than a shuffle would bring it.
     """
     change.rely_on(table)
-    layout = change.store.layout(table)
+    layout, rows = change.store.layout(table), change.store.scan(table)
     order = [quoted(layout.time)] if isinstance(layout, TimeLayout) else []
+    columns = [*map(quoted, change.store.schema(table).names), PART]
+    whole = [part for part, count in files.items() if count == 1][:_MAX_SCANS]
+    shares = [rows.where(in_parts([part])).coalesce(1) for part in whole]
+    if others := {part: count for part, count in files.items() if part not in whole}:
+        shares.append(_deal_to_files(rows, others, order))
+    # Spark runs a union of single partitions as one task. A scan of no files keeps them apart.
+    shares.append(rows.where(f"{WRITE} < 0"))
+    merged = reduce(DataFrame.union, (share.selectExpr(*columns) for share in shares))
+    return change.replace_parts(table, merged.sortWithinPartitions(PART, *order), files, layout)
+
+
+def _deal_to_files(scan: DataFrame, files: dict[int, int], order: list[str]) -> DataFrame:
+    """Shuffle each part to as many partitions of equally many rows as it is to have `files`.
+
+    A row's file follows from how many rows of its part are dated earlier. The rows of one day are
+    dealt out by where they were stored, so a busy day fills several files.
+    """
     rows = (
-        change.store.scan(table)
-        .where(in_parts(files))
+        scan.where(in_parts(files))
         .withColumn("_lot", F.expr("xxhash64(_metadata.file_path, _metadata.row_index)"))
         .withColumn("_day", F.expr(f"nvl(unix_date(date({order[0]})), 0)" if order else "0"))
     )
@@ -143,9 +164,5 @@ def _rewrite(change: Transaction, table: str, files: dict[int, int]) -> DataFram
         .selectExpr("*", f"sum(_size) OVER (PARTITION BY {PART}) AS _total")
     )
     file_no = F.expr("int(_first_file + (_earlier + pmod(_lot, _size)) * _files div _total)")
-    dealt = (
-        rows.join(F.broadcast(days), [PART, "_day"])  # At most one row per calendar day.
-        .repartitionById(sum(files.values()), file_no)
-        .selectExpr(*map(quoted, change.store.schema(table).names), PART)
-    )
-    return change.replace_parts(table, dealt.sortWithinPartitions(PART, *order), files, layout)
+    dated = rows.join(F.broadcast(days), [PART, "_day"])  # At most one row per calendar day.
+    return dated.repartitionById(sum(files.values()), file_no)

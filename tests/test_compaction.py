@@ -15,7 +15,7 @@ from kerbline.sinks.key_tables import add_entries, look_up
 from kerbline.sinks.layout import by_time, in_parts
 from kerbline.sinks.store import Store
 from tests import brute_force as brute
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, bytes_shuffled_by, rows_of
 from tests.conftest import TIGHT_LIMITS, configured
 
 JANUARY, MAY = 20230100, 20230500
@@ -50,6 +50,18 @@ def test_crowded_months_become_even_files_in_date_order(loaded):
     assert compact_table(loaded, "t", january_bytes // 4 + 1) == [] and loaded.version() == version
 
 
+def test_months_that_fit_one_file_are_merged_without_a_shuffle_each_by_its_own_task(spark, loaded):
+    rows = rows_of(loaded.read("t"))
+    january_bytes = part_sizes(loaded, "t").where(in_parts([JANUARY])).first().bytes
+    assert bytes_shuffled_by(spark, lambda: compact_table(loaded, "t")) < january_bytes / 100
+    assert_same_rows(loaded.read("t"), rows)
+
+    undated, january = loaded.files("t").where(in_parts([0, JANUARY])).orderBy("length").collect()
+    assert len({file.path.rpartition("/part-")[2][:5] for file in (undated, january)}) == 2
+    days = pq.ParquetFile(january.path.removeprefix("file:")).read()["day"].to_pylist()
+    assert days == sorted(days)
+
+
 def test_a_stopped_compaction_loses_and_doubles_nothing(spark, loaded, monkeypatch, capsys):
     def stop(*_):
         raise InterruptedError
