@@ -2,7 +2,8 @@
 
 The merges are a fold over the bytes of a word, which looks ranks up in a literal map. Texts are
 gathered into blocks within their task, each as its distinct words and the texts' numbers for them.
-Spark folds each of those words once and sets the ids end to end. Nothing is shuffled.
+Spark folds each of those words once, starting with the bytes that are sure to pair up already
+joined. It then sets the ids end to end, for one part of the texts at a time. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -24,12 +25,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from kerbline.llm.arrays import list_array, offsets_of, release_memory, text_slices
+from kerbline.llm.arrays import (
+    list_array,
+    offsets_of,
+    ranges,
+    release_memory,
+    run_starts,
+    text_slices,
+)
 from kerbline.llm.frames import boxed, let, unboxed
 
 # The word pattern that goes with the GPT-2 family of rank files. Letters, the commonest case, are
 # tried first, which changes no match.
 SPLIT_PATTERN = r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+# The kinds of character that the pattern tells apart, numbered as these groups are.
+_KINDS = r"(\s)|(\p{L})|(\p{N})|(.)"
+_WHITE_SPACE = 1
 
 # The letters and digits that Unicode 17 and 18 added. Words are split by Unicode 16, as tiktoken
 # splits them, whichever of these versions the regex module knows.
@@ -48,11 +60,15 @@ _NO_LETTER = "\ue000"
 
 _BLOCK_BYTES = 32 * 2**20
 _BLOCK_WORDS = 500_000
+# Spark holds each id of a part as an object, and copies the ids of the block's words for each part.
+_PART_WORDS = 250_000
+_WORDS_CUT_AT_ONCE = 8192
 # The fold takes quadratic time, so a heap makes the same merges in the rare words beyond this.
 _LONGEST_FOLDED_WORD = 256
 # A position in such a word and a rank share the 31 bits of a positive integer.
 _POSITION_BITS = (_LONGEST_FOLDED_WORD + 1).bit_length()
 _NO_RANK = 2 ** (31 - _POSITION_BITS) - 1
+_NO_BOUND = 2 * _NO_RANK
 
 
 @dataclass(frozen=True)
@@ -76,7 +92,10 @@ class Vocabulary:
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """The matches of the pattern in each text; none in null."""
-        pattern, texts = regex.compile(self.pattern), texts.fill_null("")
+        texts = texts.fill_null("")
+        if self.pattern == SPLIT_PATTERN:
+            return _split_by_kinds(texts.to_pylist())
+        pattern = regex.compile(self.pattern)
 
         def without_later_letters(text: str) -> list[str]:
             matches = pattern.finditer(regex.sub(_LATER_LETTER, _NO_LETTER, text))
@@ -98,27 +117,33 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep_text: bool = True) -> D
     if not keep_text:
         rows = rows.select(F.col("row").dropFields("text").alias("row"), "row.text")
     numbers = ArrayType(IntegerType())
+    part = ArrayType(StructType([rows.schema["row"]]).add("word_nos", numbers))
     block = (
         StructType()
-        .add("texts", ArrayType(StructType([rows.schema["row"]]).add("word_nos", numbers)))
+        .add("parts", ArrayType(part))
         .add("words", ArrayType(BinaryType()))
+        .add("cuts", ArrayType(numbers))
         .add("long_word_ids", ArrayType(numbers))
     )
 
     def word_ids(ranks: Column) -> Column:
-        fold = partial(_fold_merges, ranks=ranks, bucket_mask=_bucket_mask(vocabulary.ranks))
-        return F.zip_with("words", "long_word_ids", lambda word, ids: F.coalesce(ids, fold(word)))
+        def ids_of(word: Column, number: Column) -> Column:
+            ids = _fold_merges(word, F.col("cuts")[number], ranks, _bucket_mask(vocabulary.ranks))
+            return F.coalesce(F.col("long_word_ids")[number], ids)
 
-    def encoded_texts(ids: Column) -> Column:
-        def encoded(text: Column) -> Column:
-            token_ids = F.flatten(F.transform(text["word_nos"], lambda number: ids[number]))
-            return F.struct(text["row"].alias("row"), token_ids.alias("token_ids"))
+        return F.transform("words", ids_of)
 
-        return F.transform("texts", encoded)
+    def encoded(text: Column) -> Column:
+        token_ids = F.flatten(F.transform(text["word_nos"], lambda number: F.col("ids")[number]))
+        return F.struct(text["row"].alias("row"), token_ids.alias("token_ids"))
 
-    blocks = rows.mapInArrow(partial(_blocks, vocabulary), block)
-    texts = let(let(_rank_map(vocabulary.ranks), word_ids), encoded_texts)
-    return unboxed(blocks.select(F.inline(texts)), token_ids=F.col("token_ids"))
+    blocks = rows.mapInArrow(partial(_blocks, vocabulary, _pair_bounds(vocabulary.ranks)), block)
+    ids = let(_rank_map(vocabulary.ranks), word_ids)
+    # The lambda keeps this step out of generated code, which holds all copies of `ids` at once.
+    each_part = F.explode(F.filter("parts", lambda texts: texts.isNotNull()))
+    parts = blocks.select("parts", ids.alias("ids")).select("ids", each_part.alias("part"))
+    texts = parts.select(F.inline(F.transform("part", encoded)))
+    return unboxed(texts, token_ids=F.col("token_ids"))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -144,9 +169,51 @@ def _concatenate(token_ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.array_join(found.cast("array<string>"), "").cast("binary")
 
 
+def _split_by_kinds(texts: list[str]) -> pa.ListArray:
+    """The matches of `SPLIT_PATTERN`, found without making a Python object for each.
+
+    A word starts where the kind of character changes. But the last white space before a word
+    parts from its run, and joins the word if it is a blank; and a contraction is a word by itself.
+    """
+    joined, bounds = "".join(texts), offsets_of([len(text) for text in texts])
+    codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    kinds = _kinds_of(codes)
+    inside = np.ones(len(codes) + 1, bool)
+    inside[bounds] = False
+    starts = np.append(run_starts(kinds), True) | ~inside
+
+    is_space = kinds == _WHITE_SPACE
+    leads_word = is_space[:-1] & ~is_space[1:] & inside[1:-1]
+    starts[:-2] |= leads_word
+    starts[1:-1] &= ~(leads_word & (codes[:-1] == ord(" ")))
+
+    apostrophes = np.flatnonzero(starts[:-1] & (codes == ord("'")))
+    for contraction in _CONTRACTIONS:
+        found = apostrophes
+        for step, letter in enumerate(contraction[1:], 1):
+            found = found[inside[found + step]]
+            found = found[codes[found + step] == ord(letter)]
+        starts[found + 1], starts[found + len(contraction)] = False, True
+
+    data, cuts = joined.encode(), np.flatnonzero(starts)
+    starts_character = np.append(np.frombuffer(data, np.uint8) & 0xC0 != 0x80, True)
+    offsets = pa.py_buffer(np.flatnonzero(starts_character)[cuts])
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words.cast(pa.string()))
+
+
+def _kinds_of(codes: np.ndarray) -> np.ndarray:
+    """The group of `_KINDS` that each code point is in. Each distinct one is matched once."""
+    counts = np.bincount(codes)
+    distinct, kinds = np.flatnonzero(counts), np.zeros(len(counts), np.uint8)
+    characters = regex.sub(_LATER_LETTER, _NO_LETTER, "".join(map(chr, distinct)))
+    kinds[distinct] = [match.lastindex for match in regex.finditer(_KINDS, characters)]
+    return kinds.take(codes)
+
+
 def _bucket_mask(ranks: dict[bytes, int]) -> int:
-    """The bits of a piece's CRC that choose its bucket, for one or two pieces in each."""
-    return 2 ** (len(ranks).bit_length() - 1) - 1
+    """The bits of a piece's CRC that choose its bucket. Most are empty, so misses are cheap."""
+    return 2 ** (len(ranks).bit_length() + 1) - 1
 
 
 def _rank_map(ranks: dict[bytes, int]) -> Column:
@@ -164,17 +231,46 @@ def _rank_map(ranks: dict[bytes, int]) -> Column:
         entries = F.from_json(text, "array<array<struct<k: binary, v: int>>>")
         return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
 
-    return let(F.lit(json.dumps(buckets, separators=(",", ":"))), parsed)
+    listed = json.dumps([bucket or None for bucket in buckets], separators=(",", ":"))
+    return let(F.lit(listed), parsed)
+
 
+def _pair_bounds(ranks: dict[bytes, int]) -> np.ndarray:
+    """For any two bytes, twice the lowest rank of a piece that holds them, plus 1 if it is them."""
+    bounds = [[_NO_BOUND] * 256 for _ in range(256)]
+    for piece, rank in ranks.items():
+        for first, second in zip(piece, piece[1:]):
+            bounds[first][second] = min(bounds[first][second], 2 * rank + (len(piece) == 2))
+    return np.array(bounds, np.int32)
 
-def _fold_merges(word: Column, ranks: Column, bucket_mask: int) -> Column:
+
+def _first_cuts(words: pa.Array, pair_bounds: np.ndarray) -> pa.ListArray:
+    """The positions, from 1, of each word's ends and of the cuts that its fold starts with.
+
+    Two bytes are sure to merge if their turn comes before that of any piece that could take one of
+    them away. No other merge depends on when they do, so the cut between them is left out.
+    """
+    edges = offsets_of(pc.binary_length(words).to_numpy())
+    data = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
+    bounds = np.empty(len(data) + 1, np.int32)
+    bounds[1:-1] = pair_bounds[data[:-1], data[1:]]
+    bounds[edges] = _NO_BOUND
+    inner, is_sure = bounds[1:-1], np.zeros(len(bounds), bool)
+    is_sure[1:-1] = (inner & 1 == 1) & (inner < bounds[:-2]) & (inner <= bounds[2:])
+    cuts = np.flatnonzero(~is_sure)
+    firsts = np.searchsorted(cuts, edges)
+    counts = np.diff(firsts) + 1
+    positions = cuts[ranges(firsts[:-1], counts)] - np.repeat(edges[:-1] - 1, counts)
+    return list_array(offsets_of(counts), positions.astype(np.int32))
+
+
+def _fold_merges(word: Column, first_cuts: Column, ranks: Column, bucket_mask: int) -> Column:
     """The ids of one word.
 
     Spark copies the state at every step, so it is one array with an integer for each cut between
     pieces and for both ends: the rank of the pair across the cut, then its position. The least is
     in the leftmost pair of lowest rank. A step removes it, and ranks the cuts on both sides anew.
     """
-    size = F.length(word)
 
     def position_of(cut: Column) -> Column:
         return cut.bitwiseAND(2**_POSITION_BITS - 1)
@@ -188,10 +284,6 @@ def _fold_merges(word: Column, ranks: Column, bucket_mask: int) -> Column:
     def ranked(position: Column, rank: Column) -> Column:
         return F.shiftleft(F.coalesce(rank, F.lit(_NO_RANK)), _POSITION_BITS).bitwiseOR(position)
 
-    def cut_after(count: Column) -> Column:
-        rank = let(F.substring(word, count, 2), rank_of)
-        return ranked(count + 1, F.when((count > 0) & (count < size), rank))
-
     def merge_at(cuts: Column, best: Column) -> Column:
         def reranked(cut: Column, index: Column) -> Column:
             is_beside = (cuts[index] == best) | (cuts[index + 1] == best)
@@ -208,8 +300,16 @@ def _fold_merges(word: Column, ranks: Column, bucket_mask: int) -> Column:
         ends = F.array_remove(cuts, cuts[0])
         return F.transform(ends, lambda end, index: rank_between(cuts[index], end))
 
-    single_bytes = F.transform(F.array_repeat(F.lit(0), size + 1), lambda _, at: cut_after(at))
-    folded = F.aggregate(F.array_repeat(F.lit(0), size - 1), single_bytes, step, ids_of)
+    def fold(positions: Column) -> Column:
+        def cut_at(position: Column, index: Column) -> Column:
+            rank = rank_between(F.get(positions, index - 1), F.get(positions, index + 1))
+            return ranked(position, rank)
+
+        # The word is no piece, so one cut stays besides its ends.
+        steps = F.array_repeat(F.lit(0), F.size(positions) - 3)
+        return F.aggregate(steps, F.transform(positions, cut_at), step, ids_of)
+
+    folded = let(first_cuts, fold)
     return F.when(rank_of(word).isNull(), folded).otherwise(F.array(rank_of(word)))
 
 
@@ -235,21 +335,29 @@ class _Block:
         """Whether the block has reached its bound in bytes or in distinct words."""
         return self._bytes > _BLOCK_BYTES or len(self._words) > _BLOCK_WORDS
 
-    def hand_over(self, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-        """The block as one row, with the ids of the words that are too long to fold.
+    def hand_over(self, ranks: dict[bytes, int], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The block as one row, with each word's first cuts, or its ids if it is too long to fold.
 
         The worker and the JVM both hold a batch until the next arrives, so an empty one follows.
         """
         words, ids = self._words.cast(pa.binary()), [None] * len(self._words)
-        for at in np.flatnonzero(pc.binary_length(words).to_numpy() > _LONGEST_FOLDED_WORD):
+        is_long = pc.binary_length(words).to_numpy() > _LONGEST_FOLDED_WORD
+        for at in np.flatnonzero(is_long):
             ids[at] = _merge_by_heap(words[at].as_py(), ranks)
+        words = pc.if_else(is_long, b"", words)
+        cuts = pa.concat_arrays(
+            _first_cuts(words.slice(start, _WORDS_CUT_AT_ONCE), bounds)
+            for start in range(0, len(words) + 1, _WORDS_CUT_AT_ONCE)
+        )
         offsets = offsets_of(np.concatenate(self._word_counts))
         word_nos = list_array(offsets, np.frombuffer(self._word_nos, np.int32))
         rows = pa.concat_arrays(self.rows)
         texts = pa.StructArray.from_arrays([rows, word_nos], ["row", "word_nos"])
-        columns = texts, words, pa.array(ids, pa.list_(pa.int32()))
+        starts = np.flatnonzero(run_starts(offsets[:-1] // _PART_WORDS))
+        parts = pa.ListArray.from_arrays([*starts, len(texts)], texts)
+        columns = parts, words, cuts, pa.array(ids, pa.list_(pa.int32()))
         lists = [pa.ListArray.from_arrays([0, len(items)], items) for items in columns]
-        row = pa.record_batch(lists, ["texts", "words", "long_word_ids"])
+        row = pa.record_batch(lists, ["parts", "words", "cuts", "long_word_ids"])
         release_memory()
         yield row
         yield pa.RecordBatch.from_pylist([], row.schema)
@@ -265,16 +373,18 @@ class _Block:
         return numbers
 
 
-def _blocks(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(
+    vocabulary: Vocabulary, pair_bounds: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One row for each block of texts."""
     block = _Block()
     for batch in text_slices(batches):
         block.add(batch, vocabulary.split(batch["text"]))
         if block.is_full():
-            yield from block.hand_over(vocabulary.ranks)
+            yield from block.hand_over(vocabulary.ranks, pair_bounds)
             block = _Block()
     if block.rows:
-        yield from block.hand_over(vocabulary.ranks)
+        yield from block.hand_over(vocabulary.ranks, pair_bounds)
 
 
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:

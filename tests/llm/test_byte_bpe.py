@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import struct
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -68,6 +70,51 @@ def test_every_character_is_a_letter_digit_or_neither_as_in_the_library():
     assert pa.array(ids).equals(pa.array(library_encoder(vocabulary)(text)))
 
 
+def test_all_short_texts_split_as_the_pattern_splits_them(vocabulary):
+    texts = ["".join(text) for n in range(6) for text in itertools.product(" \n'slré1.", repeat=n)]
+    texts += ["'re'vex'm'd't'r", "e'v", "e'S\u2003 中🚗  ", None]
+    by_pattern = byte_bpe.Vocabulary(vocabulary.ranks, GPT2_PATTERN)
+    for some in (texts, texts[::-1], [], [None], [" "]):
+        expected = [regex.findall(GPT2_PATTERN, text or "") for text in some]
+        assert vocabulary.split(pa.array(some, pa.string())).to_pylist() == expected
+        assert by_pattern.split(pa.array(some, pa.string())).to_pylist() == expected
+
+
+def test_a_block_is_expanded_in_parts_that_share_its_words(spark, vocabulary):
+    texts = [f" qzx{letter} vrk" * 50_000 for letter in "abcdef"]
+    batch = pa.record_batch({"row": range(len(texts)), "text": texts})
+    bounds = byte_bpe._pair_bounds(vocabulary.ranks)
+    (block,) = filter(len, byte_bpe._blocks(vocabulary, bounds, [batch]))
+    assert ([len(part) for part in block["parts"][0]], len(block["words"][0])) == ([3, 2, 1], 7)
+    encoded = byte_bpe.encode(documents(spark, texts).coalesce(1), vocabulary, keep_text=False)
+    assert_same_rows(encoded, enumerate(map(library_encoder(vocabulary), texts)))
+    assert "+- Generate explode" in plan_of(encoded)
+
+
+def test_the_fold_starts_without_the_cuts_that_are_sure_to_go():
+    bounds = byte_bpe._pair_bounds({b"ab": 1, b"bc": 2, b"xcd": 3, b"cd": 4, b"aa": 5})
+    words = pa.array([b"abcab", b"cd", b"xcd", b"aaa", b"a", b"b"])
+    cuts = [[1, 3, 4, 6], [1, 2, 3], [1, 2, 3, 4], [1, 3, 4], [1, 2], [1, 2]]
+    assert byte_bpe._first_cuts(words, bounds).to_pylist() == cuts
+
+
+@pytest.mark.parametrize("disorder", [1, 2, 100])
+def test_joining_sure_pairs_first_changes_no_id(spark, disorder):
+    rng = random.Random(disorder)
+    pieces = ["".join(rng.choices("abcd", k=rng.randrange(2, 6))).encode() for _ in range(80)]
+    pieces.sort(key=lambda piece: len(piece) + disorder * rng.random())
+    ordered = dict.fromkeys([*(bytes([byte]) for byte in range(256)), *pieces])
+    vocabulary = byte_bpe.Vocabulary({piece: rank for rank, piece in enumerate(ordered)})
+    texts = [".".join(map("".join, itertools.product("abcd", repeat=n))) for n in range(8)]
+    encoded = byte_bpe.encode(documents(spark, texts), vocabulary, keep_text=False)
+    assert_same_rows(encoded, enumerate(map(library_encoder(vocabulary), texts)))
+
+
+def test_a_block_without_words_keeps_its_rows(spark, vocabulary):
+    encoded = byte_bpe.encode(documents(spark, [None, ""]), vocabulary, keep_text=False)
+    assert_same_rows(encoded, [(0, []), (1, [])])
+
+
 def test_decoding_passes_over_unknown_ids(spark, vocabulary):
     ids = table(spark, "ids array<int>", [(None,), ([-1, None, vocabulary.ranks[b"\xff"], 10**6],)])
     assert rows_of(ids.select(byte_bpe.decode(F.col("ids"), vocabulary))) == [(None,), (b"\xff",)]
